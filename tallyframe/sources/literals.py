@@ -1,0 +1,24 @@
+"""Small tables written out in program code."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema given as a ``StructType`` or as DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A table of the given tuples, or an empty typed table.
+
+    Going through Arrow puts the rows into the plan itself: Spark knows their size, and reading them starts
+    no Python worker.
+    """
+    struct = as_struct(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -1,0 +1,89 @@
+"""Paths on any Hadoop file system, and intermediate results in the cluster's shared folder.
+
+Intermediate results never live on an executor's own disk, so losing an executor loses none of them.
+"""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def join_path(base: str, *parts: str) -> str:
+    """Append path segments to a local path or a URI."""
+    return "/".join([base.rstrip("/"), *parts])
+
+
+def unique_name(label: str) -> str:
+    """An identifier that starts with ``label`` and that no other run uses."""
+    return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` that holds ``path``, and the ``Path`` object for it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root. The catalog would resolve a relative one elsewhere."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at ``path``."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the entries of ``folder``; none if it does not exist."""
+    file_system, location = hadoop_path(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def require_absent(spark: SparkSession, *paths: str) -> None:
+    """Fail if any of the paths exists. Jobs call this before their first write."""
+    for path in paths:
+        if exists(spark, path):
+            raise FileExistsError(f"output already exists: {path}")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results that the session names in ``spark.checkpoint.dir``.
+
+    Only a single-machine session that names none gets a temporary folder; on a cluster that is an error.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tallyframe-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path not yet in use, in this application's part of the shared folder."""
+    return join_path(shared_folder(spark), spark.sparkContext.applicationId, unique_name(label))
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and keep them, partition by partition, in the shared folder."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` now as a Parquet table in the shared folder, whose true size Spark then knows."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
