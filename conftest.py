@@ -1,0 +1,7 @@
+"""Makes the shared fixtures available to all tests."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.helpers")
+
+pytest_plugins = ["tests.fixtures"]

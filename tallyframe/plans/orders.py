@@ -29,7 +29,7 @@ ORDER_QUANTITY_CUBE_SQL = f"""
     SELECT {", ".join(f"if(grouping(i.{name}) = 1, 'ALL', i.{name}) AS {name}" for name in ORDER_FACTORS)},
            grouping({", ".join(ORDER_FACTORS)}) AS grouping_id, count(quantity) AS n, avg(quantity) AS mean,
            if(count(quantity) = 1, 0, var_samp(quantity)) AS variance
-    FROM items AS i GROUP BY CUBE ({", ".join(ORDER_FACTORS)})
+    FROM items AS i GROUP BY CUBE ({", ".join(ORDER_FACTORS)}) HAVING count(*) > 0
 """
 
 

@@ -42,7 +42,7 @@ SCORE_CUBE_SQL = f"""
            grouping({FACTORS}) AS grouping_id,
            count(score) AS n, avg(score) AS mean, if(count(score) = 1, 0, var_samp(score)) AS variance
     FROM {SCORED_SITTINGS} AS s
-    GROUP BY CUBE ({FACTORS})
+    GROUP BY CUBE ({FACTORS}) HAVING count(*) > 0
 """
 
 

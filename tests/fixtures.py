@@ -1,0 +1,71 @@
+"""The Spark session and the data folders that tests share."""
+
+import os
+from collections.abc import Callable, Iterator
+
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyframe.operators import skew
+from tallyframe.session import create_session
+from tallyframe.sources.literals import literal_table
+from tests.helpers import LARGE_TABLE_SETTINGS, settings
+from tests.odd_tables import odd_tables, write_tables
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory) -> SparkSession:
+    """A local session that retries a failed task once, in a zone where the day 2011-12-30 does not exist."""
+    session = create_session(
+        "tallyframe-tests",
+        "local[*,2]",
+        {
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "Pacific/Apia",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        },
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture
+def table(spark) -> Callable[[str, list[tuple]], DataFrame]:
+    """Builds a DataFrame from a schema and rows."""
+    return lambda schema, rows: literal_table(spark, rows, schema)
+
+
+@pytest.fixture
+def large_table_plans(spark, monkeypatch) -> Iterator[None]:
+    """Makes tiny inputs take the plans for large tables, with every hot key found."""
+    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
+    with settings(spark, LARGE_TABLE_SETTINGS):
+        yield
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    """The smallest of the generated data folders."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """A data folder of awkward values."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """A data folder in which every table is empty."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "odd_as_if_large", "empty"])
+def data_dir(request) -> str:
+    """Each data folder in turn. The awkward one is processed with the plans for large tables."""
+    if request.param == "odd_as_if_large":
+        request.getfixturevalue("large_table_plans")
+        return request.getfixturevalue("odd_dir")
+    return request.getfixturevalue(f"{request.param}_dir")
