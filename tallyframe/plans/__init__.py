@@ -4,3 +4,21 @@ Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Whe
 a constant named after the function with the suffix ``_SQL`` does so in DuckDB's dialect, and the tests
 compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries of this package by name: its public functions that take ``spark`` and ``data_dir``."""
+    queries = {}
+    for found in pkgutil.iter_modules(__path__, prefix=f"{__name__}."):
+        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+            is_own = function.__module__ == found.name and not name.startswith("_")
+            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                queries[name] = function
+    return queries

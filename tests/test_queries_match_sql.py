@@ -1,24 +1,20 @@
 """Every query that has a SQL statement returns what DuckDB finds for it."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-from tallyframe import plans
+from tallyframe.plans import named_queries
 from tests.helpers import assert_matches_sql, plan_of
 
+QUERIES_WITH_SQL = [
+    pytest.param(query, sql, id=name)
+    for name, query in named_queries().items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+]
 
-def queries_with_sql():
-    for found in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{found.name}")
-        for name, sql in vars(module).items():
-            if name.endswith("_SQL"):
-                query = getattr(module, name.removesuffix("_SQL").lower())
-                yield pytest.param(query, sql, id=query.__name__)
 
-
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+@pytest.mark.parametrize(("query", "sql"), QUERIES_WITH_SQL)
 def test_query_matches_its_sql(spark, data_dir, query, sql):
     result = query(spark, data_dir)
     plan = plan_of(result)
