@@ -13,6 +13,7 @@ from tallyframe.datasets.retail import LINE_SCHEMA
 from tallyframe.jobs import flights, ingest, retail, scores
 from tallyframe.plans import named_queries
 from tallyframe.session import create_session
+from tallyframe.sources.columnar import compact_files
 from tallyframe.sources.csv_files import write_report
 from tallyframe.sources.storage import require_absent
 from tallyframe.sources.text_files import read_numbered_lines
@@ -79,6 +80,7 @@ COMMANDS: dict[str, Callable] = {
     "top-destinations": _top_destinations,
     "ingest-csv": _ingest_csv,
     "ingest-json": _ingest_json,
+    "compact": compact_files,
     "stream-archive": retail_streams.start_archive,
     "stream-live-spend": retail_streams.start_live_spend,
     "stream-spend-upsert": retail_streams.start_spend_upsert,
@@ -92,6 +94,7 @@ OPTIONS = {
     "target": {"help": "the score column to analyse"},
     "window": {"help": "the length of a time window, such as '6 hours'"},
     "count": {"type": int, "help": "the number of places in the ranking"},
+    "files": {"type": int, "help": "the greatest number of files to write"},
     "wait_days": {"type": int, "help": "how many days a line may be late"},
     "first_missed": {"type": datetime.date.fromisoformat, "help": "the first missed file date, YYYY-MM-DD"},
     "last_missed": {"type": datetime.date.fromisoformat, "help": "the last missed file date, YYYY-MM-DD"},

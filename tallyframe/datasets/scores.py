@@ -64,4 +64,4 @@ def profile_sittings(sittings: DataFrame) -> DataFrame:
     """Shape and gaps of all columns, the range of each factor and the statistics of each score."""
     factors = factors_of(sittings)
     measures = {name: points(name) for name in sittings.columns if name not in factors}
-    return profile_columns(sittings, measures, texts=factors, missing_texts=["NaN"])
+    return profile_columns(sittings, measures, factors, missing_texts=["NaN"])

@@ -6,10 +6,10 @@ the kind of every value visible in its first character, and the line is parsed i
 is only reached if the line is exactly one value.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
+_STRING = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+")'
 _STRING_MARK = "s"
 
 # The envelope's names lack the string mark, so no line can imitate them.
@@ -23,21 +23,18 @@ _STRICT = {
 }
 
 
-def json_members(line: Column) -> Column:
-    """The top-level members of a line that is exactly one standard JSON object, else null.
+def with_members(lines: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add the top-level members of a text that is exactly one standard JSON object; null for other texts.
 
-    The result is a map. Read it with the other functions of this module.
+    The new column is a map. Read it with the other functions of this module.
     """
-    marked = F.regexp_replace(line, _STRING, f'"{_STRING_MARK}$1"')
+    marked = F.regexp_replace(text, _STRING, f'"{_STRING_MARK}$1')
     wrapped = F.concat(F.lit(_ENVELOPE_START), marked, F.lit(_ENVELOPE_END))
-    # Passing the envelope through a lambda binds it to a variable, so the line is parsed once.
-    return F.transform(F.array(F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT)), _only_item)[0]
-
-
-def _only_item(envelope: Column) -> Column:
-    items = envelope["items"]
-    complete = envelope["unparsed"].isNull() & F.get(items, 1)["end"].isNotNull()
-    return F.when(complete, F.get(items, 0))
+    # In a column of its own, the envelope is parsed once however often it is used.
+    parsed = lines.withColumn(name, F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT))
+    items, unparsed = F.col(name)["items"], F.col(name)["unparsed"]
+    complete = unparsed.isNull() & F.get(items, 1)["end"].isNotNull()
+    return parsed.withColumn(name, F.when(complete, F.get(items, 0)))
 
 
 def member(members: Column, name: str) -> Column:
@@ -45,6 +42,13 @@ def member(members: Column, name: str) -> Column:
     return members[_STRING_MARK + name]
 
 
+def member_entries(members: Column) -> Column:
+    """An array of ``key`` and ``value`` with one entry per name. Of a repeated name the first counts."""
+    names = F.array_distinct(F.map_keys(members))
+    looked_up = F.transform(names, lambda name: F.struct(name.alias("key"), members[name].alias("value")))
+    return F.when(F.size(names) == F.size(members), F.map_entries(members)).otherwise(looked_up)
+
+
 def as_text(value: Column) -> Column:
     """A member's name or string value with its escapes decoded; null for values of other kinds."""
     return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(len(_STRING_MARK) + 1)))

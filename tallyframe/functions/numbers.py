@@ -25,7 +25,7 @@ def is_missing(value: Column, data_type: DataType) -> Column:
 
 def whole_number(text: Column, max_digits: int = 9) -> Column:
     """The integer in a text of at most ``max_digits`` ASCII digits between optional spaces, else null."""
-    return F.when(text.rlike(rf"\A *[0-9]{{1,{max_digits}}} *\z"), text.try_cast("int"))
+    return F.when(text.rlike(rf"\A *[0-9]{{1,{max_digits}}} *\z"), text.cast("int"))
 
 
 def exact_share(count: Column, share: float) -> Column:

@@ -64,9 +64,7 @@ def ingest_json_lines(lines: DataFrame, output: str) -> DataFrame:
     A line is ``malformed`` unless it is exactly one standard JSON object, ``bad_type`` if a declared field
     has another type, and ``no_count`` if the required count is null. Returns :func:`read_outcomes`.
     """
-    parsed = lines.where(F.trim("line_text") != "").withColumn(
-        "members", json_objects.json_members(F.col("line_text"))
-    )
+    parsed = json_objects.with_members(lines.where(F.trim("line_text") != ""), F.col("line_text"), "members")
     raw = {name: json_objects.member(F.col("members"), field) for name, field in FILE_FIELDS.items()}
     typed = parsed.withColumns({f.name: _JSON_READERS[f.dataType](raw[f.name]) for f in SUMMARY_SCHEMA})
     well_typed = all_of(raw[f.name].isNull() | F.isnotnull(f.name) for f in SUMMARY_SCHEMA)
@@ -86,17 +84,17 @@ def discover_json_schema(lines: DataFrame) -> DataFrame:
     Lines that are not one standard JSON object are ignored. Integers mixed with other numbers are
     ``double``; any other mix, and a field that is always null, is ``string``.
     """
-    parsed = lines.select(json_objects.json_members(F.col("line_text")).alias("members"))
-    # A plain explode would add a filter for empty maps, and that filter would parse each line again.
-    names = parsed.select("members", F.explode_outer(F.array_distinct(F.map_keys("members"))).alias("name"))
-    value_type = json_objects.value_type(F.col("members")[F.col("name")])
-    counts = names.where(F.isnotnull("name")).groupBy("name", value_type.alias("type")).count()
+    parsed = json_objects.with_members(lines, F.col("line_text"), "members")
+    # A plain ``inline`` may add a filter for empty arrays, and that filter would parse each line again.
+    entries = parsed.select(F.inline_outer(json_objects.member_entries(F.col("members"))))
+    value_type = json_objects.value_type(F.col("value")).alias("type")
+    counts = entries.where(F.isnotnull("key")).groupBy("key", value_type).count()
     data_type = (
         F.when(F.count("type") == 1, F.max("type"))
         .when(F.bool_and(F.col("type").isin("bigint", "double")), "double")
         .otherwise("string")
     )
-    return counts.groupBy(json_objects.as_text(F.col("name")).alias("field_name")).agg(
+    return counts.groupBy(json_objects.as_text(F.col("key")).alias("field_name")).agg(
         data_type.alias("data_type"),
         F.sum(F.when(F.isnotnull("type"), F.col("count")).otherwise(0)).alias("filled_lines"),
     )

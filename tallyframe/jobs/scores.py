@@ -133,7 +133,7 @@ def _publish_means(stats: DataFrame, path: str) -> DataFrame:
 
 
 def _replace(report: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
-    write_report(report, path, order, overwrite=True)
+    write_report(report, path, order, replace=True)
     return _read_back(report, path)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import column, columns
 from tallyframe.operators import moments
 from tallyframe.operators.factors import LEVEL_KEYS, stack_levels
-from tallyframe.operators.joins import attach_summary, with_group_aggregates
+from tallyframe.operators.joins import join_tables, with_group_aggregates
 from tallyframe.operators.moments import COUNT, TOTAL
 from tallyframe.sources.literals import literal_table
 from tallyframe.sources.storage import checkpoint, materialize
@@ -40,16 +40,15 @@ class AdditiveModel:
     effects: DataFrame
 
     def predict(self, rows: DataFrame, name: str = "fitted") -> DataFrame:
-        """Add the prediction to rows that have the factors. Rows with an unknown level are left out."""
+        """Add the prediction to rows that have the factors. It is null for an unknown level."""
         predicted = rows.withColumn(name, F.lit(self.constant).cast("double"))
         for factor in self.factors:
             effects = self.effects.where(F.col("factor") == factor).select(
                 F.col("level").alias("_level"), F.col("effect").alias("_effect")
             )
             leveled = predicted.withColumn("_level", column(factor).cast("string"))
-            predicted = attach_summary(leveled, effects, ["_level"]).select(
-                *columns(rows.columns), (column(name) + F.col("_effect")).alias(name)
-            )
+            joined = join_tables(leveled, effects, ["_level"], "left", nulls_match=True, right_is_unique=True)
+            predicted = joined.select(*columns(rows.columns), (column(name) + F.col("_effect")).alias(name))
         return predicted
 
     def report(self) -> DataFrame:

@@ -30,6 +30,7 @@ MAX_CUBE_FACTORS = 12
 
 # Size of the KLL quantile sketches. Their rank error stays below 0.03% with 99% confidence.
 _SKETCH_SIZE = 12000
+_SKETCHES_PER_MERGE = 256
 
 
 def grouping_id_of(factors: Sequence[str], fixed: Collection[str]) -> int:
@@ -122,9 +123,10 @@ def approximate_median_cube(
     Each cell is sketched once in bounded memory, and the subtotals merge the cells' sketches.
     """
     values = rows.select(*columns(factors), finite(column(target)).alias("_value")).dropna(subset="_value")
-    cells = values.groupBy(*columns(factors)).agg(
-        F.kll_sketch_agg_double("_value", _SKETCH_SIZE).alias("_sketch")
-    )
+    # Sketches are large, so no task merges those of all input partitions.
+    bundle = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+    bundles = values.withColumn("_bundle", bundle).groupBy(*columns(factors), "_bundle")
+    cells = bundles.agg(F.kll_sketch_agg_double("_value", _SKETCH_SIZE).alias("_sketch"))
     merged = F.kll_merge_agg_double("_sketch", _SKETCH_SIZE).alias("_sketch")
     return labelled_cube(cells, factors, [merged], label).select(
         *columns(factors),

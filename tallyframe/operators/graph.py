@@ -3,35 +3,28 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyframe.operators.sizing import Measured, row_bytes
 from tallyframe.sources.storage import checkpoint
 
-# A frontier of up to this many bytes is broadcast, so that the links are not shuffled for its step.
-MAX_BROADCAST_FRONTIER_BYTES = 8 * 1024 * 1024
-
-_BYTES_PER_ROW = 32
-
 
 def hop_counts(links: DataFrame, starts: DataFrame) -> DataFrame:
     """``node`` and ``hops``, the fewest links on a path from any start, for every node that is reached.
 
     ``links`` has the columns ``source`` and ``target`` and is read once per step, so it should be distinct
     and stored. ``starts`` has the column ``node``. The search ends when a step reaches nothing new, however
-    many steps that takes. Every step is checkpointed, which keeps plans short and survives lost executors.
+    many steps that takes. Every step is checkpointed, which keeps plans short and survives lost executors,
+    and measures its frontier, which is broadcast only while it is small.
     """
-    reached = starts.select("node", F.lit(0).alias("hops"))
-    depth = 0
+    candidates = starts.select("node", F.lit(0).alias("hops"), F.lit(True).alias("is_new"))
+    nearest = [F.min("hops").alias("hops"), F.bool_and("is_new").alias("is_new")]
+    frontier_size = F.sum(F.when(F.col("is_new"), row_bytes(candidates.schema))).alias("size")
     while True:
-        is_new = F.col("hops") == depth
-        row_bytes = F.octet_length(F.col("node").cast("string")) + _BYTES_PER_ROW
-        measured = Observation()
-        nearest = reached.groupBy("node").agg(F.min("hops").alias("hops"))
-        reached = checkpoint(nearest.observe(measured, F.sum(F.when(is_new, row_bytes)).alias("bytes")))
-        frontier_bytes = measured.get["bytes"]
-        if not frontier_bytes:
-            return reached
-
-        frontier = reached.where(is_new).select(F.col("node").alias("source"))
-        if frontier_bytes <= MAX_BROADCAST_FRONTIER_BYTES:
-            frontier = F.broadcast(frontier)
-        depth += 1
-        reached = reached.union(links.join(frontier, "source", "left_semi").select("target", F.lit(depth)))
+        seen = Observation()
+        reached = checkpoint(candidates.groupBy("node").agg(*nearest).observe(seen, frontier_size))
+        frontier = Measured(reached.where("is_new"), seen.get["size"] or 0)
+        if frontier.size == 0:
+            return reached.drop("is_new")
+        steps = links.join(frontier.for_join(), F.col("source") == F.col("node"))
+        candidates = reached.withColumn("is_new", F.lit(False)).union(
+            steps.select("target", F.col("hops") + 1, "is_new")
+        )

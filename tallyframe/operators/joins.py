@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import all_of, column, columns
-from tallyframe.operators.sizing import estimated_bytes, is_small, with_known_size
+from tallyframe.operators.sizing import Measured, is_small, measure
 from tallyframe.operators.skew import LEFT, RIGHT, cut_hot_keys, plan_pieces
 
 JoinKeys = Sequence[str] | Mapping[str, str]
@@ -19,7 +19,7 @@ _GRID_BLOCK_BYTES = 8 * 1024 * 1024
 
 def join_tables(
     left: DataFrame,
-    right: DataFrame,
+    right: DataFrame | Measured,
     on: JoinKeys,
     how: str = "inner",
     *,
@@ -30,11 +30,12 @@ def join_tables(
 ) -> DataFrame:
     """An ``inner``, ``left``, ``right`` or ``full`` join.
 
-    If a side is small, Spark broadcasts it. Otherwise the hot keys of both sides are found and cut into
+    If a side is small, it is broadcast. Otherwise the hot keys of both sides are found and cut into
     pieces. That also covers what adaptive execution cannot split: full joins and the optional side of an
     outer join.
 
     Args:
+        right: A table, whose size Spark estimates, or the result of ``measure``.
         on: Names shared by both sides, or a mapping from left to right names. A key with the same name on
             both sides appears once in the result.
         nulls_match: Treat a null key as a value, as ``GROUP BY`` does.
@@ -45,12 +46,14 @@ def join_tables(
     if how not in ("inner", "left", "right", "full"):
         raise ValueError(f"unknown join type {how!r}")
     keys = _key_pairs(on)
-    new_names = _free_names(right.columns, left.columns, suffix)
+    is_measured = isinstance(right, Measured)
+    right_rows = right.rows if is_measured else right
+    new_names = _free_names(right_rows.columns, left.columns, suffix)
+    renamed = right_rows.toDF(*new_names.values())
     shared = {name.lower(): new_names[name.lower()] for name in keys if name.lower() == keys[name].lower()}
     right_keys = {name: new_names[other.lower()] for name, other in keys.items()}
-    joined = _balanced_join(
-        left, right.toDF(*new_names.values()), right_keys, how, nulls_match, right_is_unique
-    )
+    right = right._replace(rows=renamed) if is_measured else renamed
+    joined = _balanced_join(left, right, right_keys, how, nulls_match, right_is_unique)
 
     output = [
         F.coalesce(column(name), column(shared[name.lower()])).alias(name)
@@ -105,7 +108,7 @@ def join_on_membership(left: DataFrame, array: str, right: DataFrame, key: str)
 
 def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put a summary with one row per group beside the rows of these groups. Null is a key like any other."""
-    return join_tables(rows, with_known_size(summary), keys, nulls_match=True, right_is_unique=True)
+    return join_tables(rows, measure(summary), keys, nulls_match=True, right_is_unique=True)
 
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -119,11 +122,11 @@ def expand_by_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
     The list is cut into blocks of bounded size and joined block by block. An ordinary code list is a single
     block that Spark broadcasts, so ``rows`` is not shuffled; a longer one never has to fit into one task.
     """
-    codes = with_known_size(codes)
-    blocks = estimated_bytes(codes) // _GRID_BLOCK_BYTES + 1
-    wanted = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    offered = codes.withColumn("_block", F.pmod(F.hash(*columns(codes.columns)), F.lit(blocks)))
-    return join_tables(wanted, offered, ["_block"]).drop("_block")
+    measured = measure(codes)
+    blocks = F.lit(measured.size // _GRID_BLOCK_BYTES + 1)
+    wanted = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    offered = measured.rows.withColumn("_block", F.pmod(F.hash(*columns(codes.columns)), blocks))
+    return join_tables(wanted, measured._replace(rows=offered), ["_block"]).drop("_block")
 
 
 def translate_codes(
@@ -184,13 +187,13 @@ def _free_names(names: Sequence[str], taken: Sequence[str], suffix: str) -> dict
 def _filter_by_keys(rows: DataFrame, other: DataFrame, on: JoinKeys, how: str) -> DataFrame:
     pairs = _key_pairs(on)
     keys = {name: f"_key_{position}" for position, name in enumerate(pairs)}
-    present = with_known_size(other.select(*columns(pairs.values())).toDF(*keys.values()).distinct())
+    present = measure(other.select(*columns(pairs.values())).toDF(*keys.values()).distinct())
     kept = _balanced_join(rows, present, keys, how, nulls_match=False, right_is_unique=True)
     return kept.select(*columns(rows.columns))
 
 
 def _is_cheap(left: DataFrame, right: DataFrame, how: str) -> bool:
-    """Whether Spark broadcasts one side, or both are too small for a hot key to matter."""
+    """Whether Spark broadcasts one side by its own estimate, or both are too small for skew to matter."""
     if how == "inner":
         return is_small(right) or is_small(left)
     if how == "full":
@@ -200,7 +203,7 @@ def _is_cheap(left: DataFrame, right: DataFrame, how: str) -> bool:
 
 def _balanced_join(
     left: DataFrame,
-    right: DataFrame,
+    right: DataFrame | Measured,
     keys: Mapping[str, str],
     how: str,
     nulls_match: bool,
@@ -211,18 +214,27 @@ def _balanced_join(
         column(name).eqNullSafe(column(other)) if nulls_match else column(name) == column(other)
         for name, other in keys.items()
     )
-    pieces = None
-    if not _is_cheap(left, right, how):
-        right_keys = None if right_is_unique else right.select(*columns(keys.values()))
-        pieces = plan_pieces(left.select(*columns(keys)), right_keys)
-    if pieces is None or pieces.isEmpty():
-        left = left.withColumn(LEFT.repeated, F.lit(False))
-        return left.join(right.withColumn(RIGHT.repeated, F.lit(False)), condition, how)
-
-    left = cut_hot_keys(left, list(keys), pieces, LEFT, nulls_match).alias("_left")
-    right = cut_hot_keys(right, list(keys.values()), pieces, RIGHT, nulls_match).alias("_right")
+
+    def join_whole(other: DataFrame) -> DataFrame:
+        marked = left.withColumn(LEFT.repeated, F.lit(False))
+        return marked.join(other.withColumn(RIGHT.repeated, F.lit(False)), condition, how)
+
+    if isinstance(right, Measured):
+        if right.fits_broadcast and how not in ("right", "full"):
+            return join_whole(right.for_join())
+        right = right.rows
+    elif _is_cheap(left, right, how):
+        return join_whole(right)
+
+    right_keys = None if right_is_unique else right.select(*columns(keys.values()))
+    pieces = plan_pieces(left.select(*columns(keys)), right_keys)
+    if pieces.isEmpty():
+        return join_whole(right.hint("merge"))
+
+    left_cut = cut_hot_keys(left, list(keys), pieces, LEFT, nulls_match).alias("_left")
+    right_cut = cut_hot_keys(right, list(keys.values()), pieces, RIGHT, nulls_match).alias("_right")
     same_pieces = all_of(F.col(f"_left.{s.piece}") == F.col(f"_right.{s.piece}") for s in (LEFT, RIGHT))
-    joined = left.join(right, condition & same_pieces, how)
+    joined = left_cut.join(right_cut.hint("merge"), condition & same_pieces, how)
     if how not in ("left", "right", "full"):
         return joined
     matched = F.isnotnull(LEFT.repeated) & F.isnotnull(RIGHT.repeated)

@@ -1,6 +1,7 @@
-"""One-pass descriptions of a table, and the comparison of two results."""
+"""Descriptions of a table's columns, and the comparison of two results."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,13 @@ from tallyframe.functions.numbers import finite, is_missing, nearly_equal
 # 2 ** 15 HyperLogLog registers give a standard error of about 0.6%.
 _REGISTER_BITS = 15
 
+_WEIGHT = "_weight"
+
 
 def profile_columns(
     rows: DataFrame,
     measures: Mapping[str, Column],
-    texts: Sequence[str] = (),
+    factors: Sequence[str] = (),
     missing_texts: Sequence[str] = (),
 ) -> DataFrame:
     """One row per column: the table's shape, filled and missing values, and summary statistics.
@@ -24,24 +27,33 @@ def profile_columns(
     Args:
         measures: The columns to summarise as numbers, each with the expression that reads its number.
             Only finite numbers count. ``number_count`` to ``max_number`` are null for other columns.
-        texts: The columns that get ``min_text`` and ``max_text``.
+        factors: Categorical text columns. Only these get ``min_text`` and ``max_text``.
         missing_texts: Texts that stand for a missing value, besides null and floating-point NaN.
     """
     number_names = {name: f"_number_{position}" for position, name in enumerate(measures)}
-    numbers = rows.select("*", *[value.alias(number_names[name]) for name, value in measures.items()])
-    per_column = [
-        F.struct(
+
+    def describe(field: StructField) -> Column:
+        return F.struct(
             F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
+            _rows_where(F.lit(True)).alias("row_count"),
             F.lit(len(rows.columns)).alias("column_count"),
-            F.count(column(field.name)).alias("filled_count"),
-            F.count_if(_is_gap(field, missing_texts)).alias("missing_count"),
+            _rows_where(column(field.name).isNotNull()).alias("filled_count"),
+            _rows_where(_is_gap(field, missing_texts)).alias("missing_count"),
             *_number_summary(number_names.get(field.name)),
-            *_text_summary(field.name if field.name in texts else None),
+            *_text_summary(field.name if field.name in factors else None),
         )
-        for field in rows.schema
+
+    numbers = {number_names[name]: finite(value) for name, value in measures.items()}
+    single_rows = rows.withColumns({**numbers, _WEIGHT: F.lit(1)})
+    # Text minima keep an aggregate out of generated code. Factors are therefore described from the counts of
+    # their combinations, which are few. Each column is still read only once.
+    combinations = rows.groupBy(*columns(factors)).agg(F.count("*").alias(_WEIGHT))
+    parts = [
+        (combinations, [describe(field) for field in rows.schema if field.name in factors]),
+        (single_rows, [describe(field) for field in rows.schema if field.name not in factors]),
     ]
-    return _one_row_each(numbers, per_column)
+    described = [_one_row_each(part, structs) for part, structs in parts if structs]
+    return reduce(lambda first, second: first.union(second), described)
 
 
 def estimate_level_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -79,7 +91,11 @@ def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str], tolerance:
         (F.bool_or(on_left) & F.bool_or(~on_left) & same_numbers).cast("bigint").alias("common_rows"),
     )
     counts = ("left_rows", "right_rows", "common_rows")
-    return per_key.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts])
+    return per_key.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts])
+
+
+def _rows_where(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col(_WEIGHT))))
 
 
 def _is_gap(field: StructField, missing_texts: Sequence[str]) -> Column:
@@ -94,10 +110,9 @@ def _number_summary(name: str | None) -> list[Column]:
     if name is None:
         absent = F.lit(None).cast("double")
         return [absent.cast("bigint").alias("number_count"), *[absent.alias(title) for title in statistics]]
-    number = finite(F.col(name))
     return [
-        F.count(number).alias("number_count"),
-        *[statistic(number).alias(title) for title, statistic in statistics.items()],
+        F.count(name).alias("number_count"),
+        *[statistic(name).alias(title) for title, statistic in statistics.items()],
     ]
 
 

@@ -1,36 +1,76 @@
 """Size checks that choose between a plan for small tables and a plan for tables of any size."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
 
-from tallyframe.sources.storage import materialize
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
+from tallyframe.functions.columns import column
+from tallyframe.sources.storage import checkpoint
+
+# Spark's broadcast threshold is meant for compressed files. Rows in memory may take this many times more.
+_UNCOMPRESSED_FACTOR = 8
+
+_BYTES_PER_FIELD = 8
 _BYTES_PER_PART = 256 * 1024 * 1024
 _MIN_PARTS = 8
 # Spark's default limit on the buckets of a table.
 _MAX_PARTS = 100_000
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, as ``explain("cost")`` shows it. Runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+class Measured(NamedTuple):
+    """Checkpointed rows and their measured size in memory."""
 
+    rows: DataFrame
+    size: int
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the rows may be copied to every executor. Never, if the session forbids broadcasts."""
+        return self.size <= _UNCOMPRESSED_FACTOR * _broadcast_threshold(self.rows.sparkSession)
+
+    def for_join(self) -> DataFrame:
+        """The rows with the hint for a broadcast join if they fit, and for a sort-merge join if not."""
+        return self.rows.hint("broadcast" if self.fits_broadcast else "merge")
 
 
-def with_known_size(summary: DataFrame) -> DataFrame:
-    """An aggregate in a form that lets Spark plan a join by its true size.
+def measure(rows: DataFrame) -> Measured:
+    """Compute an aggregate now and measure it on the way, so that a join can be planned by its true size.
 
-    Spark assumes that an aggregate is about as large as its input, and learns better only after it has begun
-    to shuffle the other side of the join. Storing the aggregate first spares a large table that shuffle
-    whenever the aggregate turns out to be small.
+    Spark assumes that an aggregate is about as large as its input. Left to itself it would shuffle a huge
+    table to meet a tiny summary of it, or broadcast the table instead of the summary.
     """
-    return summary if is_small(summary) else materialize(summary, "summary")
+    seen = Observation()
+    stored = checkpoint(rows.observe(seen, F.sum(row_bytes(rows.schema)).alias("size")))
+    return Measured(stored, seen.get["size"] or 0)
+
+
+def row_bytes(schema: StructType) -> Column:
+    """About how much memory a row takes."""
+    size = F.lit(_BYTES_PER_FIELD * (len(schema) + 1)).cast("bigint")
+    for field in schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size += F.zeroifnull(F.octet_length(column(field.name)))
+        elif not isinstance(field.dataType, AtomicType):
+            size += F.zeroifnull(F.octet_length(F.to_json(column(field.name))))
+    return size
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, as ``explain("cost")`` shows it. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
 
 
 def part_count(rows: DataFrame) -> int:
     """A default number of shards or buckets that grows with the table."""
     return min(max(estimated_bytes(rows) // _BYTES_PER_PART + 1, _MIN_PARTS), _MAX_PARTS)
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

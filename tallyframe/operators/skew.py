@@ -99,12 +99,12 @@ def cut_hot_keys(
     return rows.join(F.broadcast(pieces), group_key(keys) == F.col(_KEY), "left").select(
         *columns(rows.columns),
         (other_pieces > 1).alias(side.repeated),
-        F.when(own_pieces > 1, F.pmod(_scatter(rows), own_pieces)).otherwise(0).alias(side.piece),
+        F.when(own_pieces > 1, F.pmod(scatter(rows), own_pieces)).otherwise(0).alias(side.piece),
         F.explode(F.sequence(F.lit(0), other_pieces - 1)).alias(other.piece),
     )
 
 
-def _scatter(rows: DataFrame) -> Column:
+def scatter(rows: DataFrame) -> Column:
     """A hash that parts the rows of one key and that a retried task computes alike.
 
     The input partition parts exact copies. Floating-point columns are left out because recomputed sums may

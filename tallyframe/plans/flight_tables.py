@@ -156,7 +156,8 @@ def flights_database_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         catalog.create_table(flights.where(~is_domestic), f"{other}.flights")
         with catalog.using_database(spark, domestic):
             tables = {"domestic": spark.table("flights"), "other": spark.table(f"{other}.flights")}
-        both = stack_tables(spark, tables, "database_role", f"database_role string, {SCHEMAS['flight_routes']}")
+        schema = f"database_role string, {SCHEMAS['flight_routes']}"
+        both = stack_tables(spark, tables, "database_role", schema)
         # The totals must be computed while the tables' files still exist.
         return checkpoint(totals_by(both, "database_role", YEAR))
     finally:

@@ -11,7 +11,7 @@ from tallyframe.functions.columns import find_column
 from tallyframe.operators.graph import hop_counts
 from tallyframe.operators.ranking import number_rows, top_rows
 from tallyframe.operators.reshape import stack_tables
-from tallyframe.operators.sizing import with_known_size
+from tallyframe.operators.sizing import measure
 from tallyframe.sources.catalog import temporary_view
 from tallyframe.sources.literals import literal_table
 from tallyframe.sources.storage import checkpoint, materialize
@@ -64,7 +64,9 @@ ROUTES_PER_DESTINATION_SQL = "SELECT dest_country_name, count(*) AS row_count FR
 ROUTES_PER_DESTINATION_BY_VIEW_SQL = ROUTES_PER_DESTINATION_SQL
 
 
-def route_report(flights: DataFrame, dest: str = DEST, origin: str = ORIGIN, count: str = FLIGHTS) -> DataFrame:
+def route_report(
+    flights: DataFrame, dest: str = DEST, origin: str = ORIGIN, count: str = FLIGHTS
+) -> DataFrame:
     """Flight rows in report form. The three column names may be in any case and hold any character."""
     to, start = find_column(flights, dest), find_column(flights, origin)
     codes = [F.when(to == name, code) for name, code in DESTINATION_CODES.items()]
@@ -106,7 +108,8 @@ def single_flights_with(flights: DataFrame, additions: Iterable[tuple[str, str,
 
     Each addition is a destination, an origin and a count.
     """
-    routes = flights.select(*ROUTE_COLUMNS).union(literal_table(flights.sparkSession, additions, ROUTE_SCHEMA))
+    added = literal_table(flights.sparkSession, additions, ROUTE_SCHEMA)
+    routes = flights.select(*ROUTE_COLUMNS).union(added)
     return routes.where((F.col(FLIGHTS) == 1) & (F.col(ORIGIN) != HUB))
 
 
@@ -152,7 +155,9 @@ TOP_ROUTE_ROWS_SQL = " UNION ALL ".join(
 )
 
 
-def routes_in_both_years(spark: SparkSession, data_dir: str, years: Sequence[int] = (2010, 2015)) -> DataFrame:
+def routes_in_both_years(
+    spark: SparkSession, data_dir: str, years: tuple[int, int] = (2010, 2015)
+) -> DataFrame:
     """The routes that are listed in both of two years. Here a null name equals a null name."""
     first, second = years
     # Unlike ``intersect``, one aggregate reads the table once and shuffles only distinct routes.
@@ -181,10 +186,10 @@ _WITHOUT_RETURN = """
 def rows_without_return(spark: SparkSession, flights: str) -> DataFrame:
     """:func:`one_way_routes` in SQL over the table or view called ``flights``.
 
-    The subquery reads the distinct routes. They are few, so Spark broadcasts them and the rows stay in place.
+    The subquery reads the distinct routes. While these are few they are broadcast, and no row is shuffled.
     """
-    routes = with_known_size(spark.table(flights).select(YEAR, DEST, ORIGIN).distinct())
-    with temporary_view(routes) as routes_view:
+    routes = measure(spark.table(flights).select(YEAR, DEST, ORIGIN).distinct())
+    with temporary_view(routes.for_join()) as routes_view:
         return spark.sql(_WITHOUT_RETURN, {"flights": flights, "routes": routes_view})
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, columns, group_key
-from tallyframe.operators.skew import flag_hot_keys, hot_keys
+from tallyframe.operators.skew import flag_hot_keys, hot_keys, scatter
 from tallyframe.sources.storage import checkpoint
 
 KEY_CLASS = "key_class"
@@ -29,15 +29,22 @@ class BucketedTable(NamedTuple):
 
 
 def store_in_matching_buckets(tables: Mapping[BucketedTable, DataFrame], buckets: int) -> None:
-    """Create managed tables with the same number of buckets. A key that would fill a bucket alone is hot."""
-    all_keys = reduce(lambda a, b: a.union(b), [rows.select(column(t.key)) for t, rows in tables.items()])
-    hot = checkpoint(hot_keys(all_keys, all_keys.columns, 1 / buckets))
+    """Create managed tables with the same number of buckets. A key that fills half a bucket is hot."""
+    keys = [rows.select(column(table.key)) for table, rows in tables.items()]
+    all_keys = reduce(lambda first, second: first.union(second), keys)
+    hot = checkpoint(hot_keys(all_keys, all_keys.columns, 0.5 / buckets))
+    is_hot = F.col("_is_hot")
     for table, rows in tables.items():
-        flagged = flag_hot_keys(rows, [table.key], hot, KEY_CLASS)
-        classed = flagged.withColumn(KEY_CLASS, F.when(F.col(KEY_CLASS), HOT).otherwise(ORDINARY))
-        # Rebalancing hashes as bucketing does: each bucket gets one file, or several if it is oversized.
-        writer = classed.hint("rebalance", buckets, column(table.key)).write.partitionBy(KEY_CLASS)
-        writer.bucketBy(buckets, table.key).sortBy(table.key).saveAsTable(table.name, "parquet")
+        # Bucketing uses ``hash`` too, so each task writes one ordinary bucket and a share of the hot rows.
+        task = F.pmod(F.when(is_hot, scatter(rows)).otherwise(F.hash(column(table.key))), buckets)
+        placed = (
+            flag_hot_keys(rows, [table.key], hot, "_is_hot")
+            .withColumns({KEY_CLASS: F.when(is_hot, HOT).otherwise(ORDINARY), "_task": task})
+            .repartitionById(buckets, "_task")
+            .drop("_is_hot", "_task")
+        )
+        writer = placed.write.partitionBy(KEY_CLASS).bucketBy(buckets, table.key).sortBy(table.key)
+        writer.saveAsTable(table.name, "parquet")
 
 
 def count_matches(

@@ -1,4 +1,4 @@
-"""Parquet files: stable row ids on reading, and well-sized files on partitioned writing."""
+"""Parquet files: stable row ids on reading, and well-sized files on writing."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyframe.functions.columns import columns
-from tallyframe.operators.sizing import is_small
+from tallyframe.operators.sizing import is_small, part_count
+from tallyframe.operators.skew import scatter
 
 ROW_ID = "_row_id"
 
@@ -26,13 +27,15 @@ def read_parquet_with_row_ids(spark: SparkSession, path: str, schema: StructType
 def cluster_for_write(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring the rows of each output folder together, so that not every task writes into every folder.
 
-    Rebalancing gives an oversized folder to several tasks. It would hand a small table to a single task,
-    which then creates all files one after another, so small tables are spread over the cores instead.
+    An oversized folder goes to several tasks. Rebalancing does that without an extra pass, but it would hand
+    a small table to one task that creates all files in turn, so small tables are cut into even ranges.
     """
     if not partition_by:
         return rows
     if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns(partition_by))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        scattered = rows.withColumn("_scatter", scatter(rows))
+        return scattered.repartitionByRange(cores, *columns(partition_by), "_scatter").drop("_scatter")
     return rows.hint("rebalance", *columns(partition_by))
 
 
@@ -45,3 +48,13 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     """Replace or add exactly the partitions that ``rows`` has. The files of all others stay as they are."""
     writer = cluster_for_write(rows, partition_by).write.partitionBy(*partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def compact_files(spark: SparkSession, source: str, output: str, *, files: int | None = None) -> DataFrame:
+    """Copy a table of many small Parquet files into fewer, larger ones without a shuffle.
+
+    By default the limit on the number of ``files`` grows with the table. Returns the copy.
+    """
+    rows = spark.read.parquet(source)
+    rows.coalesce(files or part_count(rows)).write.parquet(output)
+    return spark.read.schema(rows.schema).parquet(output)

@@ -9,11 +9,13 @@ divide a single file among tasks.
 """
 
 from collections.abc import Mapping, Sequence
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tallyframe.functions.columns import column, columns
+from tallyframe.sources.storage import list_names
 
 DIALECT = {
     "escape": '"',
@@ -28,6 +30,8 @@ WRITE_OPTIONS = {**DIALECT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # Unicode noncharacters, which are reserved for such use, and is never written to a file.
 _UNUSED_NULL_TEXT = chr(0xFDD0) + chr(0xFDD1)
 
+_REPORT_FILE = "part-00000-*.csv"
+
 
 def read_options(multiline: bool) -> dict[str, str]:
     """Options for batch and stream readers of files with a header."""
@@ -56,15 +60,27 @@ def infer_csv(
     return read_csv(spark, path, StructType(fields), multiline=multiline)
 
 
-def csv_writer(rows: DataFrame, *, header: bool = True, overwrite: bool = False) -> DataFrameWriter:
-    """A writer of one file per partition. Unless ``overwrite`` is set, it fails if the folder exists."""
-    writer = rows.write.format("csv").options(**WRITE_OPTIONS, header=header, maxRecordsPerFile=0)
-    return writer.mode("overwrite" if overwrite else "errorifexists")
+def csv_writer(rows: DataFrame, *, header: bool = True) -> DataFrameWriter:
+    """A writer of one file per partition."""
+    return rows.write.format("csv").options(**WRITE_OPTIONS, header=header, maxRecordsPerFile=0)
+
+
+def write_report(report: DataFrame, path: str, order: Sequence[str], *, replace: bool = False) -> None:
+    """Write an aggregated result as a single sorted file. Only the finished rows meet in one task.
+
+    With ``replace``, the report takes the place of an earlier one. A path that holds anything else is
+    refused, so that a mistyped path cannot destroy other data.
+    """
+    if replace:
+        visible = [name for name in list_names(report.sparkSession, path) if not _is_bookkeeping(name)]
+        if len(visible) > 1 or not all(fnmatch(name, _REPORT_FILE) for name in visible):
+            raise FileExistsError(f"output holds something other than an earlier report: {path}")
+    in_order = report.repartition(1).sortWithinPartitions(*columns(order))
+    csv_writer(in_order).save(path, mode="overwrite" if replace else "errorifexists")
 
 
-def write_report(report: DataFrame, path: str, order: Sequence[str], *, overwrite: bool = False) -> None:
-    """Write an aggregated result as a single sorted file. Only the finished rows meet in one task."""
-    csv_writer(report.repartition(1).sortWithinPartitions(*columns(order)), overwrite=overwrite).save(path)
+def _is_bookkeeping(name: str) -> bool:
+    return name in ("_SUCCESS", "_temporary") or name.endswith(".crc")
 
 
 def write_report_per_key(report: DataFrame, path: str, key: str, order: Sequence[str]) -> None:

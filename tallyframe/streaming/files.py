@@ -12,7 +12,7 @@ def follow_csv(
     spark: SparkSession, folder: str, schema: StructType | str, *, multiline: bool = True
 ) -> DataFrame:
     """A stream of the CSV files with headers in ``folder``, taken one at a time in order of arrival."""
-    return spark.readStream.schema(schema).options(**read_options(multiline), maxFilesPerTrigger=1).csv(folder)
+    return spark.readStream.options(**read_options(multiline), maxFilesPerTrigger=1).csv(folder, schema)
 
 
 def data_path(output: str) -> str:

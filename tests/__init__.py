@@ -1,0 +1,5 @@
+"""Tests of the library. They read the generated data folders under ``TEST_DATA_DIR``."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.helpers")

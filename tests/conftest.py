@@ -21,6 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "local[*,2]",
         {
             "spark.driver.memory": "4g",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Apia",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -164,6 +164,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         factors = [often("female", TEXTS), pick(TEXTS[:5]), pick(["no", None]), pick(["no", "all"])]
         return (*factors, pick(["no", "attended", None]), pick(SCORES), pick(SCORES), None)
 
+    names = [*TEXTS, " Ada  \U0001d504b c"]
     program_ids = [None, 0, BIG_ID, *range(1, 15)]
     status_lists = [None, [], [None], [1], [2, 1, 2], [3, None, 99, BIG_ID], list(range(300))]
     quantities = [None, NAN, INF, 1.0, 2.5, 40.0]
@@ -174,8 +175,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "flight_csv_lines": [(name, no, text) for name in "ab" for no, text in enumerate(CSV_LINES, 1)],
         "flight_json_lines": [(name, no, text) for name in "ab" for no, text in enumerate(JSON_LINES, 1)],
         "people": [
-            (BIG_ID + no, pick([*TEXTS, " Ada  \U0001d504b c"]), often(3, program_ids[:-4]), pick(status_lists))
-            for no in range(300)
+            (BIG_ID + no, pick(names), often(3, program_ids[:-4]), pick(status_lists)) for no in range(300)
         ],
         "graduate_programs": with_copies(
             [

@@ -32,7 +32,8 @@ def test_records_keep_nulls_and_all_bits_of_an_id(table, in_python):
     def convert(batch):
         return {"owed": pc.negate(batch["amount"]), "id": batch["id"]}
 
-    assert_rows(custom.convert_records(rows, keep, convert, "id bigint, owed bigint"), [(BIG_ID, 1), (None, 2)])
+    converted = custom.convert_records(rows, keep, convert, "id bigint, owed bigint")
+    assert_rows(converted, [(BIG_ID, 1), (None, 2)])
 
 
 def test_a_group_rule_sees_sorted_distinct_values(table):
@@ -43,7 +44,8 @@ def test_a_group_rule_sees_sorted_distinct_values(table):
 
 
 @pytest.mark.parametrize(
-    ("days", "length", "start"), [([5], 1, 5), ([1, 2, 4, 5], 2, 1), ([1, 3, 4, 5, 9], 3, 3), ([1, 7, 8], 2, 7)]
+    ("days", "length", "start"),
+    [([5], 1, 5), ([1, 2, 4, 5], 2, 1), ([1, 3, 4, 5, 9], 3, 3), ([1, 7, 8], 2, 7)],
 )
 def test_longest_streak(days, length, start):
     dates = [datetime.date(2011, 7, day) for day in days]

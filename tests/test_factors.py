@@ -119,7 +119,9 @@ def test_factors_may_have_any_name_and_type(table):
 
 
 @pytest.mark.parametrize("few_values", [True, False])
-@pytest.mark.parametrize(("interpolate", "median"), [(False, statistics.median_low), (True, statistics.median)])
+@pytest.mark.parametrize(
+    ("interpolate", "median"), [(False, statistics.median_low), (True, statistics.median)]
+)
 def test_cell_medians(table, large_table_plans, few_values, interpolate, median):
     groups = {"odd": [8, 65, 100], "even": [55, 65], "one": [82], "ties": [1, 5, 5, 5, 9, 9], None: [3, 4]}
     rows = [(name, value) for name, values in groups.items() for value in [None, *values]] + [("none", None)]

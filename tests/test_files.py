@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tallyframe.datasets.flights import rank_destinations
 from tallyframe.datasets.tables import read_table
 from tallyframe.jobs import flights
+from tallyframe.jobs.ingest import CSV_HEADER
 from tallyframe.sources import csv_files, storage
 from tallyframe.sources.literals import literal_table
 from tests.helpers import assert_rows, rows_of, settings
@@ -40,8 +41,8 @@ def test_a_file_of_single_line_records_is_read_by_many_tasks(spark, tmp_path):
 
 
 def test_top_destinations_in_sql_and_in_code(spark, tmp_path):
-    lines = ["DEST_COUNTRY_NAME,ORIGIN_COUNTRY_NAME,count", "007,1,5", "7,1,2", "7,2,3", ",1,5", '"",1,', "8,1,9"]
-    (tmp_path / "2015.csv").write_text("\n".join(lines))
+    lines = ["007,1,5", "7,1,2", "7,2,3", ",1,5", '"",1,', "8,1,9"]
+    (tmp_path / "2015.csv").write_text("\n".join([CSV_HEADER, *lines]))
     expected = [(1, "8", 9), (2, "007", 5), (3, "7", 5), (4, None, 5), (5, "", None)]
     assert rows_of(flights.report_top_destinations(spark, str(tmp_path), view="summaries")) == expected
     assert rows_of(rank_destinations(spark.table("summaries"))) == expected

@@ -14,8 +14,7 @@ def test_a_long_chain_is_followed_to_its_end(table):
 
 
 @pytest.mark.usefixtures("large_table_plans")
-def test_the_nearest_of_several_starts_counts_also_without_broadcasts(table, monkeypatch):
-    monkeypatch.setattr(graph, "MAX_BROADCAST_FRONTIER_BYTES", 0)
+def test_the_nearest_of_several_starts_counts_also_without_broadcasts(table):
     links = table(LINKS, [(1, 2), (2, 3), (3, 4), (9, 4), (9, 4), (4, 5), (6, 1)])
     reached = graph.hop_counts(links, table("node int", [(1,), (9,), (9,)]))
     assert_rows(reached, [(1, 0), (9, 0), (2, 1), (4, 1), (3, 2), (5, 2)])

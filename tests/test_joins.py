@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators import joins
+from tallyframe.operators.sizing import is_small
 from tallyframe.operators.skew import hot_keys
 from tests.helpers import LARGE_TABLE_SETTINGS, assert_rows, plan_of, rows_of, settings
 
@@ -28,7 +29,8 @@ def test_cutting_hot_keys_changes_no_row(sides, large_table_plans, how, nulls_ma
     left, right = sides
     joined = joins.join_tables(left, right, {"k": "j"}, how, nulls_match=nulls_match)
     assert "_left_piece" in plan_of(joined)
-    assert_rows(joined, left.join(right, left.k.eqNullSafe(right.j) if nulls_match else left.k == right.j, how))
+    condition = left.k.eqNullSafe(right.j) if nulls_match else left.k == right.j
+    assert_rows(joined, left.join(right, condition, how))
 
 
 def test_the_kept_side_may_come_first_or_second(sides, large_table_plans):
@@ -57,13 +59,24 @@ def test_a_small_side_is_broadcast_without_a_search_for_hot_keys(sides):
     assert "BroadcastHashJoin" in plan and "_left_piece" not in plan
 
 
+@pytest.mark.parametrize(("groups", "strategy"), [(10, "BroadcastHashJoin"), (100_000, "SortMergeJoin")])
+def test_a_summary_is_broadcast_only_if_it_measures_small(spark, tmp_path, groups, strategy):
+    spark.range(100_000).select((F.col("id") % groups).alias("k")).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows")).withColumn("text", F.repeat(F.lit("x"), 500))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5m"}):
+        assert is_small(rows)
+        plan = plan_of(joins.with_group_aggregates(rows, ["k"], F.max("text").alias("greatest")))
+    assert strategy in plan and "BuildLeft" not in plan
+
+
 def test_shared_keys_appear_once_and_other_clashes_are_renamed(table):
     left = table("id int, name string, name_right string", [(1, "a", "x"), (2, "b", "y")])
     right = table("ID int, Name string", [(2, "c"), (3, "d")])
     joined = joins.join_tables(left, right, ["id"], "full", indicator="origin")
     assert joined.columns == ["id", "name", "name_right", "Name_right_right", "origin"]
     assert_rows(
-        joined, [(1, "a", "x", None, "left_only"), (2, "b", "y", "c", "both"), (3, None, None, "d", "right_only")]
+        joined,
+        [(1, "a", "x", None, "left_only"), (2, "b", "y", "c", "both"), (3, None, None, "d", "right_only")],
     )
 
 

@@ -12,7 +12,8 @@ from tallyframe.operators import sharding
 from tallyframe.plans import layout
 from tallyframe.sources import bucketed
 from tallyframe.sources.catalog import create_scratch_database
-from tests.helpers import assert_rows, data_files, plan_of, rows_of, sql_rows
+from tallyframe.sources.columnar import compact_files, write_partitioned
+from tests.helpers import assert_rows, data_files, plan_of, rows_of, settings, sql_rows
 
 
 def shards_of(keys_and_shards):
@@ -96,6 +97,27 @@ def test_archive_files_are_compressed_and_bounded(spark, odd_dir, tmp_path):
         retail.archive_lines(lines, str(tmp_path / "unbounded"), rows_per_file=0)
 
 
+def test_compaction_keeps_all_rows_in_fewer_files(spark, tmp_path):
+    spark.range(100, numPartitions=10).write.parquet(str(tmp_path / "small"))
+    compacted = compact_files(spark, str(tmp_path / "small"), str(tmp_path / "large"), files=2)
+    assert_rows(compacted, spark.range(100))
+    assert len(data_files(tmp_path / "large")) <= 2
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_several_tasks_write_an_oversized_folder(spark, tmp_path, threshold):
+    key = F.when(F.col("id") % 2 == 0, "hot").otherwise((F.col("id") % 20).cast("string"))
+    rows = spark.range(100_000, numPartitions=8).withColumn("key", key)
+    sizes = {
+        "spark.sql.autoBroadcastJoinThreshold": threshold,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with settings(spark, sizes):
+        write_partitioned(rows, str(tmp_path / "table"), ["key"])
+    assert len(data_files(tmp_path / "table" / "key=hot")) > 1
+    assert len(data_files(tmp_path / "table")) < 11 * 8
+
+
 def test_a_month_is_read_without_opening_other_months(spark, odd_dir, tmp_path):
     lines, folder = read_table(spark, odd_dir, "retail_lines"), str(tmp_path / "months")
     retail.write_monthly_folders(lines, folder)

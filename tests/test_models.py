@@ -56,8 +56,8 @@ def test_retail_clusters_are_tight_and_converged(spark, request, folder):
     rows = rows_of(models.retail_line_clusters(spark, data_dir))
     finite_prices = "(FROM retail_lines WHERE NOT coalesce(isinf(unit_price), false))"
     features_sql = models.RETAIL_FEATURES_SQL.replace("retail_lines", finite_prices)
-    expected = sql_rows(f"SELECT split_name, features FROM ({features_sql}) WHERE features NOT NULL", data_dir)
-    assert_rows([row[:2] for row in rows], expected)
+    usable_sql = f"SELECT split_name, features FROM ({features_sql}) WHERE features IS NOT NULL"
+    assert_rows([row[:2] for row in rows], sql_rows(usable_sql, data_dir))
 
     splits, points, ids, own_centres = (np.array(values) for values in zip(*rows, strict=True))
     centres = np.unique(own_centres, axis=0)
@@ -115,7 +115,8 @@ def test_sweeps_find_the_same_effects_as_the_direct_solution(table):
     cells = cell_moments(table("a string, b int, y double", rows), ["a", "b"], "y")
     swept = additive.fit_additive_model(cells, max_direct_levels=0)
     assert_rows(swept.report(), additive.fit_additive_model(cells).report())
-    assert_rows(swept.predict(cells.select("a", "b")), [(*cell, y) for cell, y in least_squares(rows).items()])
+    expected = [(*cell, fitted) for cell, fitted in least_squares(rows).items()]
+    assert_rows(swept.predict(cells.select("a", "b")), expected)
 
 
 def test_factors_that_say_the_same_still_give_one_prediction(table):

@@ -1,10 +1,11 @@
 """The plans that matter on a large cluster: one scan, few columns, pushed filters and no needless shuffle."""
 
+import os
 import re
 
 import pytest
 
-from tallyframe.datasets.tables import read_table
+from tallyframe.datasets.tables import read_table, table_path
 from tallyframe.operators.sizing import estimated_bytes
 from tallyframe.plans import custom_rules, flights, models, people, retail, samples, scores
 from tests.helpers import plan_of, settings
@@ -76,10 +77,11 @@ def test_sql_text_and_program_code_get_the_same_plan(spark, sample_dir):
         (flights.one_way_routes, "flight_routes"),
     ],
 )
-def test_a_large_table_is_not_shuffled_to_meet_its_small_summary(spark, sample_dir, tmp_path, query, table_name):
-    (tmp_path / f"{table_name}.parquet").mkdir()
+def test_a_large_table_is_not_shuffled_to_meet_its_summary(spark, sample_dir, tmp_path, query, table_name):
+    folder = tmp_path / f"{table_name}.parquet"
+    folder.mkdir()
     for copy in range(30):
-        (tmp_path / f"{table_name}.parquet" / f"{copy}.parquet").symlink_to(f"{sample_dir}/{table_name}.parquet")
+        (folder / f"{copy}.parquet").symlink_to(os.path.abspath(table_path(sample_dir, table_name)))
     size_of_two_copies = 2 * estimated_bytes(read_table(spark, sample_dir, table_name))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(size_of_two_copies)}):
         plan = plan_of(query(spark, str(tmp_path)))

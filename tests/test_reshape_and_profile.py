@@ -13,7 +13,8 @@ from tests.odd_tables import INF, NAN
 
 
 def test_filling_twice_replaces_nothing_more(table):
-    rows = table("`a.b` int, x float, text string, day date", [(None, NAN, None, None), (1, INF, "NaN", None)])
+    schema = "`a.b` int, x float, text string, day date"
+    rows = table(schema, [(None, NAN, None, None), (1, INF, "NaN", None)])
     filled = reshape.fill_missing(rows, 0, "?", count_as="first")
     again = reshape.fill_missing(filled, 0, "?", count_as="second")
     assert_rows(again, [(0, 0.0, "?", None, 3, 0), (1, INF, "NaN", None, 0, 0)])
@@ -39,7 +40,8 @@ def test_tables_are_stacked_by_column_name(spark, table):
 
 def test_stacking_no_years_gives_the_declared_schema(spark):
     stack = flights.stack_years(spark, {})
-    assert stack.isEmpty() and [data_type for _, data_type in stack.dtypes] == ["int", *["string"] * 2, "bigint"]
+    assert stack.isEmpty()
+    assert [data_type for _, data_type in stack.dtypes] == ["int", "string", "string", "bigint"]
 
 
 def test_hand_entered_routes_are_never_merged_with_equal_rows(table):

@@ -15,7 +15,8 @@ from tests.shop import july, sale, write_sales
 
 def test_the_window_length_is_a_parameter(spark, tmp_path):
     write_sales(tmp_path, [sale(1, day=1, cost=1), sale(1, day=1, hour=13, cost=2)])
-    write_sales(tmp_path, [sale(1, day=1, hour=12, cost=4, delivered=9), sale(1, day=None, cost=8, delivered=9)])
+    write_sales(tmp_path, [sale(1, day=1, hour=12, cost=4, delivered=9)])
+    write_sales(tmp_path, [sale(1, day=None, cost=8, delivered=9)])
     midnight, noon = datetime.datetime(2011, 7, 1), datetime.datetime(2011, 7, 1, 12)
     assert_rows(retail.total_spend(spark, str(tmp_path)), [(1, july(1), midnight, 7.0)])
     halves = retail.total_spend(spark, str(tmp_path), window="12 hours")
@@ -44,7 +45,8 @@ def outage(table, tmp_path):
     folder = str(tmp_path / "spend")
     retail.build_spend_table(table(LINE_SCHEMA, loaded), folder)
     lines = table(LINE_SCHEMA, loaded + missed)
-    return folder, lambda: retail.backfill_spend_table(lines, folder, first_missed=july(4), last_missed=july(5))
+    missed_range = {"first_missed": july(4), "last_missed": july(5)}
+    return folder, lambda: retail.backfill_spend_table(lines, folder, **missed_range)
 
 
 CAUGHT_UP = [

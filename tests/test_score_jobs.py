@@ -9,7 +9,8 @@ from tests.helpers import assert_rows, data_files, rows_of, snapshot
 
 # Made-up sittings.
 SCORE_FILE = """\
-gender,race/ethnicity,parental level of education,lunch,test preparation course,math score,reading score,writing score
+gender,race/ethnicity,parental level of education,lunch,test preparation course,\
+math score,reading score,writing score
 f,all,"some, unfinished",no,no,8,1,1
 f,all,"some, unfinished",no,no,100,2,1
 f,all,"some, unfinished",no,no, 066 ,3,1
@@ -103,6 +104,13 @@ def test_cell_medians_follow_number_order_and_a_rerun_replaces_them(spark, sourc
     assert len(only_file(output)) == 4
 
 
+def test_only_an_earlier_report_is_ever_replaced(spark, source, tmp_path):
+    for taken in (source, str(tmp_path)):
+        with pytest.raises(FileExistsError):
+            scores.export_level_stats(spark, source, taken)
+    assert (tmp_path / "scores.csv").read_text() == SCORE_FILE
+
+
 def test_a_rerun_replaces_the_level_stats(spark, source, output):
     scores.export_level_stats(spark, source, str(output), target="writing_score")
     assert_rows(scores.export_level_stats(spark, source, str(output)).drop("variance"), WEIGHTED_MEANS)
