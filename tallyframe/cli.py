@@ -6,6 +6,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -142,5 +143,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     with create_session(f"tallyframe {arguments.command}") as spark:
         try:
             run(spark, arguments)
-        except FileExistsError as error:
+        except (AnalysisException, FileExistsError, ValueError) as error:
             parser.exit(1, f"{parser.prog}: {error}\n")

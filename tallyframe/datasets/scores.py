@@ -46,8 +46,11 @@ def points(name: str) -> Column:
 
 
 def scored(sittings: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame:
-    """The factors of each sitting, and its ``target`` as the integer column ``score``."""
-    return sittings.select(*columns(factors_of(sittings)), points(target).alias(SCORE))
+    """The factors of each sitting, and its ``target``, by column name or title, as the integer ``score``."""
+    factors, name = factors_of(sittings), COLUMN_NAMES.get(target, target)
+    if name in factors or name not in sittings.columns:
+        raise ValueError(f"{target!r} is not one of the scores {sittings.drop(*factors).columns}")
+    return sittings.select(*columns(factors), points(name).alias(SCORE))
 
 
 def score_cells(sittings: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame:

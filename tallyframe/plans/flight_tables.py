@@ -15,7 +15,7 @@ from tallyframe.operators.joins import join_tables
 from tallyframe.operators.reshape import stack_tables
 from tallyframe.sources import catalog
 from tallyframe.sources.catalog import ViewKind
-from tallyframe.sources.csv_files import DIALECT
+from tallyframe.sources.csv_files import plain_read_options
 from tallyframe.sources.literals import as_struct
 from tallyframe.sources.storage import absolute_path, checkpoint, scratch_path, unique_name
 
@@ -79,7 +79,7 @@ def export_and_drop(flights: DataFrame, database: str, location: str) -> DataFra
     catalog.create_table(spark.table(external), managed)
     catalog.drop_table(spark, managed)
     catalog.drop_table(spark, external)
-    return spark.read.options(**DIALECT).csv(location, totals.schema, multiLine=True)
+    return spark.read.options(**plain_read_options(multiline=True)).csv(location, totals.schema)
 
 
 def flights_export_and_drop(spark: SparkSession, data_dir: str) -> DataFrame:

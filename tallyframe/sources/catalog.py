@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tallyframe.functions.columns import columns
 from tallyframe.operators.joins import join_tables
 from tallyframe.sources.columnar import cluster_for_write
-from tallyframe.sources.csv_files import DIALECT, csv_writer
+from tallyframe.sources.csv_files import csv_writer, plain_read_options
 from tallyframe.sources.literals import as_struct
 from tallyframe.sources.storage import absolute_path, require_absent, scratch_path, unique_name
 
@@ -87,8 +87,7 @@ def declare_external_csv_table(
 ) -> DataFrame:
     """Query headerless CSV files where they lie. Empty fields read as null."""
     path = absolute_path(spark, location)
-    options = {**DIALECT, "multiLine": str(multiline).lower()}
-    return spark.catalog.createTable(name, path, "csv", as_struct(schema), **options)
+    return spark.catalog.createTable(name, path, "csv", as_struct(schema), **plain_read_options(multiline))
 
 
 def append_rows(rows: DataFrame, name: str, partition: Mapping[str, object] | None = None) -> None:

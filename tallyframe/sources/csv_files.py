@@ -2,6 +2,7 @@
 
 The dialect is RFC 4180: quotes are doubled and backslashes are ordinary. An empty field is null, while a
 quoted empty field is the empty text. White space and microseconds are kept, which Spark's defaults lose.
+A value that does not fit its column's type fails the read instead of silently turning into null.
 
 Readers take ``multiline``, which allows line breaks inside quoted fields. It is on by default because that
 is right for every file. Switch it off for large files known to hold one record per line: only then can Spark
@@ -17,14 +18,14 @@ from pyspark.sql.types import DataType, StructField, StructType
 from tallyframe.functions.columns import column, columns
 from tallyframe.sources.storage import list_names
 
-DIALECT = {
+_DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
-WRITE_OPTIONS = {**DIALECT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # Spark reads both kinds of empty field as null unless the null text is something else. This one is made of
 # Unicode noncharacters, which are reserved for such use, and is never written to a file.
@@ -33,9 +34,14 @@ _UNUSED_NULL_TEXT = chr(0xFDD0) + chr(0xFDD1)
 _REPORT_FILE = "part-00000-*.csv"
 
 
+def plain_read_options(multiline: bool) -> dict[str, str]:
+    """Options for files without a header in which every empty field, quoted or not, is null."""
+    return {**_DIALECT, "mode": "FAILFAST", "multiLine": str(multiline).lower()}
+
+
 def read_options(multiline: bool) -> dict[str, str]:
     """Options for batch and stream readers of files with a header."""
-    return {**DIALECT, "header": "true", "nullValue": _UNUSED_NULL_TEXT, "multiLine": str(multiline).lower()}
+    return {**plain_read_options(multiline), "header": "true", "nullValue": _UNUSED_NULL_TEXT}
 
 
 def read_csv(
@@ -62,7 +68,7 @@ def infer_csv(
 
 def csv_writer(rows: DataFrame, *, header: bool = True) -> DataFrameWriter:
     """A writer of one file per partition."""
-    return rows.write.format("csv").options(**WRITE_OPTIONS, header=header, maxRecordsPerFile=0)
+    return rows.write.format("csv").options(**_WRITE_OPTIONS, header=header, maxRecordsPerFile=0)
 
 
 def write_report(report: DataFrame, path: str, order: Sequence[str], *, replace: bool = False) -> None:

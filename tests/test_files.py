@@ -32,6 +32,12 @@ def test_all_retail_types_survive_csv(spark, odd_dir, tmp_path):
     assert_rows(csv_files.read_csv(spark, f"{tmp_path}/lines/*.csv", lines.schema), lines)
 
 
+def test_a_value_of_the_wrong_type_fails_the_read(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text("price\n1.5\nfree\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        csv_files.read_csv(spark, str(tmp_path), "price double").collect()
+
+
 def test_a_file_of_single_line_records_is_read_by_many_tasks(spark, tmp_path):
     (tmp_path / "rows.csv").write_text("id,text\n" + "".join(f'{number},"a,b"\n' for number in range(500)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):

@@ -100,10 +100,16 @@ def test_cell_medians_follow_number_order_and_a_rerun_replaces_them(spark, sourc
         return scores.export_cell_stats(spark, source, str(output), **options).select("median")
 
     assert rows_of(medians()) == [(20.0,), (66.0,), (None,)]
-    assert rows_of(medians(target="reading_score")) == [(4.0,), (2.0,), (5.0,)]
+    assert rows_of(medians(target="reading score")) == [(4.0,), (2.0,), (5.0,)]
     assert len(only_file(output)) == 4
 
 
+@pytest.mark.parametrize("target", ["art_score", "gender"])
+def test_the_target_must_be_a_score(spark, source, output, target):
+    with pytest.raises(ValueError, match="not one of the scores"):
+        scores.export_score_cube(spark, source, str(output), target=target)
+
+
 def test_only_an_earlier_report_is_ever_replaced(spark, source, tmp_path):
     for taken in (source, str(tmp_path)):
         with pytest.raises(FileExistsError):
