@@ -16,8 +16,8 @@ from tallyframe.plans import named_queries
 from tallyframe.session import create_session
 from tallyframe.sources.columnar import compact_files
 from tallyframe.sources.csv_files import write_report
-from tallyframe.sources.storage import require_absent
 from tallyframe.sources.text_files import read_numbered_lines
+from tallyframe.storage import require_absent
 from tallyframe.streaming import retail as retail_streams
 from tallyframe.streaming import scores as score_streams
 
@@ -99,6 +99,7 @@ OPTIONS = {
     "wait_days": {"type": int, "help": "how many days a line may be late"},
     "first_missed": {"type": datetime.date.fromisoformat, "help": "the first missed file date, YYYY-MM-DD"},
     "last_missed": {"type": datetime.date.fromisoformat, "help": "the last missed file date, YYYY-MM-DD"},
+    "state_partitions": {"type": int, "help": "the number of state partitions, fixed at the first start"},
     "keep_running": {"action": "store_true", "help": "wait for further files instead of ending"},
     "multiline": {
         "action": argparse.BooleanOptionalAction,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.sources.columnar import read_parquet_with_row_ids
-from tallyframe.sources.storage import join_path
+from tallyframe.storage import join_path
 
 # Declared schemas save the job that would read them from the files. Of the three order tables, only the
 # columns in use are listed.

@@ -14,8 +14,8 @@ from tallyframe.datasets.flights import (
     ROUTE_SCHEMA,
     rank_destinations_in_sql,
 )
+from tallyframe.literals import as_struct
 from tallyframe.sources.csv_files import infer_csv
-from tallyframe.sources.literals import as_struct
 
 DEFAULT_VIEW = "flight_summaries"
 

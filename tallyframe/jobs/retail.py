@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyframe.datasets import retail
 from tallyframe.functions.dates import month_label
+from tallyframe.literals import literal_table
 from tallyframe.sources.catalog import create_table
 from tallyframe.sources.columnar import replace_partitions, write_partitioned
 from tallyframe.sources.csv_files import read_csv
-from tallyframe.sources.literals import literal_table
 
 logger = logging.getLogger(__name__)
 

@@ -17,7 +17,7 @@ from tallyframe.operators.factors import GROUPING_ID, LEVEL_KEYS
 from tallyframe.operators.moments import POPULATION, merge_moments
 from tallyframe.operators.profile import reconcile
 from tallyframe.sources.csv_files import read_csv, write_report, write_report_per_key
-from tallyframe.sources.storage import checkpoint, join_path, require_absent
+from tallyframe.storage import checkpoint, join_path, require_absent
 
 logger = logging.getLogger(__name__)
 

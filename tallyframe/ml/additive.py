@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, columns
+from tallyframe.literals import literal_table
 from tallyframe.operators import moments
 from tallyframe.operators.factors import LEVEL_KEYS, stack_levels
 from tallyframe.operators.joins import join_tables, with_group_aggregates
 from tallyframe.operators.moments import COUNT, TOTAL
-from tallyframe.sources.literals import literal_table
-from tallyframe.sources.storage import checkpoint, materialize
+from tallyframe.storage import checkpoint, materialize
 
 # Up to this many levels, the normal equations (levels squared numbers) are collected and solved directly.
 MAX_DIRECT_LEVELS = 1000

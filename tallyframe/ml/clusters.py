@@ -2,24 +2,41 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.sources.storage import checkpoint
+from tallyframe.storage import checkpoint
 
 # Training normally converges within a few dozen steps; MLlib's default of 20 would often stop it early.
 _MAX_STEPS = 300
+_MAX_STARTS = 5
 
 
-def fit_clusters(training: DataFrame, clusters: int, seed: int) -> KMeansModel:
+def fit_clusters(training: DataFrame, clusters: int, seed: int, good_enough: float = 0.05) -> KMeansModel:
     """Learn up to ``clusters`` centres. The model has MLlib's ``save`` and ``load``.
 
     Equal vectors become one point weighted by their number. That leaves the objective as it is, and the
-    table is scanned once however many steps the training takes.
+    table is scanned once however many steps the training takes. While the clusters leave more than the share
+    ``good_enough`` of the points' spread unexplained, a few other starts are tried, and the best is kept.
     """
-    points = checkpoint(training.groupBy("features").agg(F.count("*").alias("weight")))
-    estimator = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=_MAX_STEPS)
-    return estimator.fit(points.withColumn("features", array_to_vector(F.col("features"))))
+    counts = checkpoint(training.groupBy("features").agg(F.count("*").cast("double").alias("weight")))
+    points = counts.withColumn("features", array_to_vector(F.col("features")))
+    acceptable_cost = good_enough * _spread(points)
+    models = []
+    for start in range(_MAX_STARTS):
+        estimator = KMeans(k=clusters, seed=seed + start, weightCol="weight", maxIter=_MAX_STEPS)
+        models.append(estimator.fit(points))
+        if models[-1].summary.trainingCost <= acceptable_cost:
+            break
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
+def _spread(points: DataFrame) -> float:
+    """The weighted sum of squared distances from the overall mean."""
+    sums = Summarizer.metrics("mean", "normL2").summary(F.col("features"), F.col("weight"))
+    (mean, norms), weight = points.agg(sums, F.sum("weight")).first()
+    return norms.dot(norms) - weight * mean.dot(mean)
 
 
 def assign_clusters(rows: DataFrame, model: KMeansModel) -> DataFrame:

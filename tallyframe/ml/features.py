@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.datasets.retail import TRAINING_CUTOFF, dated
 from tallyframe.functions.dates import WEEKDAYS, weekday_name, weekday_number
+from tallyframe.literals import literal_table
 from tallyframe.operators.reshape import TEST, TRAIN, fill_missing, split_name
-from tallyframe.sources.literals import literal_table
 
 logger = logging.getLogger(__name__)
 

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from tallyframe.functions.columns import columns
-from tallyframe.sources.literals import as_struct
+from tallyframe.literals import as_struct
 
 
 def value_rule(rule: Callable, result_type: DataType | str) -> Callable[[Column], Column]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyframe.operators.sizing import Measured, row_bytes
-from tallyframe.sources.storage import checkpoint
+from tallyframe.storage import checkpoint
 
 
 def hop_counts(links: DataFrame, starts: DataFrame) -> DataFrame:

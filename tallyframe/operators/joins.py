@@ -192,8 +192,10 @@ def _filter_by_keys(rows: DataFrame, other: DataFrame, on: JoinKeys, how: str) -
     return kept.select(*columns(rows.columns))
 
 
-def _is_cheap(left: DataFrame, right: DataFrame, how: str) -> bool:
-    """Whether Spark broadcasts one side by its own estimate, or both are too small for skew to matter."""
+def _is_cheap(left: DataFrame, right: DataFrame | Measured, how: str) -> bool:
+    """Whether one side is broadcast, or both are too small for a hot key to matter."""
+    if isinstance(right, Measured):
+        return right.fits_broadcast and how not in ("right", "full")
     if how == "inner":
         return is_small(right) or is_small(left)
     if how == "full":
@@ -214,27 +216,20 @@ def _balanced_join(
         column(name).eqNullSafe(column(other)) if nulls_match else column(name) == column(other)
         for name, other in keys.items()
     )
-
-    def join_whole(other: DataFrame) -> DataFrame:
-        marked = left.withColumn(LEFT.repeated, F.lit(False))
-        return marked.join(other.withColumn(RIGHT.repeated, F.lit(False)), condition, how)
-
-    if isinstance(right, Measured):
-        if right.fits_broadcast and how not in ("right", "full"):
-            return join_whole(right.for_join())
-        right = right.rows
-    elif _is_cheap(left, right, how):
-        return join_whole(right)
-
-    right_keys = None if right_is_unique else right.select(*columns(keys.values()))
-    pieces = plan_pieces(left.select(*columns(keys)), right_keys)
-    if pieces.isEmpty():
-        return join_whole(right.hint("merge"))
+    right_rows = right.rows if isinstance(right, Measured) else right
+    pieces = None
+    if not _is_cheap(left, right, how):
+        right_keys = None if right_is_unique else right_rows.select(*columns(keys.values()))
+        pieces = plan_pieces(left.select(*columns(keys)), right_keys)
+    if pieces is None:
+        left_whole = left.withColumn(LEFT.repeated, F.lit(False))
+        right_whole = right.for_join() if isinstance(right, Measured) else right
+        return left_whole.join(right_whole.withColumn(RIGHT.repeated, F.lit(False)), condition, how)
 
     left_cut = cut_hot_keys(left, list(keys), pieces, LEFT, nulls_match).alias("_left")
-    right_cut = cut_hot_keys(right, list(keys.values()), pieces, RIGHT, nulls_match).alias("_right")
+    right_cut = cut_hot_keys(right_rows, list(keys.values()), pieces, RIGHT, nulls_match).alias("_right")
     same_pieces = all_of(F.col(f"_left.{s.piece}") == F.col(f"_right.{s.piece}") for s in (LEFT, RIGHT))
-    joined = left_cut.join(right_cut.hint("merge"), condition & same_pieces, how)
+    joined = left_cut.join(right_cut, condition & same_pieces, how)
     if how not in ("left", "right", "full"):
         return joined
     matched = F.isnotnull(LEFT.repeated) & F.isnotnull(RIGHT.repeated)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, columns, group_key
 from tallyframe.operators.joins import attach_summary
-from tallyframe.sources.literals import literal_table
-from tallyframe.sources.storage import checkpoint
+from tallyframe.operators.sizing import part_count
+from tallyframe.storage import materialize
 
 # Columns added by :func:`with_positions`.
 BEFORE = "_before"
@@ -20,6 +20,7 @@ GROUP_SIZE = "_group_size"
 
 _SLICE = "_slice"
 _COPIES = "_copies"
+_MAX_RUN_LENGTH = 100_000
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str = "place") -> DataFrame:
@@ -31,25 +32,6 @@ def top_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str = "
     return best.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "place") -> DataFrame:
-    """Sort a whole table and number its rows from 1 in a new first column. Ties get consecutive numbers."""
-    # Breaking ties by input partition lets the sort spread a large run of equal rows over several tasks.
-    in_order = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
-    # The sort picks its ranges from a sample, so they are fixed by a checkpoint before they are counted.
-    sliced = checkpoint(
-        in_order.withColumns({_SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-    one_row_per_slice = sliced.groupBy(_SLICE).agg(F.min("_serial"), F.count("*"))
-    shifts, next_place = [], 1
-    for slice_no, first_serial, size in sorted(one_row_per_slice.collect()):
-        shifts.append((slice_no, next_place - first_serial))
-        next_place += size
-    shift_table = literal_table(rows.sparkSession, shifts, f"{_SLICE} int, _shift bigint")
-    return sliced.join(F.broadcast(shift_table), _SLICE).select(
-        (F.col("_serial") + F.col("_shift")).alias(name), *columns(rows.columns)
-    )
-
-
 def with_positions(
     rows: DataFrame,
     keys: Sequence[str],
@@ -66,10 +48,9 @@ def with_positions(
     if small_groups:
         return _window_positions(rows, keys, order, weight)
 
-    # Range borders come from a sample, so they are fixed by a checkpoint before the slices are read twice.
-    sliced = checkpoint(
-        rows.repartitionByRange(*columns(keys), *order).withColumn(_SLICE, F.spark_partition_id())
-    )
+    # Range borders come from a sample, so the slices are stored before they are read twice.
+    in_ranges = rows.repartitionByRange(*columns(keys), *order)
+    sliced = materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
     part_keys = [*keys, _SLICE]
     parts = sliced.groupBy(*columns(part_keys)).agg(F.sum(weight).alias("_part_size"))
     # Only the first and the last group of a slice can go on in another: at most two rows per slice.
@@ -119,6 +100,30 @@ def upper_middle() -> Column:
     return F.shiftright(F.col(GROUP_SIZE), 1) + 1
 
 
+def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "place") -> DataFrame:
+    """Sort a whole table and number its rows from 1 in a new first column. Ties get consecutive numbers.
+
+    Only distinct rows are sorted. Their copies are written out again at the end, in runs of bounded length
+    that are dealt to the tasks by position, so tasks are even however often one row repeats.
+    """
+    fields = columns(rows.columns)
+    counts = rows.groupBy(*fields).agg(F.count("*").alias(_COPIES))
+    placed = with_positions(counts, [], [*order, *fields], F.col(_COPIES))
+
+    tasks = part_count(rows)
+    rows_per_task = F.ceil(F.col(GROUP_SIZE) / tasks)
+    run_length = F.least(rows_per_task, F.lit(_MAX_RUN_LENGTH))
+    first, last_copy = F.col("_first"), F.col(BEFORE) + F.col(_COPIES)
+    runs = (
+        placed.withColumn("_first", F.explode(F.sequence(F.col(BEFORE) + 1, last_copy, run_length)))
+        .withColumn("_task", F.floor((first - 1) / rows_per_task).cast("int"))
+        .repartitionById(tasks, "_task")
+        .sortWithinPartitions(first)
+    )
+    places = F.sequence(first, F.least(first + run_length - 1, last_copy))
+    return runs.select(F.explode(places).alias(name), *fields)
+
+
 def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """``row_number`` within groups of any size. ``order`` must tell the rows of a group apart."""
     placed = with_positions(rows, keys, order, F.lit(1))

@@ -12,11 +12,16 @@ from pyspark.sql.types import NumericType, StringType, StructType
 from tallyframe.functions.columns import column, columns
 from tallyframe.functions.numbers import is_missing
 from tallyframe.functions.text import words
-from tallyframe.sources.literals import literal_table
+from tallyframe.literals import literal_table
+from tallyframe.operators.sizing import measure
+from tallyframe.operators.skew import flag_hot_keys, hot_keys
 
 TRAIN = "train"
 TEST = "test"
 
+# A group with more than this share of all rows is gathered as counts.
+_HOT_GROUP_SHARE = 0.01
+
 
 def fill_missing(
     rows: DataFrame, number: float | None = 0, text: str | None = None, count_as: str | None = None
@@ -74,9 +79,19 @@ def _is_before(time: Column, cutoff: datetime.datetime) -> Column:
 def collect_sorted(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Per group, the ascending list of all non-null values with their repeats.
 
-    Repeats travel as counts and are written out only in the result, so the work of gathering a group is
-    bounded by its distinct values rather than by its rows.
+    The repeats of a hot group travel as counts and are written out only in the result, so the work of
+    gathering it is bounded by its distinct values. Other groups are spared this second shuffle.
     """
+    whole_list = F.sort_array(F.collect_list(column(value))).alias(name)
+    hot = measure(hot_keys(rows, keys, _HOT_GROUP_SHARE))
+    if hot.size == 0:
+        return rows.groupBy(*columns(keys)).agg(whole_list)
+    flagged = flag_hot_keys(rows, keys, hot.rows, "_is_hot")
+    ordinary = flagged.where(~F.col("_is_hot")).groupBy(*columns(keys)).agg(whole_list)
+    return ordinary.union(_collect_from_counts(flagged.where("_is_hot"), keys, value, name))
+
+
+def _collect_from_counts(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     counts = rows.groupBy(*columns(keys), column(value).alias("_value")).agg(F.count("*").alias("_copies"))
     run = F.when(F.col("_value").isNotNull(), F.struct("_value", "_copies"))
     runs = counts.groupBy(*columns(keys)).agg(F.sort_array(F.collect_list(run)).alias("_runs"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from tallyframe.functions.columns import column
-from tallyframe.sources.storage import checkpoint
+from tallyframe.storage import checkpoint
 
 # Spark's broadcast threshold is meant for compressed files. Rows in memory may take this many times more.
 _UNCOMPRESSED_FACTOR = 8
@@ -68,7 +68,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def part_count(rows: DataFrame) -> int:
-    """A default number of shards or buckets that grows with the table."""
+    """A default number of shards, buckets or files that grows with the table."""
     return min(max(estimated_bytes(rows) // _BYTES_PER_PART + 1, _MIN_PARTS), _MAX_PARTS)
 
 

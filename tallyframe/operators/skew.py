@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType, StringType
 
 from tallyframe.functions.columns import all_of, column, columns, group_key
 from tallyframe.functions.numbers import exact_share
-from tallyframe.sources.storage import checkpoint
+from tallyframe.operators.sizing import measure
 
 # Share of the join keys that is counted to find the hot ones. The count only decides where rows go; every
 # row is joined whatever it finds.
@@ -52,8 +52,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
     return counts.where(F.col("_rows") > exact_share(total, share)).drop("_rows")
 
 
-def plan_pieces(left_keys: DataFrame, right_keys: DataFrame | None) -> DataFrame:
-    """For each join key too large for one task, the number of pieces to cut each side into.
+def plan_pieces(left_keys: DataFrame, right_keys: DataFrame | None) -> DataFrame | None:
+    """For each hot join key, the number of pieces to cut each side into; ``None`` if no key is hot.
 
     Every listed key exceeds one piece, so the list has at most four rows per shuffle partition. It is
     checkpointed because both sides of the join must see the very same list, also after a retry.
@@ -68,13 +68,14 @@ def plan_pieces(left_keys: DataFrame, right_keys: DataFrame | None) -> DataFrame
     all_rows = F.sum(F.col("left_rows") + F.col("right_rows"))
     piece_rows = counts.agg(F.ceil(all_rows / (tasks * _PIECES_PER_TASK))).scalar()
     hot = counts.where(F.greatest("left_rows", "right_rows") > piece_rows)
-    return checkpoint(
+    pieces = measure(
         hot.select(
             _KEY,
             F.ceil(F.col("left_rows") / piece_rows).cast("int").alias(LEFT.pieces),
             F.ceil(F.col("right_rows") / piece_rows).cast("int").alias(RIGHT.pieces),
         )
     )
+    return pieces.rows if pieces.size else None
 
 
 def _probe(keys: DataFrame, on_left: bool) -> DataFrame:

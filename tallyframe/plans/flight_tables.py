@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tallyframe.datasets.flights import DEST, FLIGHTS, HUB, ORIGIN, ROUTE_SCHEMA, YEAR, totals_by
 from tallyframe.datasets.tables import SCHEMAS, read_table, table_path
 from tallyframe.functions.text import empty_as_null
+from tallyframe.literals import as_struct
 from tallyframe.operators.joins import join_tables
 from tallyframe.operators.reshape import stack_tables
 from tallyframe.sources import catalog
 from tallyframe.sources.catalog import ViewKind
 from tallyframe.sources.csv_files import plain_read_options
-from tallyframe.sources.literals import as_struct
-from tallyframe.sources.storage import absolute_path, checkpoint, scratch_path, unique_name
+from tallyframe.storage import absolute_path, checkpoint, scratch_path, unique_name
 
 TOTALS_SCHEMA = "row_count bigint, total_flights bigint"
 

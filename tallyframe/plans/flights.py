@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tallyframe.datasets.flights import DEST, FLIGHTS, HUB, ORIGIN, ROUTE_COLUMNS, ROUTE_SCHEMA, YEAR
 from tallyframe.datasets.tables import read_table
 from tallyframe.functions.columns import find_column
+from tallyframe.literals import literal_table
 from tallyframe.operators.graph import hop_counts
 from tallyframe.operators.ranking import number_rows, top_rows
 from tallyframe.operators.reshape import stack_tables
 from tallyframe.operators.sizing import measure
 from tallyframe.sources.catalog import temporary_view
-from tallyframe.sources.literals import literal_table
-from tallyframe.sources.storage import checkpoint, materialize
+from tallyframe.storage import checkpoint, materialize
 
 # Codes of the destinations that reports single out. All others get -1.
 DESTINATION_CODES = {HUB: 1, "Quillmark": 0}

@@ -12,7 +12,7 @@ from tallyframe.operators.sizing import part_count
 from tallyframe.sources.bucketed import BucketedTable, count_matches, store_in_matching_buckets
 from tallyframe.sources.catalog import create_scratch_database
 from tallyframe.sources.columnar import ROW_ID
-from tallyframe.sources.storage import scratch_path
+from tallyframe.storage import scratch_path
 
 # The order of the rows within a shard of flights.
 SHARD_ORDER = (DEST, FLIGHTS)

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyframe.datasets.scores import score_cells
 from tallyframe.datasets.tables import read_table
+from tallyframe.literals import literal_table
 from tallyframe.ml.additive import fit_additive_model
 from tallyframe.ml.clusters import assign_clusters, fit_clusters
 from tallyframe.ml.features import prepare_features
 from tallyframe.operators import moments
 from tallyframe.operators.reshape import TRAIN
-from tallyframe.sources.literals import literal_table
-from tallyframe.sources.storage import materialize
+from tallyframe.storage import materialize
 
 _CLUSTERED_SCHEMA = "split_name string, features array<double>, cluster_id int, centre array<double>"
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.datasets.tables import read_table
 from tallyframe.jobs import ingest
-from tallyframe.sources.storage import scratch_path
+from tallyframe.storage import scratch_path
 
 
 def flight_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

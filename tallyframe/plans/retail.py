@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tallyframe.datasets.retail import TRAINING_CUTOFF, daily_spend, line_cost
 from tallyframe.datasets.tables import read_table
 from tallyframe.functions.dates import month_label, month_start, weekday_name
+from tallyframe.literals import literal_table
 from tallyframe.operators import reshape
 from tallyframe.operators.factors import approximate_median_cube
 from tallyframe.operators.joins import with_group_aggregates
 from tallyframe.operators.profile import estimate_level_counts, profile_columns
 from tallyframe.operators.ranking import lower_median, number_within
-from tallyframe.sources.literals import literal_table
-from tallyframe.sources.storage import checkpoint
+from tallyframe.storage import checkpoint
 
 COSTED_LINES = """(
     SELECT *, invoice_date::DATE AS invoice_day, strftime(invoice_date, '%Y-%m') AS invoice_month,

@@ -11,7 +11,7 @@ from tallyframe.operators import factors
 from tallyframe.operators.joins import with_group_aggregates
 from tallyframe.operators.moments import POPULATION
 from tallyframe.operators.ranking import rank_within
-from tallyframe.sources.storage import checkpoint, scratch_path
+from tallyframe.storage import checkpoint, scratch_path
 
 FACTORS = "gender, race_ethnicity, parental_education, lunch, test_preparation"
 

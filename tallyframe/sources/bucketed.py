@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, columns, group_key
 from tallyframe.operators.skew import flag_hot_keys, hot_keys, scatter
-from tallyframe.sources.storage import checkpoint
+from tallyframe.storage import checkpoint
 
 KEY_CLASS = "key_class"
 HOT = "hot"

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyframe.functions.columns import columns
+from tallyframe.literals import as_struct
 from tallyframe.operators.joins import join_tables
 from tallyframe.sources.columnar import cluster_for_write
 from tallyframe.sources.csv_files import csv_writer, plain_read_options
-from tallyframe.sources.literals import as_struct
-from tallyframe.sources.storage import absolute_path, require_absent, scratch_path, unique_name
+from tallyframe.storage import absolute_path, require_absent, scratch_path, unique_name
 
 # The folder name that Spark gives the partition of null and empty values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tallyframe.functions.columns import column, columns
-from tallyframe.sources.storage import list_names
+from tallyframe.storage import list_names
 
 _DIALECT = {
     "escape": '"',

@@ -1,18 +1,27 @@
 """Following a folder of CSV files, one file per micro-batch."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyframe.sources.csv_files import read_options
-from tallyframe.sources.storage import join_path
+from tallyframe.storage import join_path
+
+# By default Spark silently skips a file that was last changed a week before the newest, as after a restore.
+_ANY_AGE = "36500d"
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def follow_csv(
     spark: SparkSession, folder: str, schema: StructType | str, *, multiline: bool = True
 ) -> DataFrame:
     """A stream of the CSV files with headers in ``folder``, taken one at a time in order of arrival."""
-    return spark.readStream.options(**read_options(multiline), maxFilesPerTrigger=1).csv(folder, schema)
+    options = {**read_options(multiline), "maxFilesPerTrigger": 1, "maxFileAge": _ANY_AGE}
+    return spark.readStream.options(**options).csv(folder, schema)
 
 
 def data_path(output: str) -> str:
@@ -28,3 +37,18 @@ def start(writer: DataStreamWriter, output: str, keep_running: bool) -> Streamin
     if not keep_running:
         writer = writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", join_path(output, "checkpoint")).start()
+
+
+@contextmanager
+def partitioned_state(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Give streams started in the block that many state partitions; by default the session's shuffle count.
+
+    Adaptive execution cannot merge state partitions, so a count that suits batch jobs is often far too high
+    for a stream. The count is fixed when a stream first starts.
+    """
+    previous = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, partitions or previous)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, previous)

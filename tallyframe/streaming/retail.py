@@ -1,8 +1,8 @@
 """Streaming jobs over the shop's CSV files.
 
 Each ``start_`` function follows the folder ``source`` and returns its running query. Called again with the
-same ``output``, it resumes without losing or recounting a file. See :func:`tallyframe.streaming.files.start`
-for ``keep_running`` and :mod:`tallyframe.sources.csv_files` for ``multiline``.
+same ``output``, it resumes without losing or recounting a file. See :mod:`tallyframe.streaming.files` for
+``keep_running`` and ``state_partitions``, and :mod:`tallyframe.sources.csv_files` for ``multiline``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.datasets import retail
 from tallyframe.datasets.retail import CUSTOMER_DAY, DAILY_SPEND_SCHEMA, LINE_SCHEMA
-from tallyframe.sources.literals import as_struct
-from tallyframe.sources.storage import join_path
-from tallyframe.streaming.files import data_path, follow_csv, start
+from tallyframe.literals import as_struct
+from tallyframe.storage import join_path
+from tallyframe.streaming.files import data_path, follow_csv, partitioned_state, start
 from tallyframe.streaming.sinks import UpsertSink, complete_batches, read_folders, write_batch
 
 LIVE_SPEND_VIEW = "live_spend"
@@ -47,8 +47,8 @@ def start_live_spend(
     """Keep spend per customer and day queryable as a named view, however late a line comes.
 
     With no limit on lateness, a streaming aggregate would hold every customer-day in its state for ever.
-    Sums can be added up later, so each file's own totals are stored instead and the view adds them up. The
-    work per file does not grow with the history, and a running query is never disturbed by the next file.
+    Sums can be added up later, so each file's own totals are stored instead and the view adds them up. No
+    earlier total is read or rewritten for a new file, so the next file never disturbs a running query.
     """
 
     def publish() -> None:
@@ -113,6 +113,7 @@ def start_closed_days(
     output: str,
     *,
     wait_days: int = 7,
+    state_partitions: int | None = None,
     keep_running: bool = False,
     multiline: bool = True,
 ) -> StreamingQuery:
@@ -137,7 +138,8 @@ def start_closed_days(
     set_aside = lines.where(~accepted).withColumn("kind", F.lit("set_aside"))
     # One sink with a folder for each kind commits both outputs of a file together.
     writer = closed.unionByName(set_aside, allowMissingColumns=True).writeStream.partitionBy("kind")
-    return start(writer.format("parquet").option("path", data_path(output)), output, keep_running)
+    with partitioned_state(spark, state_partitions):
+        return start(writer.format("parquet").option("path", data_path(output)), output, keep_running)
 
 
 def read_closed_days(spark: SparkSession, output: str) -> DataFrame:

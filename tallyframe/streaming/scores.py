@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyframe.datasets.scores import DEFAULT_TARGET, score_cells
 from tallyframe.datasets.tables import SCHEMAS
 from tallyframe.operators.factors import cube_stats
-from tallyframe.streaming.files import data_path, follow_csv, start
+from tallyframe.streaming.files import data_path, follow_csv, partitioned_state, start
 from tallyframe.streaming.sinks import complete_batches, read_folders, write_batch
 
 LIVE_CUBE_VIEW = "live_score_cube"
@@ -24,6 +24,7 @@ def start_live_cube(
     *,
     view: str = LIVE_CUBE_VIEW,
     target: str = DEFAULT_TARGET,
+    state_partitions: int | None = None,
     keep_running: bool = False,
     multiline: bool = True,
 ) -> StreamingQuery:
@@ -43,7 +44,8 @@ def start_live_cube(
     publish()
     sittings = follow_csv(spark, source, SCHEMAS["student_scores"], multiline=multiline)
     writer = score_cells(sittings, target).writeStream.outputMode("complete").foreachBatch(write_cube)
-    return start(writer, output, keep_running)
+    with partitioned_state(spark, state_partitions):
+        return start(writer, output, keep_running)
 
 
 def read_live_cube(spark: SparkSession, output: str) -> DataFrame:

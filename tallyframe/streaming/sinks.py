@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyframe.literals import literal_table
 from tallyframe.sources.columnar import replace_partitions
-from tallyframe.sources.literals import literal_table
-from tallyframe.sources.storage import exists, join_path, list_names
+from tallyframe.storage import exists, join_path, list_names
 
 _BATCH_ID = "batch_id"
 _SUCCESS = "_SUCCESS"
@@ -80,7 +80,8 @@ class UpsertSink:
 
     def _prepare(self, changes: DataFrame, batch_id: int) -> bool:
         """Write the new content of the touched partitions, and tell whether there are any."""
-        changes.persist()
+        # Adaptive execution does not merge the partitions of cached rows.
+        changes = changes.coalesce(changes.sparkSession.sparkContext.defaultParallelism).persist()
         try:
             touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
             if touched:

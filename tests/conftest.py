@@ -6,9 +6,9 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyframe.literals import literal_table
 from tallyframe.operators import skew
 from tallyframe.session import create_session
-from tallyframe.sources.literals import literal_table
 from tests.helpers import LARGE_TABLE_SETTINGS, settings
 from tests.odd_tables import odd_tables, write_tables
 

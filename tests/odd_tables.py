@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyframe.datasets.tables import SCHEMAS
-from tallyframe.sources.literals import as_struct
+from tallyframe.literals import as_struct
 
 NAN, INF = float("nan"), float("inf")
 BIG_ID = 2**62 + 1

@@ -7,7 +7,7 @@ from tallyframe.datasets.tables import SCHEMAS
 from tallyframe.plans import flight_tables
 from tallyframe.sources import catalog
 from tallyframe.sources.catalog import ViewKind
-from tallyframe.sources.storage import unique_name
+from tallyframe.storage import unique_name
 from tests.helpers import assert_rows, data_files, snapshot
 
 SCHEMA = "dest string, origin string"

@@ -7,12 +7,13 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from tallyframe import storage
 from tallyframe.datasets.flights import rank_destinations
 from tallyframe.datasets.tables import read_table
 from tallyframe.jobs import flights
 from tallyframe.jobs.ingest import CSV_HEADER
-from tallyframe.sources import csv_files, storage
-from tallyframe.sources.literals import literal_table
+from tallyframe.literals import literal_table
+from tallyframe.sources import csv_files
 from tests.helpers import assert_rows, rows_of, settings
 
 AWKWARD_TEXT = st.none() | st.text("a ,\"'\\#\t\r\n\0é\U0001f600", max_size=5)

@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 
 from tallyframe.datasets.tables import SCHEMAS, read_table
 from tallyframe.jobs import ingest
+from tallyframe.literals import literal_table
 from tallyframe.plans import raw_flights
-from tallyframe.sources.literals import literal_table
 from tallyframe.sources.text_files import read_numbered_lines
 from tests.helpers import assert_rows, plan_of, rows_of, settings, sql_rows
 

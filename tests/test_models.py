@@ -86,6 +86,20 @@ def test_saved_centres_apply_to_new_rows(table, tmp_path):
     assert_rows(assigned.drop("cluster_id"), [([10.0], [1.0]), ([90.0], [100.0])])
 
 
+def test_further_starts_are_tried_while_clusters_are_loose(table):
+    chance = random.Random(5)
+    points = table("features array<double>", [([chance.random(), chance.random()],) for _ in range(60)])
+
+    def cost(seed, good_enough):
+        return clusters.fit_clusters(points, 8, seed, good_enough).summary.trainingCost
+
+    single_starts = [cost(seed, good_enough=1) for seed in range(8)]
+    worst_seed = max(range(4), key=single_starts.__getitem__)
+    best_of_five = min(single_starts[worst_seed : worst_seed + 5])
+    assert cost(worst_seed, good_enough=0) == pytest.approx(best_of_five)
+    assert best_of_five < single_starts[worst_seed]
+
+
 def least_squares(rows):
     """The fitted value of each distinct combination of levels, from a regression over all single rows."""
     levels = list({pair for *cell, _ in rows for pair in enumerate(cell)})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import profile, reshape
 from tallyframe.plans import flights, retail
-from tests.helpers import assert_rows, rows_of, sql_rows
+from tests.helpers import assert_rows, plan_of, rows_of, sql_rows
 from tests.odd_tables import INF, NAN
 
 
@@ -63,6 +63,16 @@ def test_the_cutoff_itself_belongs_to_the_test_set(table):
     assert (rows_of(train), rows_of(test)) == (rows[:1], rows[1:2])
 
 
+@pytest.mark.parametrize("hot_rows", [0, 100])
+def test_lists_are_whole_with_and_without_a_hot_group(table, hot_rows):
+    rows = [(key, value) for key in range(150) for value in ("b", None, "a", "b")] + [(-1, None)]
+    rows += [(None, value) for value in ("y", None, "x")] * hot_rows
+    lists = reshape.collect_sorted(table("key int, value string", rows), ["key"], "value", "values")
+    assert ("Union" in plan_of(lists)) == bool(hot_rows)
+    hot = [(None, ["x"] * hot_rows + ["y"] * hot_rows)] if hot_rows else []
+    assert_rows(lists, [(-1, []), *hot, *[(key, ["a", "b", "b"]) for key in range(150)]])
+
+
 def test_reconcile_counts_only_rows_that_agree(table):
     schema = "key string, mean double"
     left = table(schema, [(None, 1.0), ("empty", None), ("differs", 1.0), ("half", None), ("left", None)])

@@ -1,5 +1,7 @@
 """The streaming jobs across stops, restarts and replayed files."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -57,6 +59,14 @@ def test_the_archive_holds_each_line_once(spark, landing, output, run):
     assert_rows(retail.read_archive(spark, str(output)), first + second + first)
 
 
+def test_a_file_restored_with_an_old_date_is_still_read(spark, landing, output, run):
+    write_sales(landing, [sale(1, day=1, cost=1)])
+    run(retail.start_archive)
+    os.utime(write_sales(landing, [sale(2, day=1, cost=1)]), (1e9, 1e9))
+    run(retail.start_archive)
+    assert retail.read_archive(spark, str(output)).count() == 2
+
+
 def test_the_live_table_can_be_ranked_while_the_stream_runs(spark, landing, output):
     def leader():
         return rows_of(top_customer_days(spark.table(retail.LIVE_SPEND_VIEW), 1))
