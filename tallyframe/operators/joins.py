@@ -25,7 +25,6 @@ def join_tables(
     *,
     nulls_match: bool = False,
     right_is_unique: bool = False,
-    suffix: str = "_right",
     indicator: str | None = None,
 ) -> DataFrame:
     """An ``inner``, ``left``, ``right`` or ``full`` join.
@@ -37,35 +36,35 @@ def join_tables(
     Args:
         right: A table, whose size Spark estimates, or the result of ``measure``.
         on: Names shared by both sides, or a mapping from left to right names. A key with the same name on
-            both sides appears once in the result.
+            both sides appears once in the result. Other right columns with a taken name get ``_right``.
         nulls_match: Treat a null key as a value, as ``GROUP BY`` does.
         right_is_unique: The right side has no hot keys and need not be searched for them.
-        suffix: Appended to other right columns whose name the left side uses too.
         indicator: Name of an extra column that holds ``both``, ``left_only`` or ``right_only``.
     """
     if how not in ("inner", "left", "right", "full"):
         raise ValueError(f"unknown join type {how!r}")
     keys = _key_pairs(on)
-    is_measured = isinstance(right, Measured)
-    right_rows = right.rows if is_measured else right
-    new_names = _free_names(right_rows.columns, left.columns, suffix)
-    renamed = right_rows.toDF(*new_names.values())
-    shared = {name.lower(): new_names[name.lower()] for name in keys if name.lower() == keys[name].lower()}
-    right_keys = {name: new_names[other.lower()] for name, other in keys.items()}
-    right = right._replace(rows=renamed) if is_measured else renamed
-    joined = _balanced_join(left, right, right_keys, how, nulls_match, right_is_unique)
-
-    output = [
-        F.coalesce(column(name), column(shared[name.lower()])).alias(name)
-        if how in ("right", "full") and name.lower() in shared
-        else column(name)
-        for name in left.columns
-    ]
-    output += [column(name) for name in new_names.values() if name not in shared.values()]
+    new_names = _free_names(_rows_of(right).columns, left.columns)
+    renamed = _rows_of(right).toDF(*new_names.values())
+    joined = _balanced_join(
+        left,
+        Measured(renamed, right.size) if isinstance(right, Measured) else renamed,
+        {name: new_names[other.lower()] for name, other in keys.items()},
+        how,
+        nulls_match,
+        right_is_unique,
+    )
+
+    output = {name.lower(): column(name) for name in [*left.columns, *renamed.columns]}
+    for name, other in keys.items():
+        if name.lower() == other.lower():
+            right_copy = output.pop(new_names[other.lower()].lower())
+            if how in ("right", "full"):
+                output[name.lower()] = F.coalesce(column(name), right_copy).alias(name)
     if indicator is not None:
         origin = F.when(F.isnull(RIGHT.repeated), "left_only").when(F.isnull(LEFT.repeated), "right_only")
-        output.append(origin.otherwise("both").alias(indicator))
-    return joined.select(*output)
+        output[indicator.lower()] = origin.otherwise("both").alias(indicator)
+    return joined.select(*output.values())
 
 
 def semi_join(rows: DataFrame, other: DataFrame, on: JoinKeys) -> DataFrame:
@@ -126,7 +125,7 @@ def expand_by_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
     blocks = F.lit(measured.size // _GRID_BLOCK_BYTES + 1)
     wanted = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     offered = measured.rows.withColumn("_block", F.pmod(F.hash(*columns(codes.columns)), blocks))
-    return join_tables(wanted, measured._replace(rows=offered), ["_block"]).drop("_block")
+    return join_tables(wanted, Measured(offered, measured.size), ["_block"]).drop("_block")
 
 
 def translate_codes(
@@ -164,13 +163,17 @@ def translate_codes(
     )
 
 
+def _rows_of(side: DataFrame | Measured) -> DataFrame:
+    return side.rows if isinstance(side, Measured) else side
+
+
 def _key_pairs(on: JoinKeys) -> dict[str, str]:
     if isinstance(on, str) or not on:
         raise ValueError("a join needs a list or mapping of at least one key column")
     return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
 
 
-def _free_names(names: Sequence[str], taken: Sequence[str], suffix: str) -> dict[str, str]:
+def _free_names(names: Sequence[str], taken: Sequence[str]) -> dict[str, str]:
     """For each name, by its lower case, a name that clashes neither with ``taken`` nor with the others."""
     clashing = {name.lower() for name in taken}
     used = clashing | {name.lower() for name in names}
@@ -178,7 +181,7 @@ def _free_names(names: Sequence[str], taken: Sequence[str], suffix: str) -> dict
     for name in names:
         new_name = name
         while name.lower() in clashing and new_name.lower() in used:
-            new_name += suffix
+            new_name += "_right"
         used.add(new_name.lower())
         free[name.lower()] = new_name
     return free
@@ -216,10 +219,9 @@ def _balanced_join(
         column(name).eqNullSafe(column(other)) if nulls_match else column(name) == column(other)
         for name, other in keys.items()
     )
-    right_rows = right.rows if isinstance(right, Measured) else right
     pieces = None
     if not _is_cheap(left, right, how):
-        right_keys = None if right_is_unique else right_rows.select(*columns(keys.values()))
+        right_keys = None if right_is_unique else _rows_of(right).select(*columns(keys.values()))
         pieces = plan_pieces(left.select(*columns(keys)), right_keys)
     if pieces is None:
         left_whole = left.withColumn(LEFT.repeated, F.lit(False))
@@ -227,7 +229,7 @@ def _balanced_join(
         return left_whole.join(right_whole.withColumn(RIGHT.repeated, F.lit(False)), condition, how)
 
     left_cut = cut_hot_keys(left, list(keys), pieces, LEFT, nulls_match).alias("_left")
-    right_cut = cut_hot_keys(right_rows, list(keys.values()), pieces, RIGHT, nulls_match).alias("_right")
+    right_cut = cut_hot_keys(_rows_of(right), list(keys.values()), pieces, RIGHT, nulls_match).alias("_right")
     same_pieces = all_of(F.col(f"_left.{s.piece}") == F.col(f"_right.{s.piece}") for s in (LEFT, RIGHT))
     joined = left_cut.join(right_cut, condition & same_pieces, how)
     if how not in ("left", "right", "full"):

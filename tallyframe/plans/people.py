@@ -6,6 +6,7 @@ A null key matches nothing, and a program or department that is listed twice mat
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.datasets.tables import read_table
 from tallyframe.operators import joins
@@ -131,6 +132,15 @@ PEOPLE_STATUSES_SQL = """
 """
 
 
+def people_holding_status(spark: SparkSession, data_dir: str, code: int = 191) -> DataFrame:
+    """The people whose list holds one given status code."""
+    holders = _people(spark, data_dir).where(F.array_contains("status_codes", code))
+    return holders.select("person_id", "person_name")
+
+
+PEOPLE_HOLDING_STATUS_SQL = "SELECT person_id, person_name FROM people WHERE list_contains(status_codes, 191)"
+
+
 def people_status_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's list of status codes translated into titles, ``unknown`` where there is none."""
     people, statuses = _people(spark, data_dir), _statuses(spark, data_dir)

@@ -106,6 +106,42 @@ RETAIL_TIME_SPLIT_SQL = """
 """
 
 
+def returning_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known customers who bought both in the training period and in the test period."""
+    known = _lines(spark, data_dir).where(F.isnotnull("customer_id"))
+    earlier, later = reshape.split_by_time(known, "invoice_date", TRAINING_CUTOFF)
+    # ``intersect`` removes repeats only after its join, which a hot customer's lines would overload.
+    return earlier.select("customer_id").distinct().intersect(later.select("customer_id").distinct())
+
+
+RETURNING_CUSTOMERS_SQL = """
+    SELECT customer_id FROM retail_lines WHERE customer_id IS NOT NULL GROUP BY customer_id
+    HAVING min(invoice_date) < '2011-07-01' AND max(invoice_date) >= '2011-07-01'
+"""
+
+
+def retail_line_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line's cost, that cost cut to whole units of money, and the days by which the line came late."""
+    return (
+        _lines(spark, data_dir)
+        .withColumn("line_cost", line_cost())
+        .selectExpr(
+            "invoice_no",
+            "customer_id",
+            "line_cost",
+            "try_cast(line_cost AS BIGINT) AS whole_cost",
+            "datediff(file_date, CAST(invoice_date AS DATE)) AS days_late",
+        )
+    )
+
+
+RETAIL_LINE_COSTS_SQL = f"""
+    SELECT invoice_no, customer_id, cost AS line_cost, try_cast(trunc(cost) AS BIGINT) AS whole_cost,
+           (file_date - invoice_day)::INT AS days_late
+    FROM {COSTED_LINES}
+"""
+
+
 def retail_delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines delivered on each day from the first file to the last. A day without a file shows 0."""
     delivered = checkpoint(_lines(spark, data_dir).groupBy(F.unix_date("file_date").alias("id")).count())

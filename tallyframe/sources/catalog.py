@@ -119,8 +119,7 @@ def describe_table(spark: SparkSession, name: str) -> dict[str, str]:
 
 def table_location(spark: SparkSession, name: str) -> str:
     """The folder that holds a table's files."""
-    description = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0]
-    return json.loads(description)["location"]
+    return _table_details(spark, name)["location"]
 
 
 @contextmanager
@@ -135,7 +134,7 @@ def cached_table(spark: SparkSession, name: str) -> Iterator[None]:
 
 def partition_columns(spark: SparkSession, name: str) -> list[str]:
     """The names of the columns that a table is partitioned by."""
-    return [entry.name for entry in spark.catalog.listColumns(name) if entry.isPartition]
+    return _table_details(spark, name).get("partition_columns", [])
 
 
 def list_partitions(spark: SparkSession, name: str) -> DataFrame:
@@ -206,5 +205,9 @@ def temporary_view(rows: DataFrame) -> Iterator[str]:
         rows.sparkSession.catalog.dropTempView(name)
 
 
+def _table_details(spark: SparkSession, name: str) -> dict:
+    return json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0])
+
+
 def _global_database(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.globalTempDatabase")
