@@ -91,7 +91,7 @@ COMMANDS: dict[str, Callable] = {
 
 # A command offers each of these options if its function has a keyword parameter of that name.
 OPTIONS = {
-    "name": {"choices": sorted(named_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(named_queries()), "metavar": "QUERY", "help": "one of the queries below"},
     "target": {"help": "the score column to analyse"},
     "window": {"help": "the length of a time window, such as '6 hours'"},
     "count": {"type": int, "help": "the number of places in the ranking"},
@@ -113,8 +113,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyframe", description="Run a job on Spark.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for command, job in COMMANDS.items():
-        about = inspect.getdoc(job)
-        arguments = subcommands.add_parser(command, help=about.splitlines()[0], description=about)
+        arguments = subcommands.add_parser(
+            command,
+            help=_summary(job),
+            description=inspect.getdoc(job),
+            epilog=_query_list() if job is _run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         arguments.add_argument("source", help="the input file or folder")
         arguments.add_argument("output", help="the output folder")
         for name, parameter in inspect.signature(job).parameters.items():
@@ -125,6 +130,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _query_list() -> str:
+    lines = [f"  {name}: {_summary(query)}" for name, query in sorted(named_queries().items())]
+    return "\n".join(["queries:", *lines])
+
+
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one parsed command to its end, and show the first rows of what it reports."""
     parameters = vars(arguments).copy()

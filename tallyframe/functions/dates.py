@@ -24,4 +24,5 @@ def month_start(time: Column) -> Column:
 
 def month_label(time: Column) -> Column:
     """Year and month, such as ``2011-07``."""
-    return F.substring_index(time.cast("date").cast("string"), "-", 2)
+    day = time.cast("date")
+    return F.concat(F.lpad(F.year(day), 4, "0"), F.lit("-"), F.lpad(F.month(day), 2, "0"))

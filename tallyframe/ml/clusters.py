@@ -23,10 +23,11 @@ def fit_clusters(training: DataFrame, clusters: int, seed: int, good_enough: flo
     counts = checkpoint(training.groupBy("features").agg(F.count("*").cast("double").alias("weight")))
     points = counts.withColumn("features", array_to_vector(F.col("features")))
     acceptable_cost = good_enough * _spread(points)
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    estimator = KMeans(k=clusters, weightCol="weight", maxIter=_MAX_STEPS, solver="row")
     models = []
     for start in range(_MAX_STARTS):
-        estimator = KMeans(k=clusters, seed=seed + start, weightCol="weight", maxIter=_MAX_STEPS)
-        models.append(estimator.fit(points))
+        models.append(estimator.setSeed(seed + start).fit(points))
         if models[-1].summary.trainingCost <= acceptable_cost:
             break
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -83,10 +83,12 @@ class UpsertSink:
         # Adaptive execution does not merge the partitions of cached rows.
         changes = changes.coalesce(changes.sparkSession.sparkContext.defaultParallelism).persist()
         try:
-            touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
+            # As text, the values pass through Python without any conversion of dates or zones.
+            partition = F.col(self.partition).cast("string")
+            touched = [row[0] for row in changes.select(partition).distinct().collect()]
             if touched:
                 table = self.read(changes.sparkSession, changes.schema)
-                merged = self.merge(changes.unionByName(table.where(F.col(self.partition).isin(touched))))
+                merged = self.merge(changes.unionByName(table.where(partition.isin(touched))))
                 writer = merged.withColumn(_BATCH_ID, F.lit(batch_id)).write.options(**_REPLACE_AND_MARK)
                 writer.parquet(self.pending_path, mode="overwrite", partitionBy=_BATCH_ID)
             return bool(touched)

@@ -86,6 +86,13 @@ def test_saved_centres_apply_to_new_rows(table, tmp_path):
     assert_rows(assigned.drop("cluster_id"), [([10.0], [1.0]), ([90.0], [100.0])])
 
 
+@pytest.mark.parametrize("distinct_points", [1, 3])
+def test_fewer_points_than_clusters_are_their_own_centres(table, distinct_points):
+    points = table("features array<double>", [([float(x), 1.0],) for x in range(distinct_points)] * 2)
+    assigned = clusters.assign_clusters(points, clusters.fit_clusters(points, 20, seed=1))
+    assert_rows(assigned.select("centre"), points)
+
+
 def test_further_starts_are_tried_while_clusters_are_loose(table):
     chance = random.Random(5)
     points = table("features array<double>", [([chance.random(), chance.random()],) for _ in range(60)])

@@ -1,5 +1,6 @@
 """The streaming jobs across stops, restarts and replayed files."""
 
+import datetime
 import os
 
 import pytest
@@ -125,6 +126,15 @@ def test_an_upsert_touches_only_what_changed_and_ignores_a_replay(spark, landing
     assert quiet_week and quiet_week.items() <= snapshot(output).items()
 
 
+def test_an_upsert_takes_placeholder_dates(spark, landing, output, run):
+    times = [datetime.datetime.min, datetime.datetime.max]
+    for _ in range(2):
+        write_sales(landing, [(1, "A-1", "mug", 1, time, 1.0, 1, "Hubland", july(1)) for time in times])
+    run(retail.start_spend_upsert)
+    table = retail.read_upserted_spend(spark, str(output))
+    assert_rows(table, [(1, time.date(), 2, 2.0, july(1)) for time in times])
+
+
 def test_an_upsert_survives_a_crash_that_loses_a_partition(spark, landing, output, run, monkeypatch):
     def crash_while_replacing(*_):
         for path in snapshot(output / "data"):
