@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.datasets.retail import LINE_SCHEMA
-from tallyframe.jobs import flights, ingest, retail, scores
+from tallyframe.jobs import flights, ingest, models, retail, scores
 from tallyframe.plans import named_queries
 from tallyframe.session import create_session
 from tallyframe.sources.columnar import compact_files
@@ -75,6 +75,8 @@ COMMANDS: dict[str, Callable] = {
     "cell-stats": scores.export_cell_stats,
     "level-stats": scores.export_level_stats,
     "score-report": scores.write_score_report,
+    "factor-model": models.export_factor_model,
+    "features": models.export_features,
     "total-spend": _total_spend,
     "build-spend-table": _build_spend_table,
     "backfill-spend-table": _backfill_spend_table,
@@ -97,6 +99,7 @@ OPTIONS = {
     "count": {"type": int, "help": "the number of places in the ranking"},
     "files": {"type": int, "help": "the greatest number of files to write"},
     "wait_days": {"type": int, "help": "how many days a line may be late"},
+    "cutoff": {"type": datetime.datetime.fromisoformat, "help": "the end of the training period"},
     "first_missed": {"type": datetime.date.fromisoformat, "help": "the first missed file date, YYYY-MM-DD"},
     "last_missed": {"type": datetime.date.fromisoformat, "help": "the last missed file date, YYYY-MM-DD"},
     "state_partitions": {"type": int, "help": "the number of state partitions, fixed at the first start"},

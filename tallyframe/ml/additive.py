@@ -8,22 +8,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, columns
 from tallyframe.literals import literal_table
 from tallyframe.operators import moments
-from tallyframe.operators.factors import LEVEL_KEYS, stack_levels
-from tallyframe.operators.joins import join_tables, with_group_aggregates
+from tallyframe.operators.factors import LEVEL_KEYS, level_records, stack_levels
+from tallyframe.operators.joins import attach_summary, join_tables
 from tallyframe.operators.moments import COUNT, TOTAL
-from tallyframe.storage import checkpoint, materialize
+from tallyframe.storage import materialize
 
 # Up to this many levels, the normal equations (levels squared numbers) are collected and solved directly.
 MAX_DIRECT_LEVELS = 1000
 
-_MAX_SWEEPS = 1000
-_TOLERANCE = 1e-10
+_MAX_STEPS = 1000
+_TOLERANCE = 1e-13
 
 
 @dataclass(frozen=True)
@@ -66,56 +66,63 @@ def fit_additive_model(cells: DataFrame, max_direct_levels: int = MAX_DIRECT_LEV
     stacked = stack_levels(cells, factors, [COUNT, TOTAL])
     levels = stacked.groupBy(*LEVEL_KEYS).agg(F.sum(COUNT).alias(COUNT), F.sum(TOTAL).alias(TOTAL))
     level_count, constant = levels.agg(F.count("*"), F.sum(TOTAL) / F.sum(COUNT)).first()
-    centred = cells.select(*columns(factors), COUNT, (moments.mean() - F.lit(constant)).alias("_residual"))
-    solve = _solve_directly if level_count <= max_direct_levels else _solve_by_sweeps
-    return AdditiveModel(factors, constant, solve(centred, factors))
-
-
-def _solve_directly(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Sum up the normal equations in Spark, one entry per two levels that share a cell, and solve them."""
-    levels = F.array(*[F.struct(F.lit(f), column(f).cast("string").alias("level")) for f in factors])
-    entries = (
-        cells.withColumn("_row", F.explode(levels))
-        .withColumn("_column", F.explode(levels))
-        .groupBy("_row", "_column")
-        .agg(F.sum(COUNT), F.sum(F.col(COUNT) * F.col("_residual")))
-        .collect()
+    equations = _normal_equations(cells, factors, constant)
+    if level_count <= max_direct_levels:
+        return AdditiveModel(factors, constant, _solve_directly(equations))
+    return AdditiveModel(factors, constant, _solve_iteratively(materialize(equations, "equations"), constant))
+
+
+def _normal_equations(cells: DataFrame, factors: Sequence[str], constant: float | None) -> DataFrame:
+    """For every two levels that share a cell: their common rows, and these rows' excess over the constant.
+
+    Where ``own`` and ``other`` are the same level, that gives its row count and its right-hand side.
+    """
+    levels = level_records(factors)
+    return (
+        cells.withColumn("_own", F.explode(levels))
+        .withColumn("_other", F.explode(levels))
+        .groupBy(F.col("_own").alias("own"), F.col("_other").alias("other"))
+        .agg(F.sum(COUNT).alias("rows"), F.sum(F.col(TOTAL) - F.col(COUNT) * F.lit(constant)).alias("excess"))
     )
-    index = {level: position for position, level in enumerate(row for row, col, *_ in entries if row == col)}
-    counts, residuals = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for row, col, count, residual in entries:
-        counts[index[row], index[col]] = count
-        if row == col:
-            residuals[index[row]] = residual
+
+
+def _solve_directly(equations: DataFrame) -> DataFrame:
+    entries = equations.collect()
+    diagonal = [entry for entry in entries if entry.own == entry.other]
+    index = {entry.own: position for position, entry in enumerate(diagonal)}
+    matrix = np.zeros((len(index), len(index)))
+    for entry in entries:
+        matrix[index[entry.own], index[entry.other]] = entry.rows
+    excess = np.array([entry.excess for entry in diagonal])
     # Scaling evens out rare and common levels, and makes the shortest solution the one with centred effects.
-    scale = 1 / np.sqrt(counts.diagonal())
-    effects = scale * np.linalg.lstsq(counts * np.outer(scale, scale), residuals * scale, rcond=1e-13)[0]
+    scale = 1 / np.sqrt(matrix.diagonal())
+    effects = scale * np.linalg.lstsq(matrix * np.outer(scale, scale), excess * scale, rcond=1e-13)[0]
     rows = [(*level, effects[position]) for level, position in index.items()]
-    return literal_table(cells.sparkSession, rows, "factor string, level string, effect double")
-
-
-def _solve_by_sweeps(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Backfitting: move each level's mean residual into its effect, factor by factor, until none is left."""
-    effect_names = {factor: f"_effect_{position}" for position, factor in enumerate(factors)}
-    state = checkpoint(cells.withColumns({name: F.lit(0.0) for name in effect_names.values()}))
-    tolerance = _TOLERANCE * state.agg(F.max(F.abs("_residual"))).first()[0]
-    mean_residual = F.sum(F.col(COUNT) * F.col("_residual")) / F.sum(COUNT)
-    for _ in range(_MAX_SWEEPS):
-        state = state.withColumn("_moved", F.lit(0.0))
-        for factor, effect in effect_names.items():
-            stepped = with_group_aggregates(state, [factor], mean_residual.alias("_step"))
-            state = materialize(stepped.withColumns(_after_step(effect)).drop("_step"), "backfitting")
-        if state.agg(F.max("_moved")).first()[0] <= tolerance:
-            stacked = stack_levels(state, factors, list(effect_names.values()))
-            own = F.coalesce(*[F.when(F.col("factor") == f, F.col(e)) for f, e in effect_names.items()])
-            return materialize(stacked.groupBy(*LEVEL_KEYS).agg(F.max(own).alias("effect")), "effects")
-    raise RuntimeError(f"the effects did not settle within {_MAX_SWEEPS} sweeps")
-
-
-def _after_step(effect: str) -> dict[str, Column]:
-    step = F.col("_step")
-    return {
-        effect: F.col(effect) + step,
-        "_residual": F.col("_residual") - step,
-        "_moved": F.greatest("_moved", F.abs(step)),
-    }
+    return literal_table(equations.sparkSession, rows, "factor string, level string, effect double")
+
+
+def _solve_iteratively(equations: DataFrame, constant: float) -> DataFrame:
+    """Conjugate gradients (Hestenes and Stiefel, 1952) with the same scaling, on a table of the levels."""
+    effect, residual, direction = F.col("effect"), F.col("residual"), F.col("direction")
+    scaled_residual = residual / F.col("rows")
+    squared_error = F.sum(residual * scaled_residual)
+    state = equations.where(F.col("own") == F.col("other")).select(
+        "own", "rows", F.lit(0.0).alias("effect"), F.col("excess").alias("residual")
+    )
+    state = state.withColumn("direction", scaled_residual)
+    error, all_rows = state.agg(squared_error, F.sum("rows")).first()
+    negligible_error = _TOLERANCE**2 * (error + all_rows * constant**2)
+
+    for _ in range(_MAX_STEPS):
+        if error <= negligible_error:
+            return state.select("own.*", "effect")
+        directions = state.select(F.col("own").alias("other"), "direction")
+        terms = attach_summary(equations, directions, ["other"])
+        products = terms.groupBy("own").agg(F.sum(F.col("rows") * direction).alias("product"))
+        state = materialize(state.join(products, "own"), "gradients")
+        step = error / state.agg(F.sum(direction * F.col("product"))).first()[0]
+        moved = {"effect": effect + step * direction, "residual": residual - step * F.col("product")}
+        state = state.withColumns(moved).drop("product")
+        previous_error, error = error, state.agg(squared_error).first()[0]
+        state = state.withColumn("direction", scaled_residual + error / previous_error * direction)
+    raise RuntimeError(f"the effects did not settle within {_MAX_STEPS} steps")

@@ -141,10 +141,14 @@ def factor_levels(rows: DataFrame, factors: Sequence[str]) -> DataFrame:
     return stack_levels(rows.select(*columns(factors)).distinct(), factors).distinct()
 
 
+def level_records(factors: Sequence[str]) -> Column:
+    """A row's levels as an array with one struct of ``factor`` and ``level`` per factor."""
+    return F.array(*[F.struct(F.lit(f).alias("factor"), _as_level(f).alias("level")) for f in factors])
+
+
 def stack_levels(rows: DataFrame, factors: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Each row once per factor, as ``factor``, ``level`` and the ``keep`` columns."""
-    levels = [F.struct(F.lit(factor).alias("factor"), _as_level(factor).alias("level")) for factor in factors]
-    return rows.select(F.inline(F.array(*levels)), *columns(keep))
+    return rows.select(F.inline(level_records(factors)), *columns(keep))
 
 
 def cube_factors(cube: DataFrame) -> list[str]:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyframe.datasets.scores import score_cells
 from tallyframe.datasets.tables import read_table
+from tallyframe.jobs.models import explain_cells
 from tallyframe.literals import literal_table
 from tallyframe.ml.additive import fit_additive_model
 from tallyframe.ml.clusters import assign_clusters, fit_clusters
 from tallyframe.ml.features import prepare_features
-from tallyframe.operators import moments
 from tallyframe.operators.reshape import TRAIN
-from tallyframe.storage import materialize
+from tallyframe.storage import checkpoint, scratch_path
 
 _CLUSTERED_SCHEMA = "split_name string, features array<double>, cluster_id int, centre array<double>"
 
@@ -53,20 +53,13 @@ def retail_line_clusters(spark: SparkSession, data_dir: str, clusters: int = 20,
     return assign_clusters(usable, fit_clusters(usable.where(F.col("split_name") == TRAIN), clusters, seed))
 
 
-def _scored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = score_cells(read_table(spark, data_dir, "student_scores"))
-    return materialize(cells.where(F.col(moments.COUNT) > 0), "cells")
-
-
 def score_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's observed mean math score beside the score that the additive model fits for it."""
-    cells = _scored_cells(spark, data_dir)
-    observed = cells.select(
-        *moments.keys_of(cells), F.col(moments.COUNT).alias("n"), moments.mean().alias("observed_mean")
-    )
-    return fit_additive_model(cells).predict(observed, "fitted_score")
+    cells = score_cells(read_table(spark, data_dir, "student_scores"))
+    return explain_cells(cells, scratch_path(spark, "effects"))
 
 
 def score_factor_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model behind :func:`score_factor_model`: its constant, and the points that each level adds."""
-    return fit_additive_model(_scored_cells(spark, data_dir)).report()
+    """The additive model of the math score itself: its constant, and the points that each level adds."""
+    cells = score_cells(read_table(spark, data_dir, "student_scores"))
+    return fit_additive_model(checkpoint(cells)).report()

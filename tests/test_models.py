@@ -12,13 +12,15 @@ from pyspark.ml.functions import vector_to_array
 
 from tallyframe.datasets.retail import LINE_SCHEMA
 from tallyframe.datasets.tables import read_table
+from tallyframe.jobs import models as jobs
 from tallyframe.ml import additive, clusters
 from tallyframe.ml.features import WeekdayEncoding, prepare_features
 from tallyframe.operators.moments import cell_moments
 from tallyframe.plans import models
 from tallyframe.plans.scores import SCORED_SITTINGS
+from tallyframe.sources.csv_files import read_csv
 from tests.helpers import assert_rows, rows_of, sql_rows
-from tests.shop import sale
+from tests.shop import sale, write_sales
 
 
 def test_features_equal_those_of_an_mllib_pipeline(spark, sample_dir):
@@ -43,10 +45,15 @@ def test_only_training_lines_shape_the_encoding(table):
     assert_rows(test.distinct(), [("Saturday", None, None), ("Monday", 2, [0.0, 1.0, 0.0, 0.0])])
 
 
-def test_a_saved_encoding_applies_to_new_lines(spark, table, tmp_path):
-    WeekdayEncoding(("Monday", "Friday", "Sunday")).save(spark, str(tmp_path / "encoding"))
-    encoding = WeekdayEncoding.load(spark, str(tmp_path / "encoding"))
-    encoded = encoding.transform(table(LINE_SCHEMA, [sale(1, day=1, cost=2.5)]))
+def test_the_feature_job_saves_an_encoding_for_new_lines(spark, table, tmp_path):
+    write_sales(tmp_path / "sales", [sale(1, day=day, cost=1) for day in (4, 4, 1, 3, 9)])
+    output, cutoff = tmp_path / "output", datetime.datetime(2011, 7, 9)
+    sizes = jobs.export_features(spark, str(tmp_path / "sales"), str(output), cutoff=cutoff)
+    assert_rows(sizes, [("train", 4), ("test", 1)])
+    assert_rows(spark.read.parquet(str(output / jobs.FEATURES_FOLDER)).groupBy("split_name").count(), sizes)
+    encoding = WeekdayEncoding.load(spark, str(output / jobs.ENCODING_FOLDER))
+    assert encoding.weekdays == ("Monday", "Friday", "Sunday")
+    encoded = encoding.transform(table(LINE_SCHEMA, [sale(1, day=8, cost=2.5)]))
     assert encoded.first().features == [2.5, 1.0, 0.0, 1.0]
 
 
@@ -130,18 +137,34 @@ def test_the_score_model_is_the_least_squares_fit(spark, data_dir):
         assert added_up == pytest.approx(value)
 
 
-def test_sweeps_find_the_same_effects_as_the_direct_solution(table):
+def test_iteration_finds_the_same_effects_as_the_direct_solution(table):
     chance = random.Random(4)
     rows = [(chance.choice(["x", "", None]), chance.randrange(3), chance.gauss(50, 9)) for _ in range(400)]
     cells = cell_moments(table("a string, b int, y double", rows), ["a", "b"], "y")
-    swept = additive.fit_additive_model(cells, max_direct_levels=0)
-    assert_rows(swept.report(), additive.fit_additive_model(cells).report())
+    iterated = additive.fit_additive_model(cells, max_direct_levels=0)
+    assert_rows(iterated.report(), additive.fit_additive_model(cells).report())
     expected = [(*cell, fitted) for cell, fitted in least_squares(rows).items()]
-    assert_rows(swept.predict(cells.select("a", "b")), expected)
+    assert_rows(iterated.predict(cells.select("a", "b")), expected)
 
 
-def test_factors_that_say_the_same_still_give_one_prediction(table):
+@pytest.mark.parametrize("max_direct_levels", [0, 10])
+def test_factors_that_say_the_same_still_give_one_prediction(table, max_direct_levels):
     rows = [("x", "p", 1.0), ("x", "p", 3.0), ("y", "q", 10.0)]
     cells = cell_moments(table("a string, b string, y double", rows), ["a", "b"], "y")
-    predicted = additive.fit_additive_model(cells).predict(cells.select("a", "b"))
+    predicted = additive.fit_additive_model(cells, max_direct_levels).predict(cells.select("a", "b"))
     assert_rows(predicted, [("x", "p", 2.0), ("y", "q", 10.0)])
+
+
+def test_the_model_job_reports_effects_and_fit(spark, tmp_path):
+    (tmp_path / "scores.csv").write_text("a,b,math score\nx,p,10\nx,q,20\ny,p,30\ny,q,60\n")
+    jobs.export_factor_model(spark, str(tmp_path / "scores.csv"), str(tmp_path / "model"))
+
+    def report(folder, schema):
+        return read_csv(spark, str(tmp_path / "model" / folder), schema)
+
+    assert_rows(
+        report(jobs.EFFECTS_FOLDER, "factor string, level string, effect double, constant double"),
+        [("a", "x", -15.0, 30.0), ("a", "y", 15.0, 30.0), ("b", "p", -10.0, 30.0), ("b", "q", 10.0, 30.0)],
+    )
+    fitted = report(jobs.FITTED_FOLDER, "a string, b string, n int, observed double, fitted double")
+    assert_rows(fitted.select("observed", "fitted"), [(10.0, 5.0), (20.0, 25.0), (30.0, 35.0), (60.0, 55.0)])
