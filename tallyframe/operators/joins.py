@@ -195,15 +195,12 @@ def _filter_by_keys(rows: DataFrame, other: DataFrame, on: JoinKeys, how: str) -
     return kept.select(*columns(rows.columns))
 
 
-def _is_cheap(left: DataFrame, right: DataFrame | Measured, how: str) -> bool:
-    """Whether one side is broadcast, or both are too small for a hot key to matter."""
+def _is_broadcast(left: DataFrame, right: DataFrame | Measured, how: str) -> bool:
+    """Whether a side is small enough to be broadcast. A side that is kept whole never can be."""
+    right_may_travel, left_may_travel = how not in ("right", "full"), how in ("inner", "right")
     if isinstance(right, Measured):
-        return right.fits_broadcast and how not in ("right", "full")
-    if how == "inner":
-        return is_small(right) or is_small(left)
-    if how == "full":
-        return is_small(right) and is_small(left)
-    return is_small(left if how == "right" else right)
+        return right_may_travel and right.fits_broadcast
+    return (right_may_travel and is_small(right)) or (left_may_travel and is_small(left))
 
 
 def _balanced_join(
@@ -220,7 +217,7 @@ def _balanced_join(
         for name, other in keys.items()
     )
     pieces = None
-    if not _is_cheap(left, right, how):
+    if not _is_broadcast(left, right, how):
         right_keys = None if right_is_unique else _rows_of(right).select(*columns(keys.values()))
         pieces = plan_pieces(left.select(*columns(keys)), right_keys)
     if pieces is None:

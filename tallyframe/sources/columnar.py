@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyframe.functions.columns import columns
-from tallyframe.operators.sizing import is_small, part_count
+from tallyframe.operators.sizing import estimated_bytes, part_count
 from tallyframe.operators.skew import scatter
 
 ROW_ID = "_row_id"
 
+_SMALL_WRITE_BYTES = 32 * 1024 * 1024
+
 
 def read_parquet_with_row_ids(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A Parquet file or folder with the extra column ``ROW_ID``, which tells even exact copies apart.
@@ -32,7 +34,7 @@ def cluster_for_write(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
     """
     if not partition_by:
         return rows
-    if is_small(rows):
+    if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         scattered = rows.withColumn("_scatter", scatter(rows))
         return scattered.repartitionByRange(cores, *columns(partition_by), "_scatter").drop("_scatter")

@@ -49,9 +49,10 @@ def read_csv(
 ) -> DataFrame:
     """A file, folder or glob of CSV files with headers as one table.
 
-    ``schema`` names and types the columns by position. Without it they are texts named by the header.
+    ``schema`` names and types the columns by position. Without it they are texts named by the header, which
+    must then be the same in all files.
     """
-    return spark.read.options(**read_options(multiline)).csv(path, schema=schema)
+    return spark.read.options(**read_options(multiline)).csv(path, schema, enforceSchema=schema is not None)
 
 
 def infer_csv(
@@ -63,7 +64,7 @@ def infer_csv(
     """
     found = spark.read.options(**read_options(multiline)).csv(path, inferSchema=True).schema
     fields = [StructField(field.name, known_types.get(field.name, field.dataType)) for field in found]
-    return read_csv(spark, path, StructType(fields), multiline=multiline)
+    return spark.read.options(**read_options(multiline)).csv(path, StructType(fields), enforceSchema=False)
 
 
 def csv_writer(rows: DataFrame, *, header: bool = True) -> DataFrameWriter:

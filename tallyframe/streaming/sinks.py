@@ -67,10 +67,10 @@ class UpsertSink:
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Insert the new keys of one batch and update the changed ones."""
         spark = changes.sparkSession
-        prepared_id = -1
-        if exists(spark, join_path(self.pending_path, _SUCCESS)):
-            prepared_id = max(_batch_ids(spark, self.pending_path), default=-1)
-        if batch_id == prepared_id or (batch_id > prepared_id and self._prepare(changes, batch_id)):
+        prepared_id = self._prepared_id(spark)
+        if batch_id > prepared_id and self._prepare(changes, batch_id):
+            prepared_id = batch_id
+        if batch_id == prepared_id:
             merged = read_folders(spark, [batch_folder(self.pending_path, batch_id)], changes.schema)
             replace_partitions(merged, self.table_path, [self.partition])
 
@@ -78,6 +78,12 @@ class UpsertSink:
         """The table; empty before the first batch."""
         return read_folders(spark, [self.table_path] if exists(spark, self.table_path) else [], schema)
 
+    def _prepared_id(self, spark: SparkSession) -> int:
+        """The id of the batch whose merged rows lie complete in ``pending_path``, or -1."""
+        if not exists(spark, join_path(self.pending_path, _SUCCESS)):
+            return -1
+        return max(_batch_ids(spark, self.pending_path), default=-1)
+
     def _prepare(self, changes: DataFrame, batch_id: int) -> bool:
         """Write the new content of the touched partitions, and tell whether there are any."""
         # Adaptive execution does not merge the partitions of cached rows.

@@ -39,6 +39,20 @@ def test_a_value_of_the_wrong_type_fails_the_read(spark, tmp_path):
         csv_files.read_csv(spark, str(tmp_path), "price double").collect()
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_files_whose_headers_disagree_are_not_mixed_up(spark, tmp_path, multiline):
+    (tmp_path / "first.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "second.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        csv_files.read_csv(spark, str(tmp_path), multiline=multiline).select("a").collect()
+
+
+def test_a_byte_order_mark_and_windows_line_ends_are_accepted(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text('a,b\n1,"x"\n2,\n', encoding="utf-8-sig", newline="\r\n")
+    for multiline in (False, True):
+        assert_rows(csv_files.read_csv(spark, str(tmp_path), multiline=multiline), [("1", "x"), ("2", None)])
+
+
 def test_a_file_of_single_line_records_is_read_by_many_tasks(spark, tmp_path):
     (tmp_path / "rows.csv").write_text("id,text\n" + "".join(f'{number},"a,b"\n' for number in range(500)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):

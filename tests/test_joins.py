@@ -33,6 +33,21 @@ def test_cutting_hot_keys_changes_no_row(sides, large_table_plans, how, nulls_ma
     assert_rows(joined, left.join(right, condition, how))
 
 
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_a_full_join_on_partly_null_composite_keys(table, large_table_plans, nulls_match):
+    chance = random.Random(6)
+
+    def rows(texts, numbers):
+        return [(chance.choice(texts), chance.choice(numbers), chance.randrange(5)) for _ in range(120)]
+
+    left = table("a string, b int, x int", rows([None, "", "p", "p", "q"], [None, 0, 0, 1]))
+    right = table("c string, d int, y int", rows([None, "", "", "p", "r"], [None, None, 0, 2]))
+    equals = "<=>" if nulls_match else "="
+    expected = left.join(right, F.expr(f"a {equals} c AND b {equals} d"), "full")
+    joined = joins.join_tables(left, right, {"a": "c", "b": "d"}, "full", nulls_match=nulls_match)
+    assert_rows(joined, expected)
+
+
 def test_the_kept_side_may_come_first_or_second(sides, large_table_plans):
     left, right = sides
     kept_second = joins.join_tables(left, right, {"k": "j"}, "right")

@@ -104,15 +104,13 @@ def test_compaction_keeps_all_rows_in_fewer_files(spark, tmp_path):
     assert len(data_files(tmp_path / "large")) <= 2
 
 
-@pytest.mark.parametrize("threshold", ["10m", "-1"])
-def test_several_tasks_write_an_oversized_folder(spark, tmp_path, threshold):
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_several_tasks_write_an_oversized_folder(spark, request, tmp_path, as_if_large):
+    if as_if_large:
+        request.getfixturevalue("large_table_plans")
     key = F.when(F.col("id") % 2 == 0, "hot").otherwise((F.col("id") % 20).cast("string"))
     rows = spark.range(100_000, numPartitions=8).withColumn("key", key)
-    sizes = {
-        "spark.sql.autoBroadcastJoinThreshold": threshold,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(spark, sizes):
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
         write_partitioned(rows, str(tmp_path / "table"), ["key"])
     assert len(data_files(tmp_path / "table" / "key=hot")) > 1
     assert len(data_files(tmp_path / "table")) < 11 * 8
