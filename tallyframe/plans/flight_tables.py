@@ -1,8 +1,10 @@
 """Keeping the flight summaries in catalog tables, databases and views.
 
-Each query works in databases of its own under the shared folder, so it touches nothing of the caller's.
+Each named query works in databases of its own under the shared folder, so it touches nothing of the caller's.
+The other functions look after tables that the caller names.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,8 @@ from tallyframe.sources.catalog import ViewKind
 from tallyframe.sources.csv_files import plain_read_options
 from tallyframe.storage import absolute_path, checkpoint, scratch_path, unique_name
 
+logger = logging.getLogger(__name__)
+
 TOTALS_SCHEMA = "row_count bigint, total_flights bigint"
 
 TOTALS = "count(*) AS row_count, sum(flight_count)::BIGINT AS total_flights"
@@ -32,7 +36,29 @@ def _declare_flights(spark: SparkSession, data_dir: str, database: str) -> str:
     return name
 
 
-def partition_sizes(spark: SparkSession, table: str, partitions: DataFrame) -> DataFrame:
+def load_delivery(table: str, history: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Append a delivery to a managed table, which is first created from ``history`` if it is absent.
+
+    Columns are matched by name. Logs the table's columns and returns its rows.
+    """
+    catalog.create_table(history, table, if_absent=True)
+    catalog.append_rows(delivery, table)
+    logger.info("%s has the columns %s", table, catalog.describe_table(delivery.sparkSession, table))
+    return delivery.sparkSession.table(table)
+
+
+def add_arrivals(table: str, country: str, arrivals: DataFrame) -> DataFrame:
+    """Append rows without a destination column to one country's partition, and total the table by route."""
+    catalog.append_rows(arrivals, table, partition={DEST: country})
+    return totals_by(arrivals.sparkSession.table(table), DEST, ORIGIN)
+
+
+def register_new_folders(spark: SparkSession, table: str) -> DataFrame:
+    """Register the partition folders of other jobs, and list all partitions with their sizes."""
+    return _partition_sizes(spark, table, catalog.recover_partitions(spark, table))
+
+
+def _partition_sizes(spark: SparkSession, table: str, partitions: DataFrame) -> DataFrame:
     """A listing of a flight table's partitions, with the rows and flights stored in each."""
     keys = catalog.partition_columns(spark, table)
     stored = totals_by(spark.table(table), *keys)
@@ -46,7 +72,7 @@ def flights_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = f"{catalog.create_scratch_database(spark, 'partitioned')}.flights"
     catalog.create_table(read_table(spark, data_dir, "flight_routes"), table, partition_by=[DEST])
-    return partition_sizes(spark, table, catalog.list_partitions(spark, table))
+    return _partition_sizes(spark, table, catalog.list_partitions(spark, table))
 
 
 FLIGHTS_PARTITIONED_TABLE_SQL = f"""

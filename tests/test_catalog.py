@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import AnalysisException
 
+from tallyframe.datasets.flights import DEST, ROUTE_SCHEMA
 from tallyframe.datasets.tables import SCHEMAS
 from tallyframe.plans import flight_tables
 from tallyframe.sources import catalog
@@ -36,6 +37,21 @@ def test_an_existing_table_is_left_alone_and_appended_to_by_name(spark, table, n
     assert catalog.describe_table(spark, name) == {"dest": "string", "origin": "string"}
 
 
+def test_history_is_loaded_only_before_the_first_delivery(table, name):
+    history = table(SCHEMA, [("old", "x")])
+    flight_tables.load_delivery(name, history, table(SCHEMA, [("first", "x")]))
+    loaded = flight_tables.load_delivery(name, history, table(SCHEMA, [("second", "x")]))
+    assert_rows(loaded, [("old", "x"), ("first", "x"), ("second", "x")])
+
+
+def test_arrivals_and_new_folders_show_in_the_totals(spark, table, name):
+    routes = table(ROUTE_SCHEMA, [("A", "B", 1)])
+    catalog.create_table(routes, name, partition_by=[DEST])
+    assert_rows(flight_tables.add_arrivals(name, "A", routes.drop(DEST)), [("A", "B", 2, 2)])
+    routes.drop(DEST).write.parquet(f"{catalog.table_location(spark, name)}/{DEST}=C")
+    assert_rows(flight_tables.register_new_folders(spark, name), [("A", False, 2, 2), ("C", True, 1, 1)])
+
+
 def test_partitions_are_listed_as_their_true_values(spark, table, name):
     keys = [(text, 2010) for text in ["a/b=c", '"x", y', "1+1 %41", "é ", None]] + [("a", None)]
     rows = table("dest string, year int, id int", [(*key, 1) for key in keys])
