@@ -13,6 +13,7 @@ from tallyframe.datasets.flights import DEST, FILE_FIELDS, FLIGHTS, ORIGIN, ROUT
 from tallyframe.functions import json_objects
 from tallyframe.functions.columns import all_of
 from tallyframe.functions.text import csv_fields, csv_value
+from tallyframe.operators.sizing import over_all_cores
 
 OK = "ok"
 LINE_KEYS = ("file_name", "line_no")
@@ -46,9 +47,8 @@ def ingest_csv_lines(lines: DataFrame, output: str) -> DataFrame:
     A line is ``bad_shape`` unless it is exactly three well-formed fields, and ``bad_count`` if the third is
     neither empty nor a whole number of up to 18 digits. Returns :func:`read_outcomes`.
     """
-    split = lines.where(~F.col("line_text").isin("", CSV_HEADER)).withColumn(
-        "fields", csv_fields(F.col("line_text"), len(ROUTE_COLUMNS))
-    )
+    records = over_all_cores(lines.where(~F.col("line_text").isin("", CSV_HEADER)))
+    split = records.withColumn("fields", csv_fields(F.col("line_text"), len(ROUTE_COLUMNS)))
     texts = split.withColumns({name: csv_value(F.get("fields", at)) for at, name in enumerate(ROUTE_COLUMNS)})
     status = (
         F.when(F.isnull("fields"), "bad_shape")
@@ -64,7 +64,8 @@ def ingest_json_lines(lines: DataFrame, output: str) -> DataFrame:
     A line is ``malformed`` unless it is exactly one standard JSON object, ``bad_type`` if a declared field
     has another type, and ``no_count`` if the required count is null. Returns :func:`read_outcomes`.
     """
-    parsed = json_objects.with_members(lines.where(F.trim("line_text") != ""), F.col("line_text"), "members")
+    records = over_all_cores(lines.where(F.trim("line_text") != ""))
+    parsed = json_objects.with_members(records, F.col("line_text"), "members")
     raw = {name: json_objects.member(F.col("members"), field) for name, field in FILE_FIELDS.items()}
     typed = parsed.withColumns({f.name: _JSON_READERS[f.dataType](raw[f.name]) for f in SUMMARY_SCHEMA})
     well_typed = all_of(raw[f.name].isNull() | F.isnotnull(f.name) for f in SUMMARY_SCHEMA)
@@ -84,7 +85,7 @@ def discover_json_schema(lines: DataFrame) -> DataFrame:
     Lines that are not one standard JSON object are ignored. Integers mixed with other numbers are
     ``double``; any other mix, and a field that is always null, is ``string``.
     """
-    parsed = json_objects.with_members(lines, F.col("line_text"), "members")
+    parsed = json_objects.with_members(over_all_cores(lines), F.col("line_text"), "members")
     # A plain ``inline`` may add a filter for empty arrays, and that filter would parse each line again.
     entries = parsed.select(F.inline_outer(json_objects.member_entries(F.col("members"))))
     value_type = json_objects.value_type(F.col("value")).alias("type")

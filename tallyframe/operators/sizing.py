@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
-from tallyframe.functions.columns import column
+from tallyframe.functions.columns import column, columns
 from tallyframe.storage import checkpoint
 
 # Spark's broadcast threshold is meant for compressed files. Rows in memory may take this many times more.
@@ -67,6 +67,16 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
 
 
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, spread a small table that one or two tasks would read over all cores.
+
+    A large table has enough partitions already and is not shuffled.
+    """
+    if not is_small(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns(rows.columns))
+
+
 def part_count(rows: DataFrame) -> int:
     """A default number of shards, buckets or files that grows with the table."""
     return min(max(estimated_bytes(rows) // _BYTES_PER_PART + 1, _MIN_PARTS), _MAX_PARTS)

@@ -1,5 +1,7 @@
 """Storing tables for their readers: archives, folders, buckets and shards."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tallyframe.datasets.flights import DEST, FLIGHTS
 from tallyframe.datasets.tables import read_table
 from tallyframe.jobs import retail
 from tallyframe.operators import sharding
-from tallyframe.operators.sharding import IS_HOT, SHARD_NO, SHARD_ROW
+from tallyframe.operators.sharding import IS_HOT, SHARD_NO
 from tallyframe.operators.sizing import part_count
 from tallyframe.sources.bucketed import BucketedTable, count_matches, store_in_matching_buckets
 from tallyframe.sources.catalog import create_scratch_database
@@ -107,9 +109,10 @@ def retail_hot_customer_shards(
     return sharded.select(SHARD_NO, IS_HOT, "invoice_no", "stock_code", "quantity", "customer_id")
 
 
-def store_shards(sharded: DataFrame, path: str) -> DataFrame:
+def store_shards(sharded: DataFrame, order: Sequence[str], path: str) -> DataFrame:
     """Write one sorted file for each shard that has rows, and return the stored rows."""
-    in_order = sharded.sortWithinPartitions(SHARD_NO, SHARD_ROW)
+    # Spark drops this sort if the shards are already in that order.
+    in_order = sharded.sortWithinPartitions(SHARD_NO, *order)
     in_order.write.option("maxRecordsPerFile", 0).parquet(path, partitionBy=SHARD_NO)
     return sharded.sparkSession.read.schema(sharded.schema).parquet(path).select(*sharded.columns)
 
@@ -120,4 +123,4 @@ def flights_clustered_by_destination(
     """The flights in sorted shard files, each destination whole in one, for readers who filter by it."""
     flights = read_table(spark, data_dir, "flight_routes")
     sharded = sharding.sorted_shards(flights, [DEST], SHARD_ORDER, shards or part_count(flights))
-    return store_shards(sharded, scratch_path(spark, "flight_shards"))
+    return store_shards(sharded, SHARD_ORDER, scratch_path(spark, "flight_shards"))

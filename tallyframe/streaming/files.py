@@ -46,9 +46,13 @@ def partitioned_state(spark: SparkSession, partitions: int | None) -> Iterator[N
     Adaptive execution cannot merge state partitions, so a count that suits batch jobs is often far too high
     for a stream. The count is fixed when a stream first starts.
     """
-    previous = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, partitions or previous)
+    previous = spark.conf.get(_SHUFFLE_PARTITIONS, None)
+    if partitions is not None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, previous)
+        if previous is None:
+            spark.conf.unset(_SHUFFLE_PARTITIONS)
+        else:
+            spark.conf.set(_SHUFFLE_PARTITIONS, previous)

@@ -168,6 +168,15 @@ def test_a_day_closes_after_a_week_and_is_then_forgotten(spark, landing, output,
     assert_rows(retail.read_set_aside_lines(spark, str(output)), refused)
 
 
+def test_state_partitions_apply_to_the_stream_alone(spark, landing, output):
+    write_sales(landing, [sale(1, day=1, cost=1)])
+    settings_before = spark.conf.getAll
+    query = retail.start_closed_days(spark, str(landing), str(output), state_partitions=2)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.getAll == settings_before
+
+
 def test_the_live_cube_never_reads_a_file_again(spark, table, landing, output, run):
     def sittings(*genders_and_scores):
         return [(gender, "a", "b", "c", None, score, "1", "1") for gender, score in genders_and_scores]
