@@ -71,6 +71,20 @@ def build_spend_table(lines: DataFrame, output: str) -> None:
     write_partitioned(retail.daily_spend(lines).withColumn("rebuilt", F.lit(False)), output, ["invoice_day"])
 
 
+def lines_of_touched_days(lines: DataFrame, first_file: datetime.date, last_file: datetime.date) -> DataFrame:
+    """All lines sold on a day for which the files of an inclusive range brought at least one line.
+
+    If the lines come from :func:`write_monthly_folders`, only the folders of those days are read in full.
+    """
+    delivered = retail.dated(lines).where(F.col("file_date").between(first_file, last_file))
+    # The calendar bounds this list, however many lines there are.
+    touched_days = F.broadcast(delivered.select(retail.invoice_day().alias("touched_day")).distinct())
+    is_touched = retail.invoice_day() == F.col("touched_day")
+    if "invoice_month" in lines.columns:
+        is_touched &= F.col("invoice_month") == month_label(F.col("touched_day"))
+    return lines.join(touched_days, is_touched, "left_semi")
+
+
 def backfill_spend_table(
     lines: DataFrame, output: str, *, first_missed: datetime.date, last_missed: datetime.date
 ) -> None:
@@ -80,10 +94,7 @@ def backfill_spend_table(
     inclusive range. Late lines make them touch earlier days too. Days are recomputed from the lines, never
     from the table, so a rerun gives the same table wherever an earlier run stopped.
     """
-    missed = retail.dated(lines).where(F.col("file_date").between(first_missed, last_missed))
-    # The calendar bounds this list, however many lines there are.
-    touched_days = F.broadcast(missed.select(retail.invoice_day().alias("touched_day")).distinct())
-    affected = lines.join(touched_days, retail.invoice_day() == F.col("touched_day"), "left_semi")
+    affected = lines_of_touched_days(lines, first_missed, last_missed)
     rebuilt = retail.daily_spend(affected).withColumn("rebuilt", F.lit(True))
     replace_partitions(rebuilt, output, ["invoice_day"])
     logger.info("caught up %s for the files of %s to %s", output, first_missed, last_missed)

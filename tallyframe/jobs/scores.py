@@ -17,7 +17,7 @@ from tallyframe.operators.factors import GROUPING_ID, LEVEL_KEYS
 from tallyframe.operators.moments import POPULATION, merge_moments
 from tallyframe.operators.profile import reconcile
 from tallyframe.sources.csv_files import read_csv, write_report, write_report_per_key
-from tallyframe.storage import checkpoint, join_path, require_absent
+from tallyframe.storage import checkpoint, join_path, materialize, require_absent
 
 logger = logging.getLogger(__name__)
 
@@ -95,7 +95,8 @@ def write_score_report(
     A rerun replaces all outputs. Returns one row that compares the two written level results: its three
     counts are equal if they agree.
     """
-    sittings = scores.read_score_files(spark, source, multiline=multiline)
+    # The report reads the sittings three times. As Parquet they are a fraction of the size and parsed once.
+    sittings = materialize(scores.read_score_files(spark, source, multiline=multiline), "sittings")
     factor_names = scores.factors_of(sittings)
     histogram = checkpoint(scores.score_histogram(sittings, target))
 

@@ -7,9 +7,10 @@ import pytest
 from pyspark import TaskContext
 
 from tallyframe.datasets.retail import LINE_SCHEMA
+from tallyframe.datasets.tables import read_table
 from tallyframe.jobs import retail
 from tallyframe.sources.catalog import create_scratch_database
-from tests.helpers import assert_rows, rows_of, snapshot
+from tests.helpers import assert_rows, plan_of, rows_of, snapshot
 from tests.shop import july, sale, write_sales
 
 
@@ -67,6 +68,14 @@ def test_backfill_rebuilds_only_the_touched_days(spark, outage):
     assert untouched == {"invoice_day=2011-07-01", "invoice_day=2011-07-06"}
 
 
+def test_untouched_monthly_folders_are_pruned(spark, odd_dir, tmp_path):
+    lines, folder = read_table(spark, odd_dir, "retail_lines"), str(tmp_path / "months")
+    retail.write_monthly_folders(lines, folder)
+    from_folders = retail.lines_of_touched_days(spark.read.parquet(folder), july(4), july(5))
+    assert "dynamicpruning" in plan_of(from_folders) and not from_folders.isEmpty()
+    assert_rows(from_folders.drop("invoice_month"), retail.lines_of_touched_days(lines, july(4), july(5)))
+
+
 def test_backfill_can_be_rerun_after_a_stop_halfway(spark, outage):
     folder, backfill = outage
     backfill()
