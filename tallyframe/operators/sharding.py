@@ -1,17 +1,26 @@
-"""Laying rows out in numbered shards. Shard ``n`` of each result is also its Spark partition ``n``."""
+"""Laying rows out in numbered shards.
 
+Shard ``n`` of a result is its Spark partition ``n``. Only a sorted shard too large for one task has several.
+"""
+
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, columns
-from tallyframe.operators.skew import flag_hot_keys, hot_keys
+from tallyframe.literals import literal_table
+from tallyframe.operators.ranking import number_within
+from tallyframe.operators.skew import flag_hot_keys, hot_keys, scatter
 
 SHARD_NO = "shard_no"
 SHARD_ROW = "shard_row"
 IS_HOT = "is_hot"
 
+DEFAULT_ROWS_PER_TASK = 20_000_000
+
 
 def even_shards(rows: DataFrame, shards: int) -> DataFrame:
     """Deal the rows out in turn, so that shard sizes are nearly equal whatever the rows hold."""
@@ -31,29 +40,55 @@ def shards_by_key(
     return numbered.repartitionById(shards, SHARD_NO)
 
 
-def sorted_shards(rows: DataFrame, keys: Sequence[str], order: Sequence[str], shards: int) -> DataFrame:
+def sorted_shards(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    shards: int,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+) -> DataFrame:
     """Keep each key whole in one shard, and number each shard's rows ascending by ``order``.
 
-    A shard is at least as large as its largest key. Where that is too much for one task and one file, use
-    :func:`shards_by_key`.
+    A shard is at least as large as its largest key. One of more than ``rows_per_task`` rows is therefore
+    sorted by many tasks, and comes as consecutive partitions of at most that many rows.
     """
     numbered = rows.select(_shard_of(F.xxhash64(*columns(keys)), shards), "*")
-    return _sort_shards(numbered, order, shards)
+    return _sort_shards(numbered, order, shards, rows_per_task)
 
 
-def merge_shards(sharded: DataFrame, order: Sequence[str], shards: int) -> DataFrame:
+def merge_shards(
+    sharded: DataFrame, order: Sequence[str], shards: int, rows_per_task: int = DEFAULT_ROWS_PER_TASK
+) -> DataFrame:
     """Merge whole shards of :func:`sorted_shards` into fewer, so that no key is parted."""
     merged = sharded.drop(SHARD_ROW).withColumn(SHARD_NO, _shard_of(F.col(SHARD_NO), shards))
-    return _sort_shards(merged, order, shards)
+    return _sort_shards(merged, order, shards, rows_per_task)
 
 
 def _shard_of(number: Column, shards: int) -> Column:
     return F.pmod(number, F.lit(shards)).cast("int").alias(SHARD_NO)
 
 
-def _sort_shards(numbered: DataFrame, order: Sequence[str], shards: int) -> DataFrame:
+def _sort_shards(numbered: DataFrame, order: Sequence[str], shards: int, rows_per_task: int) -> DataFrame:
+    output = columns([SHARD_NO, SHARD_ROW, *numbered.drop(SHARD_NO).columns])
+    # At most one row per shard is collected and broadcast.
+    oversized = sorted(numbered.groupBy(SHARD_NO).count().where(F.col("count") > rows_per_task).collect())
+    if not oversized:
+        return _sort_whole(numbered, order, shards).select(*output)
+
+    *first_tasks, tasks = accumulate((math.ceil(size / rows_per_task) for _, size in oversized), initial=0)
+    starts = [(shard, first_task) for (shard, _), first_task in zip(oversized, first_tasks, strict=True)]
+    listed = literal_table(numbered.sparkSession, starts, f"{SHARD_NO} int, _first_task int")
+    whole = _sort_whole(numbered.join(F.broadcast(listed), SHARD_NO, "left_anti"), order, shards)
+
+    # Rows that tie in ``order`` can be a hot group themselves, so a hash parts them.
+    large = numbered.withColumn("_scatter", scatter(numbered)).join(F.broadcast(listed), SHARD_NO)
+    placed = number_within(large, [SHARD_NO], columns([*order, "_scatter", *numbered.columns]), SHARD_ROW)
+    task = F.col("_first_task") + F.floor((F.col(SHARD_ROW) - 1) / rows_per_task)
+    in_runs = placed.repartitionById(tasks, task.cast("int")).sortWithinPartitions(SHARD_ROW)
+    return whole.select(*output).union(in_runs.select(*output))
+
+
+def _sort_whole(numbered: DataFrame, order: Sequence[str], shards: int) -> DataFrame:
     so_far = Window.partitionBy(SHARD_NO).orderBy(*columns(order)).rowsBetween(Window.unboundedPreceding, 0)
     # A running count is 64 bits wide, which ``row_number`` is not.
-    return numbered.repartitionById(shards, SHARD_NO).select(
-        SHARD_NO, F.count("*").over(so_far).alias(SHARD_ROW), *columns(numbered.drop(SHARD_NO).columns)
-    )
+    return numbered.repartitionById(shards, SHARD_NO).withColumn(SHARD_ROW, F.count("*").over(so_far))

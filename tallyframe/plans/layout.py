@@ -9,7 +9,7 @@ from tallyframe.datasets.flights import DEST, FLIGHTS
 from tallyframe.datasets.tables import read_table
 from tallyframe.jobs import retail
 from tallyframe.operators import sharding
-from tallyframe.operators.sharding import IS_HOT, SHARD_NO
+from tallyframe.operators.sharding import IS_HOT, SHARD_NO, SHARD_ROW
 from tallyframe.operators.sizing import part_count
 from tallyframe.sources.bucketed import BucketedTable, count_matches, store_in_matching_buckets
 from tallyframe.sources.catalog import create_scratch_database
@@ -109,18 +109,24 @@ def retail_hot_customer_shards(
     return sharded.select(SHARD_NO, IS_HOT, "invoice_no", "stock_code", "quantity", "customer_id")
 
 
-def store_shards(sharded: DataFrame, order: Sequence[str], path: str) -> DataFrame:
-    """Write one sorted file for each shard that has rows, and return the stored rows."""
-    # Spark drops this sort if the shards are already in that order.
-    in_order = sharded.sortWithinPartitions(SHARD_NO, *order)
+def store_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write one sorted file for each shard that has rows, and return the stored rows.
+
+    A shard that was too large for one task gets several files, which go on in the order of their names.
+    """
+    in_order = sharded.sortWithinPartitions(SHARD_NO, SHARD_ROW)
     in_order.write.option("maxRecordsPerFile", 0).parquet(path, partitionBy=SHARD_NO)
     return sharded.sparkSession.read.schema(sharded.schema).parquet(path).select(*sharded.columns)
 
 
 def flights_clustered_by_destination(
-    spark: SparkSession, data_dir: str, shards: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    shards: int | None = None,
+    rows_per_file: int = sharding.DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
-    """The flights in sorted shard files, each destination whole in one, for readers who filter by it."""
+    """The flights in sorted shard files, each destination whole in a shard, for readers who filter by it."""
     flights = read_table(spark, data_dir, "flight_routes")
-    sharded = sharding.sorted_shards(flights, [DEST], SHARD_ORDER, shards or part_count(flights))
-    return store_shards(sharded, SHARD_ORDER, scratch_path(spark, "flight_shards"))
+    shards = shards or part_count(flights)
+    sharded = sharding.sorted_shards(flights, [DEST], SHARD_ORDER, shards, rows_per_file)
+    return store_shards(sharded, scratch_path(spark, "flight_shards"))

@@ -1,5 +1,6 @@
 """Shards, buckets, archives and monthly folders."""
 
+import math
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -63,6 +64,33 @@ def test_flights_lie_in_one_sorted_file_per_shard(spark, data_dir):
         assert positions == sorted(positions)
 
 
+def test_an_oversized_shard_goes_on_over_several_files(spark, odd_dir):
+    flights = sql_rows("FROM flight_routes", odd_dir)
+    limit = len(flights) // 5
+    stored = layout.flights_clustered_by_destination(spark, odd_dir, shards=8, rows_per_file=limit)
+    rows = rows_of(stored)
+    assert_rows([row[2:] for row in rows], flights)
+    assert_sorted_shards(rows, 8)
+
+    files = defaultdict(list)
+    for path in sorted(stored.inputFiles()):
+        positions = pq.ParquetFile(path.removeprefix("file://")).read()["shard_row"].to_pylist()
+        files[path.rsplit("/", 2)[1]].append(positions)
+    assert min(map(len, files.values())) == 1 < max(map(len, files.values()))
+    for runs in files.values():
+        positions = [position for run in runs for position in run]
+        assert positions == list(range(1, len(positions) + 1))
+        assert len(runs) == math.ceil(len(positions) / limit) and max(map(len, runs)) <= limit
+
+
+def test_a_shard_of_nothing_but_copies_is_cut_too(spark):
+    copies = spark.range(1000, numPartitions=8).select(F.lit("hub").alias("key"))
+    sharded = sharding.sorted_shards(copies, ["key"], ["key"], shards=4, rows_per_task=250)
+    rows = rows_of(sharded.select("shard_row", F.spark_partition_id()))
+    assert sorted(position for position, _ in rows) == list(range(1, 1001))
+    assert list(Counter(task for _, task in rows).values()) == [250] * 4
+
+
 def test_merging_shards_parts_no_destination(spark, odd_dir):
     stored = layout.flights_clustered_by_destination(spark, odd_dir, shards=7)
     rows = rows_of(sharding.merge_shards(stored, layout.SHARD_ORDER, 2))
