@@ -10,14 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, columns, group_key
-from tallyframe.operators.joins import attach_summary
-from tallyframe.operators.sizing import part_count
+from tallyframe.operators.joins import attach_summary, join_tables
+from tallyframe.operators.sizing import measure, part_count
 from tallyframe.storage import materialize
 
 # Columns added by :func:`with_positions`.
 BEFORE = "_before"
 GROUP_SIZE = "_group_size"
 
+# Groups that are counted to have at most this many rows may be sorted by one task each.
+MAX_PLAIN_GROUP = 100_000
+
 _SLICE = "_slice"
 _COPIES = "_copies"
 _MAX_RUN_LENGTH = 100_000
@@ -150,14 +153,37 @@ def lower_median(
 ) -> DataFrame:
     """Per group, the number ``n`` of non-null values and the one at position ``floor((n + 1) / 2)``.
 
-    The result is exact and always a value that occurs. Groups without values are left out.
+    The result is exact and always a value that occurs. Groups without values are left out. Only groups of
+    more than ``MAX_PLAIN_GROUP`` rows are cut into slices; all others get by with a single shuffle.
     """
-    placed = _placed_values(rows.where(column(value).isNotNull()), keys, value, few_values)
+    has_value = column(value).isNotNull()
+    values = rows.select(*columns([*keys, value]))
+    if few_values:
+        placed = _placed_values(values.where(has_value), keys, value, few_values)
+    else:
+        small, large = _split_by_group_size(values, keys)
+        singles = small.where(has_value).withColumn(_COPIES, F.lit(1))
+        placed = _window_positions(singles, keys, [column(value)], F.col(_COPIES))
+        if large is not None:
+            placed = placed.unionByName(_placed_values(large.where(has_value), keys, value, few_values))
     return placed.where(holds_position(lower_middle(), F.col(_COPIES))).select(
         *columns(keys), F.col(GROUP_SIZE).alias("n"), column(value).alias(name)
     )
 
 
+def _split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups up to ``MAX_PLAIN_GROUP``, and those of larger groups if there are any."""
+    sizes = rows.groupBy(*columns(keys)).agg(F.count("*").alias(GROUP_SIZE))
+    large_keys = measure(sizes.where(F.col(GROUP_SIZE) > MAX_PLAIN_GROUP))
+    if large_keys.size == 0:
+        return rows, None
+    if not keys:
+        return rows.limit(0), rows
+    marked = join_tables(rows, large_keys, keys, "left", nulls_match=True, right_is_unique=True)
+    is_large = F.isnotnull(GROUP_SIZE)
+    return marked.where(~is_large).drop(GROUP_SIZE), marked.where(is_large).drop(GROUP_SIZE)
+
+
 def _placed_values(rows: DataFrame, keys: Sequence[str], value: str, few_values: bool) -> DataFrame:
     """Each group's distinct values with their positions. Copies collapse before the first shuffle."""
     counts = rows.groupBy(*columns([*keys, value])).agg(F.count("*").alias(_COPIES))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.literals import literal_table
-from tallyframe.operators import skew
+from tallyframe.operators import ranking, skew
 from tallyframe.session import create_session
 from tallyframe.sources import columnar
 from tests.helpers import LARGE_TABLE_SETTINGS, settings
@@ -42,6 +42,7 @@ def table(spark) -> Callable[[str, list[tuple]], DataFrame]:
 def large_table_plans(spark, monkeypatch) -> Iterator[None]:
     """Makes tiny inputs take the plans for large tables, with every hot key found."""
     monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(ranking, "MAX_PLAIN_GROUP", 50)
     monkeypatch.setattr(columnar, "_SMALL_WRITE_BYTES", -1)
     with settings(spark, LARGE_TABLE_SETTINGS):
         yield

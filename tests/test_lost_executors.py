@@ -26,6 +26,7 @@ def lose_executor(spark):
         scores.score_rank_in_cell,
         retail.lines_with_customer_totals,
         retail.customer_invoice_sequence,
+        retail.customer_median_line_cost,
         flights.routes_sorted,
         flights.route_hops_from_hub,
         layout.retail_even_shards,

@@ -49,6 +49,20 @@ def test_lower_median(rows, few_values):
     assert_rows(ranking.lower_median(rows, ["key"], "value", few_values=few_values), expected)
 
 
+@pytest.mark.parametrize("limit", [0, 120, 1000])
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_a_median_is_the_same_in_slices_and_in_one_piece(rows, monkeypatch, keys, limit):
+    monkeypatch.setattr(ranking, "MAX_PLAIN_GROUP", limit)
+    groups = rows_of(rows.groupBy(*keys).agg(F.collect_list("value")))
+    expected = [(*key, len(values), statistics.median_low(values)) for *key, values in groups if values]
+    assert_rows(ranking.lower_median(rows, keys, "value"), expected)
+
+
+def test_medians_of_small_groups_need_one_shuffle(rows, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_PLAIN_GROUP", 300)
+    assert plan_of(ranking.lower_median(rows, ["key"], "value")).count("Exchange") == 1
+
+
 def test_number_rows_returns_the_rows_in_order_and_numbers_copies(rows):
     values = rows.select("value")
     numbered = rows_of(ranking.number_rows(values, [F.desc_nulls_first("value")]))
