@@ -19,7 +19,11 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 def follow_csv(
     spark: SparkSession, folder: str, schema: StructType | str, *, multiline: bool = True
 ) -> DataFrame:
-    """A stream of the CSV files with headers in ``folder``, taken one at a time in order of arrival."""
+    """A stream of the CSV files with headers in ``folder``, taken one at a time in order of arrival.
+
+    Files yet to come cannot be checked for line breaks inside fields, so ``multiline`` is on unless the
+    caller knows better. Only with it off is a file read by several tasks.
+    """
     options = {**read_options(multiline), "maxFilesPerTrigger": 1, "maxFileAge": _ANY_AGE}
     return spark.readStream.options(**options).csv(folder, schema)
 

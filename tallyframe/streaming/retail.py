@@ -2,7 +2,7 @@
 
 Each ``start_`` function follows the folder ``source`` and returns its running query. Called again with the
 same ``output``, it resumes without losing or recounting a file. See :mod:`tallyframe.streaming.files` for
-``keep_running`` and ``state_partitions``, and :mod:`tallyframe.sources.csv_files` for ``multiline``.
+``keep_running``, ``state_partitions`` and ``multiline``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from tallyframe.datasets.retail import CUSTOMER_DAY, DAILY_SPEND_SCHEMA, LINE_SC
 from tallyframe.literals import as_struct
 from tallyframe.storage import join_path
 from tallyframe.streaming.files import data_path, follow_csv, partitioned_state, start
-from tallyframe.streaming.sinks import UpsertSink, complete_batches, read_folders, write_batch
+from tallyframe.streaming.sinks import TotalsSink, UpsertSink
 
 LIVE_SPEND_VIEW = "live_spend"
 
@@ -47,26 +47,31 @@ def start_live_spend(
     """Keep spend per customer and day queryable as a named view, however late a line comes.
 
     With no limit on lateness, a streaming aggregate would hold every customer-day in its state for ever.
-    Sums can be added up later, so each file's own totals are stored instead and the view adds them up. No
-    earlier total is read or rewritten for a new file, so the next file never disturbs a running query.
+    Sums can be added up later, so each file's own totals go to a ``TotalsSink`` instead and the view adds
+    them up. The view stays quick after thousands of files, and the next file never disturbs a running query.
     """
-
-    def publish() -> None:
-        read_live_spend(spark, output).createOrReplaceTempView(view)
+    sink = _live_spend_sink(output)
 
     def add_file(lines: DataFrame, batch_id: int) -> None:
-        write_batch(retail.daily_spend(lines), data_path(output), batch_id)
-        publish()
+        sink.write(retail.daily_spend(lines), batch_id)
+        sink.read(spark, batch_id + 1).createOrReplaceTempView(view)
 
-    publish()
+    sink.read(spark).createOrReplaceTempView(view)
     stream = follow_csv(spark, source, LINE_SCHEMA, multiline=multiline)
     return start(stream.writeStream.foreachBatch(add_file), output, keep_running)
 
 
 def read_live_spend(spark: SparkSession, output: str) -> DataFrame:
     """The result of :func:`start_live_spend` up to its last finished file, for any session."""
-    per_file = read_folders(spark, complete_batches(spark, data_path(output)), DAILY_SPEND_SCHEMA)
-    return per_file.groupBy(*CUSTOMER_DAY).agg(F.sum("total_cost").alias("total_cost"))
+    return _live_spend_sink(output).read(spark)
+
+
+def _live_spend_sink(output: str) -> TotalsSink:
+    return TotalsSink(data_path(output), DAILY_SPEND_SCHEMA, _add_up_spend)
+
+
+def _add_up_spend(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*CUSTOMER_DAY).agg(F.sum("total_cost").alias("total_cost"))
 
 
 def start_spend_upsert(

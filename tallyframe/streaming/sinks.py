@@ -1,6 +1,6 @@
 """Durable sinks for ``foreachBatch``.
 
-After a failure Spark delivers the last batch again, under the same id. Both sinks turn that into exactly-once
+After a failure Spark delivers the last batch again, under the same id. All sinks turn that into exactly-once
 results.
 """
 
@@ -22,6 +22,9 @@ _REPLACE_AND_MARK = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
+# How many folders of a ``TotalsSink`` are merged at a time. Stored folders can only be read with this number.
+_FAN_IN = 8
+
 
 def batch_folder(path: str, batch_id: int) -> str:
     """The folder of one batch under ``path``."""
@@ -47,6 +50,52 @@ def read_folders(spark: SparkSession, folders: list[str], schema: StructType | s
     return spark.read.schema(schema).parquet(*folders) if folders else literal_table(spark, [], schema)
 
 
+@dataclass(frozen=True)
+class TotalsSink:
+    """Keeps totals that can be added up later, such as sums, in folders that never change once finished.
+
+    Every batch writes one folder. Like the carry of a counter, every 8th also takes in the seven folders
+    before it, every 64th also the seven merged ones before those, and so on. After n batches a reader opens
+    at most 7 folders per octal digit of n, and a total has been rewritten at most once per digit. Folders
+    that were taken in stay where they are, because a running query may still read them.
+
+    Attributes:
+        merge: Turns the totals of several batches, given together, into one row per key.
+    """
+
+    path: str
+    schema: StructType | str
+    merge: Callable[[DataFrame], DataFrame]
+
+    def write(self, totals: DataFrame, batch_id: int) -> None:
+        """Add the totals of one batch. Batch ids must follow one another from 0, as a stream's do."""
+        spark = totals.sparkSession
+        if exists(spark, join_path(batch_folder(self.path, batch_id), _SUCCESS)):
+            return
+        taken_in = sorted(set(self._folders(batch_id)) - set(self._folders(batch_id + 1)))
+        if taken_in:
+            totals = self.merge(totals.unionByName(read_folders(spark, taken_in, self.schema)))
+        write_batch(totals, self.path, batch_id)
+
+    def read(self, spark: SparkSession, batches: int | None = None) -> DataFrame:
+        """The totals of the first ``batches`` batches; by default of all that are finished."""
+        if batches is None:
+            last = max(_batch_ids(spark, self.path), default=0)
+            batches = last + exists(spark, join_path(batch_folder(self.path, last), _SUCCESS))
+        return self.merge(read_folders(spark, self._folders(batches), self.schema))
+
+    def _folders(self, batches: int) -> list[str]:
+        """The folders that together hold each of the first ``batches`` batches once."""
+        folders, span = [], 1
+        while batches:
+            if batches % (span * _FAN_IN) == 0:
+                span *= _FAN_IN
+            else:
+                folders.append(batch_folder(self.path, batches - 1))
+                batches -= span
+        return folders
+
+
 @dataclass(frozen=True)
 class UpsertSink:
     """Merges each batch into a partitioned Parquet table, rewriting only the partitions that it touches.

@@ -5,6 +5,7 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyframe.datasets.retail import top_customer_days
 from tallyframe.datasets.scores import COLUMN_NAMES, score_cells
@@ -14,6 +15,8 @@ from tallyframe.streaming import retail, scores, sinks
 from tests.helpers import assert_rows, rows_of, snapshot
 from tests.shop import deliver, july, sale, write_sales
 
+TOTALS_SCHEMA = "key int, total bigint"
+
 
 @pytest.fixture
 def landing(tmp_path):
@@ -105,6 +108,45 @@ def test_an_unfinished_batch_is_not_shown(spark, table, output):
     assert sinks.complete_batches(spark, str(output)) == [f"{output}/batch_id=9"]
 
 
+def sum_per_key(rows):
+    return rows.groupBy("key").agg(F.sum("total").alias("total"))
+
+
+def test_merged_totals_count_every_batch_once(spark, table, output, monkeypatch):
+    monkeypatch.setattr(sinks, "_FAN_IN", 2)
+    sink = sinks.TotalsSink(str(output), TOTALS_SCHEMA, sum_per_key)
+    assert sink.read(spark).isEmpty()
+    results = []
+    for batch_id in range(6):
+        sink.write(table(TOTALS_SCHEMA, [(None, 10**batch_id)]), batch_id)
+        results.append(sink.read(spark))
+    for batches, result in enumerate(results, 1):
+        assert rows_of(result) == [(None, int("1" * batches))]
+        assert len({os.path.dirname(path) for path in result.inputFiles()}) == batches.bit_count()
+
+
+def test_a_broken_merge_is_hidden_and_redone_and_a_finished_one_is_kept(spark, table, output, monkeypatch):
+    monkeypatch.setattr(sinks, "_FAN_IN", 2)
+    sink, totals = sinks.TotalsSink(str(output), TOTALS_SCHEMA, sum_per_key), table(TOTALS_SCHEMA, [(1, 5)])
+    for batch_id in range(2):
+        sink.write(totals, batch_id)
+    (output / "batch_id=1" / "_SUCCESS").unlink()
+    assert rows_of(sink.read(spark)) == [(1, 5)]
+    sink.write(totals, 1)
+    written = snapshot(output)
+    sink.write(totals, 1)
+    assert snapshot(output) == written and rows_of(sink.read(spark)) == [(1, 10)]
+
+
+def test_the_live_table_reads_few_folders_after_many_files(spark, landing, output, run):
+    for number in range(9):
+        write_sales(landing, [sale(1, day=1, cost=2**number)] if number != 3 else [])
+    run(retail.start_live_spend)
+    for spend in (spark.table(retail.LIVE_SPEND_VIEW), retail.read_live_spend(spark, str(output))):
+        assert rows_of(spend) == [(1, july(1), 511.0 - 8)]
+        assert len({os.path.dirname(path) for path in spend.inputFiles()}) == 2
+
+
 def test_an_upsert_touches_only_what_changed_and_ignores_a_replay(spark, landing, output, run):
     write_sales(landing, [sale(1, day=1, cost=1), sale(None, day=12, cost=None), sale(2, day=12, cost=8)])
     run(retail.start_spend_upsert)
