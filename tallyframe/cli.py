@@ -15,7 +15,7 @@ from tallyframe.jobs import flights, ingest, models, retail, scores
 from tallyframe.plans import named_queries
 from tallyframe.session import create_session
 from tallyframe.sources.columnar import compact_files
-from tallyframe.sources.csv_files import write_report
+from tallyframe.sources.csv_files import read_csv, write_report
 from tallyframe.sources.text_files import read_numbered_lines
 from tallyframe.storage import require_absent
 from tallyframe.streaming import retail as retail_streams
@@ -29,12 +29,30 @@ def _run_query(spark: SparkSession, source: str, output: str, *, name: str) -> N
 
 
 def _total_spend(
-    spark: SparkSession, source: str, output: str, *, window: str = "1 day", multiline: bool = True
+    spark: SparkSession, source: str, output: str, *, window: str = "1 day", multiline: bool | None = None
 ) -> None:
     """Total each customer's spend per time window from the shop's CSV files, as Parquet."""
     retail.total_spend(spark, source, window=window, multiline=multiline).write.parquet(output)
 
 
+def _archive(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    rows_per_file: int = retail.DEFAULT_ROWS_PER_FILE,
+    multiline: bool | None = None,
+) -> None:
+    """Archive the shop's CSV files as compressed Parquet files of bounded size."""
+    lines = read_csv(spark, source, LINE_SCHEMA, multiline=multiline)
+    retail.archive_lines(lines, output, rows_per_file=rows_per_file)
+
+
+def _monthly_folders(spark: SparkSession, source: str, output: str, *, multiline: bool | None = None) -> None:
+    """Store the shop's CSV files as Parquet, in one folder per month of sale."""
+    retail.write_monthly_folders(read_csv(spark, source, LINE_SCHEMA, multiline=multiline), output)
+
+
 def _build_spend_table(spark: SparkSession, source: str, output: str) -> None:
     """Build the daily spend table, partitioned by day, from Parquet retail lines."""
     retail.build_spend_table(spark.read.schema(LINE_SCHEMA).parquet(source), output)
@@ -49,7 +67,7 @@ def _backfill_spend_table(
 
 
 def _top_destinations(
-    spark: SparkSession, source: str, output: str, *, count: int = 5, multiline: bool = True
+    spark: SparkSession, source: str, output: str, *, count: int = 5, multiline: bool | None = None
 ) -> None:
     """Write the destinations with the most flights in CSV summaries as a CSV report."""
     ranking = flights.report_top_destinations(spark, source, count=count, multiline=multiline)
@@ -66,6 +84,12 @@ def _ingest_json(spark: SparkSession, source: str, output: str) -> DataFrame:
     return ingest.ingest_json_lines(read_numbered_lines(spark, source), output).groupBy("status").count()
 
 
+def _json_schema(spark: SparkSession, source: str, output: str) -> None:
+    """Write the top-level fields of raw JSON Lines files, with their types, as a CSV report."""
+    lines = spark.read.text(source, recursiveFileLookup=True).toDF("line_text")
+    write_report(ingest.discover_json_schema(lines), output, ["field_name"])
+
+
 COMMANDS: dict[str, Callable] = {
     "query": _run_query,
     "factor-means": scores.export_factor_means,
@@ -77,12 +101,17 @@ COMMANDS: dict[str, Callable] = {
     "score-report": scores.write_score_report,
     "factor-model": models.export_factor_model,
     "features": models.export_features,
+    "learn-clusters": models.learn_line_clusters,
+    "assign-clusters": models.assign_line_clusters,
     "total-spend": _total_spend,
+    "archive": _archive,
+    "monthly-folders": _monthly_folders,
     "build-spend-table": _build_spend_table,
     "backfill-spend-table": _backfill_spend_table,
     "top-destinations": _top_destinations,
     "ingest-csv": _ingest_csv,
     "ingest-json": _ingest_json,
+    "json-schema": _json_schema,
     "compact": compact_files,
     "stream-archive": retail_streams.start_archive,
     "stream-live-spend": retail_streams.start_live_spend,
@@ -98,6 +127,10 @@ OPTIONS = {
     "window": {"help": "the length of a time window, such as '6 hours'"},
     "count": {"type": int, "help": "the number of places in the ranking"},
     "files": {"type": int, "help": "the greatest number of files to write"},
+    "rows_per_file": {"type": int, "help": "the greatest number of rows in a file"},
+    "clusters": {"type": int, "help": "the greatest number of clusters to learn"},
+    "seed": {"type": int, "help": "the seed for random choices"},
+    "model": {"help": "the folder that learn-clusters wrote"},
     "wait_days": {"type": int, "help": "how many days a line may be late"},
     "cutoff": {"type": datetime.datetime.fromisoformat, "help": "the end of the training period"},
     "first_missed": {"type": datetime.date.fromisoformat, "help": "the first missed file date, YYYY-MM-DD"},
@@ -106,7 +139,7 @@ OPTIONS = {
     "keep_running": {"action": "store_true", "help": "wait for further files instead of ending"},
     "multiline": {
         "action": argparse.BooleanOptionalAction,
-        "help": "allow line breaks in quoted CSV fields; without them, a large file is read in parallel",
+        "help": "allow line breaks in quoted CSV fields, at one task per file; batch jobs find out if unset",
     },
 }
 

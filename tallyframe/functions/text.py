@@ -25,6 +25,11 @@ def csv_fields(line: Column, count: int) -> Column:
     return F.when(well_formed, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1))
 
 
+def is_csv_record(line: Column) -> Column:
+    """Whether a line is any number of well-formed CSV fields, so that none goes on in the next line."""
+    return ~line.contains('"') | line.rlike(rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z")
+
+
 def csv_value(field: Column) -> Column:
     """The text of a raw CSV field without its quoting; null if it is empty."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -10,6 +10,7 @@ from tallyframe.datasets.scores import DEFAULT_TARGET, read_score_files, score_c
 from tallyframe.literals import literal_table
 from tallyframe.ml.additive import fit_additive_model
 from tallyframe.ml.features import prepare_features
+from tallyframe.ml.line_clusters import DEFAULT_CLUSTERS, DEFAULT_SEED, LineClusters, fit_line_clusters
 from tallyframe.operators import moments
 from tallyframe.operators.factors import LEVEL_KEYS
 from tallyframe.operators.reshape import TEST, TRAIN
@@ -29,7 +30,7 @@ def export_features(
     output: str,
     *,
     cutoff: datetime.datetime = TRAINING_CUTOFF,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Write the shop's lines with their features as a training and a test set, and the fitted encoding.
 
@@ -43,8 +44,47 @@ def export_features(
     return literal_table(spark, sizes, "split_name string, line_count bigint")
 
 
+def learn_line_clusters(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    cutoff: datetime.datetime = TRAINING_CUTOFF,
+    clusters: int = DEFAULT_CLUSTERS,
+    seed: int = DEFAULT_SEED,
+    multiline: bool | None = None,
+) -> None:
+    """Learn clusters from the shop's lines before the cutoff, and save them with their weekday encoding."""
+    require_absent(spark, output)
+    lines = read_csv(spark, source, LINE_SCHEMA, multiline=multiline)
+    model = fit_line_clusters(lines, cutoff, clusters, seed)
+    if model is None:
+        raise ValueError(f"no lines before {cutoff} to learn from: {source}")
+    model.save(spark, output)
+
+
+def assign_line_clusters(
+    spark: SparkSession, source: str, output: str, *, model: str, multiline: bool | None = None
+) -> DataFrame:
+    """Write the shop's lines as Parquet, each with its features and its cluster under a saved model.
+
+    Returns the number of lines in each cluster. Lines that the model cannot place are left out.
+    """
+    require_absent(spark, output)
+    lines = read_csv(spark, source, LINE_SCHEMA, multiline=multiline)
+    assigned = LineClusters.load(spark, model).assign(lines).drop("centre")
+    assigned.write.parquet(output)
+    stored = spark.read.schema(assigned.schema).parquet(output)
+    return stored.groupBy("cluster_id").agg(F.count("*").alias("line_count")).orderBy("cluster_id")
+
+
 def export_factor_model(
-    spark: SparkSession, source: str, output: str, *, target: str = DEFAULT_TARGET, multiline: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    target: str = DEFAULT_TARGET,
+    multiline: bool | None = None,
 ) -> None:
     """Fit the additive model to score files, and write its effects and each cell's fit as CSV reports."""
     require_absent(spark, output)

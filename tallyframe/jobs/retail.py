@@ -19,7 +19,7 @@ DEFAULT_ROWS_PER_FILE = 5_000_000
 
 
 def total_spend(
-    spark: SparkSession, source: str, *, window: str = "1 day", multiline: bool = True
+    spark: SparkSession, source: str, *, window: str = "1 day", multiline: bool | None = None
 ) -> DataFrame:
     """Read a folder of the shop's CSV files and total what each customer spent in each time window."""
     return retail.spend_per_window(read_csv(spark, source, retail.LINE_SCHEMA, multiline=multiline), window)

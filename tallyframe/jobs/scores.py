@@ -32,7 +32,12 @@ LOOKED_UP_FOLDER = "level_stats_looked_up"
 
 
 def export_factor_means(
-    spark: SparkSession, source: str, output: str, *, target: str = DEFAULT_TARGET, multiline: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    target: str = DEFAULT_TARGET,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Write the mean score for each level of each factor, with one folder and file per factor."""
     require_absent(spark, output)
@@ -41,7 +46,12 @@ def export_factor_means(
 
 
 def export_score_cube(
-    spark: SparkSession, source: str, output: str, *, target: str = DEFAULT_TARGET, multiline: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    target: str = DEFAULT_TARGET,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Write the cube of count, mean and sample variance, with all subtotals, as one sorted file."""
     require_absent(spark, output)
@@ -50,7 +60,12 @@ def export_score_cube(
 
 
 def export_cube_marginals(
-    spark: SparkSession, source: str, output: str, *, target: str = DEFAULT_TARGET, multiline: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    target: str = DEFAULT_TARGET,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Save the cube, then write its single-factor means with one folder and file per factor."""
     cube_path, means_path = join_path(output, CUBE_FOLDER), join_path(output, MEANS_FOLDER)
@@ -60,7 +75,12 @@ def export_cube_marginals(
 
 
 def export_mean_of_cell_means(
-    spark: SparkSession, source: str, output: str, *, target: str = DEFAULT_TARGET, multiline: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    target: str = DEFAULT_TARGET,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Save the cube, then write each level's unweighted mean of cell means from the saved file alone."""
     cube_path, means_path = join_path(output, CUBE_FOLDER), join_path(output, MEANS_FOLDER)
@@ -72,7 +92,12 @@ def export_mean_of_cell_means(
 
 
 def export_cell_stats(
-    spark: SparkSession, source: str, output: str, *, target: str = DEFAULT_TARGET, multiline: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    target: str = DEFAULT_TARGET,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Write mean, exact median and population variance per cell as one sorted file, replacing the last."""
     sittings = scores.read_score_files(spark, source, multiline=multiline)
@@ -80,7 +105,12 @@ def export_cell_stats(
 
 
 def export_level_stats(
-    spark: SparkSession, source: str, output: str, *, target: str = DEFAULT_TARGET, multiline: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    target: str = DEFAULT_TARGET,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Write mean and population variance for every level of every factor as one file, replacing the last."""
     sittings = scores.read_score_files(spark, source, multiline=multiline)
@@ -88,7 +118,12 @@ def export_level_stats(
 
 
 def write_score_report(
-    spark: SparkSession, source: str, output: str, *, target: str = DEFAULT_TARGET, multiline: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    target: str = DEFAULT_TARGET,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Profile the scores, write cell and level statistics, and cross-check the latter against the cube.
 
@@ -140,4 +175,4 @@ def _replace(report: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
 
 def _read_back(report: DataFrame, path: str) -> DataFrame:
     logger.info("wrote %s", path)
-    return read_csv(report.sparkSession, path, report.schema)
+    return read_csv(report.sparkSession, path, report.schema, multiline=True)

@@ -81,7 +81,7 @@ FLIGHTS_PARTITIONED_TABLE_SQL = f"""
 
 
 def origins_in_csv_folder(
-    spark: SparkSession, folder: str, table: str, *, multiline: bool = True
+    spark: SparkSession, folder: str, table: str, *, multiline: bool | None = None
 ) -> DataFrame:
     """Declare an external table over headerless route files, and total each origin through it."""
     routes = catalog.declare_external_csv_table(spark, table, folder, ROUTE_SCHEMA, multiline=multiline)

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.datasets.retail import TRAINING_CUTOFF
 from tallyframe.datasets.scores import score_cells
 from tallyframe.datasets.tables import read_table
 from tallyframe.jobs.models import explain_cells
 from tallyframe.literals import literal_table
 from tallyframe.ml.additive import fit_additive_model
-from tallyframe.ml.clusters import assign_clusters, fit_clusters
 from tallyframe.ml.features import prepare_features
-from tallyframe.operators.reshape import TRAIN
+from tallyframe.ml.line_clusters import DEFAULT_CLUSTERS, DEFAULT_SEED, fit_line_clusters
+from tallyframe.operators.reshape import split_name
 from tallyframe.storage import checkpoint, scratch_path
 
 _CLUSTERED_SCHEMA = "split_name string, features array<double>, cluster_id int, centre array<double>"
@@ -43,14 +44,16 @@ RETAIL_FEATURES_SQL = """
 """
 
 
-def retail_line_clusters(spark: SparkSession, data_dir: str, clusters: int = 20, seed: int = 1) -> DataFrame:
+def retail_line_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = DEFAULT_CLUSTERS, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Learn clusters from the training lines, and assign every line that has finite features to one."""
     lines = read_table(spark, data_dir, "retail_lines")
-    prepared = prepare_features(lines.where(~F.abs("unit_price").eqNullSafe(float("inf"))))
-    if prepared.train_size == 0:
+    model = fit_line_clusters(lines, TRAINING_CUTOFF, clusters, seed)
+    if model is None:
         return literal_table(spark, [], _CLUSTERED_SCHEMA)
-    usable = prepared.lines.where(F.isnotnull("day_of_week_index")).select("split_name", "features")
-    return assign_clusters(usable, fit_clusters(usable.where(F.col("split_name") == TRAIN), clusters, seed))
+    period = split_name(F.col("invoice_date"), TRAINING_CUTOFF).alias("split_name")
+    return model.assign(lines).select(period, "features", "cluster_id", "centre")
 
 
 def score_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tallyframe.functions.columns import columns
 from tallyframe.literals import as_struct
 from tallyframe.operators.joins import join_tables
 from tallyframe.sources.columnar import cluster_for_write
-from tallyframe.sources.csv_files import csv_writer, plain_read_options
+from tallyframe.sources.csv_files import choose_multiline, csv_writer, plain_read_options
 from tallyframe.storage import absolute_path, require_absent, scratch_path, unique_name
 
 # The folder name that Spark gives the partition of null and empty values.
@@ -83,11 +83,15 @@ def create_external_csv_table(rows: DataFrame, name: str, location: str) -> None
 
 
 def declare_external_csv_table(
-    spark: SparkSession, name: str, location: str, schema: StructType | str, *, multiline: bool = True
+    spark: SparkSession, name: str, location: str, schema: StructType | str, *, multiline: bool | None = None
 ) -> DataFrame:
-    """Query headerless CSV files where they lie. Empty fields read as null."""
+    """Query headerless CSV files where they lie. Empty fields read as null.
+
+    Unless it is set, ``multiline`` is chosen from the files that are there now.
+    """
     path = absolute_path(spark, location)
-    return spark.catalog.createTable(name, path, "csv", as_struct(schema), **plain_read_options(multiline))
+    options = plain_read_options(choose_multiline(spark, path, multiline))
+    return spark.catalog.createTable(name, path, "csv", as_struct(schema), **options)
 
 
 def append_rows(rows: DataFrame, name: str, partition: Mapping[str, object] | None = None) -> None:

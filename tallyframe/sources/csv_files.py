@@ -4,18 +4,19 @@ The dialect is RFC 4180: quotes are doubled and backslashes are ordinary. An emp
 quoted empty field is the empty text. White space and microseconds are kept, which Spark's defaults lose.
 A value that does not fit its column's type fails the read instead of silently turning into null.
 
-Readers take ``multiline``, which allows line breaks inside quoted fields. It is on by default because that
-is right for every file. Switch it off for large files known to hold one record per line: only then can Spark
-divide a single file among tasks.
+Readers take ``multiline``, which allows line breaks inside quoted fields but makes one task read each file
+whole. Left unset, it is chosen from the files by :func:`choose_multiline`. Set it to save that check.
 """
 
 from collections.abc import Mapping, Sequence
 from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tallyframe.functions.columns import column, columns
+from tallyframe.functions.text import is_csv_record
 from tallyframe.storage import list_names
 
 _DIALECT = {
@@ -33,6 +34,23 @@ _UNUSED_NULL_TEXT = chr(0xFDD0) + chr(0xFDD1)
 
 _REPORT_FILE = "part-00000-*.csv"
 
+# Spark's default size of an input partition. Smaller files gain little from being divided.
+_LARGE_FILE_BYTES = 128 * 1024 * 1024
+
+
+def choose_multiline(spark: SparkSession, path: str, multiline: bool | None = None) -> bool:
+    """``multiline`` if it is set; else false only if a file is large and every line is a whole record.
+
+    Large files are thus divided among tasks whenever that gives the same rows. Without a large file, no file
+    is opened for the check.
+    """
+    if multiline is not None:
+        return multiline
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > _LARGE_FILE_BYTES).isEmpty():
+        return True
+    return not lines.where(~is_csv_record(F.col("value"))).isEmpty()
+
 
 def plain_read_options(multiline: bool) -> dict[str, str]:
     """Options for files without a header in which every empty field, quoted or not, is null."""
@@ -45,26 +63,28 @@ def read_options(multiline: bool) -> dict[str, str]:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, *, multiline: bool = True
+    spark: SparkSession, path: str, schema: StructType | str | None = None, *, multiline: bool | None = None
 ) -> DataFrame:
     """A file, folder or glob of CSV files with headers as one table.
 
     ``schema`` names and types the columns by position. Without it they are texts named by the header, which
     must then be the same in all files.
     """
-    return spark.read.options(**read_options(multiline)).csv(path, schema, enforceSchema=schema is not None)
+    options = read_options(choose_multiline(spark, path, multiline))
+    return spark.read.options(**options).csv(path, schema, enforceSchema=schema is not None)
 
 
 def infer_csv(
-    spark: SparkSession, path: str, known_types: Mapping[str, DataType], *, multiline: bool = True
+    spark: SparkSession, path: str, known_types: Mapping[str, DataType], *, multiline: bool | None = None
 ) -> DataFrame:
     """Like :func:`read_csv`, but an extra pass over the data finds the column types.
 
     ``known_types`` overrules that pass, say for names that must stay text even if all look like numbers.
     """
-    found = spark.read.options(**read_options(multiline)).csv(path, inferSchema=True).schema
+    options = read_options(choose_multiline(spark, path, multiline))
+    found = spark.read.options(**options).csv(path, inferSchema=True).schema
     fields = [StructField(field.name, known_types.get(field.name, field.dataType)) for field in found]
-    return spark.read.options(**read_options(multiline)).csv(path, StructType(fields), enforceSchema=False)
+    return spark.read.options(**options).csv(path, StructType(fields), enforceSchema=False)
 
 
 def csv_writer(rows: DataFrame, *, header: bool = True) -> DataFrameWriter:

@@ -48,3 +48,37 @@ def test_from_arriving_files_to_a_caught_up_spend_table(spark, run, tmp_path):
     run("stream-archive", landing, archive)
     run("backfill-spend-table", archive / "data", spend, "--first-missed", july(3), "--last-missed", july(3))
     assert_rows(read_spend_table(spark, str(spend)), [(1, july(1), 1.0, False), (1, july(2), 6.0, True)])
+
+
+def test_from_daily_files_to_an_archive_and_monthly_folders(spark, run, tmp_path):
+    sales = [sale(1, day=1, cost=1), sale(1, day=1, cost=2), sale(1, day=None, cost=4, delivered=1)]
+    write_sales(tmp_path / "sales", sales)
+    run("archive", tmp_path / "sales", tmp_path / "archive", "--rows-per-file", 2)
+    assert_rows(spark.read.parquet(str(tmp_path / "archive")), sales)
+    assert len(data_files(tmp_path / "archive")) == 2
+    run("monthly-folders", tmp_path / "sales", tmp_path / "months")
+    run("build-spend-table", tmp_path / "months", tmp_path / "spend")
+    assert_rows(read_spend_table(spark, str(tmp_path / "spend")), [(1, july(1), 3.0, False)])
+
+
+def test_clusters_are_learned_once_and_applied_to_new_files(spark, run, tmp_path):
+    model, output = tmp_path / "model", tmp_path / "assigned"
+    write_sales(tmp_path / "old", [sale(1, day=day, cost=cost) for day, cost in [(4, 1), (4, 2), (5, 100)]])
+    with pytest.raises(ValueError, match="no lines before"):
+        run("learn-clusters", tmp_path / "old", model)
+    run("learn-clusters", tmp_path / "old", model, "--cutoff", july(9), "--clusters", 2)
+
+    placeable = [sale(1, day=12, cost=3), sale(2, day=12, cost=None), sale(3, day=11, cost=90)]
+    unseen_weekday, undated = sale(4, day=13, cost=1), sale(5, day=None, cost=1, delivered=13)
+    write_sales(tmp_path / "new", [*placeable, unseen_weekday, undated])
+    run("assign-clusters", tmp_path / "new", output, "--model", model)
+    cheap, free, dear = spark.read.parquet(str(output)).orderBy("customer_id").collect()
+    assert cheap.cluster_id == free.cluster_id != dear.cluster_id
+    assert (cheap.features, dear.features) == ([3.0, 1.0, 0.0], [90.0, 1.0, 1.0])
+
+
+def test_the_schema_of_raw_json_files_is_reported(run, tmp_path):
+    (tmp_path / "2015.json").write_text('{"count": 1, "name": "A"}\n{"count": 2.5}\nnot json\n')
+    run("json-schema", tmp_path / "2015.json", tmp_path / "schema")
+    report = data_files(tmp_path / "schema")[0].read_text()
+    assert report.splitlines()[1:] == ["count,double,2", "name,string,1"]

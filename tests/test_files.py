@@ -61,6 +61,32 @@ def test_a_file_of_single_line_records_is_read_by_many_tasks(spark, tmp_path):
         assert_rows(rows, [(number, "a,b") for number in range(500)])
 
 
+@pytest.mark.parametrize(
+    ("field", "text", "is_divided"),
+    [
+        ('"a ""b"", c"', 'a "b", c', True),
+        ('"a\nb"', "a\nb", False),
+        ('"""\n1,""x""\n"""', '"\n1,"x"\n"', False),
+    ],
+)
+def test_a_large_file_is_divided_unless_records_span_lines(
+    spark, tmp_path, monkeypatch, field, text, is_divided
+):
+    monkeypatch.setattr(csv_files, "_LARGE_FILE_BYTES", 1024)
+    (tmp_path / "large.csv").write_text("id,text\n" + "".join(f'{number},"a,b"\n' for number in range(500)))
+    (tmp_path / "small.csv").write_text(f"id,text\n-1,{field}\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
+        rows = csv_files.read_csv(spark, str(tmp_path), "id int, text string")
+        assert (rows.selectExpr("spark_partition_id()").distinct().count() > 2) == is_divided
+        assert_rows(rows, [(-1, text), *[(number, "a,b") for number in range(500)]])
+
+
+def test_small_files_are_not_opened_to_choose_their_reader(spark, tmp_path):
+    # Deliberately corrupted for the test: opening this file would fail.
+    (tmp_path / "rows.csv.gz").write_text("not gzip")
+    assert csv_files.choose_multiline(spark, str(tmp_path))
+
+
 def test_top_destinations_in_sql_and_in_code(spark, tmp_path):
     lines = ["007,1,5", "7,1,2", "7,2,3", ",1,5", '"",1,', "8,1,9"]
     (tmp_path / "2015.csv").write_text("\n".join([CSV_HEADER, *lines]))
