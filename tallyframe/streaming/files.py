@@ -15,6 +15,9 @@ _ANY_AGE = "36500d"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Spark remembers the progress of the last 100 batches, far more than run in this time.
+_WATCH_SECONDS = 5
+
 
 def follow_csv(
     spark: SparkSession, folder: str, schema: StructType | str, *, multiline: bool = True
@@ -43,6 +46,23 @@ def start(writer: DataStreamWriter, output: str, keep_running: bool) -> Streamin
     return writer.option("checkpointLocation", join_path(output, "checkpoint")).start()
 
 
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until a job ends, but stop it with an error once its watermark has made it skip rows.
+
+    Spark skips such rows silently. Here that only happens to a file that arrives out of order.
+    """
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(_WATCH_SECONDS)
+        for progress in query.recentProgress:
+            if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+                query.stop()
+                raise ValueError(
+                    f"the file of batch {progress.batchId} arrived out of order: "
+                    "it has rows for results that were already final, and these were not counted"
+                )
+
+
 @contextmanager
 def partitioned_state(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Give streams started in the block that many state partitions; by default the session's shuffle count.

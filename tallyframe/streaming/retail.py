@@ -126,7 +126,8 @@ def start_closed_days(
 
     A line is accepted if it comes 0 to ``wait_days`` days after its sale; all others are set aside. A day
     closes when an accepted line was sold more than ``wait_days`` days later. Files must arrive in order of
-    ``file_date``: no acceptable line of a closed day can then follow.
+    ``file_date``: no acceptable line of a closed day can then follow. Wait for the query with
+    :func:`tallyframe.streaming.files.run_to_end`, which fails if one does.
     """
     lines = follow_csv(spark, source, LINE_SCHEMA, multiline=multiline)
     accepted = F.datediff("file_date", retail.invoice_day()).between(0, wait_days).eqNullSafe(True)

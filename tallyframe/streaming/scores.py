@@ -7,7 +7,7 @@ from tallyframe.datasets.scores import DEFAULT_TARGET, score_cells
 from tallyframe.datasets.tables import SCHEMAS
 from tallyframe.operators.factors import cube_stats
 from tallyframe.streaming.files import data_path, follow_csv, partitioned_state, start
-from tallyframe.streaming.sinks import complete_batches, read_folders, write_batch
+from tallyframe.streaming.sinks import batch_folder, complete_batches, read_folders, write_batch
 
 LIVE_CUBE_VIEW = "live_score_cube"
 
@@ -34,14 +34,12 @@ def start_live_cube(
     file is read twice. Called again with the same ``output``, the job resumes where it stopped.
     """
 
-    def publish() -> None:
-        read_live_cube(spark, output).createOrReplaceTempView(view)
-
     def write_cube(cells: DataFrame, batch_id: int) -> None:
         write_batch(cube_stats(cells), data_path(output), batch_id)
-        publish()
+        cube = read_folders(spark, [batch_folder(data_path(output), batch_id)], _CUBE_SCHEMA)
+        cube.createOrReplaceTempView(view)
 
-    publish()
+    read_live_cube(spark, output).createOrReplaceTempView(view)
     sittings = follow_csv(spark, source, SCHEMAS["student_scores"], multiline=multiline)
     writer = score_cells(sittings, target).writeStream.outputMode("complete").foreachBatch(write_cube)
     with partitioned_state(spark, state_partitions):

@@ -12,6 +12,7 @@ from tallyframe.datasets.scores import COLUMN_NAMES, score_cells
 from tallyframe.datasets.tables import SCHEMAS
 from tallyframe.operators.factors import cube_stats
 from tallyframe.streaming import retail, scores, sinks
+from tallyframe.streaming.files import run_to_end
 from tests.helpers import assert_rows, rows_of, snapshot
 from tests.shop import deliver, july, sale, write_sales
 
@@ -35,7 +36,7 @@ def run(spark, landing, output):
 
     def run_job(start_job):
         query = start_job(spark, str(landing), str(output))
-        query.awaitTermination()
+        run_to_end(query)
         return query
 
     return run_job
@@ -210,6 +211,17 @@ def test_a_day_closes_after_a_week_and_is_then_forgotten(spark, landing, output,
     assert_rows(retail.read_set_aside_lines(spark, str(output)), refused)
 
 
+def test_a_file_for_a_closed_day_is_reported_and_changes_nothing(spark, landing, output, run):
+    write_sales(landing, [sale(1, day=1, cost=1), sale(1, day=20, cost=2)])
+    run(retail.start_closed_days)
+    write_sales(landing, [sale(1, day=1, cost=4, delivered=2)])
+    with pytest.raises(ValueError, match="out of order"):
+        run(retail.start_closed_days)
+    write_sales(landing, [sale(1, day=30, cost=8)])
+    run(retail.start_closed_days)
+    assert_rows(retail.read_closed_days(spark, str(output)), [(1, july(1), 1.0), (1, july(20), 2.0)])
+
+
 def test_state_partitions_apply_to_the_stream_alone(spark, landing, output):
     write_sales(landing, [sale(1, day=1, cost=1)])
     settings_before = spark.conf.getAll
