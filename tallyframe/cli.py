@@ -3,6 +3,7 @@
 import argparse
 import datetime
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.datasets.retail import LINE_SCHEMA
+from tallyframe.datasets.tables import register_tables
 from tallyframe.jobs import flights, ingest, models, retail, scores
 from tallyframe.plans import named_queries
 from tallyframe.session import create_session
@@ -20,12 +22,25 @@ from tallyframe.sources.text_files import read_numbered_lines
 from tallyframe.storage import require_absent
 from tallyframe.streaming import retail as retail_streams
 from tallyframe.streaming import scores as score_streams
+from tallyframe.streaming.files import run_to_end
 
 
-def _run_query(spark: SparkSession, source: str, output: str, *, name: str) -> None:
+def _run_query(
+    spark: SparkSession, source: str, output: str, *, name: str, parameters: dict | None = None
+) -> None:
     """Run a named query over a folder of Parquet tables and store its result as Parquet."""
+    query, parameters = named_queries()[name], parameters or {}
+    if not isinstance(parameters, dict) or not set(parameters) <= set(_parameters_of(query)):
+        raise ValueError(f"{name} takes a JSON object with the parameters {_parameters_of(query)}")
+    require_absent(spark, output)
+    query(spark, source, **parameters).write.parquet(output)
+
+
+def _run_sql(spark: SparkSession, source: str, output: str, *, text: str) -> None:
+    """Run your own SQL query over a folder of Parquet tables and store its result as Parquet."""
     require_absent(spark, output)
-    named_queries()[name](spark, source).write.parquet(output)
+    register_tables(spark, source)
+    spark.sql(text).write.parquet(output)
 
 
 def _total_spend(
@@ -92,6 +107,7 @@ def _json_schema(spark: SparkSession, source: str, output: str) -> None:
 
 COMMANDS: dict[str, Callable] = {
     "query": _run_query,
+    "sql": _run_sql,
     "factor-means": scores.export_factor_means,
     "score-cube": scores.export_score_cube,
     "cube-marginals": scores.export_cube_marginals,
@@ -123,6 +139,8 @@ COMMANDS: dict[str, Callable] = {
 # A command offers each of these options if its function has a keyword parameter of that name.
 OPTIONS = {
     "name": {"choices": sorted(named_queries()), "metavar": "QUERY", "help": "one of the queries below"},
+    "parameters": {"type": json.loads, "metavar": "JSON", "help": 'such as \'{"month": "2011-08"}\''},
+    "text": {"help": "a query in Spark SQL that reads the tables by their names"},
     "target": {"help": "the score column to analyse"},
     "window": {"help": "the length of a time window, such as '6 hours'"},
     "count": {"type": int, "help": "the number of places in the ranking"},
@@ -170,9 +188,16 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _parameters_of(query: Callable) -> list[str]:
+    return list(inspect.signature(query).parameters)[2:]
+
+
 def _query_list() -> str:
-    lines = [f"  {name}: {_summary(query)}" for name, query in sorted(named_queries().items())]
-    return "\n".join(["queries:", *lines])
+    lines = [
+        f"  {name}({', '.join(_parameters_of(query))}): {_summary(query)}"
+        for name, query in sorted(named_queries().items())
+    ]
+    return "\n".join(["queries, with their optional parameters:", *lines])
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -180,7 +205,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     parameters = vars(arguments).copy()
     result = COMMANDS[parameters.pop("command")](spark, **parameters)
     if isinstance(result, StreamingQuery):
-        result.awaitTermination()
+        run_to_end(result)
     elif result is not None:
         result.show(truncate=40)
 

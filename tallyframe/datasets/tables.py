@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.sources.columnar import read_parquet_with_row_ids
-from tallyframe.storage import join_path
+from tallyframe.storage import join_path, list_names
 
 # Declared schemas save the job that would read them from the files. Of the three order tables, only the
 # columns in use are listed.
@@ -43,3 +43,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, row_ids: bool =
     if row_ids:
         return read_parquet_with_row_ids(spark, table_path(data_dir, name), SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def register_tables(spark: SparkSession, data_dir: str) -> None:
+    """Make every table in the folder queryable in SQL under its own name, with all its columns."""
+    for entry in list_names(spark, data_dir):
+        name, _, extension = entry.rpartition(".")
+        if extension == "parquet" and name.isidentifier():
+            spark.read.parquet(table_path(data_dir, name)).createOrReplaceTempView(name)

@@ -1,11 +1,14 @@
 """K-means clusters of rows that have an array column ``features``."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.columns import columns
 from tallyframe.storage import checkpoint
 
 # Training normally converges within a few dozen steps; MLlib's default of 20 would often stop it early.
@@ -46,3 +49,11 @@ def assign_clusters(rows: DataFrame, model: KMeansModel) -> DataFrame:
     assigned = model.transform(rows.withColumn("_vector", array_to_vector(F.col("features"))), names)
     centres = F.array(*[F.lit(centre) for centre in model.clusterCenters()])
     return assigned.drop("_vector").withColumn("centre", F.get(centres, "cluster_id"))
+
+
+def cluster_costs(assigned: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per cluster and ``keys``: the ``row_count``, and the ``cost``, the rows' squared distances added up."""
+    squares = F.zip_with("features", "centre", lambda value, centre: (value - centre) * (value - centre))
+    squared_distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    groups = assigned.groupBy(*columns(keys), "cluster_id")
+    return groups.agg(F.count("*").alias("row_count"), F.sum(squared_distance).alias("cost"))

@@ -178,7 +178,7 @@ def _split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFram
     if large_keys.size == 0:
         return rows, None
     if not keys:
-        return rows.limit(0), rows
+        return rows.where(F.lit(False)), rows
     marked = join_tables(rows, large_keys, keys, "left", nulls_match=True, right_is_unique=True)
     is_large = F.isnotnull(GROUP_SIZE)
     return marked.where(~is_large).drop(GROUP_SIZE), marked.where(is_large).drop(GROUP_SIZE)

@@ -9,6 +9,7 @@ from tallyframe.datasets.tables import read_table
 from tallyframe.jobs.models import explain_cells
 from tallyframe.literals import literal_table
 from tallyframe.ml.additive import fit_additive_model
+from tallyframe.ml.clusters import cluster_costs
 from tallyframe.ml.features import prepare_features
 from tallyframe.ml.line_clusters import DEFAULT_CLUSTERS, DEFAULT_SEED, fit_line_clusters
 from tallyframe.operators.reshape import split_name
@@ -56,6 +57,13 @@ def retail_line_clusters(
     return model.assign(lines).select(period, "features", "cluster_id", "centre")
 
 
+def retail_cluster_costs(
+    spark: SparkSession, data_dir: str, clusters: int = DEFAULT_CLUSTERS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Each cluster's size and tightness in both periods, to see whether the model fits the later lines."""
+    return cluster_costs(retail_line_clusters(spark, data_dir, clusters, seed), ["split_name"])
+
+
 def score_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's observed mean math score beside the score that the additive model fits for it."""
     cells = score_cells(read_table(spark, data_dir, "student_scores"))

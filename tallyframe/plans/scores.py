@@ -1,5 +1,7 @@
 """How the math score depends on the five factors of ``student_scores``."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,12 +56,15 @@ def score_cube_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_CUBE_CELLS_SQL = f"FROM ({SCORE_CUBE_SQL}) WHERE grouping_id = 0"
 
 
-def score_cube_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cube row for female candidates, with population variance and all other factors rolled up."""
-    sittings = _sittings(spark, data_dir)
-    return factors.cube_row(
-        scores.scored(sittings), scores.factors_of(sittings), SCORE, {"gender": "female"}, label="All"
-    )
+def score_cube_lookup(
+    spark: SparkSession, data_dir: str, levels: Mapping[str, str | None] | None = None
+) -> DataFrame:
+    """The cube row for the given level of some factors, by default for female candidates.
+
+    All other factors are rolled up, and the variance is that of the population.
+    """
+    sittings, fixed = _sittings(spark, data_dir), {"gender": "female"} if levels is None else levels
+    return factors.cube_row(scores.scored(sittings), scores.factors_of(sittings), SCORE, fixed, label="All")
 
 
 SCORE_CUBE_LOOKUP_SQL = f"""

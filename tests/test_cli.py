@@ -4,7 +4,8 @@ import pytest
 
 from tallyframe import cli
 from tallyframe.jobs.retail import read_spend_table
-from tests.helpers import assert_rows, data_files
+from tallyframe.plans.scores import SCORED_SITTINGS
+from tests.helpers import assert_rows, data_files, sql_rows
 from tests.shop import july, sale, write_sales
 
 
@@ -31,6 +32,22 @@ def test_a_named_query_is_stored(spark, run, odd_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "totals")).first().max_flights == 2**40
 
 
+def test_a_named_query_takes_parameters(spark, run, odd_dir, tmp_path):
+    lookup = ["query", odd_dir, tmp_path / "row", "--name", "score_cube_lookup", "--parameters"]
+    with pytest.raises(ValueError, match="levels"):
+        run(*lookup, '{"gender": null}')
+    run(*lookup, '{"levels": {"gender": null}}')
+    expected = f"SELECT gender, count(score) FROM {SCORED_SITTINGS} WHERE gender IS NULL GROUP BY gender"
+    row = spark.read.parquet(str(tmp_path / "row")).first()
+    assert [(row.gender, row.n)] == sql_rows(expected, odd_dir)
+
+
+def test_own_sql_reads_the_tables_by_name(spark, run, odd_dir, tmp_path):
+    text = "SELECT department, count(*) AS n FROM professors NATURAL JOIN departments GROUP BY department"
+    run("sql", odd_dir, tmp_path / "staff", "--text", text)
+    assert_rows(spark.read.parquet(str(tmp_path / "staff")), sql_rows(text, odd_dir))
+
+
 def test_raw_files_are_loaded_and_ranked(run, tmp_path, capsys):
     (tmp_path / "2015.csv").write_text("DEST_COUNTRY_NAME,ORIGIN_COUNTRY_NAME,count\nA,B,1\nC,B,2\n")
     run("ingest-csv", tmp_path / "2015.csv", tmp_path / "load")

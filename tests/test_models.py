@@ -1,7 +1,9 @@
 """Features against MLlib's own transformers, and models against NumPy."""
 
 import datetime
+import math
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -81,8 +83,17 @@ def test_retail_clusters_are_tight_and_converged(spark, request, folder):
     assert after_one_more_step >= 0.98 * distances[train].sum()
 
 
+def test_cluster_costs_add_up_the_distances_of_both_periods(spark, odd_dir):
+    distances = defaultdict(list)
+    for split, point, cluster, centre in rows_of(models.retail_line_clusters(spark, odd_dir)):
+        distances[split, cluster].append(math.dist(point, centre) ** 2)
+    expected = [(*key, len(squares), sum(squares)) for key, squares in distances.items()]
+    assert_rows(models.retail_cluster_costs(spark, odd_dir), expected)
+
+
 def test_no_lines_give_no_clusters(spark, empty_dir):
     assert models.retail_line_clusters(spark, empty_dir).isEmpty()
+    assert models.retail_cluster_costs(spark, empty_dir).isEmpty()
 
 
 def test_saved_centres_apply_to_new_rows(table, tmp_path):
