@@ -1,7 +1,5 @@
 """Storing tables for their readers: archives, folders, buckets and shards."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

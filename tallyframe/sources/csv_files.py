@@ -28,6 +28,9 @@ _DIALECT = {
 
 _WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+# How Python, C and many databases spell these numbers. ``NaN`` and ``Infinity`` are always understood too.
+_SPECIAL_NUMBERS = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+
 # Spark reads both kinds of empty field as null unless the null text is something else. This one is made of
 # Unicode noncharacters, which are reserved for such use, and is never written to a file.
 _UNUSED_NULL_TEXT = chr(0xFDD0) + chr(0xFDD1)
@@ -54,7 +57,7 @@ def choose_multiline(spark: SparkSession, path: str, multiline: bool | None = No
 
 def plain_read_options(multiline: bool) -> dict[str, str]:
     """Options for files without a header in which every empty field, quoted or not, is null."""
-    return {**_DIALECT, "mode": "FAILFAST", "multiLine": str(multiline).lower()}
+    return {**_DIALECT, **_SPECIAL_NUMBERS, "mode": "FAILFAST", "multiLine": str(multiline).lower()}
 
 
 def read_options(multiline: bool) -> dict[str, str]:

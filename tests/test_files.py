@@ -33,6 +33,12 @@ def test_all_retail_types_survive_csv(spark, odd_dir, tmp_path):
     assert_rows(csv_files.read_csv(spark, f"{tmp_path}/lines/*.csv", lines.schema), lines)
 
 
+def test_special_numbers_are_read_as_spark_and_as_python_write_them(spark, tmp_path):
+    texts = ["NaN", "Infinity", "-Infinity", "nan", "inf", "-inf"]
+    (tmp_path / "rows.csv").write_text("\n".join(["price", *texts]))
+    assert_rows(csv_files.read_csv(spark, str(tmp_path), "price double"), [(float(text),) for text in texts])
+
+
 def test_a_value_of_the_wrong_type_fails_the_read(spark, tmp_path):
     (tmp_path / "rows.csv").write_text("price\n1.5\nfree\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
