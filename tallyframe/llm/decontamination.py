@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.words import alphanumeric_words
+from tallyframe.llm.words import alphanumeric_words, count_alphanumeric_words
 from tallyframe.operators.sizing import measure
 
 WINDOW_WORDS = 10
@@ -18,8 +18,6 @@ WINDOW_WORDS = 10
 BROADCAST_BYTES = 128 * 2**20
 
 _DOCUMENT = ["doc_id", "text_hash"]
-# Finds as many words in any text as ``alphanumeric_words`` does, without lower-casing it first.
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def find_overlaps(
@@ -70,7 +68,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> Da
     )
     lengths = docs.select(
         F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document"),
-        F.zeroifnull(F.regexp_count("text", F.lit(_WORD_IN_ANY_CASE))).cast("bigint").alias("n_words"),
+        count_alphanumeric_words(F.col("text")).alias("n_words"),
     )
     return lengths.join(hits, "document", "left").select(
         "document.doc_id",
@@ -100,8 +98,8 @@ def _gram_words(guarantee: int) -> int:
 
 def _gram_hashes(words: Column, width: int) -> Column:
     """The hash of every ``width`` consecutive words; null if there are fewer."""
-    firsts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.size(words) - width + 1))
-    return F.transform(firsts, lambda first: F.xxhash64(F.array_join(F.slice(words, first, width), " ")))
+    firsts = F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width))
+    return F.transform(firsts, lambda first: F.xxhash64(*(F.get(words, first + step) for step in range(width))))
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:

@@ -1,32 +1,63 @@
 """Each corpus operator applied to the whole tables of a data folder, with digests in place of bulky outputs."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.decontamination import contamination_report
+from tallyframe.llm.jaccard import jaccard_components
 from tallyframe.llm.licenses import scan_licenses
 from tallyframe.llm.neighbours import nearest_neighbours
 from tallyframe.llm.packing import pack_documents
+from tallyframe.llm.quality import score_quality, train_quality_model
+from tallyframe.llm.substrings import remove_repeats
 from tallyframe.llm.tables import read_corpus_table
 from tallyframe.llm.token_files import read_token_files, write_token_files
-from tallyframe.llm.words import ALPHANUMERIC
+from tallyframe.llm.tokens import default_tokenizer
+from tallyframe.llm.toxicity import score_toxicity, train_toxicity_model
+from tallyframe.llm.urls import ALLOW, BLOCK, filter_urls
+from tallyframe.llm.words import ALPHANUMERIC, BLANK_SEPARATED
 from tallyframe.storage import scratch_path
 
+URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
+
 _LOWERED_SQL = "translate(coalesce({}, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _ALPHANUMERIC_WORDS_SQL = f"regexp_extract_all({_LOWERED_SQL.format('text')}, '{ALPHANUMERIC}')"
 
 
-def default_tokenizer() -> str:
-    """The byte-level vocabulary in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
-
 def _listed(values: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(values.cast("array<string>"))), ",")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, where documents link from a Jaccard similarity of 0.85 on 4-word shingles."""
+    return jaccard_components(read_corpus_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+
+
+NEAR_DUPLICATE_COMPONENTS_SQL = f"""
+WITH RECURSIVE docs AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED_SQL.format("text")}, '{BLANK_SEPARATED}') AS words FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[first:first + 3], ' ')
+                                    FOR first IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    FROM docs WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), sized AS (
+    SELECT * FROM shingles JOIN sizes USING (doc_id)
+), links AS MATERIALIZED (
+    SELECT a.doc_id AS one, b.doc_id AS other
+    FROM sized AS a JOIN sized AS b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 85 * (a.n_shingles + b.n_shingles - count(*))
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM docs
+    UNION
+    SELECT doc_id, links.other FROM reached JOIN links ON reached.other = links.one
+)
+SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how often and where the base licence phrases occur, all licence labels and a score."""
     return scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
@@ -41,6 +72,12 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score from the co-trained classifier, and whether to keep it."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return score_quality(docs, train_quality_model(docs, labels))
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 50, the five others with the largest cosine."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -98,3 +135,45 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(
        hits.doc IS NOT NULL AS contaminated
 FROM docs LEFT JOIN hits ON docs.doc = hits.doc
 """
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict. The labels of the ``held_out`` third are not learned from."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scores = score_toxicity(docs, train_toxicity_model(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= 0.7).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host, path and verdict: that of the longest fitting rule, or else of the language models."""
+    return filter_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many words lie in 13-word windows of earlier documents, and a digest of the rest."""
+    cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents"), window=13)
+    kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+REPEATED_PASSAGES_SQL = f"""
+WITH docs AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{BLANK_SEPARATED}') AS words FROM documents
+), windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 11)) AS first,
+           unnest([array_to_string(words[place:place + 12], ' ') FOR place IN range(1, len(words) - 11)]) AS phrase
+    FROM docs
+), repeated AS (
+    SELECT doc_id, first FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY phrase)
+), kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept_words
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place FROM docs)
+    ANTI JOIN (SELECT doc_id, unnest(range(first, first + 13)) AS place FROM repeated) USING (doc_id, place)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(kept_words, '')) AS kept_sha256
+FROM docs LEFT JOIN kept USING (doc_id)
+"""

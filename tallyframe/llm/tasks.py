@@ -74,7 +74,8 @@ def text_function(spark: SparkSession, function: Callable[..., pa.Array], result
         return pa.concat_arrays([function(*piece) for piece in pieces])
 
     _ship_library(spark)
-    return F.arrow_udf(in_chunks, result, F.ArrowUDFType.SCALAR)
+    # The mark keeps the optimizer from copying the costly call into a filter on its result.
+    return F.arrow_udf(in_chunks, result).asNondeterministic()
 
 
 def chunks(batches: Iterable[pa.RecordBatch], by: str = "text") -> Batches:

@@ -19,6 +19,10 @@ BLANK_SEPARATED = r"[^\x20\x09-\x0D]+"
 # Runs of small ASCII letters, digits and non-ASCII characters; meant for lower-cased text.
 ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# The same runs in text of any case. Java matches listed characters three times as fast as ranges.
+_ASCII_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_ALPHANUMERIC_IN_ANY_CASE = f"[^{_ASCII_SEPARATORS}]+"
+
 _BASE = 0x9E3779B97F4A7C13
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
@@ -33,7 +37,12 @@ def lower_ascii(text: Column) -> Column:
 
 def alphanumeric_words(text: Column) -> Column:
     """The lower-cased words of ``text`` without ASCII punctuation. Null has no words."""
-    return F.regexp_extract_all(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(ALPHANUMERIC), 0)
+    return F.regexp_extract_all(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(_ALPHANUMERIC_IN_ANY_CASE), 0)
+
+
+def count_alphanumeric_words(text: Column) -> Column:
+    """The number of ``alphanumeric_words``, found without lower-casing the text."""
+    return F.zeroifnull(F.regexp_count(text, F.lit(_ALPHANUMERIC_IN_ANY_CASE))).cast("bigint")
 
 
 class Words(NamedTuple):
