@@ -36,7 +36,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.where(widths > 0, words.counts - widths + 1, 0)
     starts = ranges(words.bounds[:-1], counts)
     stops = starts + np.repeat(widths, counts)
-    shortness = np.maximum(_LONGEST - (words.stops[stops - 1] - words.starts[starts]), 0).astype(np.uint64)
+    bytes_before = bounds_of(words.stops - words.starts)
+    shortness = np.maximum(_LONGEST - (bytes_before[stops] - bytes_before[starts]), 0).astype(np.uint64)
     shingles = (shortness << _HASH_BITS) | (SpanHasher(words.hashes)(starts, stops) >> (64 - _HASH_BITS))
     return distinct_per_row(shingles, bounds_of(counts))
 
