@@ -11,18 +11,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyframe.datasets.retail import LINE_SCHEMA
+from tallyframe.datasets.retail import LINE_SCHEMA, read_line_files
 from tallyframe.datasets.tables import register_tables
 from tallyframe.jobs import flights, ingest, models, retail, scores
 from tallyframe.plans import named_queries
 from tallyframe.session import create_session
 from tallyframe.sources.columnar import compact_files
-from tallyframe.sources.csv_files import read_csv, write_report
+from tallyframe.sources.csv_files import write_report
 from tallyframe.sources.text_files import read_numbered_lines
 from tallyframe.storage import require_absent
 from tallyframe.streaming import retail as retail_streams
 from tallyframe.streaming import scores as score_streams
-from tallyframe.streaming.files import run_to_end
+from tallyframe.streaming.archive import start_archive_by_header
 
 
 def _run_query(
@@ -43,29 +43,32 @@ def _run_sql(spark: SparkSession, source: str, output: str, *, text: str) -> Non
     spark.sql(text).write.parquet(output)
 
 
-def _total_spend(
-    spark: SparkSession, source: str, output: str, *, window: str = "1 day", multiline: bool | None = None
-) -> None:
+def _total_spend(spark: SparkSession, source: str, output: str, *, window: str = "1 day") -> None:
     """Total each customer's spend per time window from the shop's CSV files, as Parquet."""
-    retail.total_spend(spark, source, window=window, multiline=multiline).write.parquet(output)
+    retail.total_spend(spark, source, window=window).write.parquet(output)
 
 
 def _archive(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    *,
-    rows_per_file: int = retail.DEFAULT_ROWS_PER_FILE,
-    multiline: bool | None = None,
+    spark: SparkSession, source: str, output: str, *, rows_per_file: int = retail.DEFAULT_ROWS_PER_FILE
 ) -> None:
     """Archive the shop's CSV files as compressed Parquet files of bounded size."""
-    lines = read_csv(spark, source, LINE_SCHEMA, multiline=multiline)
+    lines = read_line_files(spark, source)
     retail.archive_lines(lines, output, rows_per_file=rows_per_file)
 
 
-def _monthly_folders(spark: SparkSession, source: str, output: str, *, multiline: bool | None = None) -> None:
+def _monthly_folders(spark: SparkSession, source: str, output: str) -> None:
     """Store the shop's CSV files as Parquet, in one folder per month of sale."""
-    retail.write_monthly_folders(read_csv(spark, source, LINE_SCHEMA, multiline=multiline), output)
+    retail.write_monthly_folders(read_line_files(spark, source), output)
+
+
+def _unique_lines(spark: SparkSession, source: str, output: str) -> None:
+    """Store each line of the shop's CSV files once, with the number of its copies, as Parquet."""
+    retail.load_unique_lines(read_line_files(spark, source), output)
+
+
+def _best_sellers(spark: SparkSession, source: str, output: str, *, count: int = 10) -> None:
+    """Store each day's best-selling products from the shop's CSV files as Parquet."""
+    retail.publish_best_sellers(read_line_files(spark, source), output, count=count)
 
 
 def _build_spend_table(spark: SparkSession, source: str, output: str) -> None:
@@ -81,11 +84,9 @@ def _backfill_spend_table(
     retail.backfill_spend_table(lines, output, first_missed=first_missed, last_missed=last_missed)
 
 
-def _top_destinations(
-    spark: SparkSession, source: str, output: str, *, count: int = 5, multiline: bool | None = None
-) -> None:
+def _top_destinations(spark: SparkSession, source: str, output: str, *, count: int = 5) -> None:
     """Write the destinations with the most flights in CSV summaries as a CSV report."""
-    ranking = flights.report_top_destinations(spark, source, count=count, multiline=multiline)
+    ranking = flights.report_top_destinations(spark, source, count=count)
     write_report(ranking, output, ["place"])
 
 
@@ -122,6 +123,8 @@ COMMANDS: dict[str, Callable] = {
     "total-spend": _total_spend,
     "archive": _archive,
     "monthly-folders": _monthly_folders,
+    "unique-lines": _unique_lines,
+    "best-sellers": _best_sellers,
     "build-spend-table": _build_spend_table,
     "backfill-spend-table": _backfill_spend_table,
     "top-destinations": _top_destinations,
@@ -130,6 +133,7 @@ COMMANDS: dict[str, Callable] = {
     "json-schema": _json_schema,
     "compact": compact_files,
     "stream-archive": retail_streams.start_archive,
+    "stream-by-header": start_archive_by_header,
     "stream-live-spend": retail_streams.start_live_spend,
     "stream-spend-upsert": retail_streams.start_spend_upsert,
     "stream-closed-days": retail_streams.start_closed_days,
@@ -153,12 +157,8 @@ OPTIONS = {
     "cutoff": {"type": datetime.datetime.fromisoformat, "help": "the end of the training period"},
     "first_missed": {"type": datetime.date.fromisoformat, "help": "the first missed file date, YYYY-MM-DD"},
     "last_missed": {"type": datetime.date.fromisoformat, "help": "the last missed file date, YYYY-MM-DD"},
-    "state_partitions": {"type": int, "help": "the number of state partitions, fixed at the first start"},
+    "customer_buckets": {"type": int, "help": "the partitions of each week, fixed at the first start"},
     "keep_running": {"action": "store_true", "help": "wait for further files instead of ending"},
-    "multiline": {
-        "action": argparse.BooleanOptionalAction,
-        "help": "allow line breaks in quoted CSV fields, at one task per file; batch jobs find out if unset",
-    },
 }
 
 
@@ -205,7 +205,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     parameters = vars(arguments).copy()
     result = COMMANDS[parameters.pop("command")](spark, **parameters)
     if isinstance(result, StreamingQuery):
-        run_to_end(result)
+        result.awaitTermination()
     elif result is not None:
         result.show(truncate=40)
 

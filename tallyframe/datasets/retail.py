@@ -4,13 +4,15 @@ Times are wall-clock times without a zone. A null ``customer_id`` counts as one
 """
 
 import datetime
+import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.datasets.tables import SCHEMAS
 from tallyframe.functions.numbers import finite
 from tallyframe.operators.ranking import top_rows
+from tallyframe.sources.csv_files import read_csv_by_title
 
 LINE_SCHEMA = SCHEMAS["retail_lines"]
 DAILY_SPEND_SCHEMA = "customer_id bigint, invoice_day date, total_cost double"
@@ -20,6 +22,11 @@ CUSTOMER_DAY = ("customer_id", "invoice_day")
 TRAINING_CUTOFF = datetime.datetime(2011, 7, 1)
 
 
+def read_line_files(spark: SparkSession, path: str, schema: str = LINE_SCHEMA) -> DataFrame:
+    """The shop's CSV files, each matched by its own header. ``InvoiceNo`` stands for ``invoice_no``."""
+    return read_csv_by_title(spark, path, schema, lambda title: re.sub("[_ ]", "", title.lower()))
+
+
 def line_cost() -> Column:
     """Price times quantity: negative for returns, and null if either is null, NaN or infinite."""
     return finite(F.col("unit_price")) * F.col("quantity")
@@ -56,3 +63,31 @@ def top_customer_days(spend: DataFrame, count: int = 5) -> DataFrame:
     """The largest rows of a daily spend table. Ties go to the earlier day, then the lower customer id."""
     order = [F.desc_nulls_last("total_cost"), F.asc("invoice_day"), F.asc_nulls_last("customer_id")]
     return top_rows(spend, order, count)
+
+
+def unique_lines(lines: DataFrame) -> DataFrame:
+    """Each line once, with the first ``file_date`` that brought it and the number of its further copies.
+
+    Lines are the same if all their other columns are. ``same_day_copies`` came with that first date, and
+    ``later_copies`` after it.
+    """
+    line = lines.drop("file_date").columns
+    deliveries = lines.groupBy(*line, "file_date").agg(F.count("*").alias("copies"))
+    on_first_day = F.min_by("copies", "file_date")
+    return deliveries.groupBy(*line).agg(
+        F.min("file_date").alias("file_date"),
+        (on_first_day - 1).alias("same_day_copies"),
+        (F.sum("copies") - on_first_day).alias("later_copies"),
+    )
+
+
+def best_sellers(lines: DataFrame, count: int = 10) -> DataFrame:
+    """For each day of sale, the ``count`` products with the most units net of returns; ties by code."""
+    units = (
+        lines.dropna(subset=["invoice_date", "stock_code", "quantity"])
+        .groupBy(invoice_day().alias("invoice_day"), "stock_code")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    place = F.row_number().over(Window.partitionBy("invoice_day").orderBy(F.desc("units"), "stock_code"))
+    # Spark applies the limit in every task before it gathers a day.
+    return units.select("invoice_day", place.alias("place"), "stock_code", "units").where(F.col("place") <= count)

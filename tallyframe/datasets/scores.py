@@ -25,16 +25,14 @@ DEFAULT_TARGET = "math_score"
 SCORE = "score"
 
 
-def read_score_files(spark: SparkSession, path: str, *, multiline: bool | None = None) -> DataFrame:
+def read_score_files(spark: SparkSession, path: str) -> DataFrame:
     """Score files with columns named by their header. Unknown titles are kept as they are."""
-    return read_csv(spark, path, multiline=multiline).withColumnsRenamed(COLUMN_NAMES)
+    return read_csv(spark, path).withColumnsRenamed(COLUMN_NAMES)
 
 
-def read_score_files_by_position(
-    spark: SparkSession, path: str, *, multiline: bool | None = None
-) -> DataFrame:
+def read_score_files_by_position(spark: SparkSession, path: str) -> DataFrame:
     """Score files with the eight usual columns in the usual order, whatever their header says."""
-    return read_csv(spark, path, SCHEMAS["student_scores"], multiline=multiline)
+    return read_csv(spark, path, SCHEMAS["student_scores"])
 
 
 def factors_of(sittings: DataFrame) -> list[str]:

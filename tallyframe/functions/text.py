@@ -26,10 +26,16 @@ def csv_fields(line: Column, count: int) -> Column:
 
 
 def is_csv_record(line: Column) -> Column:
-    """Whether a line is any number of well-formed CSV fields, so that none goes on in the next line."""
+    """Whether a text is any number of well-formed CSV fields."""
     return ~line.contains('"') | line.rlike(rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z")
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the last field of a CSV line opens a quote that it does not close, and so goes on in the next."""
+    quoted_text = r'"(?:[^"]++|"")*+'
+    return line.contains('"') & line.rlike(rf'\A(?:(?:{quoted_text}"|(?!"))[^,]*+,)*+{quoted_text}\z')
+
+
 def csv_value(field: Column) -> Column:
     """The text of a raw CSV field without its quoting; null if it is empty."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -20,10 +20,10 @@ from tallyframe.sources.csv_files import infer_csv
 DEFAULT_VIEW = "flight_summaries"
 
 
-def read_csv_summaries(spark: SparkSession, source: str, *, multiline: bool | None = None) -> DataFrame:
+def read_csv_summaries(spark: SparkSession, source: str) -> DataFrame:
     """CSV summaries with a header. Types are found from the data, but names always stay text."""
     names = {FILE_FIELDS[name]: StringType() for name in (DEST, ORIGIN)}
-    return _as_routes(infer_csv(spark, source, names, multiline=multiline))
+    return _as_routes(infer_csv(spark, source, names))
 
 
 def read_json_summaries(spark: SparkSession, source: str, *, infer: bool = False) -> DataFrame:
@@ -33,15 +33,10 @@ def read_json_summaries(spark: SparkSession, source: str, *, infer: bool = False
 
 
 def report_top_destinations(
-    spark: SparkSession,
-    source: str,
-    *,
-    count: int = 5,
-    view: str = DEFAULT_VIEW,
-    multiline: bool | None = None,
+    spark: SparkSession, source: str, *, count: int = 5, view: str = DEFAULT_VIEW
 ) -> DataFrame:
     """Rank the destinations in CSV summaries by their flights, and keep the data queryable as a view."""
-    read_csv_summaries(spark, source, multiline=multiline).createOrReplaceTempView(view)
+    read_csv_summaries(spark, source).createOrReplaceTempView(view)
     return rank_destinations_in_sql(spark, view, count)
 
 

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.datasets.retail import LINE_SCHEMA, TRAINING_CUTOFF
+from tallyframe.datasets.retail import TRAINING_CUTOFF, read_line_files
 from tallyframe.datasets.scores import DEFAULT_TARGET, read_score_files, score_cells
 from tallyframe.literals import literal_table
 from tallyframe.ml.additive import fit_additive_model
@@ -14,7 +14,7 @@ from tallyframe.ml.line_clusters import DEFAULT_CLUSTERS, DEFAULT_SEED, LineClus
 from tallyframe.operators import moments
 from tallyframe.operators.factors import LEVEL_KEYS
 from tallyframe.operators.reshape import TEST, TRAIN
-from tallyframe.sources.csv_files import read_csv, write_report
+from tallyframe.sources.csv_files import write_report
 from tallyframe.storage import join_path, materialize, require_absent
 
 # Folders that the jobs make under their output path.
@@ -25,19 +25,14 @@ FITTED_FOLDER = "fitted"
 
 
 def export_features(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    *,
-    cutoff: datetime.datetime = TRAINING_CUTOFF,
-    multiline: bool | None = None,
+    spark: SparkSession, source: str, output: str, *, cutoff: datetime.datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Write the shop's lines with their features as a training and a test set, and the fitted encoding.
 
     Returns the size of each set. ``WeekdayEncoding.load`` reads the encoding for use on new lines.
     """
     require_absent(spark, output)
-    prepared = prepare_features(read_csv(spark, source, LINE_SCHEMA, multiline=multiline), cutoff)
+    prepared = prepare_features(read_line_files(spark, source), cutoff)
     prepared.encoding.save(spark, join_path(output, ENCODING_FOLDER))
     prepared.lines.write.parquet(join_path(output, FEATURES_FOLDER), partitionBy="split_name")
     sizes = [(TRAIN, prepared.train_size), (TEST, prepared.test_size)]
@@ -52,26 +47,23 @@ def learn_line_clusters(
     cutoff: datetime.datetime = TRAINING_CUTOFF,
     clusters: int = DEFAULT_CLUSTERS,
     seed: int = DEFAULT_SEED,
-    multiline: bool | None = None,
 ) -> None:
     """Learn clusters from the shop's lines before the cutoff, and save them with their weekday encoding."""
     require_absent(spark, output)
-    lines = read_csv(spark, source, LINE_SCHEMA, multiline=multiline)
+    lines = read_line_files(spark, source)
     model = fit_line_clusters(lines, cutoff, clusters, seed)
     if model is None:
         raise ValueError(f"no lines before {cutoff} to learn from: {source}")
     model.save(spark, output)
 
 
-def assign_line_clusters(
-    spark: SparkSession, source: str, output: str, *, model: str, multiline: bool | None = None
-) -> DataFrame:
+def assign_line_clusters(spark: SparkSession, source: str, output: str, *, model: str) -> DataFrame:
     """Write the shop's lines as Parquet, each with its features and its cluster under a saved model.
 
     Returns the number of lines in each cluster. Lines that the model cannot place are left out.
     """
     require_absent(spark, output)
-    lines = read_csv(spark, source, LINE_SCHEMA, multiline=multiline)
+    lines = read_line_files(spark, source)
     assigned = LineClusters.load(spark, model).assign(lines).drop("centre")
     assigned.write.parquet(output)
     stored = spark.read.schema(assigned.schema).parquet(output)
@@ -79,16 +71,11 @@ def assign_line_clusters(
 
 
 def export_factor_model(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    *,
-    target: str = DEFAULT_TARGET,
-    multiline: bool | None = None,
+    spark: SparkSession, source: str, output: str, *, target: str = DEFAULT_TARGET
 ) -> None:
     """Fit the additive model to score files, and write its effects and each cell's fit as CSV reports."""
     require_absent(spark, output)
-    cells = score_cells(read_score_files(spark, source, multiline=multiline), target)
+    cells = score_cells(read_score_files(spark, source), target)
     fitted = explain_cells(cells, join_path(output, EFFECTS_FOLDER))
     write_report(fitted, join_path(output, FITTED_FOLDER), moments.keys_of(cells))
 

@@ -11,18 +11,15 @@ from tallyframe.functions.dates import month_label
 from tallyframe.literals import literal_table
 from tallyframe.sources.catalog import create_table
 from tallyframe.sources.columnar import replace_partitions, write_partitioned
-from tallyframe.sources.csv_files import read_csv
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_ROWS_PER_FILE = 5_000_000
 
 
-def total_spend(
-    spark: SparkSession, source: str, *, window: str = "1 day", multiline: bool | None = None
-) -> DataFrame:
+def total_spend(spark: SparkSession, source: str, *, window: str = "1 day") -> DataFrame:
     """Read a folder of the shop's CSV files and total what each customer spent in each time window."""
-    return retail.spend_per_window(read_csv(spark, source, retail.LINE_SCHEMA, multiline=multiline), window)
+    return retail.spend_per_window(retail.read_line_files(spark, source), window)
 
 
 def load_with_audit(lines: DataFrame, table: str) -> DataFrame:
@@ -46,6 +43,21 @@ def load_with_audit(lines: DataFrame, table: str) -> DataFrame:
     return literal_table(lines.sparkSession, [[counts[name] for name in counters]], schema)
 
 
+def load_unique_lines(lines: DataFrame, output: str) -> DataFrame:
+    """Write each distinct line once, with the counts of its removed copies, and return the table."""
+    return _stored(retail.unique_lines(lines), output)
+
+
+def publish_best_sellers(lines: DataFrame, output: str, *, count: int = 10) -> DataFrame:
+    """Write every day's best-selling products, and return the table."""
+    return _stored(retail.best_sellers(lines, count), output)
+
+
+def _stored(rows: DataFrame, output: str) -> DataFrame:
+    rows.write.parquet(output)
+    return rows.sparkSession.read.schema(rows.schema).parquet(output)
+
+
 def archive_lines(lines: DataFrame, output: str, *, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> DataFrame:
     """Write the lines as gzip-compressed Parquet files of bounded size, and return the archive."""
     if rows_per_file < 1:

@@ -1,8 +1,7 @@
 """Jobs that turn CSV files of exam scores into CSV reports.
 
-``target`` names the score to analyse. For ``multiline`` see :mod:`tallyframe.sources.csv_files`. Unless it
-says otherwise, a job fails before writing anything if its output exists, and returns the rows that it wrote,
-read back from the files.
+``target`` names the score to analyse. Unless it says otherwise, a job fails before writing anything if its
+output exists, and returns the rows that it wrote, read back from the files.
 """
 
 import logging
@@ -16,7 +15,7 @@ from tallyframe.operators import factors
 from tallyframe.operators.factors import GROUPING_ID, LEVEL_KEYS
 from tallyframe.operators.moments import POPULATION, merge_moments
 from tallyframe.operators.profile import reconcile
-from tallyframe.sources.csv_files import read_csv, write_report, write_report_per_key
+from tallyframe.sources.csv_files import read_own_csv, write_report, write_report_per_key
 from tallyframe.storage import checkpoint, join_path, materialize, require_absent
 
 logger = logging.getLogger(__name__)
@@ -32,98 +31,63 @@ LOOKED_UP_FOLDER = "level_stats_looked_up"
 
 
 def export_factor_means(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    *,
-    target: str = DEFAULT_TARGET,
-    multiline: bool | None = None,
+    spark: SparkSession, source: str, output: str, *, target: str = DEFAULT_TARGET
 ) -> DataFrame:
     """Write the mean score for each level of each factor, with one folder and file per factor."""
     require_absent(spark, output)
-    sittings = scores.read_score_files(spark, source, multiline=multiline)
+    sittings = scores.read_score_files(spark, source)
     return _publish_means(factors.level_stats(scores.score_cells(sittings, target)), output)
 
 
 def export_score_cube(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    *,
-    target: str = DEFAULT_TARGET,
-    multiline: bool | None = None,
+    spark: SparkSession, source: str, output: str, *, target: str = DEFAULT_TARGET
 ) -> DataFrame:
     """Write the cube of count, mean and sample variance, with all subtotals, as one sorted file."""
     require_absent(spark, output)
-    sittings = scores.read_score_files_by_position(spark, source, multiline=multiline)
+    sittings = scores.read_score_files_by_position(spark, source)
     return _publish_cube(factors.cube_stats(scores.score_cells(sittings, target)), output)
 
 
 def export_cube_marginals(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    *,
-    target: str = DEFAULT_TARGET,
-    multiline: bool | None = None,
+    spark: SparkSession, source: str, output: str, *, target: str = DEFAULT_TARGET
 ) -> DataFrame:
     """Save the cube, then write its single-factor means with one folder and file per factor."""
     cube_path, means_path = join_path(output, CUBE_FOLDER), join_path(output, MEANS_FOLDER)
     require_absent(spark, cube_path, means_path)
-    saved_cube = export_score_cube(spark, source, cube_path, target=target, multiline=multiline)
+    saved_cube = export_score_cube(spark, source, cube_path, target=target)
     return _publish_means(factors.cube_marginals(saved_cube), means_path)
 
 
 def export_mean_of_cell_means(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    *,
-    target: str = DEFAULT_TARGET,
-    multiline: bool | None = None,
+    spark: SparkSession, source: str, output: str, *, target: str = DEFAULT_TARGET
 ) -> DataFrame:
     """Save the cube, then write each level's unweighted mean of cell means from the saved file alone."""
     cube_path, means_path = join_path(output, CUBE_FOLDER), join_path(output, MEANS_FOLDER)
     require_absent(spark, cube_path, means_path)
-    sittings = scores.read_score_files(spark, source, multiline=multiline)
+    sittings = scores.read_score_files(spark, source)
     cube = factors.cube_stats(scores.score_cells(sittings, target), label="all")
     saved_cube = _publish_cube(cube, cube_path)
     return _publish_means(factors.mean_of_cell_means(saved_cube), means_path)
 
 
 def export_cell_stats(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    *,
-    target: str = DEFAULT_TARGET,
-    multiline: bool | None = None,
+    spark: SparkSession, source: str, output: str, *, target: str = DEFAULT_TARGET
 ) -> DataFrame:
     """Write mean, exact median and population variance per cell as one sorted file, replacing the last."""
-    sittings = scores.read_score_files(spark, source, multiline=multiline)
+    sittings = scores.read_score_files(spark, source)
     return _publish_cell_stats(scores.score_histogram(sittings, target), output)
 
 
 def export_level_stats(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    *,
-    target: str = DEFAULT_TARGET,
-    multiline: bool | None = None,
+    spark: SparkSession, source: str, output: str, *, target: str = DEFAULT_TARGET
 ) -> DataFrame:
     """Write mean and population variance for every level of every factor as one file, replacing the last."""
-    sittings = scores.read_score_files(spark, source, multiline=multiline)
+    sittings = scores.read_score_files(spark, source)
     return publish_level_stats(factors.level_stats(scores.score_cells(sittings, target)), output)
 
 
 def write_score_report(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    *,
-    target: str = DEFAULT_TARGET,
-    multiline: bool | None = None,
+    spark: SparkSession, source: str, output: str, *, target: str = DEFAULT_TARGET
 ) -> DataFrame:
     """Profile the scores, write cell and level statistics, and cross-check the latter against the cube.
 
@@ -131,7 +95,7 @@ def write_score_report(
     counts are equal if they agree.
     """
     # The report reads the sittings three times. As Parquet they are a fraction of the size and parsed once.
-    sittings = materialize(scores.read_score_files(spark, source, multiline=multiline), "sittings")
+    sittings = materialize(scores.read_score_files(spark, source), "sittings")
     factor_names = scores.factors_of(sittings)
     histogram = checkpoint(scores.score_histogram(sittings, target))
 
@@ -175,4 +139,4 @@ def _replace(report: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
 
 def _read_back(report: DataFrame, path: str) -> DataFrame:
     logger.info("wrote %s", path)
-    return read_csv(report.sparkSession, path, report.schema, multiline=True)
+    return read_own_csv(report.sparkSession, path, report.schema)

@@ -18,11 +18,14 @@ from tallyframe.operators.joins import join_tables
 from tallyframe.operators.reshape import stack_tables
 from tallyframe.sources import catalog
 from tallyframe.sources.catalog import ViewKind
-from tallyframe.sources.csv_files import plain_read_options
+from tallyframe.sources.csv_files import read_own_csv
 from tallyframe.storage import absolute_path, checkpoint, scratch_path, unique_name
 
 logger = logging.getLogger(__name__)
 
+# The partition column of a table that is stored by destination.
+DEST_KEY = "dest_country_key"
+
 TOTALS_SCHEMA = "row_count bigint, total_flights bigint"
 
 TOTALS = "count(*) AS row_count, sum(flight_count)::BIGINT AS total_flights"
@@ -47,9 +50,25 @@ def load_delivery(table: str, history: DataFrame, delivery: DataFrame) -> DataFr
     return delivery.sparkSession.table(table)
 
 
+def store_by_destination(flights: DataFrame, table: str) -> None:
+    """Create a table with one partition per destination. Null and empty destinations are stored as null.
+
+    Not every name can name a folder, so the name stays in the data and ``DEST_KEY`` holds its folder key.
+    """
+    keyed = flights.withColumns({DEST: empty_as_null(F.col(DEST)), DEST_KEY: catalog.folder_key(F.col(DEST))})
+    catalog.create_table(keyed, table, partition_by=[DEST_KEY])
+
+
+def read_arrivals(spark: SparkSession, table: str, country: str | None) -> DataFrame:
+    """One country's rows of such a table. No file of another partition is opened."""
+    is_wanted = F.col(DEST_KEY).eqNullSafe(catalog.folder_key(F.lit(country).cast("string")))
+    return spark.table(table).where(is_wanted).drop(DEST_KEY)
+
+
 def add_arrivals(table: str, country: str, arrivals: DataFrame) -> DataFrame:
     """Append rows without a destination column to one country's partition, and total the table by route."""
-    catalog.append_rows(arrivals, table, partition={DEST: country})
+    named = arrivals.withColumn(DEST, empty_as_null(F.lit(country)))
+    catalog.append_rows(named, table, partition={DEST_KEY: catalog.folder_key(F.lit(country))})
     return totals_by(arrivals.sparkSession.table(table), DEST, ORIGIN)
 
 
@@ -58,10 +77,10 @@ def register_new_folders(spark: SparkSession, table: str) -> DataFrame:
     return _partition_sizes(spark, table, catalog.recover_partitions(spark, table))
 
 
-def _partition_sizes(spark: SparkSession, table: str, partitions: DataFrame) -> DataFrame:
-    """A listing of a flight table's partitions, with the rows and flights stored in each."""
+def _partition_sizes(spark: SparkSession, table: str, partitions: DataFrame, *details: str) -> DataFrame:
+    """A listing of a flight table's partitions, with the ``details``, rows and flights stored in each."""
     keys = catalog.partition_columns(spark, table)
-    stored = totals_by(spark.table(table), *keys)
+    stored = totals_by(spark.table(table), *keys, *details)
     return join_tables(partitions, stored, keys, nulls_match=True, right_is_unique=True)
 
 
@@ -71,8 +90,8 @@ def flights_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     Null and empty destinations share one partition, shown as null.
     """
     table = f"{catalog.create_scratch_database(spark, 'partitioned')}.flights"
-    catalog.create_table(read_table(spark, data_dir, "flight_routes"), table, partition_by=[DEST])
-    return _partition_sizes(spark, table, catalog.list_partitions(spark, table))
+    store_by_destination(read_table(spark, data_dir, "flight_routes"), table)
+    return _partition_sizes(spark, table, catalog.list_partitions(spark, table), DEST).drop(DEST_KEY)
 
 
 FLIGHTS_PARTITIONED_TABLE_SQL = f"""
@@ -80,11 +99,9 @@ FLIGHTS_PARTITIONED_TABLE_SQL = f"""
 """
 
 
-def origins_in_csv_folder(
-    spark: SparkSession, folder: str, table: str, *, multiline: bool | None = None
-) -> DataFrame:
+def origins_in_csv_folder(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Declare an external table over headerless route files, and total each origin through it."""
-    routes = catalog.declare_external_csv_table(spark, table, folder, ROUTE_SCHEMA, multiline=multiline)
+    routes = catalog.declare_external_csv_table(spark, table, folder, ROUTE_SCHEMA)
     return routes.groupBy(ORIGIN).agg(
         F.count("*").alias("row_count"),
         F.sum(FLIGHTS).alias("total_flights"),
@@ -105,7 +122,7 @@ def export_and_drop(flights: DataFrame, database: str, location: str) -> DataFra
     catalog.create_table(spark.table(external), managed)
     catalog.drop_table(spark, managed)
     catalog.drop_table(spark, external)
-    return spark.read.options(**plain_read_options(multiline=True)).csv(location, totals.schema)
+    return read_own_csv(spark, location, totals.schema, header=False)
 
 
 def flights_export_and_drop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from enum import Enum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,11 +16,14 @@ from tallyframe.functions.columns import columns
 from tallyframe.literals import as_struct
 from tallyframe.operators.joins import join_tables
 from tallyframe.sources.columnar import cluster_for_write
-from tallyframe.sources.csv_files import choose_multiline, csv_writer, plain_read_options
+from tallyframe.sources.csv_files import csv_writer, table_options
 from tallyframe.storage import absolute_path, require_absent, scratch_path, unique_name
 
 # The folder name that Spark gives the partition of null and empty values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DIGEST_PREFIX = "sha256-"
+# Escaping can triple a text, and a folder name has at most 255 bytes, the column's name included.
+_MAX_FOLDER_KEY_BYTES = 64
 
 
 class ViewKind(Enum):
@@ -83,15 +86,14 @@ def create_external_csv_table(rows: DataFrame, name: str, location: str) -> None
 
 
 def declare_external_csv_table(
-    spark: SparkSession, name: str, location: str, schema: StructType | str, *, multiline: bool | None = None
+    spark: SparkSession, name: str, location: str, schema: StructType | str
 ) -> DataFrame:
     """Query headerless CSV files where they lie. Empty fields read as null.
 
-    Unless it is set, ``multiline`` is chosen from the files that are there now.
+    Fields may hold line breaks if one in the files that are there now does.
     """
-    path = absolute_path(spark, location)
-    options = plain_read_options(choose_multiline(spark, path, multiline))
-    return spark.catalog.createTable(name, path, "csv", as_struct(schema), **options)
+    path, struct = absolute_path(spark, location), as_struct(schema)
+    return spark.catalog.createTable(name, path, "csv", struct, **table_options(spark, path, struct))
 
 
 def append_rows(rows: DataFrame, name: str, partition: Mapping[str, object] | None = None) -> None:
@@ -136,6 +138,16 @@ def cached_table(spark: SparkSession, name: str) -> Iterator[None]:
         spark.catalog.uncacheTable(name)
 
 
+def folder_key(text: Column) -> Column:
+    """A partition value for any text: the text itself if a folder can be named so, and else its digest.
+
+    Different texts get different keys, except that null and the empty text share the key null.
+    """
+    is_reserved = (text == _NULL_PARTITION) | text.startswith(_DIGEST_PREFIX)
+    fits = (F.octet_length(text) <= _MAX_FOLDER_KEY_BYTES) & ~text.contains("\0") & ~is_reserved
+    return F.when(text != "", F.when(fits, text).otherwise(F.concat(F.lit(_DIGEST_PREFIX), F.sha2(text, 256))))
+
+
 def partition_columns(spark: SparkSession, name: str) -> list[str]:
     """The names of the columns that a table is partitioned by."""
     return _table_details(spark, name).get("partition_columns", [])

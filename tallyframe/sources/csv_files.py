@@ -4,19 +4,31 @@ The dialect is RFC 4180: quotes are doubled and backslashes are ordinary. An emp
 quoted empty field is the empty text. White space and microseconds are kept, which Spark's defaults lose.
 A value that does not fit its column's type fails the read instead of silently turning into null.
 
-Readers take ``multiline``, which allows line breaks inside quoted fields but makes one task read each file
-whole. Left unset, it is chosen from the files by :func:`choose_multiline`. Set it to save that check.
+Before it parses anything, a reader passes over the text once to find each file's header and any line breaks
+inside quoted fields; see :mod:`tallyframe.sources.csv_records`.
 """
 
-from collections.abc import Mapping, Sequence
+import csv
+from collections.abc import Callable, Mapping, Sequence
 from fnmatch import fnmatch
+from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from tallyframe.functions.columns import column, columns
-from tallyframe.functions.text import is_csv_record
+from tallyframe.literals import as_struct, literal_table
+from tallyframe.sources.csv_records import FileGroup, assemble_records, survey_files
 from tallyframe.storage import list_names
 
 _DIALECT = {
@@ -37,62 +49,165 @@ _UNUSED_NULL_TEXT = chr(0xFDD0) + chr(0xFDD1)
 
 _REPORT_FILE = "part-00000-*.csv"
 
-# Spark's default size of an input partition. Smaller files gain little from being divided.
-_LARGE_FILE_BYTES = 128 * 1024 * 1024
+# For files without a header, in which every empty field, quoted or not, is null.
+_PLAIN_OPTIONS = {**_DIALECT, **_SPECIAL_NUMBERS, "mode": "FAILFAST"}
+_HEADED_OPTIONS = {**_PLAIN_OPTIONS, "header": "true", "nullValue": _UNUSED_NULL_TEXT}
+
+# The spellings by which types are discovered, narrowest first. Leading zeros mark a code and not a number.
+_WHOLE = r"-?(?:0|[1-9]\d*)"
+_DAY = r"\d{4}-\d\d-\d\d"
+_SPELLINGS = [
+    (LongType(), _WHOLE),
+    (DoubleType(), rf"(?:{_WHOLE}(?:\.\d*)?|-?\.\d+)(?:[eE][+-]?\d+)?|NaN|nan|-?Infinity|-?inf"),
+    (DateType(), _DAY),
+    (TimestampNTZType(), rf"{_DAY}[T ]\d\d:\d\d(?::\d\d(?:\.\d{{1,6}})?)?"),
+]
+# The type of a column by the set of spellings in it, with one bit for each of the above.
+_TYPE_OF_SPELLINGS = {
+    **{1 << bit: data_type for bit, (data_type, _) in enumerate(_SPELLINGS)},
+    0b0011: DoubleType(),
+    0b1100: TimestampNTZType(),
+}
 
 
-def choose_multiline(spark: SparkSession, path: str, multiline: bool | None = None) -> bool:
-    """``multiline`` if it is set; else false only if a file is large and every line is a whole record.
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """A file, folder or glob of CSV files with headers as one table.
 
-    Large files are thus divided among tasks whenever that gives the same rows. Without a large file, no file
-    is opened for the check.
+    ``schema`` names and types the columns by position. Without it they are texts, named by the first file's
+    header and matched as in :func:`read_csv_by_title`.
     """
-    if multiline is not None:
-        return multiline
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > _LARGE_FILE_BYTES).isEmpty():
-        return True
-    return not lines.where(~is_csv_record(F.col("value"))).isEmpty()
+    groups = survey_files(spark, path)
+    if schema is None:
+        return _read_by_title(spark, path, groups, _text_schema(groups, path), str.lower)
+    struct = as_struct(schema)
+    return _read_groups(spark, path, [(group, struct) for group in groups], struct, _HEADED_OPTIONS)
 
 
-def plain_read_options(multiline: bool) -> dict[str, str]:
-    """Options for files without a header in which every empty field, quoted or not, is null."""
-    return {**_DIALECT, **_SPECIAL_NUMBERS, "mode": "FAILFAST", "multiLine": str(multiline).lower()}
-
+def read_csv_by_title(
+    spark: SparkSession, path: str, schema: StructType | str, title_key: Callable[[str], str] = str.lower
+) -> DataFrame:
+    """CSV files whose own headers say in which order they hold the columns of ``schema``.
 
-def read_options(multiline: bool) -> dict[str, str]:
-    """Options for batch and stream readers of files with a header."""
-    return {**plain_read_options(multiline), "header": "true", "nullValue": _UNUSED_NULL_TEXT}
+    A title matches the column with the same ``title_key``. A file with other titles is refused by name.
+    """
+    return _read_by_title(spark, path, survey_files(spark, path), as_struct(schema), title_key)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, *, multiline: bool | None = None
-) -> DataFrame:
-    """A file, folder or glob of CSV files with headers as one table.
+def discover_schema(spark: SparkSession, path: str) -> StructType:
+    """The first file's titles, each with the narrowest type that fits that column's values in all files.
 
-    ``schema`` names and types the columns by position. Without it they are texts named by the header, which
-    must then be the same in all files.
+    The types are 64-bit integer, double, date, time without zone and text. A column of nulls is text.
     """
-    options = read_options(choose_multiline(spark, path, multiline))
-    return spark.read.options(**options).csv(path, schema, enforceSchema=schema is not None)
+    return _narrowest_types(read_csv(spark, path))
 
 
-def infer_csv(
-    spark: SparkSession, path: str, known_types: Mapping[str, DataType], *, multiline: bool | None = None
-) -> DataFrame:
-    """Like :func:`read_csv`, but an extra pass over the data finds the column types.
+def infer_csv(spark: SparkSession, path: str, known_types: Mapping[str, DataType]) -> DataFrame:
+    """CSV files under the schema that :func:`discover_schema` finds in an extra pass.
 
     ``known_types`` overrules that pass, say for names that must stay text even if all look like numbers.
     """
-    options = read_options(choose_multiline(spark, path, multiline))
-    found = spark.read.options(**options).csv(path, inferSchema=True).schema
-    fields = [StructField(field.name, known_types.get(field.name, field.dataType)) for field in found]
-    return spark.read.options(**options).csv(path, StructType(fields), enforceSchema=False)
+    groups = survey_files(spark, path)
+    texts = _read_by_title(spark, path, groups, _text_schema(groups, path), str.lower)
+    types = {field.name: field.dataType for field in _narrowest_types(texts.drop(*known_types))}
+    schema = StructType([StructField(name, {**types, **known_types}[name]) for name in texts.columns])
+    return _read_by_title(spark, path, groups, schema, str.lower)
+
+
+def read_own_csv(spark: SparkSession, path: str, schema: StructType, *, header: bool = True) -> DataFrame:
+    """Files of :func:`csv_writer`, by position. Each was one task's output, so one task reads it."""
+    options = _HEADED_OPTIONS if header else _PLAIN_OPTIONS
+    return spark.read.options(**options).csv(path, schema, multiLine=True, lineSep="\n")
+
+
+def table_options(spark: SparkSession, path: str, schema: StructType) -> dict[str, str]:
+    """Options under which a catalog table reads the headerless files now at ``path`` rightly.
+
+    For line breaks inside fields, a table needs Spark's whole-file parser. That one misreads mixed line ends,
+    so its rows are checked first.
+    """
+    groups = survey_files(spark, path)
+    if not any(group.spans_lines for group in groups):
+        return _PLAIN_OPTIONS
+    options = {**_PLAIN_OPTIONS, "multiLine": "true"}
+    true_rows = _read_groups(spark, path, [(group, schema) for group in groups], schema, _PLAIN_OPTIONS)
+    if _checksum(spark.read.options(**options).csv(path, schema)) != _checksum(true_rows):
+        raise ValueError(f"files with line breaks inside fields need one kind of line end for a table: {path}")
+    return options
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(*columns(rows.columns)).cast("decimal(38)"))).first()
+
+
+def _titles(group: FileGroup) -> list[str]:
+    try:
+        titles = next(csv.reader([group.first_line], strict=True))
+    except csv.Error as error:
+        raise ValueError(f"the header of {group.paths[0]} is not one well-formed line") from error
+    return [title or f"_c{position}" for position, title in enumerate(titles)]
+
+
+def _text_schema(groups: Sequence[FileGroup], path: str) -> StructType:
+    if not groups:
+        raise ValueError(f"no CSV file with a header in {path}")
+    return StructType([StructField(title, StringType()) for title in _titles(groups[0])])
+
+
+def _read_by_title(
+    spark: SparkSession, path: str, groups: Sequence[FileGroup], schema: StructType, key: Callable[[str], str]
+) -> DataFrame:
+    fields, layouts = {key(field.name): field for field in schema}, []
+    for group in groups:
+        titles = _titles(group)
+        if sorted(map(key, titles)) != sorted(fields):
+            raise ValueError(f"{group.paths[0]} has the titles {titles}, not each of {schema.names} once")
+        layouts.append((group, StructType([fields[key(title)] for title in titles])))
+    return _read_groups(spark, path, layouts, schema, _HEADED_OPTIONS)
+
+
+def _read_groups(
+    spark: SparkSession,
+    path: str,
+    layouts: Sequence[tuple[FileGroup, StructType]],
+    schema: StructType,
+    options: Mapping[str, str],
+) -> DataFrame:
+    """The rows of all groups of files under ``path``, each given with its own order of columns."""
+    tables = []
+    for group, layout in layouts:
+        if group.spans_lines:
+            records = assemble_records(spark, group.paths, header="header" in options)
+            rows = records.select(F.from_csv("record", layout.toDDL(), options).alias("row")).select("row.*")
+        else:
+            # A folder is listed faster than each of its files.
+            files = path if len(layouts) == 1 else group.paths
+            rows = spark.read.options(**options).csv(files, layout, recursiveFileLookup=True)
+        tables.append(rows.select(*columns(schema.names)))
+    return reduce(lambda stack, rows: stack.union(rows), tables) if tables else literal_table(spark, [], schema)
+
+
+def _narrowest_types(texts: DataFrame) -> StructType:
+    found = texts.agg(F.count("*"), *[F.bit_or(_spelling(text)) for text in columns(texts.columns)]).first()
+    types = [_TYPE_OF_SPELLINGS.get(spellings, StringType()) for spellings in found[1:]]
+    return StructType(list(map(StructField, texts.columns, types)))
+
+
+def _spelling(text: Column) -> Column:
+    """The bit of the first spelling that fits, the bit after them for any other text, and null for null."""
+    fitting = [
+        F.when(text.rlike(rf"\A(?:{pattern})\z") & text.try_cast(data_type).isNotNull(), 1 << bit)
+        for bit, (data_type, pattern) in enumerate(_SPELLINGS)
+    ]
+    return F.coalesce(*fitting, F.when(text.isNotNull(), 1 << len(_SPELLINGS)))
 
 
 def csv_writer(rows: DataFrame, *, header: bool = True) -> DataFrameWriter:
-    """A writer of one file per partition."""
-    return rows.write.format("csv").options(**_WRITE_OPTIONS, header=header, maxRecordsPerFile=0)
+    """A writer of one file per partition.
+
+    Without a header all fields are quoted, lest U+FEFF at the start of the first pass for a byte order mark.
+    """
+    options = {**_WRITE_OPTIONS, "header": header, "quoteAll": not header, "maxRecordsPerFile": 0}
+    return rows.write.format("csv").options(**options)
 
 
 def write_report(report: DataFrame, path: str, order: Sequence[str], *, replace: bool = False) -> None:

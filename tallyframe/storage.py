@@ -6,6 +6,7 @@ Intermediate results never live on an executor's own disk, so losing an executor
 import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +49,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears complete or not at all."""
+    file_system, location = hadoop_path(spark, path)
+    draft = location.suffix(f".{unique_name('draft')}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"could not publish {path}")
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Fail if any of the paths exists. Jobs call this before their first write."""
     for path in paths:

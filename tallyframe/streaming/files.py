@@ -1,34 +1,25 @@
-"""Following a folder of CSV files, one file per micro-batch."""
+"""Following a folder of CSV files, one file per micro-batch.
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+The stream itself carries only file names. Each file then goes through the batch reader, so it is divided among
+tasks, matched by its own header, and gives the same rows as in a batch job.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyframe.sources.csv_files import read_options
+from tallyframe.literals import literal_table
+from tallyframe.sources.csv_records import literal_path
 from tallyframe.storage import join_path
 
+Reader = Callable[[SparkSession, str, StructType | str], DataFrame]
+
 # By default Spark silently skips a file that was last changed a week before the newest, as after a restore.
 _ANY_AGE = "36500d"
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
-# Spark remembers the progress of the last 100 batches, far more than run in this time.
-_WATCH_SECONDS = 5
-
-
-def follow_csv(
-    spark: SparkSession, folder: str, schema: StructType | str, *, multiline: bool = True
-) -> DataFrame:
-    """A stream of the CSV files with headers in ``folder``, taken one at a time in order of arrival.
-
-    Files yet to come cannot be checked for line breaks inside fields, so ``multiline`` is on unless the
-    caller knows better. Only with it off is a file read by several tasks.
-    """
-    options = {**read_options(multiline), "maxFilesPerTrigger": 1, "maxFileAge": _ANY_AGE}
-    return spark.readStream.options(**options).csv(folder, schema)
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def data_path(output: str) -> str:
@@ -36,47 +27,30 @@ def data_path(output: str) -> str:
     return join_path(output, "data")
 
 
-def start(writer: DataStreamWriter, output: str, keep_running: bool) -> StreamingQuery:
-    """Start or resume a job. Unless ``keep_running`` is set, it ends once all files present are read.
-
-    Progress is kept beside the result, under ``output``, because neither is of use without the other.
+def follow_files(
+    spark: SparkSession,
+    folder: str,
+    read: Reader,
+    schema: StructType | str,
+    process: Callable[[DataFrame, int], None],
+    output: str,
+    keep_running: bool,
+) -> StreamingQuery:
+    """Start or resume a job that hands the rows of each file to ``process``, in order of arrival.
+
+    ``process`` also gets the file's number, from 0, and after a failure may get the last file again. Unless
+    ``keep_running`` is set, the job ends once all files present are read. Progress is kept beside the result,
+    under ``output``, because neither is of use without the other.
     """
+
+    def read_and_process(files: DataFrame, batch_id: int) -> None:
+        # Spark lists no row for a file of zero bytes.
+        arrived = files.collect()
+        rows = read(spark, literal_path(arrived[0].path), schema) if arrived else literal_table(spark, [], schema)
+        process(rows, batch_id)
+
+    arrivals = spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, maxFilesPerTrigger=1, maxFileAge=_ANY_AGE)
+    writer = arrivals.select("path").writeStream.foreachBatch(read_and_process)
     if not keep_running:
         writer = writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", join_path(output, "checkpoint")).start()
-
-
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait until a job ends, but stop it with an error once its watermark has made it skip rows.
-
-    Spark skips such rows silently. Here that only happens to a file that arrives out of order.
-    """
-    ended = False
-    while not ended:
-        ended = query.awaitTermination(_WATCH_SECONDS)
-        for progress in query.recentProgress:
-            if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-                query.stop()
-                raise ValueError(
-                    f"the file of batch {progress.batchId} arrived out of order: "
-                    "it has rows for results that were already final, and these were not counted"
-                )
-
-
-@contextmanager
-def partitioned_state(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Give streams started in the block that many state partitions; by default the session's shuffle count.
-
-    Adaptive execution cannot merge state partitions, so a count that suits batch jobs is often far too high
-    for a stream. The count is fixed when a stream first starts.
-    """
-    previous = spark.conf.get(_SHUFFLE_PARTITIONS, None)
-    if partitions is not None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(_SHUFFLE_PARTITIONS)
-        else:
-            spark.conf.set(_SHUFFLE_PARTITIONS, previous)

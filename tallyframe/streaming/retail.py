@@ -2,47 +2,47 @@
 
 Each ``start_`` function follows the folder ``source`` and returns its running query. Called again with the
 same ``output``, it resumes without losing or recounting a file. See :mod:`tallyframe.streaming.files` for
-``keep_running``, ``state_partitions`` and ``multiline``.
+``keep_running``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.datasets import retail
 from tallyframe.datasets.retail import CUSTOMER_DAY, DAILY_SPEND_SCHEMA, LINE_SCHEMA
-from tallyframe.literals import as_struct
 from tallyframe.storage import join_path
-from tallyframe.streaming.files import data_path, follow_csv, partitioned_state, start
-from tallyframe.streaming.sinks import TotalsSink, UpsertSink
+from tallyframe.streaming import sinks
+from tallyframe.streaming.files import data_path, follow_files
+from tallyframe.streaming.sinks import AppendSink, TotalsSink, UpsertSink
 
 LIVE_SPEND_VIEW = "live_spend"
 
-_UPSERTED_SCHEMA = f"{DAILY_SPEND_SCHEMA}, line_count bigint, last_file_date date, invoice_week date"
-_CLOSING_SCHEMA = f"{LINE_SCHEMA}, invoice_day date, total_cost double, kind string"
+_UPSERTED_SCHEMA = f"{DAILY_SPEND_SCHEMA}, line_count bigint, last_file_date date"
+
+
+def _follow_lines(
+    spark: SparkSession, source: str, process: Callable[[DataFrame, int], None], output: str, keep_running: bool
+) -> StreamingQuery:
+    return follow_files(spark, source, retail.read_line_files, LINE_SCHEMA, process, output, keep_running)
 
 
 def start_archive(
-    spark: SparkSession, source: str, output: str, *, keep_running: bool = False, multiline: bool = True
+    spark: SparkSession, source: str, output: str, *, keep_running: bool = False
 ) -> StreamingQuery:
     """Append every arriving line to a Parquet table exactly once."""
-    lines = follow_csv(spark, source, LINE_SCHEMA, multiline=multiline)
-    return start(lines.writeStream.format("parquet").option("path", data_path(output)), output, keep_running)
+    return _follow_lines(spark, source, AppendSink(data_path(output), LINE_SCHEMA).write, output, keep_running)
 
 
 def read_archive(spark: SparkSession, output: str) -> DataFrame:
     """The lines that :func:`start_archive` has committed. Files of failed attempts are not read."""
-    return spark.read.schema(LINE_SCHEMA).parquet(data_path(output))
+    return AppendSink(data_path(output), LINE_SCHEMA).read(spark)
 
 
 def start_live_spend(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    *,
-    view: str = LIVE_SPEND_VIEW,
-    keep_running: bool = False,
-    multiline: bool = True,
+    spark: SparkSession, source: str, output: str, *, view: str = LIVE_SPEND_VIEW, keep_running: bool = False
 ) -> StreamingQuery:
     """Keep spend per customer and day queryable as a named view, however late a line comes.
 
@@ -57,8 +57,7 @@ def start_live_spend(
         sink.read(spark, batch_id + 1).createOrReplaceTempView(view)
 
     sink.read(spark).createOrReplaceTempView(view)
-    stream = follow_csv(spark, source, LINE_SCHEMA, multiline=multiline)
-    return start(stream.writeStream.foreachBatch(add_file), output, keep_running)
+    return _follow_lines(spark, source, add_file, output, keep_running)
 
 
 def read_live_spend(spark: SparkSession, output: str) -> DataFrame:
@@ -75,37 +74,32 @@ def _add_up_spend(rows: DataFrame) -> DataFrame:
 
 
 def start_spend_upsert(
-    spark: SparkSession, source: str, output: str, *, keep_running: bool = False, multiline: bool = True
+    spark: SparkSession, source: str, output: str, *, customer_buckets: int = 4, keep_running: bool = False
 ) -> StreamingQuery:
-    """Keep a plain Parquet table with exactly one row per customer and day current.
+    """Keep a durable table with exactly one row per customer and day current.
 
-    The table is partitioned by week. Late lines reach back several weeks, so daily partitions would have
-    about the same rows rewritten, in seven times as many files.
+    A partition holds one week of one of ``customer_buckets`` groups of customers, so a late line rewrites only
+    that share of its week. Choose the number so that a partition makes one file of a good size.
     """
-    sink = _spend_sink(output)
+    week = F.floor(F.unix_date("invoice_day") / 7)
+    partition = F.concat_ws("-", F.lit("week"), week, F.pmod(F.xxhash64("customer_id"), F.lit(customer_buckets)))
+    sink = UpsertSink(data_path(output), partition, _merge_spend, f"week and {customer_buckets} customer buckets")
 
     def upsert_file(lines: DataFrame, batch_id: int) -> None:
-        changes = retail.daily_spend(
-            lines, F.count("*").alias("line_count"), F.max("file_date").alias("last_file_date")
-        )
-        sink.write(changes.withColumn("invoice_week", F.trunc("invoice_day", "week")), batch_id)
+        details = F.count("*").alias("line_count"), F.max("file_date").alias("last_file_date")
+        sink.write(retail.daily_spend(lines, *details), batch_id)
 
-    stream = follow_csv(spark, source, LINE_SCHEMA, multiline=multiline)
-    return start(stream.writeStream.foreachBatch(upsert_file), output, keep_running)
+    return _follow_lines(spark, source, upsert_file, output, keep_running)
 
 
 def read_upserted_spend(spark: SparkSession, output: str) -> DataFrame:
-    """The table that :func:`start_spend_upsert` keeps."""
-    table = _spend_sink(output).read(spark, _UPSERTED_SCHEMA)
+    """The table that :func:`start_spend_upsert` keeps, as of its last finished file."""
+    table = sinks.read_folders(spark, sinks.current_folders(spark, data_path(output)), _UPSERTED_SCHEMA)
     return table.select(*CUSTOMER_DAY, "line_count", "total_cost", "last_file_date")
 
 
-def _spend_sink(output: str) -> UpsertSink:
-    return UpsertSink(data_path(output), join_path(output, "pending"), "invoice_week", _merge_spend)
-
-
 def _merge_spend(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*CUSTOMER_DAY, "invoice_week").agg(
+    return rows.groupBy(*CUSTOMER_DAY).agg(
         F.sum("total_cost").alias("total_cost"),
         F.sum("line_count").alias("line_count"),
         F.max("last_file_date").alias("last_file_date"),
@@ -113,50 +107,50 @@ def _merge_spend(rows: DataFrame) -> DataFrame:
 
 
 def start_closed_days(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    *,
-    wait_days: int = 7,
-    state_partitions: int | None = None,
-    keep_running: bool = False,
-    multiline: bool = True,
+    spark: SparkSession, source: str, output: str, *, wait_days: int = 7, keep_running: bool = False
 ) -> StreamingQuery:
     """Wait for late lines, then publish each day's spend once, as final, and forget it.
 
-    A line is accepted if it comes 0 to ``wait_days`` days after its sale; all others are set aside. A day
-    closes when an accepted line was sold more than ``wait_days`` days later. Files must arrive in order of
-    ``file_date``: no acceptable line of a closed day can then follow. Wait for the query with
-    :func:`tallyframe.streaming.files.run_to_end`, which fails if one does.
+    A line is accepted if it comes 0 to ``wait_days`` days after its sale and its day is still open. All others
+    are set aside, so every line is accounted for even if a file arrives out of order; a watermark would drop
+    such lines silently. A day closes when an accepted line was sold more than ``wait_days`` days later.
     """
-    lines = follow_csv(spark, source, LINE_SCHEMA, multiline=multiline)
-    accepted = F.datediff("file_date", retail.invoice_day()).between(0, wait_days).eqNullSafe(True)
-    # On this clock every day has 24 hours in any session zone, and none lies before the first watermark.
-    day_number = F.datediff(retail.invoice_day(), F.lit("0001-01-01")).cast("bigint") + 1
-    closed = (
-        lines.where(accepted)
-        .withColumn("day_clock", F.timestamp_seconds(day_number * 24 * 60 * 60))
-        .withWatermark("day_clock", f"{wait_days + 1} days")
-        .groupBy("customer_id", retail.invoice_day().alias("invoice_day"), "day_clock")
-        .agg(F.sum(retail.line_cost()).alias("total_cost"))
-        .select(*CUSTOMER_DAY, "total_cost", F.lit("closed").alias("kind"))
-    )
-    set_aside = lines.where(~accepted).withColumn("kind", F.lit("set_aside"))
-    # One sink with a folder for each kind commits both outputs of a file together.
-    writer = closed.unionByName(set_aside, allowMissingColumns=True).writeStream.partitionBy("kind")
-    with partitioned_state(spark, state_partitions):
-        return start(writer.format("parquet").option("path", data_path(output)), output, keep_running)
+    running_path, day = join_path(output, "running"), F.unix_date("invoice_day")
+
+    def running_totals(batch_id: int) -> tuple[DataFrame, float]:
+        """The totals that a batch worked on, and the number of the first day that it left open."""
+        # Two folders take turns, so that a replayed batch still finds the totals from before it.
+        folders = [sinks.batch_folder(running_path, batch_id % 2)] if batch_id >= 0 else []
+        totals = sinks.read_folders(spark, folders, DAILY_SPEND_SCHEMA)
+        latest = totals.agg(F.max(day)).first()[0]
+        return totals, float("-inf") if latest is None else latest - wait_days
+
+    def add_file(lines: DataFrame, batch_id: int) -> None:
+        earlier, first_open = running_totals(batch_id - 1)
+        in_time = F.datediff("file_date", retail.invoice_day()).between(0, wait_days)
+        accepted = (in_time & (F.unix_date(retail.invoice_day()) >= first_open)).eqNullSafe(True)
+        merged = _add_up_spend(earlier.where(day >= first_open).union(retail.daily_spend(lines.where(accepted))))
+        sinks.write_batch(merged, running_path, batch_id % 2)
+        totals, first_open = running_totals(batch_id)
+        _set_aside_sink(output).write(lines.where(~accepted), batch_id)
+        _closed_sink(output).write(totals.where(day < first_open), batch_id)
+
+    return _follow_lines(spark, source, add_file, output, keep_running)
 
 
 def read_closed_days(spark: SparkSession, output: str) -> DataFrame:
     """The final spend of the days that :func:`start_closed_days` has closed."""
-    return _read_kind(spark, output, "closed").select(*CUSTOMER_DAY, "total_cost")
+    return _closed_sink(output).read(spark)
 
 
 def read_set_aside_lines(spark: SparkSession, output: str) -> DataFrame:
-    """The lines that :func:`start_closed_days` did not accept: undated, too late or from the future."""
-    return _read_kind(spark, output, "set_aside").select(*as_struct(LINE_SCHEMA).names)
+    """The lines that :func:`start_closed_days` refused: undated, too late, too early or of a closed day."""
+    return _set_aside_sink(output).read(spark)
+
+
+def _closed_sink(output: str) -> AppendSink:
+    return AppendSink(data_path(output), DAILY_SPEND_SCHEMA)
 
 
-def _read_kind(spark: SparkSession, output: str, kind: str) -> DataFrame:
-    return spark.read.schema(_CLOSING_SCHEMA).parquet(data_path(output)).where(F.col("kind") == kind)
+def _set_aside_sink(output: str) -> AppendSink:
+    return AppendSink(join_path(output, "set_aside"), LINE_SCHEMA)

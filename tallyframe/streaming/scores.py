@@ -1,20 +1,22 @@
 """Keeping the score cube current as new score files arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.datasets.scores import DEFAULT_TARGET, score_cells
 from tallyframe.datasets.tables import SCHEMAS
+from tallyframe.literals import literal_table
 from tallyframe.operators.factors import cube_stats
-from tallyframe.streaming.files import data_path, follow_csv, partitioned_state, start
-from tallyframe.streaming.sinks import batch_folder, complete_batches, read_folders, write_batch
+from tallyframe.operators.moments import keys_of, merge_moments
+from tallyframe.sources.csv_files import read_csv
+from tallyframe.streaming.files import data_path, follow_files
+from tallyframe.streaming.sinks import TotalsSink
 
 LIVE_CUBE_VIEW = "live_score_cube"
 
-_CUBE_SCHEMA = (
-    "gender string, race_ethnicity string, parental_education string, lunch string, "
-    "test_preparation string, grouping_id bigint, n bigint, mean double, variance double"
-)
+_SITTING_SCHEMA = SCHEMAS["student_scores"]
 
 
 def start_live_cube(
@@ -24,28 +26,28 @@ def start_live_cube(
     *,
     view: str = LIVE_CUBE_VIEW,
     target: str = DEFAULT_TARGET,
-    state_partitions: int | None = None,
     keep_running: bool = False,
-    multiline: bool = True,
 ) -> StreamingQuery:
     """Merge each arriving score file into the statistics, and publish the whole cube as a named view.
 
-    The stream's state is the moments of each cell, so it grows with the cells and not with the files, and no
-    file is read twice. Called again with the same ``output``, the job resumes where it stopped.
+    What is kept of a file is the moments of its cells, so no file is read again for a later one. Called again
+    with the same ``output``, the job resumes where it stopped.
     """
+    sink = _cell_sink(spark, output)
 
-    def write_cube(cells: DataFrame, batch_id: int) -> None:
-        write_batch(cube_stats(cells), data_path(output), batch_id)
-        cube = read_folders(spark, [batch_folder(data_path(output), batch_id)], _CUBE_SCHEMA)
-        cube.createOrReplaceTempView(view)
+    def add_file(sittings: DataFrame, batch_id: int) -> None:
+        sink.write(score_cells(sittings, target), batch_id)
+        cube_stats(sink.read(spark, batch_id + 1)).createOrReplaceTempView(view)
 
-    read_live_cube(spark, output).createOrReplaceTempView(view)
-    sittings = follow_csv(spark, source, SCHEMAS["student_scores"], multiline=multiline)
-    writer = score_cells(sittings, target).writeStream.outputMode("complete").foreachBatch(write_cube)
-    with partitioned_state(spark, state_partitions):
-        return start(writer, output, keep_running)
+    cube_stats(sink.read(spark)).createOrReplaceTempView(view)
+    return follow_files(spark, source, read_csv, _SITTING_SCHEMA, add_file, output, keep_running)
 
 
 def read_live_cube(spark: SparkSession, output: str) -> DataFrame:
     """The cube as of the last file that :func:`start_live_cube` has finished, for any session."""
-    return read_folders(spark, complete_batches(spark, data_path(output))[-1:], _CUBE_SCHEMA)
+    return cube_stats(_cell_sink(spark, output).read(spark))
+
+
+def _cell_sink(spark: SparkSession, output: str) -> TotalsSink:
+    no_cells = score_cells(literal_table(spark, [], _SITTING_SCHEMA))
+    return TotalsSink(data_path(output), no_cells.schema, partial(merge_moments, keys=keys_of(no_cells)))

@@ -4,19 +4,21 @@ After a failure Spark delivers the last batch again, under the same id. All sink
 results.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyframe.literals import literal_table
-from tallyframe.sources.columnar import replace_partitions
-from tallyframe.storage import exists, join_path, list_names
+from tallyframe.sources.columnar import cluster_for_write
+from tallyframe.storage import exists, join_path, list_names, read_text, write_text
 
 _BATCH_ID = "batch_id"
 _SUCCESS = "_SUCCESS"
+_PART = "part"
+_MANIFEST = "_manifest.json"
 _REPLACE_AND_MARK = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -31,9 +33,14 @@ def batch_folder(path: str, batch_id: int) -> str:
     return join_path(path, f"{_BATCH_ID}={batch_id}")
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write a batch into a folder of its own. Earlier folders never change, so readers are not disturbed."""
-    rows.write.options(**_REPLACE_AND_MARK).parquet(batch_folder(path, batch_id), mode="overwrite")
+    rows.write.options(**_REPLACE_AND_MARK).parquet(batch_folder(path, batch_id), "overwrite", partition_by)
+
+
+def is_complete(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether :func:`write_batch` has finished that batch."""
+    return exists(spark, join_path(batch_folder(path, batch_id), _SUCCESS))
 
 
 def complete_batches(spark: SparkSession, path: str) -> list[str]:
@@ -50,6 +57,23 @@ def read_folders(spark: SparkSession, folders: list[str], schema: StructType | s
     return spark.read.schema(schema).parquet(*folders) if folders else literal_table(spark, [], schema)
 
 
+@dataclass(frozen=True)
+class AppendSink:
+    """Keeps the rows of every batch once. A finished batch is never written again."""
+
+    path: str
+    schema: StructType | str
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of one batch."""
+        if not is_complete(rows.sparkSession, self.path, batch_id):
+            write_batch(rows, self.path, batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of all finished batches."""
+        return read_folders(spark, complete_batches(spark, self.path), self.schema)
+
+
 @dataclass(frozen=True)
 class TotalsSink:
     """Keeps totals that can be added up later, such as sums, in folders that never change once finished.
@@ -70,7 +94,7 @@ class TotalsSink:
     def write(self, totals: DataFrame, batch_id: int) -> None:
         """Add the totals of one batch. Batch ids must follow one another from 0, as a stream's do."""
         spark = totals.sparkSession
-        if exists(spark, join_path(batch_folder(self.path, batch_id), _SUCCESS)):
+        if is_complete(spark, self.path, batch_id):
             return
         taken_in = sorted(set(self._folders(batch_id)) - set(self._folders(batch_id + 1)))
         if taken_in:
@@ -81,7 +105,7 @@ class TotalsSink:
         """The totals of the first ``batches`` batches; by default of all that are finished."""
         if batches is None:
             last = max(_batch_ids(spark, self.path), default=0)
-            batches = last + exists(spark, join_path(batch_folder(self.path, last), _SUCCESS))
+            batches = last + is_complete(spark, self.path, last)
         return self.merge(read_folders(spark, self._folders(batches), self.schema))
 
     def _folders(self, batches: int) -> list[str]:
@@ -98,59 +122,75 @@ class TotalsSink:
 
 @dataclass(frozen=True)
 class UpsertSink:
-    """Merges each batch into a partitioned Parquet table, rewriting only the partitions that it touches.
+    """Merges each batch into a partitioned Parquet table, writing only the partitions that it touches.
 
-    Replacing partitions is not atomic, so their new content is first written in full to ``pending_path``.
-    A replayed batch finds it there and only copies it again, instead of merging a second time.
+    A batch writes the merged partitions once, into a folder of its own, and then publishes a manifest that says
+    which batch holds the current version of each partition. Readers thus see a batch whole or not at all.
 
     Attributes:
-        partition: A column of few distinct values, such as a date, that is never null.
+        partition: Names a row's partition in letters, digits and dashes. It has few values, and never null.
         merge: Turns stored and new rows, given together, into one row per key.
+        layout: Describes ``partition``. A table that was written under another layout is refused.
     """
 
-    table_path: str
-    pending_path: str
-    partition: str
+    path: str
+    partition: Column
     merge: Callable[[DataFrame], DataFrame]
+    layout: str
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Insert the new keys of one batch and update the changed ones."""
         spark = changes.sparkSession
-        prepared_id = self._prepared_id(spark)
-        if batch_id > prepared_id and self._prepare(changes, batch_id):
-            prepared_id = batch_id
-        if batch_id == prepared_id:
-            merged = read_folders(spark, [batch_folder(self.pending_path, batch_id)], changes.schema)
-            replace_partitions(merged, self.table_path, [self.partition])
-
-    def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
-        """The table; empty before the first batch."""
-        return read_folders(spark, [self.table_path] if exists(spark, self.table_path) else [], schema)
-
-    def _prepared_id(self, spark: SparkSession) -> int:
-        """The id of the batch whose merged rows lie complete in ``pending_path``, or -1."""
-        if not exists(spark, join_path(self.pending_path, _SUCCESS)):
-            return -1
-        return max(_batch_ids(spark, self.pending_path), default=-1)
-
-    def _prepare(self, changes: DataFrame, batch_id: int) -> bool:
-        """Write the new content of the touched partitions, and tell whether there are any."""
+        manifest = _latest_manifest(spark, self.path) or {"batch": -1, "layout": self.layout, "versions": {}}
+        if manifest["layout"] != self.layout:
+            raise ValueError(f"{self.path} is partitioned by {manifest['layout']}, not by {self.layout}")
+        if batch_id <= manifest["batch"]:
+            return
+        touched = self._write_merged(changes, batch_id, manifest["versions"])
+        manifest |= {"batch": batch_id, "versions": manifest["versions"] | dict.fromkeys(touched, batch_id)}
+        write_text(spark, join_path(batch_folder(self.path, batch_id), _MANIFEST), json.dumps(manifest))
+
+    def _write_merged(self, changes: DataFrame, batch_id: int, versions: dict[str, int]) -> list[str]:
+        """Write the new content of the partitions that ``changes`` touches, and return their names."""
+        spark = changes.sparkSession
         # Adaptive execution does not merge the partitions of cached rows.
-        changes = changes.coalesce(changes.sparkSession.sparkContext.defaultParallelism).persist()
+        changes = changes.coalesce(spark.sparkContext.defaultParallelism).persist()
         try:
-            # As text, the values pass through Python without any conversion of dates or zones.
-            partition = F.col(self.partition).cast("string")
-            touched = [row[0] for row in changes.select(partition).distinct().collect()]
-            if touched:
-                table = self.read(changes.sparkSession, changes.schema)
-                merged = self.merge(changes.unionByName(table.where(partition.isin(touched))))
-                writer = merged.withColumn(_BATCH_ID, F.lit(batch_id)).write.options(**_REPLACE_AND_MARK)
-                writer.parquet(self.pending_path, mode="overwrite", partitionBy=_BATCH_ID)
-            return bool(touched)
+            touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
+            folders = [_version_folder(self.path, name, versions[name]) for name in touched if name in versions]
+            merged = self.merge(changes.unionByName(read_folders(spark, folders, changes.schema)))
+            write_batch(cluster_for_write(merged.withColumn(_PART, self.partition), [_PART]), self.path, batch_id, _PART)
+            return touched
         finally:
             changes.unpersist()
 
 
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that make up the table of an ``UpsertSink`` as of its last published batch."""
+    versions = (_latest_manifest(spark, path) or {}).get("versions", {})
+    return [_version_folder(path, name, batch_id) for name, batch_id in versions.items()]
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The older versions of its partitions. Running queries may still read them, so the sink leaves them."""
+    versions = (_latest_manifest(spark, path) or {}).get("versions", {})
+    return [
+        join_path(batch_folder(path, batch_id), name)
+        for batch_id in _batch_ids(spark, path)
+        for name in list_names(spark, batch_folder(path, batch_id))
+        if batch_id < versions.get(name.removeprefix(f"{_PART}="), batch_id)
+    ]
+
+
+def _version_folder(path: str, partition: str, batch_id: int) -> str:
+    return join_path(batch_folder(path, batch_id), f"{_PART}={partition}")
+
+
+def _latest_manifest(spark: SparkSession, path: str) -> dict | None:
+    manifests = (join_path(batch_folder(path, batch_id), _MANIFEST) for batch_id in _batch_ids(spark, path)[::-1])
+    return next((json.loads(read_text(spark, file)) for file in manifests if exists(spark, file)), None)
+
+
 def _batch_ids(spark: SparkSession, path: str) -> list[int]:
     prefix = f"{_BATCH_ID}="
     names = [name for name in list_names(spark, path) if name.startswith(prefix)]

@@ -1,5 +1,7 @@
 """Tables, partitions, views and databases."""
 
+import hashlib
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -8,8 +10,10 @@ from tallyframe.datasets.tables import SCHEMAS
 from tallyframe.plans import flight_tables
 from tallyframe.sources import catalog
 from tallyframe.sources.catalog import ViewKind
+from tallyframe.sources.csv_files import csv_writer
 from tallyframe.storage import unique_name
 from tests.helpers import assert_rows, data_files, snapshot
+from tests.odd_tables import write_tables
 
 SCHEMA = "dest string, origin string"
 
@@ -44,14 +48,27 @@ def test_history_is_loaded_only_before_the_first_delivery(table, name):
     assert_rows(loaded, [("old", "x"), ("first", "x"), ("second", "x")])
 
 
-def test_arrivals_and_new_folders_show_in_the_totals(spark, table, name):
+def test_new_folders_show_in_the_totals(spark, table, name):
     routes = table(ROUTE_SCHEMA, [("A", "B", 1)])
-    catalog.create_table(routes, name, partition_by=[DEST])
-    assert_rows(flight_tables.add_arrivals(name, "A", routes.drop(DEST)), [("A", "B", 2, 2)])
+    catalog.create_table(routes.union(routes), name, partition_by=[DEST])
     routes.drop(DEST).write.parquet(f"{catalog.table_location(spark, name)}/{DEST}=C")
     assert_rows(flight_tables.register_new_folders(spark, name), [("A", False, 2, 2), ("C", True, 1, 1)])
 
 
+def test_any_destination_gets_a_partition_of_its_own(spark, table, name, tmp_path):
+    long_name = "é" * 125
+    lookalike = "sha256-" + hashlib.sha256(long_name.encode()).hexdigest()
+    names = ["A", long_name, long_name + "x", "/" * 64, lookalike, "__HIVE_DEFAULT_PARTITION__", "a\0b"]
+    flights = [(1, 2010, dest, "B", 2) for dest in [*names, "", None]]
+    listed = flight_tables.flights_partitioned_table(spark, write_tables(tmp_path, {"flight_routes": flights}))
+    assert_rows(listed, [*((dest, 1, 2) for dest in names), (None, 2, 4)])
+
+    flight_tables.store_by_destination(table(ROUTE_SCHEMA, [("A", "B", 1), (long_name, "B", 2)]), name)
+    arrivals = table(ROUTE_SCHEMA, [(None, "B", 4)]).drop(DEST)
+    assert_rows(flight_tables.add_arrivals(name, long_name, arrivals), [("A", "B", 1, 1), (long_name, "B", 2, 6)])
+    assert_rows(flight_tables.read_arrivals(spark, name, long_name), [(long_name, "B", 2), (long_name, "B", 4)])
+
+
 def test_partitions_are_listed_as_their_true_values(spark, table, name):
     keys = [(text, 2010) for text in ["a/b=c", '"x", y', "1+1 %41", "é ", None]] + [("a", None)]
     rows = table("dest string, year int, id int", [(*key, 1) for key in keys])
@@ -98,6 +115,21 @@ def test_an_external_table_reads_files_where_they_lie(spark, name, tmp_path):
     assert snapshot(tmp_path) == before
 
 
+def test_a_name_that_starts_like_a_byte_order_mark_survives(spark, table, name, database, tmp_path):
+    routes = table(ROUTE_SCHEMA, [("﻿A", "B", 1), ("A", "B", None)]).coalesce(1)
+    csv_writer(routes, header=False).save(str(tmp_path / "files"))
+    assert_rows(flight_tables.origins_in_csv_folder(spark, str(tmp_path / "files"), name), [("B", 2, 1, 2)])
+    exported = flight_tables.export_and_drop(routes.limit(1), database, str(tmp_path / "export"))
+    assert_rows(exported, [("﻿A", "B", 1, 1)])
+
+
+def test_a_table_that_would_misread_its_files_is_refused(spark, name, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "part-0.csv").write_bytes(b'a,x\n"b\nc",y\r\n')
+    with pytest.raises(ValueError, match="one kind of line end"):
+        catalog.declare_external_csv_table(spark, name, str(tmp_path / "files"), SCHEMA)
+
+
 def test_a_cached_table_shows_new_files_only_after_the_refresh(spark, table, name, tmp_path):
     catalog.create_table(table(SCHEMAS["flight_routes"], [(1, 2010, "a", "b", 5)]), name)
 

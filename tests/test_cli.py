@@ -52,7 +52,7 @@ def test_raw_files_are_loaded_and_ranked(run, tmp_path, capsys):
     (tmp_path / "2015.csv").write_text("DEST_COUNTRY_NAME,ORIGIN_COUNTRY_NAME,count\nA,B,1\nC,B,2\n")
     run("ingest-csv", tmp_path / "2015.csv", tmp_path / "load")
     assert "ok|    2" in capsys.readouterr().out
-    run("top-destinations", tmp_path / "2015.csv", tmp_path / "top", "--count", 1, "--no-multiline")
+    run("top-destinations", tmp_path / "2015.csv", tmp_path / "top", "--count", 1)
     assert data_files(tmp_path / "top")[0].read_text().splitlines()[1:] == ["1,C,2"]
 
 
@@ -99,3 +99,12 @@ def test_the_schema_of_raw_json_files_is_reported(run, tmp_path):
     run("json-schema", tmp_path / "2015.json", tmp_path / "schema")
     report = data_files(tmp_path / "schema")[0].read_text()
     assert report.splitlines()[1:] == ["count,double,2", "name,string,1"]
+
+
+def test_from_daily_files_to_unique_lines_and_best_sellers(spark, run, tmp_path):
+    line = sale(1, day=1, cost=1)
+    write_sales(tmp_path / "sales", [line, line, *[sale(1, day=1, cost=1, delivered=9)] * 3])
+    run("unique-lines", tmp_path / "sales", tmp_path / "unique")
+    assert_rows(spark.read.parquet(str(tmp_path / "unique")), [(*line, 1, 3)])
+    run("best-sellers", tmp_path / "sales", tmp_path / "best", "--count", 1)
+    assert_rows(spark.read.parquet(str(tmp_path / "best")), [(july(1), 1, "A-1", 5)])

@@ -1,5 +1,6 @@
 """CSV and JSON files, and the shared folder."""
 
+import itertools
 from types import SimpleNamespace
 
 import pytest
@@ -45,52 +46,64 @@ def test_a_value_of_the_wrong_type_fails_the_read(spark, tmp_path):
         csv_files.read_csv(spark, str(tmp_path), "price double").collect()
 
 
-@pytest.mark.parametrize("multiline", [False, True])
-def test_files_whose_headers_disagree_are_not_mixed_up(spark, tmp_path, multiline):
+def test_columns_are_matched_by_each_files_own_header(spark, tmp_path):
     (tmp_path / "first.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "second.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        csv_files.read_csv(spark, str(tmp_path), multiline=multiline).select("a").collect()
+    (tmp_path / "second [50%] {x}.csv").write_text("B,a\n4,3\n")
+    assert_rows(csv_files.read_csv(spark, str(tmp_path)), [("1", "2"), ("3", "4")])
+    assert_rows(csv_files.read_csv_by_title(spark, str(tmp_path), "b int, a int"), [(2, 1), (4, 3)])
 
 
-def test_a_byte_order_mark_and_windows_line_ends_are_accepted(spark, tmp_path):
-    (tmp_path / "rows.csv").write_text('a,b\n1,"x"\n2,\n', encoding="utf-8-sig", newline="\r\n")
-    for multiline in (False, True):
-        assert_rows(csv_files.read_csv(spark, str(tmp_path), multiline=multiline), [("1", "x"), ("2", None)])
-
-
-def test_a_file_of_single_line_records_is_read_by_many_tasks(spark, tmp_path):
-    (tmp_path / "rows.csv").write_text("id,text\n" + "".join(f'{number},"a,b"\n' for number in range(500)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
-        rows = csv_files.read_csv(spark, str(tmp_path), "id int, text string", multiline=False)
-        assert rows.selectExpr("spark_partition_id()").distinct().count() > 3
-        assert_rows(rows, [(number, "a,b") for number in range(500)])
+@pytest.mark.parametrize("header", ["a,c", "a", "a,b,c", "a,b,A"])
+def test_a_file_with_other_titles_is_refused_by_name(spark, tmp_path, header):
+    (tmp_path / "first.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "second.csv").write_text(f"{header}\n")
+    with pytest.raises(ValueError, match=r"second\.csv has the titles"):
+        csv_files.read_csv(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("split_bytes", ["700", "128m"])
 @pytest.mark.parametrize(
-    ("field", "text", "is_divided"),
+    ("field", "text"),
     [
-        ('"a ""b"", c"', 'a "b", c', True),
-        ('"a\nb"', "a\nb", False),
-        ('"""\n1,""x""\n"""', '"\n1,"x"\n"', False),
+        ('"a ""b"", c"', 'a "b", c'),
+        ('5" nail', '5" nail'),
+        ('"a\nb"', "a\nb"),
+        ('"a\r\n\n \rb"', "a\r\n\n \rb"),
+        ('"""\n1,""x""\n"""', '"\n1,"x"\n"'),
     ],
 )
-def test_a_large_file_is_divided_unless_records_span_lines(
-    spark, tmp_path, monkeypatch, field, text, is_divided
-):
-    monkeypatch.setattr(csv_files, "_LARGE_FILE_BYTES", 1024)
-    (tmp_path / "large.csv").write_text("id,text\n" + "".join(f'{number},"a,b"\n' for number in range(500)))
-    (tmp_path / "small.csv").write_text(f"id,text\n-1,{field}\n")
+def test_rows_do_not_depend_on_line_ends_or_on_how_a_file_is_divided(spark, tmp_path, split_bytes, field, text):
+    ends = itertools.cycle(["\n", "\r\n", "\r\n\n", "\r", "\n  \n"])
+    records = ["﻿", "text,id", *(f"{field if number % 3 else ''},{number}" for number in range(500))]
+    (tmp_path / "rows.csv").write_text("".join(map(str.__add__, records, ends)), newline="")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        rows = csv_files.read_csv(spark, str(tmp_path))
+        assert rows.columns == ["text", "id"]
+        assert_rows(rows, [(text if number % 3 else None, str(number)) for number in range(500)])
+
+
+@pytest.mark.parametrize("field", ['"a,b"', '"a\nb"'])
+def test_one_file_is_read_by_many_tasks(spark, tmp_path, large_table_plans, field):
+    (tmp_path / "rows.csv").write_text("id,text\n" + "".join(f"{number},{field}\n" for number in range(500)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
         rows = csv_files.read_csv(spark, str(tmp_path), "id int, text string")
-        assert (rows.selectExpr("spark_partition_id()").distinct().count() > 2) == is_divided
-        assert_rows(rows, [(-1, text), *[(number, "a,b") for number in range(500)]])
+        assert len(set(rows_of(rows.selectExpr("spark_partition_id()")))) > 3
+
+
+@pytest.mark.parametrize("body", ['1,"never closed\n2,x\n', '1,5" nail\n2,"a\nb"\n'])
+def test_a_quote_that_makes_records_ambiguous_fails_the_read(spark, tmp_path, body):
+    (tmp_path / "rows.csv").write_text("id,text\n" + body)
+    with pytest.raises(Exception, match=r"stray or unclosed quote in .*rows\.csv"):
+        csv_files.read_csv(spark, str(tmp_path)).collect()
 
 
-def test_small_files_are_not_opened_to_choose_their_reader(spark, tmp_path):
-    # Deliberately corrupted for the test: opening this file would fail.
-    (tmp_path / "rows.csv.gz").write_text("not gzip")
-    assert csv_files.choose_multiline(spark, str(tmp_path))
+def test_types_are_discovered_from_all_files(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("n,x,day,time,code,odd,none\n1,2,2011-07-01,2011-07-01,007,2011-02-30,\n")
+    (tmp_path / "2.csv").write_text("X,n,day,time,code,odd,none\nNaN,-9007199254740993,,2011-07-01 08:30,1,,\n")
+    types = [field.dataType.simpleString() for field in csv_files.discover_schema(spark, str(tmp_path))]
+    assert types == ["bigint", "double", "date", "timestamp_ntz", "string", "string", "string"]
+    rows = csv_files.infer_csv(spark, str(tmp_path), {}).selectExpr("n", "string(time)", "code")
+    assert_rows(rows, [(1, "2011-07-01 00:00:00", "007"), (-9007199254740993, "2011-07-01 08:30:00", "1")])
 
 
 def test_top_destinations_in_sql_and_in_code(spark, tmp_path):

@@ -3,6 +3,7 @@
 import datetime
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -11,9 +12,8 @@ from tallyframe.datasets.retail import top_customer_days
 from tallyframe.datasets.scores import COLUMN_NAMES, score_cells
 from tallyframe.datasets.tables import SCHEMAS
 from tallyframe.operators.factors import cube_stats
-from tallyframe.streaming import retail, scores, sinks
-from tallyframe.streaming.files import run_to_end
-from tests.helpers import assert_rows, rows_of, snapshot
+from tallyframe.streaming import archive, retail, scores, sinks
+from tests.helpers import assert_rows, data_files, rows_of, settings, snapshot
 from tests.shop import deliver, july, sale, write_sales
 
 TOTALS_SCHEMA = "key int, total bigint"
@@ -34,9 +34,9 @@ def output(tmp_path):
 def run(spark, landing, output):
     """Starts a job, lets it read all files present and returns its finished query."""
 
-    def run_job(start_job):
-        query = start_job(spark, str(landing), str(output))
-        run_to_end(query)
+    def run_job(start_job, **options):
+        query = start_job(spark, str(landing), str(output), **options)
+        query.awaitTermination()
         return query
 
     return run_job
@@ -64,6 +64,36 @@ def test_the_archive_holds_each_line_once(spark, landing, output, run):
     assert_rows(retail.read_archive(spark, str(output)), first + second + first)
 
 
+def test_one_arriving_file_is_read_by_several_tasks(spark, landing, output, run):
+    sales = [sale(number, day=1, cost=1) for number in range(200)]
+    write_sales(landing, sales)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
+        run(retail.start_archive)
+    assert len(data_files(output)) > 3
+    assert_rows(retail.read_archive(spark, str(output)), sales)
+
+
+def test_line_breaks_in_fields_and_odd_files_pass_through_a_stream(spark, landing, output, run):
+    line = (1, "A-1", 'mug\r\n2,"red"\n', *sale(1, day=1, cost=1)[3:])
+    write_sales(landing, [line]).rename(landing / "day [1] 50%.csv")
+    (landing / "empty.csv").touch()
+    run(retail.start_archive)
+    assert_rows(retail.read_archive(spark, str(output)), [line])
+
+
+def test_a_stream_keeps_the_schema_that_it_found_and_refuses_other_titles(spark, landing, output, run):
+    deliver(landing, ["id", "price", "day"], [(1, 2, july(1))])
+    deliver(landing, ["Price", "ID", "day"], [(0.5, 3, None)])
+    run(archive.start_archive_by_header)
+    deliver(landing, ["day", "id", "price"], [(july(2), 4, 5)])
+    deliver(landing, ["id", "cost", "day"], [(6, 7, july(3))])
+    with pytest.raises(StreamingQueryException, match=r"3\.csv has the titles"):
+        run(archive.start_archive_by_header)
+    stored = archive.read_archive_by_header(spark, str(output))
+    assert stored.dtypes == [("id", "bigint"), ("price", "double"), ("day", "date")]
+    assert_rows(stored, [(1, 2.0, july(1)), (3, 0.5, None), (4, 5.0, july(2))])
+
+
 def test_a_file_restored_with_an_old_date_is_still_read(spark, landing, output, run):
     write_sales(landing, [sale(1, day=1, cost=1)])
     run(retail.start_archive)
@@ -151,7 +181,8 @@ def test_the_live_table_reads_few_folders_after_many_files(spark, landing, outpu
 def test_an_upsert_touches_only_what_changed_and_ignores_a_replay(spark, landing, output, run):
     write_sales(landing, [sale(1, day=1, cost=1), sale(None, day=12, cost=None), sale(2, day=12, cost=8)])
     run(retail.start_spend_upsert)
-    quiet_week = snapshot(output / "data" / "invoice_week=2011-06-27")
+    first_files = set(retail.read_upserted_spend(spark, str(output)).inputFiles())
+    written = snapshot(output)
     write_sales(landing, [sale(1, day=None, cost=1, delivered=13)])
     write_sales(landing, [sale(None, day=12, cost=2, delivered=20), sale(1, day=20, cost=4)])
     run(retail.start_spend_upsert)
@@ -166,7 +197,26 @@ def test_an_upsert_touches_only_what_changed_and_ignores_a_replay(spark, landing
             (1, july(20), 1, 4.0, july(20)),
         ],
     )
-    assert quiet_week and quiet_week.items() <= snapshot(output).items()
+    assert written.items() <= snapshot(output).items()
+    replaced = first_files - set(retail.read_upserted_spend(spark, str(output)).inputFiles())
+    assert len(replaced) == len(sinks.superseded_folders(spark, str(output / "data"))) == 1 < len(first_files)
+
+
+def test_a_late_line_writes_one_bucket_of_its_week_once(spark, landing, output, run):
+    def rows_written():
+        return sum(pq.read_metadata(path).num_rows for path in data_files(output))
+
+    write_sales(landing, [sale(customer, day=1, cost=1) for customer in range(160)])
+    run(retail.start_spend_upsert, customer_buckets=8)
+    assert rows_written() == 160
+    before_the_late_line = retail.read_upserted_spend(spark, str(output))
+    write_sales(landing, [sale(7, day=1, cost=2, delivered=30)])
+    with pytest.raises(StreamingQueryException, match="partitioned by week and 8 customer buckets"):
+        run(retail.start_spend_upsert, customer_buckets=3)
+    run(retail.start_spend_upsert, customer_buckets=8)
+    assert 160 < rows_written() <= 160 + 160 / 4
+    assert_rows(before_the_late_line.agg(F.sum("total_cost")), [(160.0,)])
+    assert_rows(retail.read_upserted_spend(spark, str(output)).agg(F.sum("total_cost")), [(162.0,)])
 
 
 def test_an_upsert_takes_placeholder_dates(spark, landing, output, run):
@@ -179,17 +229,18 @@ def test_an_upsert_takes_placeholder_dates(spark, landing, output, run):
 
 
 def test_an_upsert_survives_a_crash_that_loses_a_partition(spark, landing, output, run, monkeypatch):
-    def crash_while_replacing(*_):
-        for path in snapshot(output / "data"):
+    def crash_before_publishing(*_):
+        for path in snapshot(output / "data" / "batch_id=1"):
             path.unlink()
-        raise OSError("made-up crash between removing the old files and adding the new")
+        raise OSError("made-up crash that loses the new files before their manifest is written")
 
     write_sales(landing, [sale(1, day=1, cost=1), sale(2, day=1, cost=2)])
     run(retail.start_spend_upsert)
     write_sales(landing, [sale(1, day=1, cost=4)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(sinks, "replace_partitions", crash_while_replacing)
+        patch.setattr(sinks, "write_text", crash_before_publishing)
         run(retail.start_spend_upsert)
+    assert_rows(retail.read_upserted_spend(spark, str(output)).select("total_cost"), [(1.0,), (2.0,)])
     run(retail.start_spend_upsert)
     table = retail.read_upserted_spend(spark, str(output))
     assert_rows(table, [(1, july(1), 2, 5.0, july(1)), (2, july(1), 1, 2.0, july(1))])
@@ -203,32 +254,29 @@ def test_a_day_closes_after_a_week_and_is_then_forgotten(spark, landing, output,
     refused = [sale(1, day=day, cost=64, delivered=9) for day in (1, None, 30)]
     write_sales(landing, [sale(None, day=1, hour=23, cost=8, delivered=8)])
     write_sales(landing, [sale(1, day=9, cost=16), *refused])
-    query = run(retail.start_closed_days)
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+    run(retail.start_closed_days)
     forget_last_commit(output)
+    for _ in range(2):
+        write_sales(landing, [])
     run(retail.start_closed_days)
+    running = spark.read.parquet(str(output / "running")).select("invoice_day").distinct()
+    assert_rows(running, [(july(2),), (july(8),), (july(9),)])
     assert_rows(retail.read_closed_days(spark, str(output)), [(None, july(1), 9.0)])
     assert_rows(retail.read_set_aside_lines(spark, str(output)), refused)
 
 
-def test_a_file_for_a_closed_day_is_reported_and_changes_nothing(spark, landing, output, run):
+def test_each_line_of_a_file_out_of_order_is_counted_or_set_aside(spark, landing, output, run):
     write_sales(landing, [sale(1, day=1, cost=1), sale(1, day=20, cost=2)])
     run(retail.start_closed_days)
-    write_sales(landing, [sale(1, day=1, cost=4, delivered=2)])
-    with pytest.raises(ValueError, match="out of order"):
-        run(retail.start_closed_days)
+    for_closed_days = [sale(1, day=1, cost=4, delivered=2), sale(2, day=12, cost=4)]
+    write_sales(landing, [*for_closed_days, sale(1, day=13, cost=16)])
+    run(retail.start_closed_days)
+    forget_last_commit(output)
     write_sales(landing, [sale(1, day=30, cost=8)])
     run(retail.start_closed_days)
-    assert_rows(retail.read_closed_days(spark, str(output)), [(1, july(1), 1.0), (1, july(20), 2.0)])
-
-
-def test_state_partitions_apply_to_the_stream_alone(spark, landing, output):
-    write_sales(landing, [sale(1, day=1, cost=1)])
-    settings_before = spark.conf.getAll
-    query = retail.start_closed_days(spark, str(landing), str(output), state_partitions=2)
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
-    assert spark.conf.getAll == settings_before
+    closed = [(1, july(1), 1.0), (1, july(13), 16.0), (1, july(20), 2.0)]
+    assert_rows(retail.read_closed_days(spark, str(output)), closed)
+    assert_rows(retail.read_set_aside_lines(spark, str(output)), for_closed_days)
 
 
 def test_the_live_cube_never_reads_a_file_again(spark, table, landing, output, run):
