@@ -22,7 +22,8 @@ from tallyframe.storage import materialize
 # Up to this many levels, the normal equations (levels squared numbers) are collected and solved directly.
 MAX_DIRECT_LEVELS = 1000
 
-_MAX_STEPS = 1000
+DEFAULT_MAX_STEPS = 1000
+
 _TOLERANCE = 1e-13
 
 
@@ -56,10 +57,13 @@ class AdditiveModel:
         return self.effects.withColumn("constant", F.lit(self.constant).cast("double"))
 
 
-def fit_additive_model(cells: DataFrame, max_direct_levels: int = MAX_DIRECT_LEVELS) -> AdditiveModel:
+def fit_additive_model(
+    cells: DataFrame, max_direct_levels: int = MAX_DIRECT_LEVELS, max_steps: int = DEFAULT_MAX_STEPS
+) -> AdditiveModel:
     """Fit the model to a moments table, which is read several times and so should be stored.
 
     With more than ``max_direct_levels`` levels the effects are found by iteration on the cluster instead.
+    That gives the same effects, or an error if they have not settled after ``max_steps``.
     """
     factors = moments.keys_of(cells)
     cells = cells.where(F.col(COUNT) > 0)
@@ -69,7 +73,8 @@ def fit_additive_model(cells: DataFrame, max_direct_levels: int = MAX_DIRECT_LEV
     equations = _normal_equations(cells, factors, constant)
     if level_count <= max_direct_levels:
         return AdditiveModel(factors, constant, _solve_directly(equations))
-    return AdditiveModel(factors, constant, _solve_iteratively(materialize(equations, "equations"), constant))
+    effects = _solve_iteratively(materialize(equations, "equations"), constant, max_steps)
+    return AdditiveModel(factors, constant, effects)
 
 
 def _normal_equations(cells: DataFrame, factors: Sequence[str], constant: float | None) -> DataFrame:
@@ -101,7 +106,7 @@ def _solve_directly(equations: DataFrame) -> DataFrame:
     return literal_table(equations.sparkSession, rows, "factor string, level string, effect double")
 
 
-def _solve_iteratively(equations: DataFrame, constant: float) -> DataFrame:
+def _solve_iteratively(equations: DataFrame, constant: float, max_steps: int) -> DataFrame:
     """Conjugate gradients (Hestenes and Stiefel, 1952) with the same scaling, on a table of the levels."""
     effect, residual, direction = F.col("effect"), F.col("residual"), F.col("direction")
     scaled_residual = residual / F.col("rows")
@@ -113,7 +118,7 @@ def _solve_iteratively(equations: DataFrame, constant: float) -> DataFrame:
     error, all_rows = state.agg(squared_error, F.sum("rows")).first()
     negligible_error = _TOLERANCE**2 * (error + all_rows * constant**2)
 
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         if error <= negligible_error:
             return state.select("own.*", "effect")
         directions = state.select(F.col("own").alias("other"), "direction")
@@ -125,4 +130,4 @@ def _solve_iteratively(equations: DataFrame, constant: float) -> DataFrame:
         state = state.withColumns(moved).drop("product")
         previous_error, error = error, state.agg(squared_error).first()[0]
         state = state.withColumn("direction", scaled_residual + error / previous_error * direction)
-    raise RuntimeError(f"the effects did not settle within {_MAX_STEPS} steps")
+    raise RuntimeError(f"the effects did not settle within {max_steps} steps")

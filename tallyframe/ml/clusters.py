@@ -1,5 +1,6 @@
 """K-means clusters of rows that have an array column ``features``."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -11,29 +12,46 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import columns
 from tallyframe.storage import checkpoint
 
+logger = logging.getLogger(__name__)
+
 # Training normally converges within a few dozen steps; MLlib's default of 20 would often stop it early.
-_MAX_STEPS = 300
-_MAX_STARTS = 5
+DEFAULT_MAX_STEPS = 300
+DEFAULT_MAX_STARTS = 5
 
 
-def fit_clusters(training: DataFrame, clusters: int, seed: int, good_enough: float = 0.05) -> KMeansModel:
+def fit_clusters(
+    training: DataFrame,
+    clusters: int,
+    seed: int,
+    good_enough: float = 0.05,
+    max_steps: int = DEFAULT_MAX_STEPS,
+    max_starts: int = DEFAULT_MAX_STARTS,
+) -> KMeansModel:
     """Learn up to ``clusters`` centres. The model has MLlib's ``save`` and ``load``.
 
     Equal vectors become one point weighted by their number. That leaves the objective as it is, and the
     table is scanned once however many steps the training takes. While the clusters leave more than the share
-    ``good_enough`` of the points' spread unexplained, a few other starts are tried, and the best is kept.
+    ``good_enough`` of the points' spread unexplained, up to ``max_starts`` starts are tried, and the best is
+    kept. A warning is logged if that one still misses the share, or used up its ``max_steps``.
     """
     counts = checkpoint(training.groupBy("features").agg(F.count("*").cast("double").alias("weight")))
     points = counts.withColumn("features", array_to_vector(F.col("features")))
-    acceptable_cost = good_enough * _spread(points)
+    spread = max(_spread(points), 0.0)
+    acceptable_cost = good_enough * spread
     # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
-    estimator = KMeans(k=clusters, weightCol="weight", maxIter=_MAX_STEPS, solver="row")
+    estimator = KMeans(k=clusters, weightCol="weight", maxIter=max_steps, solver="row")
     models = []
-    for start in range(_MAX_STARTS):
+    for start in range(max_starts):
         models.append(estimator.setSeed(seed + start).fit(points))
         if models[-1].summary.trainingCost <= acceptable_cost:
             break
-    return min(models, key=lambda model: model.summary.trainingCost)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.trainingCost > acceptable_cost and spread:
+        left = best.summary.trainingCost / spread
+        logger.warning("the best of %d starts leaves %.3g of the spread, above %.3g", max_starts, left, good_enough)
+    if best.summary.numIter >= max_steps:
+        logger.warning("the centres had not settled after %d steps", max_steps)
+    return best
 
 
 def _spread(points: DataFrame) -> float:

@@ -52,13 +52,17 @@ def fit_line_clusters(
     cutoff: datetime.datetime = TRAINING_CUTOFF,
     clusters: int = DEFAULT_CLUSTERS,
     seed: int = DEFAULT_SEED,
+    **limits: float,
 ) -> LineClusters | None:
-    """Learn the encoding and the centres from the lines before ``cutoff``; ``None`` if there are none."""
+    """Learn the encoding and the centres from the lines before ``cutoff``; ``None`` if there are none.
+
+    ``limits`` are ``good_enough``, ``max_steps`` and ``max_starts`` of ``fit_clusters``.
+    """
     prepared = prepare_features(_without_infinite_prices(lines), cutoff)
     if prepared.train_size == 0:
         return None
     training = prepared.lines.where(F.col("split_name") == TRAIN)
-    return LineClusters(prepared.encoding, fit_clusters(training, clusters, seed))
+    return LineClusters(prepared.encoding, fit_clusters(training, clusters, seed, **limits))
 
 
 def _without_infinite_prices(lines: DataFrame) -> DataFrame:

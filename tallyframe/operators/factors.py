@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, columns, has_values
-from tallyframe.functions.numbers import finite
 from tallyframe.operators import moments
 from tallyframe.operators.joins import join_tables
 from tallyframe.operators.moments import COUNT, MOMENTS, POPULATION, SAMPLE
@@ -25,7 +24,7 @@ GROUPING_ID = "grouping_id"
 LEVEL_KEYS = ("factor", "level")
 ROLLED_UP = "ALL"
 
-# Each cell counts towards 2 ** factors cube rows, so wider cubes are refused.
+# Each cell counts towards 2 ** factors cube rows, so a wider cube must be asked for with ``max_factors``.
 MAX_CUBE_FACTORS = 12
 
 # Size of the KLL quantile sketches. Their rank error stays below 0.03% with 99% confidence.
@@ -42,11 +41,15 @@ def grouping_id_of(factors: Sequence[str], fixed: Collection[str]) -> int:
 
 
 def labelled_cube(
-    rows: DataFrame, factors: Sequence[str], aggregates: Sequence[Column], label: str = ROLLED_UP
+    rows: DataFrame,
+    factors: Sequence[str],
+    aggregates: Sequence[Column],
+    label: str = ROLLED_UP,
+    max_factors: int = MAX_CUBE_FACTORS,
 ) -> DataFrame:
     """The cube of any aggregates: the factors as text, ``grouping_id``, then the aggregates."""
-    if not 0 < len(factors) <= MAX_CUBE_FACTORS:
-        raise ValueError(f"a cube takes 1 to {MAX_CUBE_FACTORS} factors, not {len(factors)}")
+    if not 0 < len(factors) <= max_factors:
+        raise ValueError(f"a cube takes 1 to {max_factors} factors, not {len(factors)}")
     cube = rows.cube(*columns(factors)).agg(F.grouping_id().cast("bigint").alias(GROUPING_ID), *aggregates)
     return cube.withColumns(
         {
@@ -56,10 +59,12 @@ def labelled_cube(
     )
 
 
-def cube_stats(cells: DataFrame, ddof: int = SAMPLE, label: str = ROLLED_UP) -> DataFrame:
+def cube_stats(
+    cells: DataFrame, ddof: int = SAMPLE, label: str = ROLLED_UP, max_factors: int = MAX_CUBE_FACTORS
+) -> DataFrame:
     """The cube of count ``n``, ``mean`` and ``variance``. Only cells are expanded, not the rows in them."""
     factors = moments.keys_of(cells)
-    cube = labelled_cube(cells, factors, moments.merged_moments(), label)
+    cube = labelled_cube(cells, factors, moments.merged_moments(), label, max_factors)
     return cube.select(*columns(factors), GROUPING_ID, *_statistics(ddof))
 
 
@@ -120,9 +125,10 @@ def approximate_median_cube(
 ) -> DataFrame:
     """The cube of the exact count ``n`` and a value of the target within 0.1% of the middle rank.
 
-    Each cell is sketched once in bounded memory, and the subtotals merge the cells' sketches.
+    Each cell is sketched once in bounded memory, and the subtotals merge the cells' sketches. Null and NaN
+    are skipped. An infinite value has a rank like any other, as in an exact median.
     """
-    values = rows.select(*columns(factors), finite(column(target)).alias("_value")).dropna(subset="_value")
+    values = rows.select(*columns(factors), column(target).cast("double").alias("_value")).dropna(subset="_value")
     # Sketches are large, so no task merges those of all input partitions.
     bundle = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
     bundles = values.withColumn("_bundle", bundle).groupBy(*columns(factors), "_bundle")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import column, columns, group_key
 from tallyframe.operators.joins import attach_summary, join_tables
 from tallyframe.operators.sizing import measure, part_count
+from tallyframe.operators.skew import probe_hot_keys, split_by_keys
 from tallyframe.storage import materialize
 
 # Columns added by :func:`with_positions`.
@@ -127,9 +128,19 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "place") -
     return runs.select(F.explode(places).alias(name), *fields)
 
 
-def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
-    """``row_number`` within groups of any size. ``order`` must tell the rows of a group apart."""
-    placed = with_positions(rows, keys, order, F.lit(1))
+def number_within(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str, *, probe: DataFrame | None = None
+) -> DataFrame:
+    """``row_number`` within groups of any size. ``order`` must tell the rows of a group apart.
+
+    Only hot groups are cut into slices; all others take one plain window. If ``rows`` is an aggregate, pass
+    its input as ``probe``, where the hot keys are found more cheaply.
+    """
+    hot = probe_hot_keys(rows if probe is None else probe, keys, MAX_PLAIN_GROUP)
+    ordinary, large = (rows, None) if hot is None else split_by_keys(rows, keys, hot)
+    placed = _window_positions(ordinary, keys, order, F.lit(1))
+    if large is not None:
+        placed = placed.unionByName(with_positions(large, keys, order, F.lit(1)))
     return placed.select(*columns(rows.columns), (F.col(BEFORE) + 1).alias(name))
 
 

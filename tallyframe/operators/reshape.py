@@ -13,15 +13,11 @@ from tallyframe.functions.columns import column, columns
 from tallyframe.functions.numbers import is_missing
 from tallyframe.functions.text import words
 from tallyframe.literals import literal_table
-from tallyframe.operators.sizing import measure
-from tallyframe.operators.skew import flag_hot_keys, hot_keys
+from tallyframe.operators.skew import probe_hot_keys, split_by_keys
 
 TRAIN = "train"
 TEST = "test"
 
-# A group with more than this share of all rows is gathered as counts.
-_HOT_GROUP_SHARE = 0.01
-
 
 def fill_missing(
     rows: DataFrame, number: float | None = 0, text: str | None = None, count_as: str | None = None
@@ -83,12 +79,12 @@ def collect_sorted(rows: DataFrame, keys: Sequence[str], value: str, name: str)
     gathering it is bounded by its distinct values. Other groups are spared this second shuffle.
     """
     whole_list = F.sort_array(F.collect_list(column(value))).alias(name)
-    hot = measure(hot_keys(rows, keys, _HOT_GROUP_SHARE))
-    if hot.size == 0:
+    hot = probe_hot_keys(rows, keys)
+    if hot is None:
         return rows.groupBy(*columns(keys)).agg(whole_list)
-    flagged = flag_hot_keys(rows, keys, hot.rows, "_is_hot")
-    ordinary = flagged.where(~F.col("_is_hot")).groupBy(*columns(keys)).agg(whole_list)
-    return ordinary.union(_collect_from_counts(flagged.where("_is_hot"), keys, value, name))
+    ordinary, large = split_by_keys(rows, keys, hot)
+    lists = ordinary.groupBy(*columns(keys)).agg(whole_list)
+    return lists.union(_collect_from_counts(large, keys, value, name))
 
 
 def _collect_from_counts(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Laying rows out in numbered shards.
 
-Shard ``n`` of a result is its Spark partition ``n``. Only a sorted shard too large for one task has several.
+Shard ``n`` of a result is its Spark partition ``n``. A sorted shard has several only if the caller asks.
 """
 
 import math
@@ -19,8 +19,6 @@ SHARD_NO = "shard_no"
 SHARD_ROW = "shard_row"
 IS_HOT = "is_hot"
 
-DEFAULT_ROWS_PER_TASK = 20_000_000
-
 
 def even_shards(rows: DataFrame, shards: int) -> DataFrame:
     """Deal the rows out in turn, so that shard sizes are nearly equal whatever the rows hold."""
@@ -45,11 +43,11 @@ def sorted_shards(
     keys: Sequence[str],
     order: Sequence[str],
     shards: int,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Keep each key whole in one shard, and number each shard's rows ascending by ``order``.
 
-    A shard is at least as large as its largest key. One of more than ``rows_per_task`` rows is therefore
+    A shard is at least as large as its largest key. If ``rows_per_task`` is given, a larger shard is
     sorted by many tasks, and comes as consecutive partitions of at most that many rows.
     """
     numbered = rows.select(_shard_of(F.xxhash64(*columns(keys)), shards), "*")
@@ -57,7 +55,7 @@ def sorted_shards(
 
 
 def merge_shards(
-    sharded: DataFrame, order: Sequence[str], shards: int, rows_per_task: int = DEFAULT_ROWS_PER_TASK
+    sharded: DataFrame, order: Sequence[str], shards: int, rows_per_task: int | None = None
 ) -> DataFrame:
     """Merge whole shards of :func:`sorted_shards` into fewer, so that no key is parted."""
     merged = sharded.drop(SHARD_ROW).withColumn(SHARD_NO, _shard_of(F.col(SHARD_NO), shards))
@@ -68,10 +66,13 @@ def _shard_of(number: Column, shards: int) -> Column:
     return F.pmod(number, F.lit(shards)).cast("int").alias(SHARD_NO)
 
 
-def _sort_shards(numbered: DataFrame, order: Sequence[str], shards: int, rows_per_task: int) -> DataFrame:
+def _sort_shards(
+    numbered: DataFrame, order: Sequence[str], shards: int, rows_per_task: int | None
+) -> DataFrame:
     output = columns([SHARD_NO, SHARD_ROW, *numbered.drop(SHARD_NO).columns])
     # At most one row per shard is collected and broadcast.
-    oversized = sorted(numbered.groupBy(SHARD_NO).count().where(F.col("count") > rows_per_task).collect())
+    sizes = [] if rows_per_task is None else sorted(numbered.groupBy(SHARD_NO).count().collect())
+    oversized = [(shard, size) for shard, size in sizes if size > rows_per_task]
     if not oversized:
         return _sort_whole(numbered, order, shards).select(*output)
 

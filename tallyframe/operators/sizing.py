@@ -15,8 +15,6 @@ _UNCOMPRESSED_FACTOR = 8
 _BYTES_PER_FIELD = 8
 _BYTES_PER_PART = 256 * 1024 * 1024
 _MIN_PARTS = 8
-# Spark's default limit on the buckets of a table.
-_MAX_PARTS = 100_000
 
 
 class Measured(NamedTuple):
@@ -79,7 +77,7 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
 
 def part_count(rows: DataFrame) -> int:
     """A default number of shards, buckets or files that grows with the table."""
-    return min(max(estimated_bytes(rows) // _BYTES_PER_PART + 1, _MIN_PARTS), _MAX_PARTS)
+    return max(estimated_bytes(rows) // _BYTES_PER_PART + 1, _MIN_PARTS)
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

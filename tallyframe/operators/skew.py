@@ -18,6 +18,11 @@ PROBE_FRACTION = 0.01
 # Pieces are a quarter of an average task, so that a few of them meeting in one task do no harm.
 _PIECES_PER_TASK = 4
 
+# Fewer sampled rows than this are no evidence that a key is hot.
+_MIN_PROBED_ROWS = 10
+
+SHARE = "_share"
+
 _KEY = "_hot_key"
 
 
@@ -27,10 +32,11 @@ class JoinSide(NamedTuple):
     piece: str
     pieces: str
     repeated: str
+    copies: str
 
 
-LEFT = JoinSide("_left_piece", "_left_pieces", "_left_repeated")
-RIGHT = JoinSide("_right_piece", "_right_pieces", "_right_repeated")
+LEFT = JoinSide("_left_piece", "_left_pieces", "_left_repeated", "_left_copies")
+RIGHT = JoinSide("_right_piece", "_right_pieces", "_right_repeated", "_right_copies")
 
 
 def flag_hot_keys(rows: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
@@ -45,11 +51,37 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
 
     There are fewer than ``1 / share`` of them however large the table is, so they are safe to broadcast.
     """
+    return hot_key_shares(rows, keys, share).drop(SHARE)
+
+
+def hot_key_shares(rows: DataFrame, keys: Sequence[str], share: float, min_rows: float = 0) -> DataFrame:
+    """The :func:`hot_keys` with more than ``min_rows`` rows, each with its ``SHARE`` of all rows."""
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
     counts = rows.groupBy(*columns(keys)).agg(F.count("*").alias("_rows"))
     total = counts.agg(F.sum("_rows")).scalar()
-    return counts.where(F.col("_rows") > exact_share(total, share)).drop("_rows")
+    hot = counts.where((F.col("_rows") > exact_share(total, share)) & (F.col("_rows") > min_rows))
+    return hot.withColumn(SHARE, F.col("_rows") / total).drop("_rows")
+
+
+def probe_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = 0) -> DataFrame | None:
+    """The keys that would fill a quarter of a task and have about ``min_rows`` or more; ``None`` if none do.
+
+    Only a sample is counted, so use the result to choose how groups are processed and not which. There are at
+    most four such keys per shuffle partition.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.select(*columns(keys)).sample(PROBE_FRACTION, seed=0)
+    least = max(min_rows * PROBE_FRACTION, _MIN_PROBED_ROWS)
+    hot = measure(hot_key_shares(sample, keys, 1 / (tasks * _PIECES_PER_TASK), least).drop(SHARE))
+    return hot.rows if hot.size else None
+
+
+def split_by_keys(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is not among a bounded list of ``hot`` ones, and the rows whose key is."""
+    listed = F.broadcast(hot.select(group_key(hot.columns).alias(_KEY)))
+    is_listed = group_key(keys) == F.col(_KEY)
+    return rows.join(listed, is_listed, "left_anti"), rows.join(listed, is_listed, "left_semi")
 
 
 def plan_pieces(left_keys: DataFrame, right_keys: DataFrame | None) -> DataFrame | None:
@@ -90,8 +122,8 @@ def cut_hot_keys(
     """Add ``LEFT.piece`` and ``RIGHT.piece`` to one side of a join, as further join keys.
 
     A row goes to one piece of its own side and is repeated for every piece of the other side, so each pair
-    of matching rows meets exactly once. ``side.repeated`` marks the repeats: their key is known to occur on
-    the other side, so an outer join must not report them as unmatched.
+    of matching rows meets exactly once. ``side.repeated`` marks the repeats, and ``side.copies`` counts them.
+    That one of them finds no partner does not make the row unmatched.
     """
     other = RIGHT if side == LEFT else LEFT
     can_match = F.lit(True) if nulls_match else all_of(column(key).isNotNull() for key in keys)
@@ -100,6 +132,7 @@ def cut_hot_keys(
     return rows.join(F.broadcast(pieces), group_key(keys) == F.col(_KEY), "left").select(
         *columns(rows.columns),
         (other_pieces > 1).alias(side.repeated),
+        other_pieces.alias(side.copies),
         F.when(own_pieces > 1, F.pmod(scatter(rows), own_pieces)).otherwise(0).alias(side.piece),
         F.explode(F.sequence(F.lit(0), other_pieces - 1)).alias(other.piece),
     )

@@ -9,7 +9,7 @@ from tallyframe.jobs import retail
 from tallyframe.operators import sharding
 from tallyframe.operators.sharding import IS_HOT, SHARD_NO, SHARD_ROW
 from tallyframe.operators.sizing import part_count
-from tallyframe.sources.bucketed import BucketedTable, count_matches, store_in_matching_buckets
+from tallyframe.sources.bucketed import MAX_BUCKETS, BucketedTable, count_matches, store_in_matching_buckets
 from tallyframe.sources.catalog import create_scratch_database
 from tallyframe.sources.columnar import ROW_ID
 from tallyframe.storage import scratch_path
@@ -77,7 +77,7 @@ def people_programs_bucketed(spark: SparkSession, data_dir: str, buckets: int |
         people: read_table(spark, data_dir, "people"),
         programs: read_table(spark, data_dir, "graduate_programs"),
     }
-    store_in_matching_buckets(tables, buckets or part_count(tables[people]))
+    store_in_matching_buckets(tables, buckets or min(part_count(tables[people]), MAX_BUCKETS))
     # A person has one row and one program, so people counted per program add up without a distinct count.
     matches = count_matches(spark, people, programs, ["school", "degree"])
     return matches.groupBy("school", "degree").agg(
@@ -110,7 +110,7 @@ def retail_hot_customer_shards(
 def store_shards(sharded: DataFrame, path: str) -> DataFrame:
     """Write one sorted file for each shard that has rows, and return the stored rows.
 
-    A shard that was too large for one task gets several files, which go on in the order of their names.
+    A shard that comes in several partitions gets several files, which go on in the order of their names.
     """
     in_order = sharded.sortWithinPartitions(SHARD_NO, SHARD_ROW)
     in_order.write.option("maxRecordsPerFile", 0).parquet(path, partitionBy=SHARD_NO)
@@ -118,12 +118,12 @@ def store_shards(sharded: DataFrame, path: str) -> DataFrame:
 
 
 def flights_clustered_by_destination(
-    spark: SparkSession,
-    data_dir: str,
-    shards: int | None = None,
-    rows_per_file: int = sharding.DEFAULT_ROWS_PER_TASK,
+    spark: SparkSession, data_dir: str, shards: int | None = None, rows_per_file: int | None = None
 ) -> DataFrame:
-    """The flights in sorted shard files, each destination whole in a shard, for readers who filter by it."""
+    """The flights in sorted shard files, each destination whole in a shard, for readers who filter by it.
+
+    Each shard is one file, written by one task. Pass ``rows_per_file`` to let larger shards have several.
+    """
     flights = read_table(spark, data_dir, "flight_routes")
     shards = shards or part_count(flights)
     sharded = sharding.sorted_shards(flights, [DEST], SHARD_ORDER, shards, rows_per_file)

@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, columns, group_key
-from tallyframe.operators.skew import flag_hot_keys, hot_keys, scatter
+from tallyframe.operators.skew import SHARE, hot_key_shares, scatter
 from tallyframe.storage import checkpoint
 
 KEY_CLASS = "key_class"
 HOT = "hot"
 ORDINARY = "ordinary"
 
+# Spark's default limit on the buckets of a table.
+MAX_BUCKETS = 100_000
+
 
 class BucketedTable(NamedTuple):
     """A catalog table and the column that it is bucketed by."""
@@ -29,19 +32,23 @@ class BucketedTable(NamedTuple):
 
 
 def store_in_matching_buckets(tables: Mapping[BucketedTable, DataFrame], buckets: int) -> None:
-    """Create managed tables with the same number of buckets. A key that fills half a bucket is hot."""
-    keys = [rows.select(column(table.key)) for table, rows in tables.items()]
+    """Create managed tables with the same number of buckets. A key that fills half a bucket is hot.
+
+    A hot key is written in as many pieces as it would fill buckets. Together all keys fill each bucket once,
+    so a table has at most three files per bucket on average.
+    """
+    keys = [rows.select(column(table.key).alias("_hot_key")) for table, rows in tables.items()]
     all_keys = reduce(lambda first, second: first.union(second), keys)
-    hot = checkpoint(hot_keys(all_keys, all_keys.columns, 0.5 / buckets))
-    is_hot = F.col("_is_hot")
+    hot = checkpoint(hot_key_shares(all_keys, ["_hot_key"], 0.5 / buckets))
+    pieces = F.coalesce(F.ceil(F.col(SHARE) * buckets), F.lit(1))
     for table, rows in tables.items():
-        # Bucketing uses ``hash`` too, so each task writes one ordinary bucket and a share of the hot rows.
-        task = F.pmod(F.when(is_hot, scatter(rows)).otherwise(F.hash(column(table.key))), buckets)
+        # Bucketing uses ``hash`` too, so each task writes one bucket and pieces of the hot keys just before it.
+        task = F.pmod(F.hash(column(table.key)) + F.pmod(scatter(rows), pieces), buckets).cast("int")
         placed = (
-            flag_hot_keys(rows, [table.key], hot, "_is_hot")
-            .withColumns({KEY_CLASS: F.when(is_hot, HOT).otherwise(ORDINARY), "_task": task})
+            rows.join(F.broadcast(hot), column(table.key).eqNullSafe(F.col("_hot_key")), "left")
+            .withColumns({KEY_CLASS: F.when(F.isnull(SHARE), ORDINARY).otherwise(HOT), "_task": task})
             .repartitionById(buckets, "_task")
-            .drop("_is_hot", "_task")
+            .drop("_hot_key", SHARE, "_task")
         )
         writer = placed.write.partitionBy(KEY_CLASS).bucketBy(buckets, table.key).sortBy(table.key)
         writer.saveAsTable(table.name, "parquet")

@@ -1,15 +1,16 @@
 """Raw text files as numbered lines, so that a load can say where a bad line stands."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.ranking import number_within
+from tallyframe.operators.joins import attach_summary
+from tallyframe.storage import materialize
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no`` from 1 and ``line_text`` for all files under ``path``.
 
-    A large file is still read and numbered by many tasks.
+    A large file is still read and numbered by many tasks. Only the line counts of its blocks are shuffled.
     """
     lines = spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -17,5 +18,10 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_serial"),
         F.col("value").alias("line_text"),
     )
-    numbered = number_within(lines, ["file_name"], [F.col("_block_start"), F.col("_serial")], "line_no")
-    return numbered.select("file_name", "line_no", "line_text")
+    # Serial numbers are consecutive within a block, but another scan might start them elsewhere.
+    lines, block = materialize(lines, "lines"), ["file_name", "_block_start"]
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("_lines"), F.max("_serial").alias("_last"))
+    lines_so_far = F.sum("_lines").over(Window.partitionBy("file_name").orderBy("_block_start"))
+    shifts = blocks.select(*block, (lines_so_far - F.col("_last")).alias("_shift"))
+    line_no = (F.col("_serial") + F.col("_shift")).alias("line_no")
+    return attach_summary(lines, shifts, block).select("file_name", line_no, "line_text")

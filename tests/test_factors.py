@@ -109,6 +109,11 @@ def test_a_cube_of_too_many_factors_is_refused(spark):
         factors.cube_stats(cell_moments(rows, names, "id"))
 
 
+def test_the_caller_sets_the_limit_on_factors(cells):
+    with pytest.raises(ValueError, match="a cube takes 1 to 1 factors"):
+        factors.cube_stats(cells, max_factors=1)
+
+
 def test_factors_may_have_any_name_and_type(table):
     names = ["race/ethnicity", "a.b `c`", "math score"]
     rows = table("a int, b boolean, x int", [(1, True, 4)]).toDF(*names)

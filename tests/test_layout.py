@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyframe.datasets.tables import read_table
 from tallyframe.jobs import retail
 from tallyframe.operators import sharding
+from tallyframe.operators.sizing import part_count
 from tallyframe.plans import layout
 from tallyframe.sources import bucketed
 from tallyframe.sources.catalog import create_scratch_database
@@ -64,7 +65,18 @@ def test_flights_lie_in_one_sorted_file_per_shard(spark, data_dir):
         assert positions == sorted(positions)
 
 
-def test_an_oversized_shard_goes_on_over_several_files(spark, odd_dir):
+def test_by_default_a_shard_of_any_size_is_one_partition(spark):
+    # Counting this many rows would never end, so the plan cannot depend on their number.
+    endless = spark.range(2**60).withColumn("key", F.col("id") % 3)
+    plan = plan_of(sharding.sorted_shards(endless, ["key"], ["id"], shards=4))
+    assert plan.count("Exchange") == 1 and "Union" not in plan
+
+
+def test_the_default_number_of_parts_keeps_growing(spark):
+    assert part_count(spark.range(2**45)) > 1_000_000
+
+
+def test_on_request_an_oversized_shard_goes_on_over_several_files(spark, odd_dir):
     flights = sql_rows("FROM flight_routes", odd_dir)
     limit = len(flights) // 5
     stored = layout.flights_clustered_by_destination(spark, odd_dir, shards=8, rows_per_file=limit)
@@ -115,6 +127,16 @@ def test_ordinary_keys_join_by_bucket_and_hot_keys_apart(spark, table, large_tab
     assert_rows(matches, [(50, "x", 2), (50, "y", 1), (1, "x", 1)])
 
 
+def test_many_buckets_do_not_multiply_the_files_of_hot_keys(spark):
+    stored = bucketed.BucketedTable(f"{create_scratch_database(spark, 'buckets')}.people", "program")
+    number = F.col("id")
+    program = F.when(number % 3 == 0, -1).when(number % 3 == 1, number % 20).otherwise(number)
+    bucketed.store_in_matching_buckets({stored: spark.range(30_000).withColumn("program", program)}, 64)
+    people = spark.table(stored.name)
+    assert people.count() == 30_000 and len(people.inputFiles()) <= 2 * 64
+    assert people.where("program = -1").select("_metadata.file_name").distinct().count() == math.ceil(64 / 3)
+
+
 def test_archive_files_are_compressed_and_bounded(spark, odd_dir, tmp_path):
     lines = read_table(spark, odd_dir, "retail_lines")
     assert_rows(retail.archive_lines(lines, str(tmp_path / "archive"), rows_per_file=400), lines)

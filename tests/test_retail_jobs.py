@@ -9,9 +9,11 @@ from pyspark import TaskContext
 from tallyframe.datasets.retail import LINE_SCHEMA
 from tallyframe.datasets.tables import read_table
 from tallyframe.jobs import retail
+from tallyframe.plans.retail import approx_median_cost_cube
 from tallyframe.sources.catalog import create_scratch_database
 from tests.helpers import assert_rows, plan_of, rows_of, snapshot
-from tests.shop import july, sale, write_sales
+from tests.odd_tables import write_tables
+from tests.shop import SALE_HEADER, deliver, july, sale, write_sales
 
 
 def test_the_window_length_is_a_parameter(spark, tmp_path):
@@ -24,6 +26,18 @@ def test_the_window_length_is_a_parameter(spark, tmp_path):
     assert_rows(halves, [(1, july(1), midnight, 1.0), (1, july(1), noon, 6.0)])
 
 
+def test_a_file_with_swapped_columns_is_read_by_name(spark, tmp_path):
+    write_sales(tmp_path, [sale(7, day=1, cost=1)])
+    deliver(tmp_path, SALE_HEADER.split(",")[::-1], [sale(7, day=1, cost=2)[::-1]])
+    assert_rows(retail.total_spend(spark, str(tmp_path)).drop("window_start"), [(7, july(1), 3.0)])
+
+
+def test_a_cost_that_overflows_still_counts_towards_the_median(spark, tmp_path):
+    lines = [(1, "A-1", "mug", 2, datetime.datetime(2011, 7, 1), price, 1, "X", july(1)) for price in (1e308, 1.0)]
+    cube = approx_median_cost_cube(spark, write_tables(tmp_path, {"retail_lines": lines}))
+    assert_rows(cube.select("n", "median_cost"), [(2, 2.0)] * 4)
+
+
 def test_a_retried_task_is_audited_once(spark, table):
     def fail_first_attempt(batches):
         yield from batches
