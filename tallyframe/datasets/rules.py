@@ -3,6 +3,7 @@
 import datetime
 import sys
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -14,6 +15,10 @@ REFUND_SCHEMA = (
     "invoice_no bigint, stock_code string, customer_id bigint, returned_units bigint, refund double"
 )
 STREAK_SCHEMA = "active_days int, longest_streak int, streak_start date"
+VISIT_SCHEMA = "visit_start timestamp_ntz, visit_end timestamp_ntz, line_count bigint, total_cost double"
+
+# A longer pause between two lines of a customer ends a visit.
+VISIT_PAUSE = np.timedelta64(30, "m")
 
 
 def initials(name: str) -> str:
@@ -43,3 +48,31 @@ def longest_streak(days: list[datetime.date]) -> tuple[int, int, datetime.date |
         if position - run_start + 1 > best_length:
             best_length, best_start = position - run_start + 1, days[run_start]
     return len(days), best_length, best_start
+
+
+def lines_to_visits(lines: pa.RecordBatch) -> dict[str, pa.Array]:
+    """Records of ``VISIT_SCHEMA`` for some dated lines of one customer."""
+    times, prices = lines["invoice_date"], lines["unit_price"]
+    costs = pc.if_else(pc.is_finite(prices), pc.multiply(prices, lines["quantity"]), None)
+    return _join_close_spans(times, times, np.ones(len(lines), np.int64), costs)
+
+
+def merge_visits(visits: pa.RecordBatch) -> dict[str, pa.Array]:
+    """One customer's whole visits, from those that were found in separate parts of their lines."""
+    counts = visits["line_count"].to_numpy()
+    return _join_close_spans(visits["visit_start"], visits["visit_end"], counts, visits["total_cost"])
+
+
+def _join_close_spans(starts: pa.Array, ends: pa.Array, counts: np.ndarray, costs: pa.Array) -> dict:
+    order = np.argsort(starts.to_numpy(), kind="stable")
+    starts, latest_ends = starts.to_numpy()[order], np.maximum.accumulate(ends.to_numpy()[order])
+    firsts = np.flatnonzero(np.append(True, starts[1:] - latest_ends[:-1] > VISIT_PAUSE))
+    is_missing = costs.is_null().to_numpy(zero_copy_only=False)[order]
+    with np.errstate(all="ignore"):
+        totals = np.add.reduceat(np.where(is_missing, 0, costs.to_numpy(zero_copy_only=False)[order]), firsts)
+    return {
+        "visit_start": starts[firsts],
+        "visit_end": np.maximum.reduceat(latest_ends, firsts),
+        "line_count": np.add.reduceat(counts[order], firsts),
+        "total_cost": pa.array(totals, mask=np.logical_and.reduceat(is_missing, firsts)),
+    }

@@ -1,8 +1,7 @@
 """Feature vectors for invoice lines: price, quantity and the one-hot weekday.
 
-The vectors equal those of MLlib's ``StringIndexer``, ``OneHotEncoder`` and ``VectorAssembler``. They are
-built from column expressions instead, which stay in generated code and also cope with a training period of
-fewer than two weekdays. ``pyspark.ml.functions.array_to_vector`` hands them to any MLlib estimator.
+They follow :mod:`tallyframe.ml.encoding`. Since there are only seven weekdays, one small count gives both the
+encoding and the sizes of the training and the test set.
 """
 
 import datetime
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyframe.datasets.retail import TRAINING_CUTOFF, dated
 from tallyframe.functions.dates import WEEKDAYS, weekday_name, weekday_number
 from tallyframe.literals import literal_table
+from tallyframe.ml.encoding import one_hot
 from tallyframe.operators.reshape import TEST, TRAIN, fill_missing, split_name
 
 logger = logging.getLogger(__name__)
@@ -54,10 +54,9 @@ class WeekdayEncoding:
             weekday_name(time).alias("day_of_week"),
             F.get(F.lit(indexes).cast("array<int>"), weekday_number(time)).alias("day_of_week_index"),
         )
-        index = F.col("day_of_week_index")
-        indicators = [(index == position).cast("double") for position in range(len(self.weekdays) - 1)]
-        features = F.array("unit_price", F.col("quantity").cast("double"), *indicators)
-        return indexed.withColumn("features", F.when(index.isNotNull(), features))
+        numbers = F.array("unit_price", F.col("quantity").cast("double"))
+        indicators = one_hot(F.col("day_of_week_index"), len(self.weekdays))
+        return indexed.withColumn("features", F.concat(numbers, indicators))
 
 
 @dataclass(frozen=True)

@@ -4,9 +4,14 @@ Data crosses to Python in Arrow batches, which keep nulls and all 64 bits of an
 expressions are faster; these operators are for rules that they cannot state.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, islice, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -14,6 +19,30 @@ from pyspark.sql.types import DataType, StructType
 
 from tallyframe.functions.columns import columns
 from tallyframe.literals import as_struct
+from tallyframe.operators.skew import scatter
+
+# The helpers that tasks run travel with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_GROUPS_PER_BATCH = 1000
+
+
+class GroupRule(NamedTuple):
+    """A rule over the records of a group, in two steps so that no group has to be held at once.
+
+    Both steps return the columns of any number of rows by name.
+
+    Attributes:
+        summarise: Gets a non-empty stretch of one group's whole records, in order.
+        merge: Gets the rows that ``summarise`` gave for all stretches of one group, in any order.
+        schema: The rows of ``merge``.
+        partial_schema: The rows of ``summarise``, if they differ.
+    """
+
+    summarise: Callable[[pa.RecordBatch], Mapping[str, Sequence]]
+    merge: Callable[[pa.RecordBatch], Mapping[str, Sequence]]
+    schema: StructType | str
+    partial_schema: StructType | str | None = None
 
 
 def value_rule(rule: Callable, result_type: DataType | str) -> Callable[[Column], Column]:
@@ -75,3 +104,52 @@ def summarise_groups(
     values = groups.agg(F.sort_array(F.collect_set(value)).alias("_values"))
     summaries = values.withColumn("_summary", value_rule(rule, as_struct(schema))(F.col("_values")))
     return summaries.select(*columns(keys), "_summary.*")
+
+
+def apply_to_groups(
+    rows: DataFrame, keys: Mapping[str, Column], rule: GroupRule, order: Sequence[Column] = ()
+) -> DataFrame:
+    """Group whole records, repeats included, by computed ``keys``, and return the keys with the rule's rows.
+
+    Records are dealt out by ranges of key and ``order``, so many tasks summarise a large group. Only what they
+    make of it meets in one task.
+    """
+    names = list(keys)
+    keyed = rows.withColumns(dict(keys))
+    ranges = [*columns(names), *order]
+    dealt = keyed.withColumn("_scatter", scatter(rows)).repartitionByRange(*ranges, "_scatter").drop("_scatter")
+    stretches = dealt.sortWithinPartitions(*ranges)
+    partials = _run_step(stretches, names, rule.summarise, rule.partial_schema or rule.schema, whole=False)
+    groups = partials.repartition(*columns(names)).sortWithinPartitions(*columns(names))
+    return _run_step(groups, names, rule.merge, rule.schema, whole=True)
+
+
+def _run_step(
+    rows: DataFrame, keys: list[str], step: Callable, schema: StructType | str, *, whole: bool
+) -> DataFrame:
+    """Apply ``step`` to rows that are sorted by key: to ``whole`` groups, or to what each batch holds of one."""
+    struct = as_struct(schema)
+    arrow_schema = to_arrow_schema(struct)
+
+    def results(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in groupby(_stretches(batches, keys), lambda stretch: stretch[0]):
+            stretches = (records for _, records in found)
+            for records in [pa.concat_batches(list(stretches))] if whole else stretches:
+                made = pa.RecordBatch.from_pydict(step(records), arrow_schema)
+                key_values = [pa.repeat(records[key][0], len(made)) for key in keys]
+                yield pa.RecordBatch.from_arrays([*key_values, *made.columns], [*keys, *arrow_schema.names])
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        per_group = results(batches)
+        while some := list(islice(per_group, _GROUPS_PER_BATCH)):
+            yield pa.concat_batches(some)
+
+    return rows.mapInArrow(in_batches, StructType([*rows.select(*columns(keys)).schema, *struct]))
+
+
+def _stretches(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Each batch cut wherever a key changes, with the keys as text, in which NaN equals NaN."""
+    for batch in batches:
+        ends = {end for key in keys for end in pc.run_end_encode(batch[key]).run_ends.to_pylist()}
+        for start, stop in pairwise([0, *sorted(ends)]):
+            yield repr([batch[key][start].as_py() for key in keys]), batch[start:stop]

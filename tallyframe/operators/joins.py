@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import all_of, column, columns
 from tallyframe.operators.sizing import Measured, is_small, measure
-from tallyframe.operators.skew import LEFT, RIGHT, cut_hot_keys, plan_pieces
+from tallyframe.operators.skew import LEFT, RIGHT, JoinSide, cut_hot_keys, plan_pieces
 
 JoinKeys = Sequence[str] | Mapping[str, str]
 
@@ -23,6 +23,7 @@ def join_tables(
     on: JoinKeys,
     how: str = "inner",
     *,
+    condition: Column | None = None,
     nulls_match: bool = False,
     right_is_unique: bool = False,
     indicator: str | None = None,
@@ -37,6 +38,8 @@ def join_tables(
         right: A table, whose size Spark estimates, or the result of ``measure``.
         on: Names shared by both sides, or a mapping from left to right names. A key with the same name on
             both sides appears once in the result. Other right columns with a taken name get ``_right``.
+        condition: A further test that a pair must pass; null fails it. It names the columns of both sides as
+            the result does. A row whose partners by key all fail it is unmatched.
         nulls_match: Treat a null key as a value, as ``GROUP BY`` does.
         right_is_unique: The right side has no hot keys and need not be searched for them.
         indicator: Name of an extra column that holds ``both``, ``left_only`` or ``right_only``.
@@ -53,6 +56,7 @@ def join_tables(
         how,
         nulls_match,
         right_is_unique,
+        condition,
     )
 
     output = {name.lower(): column(name) for name in [*left.columns, *renamed.columns]}
@@ -210,12 +214,15 @@ def _balanced_join(
     how: str,
     nulls_match: bool,
     right_is_unique: bool,
+    further_test: Column | None = None,
 ) -> DataFrame:
     """Join sides without common names. A side's ``repeated`` column is null where that side is absent."""
     condition = all_of(
         column(name).eqNullSafe(column(other)) if nulls_match else column(name) == column(other)
         for name, other in keys.items()
     )
+    if further_test is not None:
+        condition &= further_test
     pieces = None
     if not _is_broadcast(left, right, how):
         right_keys = None if right_is_unique else _rows_of(right).select(*columns(keys.values()))
@@ -232,4 +239,28 @@ def _balanced_join(
     if how not in ("left", "right", "full"):
         return joined
     matched = F.isnotnull(LEFT.repeated) & F.isnotnull(RIGHT.repeated)
-    return joined.where(matched | ~F.coalesce(LEFT.repeated, RIGHT.repeated))
+    settled = joined.where(matched | ~F.coalesce(LEFT.repeated, RIGHT.repeated))
+    # A repeated row's key occurs on the other side, so only a further test can leave the row unmatched.
+    if further_test is None:
+        return settled
+    names = {LEFT: left.columns, RIGHT: _rows_of(right).columns}
+    settled = settled.select(*columns([*names[LEFT], *names[RIGHT], LEFT.repeated, RIGHT.repeated]))
+    for side, kind, other in ((LEFT, "left", RIGHT), (RIGHT, "right", LEFT)):
+        if how in (kind, "full"):
+            failures = joined.where(~matched & F.col(side.repeated))
+            unmatched = _failed_everywhere(failures, names[side], side, F.col(f"_{kind}.{other.piece}"))
+            settled = settled.unionByName(unmatched, allowMissingColumns=True)
+    return settled
+
+
+def _failed_everywhere(failures: DataFrame, names: Sequence[str], side: JoinSide, piece: Column) -> DataFrame:
+    """The rows whose repeats found no partner in any piece of the other side.
+
+    Equal rows fare alike in each piece, so they are counted together and need no identity.
+    """
+    row = [*columns(names), side.repeated, side.copies]
+    per_piece = failures.groupBy(*row, piece).agg(F.count("*").alias("_equal_rows"))
+    per_row = per_piece.groupBy(*row, "_equal_rows").agg(F.count("*").alias("_failed_pieces"))
+    unmatched = per_row.where(F.col("_failed_pieces") == F.col(side.copies))
+    each_row = unmatched.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_equal_rows"))))
+    return each_row.select(*columns(names), side.repeated)

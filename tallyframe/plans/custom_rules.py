@@ -11,6 +11,8 @@ from tallyframe.datasets.tables import read_table
 from tallyframe.functions.dates import month_label, month_start
 from tallyframe.operators import custom
 
+VISITS = custom.GroupRule(rules.lines_to_visits, rules.merge_visits, rules.VISIT_SCHEMA)
+
 
 def people_initials_custom(
     spark: SparkSession, data_dir: str, rule: Callable[[str], str] = rules.initials
@@ -68,3 +70,25 @@ CUSTOMER_MONTH_STREAKS_CUSTOM_SQL = """
            first(first_day ORDER BY length DESC, first_day) AS streak_start
     FROM runs GROUP BY customer_id, invoice_month
 """
+
+
+def customer_visits_custom(spark: SparkSession, data_dir: str, rule: custom.GroupRule = VISITS) -> DataFrame:
+    """Each customer's lines, cut into visits at every pause of over 30 minutes, with count and cost."""
+    lines = dated(read_table(spark, data_dir, "retail_lines")).where(F.isnotnull("customer_id"))
+    return custom.apply_to_groups(lines, {"customer_id": F.col("customer_id")}, rule, [F.col("invoice_date")])
+
+
+CUSTOMER_VISITS_CUSTOM_SQL = """
+    WITH lines AS (
+        SELECT customer_id, invoice_date, CASE WHEN isfinite(unit_price) THEN unit_price * quantity END AS cost,
+               invoice_date > lag(invoice_date) OVER in_time + INTERVAL 30 MINUTES AS follows_pause
+        FROM retail_lines WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL
+        WINDOW in_time AS (PARTITION BY customer_id ORDER BY invoice_date)
+    ), numbered AS (
+        SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY customer_id ORDER BY invoice_date) AS visit
+        FROM lines
+    )
+    SELECT customer_id, min(invoice_date) AS visit_start, max(invoice_date) AS visit_end,
+           count(*) AS line_count, sum(cost) AS total_cost
+    FROM numbered GROUP BY customer_id, visit
+"""

@@ -1,18 +1,20 @@
-"""Features and clusters of retail lines, and the additive model of exam scores."""
+"""Features and clusters of retail lines, and features and an additive model of exam scores."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.datasets.retail import TRAINING_CUTOFF
-from tallyframe.datasets.scores import score_cells
+from tallyframe.datasets.scores import DEFAULT_TARGET, factors_of, points, score_cells
 from tallyframe.datasets.tables import read_table
 from tallyframe.jobs.models import explain_cells
 from tallyframe.literals import literal_table
 from tallyframe.ml.additive import fit_additive_model
 from tallyframe.ml.clusters import cluster_costs
+from tallyframe.ml.encoding import fit_encoding
 from tallyframe.ml.features import prepare_features
 from tallyframe.ml.line_clusters import DEFAULT_CLUSTERS, DEFAULT_SEED, fit_line_clusters
 from tallyframe.operators.reshape import split_name
+from tallyframe.plans.scores import FACTORS, SCORES_BY_LEVEL
 from tallyframe.storage import checkpoint, scratch_path
 
 _CLUSTERED_SCHEMA = "split_name string, features array<double>, cluster_id int, centre array<double>"
@@ -45,6 +47,47 @@ RETAIL_FEATURES_SQL = """
 """
 
 
+def score_features(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
+    """Every sitting with one score as its label, and a feature vector of the other scores and the factors.
+
+    The encoding is fitted on the sittings that have a label.
+    """
+    sittings = read_table(spark, data_dir, "student_scores")
+    factors = factors_of(sittings)
+    other_scores = sittings.drop(*factors, target).columns
+    parsed = sittings.select(
+        *factors, points(target).cast("double").alias("label"), *[points(name).alias(name) for name in other_scores]
+    )
+    encoding = fit_encoding(parsed.where(F.isnotnull("label")), factors, other_scores)
+    return encoding.transform(parsed).drop(*other_scores)
+
+
+SCORE_FEATURES_SQL = f"""
+    WITH levels AS (
+        SELECT factor, list(level ORDER BY n DESC, level) AS levels
+        FROM (
+            SELECT factor, level, count(*) AS n FROM {SCORES_BY_LEVEL}
+            WHERE score IS NOT NULL AND level IS NOT NULL GROUP BY ALL
+        )
+        GROUP BY factor
+    ), sittings AS (
+        SELECT {FACTORS}, [by_factor[factor] FOR factor IN string_split('{FACTORS}', ', ')] AS known,
+               [list_position(known[place], [{FACTORS}][place]) - 1 FOR place IN range(1, 6)] AS level_indexes,
+               [CASE WHEN regexp_full_match(score, ' *[0-9]{{1,3}} *') THEN trim(score)::DOUBLE END
+                FOR score IN [math_score, reading_score, writing_score]] AS points
+        FROM student_scores, (SELECT map(list(factor), list(levels.levels)) AS by_factor FROM levels)
+    )
+    SELECT {FACTORS}, points[1] AS label, level_indexes,
+           CASE WHEN list_count(level_indexes) = 5 THEN
+               [coalesce(points[2], 0), coalesce(points[3], 0)] || flatten([
+                   [(slot = level_indexes[place])::DOUBLE FOR slot IN range(len(known[place]) - 1)]
+                   FOR place IN range(1, 6)
+               ])
+           END AS features
+    FROM sittings
+"""
+
+
 def retail_line_clusters(
     spark: SparkSession, data_dir: str, clusters: int = DEFAULT_CLUSTERS, seed: int = DEFAULT_SEED
 ) -> DataFrame:

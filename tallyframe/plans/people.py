@@ -5,7 +5,7 @@ A null key matches nothing, and a program or department that is listed twice mat
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.datasets.tables import read_table
@@ -15,6 +15,9 @@ from tallyframe.sources.catalog import temporary_view
 PERSON_TO_PROGRAM = {"graduate_program": "program_id"}
 PROGRAM_TO_PERSON = {"program_id": "graduate_program"}
 
+# A doctorate requires two statuses, and any other degree one.
+ENOUGH_STATUSES = "array_size(status_codes) >= if(degree = 'Doctorate', 2, 1)"
+
 
 def _people(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "people")
@@ -58,8 +61,13 @@ PEOPLE_PROGRAMS_LEFT_SQL = """
 
 def people_programs_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """People reconciled with programs: all pairs, and the unmatched rows of both, told by ``match_kind``."""
-    people, programs = _enrolments(spark, data_dir), _programs(spark, data_dir)
-    joined = joins.join_tables(people, programs, PERSON_TO_PROGRAM, "full", indicator="match_kind")
+    return _reconcile(_enrolments(spark, data_dir), _programs(spark, data_dir), "full")
+
+
+def _reconcile(people: DataFrame, programs: DataFrame, how: str, condition: Column | None = None) -> DataFrame:
+    joined = joins.join_tables(
+        people, programs, PERSON_TO_PROGRAM, how, condition=condition, indicator="match_kind"
+    )
     named = joined.replace({"left_only": "person_only", "right_only": "program_only"}, subset=["match_kind"])
     return named.select("match_kind", *people.columns, *programs.columns)
 
@@ -71,6 +79,26 @@ PEOPLE_PROGRAMS_FULL_SQL = """
 """
 
 
+def people_programs_on_condition(
+    spark: SparkSession, data_dir: str, condition: Column | str = ENOUGH_STATUSES, how: str = "full"
+) -> DataFrame:
+    """People who meet their program's requirement, and the people and programs that are left over.
+
+    ``condition`` is a column or SQL text over both tables, and ``how`` says which unmatched rows are kept.
+    """
+    people = _people(spark, data_dir).select("person_id", "graduate_program", "status_codes")
+    test = F.expr(condition) if isinstance(condition, str) else condition
+    return _reconcile(people, _programs(spark, data_dir), how, test)
+
+
+PEOPLE_PROGRAMS_ON_CONDITION_SQL = """
+    SELECT CASE WHEN person_id IS NULL THEN 'program_only' WHEN listed THEN 'both' ELSE 'person_only' END
+           AS match_kind, person_id, graduate_program, status_codes, program_id, degree, department, school
+    FROM people FULL JOIN (SELECT *, true AS listed FROM graduate_programs)
+    ON graduate_program = program_id AND len(status_codes) >= if(degree = 'Doctorate', 2, 1)
+"""
+
+
 def programs_people_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every graduate program with its people. A program that has none appears once, without a person."""
     people, programs = _enrolments(spark, data_dir), _programs(spark, data_dir)

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tallyframe.datasets.retail import TRAINING_CUTOFF, daily_spend, line_cost
 from tallyframe.datasets.tables import read_table
 from tallyframe.functions.dates import month_label, month_start, weekday_name
+from tallyframe.jobs.retail import load_unique_lines, publish_best_sellers
 from tallyframe.literals import literal_table
 from tallyframe.operators import reshape
 from tallyframe.operators.factors import approximate_median_cube
 from tallyframe.operators.joins import with_group_aggregates
 from tallyframe.operators.profile import estimate_level_counts, profile_columns
 from tallyframe.operators.ranking import lower_median, number_within
-from tallyframe.storage import checkpoint
+from tallyframe.storage import checkpoint, scratch_path
 
 COSTED_LINES = """(
     SELECT *, invoice_date::DATE AS invoice_day, strftime(invoice_date, '%Y-%m') AS invoice_month,
@@ -164,14 +165,10 @@ RETAIL_DELIVERY_CALENDAR_SQL = """
 
 def customer_invoice_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's invoices, numbered by their earliest line. Undated invoices come last."""
-    invoices = (
-        _lines(spark, data_dir)
-        .where(F.isnotnull("customer_id") & F.isnotnull("invoice_no"))
-        .groupBy("customer_id", "invoice_no")
-        .agg(F.min("invoice_date").alias("invoice_time"))
-    )
+    lines = _lines(spark, data_dir).where(F.isnotnull("customer_id") & F.isnotnull("invoice_no"))
+    invoices = lines.groupBy("customer_id", "invoice_no").agg(F.min("invoice_date").alias("invoice_time"))
     order = [F.asc_nulls_last("invoice_time"), F.asc("invoice_no")]
-    return number_within(invoices, ["customer_id"], order, "sequence_no")
+    return number_within(invoices, ["customer_id"], order, "sequence_no", probe=lines)
 
 
 CUSTOMER_INVOICE_SEQUENCE_SQL = """
@@ -310,3 +307,32 @@ DESCRIPTION_WORD_COUNTS_SQL = r"""
     FROM (SELECT unnest(regexp_split_to_array(description, '[ \t\r\n]')) AS word FROM retail_lines)
     WHERE word <> '' GROUP BY word
 """
+
+
+def retail_unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line once, stored with its first delivery and the number of copies sent then and later."""
+    return load_unique_lines(_lines(spark, data_dir), scratch_path(spark, "unique_lines"))
+
+
+RETAIL_UNIQUE_LINES_SQL = """
+    SELECT * EXCLUDE (deliveries), list_min(deliveries) AS file_date,
+           len([day FOR day IN deliveries IF day = list_min(deliveries)]) - 1 AS same_day_copies,
+           len(deliveries) - same_day_copies - 1 AS later_copies
+    FROM (SELECT * EXCLUDE (file_date), list(file_date) AS deliveries FROM retail_lines GROUP BY ALL)
+"""
+
+
+def daily_best_sellers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The stored lists of the products that sold the most units on each day."""
+    return publish_best_sellers(_lines(spark, data_dir), scratch_path(spark, "best_sellers"), count=count)
+
+
+DAILY_BEST_SELLERS_SQL = f"""
+    SELECT invoice_day, row_number() OVER (PARTITION BY invoice_day ORDER BY units DESC, stock_code)::INT AS place,
+           stock_code, units
+    FROM (
+        SELECT invoice_day, stock_code, sum(quantity)::BIGINT AS units FROM {COSTED_LINES}
+        WHERE invoice_day IS NOT NULL AND stock_code IS NOT NULL AND quantity IS NOT NULL GROUP BY ALL
+    )
+    QUALIFY place <= 10
+"""

@@ -4,12 +4,14 @@ import datetime
 
 import pyarrow.compute as pc
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyframe.datasets import rules
+from tallyframe.datasets.retail import LINE_SCHEMA
 from tallyframe.operators import custom
-from tallyframe.plans.custom_rules import people_initials_custom
-from tests.helpers import assert_rows, sql_rows
+from tallyframe.plans.custom_rules import VISITS, people_initials_custom
+from tests.helpers import assert_rows, settings, sql_rows
 from tests.odd_tables import BIG_ID
 
 
@@ -50,3 +52,30 @@ def test_a_group_rule_sees_sorted_distinct_values(table):
 def test_longest_streak(days, length, start):
     dates = [datetime.date(2011, 7, day) for day in days]
     assert rules.longest_streak(dates) == (len(days), length, datetime.date(2011, 7, start))
+
+
+def test_a_hot_group_reaches_the_rule_in_bounded_stretches_on_several_tasks(spark, large_table_plans):
+    def summarise(records):
+        return {"rows": [len(records)], "task": [TaskContext.get().partitionId()], "width": [records.num_columns]}
+
+    def merge(parts):
+        sizes, tasks = parts["rows"].to_pylist(), set(parts["task"].to_pylist())
+        bounded = max(sizes) <= 100 and set(parts["width"].to_pylist()) == {3}
+        return {"rows": [sum(sizes)], "bounded": [bounded], "spread": [len(tasks) > 2]}
+
+    schemas = "rows bigint, bounded boolean, spread boolean", "rows bigint, task int, width int"
+    rows = spark.range(6000, numPartitions=8).select((F.col("id") % 30).alias("kind"), F.lit("x").alias("note"))
+    keys = {"group": F.when(F.col("kind") < 2, F.col("kind"))}
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        found = custom.apply_to_groups(rows, keys, custom.GroupRule(summarise, merge, *schemas))
+        assert_rows(found, [(None, 5600, True, True), (0, 200, True, False), (1, 200, True, False)])
+
+
+def test_visits_go_on_across_stretches_and_end_after_more_than_half_an_hour(spark, table, large_table_plans):
+    times = [datetime.datetime(2011, 7, 1, 22) + step * datetime.timedelta(minutes=30) for step in range(10)]
+    after_pause = times[-1] + datetime.timedelta(minutes=30, microseconds=1)
+    sold = [*((time, 1.5) for time in times * 2), (times[3], float("nan")), (after_pause, None)]
+    lines = table(LINE_SCHEMA, [(1, "A-1", "mug", 2, time, price, 7, None, None) for time, price in sold])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        visits = custom.apply_to_groups(lines, {"buyer": F.col("customer_id")}, VISITS, [F.col("invoice_date")])
+        assert_rows(visits, [(7, times[0], times[-1], 21, 60.0), (7, after_pause, after_pause, 1, None)])

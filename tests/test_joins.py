@@ -48,6 +48,16 @@ def test_a_full_join_on_partly_null_composite_keys(table, large_table_plans, nul
     assert_rows(joined, expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
+def test_a_further_condition_under_hot_keys_gives_the_plain_join(sides, large_table_plans, how):
+    left, right = sides
+    test = F.expr("nullif(a, 3) > b + 15 OR a = 2 * b")
+    joined = joins.join_tables(left, right, {"k": "j"}, how, condition=test, indicator="found")
+    assert "_left_piece" in plan_of(joined)
+    found = F.when(F.isnull("b"), "left_only").when(F.isnull("a"), "right_only").otherwise("both")
+    assert_rows(joined, left.join(right, (left.k == right.j) & test, how).withColumn("found", found))
+
+
 def test_the_kept_side_may_come_first_or_second(sides, large_table_plans):
     left, right = sides
     kept_second = joins.join_tables(left, right, {"k": "j"}, "right")

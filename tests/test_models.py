@@ -16,6 +16,7 @@ from tallyframe.datasets.retail import LINE_SCHEMA
 from tallyframe.datasets.tables import read_table
 from tallyframe.jobs import models as jobs
 from tallyframe.ml import additive, clusters
+from tallyframe.ml.encoding import FeatureEncoding, fit_encoding
 from tallyframe.ml.features import WeekdayEncoding, prepare_features
 from tallyframe.operators.moments import cell_moments
 from tallyframe.plans import models
@@ -36,6 +37,32 @@ def test_features_equal_those_of_an_mllib_pipeline(spark, sample_dir):
     assert_rows(lines.select("features").dropna(), by_mllib.select(vector_to_array("vector")))
 
 
+def test_an_encoding_of_several_categories_equals_that_of_mllib(spark, sample_dir):
+    lines = read_table(spark, sample_dir, "retail_lines").selectExpr("*", "month(file_date) AS month").dropna()
+    categories, numbers = ["country", "month"], ["quantity", "unit_price"]
+    stages = [
+        StringIndexer(inputCols=categories, outputCols=["country_index", "month_index"]),
+        OneHotEncoder(inputCols=["country_index", "month_index"], outputCols=["countries", "months"]),
+        VectorAssembler(inputCols=[*numbers, "countries", "months"], outputCol="vector"),
+    ]
+    by_mllib = Pipeline(stages=stages).fit(lines).transform(lines)
+    encoded = fit_encoding(lines, categories, numbers).transform(lines)
+    assert_rows(encoded.select("features"), by_mllib.select(vector_to_array("vector")))
+
+
+def test_a_saved_encoding_applies_to_new_rows(spark, table, tmp_path):
+    schema, path = "`a.b` string, only string, x double", str(tmp_path / "encoding.json")
+    training = table(schema, [(level, "one", 1.0) for level in ("é", "é", "z", "", None)])
+    with pytest.raises(ValueError, match="more than 3 levels"):
+        fit_encoding(training, ["a.b", "only"], ["x"], max_levels=3)
+    fit_encoding(training, ["a.b", "only"], ["x"]).save(spark, path)
+    new_rows = table(schema, [("", "one", math.nan), ("z", "one", 2.0), ("new", "one", 3.0), ("é", None, None)])
+    encoded = FeatureEncoding.load(spark, path).transform(new_rows).select("level_indexes", "features")
+    expected = [([1, 0], [0.0, 0.0, 1.0]), ([2, 0], [2.0, 0.0, 0.0]), ([None, 0], None), ([0, None], None)]
+    assert_rows(encoded, expected)
+    assert fit_encoding(training, [], []).transform(training).first().features == []
+
+
 def test_only_training_lines_shape_the_encoding(table):
     training = [sale(1, day=day, cost=1) for day in (5, 5, 4, 1)]
     later = [sale(1, day=day, cost=None) for day in (9, 11, 11, 11)]
@@ -125,6 +152,15 @@ def test_further_starts_are_tried_while_clusters_are_loose(table):
     assert best_of_five < single_starts[worst_seed]
 
 
+def test_clusters_that_miss_their_bounds_are_reported(table, caplog):
+    points = table("features array<double>", [([float(x**2)],) for x in range(50)])
+    clusters.fit_clusters(points, 20, seed=1)
+    assert not caplog.messages
+    clusters.fit_clusters(points, 2, seed=1, max_steps=1, max_starts=2)
+    loose, unsettled = caplog.messages
+    assert "the best of 2 starts leaves" in loose and "not settled after 1 steps" in unsettled
+
+
 def least_squares(rows):
     """The fitted value of each distinct combination of levels, from a regression over all single rows."""
     levels = list({pair for *cell, _ in rows for pair in enumerate(cell)})
@@ -158,6 +194,17 @@ def test_iteration_finds_the_same_effects_as_the_direct_solution(table):
     assert_rows(iterated.predict(cells.select("a", "b")), expected)
 
 
+def test_a_sparse_design_beyond_the_direct_limit_is_solved_too(table):
+    chance = random.Random(8)
+    pupils = range(additive.MAX_DIRECT_LEVELS + 100)
+    rows = [(pupil, exam, chance.gauss(50, 9)) for pupil in pupils for exam in chance.sample(range(5), 2)]
+    cells = cell_moments(table("pupil int, exam int, y double", rows), ["pupil", "exam"], "y")
+    predicted = additive.fit_additive_model(cells).predict(cells.select("pupil", "exam"))
+    assert_rows(predicted, [(*cell, fitted) for cell, fitted in least_squares(rows).items()])
+    with pytest.raises(RuntimeError, match="within 1 steps"):
+        additive.fit_additive_model(cells, max_steps=1)
+
+
 @pytest.mark.parametrize("max_direct_levels", [0, 10])
 def test_factors_that_say_the_same_still_give_one_prediction(table, max_direct_levels):
     rows = [("x", "p", 1.0), ("x", "p", 3.0), ("y", "q", 10.0)]

@@ -6,7 +6,8 @@ import re
 import pytest
 
 from tallyframe.datasets.tables import read_table, table_path
-from tallyframe.operators.sizing import estimated_bytes
+from tallyframe.operators import ranking, skew
+from tallyframe.operators.sizing import estimated_bytes, measure
 from tallyframe.plans import custom_rules, flights, models, people, retail, samples, scores
 from tests.helpers import plan_of, settings
 
@@ -86,3 +87,19 @@ def test_a_large_table_is_not_shuffled_to_meet_its_summary(spark, sample_dir, tm
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(size_of_two_copies)}):
         plan = plan_of(query(spark, str(tmp_path)))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_only_hot_customers_are_numbered_in_slices(spark, sample_dir, monkeypatch):
+    assert "slices" not in plan_of(retail.customer_invoice_sequence(spark, sample_dir))
+    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(ranking, "MAX_PLAIN_GROUP", 400)
+    sliced = [path for path in retail.customer_invoice_sequence(spark, sample_dir).inputFiles() if "slices" in path]
+    assert spark.read.parquet(*sliced).select("customer_id").distinct().count() == 1
+
+
+def test_baskets_count_only_a_sample_of_the_invoices_beforehand(spark, sample_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(skew, "measure", lambda rows: plans.append(plan_of(rows)) or measure(rows))
+    assert plan_of(retail.invoice_baskets(spark, sample_dir)).count("Exchange") == 1
+    [plan] = plans
+    assert plan.count("Sample 0.0, 0.01") == plan.count("FileScan")
