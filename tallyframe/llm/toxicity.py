@@ -44,8 +44,8 @@ def train_toxicity_model(
     labels: DataFrame,
     max_labelled: int = MAX_LABELLED,
     max_features: int = MAX_FEATURES,
-    learning_rate: float = 1.0,
-    l1: float = 0.5,
+    learning_rate: float = 12.0,
+    l1: float = 0.2,
     epochs: int = 8,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_labelled`` documents with ``labels`` (``doc_id``, ``toxic``).
@@ -60,7 +60,7 @@ def train_toxicity_model(
     table = map_chunks(examples, encode, "doc_id bigint, label int, features binary").toArrow().sort_by("doc_id")
     features, bounds = from_binary(table["features"], np.int32)
     # The intercept is one more coordinate, which every example has and which is not penalised.
-    learner = FtrlProximal(learning_rate * np.append(evidence**2, 1), np.append(l1 / evidence, 0))
+    learner = FtrlProximal(np.append(learning_rate * evidence**2, 1), np.append(l1 / evidence, 0))
     features, bounds = np.insert(features, bounds[1:], len(vocabulary)), bounds + np.arange(len(bounds))
     learner.fit(features, bounds, table["label"].to_numpy(), epochs)
     *weights, intercept = learner.weights()
@@ -116,7 +116,8 @@ def _features(texts: pa.Array):
 def _telling_features(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The features that are significantly more common in toxic examples, and how strongly each tells.
 
-    The strength is a smoothed log ratio of frequencies, as in Wang and Manning (2012), scaled to at most 1.
+    The strength is a smoothed log ratio of frequencies, as in Wang and Manning (2012). It fades out towards the
+    limit of significance, and is scaled to at most 1.
     """
     in_toxic = map_chunks(examples.where("label = 1").select("text"), _count_features, "feature bigint, n bigint")
     common = in_toxic.groupBy("feature").agg(F.sum("n").alias("n")).where("n > 1")
@@ -133,8 +134,9 @@ def _telling_features(examples: DataFrame, max_features: int) -> tuple[np.ndarra
     expected = np.array([all_toxic * share, all_clean * share, all_toxic * (1 - share), all_clean * (1 - share)])
     statistic = 2 * np.sum(observed * np.log(np.maximum(observed, 1) / expected), axis=0)
     ratio = np.log(toxic / all_toxic) - np.log((clean + 1) / all_clean)
-    telling = (statistic >= _SIGNIFICANT) & (ratio > 0)
-    return features[telling], ratio[telling] / ratio[telling].max(initial=1e-9)
+    telling = (statistic > _SIGNIFICANT) & (ratio > 0)
+    strength = ratio[telling] * (1 - _SIGNIFICANT / statistic[telling])
+    return features[telling], strength / strength.max(initial=1e-9)
 
 
 def _count_features(docs: pa.RecordBatch) -> pa.RecordBatch:
