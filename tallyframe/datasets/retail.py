@@ -89,5 +89,6 @@ def best_sellers(lines: DataFrame, count: int = 10) -> DataFrame:
         .agg(F.sum("quantity").alias("units"))
     )
     place = F.row_number().over(Window.partitionBy("invoice_day").orderBy(F.desc("units"), "stock_code"))
+    ranked = units.select("invoice_day", place.alias("place"), "stock_code", "units")
     # Spark applies the limit in every task before it gathers a day.
-    return units.select("invoice_day", place.alias("place"), "stock_code", "units").where(F.col("place") <= count)
+    return ranked.where(F.col("place") <= count)

@@ -31,7 +31,7 @@ def is_csv_record(line: Column) -> Column:
 
 
 def ends_inside_quotes(line: Column) -> Column:
-    """Whether the last field of a CSV line opens a quote that it does not close, and so goes on in the next."""
+    """Whether the last field of a CSV line leaves a quote open, and so goes on in the next line."""
     quoted_text = r'"(?:[^"]++|"")*+'
     return line.contains('"') & line.rlike(rf'\A(?:(?:{quoted_text}"|(?!"))[^,]*+,)*+{quoted_text}\z')
 

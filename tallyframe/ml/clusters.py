@@ -48,7 +48,9 @@ def fit_clusters(
     best = min(models, key=lambda model: model.summary.trainingCost)
     if best.summary.trainingCost > acceptable_cost and spread:
         left = best.summary.trainingCost / spread
-        logger.warning("the best of %d starts leaves %.3g of the spread, above %.3g", max_starts, left, good_enough)
+        logger.warning(
+            "the best of %d starts leaves %.3g of the spread, above %.3g", max_starts, left, good_enough
+        )
     if best.summary.numIter >= max_steps:
         logger.warning("the centres had not settled after %d steps", max_steps)
     return best

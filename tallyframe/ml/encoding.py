@@ -21,7 +21,7 @@ DEFAULT_MAX_LEVELS = 10_000
 
 @dataclass(frozen=True)
 class FeatureEncoding:
-    """A fitted encoding: the numeric columns, and each category's levels, as text, in order of their indexes."""
+    """A fitted encoding: the numeric columns, and each category's levels as text, in index order."""
 
     numbers: Sequence[str]
     levels: Mapping[str, Sequence[str]]
@@ -39,7 +39,8 @@ class FeatureEncoding:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``level_indexes`` and ``features``: the numbers, then the indicators of each category.
 
-        A null or NaN number counts as 0. A null or unseen level has the index null and makes ``features`` null.
+        A null or NaN number counts as 0. A null or unseen level has the index null and makes ``features``
+        null.
         """
         indexes = [_index_among(column(name), levels) for name, levels in self.levels.items()]
         numbers = [F.nanvl(F.zeroifnull(column(name).cast("double")), F.lit(0.0)) for name in self.numbers]
@@ -52,15 +53,18 @@ class FeatureEncoding:
 
 
 def fit_encoding(
-    training: DataFrame, categories: Sequence[str], numbers: Sequence[str], max_levels: int = DEFAULT_MAX_LEVELS
+    training: DataFrame,
+    categories: Sequence[str],
+    numbers: Sequence[str],
+    max_levels: int = DEFAULT_MAX_LEVELS,
 ) -> FeatureEncoding:
     """Index each category's levels by falling number of training rows, ties by code point, in one pass.
 
     Fails if the categories have more than ``max_levels`` levels together.
     """
     values = F.array(*[column(name).cast("string") for name in categories])
-    counts = training.select(F.posexplode(values).alias("category", "level")).dropna().groupBy("category", "level")
-    found = counts.count().take(max_levels + 1)
+    stacked = training.select(F.posexplode(values).alias("category", "level")).dropna()
+    found = stacked.groupBy("category", "level").count().take(max_levels + 1)
     if len(found) > max_levels:
         raise ValueError(f"the categories {list(categories)} have more than {max_levels} levels")
     levels = {name: [] for name in categories}
@@ -72,7 +76,9 @@ def fit_encoding(
 def one_hot(index: Column, levels: int) -> Column:
     """Indicators for all but the last of ``levels`` indexes; null for a null index."""
     zero = F.lit(0.0)
-    slots = F.concat(F.array_repeat(zero, index), F.array(F.lit(1.0)), F.array_repeat(zero, levels - 1 - index))
+    slots = F.concat(
+        F.array_repeat(zero, index), F.array(F.lit(1.0)), F.array_repeat(zero, levels - 1 - index)
+    )
     return F.slice(slots, 1, max(levels - 1, 0))
 
 

@@ -111,14 +111,14 @@ def apply_to_groups(
 ) -> DataFrame:
     """Group whole records, repeats included, by computed ``keys``, and return the keys with the rule's rows.
 
-    Records are dealt out by ranges of key and ``order``, so many tasks summarise a large group. Only what they
-    make of it meets in one task.
+    Records are dealt out by ranges of key and ``order``, so many tasks summarise a large group. Only what
+    they make of it meets in one task.
     """
     names = list(keys)
     keyed = rows.withColumns(dict(keys))
     ranges = [*columns(names), *order]
-    dealt = keyed.withColumn("_scatter", scatter(rows)).repartitionByRange(*ranges, "_scatter").drop("_scatter")
-    stretches = dealt.sortWithinPartitions(*ranges)
+    dealt = keyed.withColumn("_scatter", scatter(rows)).repartitionByRange(*ranges, "_scatter")
+    stretches = dealt.drop("_scatter").sortWithinPartitions(*ranges)
     partials = _run_step(stretches, names, rule.summarise, rule.partial_schema or rule.schema, whole=False)
     groups = partials.repartition(*columns(names)).sortWithinPartitions(*columns(names))
     return _run_step(groups, names, rule.merge, rule.schema, whole=True)
@@ -127,7 +127,7 @@ def apply_to_groups(
 def _run_step(
     rows: DataFrame, keys: list[str], step: Callable, schema: StructType | str, *, whole: bool
 ) -> DataFrame:
-    """Apply ``step`` to rows that are sorted by key: to ``whole`` groups, or to what each batch holds of one."""
+    """Apply ``step`` to rows sorted by key: to ``whole`` groups, or to what each batch holds of one."""
     struct = as_struct(schema)
     arrow_schema = to_arrow_schema(struct)
 

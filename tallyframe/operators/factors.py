@@ -128,7 +128,8 @@ def approximate_median_cube(
     Each cell is sketched once in bounded memory, and the subtotals merge the cells' sketches. Null and NaN
     are skipped. An infinite value has a rank like any other, as in an exact median.
     """
-    values = rows.select(*columns(factors), column(target).cast("double").alias("_value")).dropna(subset="_value")
+    value = column(target).cast("double").alias("_value")
+    values = rows.select(*columns(factors), value).dropna(subset="_value")
     # Sketches are large, so no task merges those of all input partitions.
     bundle = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
     bundles = values.withColumn("_bundle", bundle).groupBy(*columns(factors), "_bundle")

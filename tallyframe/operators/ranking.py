@@ -129,7 +129,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "place") -
 
 
 def number_within(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str, *, probe: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    name: str,
+    *,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """``row_number`` within groups of any size. ``order`` must tell the rows of a group apart.
 

@@ -80,12 +80,14 @@ def customer_visits_custom(spark: SparkSession, data_dir: str, rule: custom.Grou
 
 CUSTOMER_VISITS_CUSTOM_SQL = """
     WITH lines AS (
-        SELECT customer_id, invoice_date, CASE WHEN isfinite(unit_price) THEN unit_price * quantity END AS cost,
+        SELECT customer_id, invoice_date,
+               CASE WHEN isfinite(unit_price) THEN unit_price * quantity END AS cost,
                invoice_date > lag(invoice_date) OVER in_time + INTERVAL 30 MINUTES AS follows_pause
         FROM retail_lines WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL
         WINDOW in_time AS (PARTITION BY customer_id ORDER BY invoice_date)
     ), numbered AS (
-        SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY customer_id ORDER BY invoice_date) AS visit
+        SELECT *,
+               count(*) FILTER (follows_pause) OVER (PARTITION BY customer_id ORDER BY invoice_date) AS visit
         FROM lines
     )
     SELECT customer_id, min(invoice_date) AS visit_start, max(invoice_date) AS visit_end,

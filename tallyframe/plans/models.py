@@ -55,9 +55,8 @@ def score_features(spark: SparkSession, data_dir: str, target: str = DEFAULT_TAR
     sittings = read_table(spark, data_dir, "student_scores")
     factors = factors_of(sittings)
     other_scores = sittings.drop(*factors, target).columns
-    parsed = sittings.select(
-        *factors, points(target).cast("double").alias("label"), *[points(name).alias(name) for name in other_scores]
-    )
+    label = points(target).cast("double").alias("label")
+    parsed = sittings.select(*factors, label, *[points(name).alias(name) for name in other_scores])
     encoding = fit_encoding(parsed.where(F.isnotnull("label")), factors, other_scores)
     return encoding.transform(parsed).drop(*other_scores)
 
@@ -72,7 +71,8 @@ SCORE_FEATURES_SQL = f"""
         GROUP BY factor
     ), sittings AS (
         SELECT {FACTORS}, [by_factor[factor] FOR factor IN string_split('{FACTORS}', ', ')] AS known,
-               [list_position(known[place], [{FACTORS}][place]) - 1 FOR place IN range(1, 6)] AS level_indexes,
+               [list_position(known[place], [{FACTORS}][place]) - 1
+                FOR place IN range(1, 6)] AS level_indexes,
                [CASE WHEN regexp_full_match(score, ' *[0-9]{{1,3}} *') THEN trim(score)::DOUBLE END
                 FOR score IN [math_score, reading_score, writing_score]] AS points
         FROM student_scores, (SELECT map(list(factor), list(levels.levels)) AS by_factor FROM levels)

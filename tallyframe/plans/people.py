@@ -64,7 +64,9 @@ def people_programs_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reconcile(_enrolments(spark, data_dir), _programs(spark, data_dir), "full")
 
 
-def _reconcile(people: DataFrame, programs: DataFrame, how: str, condition: Column | None = None) -> DataFrame:
+def _reconcile(
+    people: DataFrame, programs: DataFrame, how: str, condition: Column | None = None
+) -> DataFrame:
     joined = joins.join_tables(
         people, programs, PERSON_TO_PROGRAM, how, condition=condition, indicator="match_kind"
     )

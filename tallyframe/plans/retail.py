@@ -328,7 +328,8 @@ def daily_best_sellers(spark: SparkSession, data_dir: str, count: int = 10) -> D
 
 
 DAILY_BEST_SELLERS_SQL = f"""
-    SELECT invoice_day, row_number() OVER (PARTITION BY invoice_day ORDER BY units DESC, stock_code)::INT AS place,
+    SELECT invoice_day,
+           row_number() OVER (PARTITION BY invoice_day ORDER BY units DESC, stock_code)::INT AS place,
            stock_code, units
     FROM (
         SELECT invoice_day, stock_code, sum(quantity)::BIGINT AS units FROM {COSTED_LINES}

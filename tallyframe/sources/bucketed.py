@@ -42,7 +42,7 @@ def store_in_matching_buckets(tables: Mapping[BucketedTable, DataFrame], buckets
     hot = checkpoint(hot_key_shares(all_keys, ["_hot_key"], 0.5 / buckets))
     pieces = F.coalesce(F.ceil(F.col(SHARE) * buckets), F.lit(1))
     for table, rows in tables.items():
-        # Bucketing uses ``hash`` too, so each task writes one bucket and pieces of the hot keys just before it.
+        # Bucketing uses ``hash`` too, so a task writes one bucket and pieces of the hot keys before it.
         task = F.pmod(F.hash(column(table.key)) + F.pmod(scatter(rows), pieces), buckets).cast("int")
         placed = (
             rows.join(F.broadcast(hot), column(table.key).eqNullSafe(F.col("_hot_key")), "left")

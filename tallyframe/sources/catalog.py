@@ -145,7 +145,9 @@ def folder_key(text: Column) -> Column:
     """
     is_reserved = (text == _NULL_PARTITION) | text.startswith(_DIGEST_PREFIX)
     fits = (F.octet_length(text) <= _MAX_FOLDER_KEY_BYTES) & ~text.contains("\0") & ~is_reserved
-    return F.when(text != "", F.when(fits, text).otherwise(F.concat(F.lit(_DIGEST_PREFIX), F.sha2(text, 256))))
+    return F.when(
+        text != "", F.when(fits, text).otherwise(F.concat(F.lit(_DIGEST_PREFIX), F.sha2(text, 256)))
+    )
 
 
 def partition_columns(spark: SparkSession, name: str) -> list[str]:

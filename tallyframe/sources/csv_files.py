@@ -131,7 +131,9 @@ def table_options(spark: SparkSession, path: str, schema: StructType) -> dict[st
     options = {**_PLAIN_OPTIONS, "multiLine": "true"}
     true_rows = _read_groups(spark, path, [(group, schema) for group in groups], schema, _PLAIN_OPTIONS)
     if _checksum(spark.read.options(**options).csv(path, schema)) != _checksum(true_rows):
-        raise ValueError(f"files with line breaks inside fields need one kind of line end for a table: {path}")
+        raise ValueError(
+            f"files with line breaks inside fields need one kind of line end for a table: {path}"
+        )
     return options
 
 
@@ -183,7 +185,7 @@ def _read_groups(
             files = path if len(layouts) == 1 else group.paths
             rows = spark.read.options(**options).csv(files, layout, recursiveFileLookup=True)
         tables.append(rows.select(*columns(schema.names)))
-    return reduce(lambda stack, rows: stack.union(rows), tables) if tables else literal_table(spark, [], schema)
+    return reduce(lambda stack, rows: stack.union(rows), tables or [literal_table(spark, [], schema)])
 
 
 def _narrowest_types(texts: DataFrame) -> StructType:

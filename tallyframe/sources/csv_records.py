@@ -1,7 +1,7 @@
 """Where the records of CSV files begin and end.
 
-A record ends at LF, CRLF or CR outside quotes, in any mixture, and blank lines are skipped. Only the content of
-a file decides how it is read, never its size, and every file can be divided among tasks.
+A record ends at LF, CRLF or CR outside quotes, in any mixture, and blank lines are skipped. Only the content
+of a file decides how it is read, never its size, and every file can be divided among tasks.
 """
 
 import re
@@ -52,7 +52,7 @@ def survey_files(spark: SparkSession, path: str) -> list[FileGroup]:
 
 
 def assemble_records(spark: SparkSession, paths: list[str], *, header: bool) -> DataFrame:
-    """The text of each ``record`` of files with line breaks inside quotes, if asked without each file's first.
+    """The text of each ``record`` of files with line breaks inside quotes, without their ``header``.
 
     Lines with an odd number of quotes take turns in opening and closing a record. Counting them, first per
     input split and then within it, tells each line which record it belongs to. A stray quote fails the read.
@@ -89,13 +89,15 @@ def assemble_records(spark: SparkSession, paths: list[str], *, header: bool) ->
     records = whole.select("file_path", "is_first", F.posexplode(found).alias("number", "record"))
     if header:
         records = records.where("NOT is_first OR number > 0")
-    stray_quote = F.raise_error(F.concat(F.lit("a CSV record has a stray or unclosed quote in "), "file_path"))
+    stray_quote = F.raise_error(
+        F.concat(F.lit("a CSV record has a stray or unclosed quote in "), "file_path")
+    )
     record = F.col("record")
     return records.select(F.when(is_csv_record(record), record).otherwise(stray_quote).alias("record"))
 
 
 def _is_filled(line: Column) -> Column:
-    """Whether a line has more than blanks and control characters. The first test spares most lines the second."""
+    """Whether a line has more than blanks and control characters. The first test settles most lines."""
     return (line >= "!") | line.rlike(r"[^\x00-\x20]")
 
 

@@ -23,8 +23,8 @@ def start_archive_by_header(
     """Find the columns and types of CSV files, then append each arriving file to a Parquet table.
 
     The schema is found at the first start, from all files present, and reported in the log and in a file
-    beside the table. Each file's columns are matched by its own header. A file with other titles stops the job
-    with an error that names it.
+    beside the table. Each file's columns are matched by its own header. A file with other titles stops the
+    job with an error that names it.
     """
     if not exists(spark, join_path(output, SCHEMA_FILE)):
         write_text(spark, join_path(output, SCHEMA_FILE), discover_schema(spark, source).json())

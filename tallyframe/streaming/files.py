@@ -1,7 +1,7 @@
 """Following a folder of CSV files, one file per micro-batch.
 
-The stream itself carries only file names. Each file then goes through the batch reader, so it is divided among
-tasks, matched by its own header, and gives the same rows as in a batch job.
+The stream itself carries only file names. Each file then goes through the batch reader, so it is divided
+among tasks, matched by its own header, and gives the same rows as in a batch job.
 """
 
 from collections.abc import Callable
@@ -45,11 +45,12 @@ def follow_files(
 
     def read_and_process(files: DataFrame, batch_id: int) -> None:
         # Spark lists no row for a file of zero bytes.
-        arrived = files.collect()
-        rows = read(spark, literal_path(arrived[0].path), schema) if arrived else literal_table(spark, [], schema)
-        process(rows, batch_id)
+        paths = [literal_path(file.path) for file in files.collect()]
+        process(read(spark, paths[0], schema) if paths else literal_table(spark, [], schema), batch_id)
 
-    arrivals = spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, maxFilesPerTrigger=1, maxFileAge=_ANY_AGE)
+    arrivals = spark.readStream.load(
+        folder, "binaryFile", _FILE_SCHEMA, maxFilesPerTrigger=1, maxFileAge=_ANY_AGE
+    )
     writer = arrivals.select("path").writeStream.foreachBatch(read_and_process)
     if not keep_running:
         writer = writer.trigger(availableNow=True)

@@ -24,7 +24,7 @@ _UPSERTED_SCHEMA = f"{DAILY_SPEND_SCHEMA}, line_count bigint, last_file_date dat
 
 
 def _follow_lines(
-    spark: SparkSession, source: str, process: Callable[[DataFrame, int], None], output: str, keep_running: bool
+    spark: SparkSession, source: str, process: Callable, output: str, keep_running: bool
 ) -> StreamingQuery:
     return follow_files(spark, source, retail.read_line_files, LINE_SCHEMA, process, output, keep_running)
 
@@ -33,7 +33,9 @@ def start_archive(
     spark: SparkSession, source: str, output: str, *, keep_running: bool = False
 ) -> StreamingQuery:
     """Append every arriving line to a Parquet table exactly once."""
-    return _follow_lines(spark, source, AppendSink(data_path(output), LINE_SCHEMA).write, output, keep_running)
+    return _follow_lines(
+        spark, source, AppendSink(data_path(output), LINE_SCHEMA).write, output, keep_running
+    )
 
 
 def read_archive(spark: SparkSession, output: str) -> DataFrame:
@@ -78,12 +80,16 @@ def start_spend_upsert(
 ) -> StreamingQuery:
     """Keep a durable table with exactly one row per customer and day current.
 
-    A partition holds one week of one of ``customer_buckets`` groups of customers, so a late line rewrites only
-    that share of its week. Choose the number so that a partition makes one file of a good size.
+    A partition holds one week of one of ``customer_buckets`` groups of customers, so a late line rewrites
+    only that share of its week. Choose the number so that a partition makes one file of a good size.
     """
     week = F.floor(F.unix_date("invoice_day") / 7)
-    partition = F.concat_ws("-", F.lit("week"), week, F.pmod(F.xxhash64("customer_id"), F.lit(customer_buckets)))
-    sink = UpsertSink(data_path(output), partition, _merge_spend, f"week and {customer_buckets} customer buckets")
+    partition = F.concat_ws(
+        "-", F.lit("week"), week, F.pmod(F.xxhash64("customer_id"), F.lit(customer_buckets))
+    )
+    sink = UpsertSink(
+        data_path(output), partition, _merge_spend, f"week and {customer_buckets} customer buckets"
+    )
 
     def upsert_file(lines: DataFrame, batch_id: int) -> None:
         details = F.count("*").alias("line_count"), F.max("file_date").alias("last_file_date")
@@ -111,9 +117,10 @@ def start_closed_days(
 ) -> StreamingQuery:
     """Wait for late lines, then publish each day's spend once, as final, and forget it.
 
-    A line is accepted if it comes 0 to ``wait_days`` days after its sale and its day is still open. All others
-    are set aside, so every line is accounted for even if a file arrives out of order; a watermark would drop
-    such lines silently. A day closes when an accepted line was sold more than ``wait_days`` days later.
+    A line is accepted if it comes 0 to ``wait_days`` days after its sale and its day is still open. All
+    others are set aside, so every line is accounted for even if a file arrives out of order; a watermark
+    would drop such lines silently. A day closes when an accepted line was sold more than ``wait_days`` days
+    later.
     """
     running_path, day = join_path(output, "running"), F.unix_date("invoice_day")
 
@@ -129,7 +136,9 @@ def start_closed_days(
         earlier, first_open = running_totals(batch_id - 1)
         in_time = F.datediff("file_date", retail.invoice_day()).between(0, wait_days)
         accepted = (in_time & (F.unix_date(retail.invoice_day()) >= first_open)).eqNullSafe(True)
-        merged = _add_up_spend(earlier.where(day >= first_open).union(retail.daily_spend(lines.where(accepted))))
+        merged = _add_up_spend(
+            earlier.where(day >= first_open).union(retail.daily_spend(lines.where(accepted)))
+        )
         sinks.write_batch(merged, running_path, batch_id % 2)
         totals, first_open = running_totals(batch_id)
         _set_aside_sink(output).write(lines.where(~accepted), batch_id)

@@ -124,8 +124,9 @@ class TotalsSink:
 class UpsertSink:
     """Merges each batch into a partitioned Parquet table, writing only the partitions that it touches.
 
-    A batch writes the merged partitions once, into a folder of its own, and then publishes a manifest that says
-    which batch holds the current version of each partition. Readers thus see a batch whole or not at all.
+    A batch writes the merged partitions once, into a folder of its own, and then publishes a manifest that
+    says which batch holds the current version of each partition. Readers thus see a batch whole or not at
+    all.
 
     Attributes:
         partition: Names a row's partition in letters, digits and dashes. It has few values, and never null.
@@ -157,9 +158,12 @@ class UpsertSink:
         changes = changes.coalesce(spark.sparkContext.defaultParallelism).persist()
         try:
             touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
-            folders = [_version_folder(self.path, name, versions[name]) for name in touched if name in versions]
+            folders = [
+                _version_folder(self.path, name, versions[name]) for name in touched if name in versions
+            ]
             merged = self.merge(changes.unionByName(read_folders(spark, folders, changes.schema)))
-            write_batch(cluster_for_write(merged.withColumn(_PART, self.partition), [_PART]), self.path, batch_id, _PART)
+            clustered = cluster_for_write(merged.withColumn(_PART, self.partition), [_PART])
+            write_batch(clustered, self.path, batch_id, _PART)
             return touched
         finally:
             changes.unpersist()
@@ -187,7 +191,9 @@ def _version_folder(path: str, partition: str, batch_id: int) -> str:
 
 
 def _latest_manifest(spark: SparkSession, path: str) -> dict | None:
-    manifests = (join_path(batch_folder(path, batch_id), _MANIFEST) for batch_id in _batch_ids(spark, path)[::-1])
+    manifests = (
+        join_path(batch_folder(path, batch_id), _MANIFEST) for batch_id in _batch_ids(spark, path)[::-1]
+    )
     return next((json.loads(read_text(spark, file)) for file in manifests if exists(spark, file)), None)
 
 

@@ -102,3 +102,11 @@ def data_files(folder: Path | str) -> list[Path]:
 def snapshot(folder: Path | str) -> dict[Path, tuple[int, int]]:
     """Size and modification time of each data file, to tell later whether any was touched."""
     return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in data_files(folder)}
+
+
+def lose_executor(spark: SparkSession) -> None:
+    """Forget all shuffle outputs and cached blocks, as if the executor that held them were gone."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().removeRdd(rdd_id)

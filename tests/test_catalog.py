@@ -60,13 +60,19 @@ def test_any_destination_gets_a_partition_of_its_own(spark, table, name, tmp_pat
     lookalike = "sha256-" + hashlib.sha256(long_name.encode()).hexdigest()
     names = ["A", long_name, long_name + "x", "/" * 64, lookalike, "__HIVE_DEFAULT_PARTITION__", "a\0b"]
     flights = [(1, 2010, dest, "B", 2) for dest in [*names, "", None]]
-    listed = flight_tables.flights_partitioned_table(spark, write_tables(tmp_path, {"flight_routes": flights}))
+    listed = flight_tables.flights_partitioned_table(
+        spark, write_tables(tmp_path, {"flight_routes": flights})
+    )
     assert_rows(listed, [*((dest, 1, 2) for dest in names), (None, 2, 4)])
 
     flight_tables.store_by_destination(table(ROUTE_SCHEMA, [("A", "B", 1), (long_name, "B", 2)]), name)
     arrivals = table(ROUTE_SCHEMA, [(None, "B", 4)]).drop(DEST)
-    assert_rows(flight_tables.add_arrivals(name, long_name, arrivals), [("A", "B", 1, 1), (long_name, "B", 2, 6)])
-    assert_rows(flight_tables.read_arrivals(spark, name, long_name), [(long_name, "B", 2), (long_name, "B", 4)])
+    assert_rows(
+        flight_tables.add_arrivals(name, long_name, arrivals), [("A", "B", 1, 1), (long_name, "B", 2, 6)]
+    )
+    assert_rows(
+        flight_tables.read_arrivals(spark, name, long_name), [(long_name, "B", 2), (long_name, "B", 4)]
+    )
 
 
 def test_partitions_are_listed_as_their_true_values(spark, table, name):

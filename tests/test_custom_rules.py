@@ -56,7 +56,11 @@ def test_longest_streak(days, length, start):
 
 def test_a_hot_group_reaches_the_rule_in_bounded_stretches_on_several_tasks(spark, large_table_plans):
     def summarise(records):
-        return {"rows": [len(records)], "task": [TaskContext.get().partitionId()], "width": [records.num_columns]}
+        return {
+            "rows": [len(records)],
+            "task": [TaskContext.get().partitionId()],
+            "width": [records.num_columns],
+        }
 
     def merge(parts):
         sizes, tasks = parts["rows"].to_pylist(), set(parts["task"].to_pylist())
@@ -64,7 +68,9 @@ def test_a_hot_group_reaches_the_rule_in_bounded_stretches_on_several_tasks(spar
         return {"rows": [sum(sizes)], "bounded": [bounded], "spread": [len(tasks) > 2]}
 
     schemas = "rows bigint, bounded boolean, spread boolean", "rows bigint, task int, width int"
-    rows = spark.range(6000, numPartitions=8).select((F.col("id") % 30).alias("kind"), F.lit("x").alias("note"))
+    rows = spark.range(6000, numPartitions=8).select(
+        (F.col("id") % 30).alias("kind"), F.lit("x").alias("note")
+    )
     keys = {"group": F.when(F.col("kind") < 2, F.col("kind"))}
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         found = custom.apply_to_groups(rows, keys, custom.GroupRule(summarise, merge, *schemas))
@@ -77,5 +83,7 @@ def test_visits_go_on_across_stretches_and_end_after_more_than_half_an_hour(spar
     sold = [*((time, 1.5) for time in times * 2), (times[3], float("nan")), (after_pause, None)]
     lines = table(LINE_SCHEMA, [(1, "A-1", "mug", 2, time, price, 7, None, None) for time, price in sold])
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        visits = custom.apply_to_groups(lines, {"buyer": F.col("customer_id")}, VISITS, [F.col("invoice_date")])
+        visits = custom.apply_to_groups(
+            lines, {"buyer": F.col("customer_id")}, VISITS, [F.col("invoice_date")]
+        )
         assert_rows(visits, [(7, times[0], times[-1], 21, 60.0), (7, after_pause, after_pause, 1, None)])

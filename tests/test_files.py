@@ -72,7 +72,9 @@ def test_a_file_with_other_titles_is_refused_by_name(spark, tmp_path, header):
         ('"""\n1,""x""\n"""', '"\n1,"x"\n"'),
     ],
 )
-def test_rows_do_not_depend_on_line_ends_or_on_how_a_file_is_divided(spark, tmp_path, split_bytes, field, text):
+def test_rows_do_not_depend_on_line_ends_or_on_how_a_file_is_divided(
+    spark, tmp_path, split_bytes, field, text
+):
     ends = itertools.cycle(["\n", "\r\n", "\r\n\n", "\r", "\n  \n"])
     records = ["﻿", "text,id", *(f"{field if number % 3 else ''},{number}" for number in range(500))]
     (tmp_path / "rows.csv").write_text("".join(map(str.__add__, records, ends)), newline="")
@@ -99,7 +101,9 @@ def test_a_quote_that_makes_records_ambiguous_fails_the_read(spark, tmp_path, bo
 
 def test_types_are_discovered_from_all_files(spark, tmp_path):
     (tmp_path / "1.csv").write_text("n,x,day,time,code,odd,none\n1,2,2011-07-01,2011-07-01,007,2011-02-30,\n")
-    (tmp_path / "2.csv").write_text("X,n,day,time,code,odd,none\nNaN,-9007199254740993,,2011-07-01 08:30,1,,\n")
+    (tmp_path / "2.csv").write_text(
+        "X,n,day,time,code,odd,none\nNaN,-9007199254740993,,2011-07-01 08:30,1,,\n"
+    )
     types = [field.dataType.simpleString() for field in csv_files.discover_schema(spark, str(tmp_path))]
     assert types == ["bigint", "double", "date", "timestamp_ntz", "string", "string", "string"]
     rows = csv_files.infer_csv(spark, str(tmp_path), {}).selectExpr("n", "string(time)", "code")

@@ -9,14 +9,7 @@ from itertools import islice
 import pytest
 
 from tallyframe.plans import flights, layout, people, retail, samples, scores
-from tests.helpers import assert_rows
-
-
-def lose_executor(spark):
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in spark._jsc.getPersistentRDDs():
-        environment.blockManager().removeRdd(rdd_id)
+from tests.helpers import assert_rows, lose_executor
 
 
 @pytest.mark.parametrize(

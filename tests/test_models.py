@@ -11,6 +11,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from tallyframe.datasets.retail import LINE_SCHEMA
 from tallyframe.datasets.tables import read_table
@@ -38,7 +39,7 @@ def test_features_equal_those_of_an_mllib_pipeline(spark, sample_dir):
 
 
 def test_an_encoding_of_several_categories_equals_that_of_mllib(spark, sample_dir):
-    lines = read_table(spark, sample_dir, "retail_lines").selectExpr("*", "month(file_date) AS month").dropna()
+    lines = read_table(spark, sample_dir, "retail_lines").dropna().withColumn("month", F.month("file_date"))
     categories, numbers = ["country", "month"], ["quantity", "unit_price"]
     stages = [
         StringIndexer(inputCols=categories, outputCols=["country_index", "month_index"]),
@@ -56,7 +57,9 @@ def test_a_saved_encoding_applies_to_new_rows(spark, table, tmp_path):
     with pytest.raises(ValueError, match="more than 3 levels"):
         fit_encoding(training, ["a.b", "only"], ["x"], max_levels=3)
     fit_encoding(training, ["a.b", "only"], ["x"]).save(spark, path)
-    new_rows = table(schema, [("", "one", math.nan), ("z", "one", 2.0), ("new", "one", 3.0), ("é", None, None)])
+    new_rows = table(
+        schema, [("", "one", math.nan), ("z", "one", 2.0), ("new", "one", 3.0), ("é", None, None)]
+    )
     encoded = FeatureEncoding.load(spark, path).transform(new_rows).select("level_indexes", "features")
     expected = [([1, 0], [0.0, 0.0, 1.0]), ([2, 0], [2.0, 0.0, 0.0]), ([None, 0], None), ([0, None], None)]
     assert_rows(encoded, expected)

@@ -93,7 +93,9 @@ def test_only_hot_customers_are_numbered_in_slices(spark, sample_dir, monkeypatc
     assert "slices" not in plan_of(retail.customer_invoice_sequence(spark, sample_dir))
     monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
     monkeypatch.setattr(ranking, "MAX_PLAIN_GROUP", 400)
-    sliced = [path for path in retail.customer_invoice_sequence(spark, sample_dir).inputFiles() if "slices" in path]
+    sliced = [
+        path for path in retail.customer_invoice_sequence(spark, sample_dir).inputFiles() if "slices" in path
+    ]
     assert spark.read.parquet(*sliced).select("customer_id").distinct().count() == 1
 
 

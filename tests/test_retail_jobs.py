@@ -33,7 +33,9 @@ def test_a_file_with_swapped_columns_is_read_by_name(spark, tmp_path):
 
 
 def test_a_cost_that_overflows_still_counts_towards_the_median(spark, tmp_path):
-    lines = [(1, "A-1", "mug", 2, datetime.datetime(2011, 7, 1), price, 1, "X", july(1)) for price in (1e308, 1.0)]
+    lines = [
+        (1, "A-1", "mug", 2, datetime.datetime(2011, 7, 1), price, 1, "X", july(1)) for price in (1e308, 1.0)
+    ]
     cube = approx_median_cost_cube(spark, write_tables(tmp_path, {"retail_lines": lines}))
     assert_rows(cube.select("n", "median_cost"), [(2, 2.0)] * 4)
 
