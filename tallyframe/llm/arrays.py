@@ -1,4 +1,4 @@
-"""Ragged arrays in NumPy: flat values plus ``bounds``, where row ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
+"""Ragged arrays in NumPy: row ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
 
 import numpy as np
 import pyarrow as pa

@@ -23,7 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = store(ordered.distinct(), "links")
     while not _are_stars(edges):
         grandparents = _lowest_parents(edges).withColumnRenamed("node", "parent")
-        lifted = edges.join(grandparents, "parent", "left").select(node, F.coalesce(lowest, parent).alias("parent"))
+        lifted = edges.join(grandparents, "parent", "left").select(
+            node, F.coalesce(lowest, parent).alias("parent")
+        )
         gathered = lifted.join(_lowest_parents(lifted), "node").select(
             F.when(parent == lowest, node).otherwise(parent).alias("node"), lowest.alias("parent")
         )
@@ -39,4 +41,5 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent is in no other edge."""
     ends = edges.select(F.posexplode(F.array("node", "parent")).alias("side", "end"))
-    return ends.groupBy("end").agg(((F.min("side") == 0) & (F.count("*") > 1)).alias("inner")).where("inner").isEmpty()
+    is_inner = (F.min("side") == 0) & (F.count("*") > 1)
+    return ends.groupBy("end").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()

@@ -1,8 +1,8 @@
 """An R-tree over the count vectors of sets, which rules out pairs that cannot be similar.
 
-The members of a set are hashed into a fixed number of groups, and the counts per group are its point. Two sets
-share at most the sum of the coordinate minima of their points, and that also holds for the upper corners of
-two boxes (Zhang and others, 2017).
+The members of a set are hashed into a fixed number of groups, and the counts per group are its point. Two
+sets share at most the sum of the coordinate minima of their points, and that also holds for the upper corners
+of two boxes (Zhang and others, 2017).
 """
 
 from fractions import Fraction

@@ -83,8 +83,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     """The rows of ``docs``, with all their columns, in which no window of the benchmark occurs."""
     leaks = measure(find_overlaps(docs, benchmark, **options).select(*_DOCUMENT).distinct())
     leaked = leaks.for_join().toDF("leaked_id", "leaked_hash")
-    same = docs["doc_id"].eqNullSafe(leaked["leaked_id"]) & (F.xxhash64(docs["text"]) == leaked["leaked_hash"])
-    return docs.join(leaked, same, "left_anti")
+    same_text = F.xxhash64(docs["text"]) == leaked["leaked_hash"]
+    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["leaked_id"]) & same_text, "left_anti")
 
 
 def _guarantees(window: int) -> list[int]:
@@ -99,7 +99,9 @@ def _gram_words(guarantee: int) -> int:
 def _gram_hashes(words: Column, width: int) -> Column:
     """The hash of every ``width`` consecutive words; null if there are fewer."""
     firsts = F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width))
-    return F.transform(firsts, lambda first: F.xxhash64(*(F.get(words, first + step) for step in range(width))))
+    return F.transform(
+        firsts, lambda first: F.xxhash64(*(F.get(words, first + step) for step in range(width)))
+    )
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:

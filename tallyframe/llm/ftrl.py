@@ -39,4 +39,6 @@ class FtrlProximal:
             order = shuffler.permutation(len(labels))
             for first in range(0, len(order), _EXAMPLES_PER_UPDATE):
                 some = order[first : first + _EXAMPLES_PER_UPDATE]
-                self.update(features[ranges(bounds[some], lengths[some])], bounds_of(lengths[some]), labels[some])
+                self.update(
+                    features[ranges(bounds[some], lengths[some])], bounds_of(lengths[some]), labels[some]
+                )

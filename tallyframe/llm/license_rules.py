@@ -146,7 +146,14 @@ _ABBREVIATIONS = {
 }
 
 # Short names that mean a licence only when a version follows.
-_AMBIGUOUS_NAMES = {"apache": "2.0", "mpl": "1.1 2.0", "epl": "1.0 2.0", "ofl": "1.1", "afl": "3.0", "osl": "3.0"}
+_AMBIGUOUS_NAMES = {
+    "apache": "2.0",
+    "mpl": "1.1 2.0",
+    "epl": "1.0 2.0",
+    "ofl": "1.1",
+    "afl": "3.0",
+    "osl": "3.0",
+}
 
 # The Creative Commons conditions, abbreviated and spelled out.
 _CONDITIONS = {"nc": "non ?commercial", "nd": "no ?deriv(?:ative)?s?(?: works)?", "sa": "share ?alike"}
@@ -156,10 +163,19 @@ _CONDITION_SETS = [("nc", "nd"), ("nc", "sa"), ("nc",), ("nd",), ("sa",), ()]
 _WORDING = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mit", "permission notice shall be included in all copies or substantial portions of the software"),
-    ("isc", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without"),
-    ("hpnd", "permission to use copy modify (?:and )?distribute (?:and sell )?this software and its documentation"),
+    (
+        "isc",
+        "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
+    ),
+    (
+        "hpnd",
+        "permission to use copy modify (?:and )?distribute (?:and sell )?this software and its documentation",
+    ),
     ("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
-    ("ofl", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    (
+        "ofl",
+        "permission is hereby granted free of charge to any person obtaining a copy of the font software",
+    ),
     ("zlib", "permission is granted to anyone to use this software for any purpose including commercial"),
     ("zlib", "altered source versions must be plainly marked as such"),
     ("gfdl", "permission is granted to copy distribute and or modify this document"),
@@ -186,7 +202,10 @@ _WORDING = [
     ("beerware", "beer ?ware license"),
     ("json", "software shall be used for good not evil"),
     ("blessing", "disclaims copyright to this source code in place of a legal notice here is a blessing"),
-    ("fsfap", "copying and distribution of this file with or without modification are permitted in any medium"),
+    (
+        "fsfap",
+        "copying and distribution of this file with or without modification are permitted in any medium",
+    ),
     ("fsful", "unlimited permission to copy (?:and or )?distribute (?:and modify )?it"),
     ("openssl", "software developed by the openssl project for use in the openssl toolkit"),
     ("ijg", "based in part on the work of the independent jpeg group"),

@@ -41,7 +41,9 @@ def scan_licenses(
     return (
         docs.select("doc_id", alphanumeric_words(F.col("text")).alias("words"))
         .select("doc_id", F.size("words").cast("bigint").alias("n_words"), _sites(keywords).alias("sites"))
-        .select("doc_id", "n_words", _base_hits(base_phrases).alias("base_hits"), _matches(rules).alias("found"))
+        .select(
+            "doc_id", "n_words", _base_hits(base_phrases).alias("base_hits"), _matches(rules).alias("found")
+        )
         .select("doc_id", "n_words", "base_hits", _unsuppressed(F.col("found")).alias("detections"))
         .withColumns(
             {
@@ -69,7 +71,9 @@ def _sites(keywords: set[str]) -> Column:
         lambda at: F.struct(
             at.alias("start"),
             F.get("words", at).alias("keyword"),
-            F.concat(F.array_join(F.slice("words", at + 1, SIGNATURE_WORDS), " "), F.lit(" ")).alias("phrase"),
+            F.concat(
+                F.array_join(F.slice("words", at + 1, SIGNATURE_WORDS), " "), F.lit(" ")
+            ).alias("phrase"),
         ),
     )
 
@@ -80,7 +84,9 @@ def _base_hits(base_phrases: Mapping[str, str]) -> Column:
 
     def hits_at(site: Column) -> Column:
         fitting = F.filter(phrases, lambda base: site["phrase"].startswith(base["phrase"]))
-        return F.transform(fitting, lambda base: F.struct(site["start"].alias("start"), base["label"].alias("label")))
+        return F.transform(
+            fitting, lambda base: F.struct(site["start"].alias("start"), base["label"].alias("label"))
+        )
 
     return F.flatten(F.transform("sites", hits_at))
 

@@ -24,7 +24,7 @@ def fit_logistic(
     prior: np.ndarray | None = None,
     row_weights: np.ndarray | float = 1.0,
 ) -> np.ndarray:
-    """The weights that minimise the log loss plus ``penalty / 2`` times their squared distance from ``prior``.
+    """Minimise the log loss plus ``penalty / 2`` times the weights' squared distance from ``prior``.
 
     Newton steps are found by conjugate gradients and halved until the loss falls. No rows give the prior.
     """
@@ -49,7 +49,9 @@ def fit_logistic(
     return weights
 
 
-def _newton_step(features: np.ndarray, curvature: np.ndarray, penalty: float, gradient: np.ndarray) -> np.ndarray:
+def _newton_step(
+    features: np.ndarray, curvature: np.ndarray, penalty: float, gradient: np.ndarray
+) -> np.ndarray:
     step, residual, direction = np.zeros_like(gradient), gradient, gradient
     for _ in range(_GRADIENT_STEPS):
         size = residual @ residual

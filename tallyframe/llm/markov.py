@@ -1,7 +1,8 @@
 """Variable-order Markov models of short texts, byte by byte, with Witten-Bell smoothing.
 
-A *gram* is a byte with up to ``order - 1`` symbols before it, written as one number with nine bits per symbol.
-No symbol is 0, so grams of different lengths never collide, and dropping the last symbol gives the context.
+A *gram* is a byte with up to ``order - 1`` symbols before it, written as one number with nine bits per
+symbol. No symbol is 0, so grams of different lengths never collide, and dropping the last symbol gives the
+context.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import from_binary, ranges, run_bounds
-from tallyframe.llm.tasks import map_chunks
+from tallyframe.llm.tasks import map_chunks, store
 
 MAX_ORDER = 7
 
@@ -24,7 +25,7 @@ _END, _START = 257, 258
 
 
 class MarkovModel(NamedTuple):
-    """Sorted grams with their own share of probability, and sorted contexts with the share that they pass on."""
+    """Sorted grams with their share of probability, and sorted contexts with the share that they pass on."""
 
     order: int
     grams: np.ndarray
@@ -43,27 +44,35 @@ class MarkovModel(NamedTuple):
 
 
 def fit_markov_model(texts: DataFrame, order: int, max_grams: int) -> MarkovModel:
-    """Count the grams of every ``text`` and keep the ``max_grams`` most frequent.
+    """Count the grams of every ``text`` and keep those above the count that leaves at most ``max_grams``.
 
     The probability of the others goes to their shorter context. Contexts are thus long only where the data is
     rich, and the model has a bounded size. Without texts, every symbol is equally likely.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order lies between 1 and {MAX_ORDER}")
-    counts = map_chunks(texts.select("text"), partial(_count_grams, order), "gram bigint, n bigint")
+    per_chunk = map_chunks(texts.select("text"), partial(_count_grams, order), "gram bigint, n bigint")
+    # A context has at most one row per symbol.
     siblings = Window.partitionBy(F.shiftright("gram", _SYMBOL_BITS))
-    kept = (
-        counts.groupBy("gram")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("share", F.col("n") / F.sum(F.col("n") + 1).over(siblings))
-        .orderBy(F.desc("n"), "gram")
-        .limit(max_grams)
-        .toArrow()
-        .sort_by("gram")
+    summed = per_chunk.groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = store(
+        summed.withColumn("share", F.col("n") / F.sum(F.col("n") + 1).over(siblings)), "gram_counts"
     )
+    kept = counts.where(F.col("n") > _highest_pruned_count(counts, max_grams)).toArrow().sort_by("gram")
     grams, shares = kept["gram"].to_numpy(), kept["share"].to_numpy()
     firsts = run_bounds(grams >> _SYMBOL_BITS)[:-1]
-    return MarkovModel(order, grams, shares, grams[firsts] >> _SYMBOL_BITS, 1 - np.add.reduceat(shares, firsts))
+    return MarkovModel(
+        order, grams, shares, grams[firsts] >> _SYMBOL_BITS, 1 - np.add.reduceat(shares, firsts)
+    )
+
+
+def _highest_pruned_count(counts: DataFrame, max_grams: int) -> int:
+    """Found from the counts of counts, of which N occurrences give at most the square root of 2N."""
+    for count, grams in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        max_grams -= grams
+        if max_grams < 0:
+            return count
+    return 0
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, Iterator[np.ndarray]]:

@@ -30,21 +30,25 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``k`` candidates with the largest cosine to each query; both tables have ``vec_id``, ``embedding``.
 
-    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the smaller ``vec_id``. A query
-    is compared with all candidates of its own length except the one with its id, and gets fewer rows, or none,
-    if there are not enough. Rows take no part if their id is null, or if their vector is null, empty, zero or
-    holds a null or non-finite value. Of rows that share an id, the vector that sorts first counts. Other
-    columns are ignored.
+    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the smaller ``vec_id``. A
+    query is compared with all candidates of its own length except the one with its id, and gets fewer rows,
+    or none, if there are not enough. Rows take no part if their id is null, or if their vector is null,
+    empty, zero or holds a null or non-finite value. Of rows that share an id, the vector that sorts first
+    counts. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    vectors = store(_usable(queries, is_query=True).unionByName(_usable(candidates, is_query=False)), "vectors")
+    vectors = store(
+        _usable(queries, is_query=True).unionByName(_usable(candidates, is_query=False)), "vectors"
+    )
     is_query = F.col("is_query")
 
     def blocks(rows: Column) -> Column:
         return F.ceil(F.count_if(rows) * F.col("dimension") / block_values)
 
-    grid = vectors.groupBy("dimension").agg(blocks(is_query).alias("rows"), blocks(~is_query).alias("columns"))
+    grid = vectors.groupBy("dimension").agg(
+        blocks(is_query).alias("rows"), blocks(~is_query).alias("columns")
+    )
     own = F.pmod(F.xxhash64("vec_id"), F.when(is_query, F.col("rows")).otherwise(F.col("columns")))
     others = F.sequence(F.lit(0), F.when(is_query, F.col("columns")).otherwise(F.col("rows")) - 1)
     tiles = (
@@ -62,9 +66,8 @@ def nearest_neighbours(
         partial(_search_tile, k),
         "query_id bigint, vec_ids array<bigint>, scores array<double>",
     )
-    return map_groups(
-        best_per_tile, ["query_id"], partial(_merge, k), "query_id bigint, rank int, vec_id bigint, score double"
-    )
+    schema = "query_id bigint, rank int, vec_id bigint, score double"
+    return map_groups(best_per_tile, ["query_id"], partial(_merge, k), schema)
 
 
 class Quantised(NamedTuple):
@@ -127,8 +130,8 @@ def _search_tile(k: int, batches: Batches) -> Batches:
         is_own = some_ids[:, None] == ids
         lower[is_own] = -np.inf
         survives = (upper >= np.partition(lower, -wanted, axis=1)[:, [-wanted]]) & ~is_own
-        found = []
-        for query_id, query, norm, row in zip(some_ids, some, np.linalg.norm(some, axis=1), survives, strict=True):
+        found, some_norms = [], np.linalg.norm(some, axis=1)
+        for query_id, query, norm, row in zip(some_ids, some, some_norms, survives, strict=True):
             left = np.flatnonzero(row)
             scores = (candidates[left] * query).sum(axis=1) / (norms[left] * norm)
             best = np.lexsort((ids[left], -scores))[:k]

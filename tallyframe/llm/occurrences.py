@@ -1,8 +1,8 @@
 """Finding which named word spans of a corpus occur in more than one document.
 
 There are about as many spans as words, so they cross shuffles as *packets*: one row per bucket and chunk of
-text, with one binary block per field. A name is settled as far as possible before the shuffle, and buckets are
-folded piece by piece, so a passage that a third of the corpus shares costs a task no extra memory.
+text, with one binary block per field. A name is settled as far as possible before the shuffle, and buckets
+are folded piece by piece, so a passage that a third of the corpus shares costs a task no extra memory.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,7 +18,13 @@ from tallyframe.llm.tasks import Batches, chunks, map_batches, map_groups
 from tallyframe.llm.words import combine
 
 _FOLD_SPANS = 2**20
-_FIELD_TYPES = {"names": np.uint64, "doc_ids": np.int64, "variants": np.int32, "starts": np.int32, "lengths": np.int32}
+_FIELD_TYPES = {
+    "names": np.uint64,
+    "doc_ids": np.int64,
+    "variants": np.int32,
+    "starts": np.int32,
+    "lengths": np.int32,
+}
 _PACKET_SCHEMA = "bucket bigint, " + ", ".join(f"{field} binary" for field in _FIELD_TYPES)
 _RANGE_SCHEMA = "doc_id bigint, variant int, starts array<int>, stops array<int>"
 
@@ -61,7 +67,9 @@ def _settle_bucket(buckets: int, include_first: bool, batches: Batches) -> Batch
     still_open = None
     for bucket, spans in _pieces(batches):
         if bucket < buckets:
-            still_open, spans = _settle(_joined(_distinct(still_open), spans) if still_open else spans, include_first)
+            still_open, spans = _settle(
+                _joined(_distinct(still_open), spans) if still_open else spans, include_first
+            )
         yield _packets(spans, _document_buckets(spans, buckets))
 
 

@@ -23,7 +23,8 @@ from tallyframe.llm.words import combine, mix
 _HASHED_FEATURES = 1024
 _KEY_BITS = 60
 _PIECE_SCHEMA = (
-    "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
+    "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
+    "sequence_id bigint, offset bigint, ids binary"
 )
 
 
@@ -32,9 +33,9 @@ def pack_documents(
 ) -> DataFrame:
     """Cut the ids of all texts, each followed by ``end_id``, into the pieces that fill the sequences.
 
-    Returns per piece ``doc_id``, ``start`` and ``length`` within the document, ``doc_tokens``, ``sequence_id``
-    (from 0), ``offset`` within the sequence, and ``ids`` as little-endian unsigned 32-bit integers. Every id
-    lies in exactly one piece, and only the last sequence can be short.
+    Returns per piece ``doc_id``, ``start`` and ``length`` within the document, ``doc_tokens``,
+    ``sequence_id`` (from 0), ``offset`` within the sequence, and ``ids`` as little-endian unsigned 32-bit
+    integers. Every id lies in exactly one piece, and only the last sequence can be short.
 
     A null or empty text gives ``end_id`` alone, and a long one spans several sequences. Ties on the curve go
     by ``doc_id``, nulls first. Repeated rows are each packed. Other columns are ignored.
@@ -87,7 +88,9 @@ def _projection(dimensions: int) -> np.ndarray:
 
 def _curve_keys(ids: np.ndarray, bounds: np.ndarray, dimensions: int) -> np.ndarray:
     features = (mix(ids.astype(np.uint64)) & (_HASHED_FEATURES - 1)).view(np.int64)
-    counts = [np.bincount(features[start:stop], minlength=_HASHED_FEATURES) for start, stop in pairwise(bounds)]
+    counts = [
+        np.bincount(features[start:stop], minlength=_HASHED_FEATURES) for start, stop in pairwise(bounds)
+    ]
     vectors = np.sqrt(counts)
     vectors -= vectors.mean(axis=1, keepdims=True)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)

@@ -25,6 +25,7 @@ KEEP_FROM = 0.5
 _VIEWS = ["content", "metadata"]
 _PENALTIES = [0.02, 0.3]
 _CALIBRATION_SHARE = 4
+_TASKS_PER_BUNDLE = 1000
 
 
 class QualityModel(NamedTuple):
@@ -39,7 +40,9 @@ class QualityModel(NamedTuple):
     def calibrated_logits(self, views: list[np.ndarray]) -> np.ndarray:
         """One column per view, and a column of ones."""
         parts = zip(views, self.weights, self.calibrations, strict=True)
-        return with_intercept(*(_logits(view, weights) * slope + shift for view, weights, (slope, shift) in parts))
+        return with_intercept(
+            *(_logits(view, weights) * slope + shift for view, weights, (slope, shift) in parts)
+        )
 
     def score(self, text: pa.Array, *metadata: pa.Array) -> pa.Array:
         """The chance that each document is of good quality; 0 for one without words."""
@@ -63,10 +66,10 @@ def train_quality_model(
 ) -> QualityModel:
     """Co-train on ``docs`` (with ``lang``, ``source``, ``n_chars``) and ``labels`` (``doc_id``, ``quality``).
 
-    At most ``max_labelled`` true labels are used, a quarter of them for calibration alone. Every other document
-    is a candidate in one of the ``rounds``. Per round a view gives at most ``pseudo_labels_per_round`` labels,
-    in the proportion of the true ones and each with at least the chance ``confidence``. Without any labels,
-    every text with words gets the score 0.5.
+    At most ``max_labelled`` true labels are used, a quarter of them for calibration alone. Every other
+    document is a candidate in one of the ``rounds``. Per round a view gives at most
+    ``pseudo_labels_per_round`` labels, in the proportion of the true ones and each with at least the chance
+    ``confidence``. Without any labels, every text with words gets the score 0.5.
     """
     pages = docs.select("doc_id", *_page_columns())
     sample = sample_labels(pages, labels, "quality", max_labelled)
@@ -84,17 +87,20 @@ def train_quality_model(
         teachers, pseudo_labels = np.divmod(taught.labels, 2)
         for pupil, (features, answers) in enumerate(lessons):
             told = (teachers >> (1 - pupil)) & 1 == 1
-            lessons[pupil] = np.vstack([features, taught.views[pupil][told]]), np.append(answers, pseudo_labels[told])
+            features = np.vstack([features, taught.views[pupil][told]])
+            lessons[pupil] = features, np.append(answers, pseudo_labels[told])
         weights = _fit_views(lessons)
     counts = [len(answers) - int(np.sum(~held_back)) for _, answers in lessons]
-    return _calibrate(weights, _Examples([view[held_back] for view in known.views], known.labels[held_back]), counts)
+    return _calibrate(
+        weights, _Examples([view[held_back] for view in known.views], known.labels[held_back]), counts
+    )
 
 
 def score_quality(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``score`` from 0 to 1, and ``keep`` (``score >= keep_from``).
 
-    The whole text counts. A null or wordless text scores 0, and null metadata is read as empty or 0. Every row
-    is scored alone, so repeated rows and null ids pass through. Other columns are ignored.
+    The whole text counts. A null or wordless text scores 0, and null metadata is read as empty or 0. Every
+    row is scored alone, so repeated rows and null ids pass through. Other columns are ignored.
     """
     scored = docs.select("doc_id", _score(docs, model).alias("score"))
     return scored.withColumn("keep", F.col("score") >= keep_from)
@@ -133,24 +139,33 @@ def _calibrate(weights: list[np.ndarray], held_back: _Examples, pseudo_labels: l
     return model._replace(combination=fit_logistic(logits, held_back.labels, 10.0, model.combination))
 
 
-def _surest(candidates: DataFrame, weights: list[np.ndarray], confidence: float, quotas: list[int]) -> DataFrame:
+def _surest(
+    candidates: DataFrame, weights: list[np.ndarray], confidence: float, quotas: list[int]
+) -> DataFrame:
     """The documents that the views are surest about; at most twice the sum of ``quotas``.
 
     Bit 0 of ``label`` is the pseudo-label, and bits 1 and 2 say which views give it. Documents on which the
     views contradict each other are left out.
     """
-    judged = map_chunks(candidates, partial(_judge, weights), "doc_id bigint, content double, metadata double")
+    schema = "doc_id bigint, content double, metadata double"
     sureness = F.abs("logit")
-    place = F.row_number().over(Window.partitionBy("view", "label").orderBy(sureness.desc(), "doc_id"))
-    chosen = (
-        judged.select("doc_id", F.posexplode(F.array(*_VIEWS)).alias("view", "logit"))
+    votes = (
+        map_chunks(candidates, partial(_judge, weights), schema)
+        .select("doc_id", F.posexplode(F.array(*_VIEWS)).alias("view", "logit"))
         .where(sureness >= float(np.log(confidence / (1 - confidence))))
         .withColumn("label", (F.col("logit") > 0).cast("int"))
-        .withColumn("place", place)
-        # The constant bound lets Spark keep only the best of each task before the shuffle.
-        .where((F.col("place") <= max(quotas)) & (F.col("place") <= F.get(F.lit(quotas), F.col("label"))))
+        .withColumn("bundle", F.floor(F.spark_partition_id() / _TASKS_PER_BUNDLE))
+    )
+    # The constant bound lets Spark keep only the best of each task; those of a bundle of tasks are cut again.
+    for group in (["view", "label", "bundle"], ["view", "label"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(sureness.desc(), "doc_id"))
+        votes = votes.withColumn("place", place).where(F.col("place") <= max(quotas))
+    chosen = (
+        votes.where(F.col("place") <= F.get(F.lit(quotas), F.col("label")))
         .groupBy("doc_id")
-        .agg(F.expr("bit_or(shiftleft(2, view) | label) AS label"), F.expr("min(label) = max(label) AS agreed"))
+        .agg(
+            F.expr("bit_or(shiftleft(2, view) | label) AS label"), F.expr("min(label) = max(label) AS agreed")
+        )
     )
     return F.broadcast(store(chosen.where("agreed").drop("agreed"), "pseudo_labels"))
 
@@ -165,13 +180,19 @@ def _collect_examples(pages: DataFrame, sample: DataFrame) -> _Examples:
     rows = labelled_rows(pages, sample).withColumn("order", F.xxhash64("doc_id"))
     table = map_chunks(rows, _describe, "order bigint, label int, content binary, metadata binary").toArrow()
     if not len(table):
-        return _Examples(page_views(*[pa.array([], pa.string())] * 3, pa.array([], pa.int64())), np.empty(0, int))
+        return _Examples(
+            page_views(*[pa.array([], pa.string())] * 3, pa.array([], pa.int64())), np.empty(0, int)
+        )
     table = table.sort_by("order")
-    views = [from_binary(table[name], np.float16)[0].reshape(len(table), -1).astype(np.float32) for name in _VIEWS]
+    views = [
+        from_binary(table[name], np.float16)[0].reshape(len(table), -1).astype(np.float32) for name in _VIEWS
+    ]
     return _Examples(views, table["label"].to_numpy())
 
 
 def _describe(pages: pa.RecordBatch) -> pa.RecordBatch:
     views = page_views(*pages.select(PAGE_COLUMNS).columns)
-    packed = [to_binary(view.astype(np.float16).ravel(), np.arange(len(view) + 1) * view.shape[1]) for view in views]
+    packed = [
+        to_binary(view.astype(np.float16).ravel(), np.arange(len(view) + 1) * view.shape[1]) for view in views
+    ]
     return pa.record_batch([pages["order"], pages["label"], *packed], ["order", "label", *_VIEWS])

@@ -1,4 +1,4 @@
-"""Two separate descriptions of a document for the quality classifier: what it says, and what kind of page it is."""
+"""The quality classifier's two views of a document: what it says, and what kind of page it is."""
 
 import string
 from itertools import pairwise
@@ -21,7 +21,10 @@ _RAMPS = 16
 _AFFIX_SLOTS = (combine(np.arange(2**16, dtype=np.uint64), 1) % np.uint64(_WORD_SLOTS)).astype(np.intp)
 _BYTE_CLASSES = np.array(
     [
-        [chr(byte) in members for members in (" \t\r", "\n", string.ascii_uppercase, string.digits, string.punctuation)]
+        [
+            chr(byte) in members
+            for members in (" \t\r", "\n", string.ascii_uppercase, string.digits, string.punctuation)
+        ]
         for byte in range(256)
     ],
     np.int64,
@@ -47,7 +50,7 @@ def content_view(texts: pa.Array) -> np.ndarray:
     counts = [np.bincount(row_starts + slot, minlength=cells).reshape(-1, _WORD_SLOTS) for slot in slots]
     stutters = (words.hashes[1:] == words.hashes[:-1]) & (rows[1:] == rows[:-1])
     counts.append(np.bincount(rows[1:][stutters], minlength=len(texts)))
-    shares = np.column_stack(counts).astype(np.float32) / np.maximum(words.counts, 1).astype(np.float32)[:, None]
+    shares = np.divide(np.column_stack(counts), np.maximum(words.counts, 1)[:, None], dtype=np.float32)
     return with_intercept(np.sqrt(shares))
 
 
@@ -76,5 +79,7 @@ def metadata_view(texts: pa.Array, lang: pa.Array, source: pa.Array, n_chars: pa
 
 
 def _one_hot(names: pa.Array) -> np.ndarray:
-    slots = [xxhash.xxh32_intdigest(name or b"") % _NAME_SLOTS for name in names.cast(pa.binary()).to_pylist()]
+    slots = [
+        xxhash.xxh32_intdigest(name or b"") % _NAME_SLOTS for name in names.cast(pa.binary()).to_pylist()
+    ]
     return np.eye(_NAME_SLOTS)[slots]

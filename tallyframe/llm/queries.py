@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the whole tables of a data folder, with digests in place of bulky outputs."""
+"""Each corpus operator on the whole tables of a data folder, with digests in place of bulky outputs."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,13 @@ from tallyframe.llm.urls import ALLOW, BLOCK, filter_urls
 from tallyframe.llm.words import ALPHANUMERIC, BLANK_SEPARATED
 from tallyframe.storage import scratch_path
 
-URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
+URL_RULES = {
+    "org/": ALLOW,
+    "example.org/es/": BLOCK,
+    "example.org/en/1": BLOCK,
+    "com/fr/": ALLOW,
+    "com/de/": BLOCK,
+}
 
 _LOWERED_SQL = "translate(coalesce({}, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _ALPHANUMERIC_WORDS_SQL = f"regexp_extract_all({_LOWERED_SQL.format('text')}, '{ALPHANUMERIC}')"
@@ -29,13 +35,16 @@ def _listed(values: Column) -> Column:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's component, where documents link from a Jaccard similarity of 0.85 on 4-word shingles."""
-    return jaccard_components(read_corpus_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+    """Each document's component, with links from a Jaccard similarity of 0.85 on 4-word shingles."""
+    return jaccard_components(
+        read_corpus_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85
+    )
 
 
 NEAR_DUPLICATE_COMPONENTS_SQL = f"""
 WITH RECURSIVE docs AS (
-    SELECT doc_id, regexp_extract_all({_LOWERED_SQL.format("text")}, '{BLANK_SEPARATED}') AS words FROM documents
+    SELECT doc_id, regexp_extract_all({_LOWERED_SQL.format("text")}, '{BLANK_SEPARATED}') AS words
+    FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest([array_to_string(words[first:first + 3], ' ')
                                     FOR first IN range(1, greatest(len(words) - 2, 2))]) AS shingle
@@ -96,7 +105,9 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and read back each one's place, length and checksum."""
     path = scratch_path(spark, "token_files")
     write_token_files(read_corpus_table(spark, data_dir, "documents"), path, default_tokenizer(), end_id=2)
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +149,7 @@ FROM docs LEFT JOIN hits ON docs.doc = hits.doc
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity score and verdict. The labels of the ``held_out`` third are not learned from."""
+    """Each document's toxicity score and verdict. No label of the ``held_out`` third is learned."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     scores = score_toxicity(docs, train_toxicity_model(docs, labels.where(~held_out)))
@@ -147,14 +158,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's host, path and verdict: that of the longest fitting rule, or else of the language models."""
+    """Each page's host, path and verdict: by the longest fitting rule, or else by the language models."""
     return filter_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many words lie in 13-word windows of earlier documents, and a digest of the rest."""
     cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents"), window=13)
-    kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
@@ -163,7 +174,8 @@ WITH docs AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{BLANK_SEPARATED}') AS words FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 11)) AS first,
-           unnest([array_to_string(words[place:place + 12], ' ') FOR place IN range(1, len(words) - 11)]) AS phrase
+           unnest([array_to_string(words[place:place + 12], ' ')
+                   FOR place IN range(1, len(words) - 11)]) AS phrase
     FROM docs
 ), repeated AS (
     SELECT doc_id, first FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY phrase)

@@ -43,9 +43,9 @@ def recompress(word_hashes: np.ndarray, rounds: int) -> Iterator[Symbols]:
 def window_anchors(word_hashes: np.ndarray, window: int) -> np.ndarray:
     """A name for the ``window`` words from each position on, which depends on those words alone.
 
-    The anchor is a symbol of the highest level among those whose extent lies inside the window, named together
-    with the words of that extent. Single words are level 0, so there always is one. Equal windows get equal
-    anchors, and neighbouring windows mostly share theirs.
+    The anchor is a symbol of the highest level among those whose extent lies inside the window, named
+    together with the words of that extent. Single words are level 0, so there always is one. Equal windows
+    get equal anchors, and neighbouring windows mostly share theirs.
     """
     count, span_hash = len(word_hashes), SpanHasher(word_hashes)
     if count < window:
@@ -74,7 +74,7 @@ def window_anchors(word_hashes: np.ndarray, window: int) -> np.ndarray:
 
 
 def _with_sentinels(symbols: Symbols, outside: np.int32) -> tuple[np.ndarray, np.ndarray]:
-    """The extents' starts after one for the left outside, and their stops before one for the right outside."""
+    """The extents' starts with a sentinel in front, and their stops with one at the end."""
     return np.append(np.int32(-1), symbols.starts), np.append(symbols.stops, outside)
 
 

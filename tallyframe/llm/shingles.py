@@ -25,6 +25,10 @@ _LONGEST = 63
 _SKETCH_CELLS = 2**20
 _SKETCH_SLICES = 1024
 
+_PROFILE_SCHEMA = (
+    "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, counts binary, rarest array<bigint>"
+)
+
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct shingles of each text, and their bounds.
@@ -45,12 +49,12 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def profile_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """For each row of ``doc_id``, ``text_hash``, ``text``, the two keys and a profile of the shingle set.
 
-    The profile is ``n_shingles``, a 128-bit ``digest``, the count vector ``counts`` (see ``count_matrix``) and
-    ``rarest``: so many of the rarest shingles that two sets which reach ``threshold`` share one of them.
+    The profile is ``n_shingles``, a 128-bit ``digest``, the count vector ``counts`` (see ``count_matrix``)
+    and ``rarest``: so many of the rarest shingles that two sets which reach ``threshold`` share one of them.
     """
     classes = texts.sparkSession.sparkContext.broadcast(_frequency_classes(texts, width))
-    schema = "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, counts binary, rarest array<bigint>"
-    return store(map_chunks(texts, partial(_profile, width, threshold, classes), schema), "set_profiles")
+    profiles = map_chunks(texts, partial(_profile, width, threshold, classes), _PROFILE_SCHEMA)
+    return store(profiles, "set_profiles")
 
 
 def count_matrix(counts: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -71,7 +75,8 @@ def _frequency_classes(texts: DataFrame, width: int) -> np.ndarray:
     partial_counts = map_batches(texts.select("text"), partial(_count_cells, width), schema)
     summed = map_groups(partial_counts, ["slice"], _add_slices, schema).toArrow()
     counts = np.zeros((_SKETCH_SLICES, _SKETCH_CELLS // _SKETCH_SLICES), np.int64)
-    counts[summed["slice"].to_numpy()] = from_binary(summed["counts"], np.int64)[0].reshape(-1, counts.shape[1])
+    slices, _ = from_binary(summed["counts"], np.int64)
+    counts[summed["slice"].to_numpy()] = slices.reshape(-1, counts.shape[1])
     usual = np.median(counts)
     excess = (counts.ravel() - usual) / (4 * np.sqrt(usual) + 4)
     return np.ceil(np.log2(np.clip(excess, 1, 2**31))).astype(np.uint8)
@@ -83,13 +88,16 @@ def _count_cells(width: int, batches: Batches) -> Batches:
         np.add.at(counts, _sketch_cells(shingle_sets(chunk["text"], width)[0]), np.uint32(1))
     bounds = np.linspace(0, _SKETCH_CELLS, _SKETCH_SLICES + 1, dtype=np.int64)
     if counts.any():
-        yield pa.record_batch({"slice": np.arange(_SKETCH_SLICES, dtype=np.int32), "counts": to_binary(counts, bounds)})
+        yield pa.record_batch(
+            {"slice": np.arange(_SKETCH_SLICES, dtype=np.int32), "counts": to_binary(counts, bounds)}
+        )
 
 
 def _add_slices(batches: Batches) -> Batches:
     total = 0
     for batch in batches:
-        total += from_binary(batch["counts"], np.uint32)[0].reshape(len(batch), -1).sum(axis=0, dtype=np.int64)
+        counts, _ = from_binary(batch["counts"], np.uint32)
+        total += counts.reshape(len(batch), -1).sum(axis=0, dtype=np.int64)
     yield pa.record_batch({"slice": batch["slice"].take([0]), "counts": [total.tobytes()]})
 
 

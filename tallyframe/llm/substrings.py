@@ -38,7 +38,9 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     buckets = text_bytes // _TEXT_BYTES_PER_BUCKET + docs.sparkSession.sparkContext.defaultParallelism
     shared = repeated_ranges(texts, partial(_anchor_spans, window), buckets, include_first=True)
     suspects = texts.join(store(shared, "shared_anchors"), ["doc_id", "variant"])
-    return store(repeated_ranges(suspects, partial(_window_spans, window), buckets, include_first=False), "repeats")
+    return store(
+        repeated_ranges(suspects, partial(_window_spans, window), buckets, include_first=False), "repeats"
+    )
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -51,7 +53,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """
     outcome = unique_name("outcome")
     cut = _with_outcome(docs, window, outcome)
-    return cut.withColumns({name: cut[outcome][name] for name in ("text", "n_words", "n_removed")}).drop(outcome)
+    results = {name: cut[outcome][name] for name in ("text", "n_words", "n_removed")}
+    return cut.withColumns(results).drop(outcome)
 
 
 def drop_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -59,7 +62,8 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     outcome = unique_name("outcome")
     cut = _with_outcome(docs, window, outcome)
     words, removed = cut[outcome]["n_words"], cut[outcome]["n_removed"]
-    return cut.where((removed == 0) | (removed < words)).withColumn("text", cut[outcome]["text"]).drop(outcome)
+    remaining = cut.where((removed == 0) | (removed < words))
+    return remaining.withColumn("text", cut[outcome]["text"]).drop(outcome)
 
 
 def _with_outcome(docs: DataFrame, window: int, name: str) -> DataFrame:
@@ -67,10 +71,14 @@ def _with_outcome(docs: DataFrame, window: int, name: str) -> DataFrame:
     found = repeats[name]
     same = (docs["doc_id"] == found["doc_id"]) & (F.hash(docs["text"]) == found["variant"])
     cut = text_function(docs.sparkSession, _cut_ranges, "text string, n_words bigint, n_removed bigint")
-    return docs.join(repeats, same, "left").withColumn(name, cut(docs["text"], found["starts"], found["stops"]))
+    return docs.join(repeats, same, "left").withColumn(
+        name, cut(docs["text"], found["starts"], found["stops"])
+    )
 
 
-def _spans(docs: pa.RecordBatch, names: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
+def _spans(
+    docs: pa.RecordBatch, names: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> Spans:
     return Spans(names, docs["doc_id"].to_numpy()[rows], docs["variant"].to_numpy()[rows], starts, lengths)
 
 
@@ -81,7 +89,9 @@ def _anchor_spans(window: int, docs: pa.RecordBatch) -> Spans:
     anchors, rows = window_anchors(words.hashes, window)[firsts], owners(bounds_of(counts))
     bounds = run_bounds(anchors, rows)
     heads = bounds[:-1]
-    return _spans(docs, anchors[heads], rows[heads], firsts[heads] - words.bounds[rows[heads]], np.diff(bounds))
+    return _spans(
+        docs, anchors[heads], rows[heads], firsts[heads] - words.bounds[rows[heads]], np.diff(bounds)
+    )
 
 
 def _window_spans(window: int, docs: pa.RecordBatch) -> Spans:
@@ -91,7 +101,9 @@ def _window_spans(window: int, docs: pa.RecordBatch) -> Spans:
     rows = np.repeat(owners(list_bounds(docs["starts"])), stops - starts)
     starts = ranges(starts, stops - starts)
     firsts = words.bounds[rows] + starts
-    return _spans(docs, SpanHasher(words.hashes)(firsts, firsts + window), rows, starts, np.full(len(rows), window))
+    return _spans(
+        docs, SpanHasher(words.hashes)(firsts, firsts + window), rows, starts, np.full(len(rows), window)
+    )
 
 
 def _cut_ranges(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
@@ -105,9 +117,8 @@ def _cut_ranges(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
     cut_to = np.minimum(word_starts[after] - rows - 1, text_bounds[rows + 1])
     stretches = np.diff(np.column_stack([cut_from, cut_to]).ravel(), prepend=0, append=len(data))
     kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
-    lost_bytes, lost_words = (
-        np.bincount(rows, lengths, len(texts)).astype(np.int64) for lengths in (cut_to - cut_from, after - first)
-    )
+    lost_bytes = np.bincount(rows, cut_to - cut_from, len(texts)).astype(np.int64)
+    lost_words = np.bincount(rows, after - first, len(texts)).astype(np.int64)
     remaining = to_binary(kept, text_bounds - bounds_of(lost_bytes)).view(pa.string())
     remaining = pc.if_else(texts.is_valid(), remaining, None)
     return pa.StructArray.from_arrays([remaining, words.counts, lost_words], ["text", "n_words", "n_removed"])

@@ -14,7 +14,8 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of one table, converted to their declared types."""
-    fields = (field.split() for field in SCHEMAS[name].split(", "))
+    """The declared columns of one table. Vectors keep their stored precision; all others are converted."""
     stored = spark.read.parquet(table_path(data_dir, name))
-    return stored.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in fields))
+    types = dict(field.split() for field in SCHEMAS[name].split(", "))
+    scalars = {column: stored[column].cast(kind) for column, kind in types.items() if "array" not in kind}
+    return stored.withColumns(scalars).select(*types)

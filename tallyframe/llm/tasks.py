@@ -66,7 +66,9 @@ def map_groups(
     return map_batches(in_groups, lambda batches: _coalesced(each_group(batches)), schema)
 
 
-def text_function(spark: SparkSession, function: Callable[..., pa.Array], result: str) -> Callable[..., Column]:
+def text_function(
+    spark: SparkSession, function: Callable[..., pa.Array], result: str
+) -> Callable[..., Column]:
     """A column function of a text and any further columns, which ``function`` gets in bounded chunks."""
 
     def in_chunks(*values: pa.Array) -> pa.Array:

@@ -23,11 +23,13 @@ from tallyframe.llm.tasks import Batches, chunks, map_batches, map_chunks
 from tallyframe.llm.tokens import broadcast_vocabulary, encoder_for
 
 BLOCK_IDS = 256
-RECORD_SCHEMA = "doc_id bigint, shard int, position bigint, n_tokens bigint, words binary, block_offsets array<int>"
+RECORD_SCHEMA = (
+    "doc_id bigint, shard int, position bigint, n_tokens bigint, words binary, block_offsets array<int>"
+)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
-    """Write the ids of all texts, each followed by ``end_id``, to the new folder ``path`` by rising ``doc_id``.
+    """Write the ids of all texts, each followed by ``end_id``, to a new folder by rising ``doc_id``.
 
     A null or empty text gives ``end_id`` alone. Null ids come first. Rows that share an id are all written,
     in the order of a hash of their texts. Other columns are ignored.

@@ -1,8 +1,8 @@
 """A toxicity classifier: FTRL-proximal logistic regression on hashed word n-grams and skip-grams.
 
 A feature counts by its presence, so a long text does not dilute one insult. Spark counts the features of the
-labelled documents, and only those that are clearly more common in toxic ones become coordinates. The learner's
-L1 term zeroes more of them, and the remaining weights are broadcast for scoring.
+labelled documents, and only those that are clearly more common in toxic ones become coordinates. The
+learner's L1 term zeroes more of them, and the remaining weights are broadcast for scoring.
 """
 
 from functools import partial
@@ -54,10 +54,13 @@ def train_toxicity_model(
     model gives every text the score 0.5.
     """
     texts = docs.select("doc_id", "text")
-    examples = store(labelled_rows(texts, sample_labels(texts, labels, "toxic", max_labelled)), "toxicity_examples")
+    examples = store(
+        labelled_rows(texts, sample_labels(texts, labels, "toxic", max_labelled)), "toxicity_examples"
+    )
     vocabulary, evidence = _telling_features(examples, max_features)
     encode = partial(_encode_examples, _broadcast_index(examples, vocabulary))
-    table = map_chunks(examples, encode, "doc_id bigint, label int, features binary").toArrow().sort_by("doc_id")
+    encoded = map_chunks(examples, encode, "doc_id bigint, label int, features binary")
+    table = encoded.toArrow().sort_by("doc_id")
     features, bounds = from_binary(table["features"], np.int32)
     # The intercept is one more coordinate, which every example has and which is not penalised.
     learner = FtrlProximal(np.append(learning_rate * evidence**2, 1), np.append(l1 / evidence, 0))
@@ -116,10 +119,12 @@ def _features(texts: pa.Array):
 def _telling_features(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The features that are significantly more common in toxic examples, and how strongly each tells.
 
-    The strength is a smoothed log ratio of frequencies, as in Wang and Manning (2012). It fades out towards the
-    limit of significance, and is scaled to at most 1.
+    The strength is a smoothed log ratio of frequencies, as in Wang and Manning (2012). It fades out towards
+    the limit of significance, and is scaled to at most 1.
     """
-    in_toxic = map_chunks(examples.where("label = 1").select("text"), _count_features, "feature bigint, n bigint")
+    in_toxic = map_chunks(
+        examples.where("label = 1").select("text"), _count_features, "feature bigint, n bigint"
+    )
     common = in_toxic.groupBy("feature").agg(F.sum("n").alias("n")).where("n > 1")
     candidates = common.orderBy(F.desc("n"), "feature").limit(max_features).toArrow().sort_by("feature")
     features, toxic = candidates["feature"].to_numpy(), candidates["n"].to_numpy()
@@ -131,7 +136,9 @@ def _telling_features(examples: DataFrame, max_features: int) -> tuple[np.ndarra
     all_toxic, all_clean = sizes.get(1, 0) + 1, sizes.get(0, 0) + 1
     observed = np.array([toxic, clean, all_toxic - toxic, all_clean - clean])
     share = (toxic + clean) / (all_toxic + all_clean)
-    expected = np.array([all_toxic * share, all_clean * share, all_toxic * (1 - share), all_clean * (1 - share)])
+    expected = np.array(
+        [all_toxic * share, all_clean * share, all_toxic * (1 - share), all_clean * (1 - share)]
+    )
     statistic = 2 * np.sum(observed * np.log(np.maximum(observed, 1) / expected), axis=0)
     ratio = np.log(toxic / all_toxic) - np.log((clean + 1) / all_clean)
     telling = (statistic > _SIGNIFICANT) & (ratio > 0)
@@ -158,7 +165,9 @@ def _count_known_features(index: Broadcast, batches: Batches) -> Batches:
 def _encode_examples(index: Broadcast, examples: pa.RecordBatch) -> pa.RecordBatch:
     rows, numbers = index.value.find(examples["text"])
     features = to_binary(numbers.astype(np.int32), bounds_of(np.bincount(rows, minlength=len(examples))))
-    return pa.record_batch({"doc_id": examples["doc_id"].cast(pa.int64()), "label": examples["label"], "features": features})
+    return pa.record_batch(
+        {"doc_id": examples["doc_id"].cast(pa.int64()), "label": examples["label"], "features": features}
+    )
 
 
 def _score(index: Broadcast, weights: Broadcast, intercept: float, texts: pa.Array) -> pa.Array:

@@ -56,11 +56,11 @@ def apply_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 
 
 def train_url_model(judged: DataFrame, order: int = 5, max_grams: int = MAX_GRAMS) -> UrlModel:
-    """Learn from every ``url`` with a ``verdict``: four fifths train the models, and the rest calibrates them.
+    """Learn from every ``url`` with a ``verdict``: four fifths train the models, the rest calibrates.
 
     ``order`` is the longest gram in bytes, and ``max_grams`` bounds the size of each model.
     """
-    examples = judged.select(F.col("url").alias("text"), (F.col("verdict") == BLOCK).alias("blocked")).dropna()
+    examples = judged.select("url", F.col("verdict") == BLOCK).toDF("text", "blocked").dropna()
     held_back = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_SHARE)) == 0
     sides = (examples.where(~held_back & (F.col("blocked") == blocked)) for blocked in (False, True))
     model = UrlModel(*(fit_markov_model(side, order, max_grams) for side in sides))
@@ -83,9 +83,9 @@ def filter_urls(
 ) -> DataFrame:
     """For each page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the model's ``block_chance``.
 
-    The verdict is that of ``apply_rules``. Where no rule fits, a chance above ``block_above`` blocks. Without a
-    ``model``, one is trained on the pages that the rules decide; if there are none, everything is allowed. A
-    null URL is scored as the empty one, and a long one as a whole. Every row is judged alone, so repeated
+    The verdict is that of ``apply_rules``. Where no rule fits, a chance above ``block_above`` blocks. Without
+    a ``model``, one is trained on the pages that the rules decide; if there are none, everything is allowed.
+    A null URL is scored as the empty one, and a long one as a whole. Every row is judged alone, so repeated
     rows and null ids pass through. Other columns are ignored.
     """
     ruled = apply_rules(pages, rules)
@@ -102,4 +102,6 @@ def _log_ratio(rows: DataFrame, model: UrlModel, url: str) -> Column:
 
 
 def _rejected_over_accepted(model: Broadcast, urls: pa.Array) -> pa.Array:
-    return pa.array(model.value.rejected.mean_log_likelihood(urls) - model.value.accepted.mean_log_likelihood(urls))
+    return pa.array(
+        model.value.rejected.mean_log_likelihood(urls) - model.value.accepted.mean_log_likelihood(urls)
+    )

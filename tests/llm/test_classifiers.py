@@ -21,24 +21,35 @@ INSULTS = ["grobnik", "snarfle", "wuzzock"]
 
 def pages(docs):
     source = F.when(F.crc32("text") % 7 > 0, F.concat(F.lit("site"), F.crc32("text") % 5))
-    return docs.withColumns({"lang": F.lit(None).cast("string"), "source": source, "n_chars": F.length("text")})
+    return docs.withColumns(
+        {"lang": F.lit(None).cast("string"), "source": source, "n_chars": F.length("text")}
+    )
 
 
 def page_text(doc_id):
     words = prose(doc_id, 30 + doc_id % 90)
-    junk = [" ".join(f"{word.upper()}!!" for word in words), " | ".join(words), " ".join(sorted(words[:5] * 20))]
+    junk = [
+        " ".join(f"{word.upper()}!!" for word in words), " | ".join(words), " ".join(sorted(words[:5] * 20))
+    ]
     return junk[doc_id % 3] if doc_id % 4 == 0 else " ".join(words)
 
 
 def test_co_training_separates_unlabelled_junk_from_prose(corpus, table):
-    odd = [*enumerate(ODD_TEXTS, 1000), (2000, " ".join(prose(0, 100_000))), (None, page_text(1)), (1, page_text(1))]
+    odd = [
+        *enumerate(ODD_TEXTS, 1000),
+        (2000, " ".join(prose(0, 100_000))),
+        (None, page_text(1)),
+        (1, page_text(1)),
+    ]
     docs = pages(corpus([*((doc_id, page_text(doc_id)) for doc_id in range(600)), *odd]))
     labels = table("doc_id bigint, quality int", [(doc_id, int(doc_id % 4 > 0)) for doc_id in range(80)])
     model = train_quality_model(docs, labels, rounds=2, pseudo_labels_per_round=100)
     assert all(100 < count <= 200 for count in model.pseudo_labels)
     scored = rows_of(score_quality(docs, model))
     scores = {doc_id: score for doc_id, score, _ in scored}
-    assert len(scored) == 600 + len(odd) and all(0 <= score <= 1 and keep == (score >= 0.5) for _, score, keep in scored)
+    assert len(scored) == 600 + len(odd) and all(
+        0 <= score <= 1 and keep == (score >= 0.5) for _, score, keep in scored
+    )
     assert np.mean([(scores[doc_id] >= 0.5) == (doc_id % 4 > 0) for doc_id in range(80, 600)]) >= 0.98
     assert [scores[doc_id] for doc_id in (1000, 1001, 1002)] == [0, 0, 0] and scores[None] == scores[1]
     kept = drop_low_quality(docs, model)
@@ -74,7 +85,8 @@ def test_toxicity_is_learned_from_words_and_skip_grams(corpus, table):
     scores = dict(scored)
     assert len(scored) == len(rows) and len(model.features) < 50
     assert np.mean([(scores[doc_id] >= 0.7) == (doc_id % 5 == 0) for doc_id in range(1000, 1500)]) >= 0.99
-    assert scores[2000] == scores[2001] == pytest.approx(sigmoid(model.intercept)) and scores[None] == scores[5]
+    assert scores[2000] == scores[2001] == pytest.approx(sigmoid(model.intercept))
+    assert scores[None] == scores[5]
     assert scores[3000] < 0.3 and scores[3001] >= 0.7
 
 

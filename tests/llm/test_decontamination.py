@@ -39,7 +39,9 @@ def test_report_equals_sliding_windows(corpus, benchmark_of, window, broadcast_b
     texts += [["z"] * 40, ["q", "p"] * 20, prose(70, 50_000) + passages[20] * 2]
     texts = [*map(" ".join, texts), ",\n".join(passages[15]).upper(), "has no id", *ODD_TEXTS]
     rows = [*enumerate(texts), (0, texts[0]), (0, "clean"), (None, texts[60]), (None, "clean")]
-    report = contamination_report(corpus(rows), benchmark_of(items), window=window, broadcast_bytes=broadcast_bytes)
+    report = contamination_report(
+        corpus(rows), benchmark_of(items), window=window, broadcast_bytes=broadcast_bytes
+    )
     assert_rows(report, slide_windows(rows, items, window))
     assert not any(word in plan_of(report) for word in ("Python", "Arrow", "Pandas", "NestedLoop"))
 

@@ -36,7 +36,7 @@ def smallest_reachable(nodes, links):
 
 
 def tangled_corpus():
-    """Groups with many pairs near the threshold, a chain of drifting copies, a shared passage and odd texts."""
+    """Groups with many pairs near the threshold, drifting copies, a shared passage and odd texts."""
     texts = [edited(prose(group, 120), copy, copy % 9) for group in range(2) for copy in range(70)]
     drifting = prose(7, 400)
     texts += [drifting[start : start + 100] for start in range(0, 300, 6)]
@@ -62,15 +62,35 @@ def test_join_gives_every_link_between_different_sets(corpus):
     firsts = {each: doc_id for doc_id, each in sorted(sets.items(), reverse=True) if each}
     joined = jaccard_join(corpus(rows), 4, 0.85, tile_documents=16)
     assert_rows(joined.links, all_links({doc_id: each for each, doc_id in firsts.items()}, 85))
-    assert_rows(joined.members, [(doc_id, len(each), firsts.get(each, doc_id)) for doc_id, each in sets.items()])
+    assert_rows(
+        joined.members, [(doc_id, len(each), firsts.get(each, doc_id)) for doc_id, each in sets.items()]
+    )
 
 
 def test_the_threshold_is_inclusive_and_odd_ids_are_defined(corpus):
     def text(words):
         return " ".join(f"w{number}" for number in range(words))
 
-    rows = [(1, text(20)), (2, text(17)), (2, text(17)), (3, text(14)), (None, text(20)), (4, "a"), (4, "b"), (5, "b")]
-    expected = [(1, 20, 1), (2, 17, 1), (2, 17, 1), (3, 14, 3), (None, 20, None), (4, 1, 4), (4, 1, 4), (5, 1, 4)]
+    rows = [
+        (1, text(20)),
+        (2, text(17)),
+        (2, text(17)),
+        (3, text(14)),
+        (None, text(20)),
+        (4, "a"),
+        (4, "b"),
+        (5, "b"),
+    ]
+    expected = [
+        (1, 20, 1),
+        (2, 17, 1),
+        (2, 17, 1),
+        (3, 14, 3),
+        (None, 20, None),
+        (4, 1, 4),
+        (4, 1, 4),
+        (5, 1, 4),
+    ]
     assert_rows(jaccard_components(corpus(rows), 1, 0.85), expected)
 
 
@@ -90,7 +110,9 @@ def test_the_tree_keeps_exactly_the_pairs_whose_bound_suffices(sizes):
     draw = np.random.default_rng(0)
     left, right = (draw.integers(0, 4, (size, 6)).astype(np.uint8) + 1 for size in sizes)
     labels = [draw.integers(0, 5, size) for size in sizes]
-    trees = [CountTree(counts, counts.sum(axis=1), own) for counts, own in zip((left, right), labels, strict=True)]
+    trees = [
+        CountTree(counts, counts.sum(axis=1), own) for counts, own in zip((left, right), labels, strict=True)
+    ]
     minima, maxima = (corner(left[:, None], right).sum(axis=2) for corner in (np.minimum, np.maximum))
     expected = np.nonzero((5 * minima >= 4 * maxima) & (labels[0][:, None] != labels[1]))
     found = trees[0].join(trees[1], Fraction(4, 5))

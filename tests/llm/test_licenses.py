@@ -13,7 +13,10 @@ from tests.llm.texts import ODD_TEXTS, alphanumeric_words, prose
 NOTICES = {
     "Released under the MIT License.": ["mit"],
     "Licensed under the Apache License, Version 2.0": ["apache", "apache-2.0"],
-    "GNU General Public License as published by the Free Software Foundation; either version 3": ["gpl", "gpl-3.0"],
+    "GNU General Public License as published by the Free Software Foundation; either version 3": [
+        "gpl",
+        "gpl-3.0",
+    ],
     "the GNU Lesser General Public License v2.1": ["lgpl-2.1"],
     "the GNU Affero General Public License": ["agpl"],
     "SPDX-License-Identifier: BSD-3-Clause OR GPL-2.0+": ["bsd-3-clause", "gpl-2.0"],
@@ -21,7 +24,9 @@ NOTICES = {
     "CC BY-NC-SA 4.0": ["cc-by", "cc-by-nc-sa-4.0"],
     "Creative Commons Attribution-NoDerivatives": ["cc-by-nd"],
     "see https://www.gnu.org/licenses/lgpl.html": ["lgpl"],
-    "Permission is hereby granted, free of charge, to any\n * person obtaining a copy of this software": ["mit"],
+    "Permission is hereby granted, free of charge, to any\n * person obtaining a copy of this software": [
+        "mit"
+    ],
     "Tous droits réservés.": ["proprietary"],
     "Er kam mit Lizenz, cc bye, an apache helicopter, submit license": [],
 }
@@ -30,10 +35,14 @@ NOTICES = {
 def try_everywhere(text):
     words, found = alphanumeric_words(text), []
     phrases = [" ".join(words[at : at + 30]) + " " for at in range(len(words))]
-    ordered = [(re.compile(f"(?:{rule.pattern}) "), rule) for rule in sorted(RULES, key=lambda rule: -rule.priority)]
+    ordered = [
+        (re.compile(f"(?:{rule.pattern}) "), rule) for rule in sorted(RULES, key=lambda rule: -rule.priority)
+    ]
     for at, phrase in enumerate(phrases):
         matches = [(match, rule) for pattern, rule in ordered if (match := pattern.match(phrase))]
-        found += [(at, at + m[0].count(" "), rule.label, rule.priority, rule.confidence) for m, rule in matches[:1]]
+        found += [
+            (at, at + m[0].count(" "), rule.label, rule.priority, rule.confidence) for m, rule in matches[:1]
+        ]
     detections = [
         (start, stop, label, priority, confidence)
         for start, stop, label, priority, confidence in found

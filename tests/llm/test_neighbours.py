@@ -27,7 +27,9 @@ def test_recall_is_complete_with_copies_and_near_ties(table, with_clashes, block
         ranked = sorted((-cosine(query, other), vec_id) for vec_id, other in rows if vec_id != query_id)
         expected += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(ranked[:5], 1)]
     embeddings = with_clashes(table(SCHEMA, rows))
-    assert_rows(nearest_neighbours(embeddings.where("vec_id % 10 = 0"), embeddings, 5, block_values), expected)
+    assert_rows(
+        nearest_neighbours(embeddings.where("vec_id % 10 = 0"), embeddings, 5, block_values), expected
+    )
 
 
 def test_unusable_vectors_take_no_part(table):

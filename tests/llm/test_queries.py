@@ -1,6 +1,7 @@
 """The queries and the pipeline on a generated data folder and on a small made-up one."""
 
-import re
+import os
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,10 @@ from tallyframe.llm import queries
 from tallyframe.llm.tables import SCHEMAS, read_corpus_table
 from tallyframe.llm.tasks import store
 from tallyframe.llm.tokens import ID_TYPE
-from tests.helpers import assert_matches_sql, assert_rows, rows_of
-from tests.llm.texts import edited, prose
+from tests.helpers import assert_matches_sql, assert_rows, lose_executor, rows_of
+from tests.llm.texts import ODD_TEXTS, edited, prose
+
+QUERIES_WITH_SQL = ["near_duplicate_components", "benchmark_contamination", "repeated_passages"]
 
 RESULT_COLUMNS = {
     "license_mentions": "doc_id:bigint,n_words:bigint,n_base:bigint,first_word:bigint,last_word:bigint,"
@@ -26,9 +29,11 @@ RESULT_COLUMNS = {
 }
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_components", "benchmark_contamination", "repeated_passages"])
+@pytest.mark.parametrize("name", QUERIES_WITH_SQL)
 def test_query_matches_its_sql(spark, sample_dir, name):
-    assert_matches_sql(getattr(queries, name)(spark, sample_dir), getattr(queries, f"{name.upper()}_SQL"), sample_dir)
+    assert_matches_sql(
+        getattr(queries, name)(spark, sample_dir), getattr(queries, f"{name.upper()}_SQL"), sample_dir
+    )
 
 
 @pytest.mark.parametrize("name", RESULT_COLUMNS)
@@ -38,11 +43,13 @@ def test_query_has_rows_with_its_columns(spark, sample_dir, name):
 
 
 def test_classifiers_agree_with_the_labels(spark, sample_dir):
-    data_dir = re.sub(r"sf0\.001$", "sf0.1", sample_dir)
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = read_corpus_table(spark, data_dir, "labels")
     held_out = queries.document_toxicity(spark, data_dir).where("held_out").join(labels, "doc_id")
     assert np.mean(rows_of(held_out.selectExpr("predicted = toxic"))) >= 0.95
-    judged = queries.document_quality(spark, sample_dir).join(read_corpus_table(spark, sample_dir, "labels"), "doc_id")
+    judged = queries.document_quality(spark, sample_dir).join(
+        read_corpus_table(spark, sample_dir, "labels"), "doc_id"
+    )
     assert np.mean(rows_of(judged.selectExpr("keep = (quality = 1)"))) >= 0.95
 
 
@@ -50,12 +57,34 @@ def test_classifiers_agree_with_the_labels(spark, sample_dir):
 def data_folder(table, tmp_path):
     def write(**tables):
         for name in ("documents", "labels", "benchmark"):
-            pq.write_table(pa.table(table(SCHEMAS[name], tables.get(name, [])).toArrow()), tmp_path / f"{name}.parquet")
+            pq.write_table(
+                pa.table(table(SCHEMAS[name], tables.get(name, [])).toArrow()), tmp_path / f"{name}.parquet"
+            )
         return str(tmp_path)
 
     return write
 
 
+@pytest.mark.parametrize("name", QUERIES_WITH_SQL)
+def test_query_matches_its_sql_on_odd_texts(spark, data_folder, name):
+    texts = [*ODD_TEXTS, " \n".join(prose(0, 30)), "\t".join(prose(0, 40)) + "\r\n"] * 2
+    folder = data_folder(
+        documents=[(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)],
+        benchmark=[(9, "one"), (10, "two, three"), (11, None)],
+    )
+    assert_matches_sql(getattr(queries, name)(spark, folder), getattr(queries, f"{name.upper()}_SQL"), folder)
+
+
+def test_licence_digests_of_a_made_up_folder(spark, data_folder):
+    texts = [None, "see the MIT license or CC-BY-SA, or the mit License"]
+    folder = data_folder(documents=[(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)])
+    expected = [
+        (0, 0, 0, None, None, "", "", 0.0),
+        (1, 12, 3, 2, 10, "cc-by,mit", "cc-by,cc-by-sa,mit", 0.85),
+    ]
+    assert_rows(queries.license_mentions(spark, folder), expected)
+
+
 def test_every_stage_removes_its_own_cases_and_nothing_else(spark, data_folder, with_clashes, token_ids):
     clean = {doc_id: " ".join(prose(doc_id, 200)) for doc_id in range(60)}
     junk = {doc_id: "$$$ ".join(prose(doc_id, 200)) for doc_id in range(100, 130)}
@@ -77,11 +106,15 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, data_folder,
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = store(stage(spark, docs, folder), name)
         assert kept.dtypes == docs.dtypes
-        removed.append(sorted(row.doc_id for row in docs.select("doc_id").exceptAll(kept.select("doc_id")).collect()))
+        removed.append(
+            sorted(row.doc_id for row in docs.select("doc_id").exceptAll(kept.select("doc_id")).collect())
+        )
         docs = kept
     assert removed == [[*junk, 203], [3, 200], [], [202]]
     final = clean | {201: own_words, None: rows[-1][1]}
-    assert_rows(docs.select("doc_id", "text", "n_chars"), [(key, text, len(text)) for key, text in final.items()])
+    assert_rows(
+        docs.select("doc_id", "text", "n_chars"), [(key, text, len(text)) for key, text in final.items()]
+    )
     packed = dict.fromkeys(final, b"")
     for piece in corpus_pipeline.STAGES[-1][1](spark, docs, folder).orderBy("start").collect():
         packed[piece.doc_id] += piece.ids
@@ -90,3 +123,20 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, data_folder,
 
 def test_the_pipeline_runs_on_empty_tables(spark, data_folder):
     assert_rows(corpus_pipeline.run(spark, data_folder()), [])
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.packed_pieces,
+        queries.repeated_passages,
+        queries.embedding_neighbours,
+        queries.benchmark_contamination,
+    ],
+)
+def test_a_lost_executor_changes_no_row(spark, sample_dir, large_table_plans, query):
+    undisturbed = query(spark, sample_dir).collect()
+    partition_by_partition = query(spark, sample_dir).toLocalIterator()
+    first_half = list(islice(partition_by_partition, len(undisturbed) // 2))
+    lose_executor(spark)
+    assert_rows([*first_half, *partition_by_partition], undisturbed)

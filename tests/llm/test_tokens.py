@@ -20,7 +20,25 @@ from tallyframe.llm.tokens import ID_TYPE, TextEncoder, default_tokenizer
 from tests.helpers import assert_rows, data_files, rows_of
 from tests.llm.texts import ODD_TEXTS, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c", "a", "The", "é", "東", "'s", "'", "1", "!", "<"]
+FRAGMENTS = [
+    " ",
+    "  ",
+    "\n",
+    "\t",
+    "\u00a0",
+    "\u2003",
+    "\x85",
+    "\x1c",
+    "a",
+    "The",
+    "é",
+    "東",
+    "'s",
+    "'",
+    "1",
+    "!",
+    "<",
+]
 TRICKY_TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=14).map("".join)
 
 
@@ -54,7 +72,8 @@ def test_a_full_memory_changes_no_ids(encoders, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_PIECES", 20)
     for seed in range(5):
         text = " ".join(prose(seed, 40, vocabulary=60))
-        assert encoder.encode(pa.array([text]), 2)[0][:-1].tolist() == tokenizer.encode(text, None, False, False).ids
+        ids, _ = encoder.encode(pa.array([text]), end_id=2)
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
 
 
 ID_BLOCKS = st.lists(
@@ -78,10 +97,21 @@ def test_blocks_decode_together_and_alone(blocks):
 def test_words_have_the_documented_layout():
     codes = np.array([0] * 360 + [1] * 60 + [5, 2**14, 0, 3] + [2**31], np.uint32)
     words, bounds = simple8b.pack(codes, np.array([0, len(codes)]))
-    assert words.tolist() == [0, 1 << 60, 2 << 60 | 2**60 - 1, 12 << 60 | 3 << 45 | 2**29 | 5, 15 << 60 | 2**31]
+    assert words.tolist() == [
+        0,
+        1 << 60,
+        2 << 60 | 2**60 - 1,
+        12 << 60 | 3 << 45 | 2**29 | 5,
+        15 << 60 | 2**31,
+    ]
     assert bounds.tolist() == [0, 5] and simple8b.unpack(words)[0].tolist() == codes.tolist()
     escaped, _ = simple8b.encode(np.array([7, 50_000, 9], ID_TYPE), np.array([0, 3]))
-    assert simple8b.unpack(escaped)[0].tolist() == [8, 0, 50_001 - simple8b.ESCAPE_FROM, 10] and len(escaped) == 1
+    assert simple8b.unpack(escaped)[0].tolist() == [
+        8,
+        0,
+        50_001 - simple8b.ESCAPE_FROM,
+        10,
+    ] and len(escaped) == 1
 
 
 @pytest.mark.usefixtures("large_table_plans")
@@ -116,7 +146,8 @@ def test_pieces_hold_every_id_once_and_fill_the_sequences(corpus, token_ids):
     pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
     documents, position = [], 0
     for piece in pieces:
-        assert (piece.sequence_id, piece.offset) == divmod(position, 128) and 0 < piece.length <= 128 - piece.offset
+        assert (piece.sequence_id, piece.offset) == divmod(position, 128)
+        assert 0 < piece.length <= 128 - piece.offset
         if piece.start == 0:
             documents.append((piece.doc_id, piece.doc_tokens, []))
         assert (piece.doc_id, piece.start) == (documents[-1][0], len(documents[-1][2]))
@@ -130,7 +161,11 @@ def test_pieces_hold_every_id_once_and_fill_the_sequences(corpus, token_ids):
 
 
 def test_documents_on_one_topic_lie_together(corpus):
-    topics = ["ship sail wind harbour sea anchor", "oven flour bake sugar dough yeast", "goal team match score ball"]
+    topics = [
+        "ship sail wind harbour sea anchor",
+        "oven flour bake sugar dough yeast",
+        "goal team match score ball",
+    ]
     draw = random.Random(0)
     rows = [(doc_id, " ".join(draw.choices(topics[doc_id % 3].split(), k=200))) for doc_id in range(150)]
     firsts = pack_documents(corpus(rows), default_tokenizer(), end_id=1).where("start = 0")
