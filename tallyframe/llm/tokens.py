@@ -2,8 +2,9 @@
 
 import json
 import os
+import string
 from functools import lru_cache
-from itertools import repeat
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,14 +13,16 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyframe.llm.arrays import bounds_of, from_binary, ranges, to_binary
+from tallyframe.llm.arrays import bounds_of, dense_codes, from_binary, ranges
+from tallyframe.llm.words import hash_bytes
 
 # How token ids are laid out in the binary columns that operators return.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_PIECES = 400_000
-_REMEMBERED_IDS = 4_000_000
-_PIECES_PER_CALL = 2_000
+_REMEMBERED_PIECES = 2_000_000
+_REMEMBERED_IDS = 10_000_000
+_PIECES_PER_CALL = 500
+_CUT_BEFORE, _CUT_BETWEEN = 1, 2
 # Every white-space character starts with one of these bytes in UTF-8.
 _BLANK_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -43,16 +46,16 @@ def encoder_for(vocabulary: str) -> "TextEncoder":
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, but encodes a word only once.
 
-    A byte-level tokenizer always starts a new token at a blank that precedes a visible character. Texts are
-    cut there, and the ids of the pieces are remembered in a memory of bounded size. For any other kind of
-    tokenizer, a text is one piece.
+    A byte-level tokenizer always starts a new token at a blank before a visible character, and at punctuation
+    after a letter. Texts are cut there, and the ids of the pieces are remembered under 64-bit hashes, in a
+    memory of bounded size. For any other kind of tokenizer, a text is one piece.
     """
 
     def __init__(self, vocabulary: str):
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._starts_piece = _bytes_that_start_a_piece(json.loads(vocabulary))
+        self._cuts = _safe_cuts(json.loads(vocabulary))
         self._forget()
 
     @property
@@ -63,13 +66,15 @@ class TextEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and their bounds. Null is the empty text."""
         data, text_bounds = from_binary(texts.fill_null(""), np.uint8)
-        blanks = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[blanks[self._starts_piece[data[blanks + 1]]]] = True
+        padded = data.tobytes() + bytes(8)
+        allowed = self._cuts.take(np.ndarray(len(data) + 1, ">u2", padded, strides=(1,)))
+        is_cut = allowed & _CUT_BEFORE > 0
+        is_cut[1:] |= allowed[:-1] & _CUT_BETWEEN > 0
+        # The last byte of a text and the first of the next are no neighbours.
+        is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = to_binary(data, cuts).dictionary_encode()
-        numbers = self._numbers_of(pieces.dictionary.to_numpy(zero_copy_only=False))[pieces.indices.to_numpy()]
+        numbers = self._numbers_of(padded, cuts)
         starts = self._bounds[numbers]
         lengths = self._bounds[numbers + 1] - starts
         bounds = bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
@@ -77,39 +82,67 @@ class TextEncoder:
         return ids, bounds + np.arange(len(bounds))
 
     def _forget(self) -> None:
-        self._numbers: dict[bytes, int] = {}
+        # The sorted hashes of the known pieces, each with the number of its row in ``_ids`` and ``_bounds``.
+        self._hashes = np.empty(0, np.uint64)
+        self._numbers = np.empty(0, np.int32)
         self._ids = np.empty(0, ID_TYPE)
         self._bounds = np.zeros(1, np.int64)
 
-    def _numbers_of(self, pieces: np.ndarray) -> np.ndarray:
-        """Where the ids of each distinct piece are remembered, after encoding those that are new."""
-        if len(self._numbers) > _REMEMBERED_PIECES or len(self._ids) > _REMEMBERED_IDS:
+    def _numbers_of(self, data: bytes, cuts: np.ndarray) -> np.ndarray:
+        """The row that holds the ids of each piece, after encoding the pieces that are new."""
+        if len(self._hashes) > _REMEMBERED_PIECES or len(self._ids) > _REMEMBERED_IDS:
             self._forget()
-        numbers = np.fromiter(map(self._numbers.get, pieces, repeat(-1)), np.int64, len(pieces))
-        new = np.flatnonzero(numbers < 0)
-        numbers[new] = np.arange(len(new)) + len(self._bounds) - 1
-        ids, bounds = [self._ids], [self._bounds]
-        for first in range(0, len(new), _PIECES_PER_CALL):
-            words = [piece.decode(errors="replace") for piece in pieces[new[first : first + _PIECES_PER_CALL]]]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            bounds.append(bounds[-1][-1] + np.cumsum(lengths))
-        self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
-        self._numbers.update(zip(pieces[new], numbers[new].tolist(), strict=True))
-        return numbers
-
-
-def _bytes_that_start_a_piece(definition: dict) -> np.ndarray:
-    """For each byte value, whether a text may be cut before a blank that this byte follows."""
+        codes, hashes = dense_codes(hash_bytes(data, cuts[:-1], cuts[1:]))
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        is_known = places < len(self._hashes)
+        is_known[is_known] = self._hashes[places[is_known]] == hashes[order[is_known]]
+        new = order[~is_known]
+        numbers, examples = np.empty((2, len(hashes)), np.intp)
+        numbers[order[is_known]] = self._numbers[places[is_known]]
+        numbers[new] = np.arange(len(new)) + len(self._hashes)
+        examples[codes] = np.arange(len(codes))
+        spans = zip(cuts[examples[new]].tolist(), cuts[examples[new] + 1].tolist(), strict=True)
+        self._learn([data[start:stop].decode(errors="replace") for start, stop in spans])
+        self._hashes = np.insert(self._hashes, places[~is_known], hashes[new])
+        self._numbers = np.insert(self._numbers, places[~is_known], numbers[new])
+        return numbers[codes]
+
+    def _learn(self, pieces: list[str]) -> None:
+        for first in range(0, len(pieces), _PIECES_PER_CALL):
+            some = pieces[first : first + _PIECES_PER_CALL]
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
+            _extend(self._bounds, len(self._ids) + np.cumsum(lengths))
+            _extend(self._ids, encoding.ids)
+
+
+def _extend(values: np.ndarray, more: np.ndarray | list[int]) -> None:
+    """Append in place, which spares copying the whole memory."""
+    size = len(values)
+    values.resize(size + len(more), refcheck=False)
+    values[size:] = more
+
+
+def _safe_cuts(definition: dict) -> np.ndarray:
+    """For each pair of neighbouring bytes, whether a text may be cut before the two, or between them."""
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
-    cuts_at_blanks = (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
-    )
-    allowed = np.full(256, bool(cuts_at_blanks))
-    allowed[_BLANK_LEADS + [token["content"].encode()[0] for token in added]] = False
-    return allowed
+    contents = [token["content"].encode() for token in added]
+    cuts = np.zeros((256, 256), np.uint8)
+    if (
+        splitter.get("type") != "ByteLevel"
+        or not splitter.get("use_regex", True)
+        or splitter.get("add_prefix_space")
+        or definition.get("normalizer")
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or any(b" " in content or b"\n" in content for content in contents)
+    ):
+        return cuts
+    visible = np.setdiff1d(np.arange(256), _BLANK_LEADS + [content[0] for content in contents])
+    cuts[ord(" "), visible] = _CUT_BEFORE
+    cuts[ord("\n"), visible] = _CUT_BEFORE | _CUT_BETWEEN
+    cuts[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = _CUT_BETWEEN
+    for content in contents:
+        for pair in pairwise(content):
+            cuts[pair] = 0
+    return cuts

@@ -74,7 +74,7 @@ def split_words(texts: pa.Array, pattern: str, *, lower: bool) -> Words:
     in_word = data != ord(" ")
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     starts, stops = edges[0::2] + 1, edges[1::2] + 1
-    return Words(_hash_words(padded, starts, stops), np.searchsorted(starts, text_starts), starts, stops, data)
+    return Words(hash_bytes(padded, starts, stops), np.searchsorted(starts, text_starts), starts, stops, data)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -112,7 +112,8 @@ def _translation(pattern: str, lower: bool) -> bytes:
     return bytes(byte if re.match(pattern, chr(byte)) else ord(" ") for byte in table)
 
 
-def _hash_words(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+def hash_bytes(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of ``data``, which must go on for eight bytes after the last range."""
     eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     lengths = stops - starts
     hashes = combine(lengths.astype(np.uint64), eight_bytes_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
