@@ -64,7 +64,7 @@ def test_the_cutoff_itself_belongs_to_the_test_set(table):
 
 
 @pytest.mark.parametrize("hot_rows", [0, 100])
-def test_lists_are_whole_with_and_without_a_hot_group(table, hot_rows):
+def test_lists_are_whole_with_and_without_a_hot_group(table, large_table_plans, hot_rows):
     rows = [(key, value) for key in range(150) for value in ("b", None, "a", "b")] + [(-1, None)]
     rows += [(None, value) for value in ("y", None, "x")] * hot_rows
     lists = reshape.collect_sorted(table("key int, value string", rows), ["key"], "value", "values")
