@@ -28,6 +28,7 @@ from tallyframe.llm.tasks import Batches, chunks, map_groups, store
 TILE_DOCUMENTS = 1024
 
 _USUAL_SHINGLES = 512
+_FILTER_WORDS = 2**20
 _DOCUMENT = ["doc_id", "text_hash"]
 _TILE = ["cell", "low_part", "high_part"]
 _LINK_SCHEMA = "left_id bigint, right_id bigint, similarity double"
@@ -162,7 +163,16 @@ class _Search:
         schema = ", ".join(f"{name} bigint" for name in [*_TILE, *_DOCUMENT, "label", "slot"]) + ", partners binary"
         survivors = store(map_groups(points, _TILE, partial(_filter_tile, self.threshold), schema), "survivors")
         verify = partial(_verify_tile, self.width, self.threshold, spanning)
-        return map_groups(survivors.join(self.texts, _DOCUMENT), _TILE, verify, _LINK_SCHEMA)
+        return map_groups(survivors.join(self._texts_of(survivors), _DOCUMENT), _TILE, verify, _LINK_SCHEMA)
+
+    def _texts_of(self, wanted: DataFrame) -> DataFrame:
+        """A superset of the wanted texts. A Bloom filter of fixed size spares the others a shuffle."""
+        draw = F.xxhash64(*_DOCUMENT)
+        word = F.pmod(draw, F.lit(_FILTER_WORDS)).alias("word")
+        bits = F.expr("shiftleft(1L, int(draw >>> 58)) | shiftleft(1L, int(draw >>> 52 & 63))")
+        words = wanted.select(word, draw.alias("draw")).groupBy("word").agg(F.bit_or(bits).alias("set_bits"))
+        marked = self.texts.select("*", word, draw.alias("draw")).join(F.broadcast(words), "word")
+        return marked.where(bits.bitwiseAND(F.col("set_bits")) == bits).select(*self.texts.columns)
 
     def _parts(self, weight: Column) -> Column:
         return F.ceil(weight / self.part_weight)
