@@ -6,9 +6,12 @@ of two boxes (Zhang and others, 2017).
 """
 
 from fractions import Fraction
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
+from pyspark.sql import Column
+
+Numbers = TypeVar("Numbers", np.ndarray, Column)
 
 _FAN_OUT = 8
 _PAIRS_PER_STEP = 4096
@@ -32,7 +35,7 @@ class Boxes(NamedTuple):
         return Boxes(*(corner.reduceat(values, firsts) for corner, values in zip(corners, self, strict=True)))
 
 
-def reaches(overlap: np.ndarray, summed_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+def reaches(overlap: Numbers, summed_sizes: Numbers, threshold: Fraction) -> Numbers:
     """Whether an overlap gives at least the Jaccard similarity ``threshold``, in whole numbers."""
     return threshold.denominator * overlap >= threshold.numerator * (summed_sizes - overlap)
 

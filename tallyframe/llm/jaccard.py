@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import dense_codes, from_binary, to_binary
@@ -23,14 +23,12 @@ from tallyframe.llm.components import connected_components
 from tallyframe.llm.count_tree import CountTree, reaches
 from tallyframe.llm.shingles import count_matrix, profile_sets, shingle_sets
 from tallyframe.llm.tasks import Batches, chunks, map_groups, store
+from tallyframe.llm.tiles import DOCUMENT, TILE, all_tiles, first_tiles
 
-# One side of a tile holds about this many documents, or fewer if they have more than _USUAL_SHINGLES.
+# One side of a tile holds about this many documents, or fewer if they are long.
 TILE_DOCUMENTS = 1024
 
-_USUAL_SHINGLES = 512
 _FILTER_WORDS = 2**20
-_DOCUMENT = ["doc_id", "text_hash"]
-_TILE = ["cell", "low_part", "high_part"]
 _LINK_SCHEMA = "left_id bigint, right_id bigint, similarity double"
 
 
@@ -52,7 +50,7 @@ def jaccard_join(
     described there.
     """
     search = _Search(docs, shingle_words, threshold, tile_documents)
-    tiles = search.all_tiles(search.cells.withColumn("label", F.col("doc_id")))
+    tiles = all_tiles(search.cells.withColumn("label", F.col("doc_id")), tile_documents, search.threshold)
     members = search.profiles.join(search.sets.select("digest", "representative_id"), "digest", "left")
     representative = F.when(F.col("doc_id").isNotNull(), F.coalesce("representative_id", "doc_id"))
     return JaccardJoin(
@@ -66,9 +64,9 @@ def jaccard_components(
 ) -> DataFrame:
     """For each row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
-    A set holds the distinct runs of ``shingle_words`` blank-separated words, with A-Z in lower case; a shorter
-    text is one shingle. Two documents link if their sets reach ``threshold``. A first pass links most near
-    copies at linear cost. The second is exhaustive, but skips the pairs that are connected already.
+    A set holds the distinct runs of ``shingle_words`` blank-separated words, with A-Z in lower case; a
+    shorter text is one shingle. Two documents link if their sets reach ``threshold``. A first pass links most
+    near copies at linear cost. The second is exhaustive, but skips the pairs that are connected already.
 
     A null or wordless text has the empty set and links with nothing. So does a row with a null id, whose
     component is null. Rows that share an id are one node, and each is returned. Other columns are ignored.
@@ -101,81 +99,47 @@ class _Search:
         self.threshold = Fraction(threshold).limit_denominator(10**6)
         if shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("a shingle needs at least one word, and the threshold lies above 0 and up to 1")
-        self.width, self.part_weight = shingle_words, tile_documents * _USUAL_SHINGLES
-        self.texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
+        self.width, self.tile_documents = shingle_words, tile_documents
+        self.texts = docs.select(
+            F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text"
+        )
         self.profiles = profile_sets(self.texts, self.width, self.threshold)
         self.sets = self._distinct_sets()
         self.cells = self._cells()
 
     def components(self) -> DataFrame:
         """``node`` and ``component`` for every document that is not the first of its component."""
-        quick = connected_components(self.links(self.first_tiles(), spanning=True).drop("similarity"))
-        rest = self.links(self.all_tiles(_with_labels(self.cells, quick)), spanning=True).drop("similarity")
+        tiles = first_tiles(self.cells, self.tile_documents)
+        quick = connected_components(self.links(tiles, spanning=True).drop("similarity"))
+        tiles = all_tiles(_with_labels(self.cells, quick), self.tile_documents, self.threshold)
+        rest = self.links(tiles, spanning=True).drop("similarity")
         copied = self.sets.where("copies > 1").select("digest", "representative_id")
         copies = self.profiles.join(copied, "digest").select("doc_id", "representative_id")
         return connected_components(quick.union(rest).union(copies))
 
-    def first_tiles(self) -> DataFrame:
-        """Each set in one of its cells only. A large cell is dealt twice, so that its parts connect."""
-        members = self.cells.groupBy(*_DOCUMENT, "weight").agg(F.min("cell").alias("cell"), F.max("rest").alias("rest"))
-        sizes = members.groupBy("cell").agg(self._parts(F.sum("weight")).alias("parts"), F.count("*").alias("sets"))
-        part = F.col("deal") * F.col("parts") + F.pmod(F.xxhash64("doc_id", "deal"), F.col("parts"))
-        return (
-            members.join(store(sizes.where("sets > 1"), "cell_sizes"), "cell")
-            .withColumn("deal", F.explode(F.sequence(F.lit(0), F.least(F.col("parts") - 1, F.lit(1)))))
-            .withColumns({"label": F.col("doc_id"), "part": part, "low_part": part, "high_part": part})
-        )
-
-    def all_tiles(self, members: DataFrame) -> DataFrame:
-        """Tiles in which all sets of a cell with different labels meet.
-
-        The heaviest label of a cell gets parts of its own, which are not paired with each other. A large
-        group that is connected already is thus only compared with the other sets in its cells.
-        """
-        weight, minor, major = F.col("weight"), F.col("minor_parts"), F.col("major_parts")
-        layouts = (
-            members.groupBy("cell", "label")
-            .agg(F.sum(weight).alias("weight"))
-            .groupBy("cell")
-            .agg(F.max(F.struct(weight, "label")).alias("top"), F.sum(weight).alias("total"))
-            .where("total > top.weight")
-            .withColumn("top", F.when(F.col("total") > self.part_weight, F.col("top")))
-            .select(
-                "cell",
-                F.col("top.label").alias("major_label"),
-                self._parts(F.zeroifnull("top.weight")).alias("major_parts"),
-                self._parts(F.col("total") - F.zeroifnull("top.weight")).alias("minor_parts"),
-            )
-        )
-        is_major, draw = F.col("label") == F.col("major_label"), F.xxhash64(*_DOCUMENT)
-        return (
-            members.join(store(layouts, "cell_layouts"), "cell")
-            .withColumn("part", F.when(is_major, minor + F.pmod(draw, major)).otherwise(F.pmod(draw, minor)))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_major, 0).otherwise(major) + minor - 1)))
-            .withColumns({"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")})
-        )
-
     def links(self, tiles: DataFrame, *, spanning: bool) -> DataFrame:
         """The verified links between labels in each tile; if ``spanning``, only enough to connect them."""
-        points = tiles.select(*_TILE, "part", *_DOCUMENT, "label", "rest").join(
-            self.sets.select(F.col("representative_id").alias("doc_id"), "text_hash", "counts"), _DOCUMENT
+        points = tiles.select(*TILE, "part", *DOCUMENT, "label", "rest").join(
+            self.sets.select(F.col("representative_id").alias("doc_id"), "text_hash", "counts"), DOCUMENT
+        )
+        schema = ", ".join(
+            f"{name} bigint" for name in [*TILE, *DOCUMENT, "label", "slot"]
+        ) + ", partners binary"
+        survivors = store(
+            map_groups(points, TILE, partial(_filter_tile, self.threshold), schema), "survivors"
         )
-        schema = ", ".join(f"{name} bigint" for name in [*_TILE, *_DOCUMENT, "label", "slot"]) + ", partners binary"
-        survivors = store(map_groups(points, _TILE, partial(_filter_tile, self.threshold), schema), "survivors")
         verify = partial(_verify_tile, self.width, self.threshold, spanning)
-        return map_groups(survivors.join(self._texts_of(survivors), _DOCUMENT), _TILE, verify, _LINK_SCHEMA)
+        return map_groups(survivors.join(self._texts_of(survivors), DOCUMENT), TILE, verify, _LINK_SCHEMA)
 
     def _texts_of(self, wanted: DataFrame) -> DataFrame:
-        """A superset of the wanted texts. A Bloom filter of fixed size spares the others a shuffle."""
-        draw = F.xxhash64(*_DOCUMENT)
+        """The wanted texts, once each. A Bloom filter of fixed size spares most others a shuffle."""
+        draw = F.xxhash64(*DOCUMENT)
         word = F.pmod(draw, F.lit(_FILTER_WORDS)).alias("word")
         bits = F.expr("shiftleft(1L, int(draw >>> 58)) | shiftleft(1L, int(draw >>> 52 & 63))")
         words = wanted.select(word, draw.alias("draw")).groupBy("word").agg(F.bit_or(bits).alias("set_bits"))
         marked = self.texts.select("*", word, draw.alias("draw")).join(F.broadcast(words), "word")
-        return marked.where(bits.bitwiseAND(F.col("set_bits")) == bits).select(*self.texts.columns)
-
-    def _parts(self, weight: Column) -> Column:
-        return F.ceil(weight / self.part_weight)
+        passed = marked.where(bits.bitwiseAND(F.col("set_bits")) == bits)
+        return passed.select(*self.texts.columns).dropDuplicates(DOCUMENT)
 
     def _distinct_sets(self) -> DataFrame:
         first = F.min(F.struct(F.col("doc_id").alias("representative_id"), "text_hash", "counts"))
@@ -184,21 +148,21 @@ class _Search:
         return store(sets.select("digest", "first.*", "copies"), "distinct_sets")
 
     def _cells(self) -> DataFrame:
-        """``cell``, the keys and ``weight`` of a set in it, and ``rest``: a bound on its overlaps there.
+        """``cell``, the keys and size of a set in it, and ``rest``: a bound on its overlaps there.
 
         A cell is named after the smallest id that has one of its shingles. The many shingles that a group of
         near copies shares thus make few cells. Two sets share nothing before their first common shingle, so
         in that shingle's cell they share at most the ``rest`` from there on.
         """
         representatives = self.sets.select(F.col("representative_id").alias("doc_id"), "text_hash")
-        holders = self.profiles.join(representatives, _DOCUMENT, "left_semi").select(
-            *_DOCUMENT, "n_shingles", F.posexplode("rarest").alias("rank", "shingle")
+        holders = self.profiles.join(representatives, DOCUMENT, "left_semi").select(
+            *DOCUMENT, "n_shingles", F.posexplode("rarest").alias("rank", "shingle")
         )
         spans = holders.groupBy("shingle").agg(F.min("doc_id").alias("cell"), F.max("doc_id").alias("last"))
         shared = store(spans.where("cell < last").drop("last"), "shared_shingles")
         cells = (
             holders.join(shared, "shingle")
-            .groupBy("cell", *_DOCUMENT, F.greatest("n_shingles", F.lit(_USUAL_SHINGLES)).alias("weight"))
+            .groupBy("cell", *DOCUMENT, "n_shingles")
             .agg(F.max(F.col("n_shingles") - F.col("rank")).alias("rest"))
         )
         return store(cells, "cells")
@@ -222,7 +186,7 @@ def _filter_tile(threshold: Fraction, batches: Batches) -> Batches:
     kept = np.flatnonzero(paired.any(axis=1))
     bitmaps = np.packbits(paired[kept][:, kept], axis=1)
     yield (
-        tile.select([*_TILE, *_DOCUMENT, "label"])
+        tile.select([*TILE, *DOCUMENT, "label"])
         .take(kept)
         .append_column("slot", pa.array(np.arange(len(kept))))
         .append_column("partners", to_binary(bitmaps.ravel(), np.arange(len(kept) + 1) * bitmaps.shape[1]))
@@ -233,8 +197,6 @@ def _verify_tile(width: int, threshold: Fraction, spanning: bool, batches: Batch
     """Count the true overlap of a tile's surviving pairs, starting with the sets that have most partners."""
     tile = pa.concat_batches(list(batches))
     tile = tile.take(np.argsort(tile["slot"].to_numpy()))
-    # A row that the corpus repeats arrives repeatedly.
-    tile = tile.take(np.flatnonzero(np.diff(tile["slot"].to_numpy(), prepend=-1)))
     shingled = [shingle_sets(chunk["text"], width) for chunk in chunks([tile])]
     codes, distinct = dense_codes(np.concatenate([shingles for shingles, _ in shingled]))
     sizes = np.concatenate([np.diff(bounds) for _, bounds in shingled])
@@ -258,7 +220,11 @@ def _verify_tile(width: int, threshold: Fraction, spanning: bool, batches: Batch
             merged[np.isin(merged, joined)] = joined.min()
         else:
             others, own = labels[partners[linked]], labels[slot]
-            links.append((np.minimum(others, own), np.maximum(others, own), (overlaps / (summed - overlaps))[linked]))
+            links.append(
+                (np.minimum(others, own), np.maximum(others, own), (overlaps / (summed - overlaps))[linked])
+            )
     moved = merged != labels
     links.append((merged[moved], labels[moved], np.full(moved.sum(), np.nan)))
-    yield pa.record_batch(list(map(np.concatenate, zip(*links, strict=True))), ["left_id", "right_id", "similarity"])
+    yield pa.record_batch(
+        list(map(np.concatenate, zip(*links, strict=True))), ["left_id", "right_id", "similarity"]
+    )

@@ -10,6 +10,7 @@ import pytest
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.count_tree import CountTree
 from tallyframe.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
+from tallyframe.llm.tiles import TILE, all_tiles
 from tests.helpers import assert_rows
 from tests.llm.texts import ODD_TEXTS, blank_words, edited, lower_ascii, prose
 
@@ -119,6 +120,22 @@ def test_the_tree_keeps_exactly_the_pairs_whose_bound_suffices(sizes):
     assert sorted(zip(*found, strict=True)) == sorted(zip(*expected, strict=True))
 
 
+def test_a_hot_cell_is_cut_into_few_bounded_tiles(spark):
+    # One connected group, as many sets that fall just short of it, and one set that could join either.
+    size, part = 40_000, 100
+    members = spark.range(size).selectExpr(
+        "0L AS cell",
+        "id AS doc_id",
+        "id AS text_hash",
+        "400L AS n_shingles",
+        "CASE WHEN id % 2 = 0 OR id = 1 THEN 400 ELSE 350 END - id % 7 AS rest",
+        "id * (id % 2) AS label",
+    )
+    tiles = all_tiles(members, part, Fraction(85, 100)).groupBy(*TILE).count().collect()
+    assert size / part / 2 <= len(tiles) <= 2 * size / part
+    assert max(tile["count"] for tile in tiles) < 3 * part
+
+
 def test_components_of_a_long_chain_and_a_hub(table):
     chain = random.Random(1).sample(range(60), 60)
     links = [*zip(chain, chain[1:], strict=False), *((150, spoke) for spoke in range(100, 200))]
