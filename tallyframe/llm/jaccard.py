@@ -29,6 +29,10 @@ from tallyframe.llm.tiles import DOCUMENT, TILE, all_tiles, first_tiles
 TILE_DOCUMENTS = 1024
 
 _FILTER_WORDS = 2**20
+_SURVIVOR_SCHEMA = (
+    "cell bigint, low_part bigint, high_part bigint, doc_id bigint, text_hash bigint, "
+    "label bigint, slot bigint, partners binary"
+)
 _LINK_SCHEMA = "left_id bigint, right_id bigint, similarity double"
 
 
@@ -122,12 +126,8 @@ class _Search:
         points = tiles.select(*TILE, "part", *DOCUMENT, "label", "rest").join(
             self.sets.select(F.col("representative_id").alias("doc_id"), "text_hash", "counts"), DOCUMENT
         )
-        schema = ", ".join(
-            f"{name} bigint" for name in [*TILE, *DOCUMENT, "label", "slot"]
-        ) + ", partners binary"
-        survivors = store(
-            map_groups(points, TILE, partial(_filter_tile, self.threshold), schema), "survivors"
-        )
+        filtered = map_groups(points, TILE, partial(_filter_tile, self.threshold), _SURVIVOR_SCHEMA)
+        survivors = store(filtered, "survivors")
         verify = partial(_verify_tile, self.width, self.threshold, spanning)
         return map_groups(survivors.join(self._texts_of(survivors), DOCUMENT), TILE, verify, _LINK_SCHEMA)
 
