@@ -33,16 +33,17 @@ def literal_path(path: str) -> str:
 def survey_files(spark: SparkSession, path: str) -> list[FileGroup]:
     """Group the files under ``path`` in one pass over their text. Files without a record are left out."""
     line = F.col("value")
-    blocks = (
+    splits = (
         spark.read.text(path, recursiveFileLookup=True)
         .where(_is_filled(line))
-        .groupBy("_metadata.file_path", "_metadata.file_block_start")
+        .select(*_places(), line)
+        .groupBy("file_path", "file_block_start")
         # With a set among the aggregates, Spark hashes the few groups instead of sorting all lines.
-        .agg(F.first(line).alias("line"), F.collect_set(ends_inside_quotes(line)).alias("is_open"))
+        .agg(_at_file_start(F.min_by(line, "serial")), F.collect_set(ends_inside_quotes(line)))
     )
     files = {}
     # There is one row per input split, as in the list of splits that Spark itself holds.
-    for file, _, first_line, is_open in sorted(blocks.withColumn("line", _file_start("line")).collect()):
+    for file, _, first_line, is_open in sorted(splits.collect()):
         known_line, spans_lines = files.get(file, (first_line, False))
         files[file] = known_line, spans_lines or any(is_open)
     groups = {}
@@ -58,9 +59,7 @@ def assemble_records(spark: SparkSession, paths: list[str], *, header: bool) ->
     input split and then within it, tells each line which record it belongs to. A stray quote fails the read.
     """
     lines = spark.read.text(paths, lineSep="\n").select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("serial"),
+        *_places(),
         F.col("value").alias("text"),
         (F.regexp_count("value", F.lit('"')) % 2).alias("is_odd"),
     )
@@ -73,7 +72,7 @@ def assemble_records(spark: SparkSession, paths: list[str], *, header: bool) ->
     placed = lines.join(carries, split).withColumns(
         {
             "odd_before": F.col("carry") + F.sum("is_odd").over(so_far) - F.col("is_odd"),
-            "is_first": _file_start(filled & (F.count_if(filled).over(so_far) == 1)).eqNullSafe(True),
+            "is_first": _at_file_start(filled & (F.count_if(filled).over(so_far) == 1)).eqNullSafe(True),
         }
     )
     is_part = (F.col("is_odd") == 1) | (odd_before % 2 == 1)
@@ -101,6 +100,12 @@ def _is_filled(line: Column) -> Column:
     return (line >= "!") | line.rlike(r"[^\x00-\x20]")
 
 
-def _file_start(value: Column | str) -> Column:
+def _places() -> list[Column]:
+    """A line's file, the start of its input split, and a number that rises within the split."""
+    serial = F.monotonically_increasing_id().alias("serial")
+    return [F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), serial]
+
+
+def _at_file_start(value: Column) -> Column:
     """``value`` in the first input split of a file, and null in the others."""
-    return F.when(F.col("file_block_start") == 0, F.col(value) if isinstance(value, str) else value)
+    return F.when(F.col("file_block_start") == 0, value)
