@@ -112,6 +112,36 @@ _NAMES = [
     ("unicode", f"unicode (?:inc )?{_LICENCE}", ""),
     ("w3c", f"w3c software (?:and document )?(?:notice and )?{_LICENCE}", ""),
     ("hippocratic", f"hippocratic {_LICENCE}", "2.1"),
+    ("apl", f"adaptive public {_LICENCE}", "1.0"),
+    ("aladdin", f"aladdin free public {_LICENCE}", ""),
+    ("aal", f"attribution assurance {_LICENCE}", ""),
+    ("cal", f"cryptographic autonomy {_LICENCE}", "1.0"),
+    ("cern-ohl", f"cern open hardware {_LICENCE}", "1.2 2.0"),
+    ("tapr-ohl", f"tapr open hardware {_LICENCE}", "1.0"),
+    ("shl", f"solderpad hardware {_LICENCE}", ""),
+    ("efl", f"eiffel forum {_LICENCE}", "1.0 2.0"),
+    ("erlpl", f"erlang public {_LICENCE}", "1.1"),
+    ("ipa", f"ipa font {_LICENCE}", ""),
+    ("ufl", f"ubuntu font {_LICENCE}", "1.0"),
+    ("imagemagick", f"imagemagick {_LICENCE}", ""),
+    ("miros", f"miros {_LICENCE}", ""),
+    ("ngpl", f"nethack general public {_LICENCE}", ""),
+    ("nokia", f"nokia open source {_LICENCE}", ""),
+    ("nposl", f"non profit open software {_LICENCE}", "3.0"),
+    ("qpl", f"q public {_LICENCE}", "1.0"),
+    ("rpsl", f"realnetworks public source {_LICENCE}", "1.0"),
+    ("sgi-b", f"sgi free software {_LICENCE} b", "2.0"),
+    ("sissl", f"sun industry standards source {_LICENCE}", ""),
+    ("watcom", f"sybase open watcom public {_LICENCE}", "1.0"),
+    ("zimbra", f"zimbra public {_LICENCE}", "1.3 1.4"),
+    ("confluent", f"confluent community {_LICENCE}", ""),
+    ("fsl", f"functional source {_LICENCE}", "1.1"),
+    ("parity", f"parity public {_LICENCE}", ""),
+    ("prosperity", f"prosperity public {_LICENCE}", ""),
+    ("polyform-shield", f"polyform shield {_LICENCE}", ""),
+    ("nlod", f"norwegian {_LICENCE} for open government data", "1.0 2.0"),
+    ("c-uda", "computational use of data agreement", "1.0"),
+    ("o-uda", "open use of data agreement", "1.0"),
     ("odbl", f"open database {_LICENCE}", "1.0"),
     ("odc-by", f"open data commons attribution {_LICENCE}", "1.0"),
     ("pddl", f"public domain dedication (?:and )?{_LICENCE}", "1.0"),
@@ -209,6 +239,16 @@ _WORDING = [
     ("fsful", "unlimited permission to copy (?:and or )?distribute (?:and modify )?it"),
     ("openssl", "software developed by the openssl project for use in the openssl toolkit"),
     ("ijg", "based in part on the work of the independent jpeg group"),
+    ("epl-1.0", "accompanying program is provided under the terms of this eclipse public license"),
+    ("cddl", "include this cddl header in each file"),
+    ("ms-pl", "license governs use of the accompanying software if you use the software you accept"),
+    ("x11", "x consortium shall not be used in advertising or otherwise to promote"),
+    ("bsd-3-clause-clear", "express or implied licenses to any party s patent rights are granted"),
+    ("ofl", "reserved font names?"),
+    ("lppl", "lppl maintenance status"),
+    ("fair", "usage of the works is permitted provided that this instrument is retained with the works"),
+    ("bison-exception", "larger work that contains part or all of the bison parser skeleton"),
+    ("font-exception", "embed this font or unaltered portions of this font into the document"),
     ("public-domain", "released (?:in)?to the public domain"),
     ("public-domain", "dedicated to the public domain"),
     ("public-domain", "placed in(?:to)? the public domain"),
