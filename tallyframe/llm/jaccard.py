@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import dense_codes, from_binary, to_binary
+from tallyframe.llm.bloom import split_by_hash
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.count_tree import CountTree, reaches
 from tallyframe.llm.shingles import count_matrix, profile_sets, shingle_sets
@@ -28,7 +29,6 @@ from tallyframe.llm.tiles import DOCUMENT, TILE, all_tiles, first_tiles
 # One side of a tile holds about this many documents, or fewer if they are long.
 TILE_DOCUMENTS = 1024
 
-_FILTER_WORDS = 2**20
 _SURVIVOR_SCHEMA = (
     "cell bigint, low_part bigint, high_part bigint, doc_id bigint, text_hash bigint, "
     "label bigint, slot bigint, partners binary"
@@ -87,8 +87,14 @@ def drop_near_duplicates(
 
     Of rows that repeat both id and text, one stays.
     """
-    later = _Search(docs, shingle_words, threshold, tile_documents).components()
-    return docs.join(later, docs["doc_id"] == later["node"], "left_anti").dropDuplicates(["doc_id", "text"])
+    search = _Search(docs, shingle_words, threshold, tile_documents)
+    later = search.components().select(F.col("node").alias("doc_id"))
+    repeated = store(
+        search.profiles.groupBy("doc_id").count().where("count > 1").drop("count"), "repeated_ids"
+    )
+    key = F.xxhash64(F.col("doc_id").cast("bigint"))
+    concerned, others = split_by_hash(docs, key, later.union(repeated).select(key))
+    return others.unionByName(concerned.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]))
 
 
 def _with_labels(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -132,14 +138,9 @@ class _Search:
         return map_groups(survivors.join(self._texts_of(survivors), DOCUMENT), TILE, verify, _LINK_SCHEMA)
 
     def _texts_of(self, wanted: DataFrame) -> DataFrame:
-        """The wanted texts, once each. A Bloom filter of fixed size spares most others a shuffle."""
-        draw = F.xxhash64(*DOCUMENT)
-        word = F.pmod(draw, F.lit(_FILTER_WORDS)).alias("word")
-        bits = F.expr("shiftleft(1L, int(draw >>> 58)) | shiftleft(1L, int(draw >>> 52 & 63))")
-        words = wanted.select(word, draw.alias("draw")).groupBy("word").agg(F.bit_or(bits).alias("set_bits"))
-        marked = self.texts.select("*", word, draw.alias("draw")).join(F.broadcast(words), "word")
-        passed = marked.where(bits.bitwiseAND(F.col("set_bits")) == bits)
-        return passed.select(*self.texts.columns).dropDuplicates(DOCUMENT)
+        """The wanted texts and a few others, once each."""
+        key = F.xxhash64(*DOCUMENT)
+        return split_by_hash(self.texts, key, wanted.select(key))[0].dropDuplicates(DOCUMENT)
 
     def _distinct_sets(self) -> DataFrame:
         first = F.min(F.struct(F.col("doc_id").alias("representative_id"), "text_hash", "counts"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import bounds_of, from_binary, list_bounds, owners, ranges, run_bounds, to_binary
+from tallyframe.llm.bloom import split_by_hash
 from tallyframe.llm.occurrences import Spans, repeated_ranges
 from tallyframe.llm.recompression import window_anchors
 from tallyframe.llm.tasks import store, text_function
@@ -37,7 +38,8 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = text_bytes // _TEXT_BYTES_PER_BUCKET + docs.sparkSession.sparkContext.defaultParallelism
     shared = repeated_ranges(texts, partial(_anchor_spans, window), buckets, include_first=True)
-    suspects = texts.join(store(shared, "shared_anchors"), ["doc_id", "variant"])
+    suspects, _ = _join_ranges(texts, store(shared, "shared_anchors"), "found")
+    suspects = suspects.where(F.isnotnull("found")).select("text", "found.*")
     return store(
         repeated_ranges(suspects, partial(_window_spans, window), buckets, include_first=False), "repeats"
     )
@@ -67,13 +69,22 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
 
 def _with_outcome(docs: DataFrame, window: int, name: str) -> DataFrame:
-    repeats = find_repeats(docs, window).select(F.struct("*").alias(name))
-    found = repeats[name]
-    same = (docs["doc_id"] == found["doc_id"]) & (F.hash(docs["text"]) == found["variant"])
+    concerned, others = _join_ranges(docs, find_repeats(docs, window), name)
     cut = text_function(docs.sparkSession, _cut_ranges, "text string, n_words bigint, n_removed bigint")
-    return docs.join(repeats, same, "left").withColumn(
-        name, cut(docs["text"], found["starts"], found["stops"])
-    )
+    outcome = cut(F.col("text"), F.col(name)["starts"], F.col(name)["stops"])
+    return concerned.unionByName(others, allowMissingColumns=True).withColumn(name, outcome)
+
+
+def _join_ranges(docs: DataFrame, stored_ranges: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have ranges, with these or null as the struct ``name``, and all others.
+
+    Only the former are shuffled. Ranges are never broadcast, as their stored size says little about memory.
+    """
+    key = F.xxhash64(F.col("doc_id").cast("bigint"))
+    concerned, others = split_by_hash(docs, key, stored_ranges.select(key))
+    found = stored_ranges.select(F.struct("*").alias(name)).hint("merge")
+    same = (F.col("doc_id") == F.col(name)["doc_id"]) & (F.hash("text") == F.col(name)["variant"])
+    return concerned.join(found, same, "left"), others
 
 
 def _spans(

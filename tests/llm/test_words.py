@@ -1,4 +1,4 @@
-"""Splitting and hashing words, and handing bounded chunks to tasks."""
+"""Splitting and hashing words, handing bounded chunks to tasks, and the Bloom filter."""
 
 from itertools import pairwise
 
@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyframe.llm import words as splitting
+from tallyframe.llm.bloom import split_by_hash
 from tallyframe.llm.tasks import CHUNK_BYTES, chunks
 from tests.helpers import rows_of
 from tests.llm.texts import ODD_TEXTS, alphanumeric_words, blank_words
@@ -49,3 +50,10 @@ def test_chunks_keep_all_rows_and_stay_near_their_size():
     pieces = [chunk["text"].to_pylist() for chunk in chunks([pa.record_batch({"text": texts})])]
     assert [text for piece in pieces for text in piece] == texts
     assert all(sum(len(text) for _, text in pairwise(piece)) <= CHUNK_BYTES for piece in pieces)
+
+
+def test_the_bloom_filter_passes_all_wanted_rows_and_few_others(spark):
+    key, rows = F.xxhash64("id"), spark.range(50_000)
+    passed, others = split_by_hash(rows, key, rows.where("id < 5000").select(key))
+    assert 5_000 <= passed.count() < 5_050
+    assert others.count() == 50_000 - passed.count() and others.where("id < 5000").isEmpty()
