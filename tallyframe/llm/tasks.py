@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import run_bounds
+from tallyframe.llm.workers import enter_stage
 from tallyframe.storage import absolute_path, hadoop_path, materialize, scratch_path
 
 Batches = Iterator[pa.RecordBatch]
@@ -22,6 +23,7 @@ Batches = Iterator[pa.RecordBatch]
 # Text is processed about this many bytes at a time; a longer text is a chunk of its own.
 CHUNK_BYTES = 2**20
 _ROW_BYTES = 256
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _contexts_with_library = WeakSet()
 
@@ -39,8 +41,13 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass the Arrow batches of each partition through ``function``."""
-    _ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def task(batches: Batches) -> Batches:
+        enter_stage()
+        return function(batches)
+
+    _prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
 
 
 def map_chunks(
@@ -72,10 +79,11 @@ def text_function(
     """A column function of a text and any further columns, which ``function`` gets in bounded chunks."""
 
     def in_chunks(*values: pa.Array) -> pa.Array:
+        enter_stage()
         pieces = ([column[start:stop] for column in values] for start, stop in _chunk_ranges(values[0]))
         return pa.concat_arrays([function(*piece) for piece in pieces])
 
-    _ship_library(spark)
+    _prepare_workers(spark)
     # The mark keeps the optimizer from copying the costly call into a filter on its result.
     return F.arrow_udf(in_chunks, result).asNondeterministic()
 
@@ -112,6 +120,16 @@ def _coalesced(batches: Batches) -> Batches:
         yield pa.concat_batches(waiting)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the library and, unless the session names a size, have Spark send batches of a few chunks.
+
+    A batch lies outside the JVM's heap and again in the worker, and Spark's own limit is many times as large.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * CHUNK_BYTES)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library when it runs from a source folder that they do not have."""
     context, package = spark.sparkContext, Path(__file__).parents[1]

@@ -3,7 +3,6 @@
 import json
 import os
 import string
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -15,6 +14,7 @@ from tokenizers import Tokenizer
 
 from tallyframe.llm.arrays import bounds_of, dense_codes, from_binary, ranges
 from tallyframe.llm.words import hash_bytes
+from tallyframe.llm.workers import once_per_stage
 
 # How token ids are laid out in the binary columns that operators return.
 ID_TYPE = np.dtype("<u4")
@@ -37,10 +37,9 @@ def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
-@lru_cache(maxsize=1)
 def encoder_for(vocabulary: str) -> "TextEncoder":
-    """The encoder of this worker process, which keeps what it has learned from task to task."""
-    return TextEncoder(vocabulary)
+    """The encoder of this worker process, which keeps what it has learned until the stage ends."""
+    return once_per_stage(TextEncoder, vocabulary)
 
 
 class TextEncoder:
