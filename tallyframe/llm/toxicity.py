@@ -1,8 +1,9 @@
 """A toxicity classifier: FTRL-proximal logistic regression on hashed word n-grams and skip-grams.
 
-A feature counts by its presence, so a long text does not dilute one insult. Spark counts the features of the
-labelled documents, and only those that are clearly more common in toxic ones become coordinates. The
-learner's L1 term zeroes more of them, and the remaining weights are broadcast for scoring.
+Single words count both whole and by their stems. A feature counts by its presence, so a long text does not
+dilute one insult. Spark counts the features of the labelled documents, and only those that are clearly more
+common in toxic ones become coordinates. The learner's L1 term zeroes more of them, and the remaining weights
+are broadcast for scoring.
 """
 
 from functools import partial
@@ -19,13 +20,15 @@ from tallyframe.llm.ftrl import FtrlProximal
 from tallyframe.llm.labelled import labelled_rows, sample_labels
 from tallyframe.llm.logistic import sigmoid
 from tallyframe.llm.tasks import Batches, chunks, map_batches, map_chunks, store, text_function
-from tallyframe.llm.words import ALPHANUMERIC, combine, split_words
+from tallyframe.llm.words import ALPHANUMERIC, combine, hash_bytes, split_words
 
 MAX_LABELLED = 30_000
 MAX_FEATURES = 2**19
 
 # Pairs of words this far apart are features: neighbours are bigrams, the others skip-grams.
 _PAIR_DISTANCES = (1, 2, 3)
+# The first so many bytes of a longer word are features too, so that its rare forms share their evidence.
+_STEM_BYTES = (5, 7)
 # The likelihood-ratio statistic from which a feature counts as more common in toxic documents.
 _SIGNIFICANT = 8.0
 _FILTER_SLOTS = 2**22
@@ -110,6 +113,10 @@ def _features(texts: pa.Array):
     words = split_words(texts, ALPHANUMERIC, lower=True)
     rows = owners(words.bounds)
     yield rows, words.hashes.view(np.int64)
+    for length in _STEM_BYTES:
+        longer = np.flatnonzero(words.stops - words.starts > length)
+        stems = hash_bytes(words.data, words.starts[longer], words.starts[longer] + length)
+        yield rows[longer], combine(stems, length).view(np.int64)
     for distance in _PAIR_DISTANCES:
         inside = rows[:-distance] == rows[distance:]
         pairs = combine(words.hashes[:-distance] + np.uint64(distance), words.hashes[distance:])

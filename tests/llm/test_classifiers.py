@@ -90,6 +90,17 @@ def test_toxicity_is_learned_from_words_and_skip_grams(corpus, table):
     assert scores[3000] < 0.3 and scores[3001] >= 0.7
 
 
+def test_unseen_forms_of_an_insult_are_known_by_its_stem(corpus, table):
+    def text(doc_id):
+        stem = INSULTS[0] if doc_id % 5 == 0 else "harmless"
+        return " ".join([*prose(doc_id, 40, vocabulary=800), f"{stem}{doc_id}"])
+
+    docs = corpus([(doc_id, text(doc_id)) for doc_id in range(600)])
+    labels = table("doc_id bigint, toxic int", [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(400)])
+    flagged = score_toxicity(docs, train_toxicity_model(docs, labels)).where("doc_id >= 400 AND score >= 0.7")
+    assert_rows(flagged.select("doc_id"), [(doc_id,) for doc_id in range(400, 600, 5)])
+
+
 def test_the_labelled_sample_is_bounded_and_has_one_row_per_id(corpus, table):
     docs = corpus([(1, "b"), (1, "a"), (2, None), (3, "c"), (4, "d"), (None, "e")]).select("doc_id", "text")
     labels = table("doc_id bigint, toxic int", [(1, 0), (1, 1), (2, 0), (3, None), (4, 7), (None, 1), (9, 1)])
