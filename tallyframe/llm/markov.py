@@ -3,19 +3,24 @@
 A *gram* is a byte with up to ``order - 1`` symbols before it, written as one number with nine bits per
 symbol. No symbol is 0, so grams of different lengths never collide, and dropping the last symbol gives the
 context.
+
+A model is the table of all its grams. The frequent ones are also broadcast, which settles most symbols in the
+task that reads them. The other symbols are joined to the table, so no score depends on what is broadcast.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.arrays import from_binary, ranges, run_bounds
-from tallyframe.llm.tasks import map_chunks, store
+from tallyframe.llm.arrays import from_binary, owners, ranges, run_bounds
+from tallyframe.llm.tasks import map_chunks, store, text_function
+from tallyframe.storage import unique_name
 
 MAX_ORDER = 7
 
@@ -24,30 +29,31 @@ _SYMBOL_BITS = 9
 _END, _START = 257, 258
 
 
-class MarkovModel(NamedTuple):
-    """Sorted grams with their share of probability, and sorted contexts with the share that they pass on."""
+class FrequentGrams(NamedTuple):
+    """Sorted grams with their share of probability, and sorted contexts with the share that they pass on.
+
+    They are ``complete`` if the model has no others.
+    """
 
     order: int
     grams: np.ndarray
     shares: np.ndarray
     contexts: np.ndarray
     back_off: np.ndarray
+    complete: bool
 
-    def mean_log_likelihood(self, texts: pa.Array) -> np.ndarray:
-        """The natural logarithm of each text's probability, divided by its number of symbols."""
-        bounds, grams_by_length = _grams(texts, self.order)
-        chances = np.full(bounds[-1], 1 / _END)
-        for grams in grams_by_length:
-            chances *= _look_up(self.contexts, self.back_off, grams >> _SYMBOL_BITS, 1.0)
-            chances += _look_up(self.grams, self.shares, grams, 0.0)
-        return np.add.reduceat(np.log(chances), bounds[:-1]) / np.diff(bounds)
+
+class MarkovModel(NamedTuple):
+    """A stored table of each ``gram`` with its ``share`` and its context's ``back_off``, and an extract."""
+
+    table: DataFrame
+    frequent: FrequentGrams
 
 
 def fit_markov_model(texts: DataFrame, order: int, max_grams: int) -> MarkovModel:
-    """Count the grams of every ``text`` and keep those above the count that leaves at most ``max_grams``.
+    """Count and keep the grams of every ``text``. Without texts, every symbol is equally likely.
 
-    The probability of the others goes to their shorter context. Contexts are thus long only where the data is
-    rich, and the model has a bounded size. Without texts, every symbol is equally likely.
+    The frequent grams, which are held in memory, are those above the count that leaves at most ``max_grams``.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order lies between 1 and {MAX_ORDER}")
@@ -55,18 +61,69 @@ def fit_markov_model(texts: DataFrame, order: int, max_grams: int) -> MarkovMode
     # A context has at most one row per symbol.
     siblings = Window.partitionBy(F.shiftright("gram", _SYMBOL_BITS))
     summed = per_chunk.groupBy("gram").agg(F.sum("n").alias("n"))
-    counts = store(
-        summed.withColumn("share", F.col("n") / F.sum(F.col("n") + 1).over(siblings)), "gram_counts"
-    )
-    kept = counts.where(F.col("n") > _highest_pruned_count(counts, max_grams)).toArrow().sort_by("gram")
-    grams, shares = kept["gram"].to_numpy(), kept["share"].to_numpy()
+    total = F.sum(F.col("n") + 1).over(siblings)
+    weights = {"share": F.col("n") / total, "back_off": F.count("n").over(siblings) / total}
+    counts = store(summed.withColumns(weights), "gram_counts")
+    rare_count = _highest_rare_count(counts, max_grams)
+    held = counts.where(F.col("n") > rare_count).drop("n").toArrow().sort_by("gram")
+    grams, shares, back_off = (held[name].to_numpy() for name in ("gram", "share", "back_off"))
     firsts = run_bounds(grams >> _SYMBOL_BITS)[:-1]
-    return MarkovModel(
-        order, grams, shares, grams[firsts] >> _SYMBOL_BITS, 1 - np.add.reduceat(shares, firsts)
+    contexts = grams[firsts] >> _SYMBOL_BITS
+    frequent = FrequentGrams(order, grams, shares, contexts, back_off[firsts], complete=rare_count == 0)
+    return MarkovModel(counts, frequent)
+
+
+def with_log_likelihoods(rows: DataFrame, text: str, models: Mapping[str, MarkovModel]) -> DataFrame:
+    """Add a column per model: the natural logarithm of the probability of ``text``, per symbol.
+
+    A null text counts as the empty one.
+    """
+    spark, row = rows.sparkSession, unique_name("row")
+    joined = numbered = rows
+    if not all(model.frequent.complete for model in models.values()):
+        # Stored, so that every reader sees a row under the same number.
+        joined = numbered = store(rows.withColumn(row, F.monotonically_increasing_id()), "numbered_texts")
+    means = []
+    for name, model in models.items():
+        frequent = spark.sparkContext.broadcast(model.frequent)
+        total = text_function(spark, partial(_settled_log_likelihood, frequent), "double")(text)
+        if not model.frequent.complete:
+            texts, rest = numbered.select(row, text).toDF("row", "text"), unique_name("rest")
+            joined = joined.join(_open_log_likelihood(texts, model, frequent).toDF(row, rest), row, "left")
+            total += F.coalesce(rest, F.lit(0.0))
+        means.append((total / (F.octet_length(F.coalesce(text, F.lit(""))) + 1)).alias(name))
+    return joined.select(*rows.columns, *means)
+
+
+def _open_log_likelihood(texts: DataFrame, model: MarkovModel, frequent: Broadcast) -> DataFrame:
+    """Each ``row`` with symbols that the frequent grams do not settle, and their summed log-probability."""
+    schema = "row bigint, longest bigint, settled int, chance double"
+    symbols = map_chunks(texts, partial(_open_symbols, frequent), schema)
+    masks = [2 ** (length * _SYMBOL_BITS) - 1 for length in range(1, model.frequent.order + 1)]
+    by_length = F.array(*map(F.col("longest").bitwiseAND, masks))
+    context = F.shiftright("gram", _SYMBOL_BITS)
+    contexts = model.table.select(context.alias("context"), "back_off").distinct()
+    # Contexts and chances are stored because Spark splits no hot key of a join that reads an aggregate.
+    steps = (
+        symbols.drop("row")
+        .dropDuplicates(["longest"])
+        .withColumn("gram", F.explode(F.slice(by_length, F.col("settled") + 1, len(masks))))
+        .withColumn("context", context)
+        .join(model.table.select("gram", "share"), "gram", "left")
+        .join(store(contexts, "gram_contexts"), "context", "left")
+        .fillna({"share": 0.0, "back_off": 1.0})
+    )
+    # A longer gram is a larger number.
+    shortest_first = F.sort_array(F.collect_list(F.struct("gram", "share", "back_off")))
+    chance = F.aggregate(
+        shortest_first, F.min("chance"), lambda so_far, step: so_far * step.back_off + step.share
     )
+    chances = store(steps.groupBy("longest").agg(chance.alias("chance")), "gram_chances")
+    scored = symbols.select("row", "longest").join(chances, "longest")
+    return scored.groupBy("row").agg(F.sum(F.log("chance")))
 
 
-def _highest_pruned_count(counts: DataFrame, max_grams: int) -> int:
+def _highest_rare_count(counts: DataFrame, max_grams: int) -> int:
     """Found from the counts of counts, of which N occurrences give at most the square root of 2N."""
     for count, grams in sorted(counts.groupBy("n").count().collect(), reverse=True):
         max_grams -= grams
@@ -96,6 +153,34 @@ def _count_grams(order: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(list(map(np.concatenate, zip(*counted, strict=True))), ["gram", "n"])
 
 
+def _settle(frequent: FrequentGrams, texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The texts' bounds, and per symbol its longest gram, the length settled and the chance at that length.
+
+    The shorter grams of a frequent one are frequent too, so the settled lengths have no gaps.
+    """
+    bounds, grams_by_length = _grams(texts, frequent.order)
+    settled, chances = np.zeros(bounds[-1], np.int32), np.full(bounds[-1], 1 / _END)
+    for grams in grams_by_length:
+        shares = _look_up(frequent.grams, frequent.shares, grams, 0.0)
+        back_off = _look_up(frequent.contexts, frequent.back_off, grams >> _SYMBOL_BITS, 1.0)
+        known = frequent.complete or shares > 0
+        chances = np.where(known, chances * back_off + shares, chances)
+        settled += known
+    return bounds, grams, settled, chances
+
+
+def _settled_log_likelihood(frequent: Broadcast, texts: pa.Array) -> pa.Array:
+    bounds, _, settled, chances = _settle(frequent.value, texts)
+    return pa.array(np.add.reduceat(np.log(chances) * (settled == frequent.value.order), bounds[:-1]))
+
+
+def _open_symbols(frequent: Broadcast, rows: pa.RecordBatch) -> pa.RecordBatch:
+    bounds, longest, settled, chances = _settle(frequent.value, rows["text"])
+    numbers = rows["row"].to_numpy()[owners(bounds)]
+    symbols = pa.record_batch({"row": numbers, "longest": longest, "settled": settled, "chance": chances})
+    return symbols.filter(settled < frequent.value.order)
+
+
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray | float:
     if not len(keys):
         return default

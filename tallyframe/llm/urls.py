@@ -5,18 +5,14 @@ of its mean log-likelihoods under the two, calibrated to a probability on URLs t
 """
 
 from collections.abc import Mapping
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.logistic import fit_logistic, with_intercept
-from tallyframe.llm.markov import MarkovModel, fit_markov_model
-from tallyframe.llm.tasks import text_function
+from tallyframe.llm.markov import MarkovModel, fit_markov_model, with_log_likelihoods
 from tallyframe.llm.words import lower_ascii
 
 ALLOW, BLOCK = "allow", "block"
@@ -58,7 +54,8 @@ def apply_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 def train_url_model(judged: DataFrame, order: int = 5, max_grams: int = MAX_GRAMS) -> UrlModel:
     """Learn from every ``url`` with a ``verdict``: four fifths train the models, the rest calibrates.
 
-    ``order`` is the longest gram in bytes, and ``max_grams`` bounds the size of each model.
+    ``order`` is the longest gram in bytes. Each model keeps all its grams: at most ``max_grams`` are
+    broadcast and the others joined, so that bound changes the cost but no score.
     """
     examples = judged.select("url", F.col("verdict") == BLOCK).toDF("text", "blocked").dropna()
     held_back = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_SHARE)) == 0
@@ -66,8 +63,8 @@ def train_url_model(judged: DataFrame, order: int = 5, max_grams: int = MAX_GRAM
     model = UrlModel(*(fit_markov_model(side, order, max_grams) for side in sides))
     # Ratios per symbol lie within a few dozen units of zero, so their histogram is small.
     histogram = (
-        examples.where(held_back)
-        .select(F.round(_log_ratio(judged, model, "text"), 2).alias("ratio"), "blocked")
+        _with_log_ratio(examples.where(held_back), model, "text")
+        .select(F.round("ratio", 2).alias("ratio"), "blocked")
         .groupBy("ratio", "blocked")
         .count()
         .toArrow()
@@ -90,18 +87,12 @@ def filter_urls(
     """
     ruled = apply_rules(pages, rules)
     model = model or train_url_model(ruled)
-    logit = model.slope * _log_ratio(pages, model, "url") + model.intercept
+    logit = model.slope * F.col("ratio") + model.intercept
     by_model = F.when(F.col("block_chance") > block_above, BLOCK).otherwise(ALLOW)
-    scored = ruled.withColumn("block_chance", 1 / (1 + F.exp(-logit)))
-    return scored.withColumn("verdict", F.coalesce("verdict", by_model)).drop("url")
+    scored = _with_log_ratio(ruled, model, "url").withColumn("block_chance", 1 / (1 + F.exp(-logit)))
+    return scored.withColumn("verdict", F.coalesce("verdict", by_model)).drop("url", "ratio")
 
 
-def _log_ratio(rows: DataFrame, model: UrlModel, url: str) -> Column:
-    shared = rows.sparkSession.sparkContext.broadcast(model)
-    return text_function(rows.sparkSession, partial(_rejected_over_accepted, shared), "double")(url)
-
-
-def _rejected_over_accepted(model: Broadcast, urls: pa.Array) -> pa.Array:
-    return pa.array(
-        model.value.rejected.mean_log_likelihood(urls) - model.value.accepted.mean_log_likelihood(urls)
-    )
+def _with_log_ratio(rows: DataFrame, model: UrlModel, url: str) -> DataFrame:
+    scored = with_log_likelihoods(rows, url, {"accepted": model.accepted, "rejected": model.rejected})
+    return scored.select(*rows.columns, (F.col("rejected") - F.col("accepted")).alias("ratio"))
