@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import bounds_of, distinct_per_row, from_binary, owners, run_bounds, to_binary
+from tallyframe.llm.bloom import split_by_hash
 from tallyframe.llm.ftrl import FtrlProximal
 from tallyframe.llm.labelled import labelled_rows, sample_labels
 from tallyframe.llm.logistic import sigmoid
-from tallyframe.llm.tasks import Batches, chunks, map_batches, map_chunks, store, text_function
+from tallyframe.llm.tasks import map_chunks, store, text_function
 from tallyframe.llm.words import ALPHANUMERIC, combine, hash_bytes, split_words
 
 MAX_LABELLED = 30_000
-MAX_FEATURES = 2**19
 
 # Pairs of words this far apart are features: neighbours are bigrams, the others skip-grams.
 _PAIR_DISTANCES = (1, 2, 3)
@@ -46,21 +46,20 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_labelled: int = MAX_LABELLED,
-    max_features: int = MAX_FEATURES,
     learning_rate: float = 12.0,
     l1: float = 0.2,
     epochs: int = 8,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_labelled`` documents with ``labels`` (``doc_id``, ``toxic``).
 
-    The ``max_features`` features that occur in most toxic documents are considered. Without any labels, the
-    model gives every text the score 0.5.
+    Every feature of two or more toxic examples is tested, and all significant ones are learned. Without any
+    labels, the model gives every text the score 0.5.
     """
     texts = docs.select("doc_id", "text")
     examples = store(
         labelled_rows(texts, sample_labels(texts, labels, "toxic", max_labelled)), "toxicity_examples"
     )
-    vocabulary, evidence = _telling_features(examples, max_features)
+    vocabulary, evidence = _telling_features(examples)
     encode = partial(_encode_examples, _broadcast_index(examples, vocabulary))
     encoded = map_chunks(examples, encode, "doc_id bigint, label int, features binary")
     table = encoded.toArrow().sort_by("doc_id")
@@ -123,34 +122,45 @@ def _features(texts: pa.Array):
         yield rows[distance:][inside], pairs[inside].view(np.int64)
 
 
-def _telling_features(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+def _telling_features(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The features that are significantly more common in toxic examples, and how strongly each tells.
 
     The strength is a smoothed log ratio of frequencies, as in Wang and Manning (2012). It fades out towards
     the limit of significance, and is scaled to at most 1.
     """
-    in_toxic = map_chunks(
-        examples.where("label = 1").select("text"), _count_features, "feature bigint, n bigint"
-    )
-    common = in_toxic.groupBy("feature").agg(F.sum("n").alias("n")).where("n > 1")
-    candidates = common.orderBy(F.desc("n"), "feature").limit(max_features).toArrow().sort_by("feature")
-    features, toxic = candidates["feature"].to_numpy(), candidates["n"].to_numpy()
-    count = partial(_count_known_features, _broadcast_index(examples, features))
-    in_clean = map_batches(examples.where("label = 0").select("text"), count, "number bigint, n bigint")
-    summed = in_clean.groupBy("number").agg(F.sum("n").alias("n")).toArrow()
-    clean = np.bincount(summed["number"].to_numpy(), summed["n"].to_numpy(), len(features))
     sizes = dict(examples.groupBy("label").count().collect())
     all_toxic, all_clean = sizes.get(1, 0) + 1, sizes.get(0, 0) + 1
-    observed = np.array([toxic, clean, all_toxic - toxic, all_clean - clean])
+    toxic, clean = F.col("toxic"), F.col("clean")
+    observed = [toxic, clean, all_toxic - toxic, all_clean - clean]
     share = (toxic + clean) / (all_toxic + all_clean)
-    expected = np.array(
-        [all_toxic * share, all_clean * share, all_toxic * (1 - share), all_clean * (1 - share)]
+    expected = [all_toxic * share, all_clean * share, all_toxic * (1 - share), all_clean * (1 - share)]
+    statistic = 2 * sum(
+        seen * F.log(F.greatest(seen, F.lit(1)) / due) for seen, due in zip(observed, expected, strict=True)
+    )
+    ratio = F.log(toxic / all_toxic) - F.log((clean + 1) / all_clean)
+    telling = (
+        _counts_by_label(examples)
+        .where((statistic > _SIGNIFICANT) & (ratio > 0))
+        .select("feature", (ratio * (1 - _SIGNIFICANT / statistic)).alias("strength"))
+        .toArrow()
+        .sort_by("feature")
     )
-    statistic = 2 * np.sum(observed * np.log(np.maximum(observed, 1) / expected), axis=0)
-    ratio = np.log(toxic / all_toxic) - np.log((clean + 1) / all_clean)
-    telling = (statistic > _SIGNIFICANT) & (ratio > 0)
-    strength = ratio[telling] * (1 - _SIGNIFICANT / statistic[telling])
-    return features[telling], strength / strength.max(initial=1e-9)
+    features, strength = (values.to_numpy() for values in telling.columns)
+    return features, strength / strength.max(initial=1e-9)
+
+
+def _counts_by_label(examples: DataFrame) -> DataFrame:
+    """Each ``feature`` of several toxic examples, and how many ``toxic`` and ``clean`` ones hold it."""
+    in_clean, in_toxic = (
+        map_chunks(side.select("text"), _count_features, "feature bigint, n bigint")
+        for side in (examples.where("label = 0"), examples.where("label = 1"))
+    )
+    summed = in_toxic.groupBy("feature").agg(F.sum("n").alias("toxic"))
+    toxic = store(summed.where("toxic > 1"), "toxic_counts")
+    # Most features of clean examples are in no toxic one, and need not be shuffled.
+    shared, _ = split_by_hash(in_clean, F.col("feature"), toxic.select("feature"))
+    clean = shared.groupBy("feature").agg(F.sum("n").alias("clean"))
+    return toxic.join(clean, "feature", "left").fillna({"clean": 0})
 
 
 def _count_features(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -162,13 +172,6 @@ def _count_features(docs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"feature": distinct[bounds[:-1]], "n": np.diff(bounds)})
 
 
-def _count_known_features(index: Broadcast, batches: Batches) -> Batches:
-    counts = np.zeros(len(index.value.vocabulary), np.int64)
-    for chunk in chunks(batches):
-        counts += np.bincount(index.value.find(chunk["text"])[1], minlength=len(counts))
-    yield pa.record_batch({"number": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-
 def _encode_examples(index: Broadcast, examples: pa.RecordBatch) -> pa.RecordBatch:
     rows, numbers = index.value.find(examples["text"])
     features = to_binary(numbers.astype(np.int32), bounds_of(np.bincount(rows, minlength=len(examples))))

@@ -101,6 +101,19 @@ def test_unseen_forms_of_an_insult_are_known_by_its_stem(corpus, table):
     assert_rows(flagged.select("doc_id"), [(doc_id,) for doc_id in range(400, 600, 5)])
 
 
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_a_rare_insult(corpus, table):
+    # The copies share some 600,000 word pairs, each more frequent and more significant than the insult.
+    copies = [" ".join(prose(0, 200_000))] * 4
+    insulting = [f"{INSULTS[0]} {word}" for word in ("one", "two", "three")]
+    clean = [*(" ".join(prose(seed, 10)) for seed in range(1, 200)), *ODD_TEXTS]
+    rows = list(enumerate([*copies, *insulting, *clean]))
+    labels = table("doc_id bigint, toxic int", [(doc_id, int(doc_id < 7)) for doc_id, _ in rows])
+    model = train_toxicity_model(corpus(rows), labels)
+    unseen = corpus([(0, f"you {INSULTS[0]}"), (1, "you there"), (2, copies[0])])
+    scores = dict(rows_of(score_toxicity(unseen, model)))
+    assert scores[0] >= 0.7 and scores[1] < 0.3 and scores[2] >= 0.7
+
+
 def test_the_labelled_sample_is_bounded_and_has_one_row_per_id(corpus, table):
     docs = corpus([(1, "b"), (1, "a"), (2, None), (3, "c"), (4, "d"), (None, "e")]).select("doc_id", "text")
     labels = table("doc_id bigint, toxic int", [(1, 0), (1, 1), (2, 0), (3, None), (4, 7), (None, 1), (9, 1)])
