@@ -1,11 +1,17 @@
 """Each corpus operator on the whole tables of a data folder, with digests in place of bulky outputs."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.functions.columns import columns
 from tallyframe.llm.decontamination import contamination_report
 from tallyframe.llm.jaccard import jaccard_components
+from tallyframe.llm.languages import default_vocabulary, identify_languages, train_language_model
 from tallyframe.llm.licenses import scan_licenses
+from tallyframe.llm.manifest import extract_proofs, leaf_digest, write_manifest
+from tallyframe.llm.merkle import digest_of, fold_proof, siblings_of
 from tallyframe.llm.neighbours import nearest_neighbours
 from tallyframe.llm.packing import pack_documents
 from tallyframe.llm.quality import score_quality, train_quality_model
@@ -15,6 +21,7 @@ from tallyframe.llm.token_files import read_token_files, write_token_files
 from tallyframe.llm.tokens import default_tokenizer
 from tallyframe.llm.toxicity import score_toxicity, train_toxicity_model
 from tallyframe.llm.urls import ALLOW, BLOCK, filter_urls
+from tallyframe.llm.whitening import fit_whitening, identity_error, usable_vectors
 from tallyframe.llm.words import ALPHANUMERIC, BLANK_SEPARATED
 from tallyframe.storage import scratch_path
 
@@ -189,3 +196,67 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
        sha256(coalesce(kept_words, '')) AS kept_sha256
 FROM docs LEFT JOIN kept USING (doc_id)
 """
+
+
+def whitening_report(vectors: DataFrame, components: int = 32) -> DataFrame:
+    """Every whole-numbered vector's whitened value on each leading component, with measures of the fit.
+
+    ``deviation`` is the exact squared distance from the mean, times the square of ``n``; null beyond 64 bits.
+    """
+    model = fit_whitening(vectors, components)
+    whitened = model.transform(vectors)
+    deviation = _exact_deviation(usable_vectors(vectors, len(model.components)), model.count)
+    return (
+        whitened.withColumn("deviation", deviation)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.count).cast("bigint").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(F.lit(model.explained), F.col("place")).alias("explained"),
+            F.lit(identity_error(whitened)).alias("identity_error"),
+        )
+    )
+
+
+def _exact_deviation(vectors: DataFrame, count: int) -> Column:
+    """The squared distance between ``count`` times a whole-numbered vector and the sum of all ``vectors``."""
+    entries = vectors.select(F.posexplode(F.col("embedding").cast("array<decimal(28)>")))
+    sums = [int(total) for _, total in sorted(entries.groupBy("pos").sum("col").collect())]
+    totals = F.from_json(F.lit(json.dumps(sums)), "array<decimal(38)>")
+    exact = F.col("embedding").cast("array<decimal(19)>")
+    gaps = F.zip_with(exact, totals, lambda entry, total: (entry * count - total).try_cast("bigint"))
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(gaps, zero, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language and its chance. Nothing of the ``held_out`` quarter is learned."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = train_language_model(docs.where(~held_out), default_vocabulary())
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def proof_report(docs: DataFrame, path: str, received_text: str = "received_text") -> DataFrame:
+    """Write a manifest of ``docs``, and check each one as it was received by its proof and the root alone.
+
+    The column ``received_text`` holds the text that a recipient got in place of ``text``.
+    """
+    manifest = write_manifest(docs, path)
+    received = [received_text if name == "text" else name for name in manifest.fields]
+    claims = docs.select(
+        leaf_digest(columns(manifest.fields)).alias("leaf"), leaf_digest(columns(received)).alias("claimed")
+    )
+    root = F.lit(manifest.root).cast("string")
+    folded = extract_proofs(manifest, claims.distinct(), on="leaf").select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        root.alias("root"),
+        digest_of(siblings_of(F.col("proof"))).alias("proof_sha256"),
+        fold_proof(F.col("request.claimed"), F.col("proof")).alias("folded_root"),
+    )
+    return folded.withColumn("verified", F.col("folded_root") == root)
