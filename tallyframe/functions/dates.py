@@ -1,5 +1,7 @@
 """Calendar labels of wall-clock times. None of them depends on the session's zone or locale."""
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,3 +28,23 @@ def month_label(time: Column) -> Column:
     """Year and month, such as ``2011-07``."""
     day = time.cast("date")
     return F.concat(F.lpad(F.year(day), 4, "0"), F.lit("-"), F.lpad(F.month(day), 2, "0"))
+
+
+def micros(duration: datetime.timedelta) -> int:
+    """A duration in microseconds."""
+    return duration // datetime.timedelta(microseconds=1)
+
+
+def epoch_micros(time: Column) -> Column:
+    """The microseconds on the wall clock from the start of 1970 to a time or date."""
+    since_epoch = time.cast("timestamp_ntz") - _epoch()
+    return (since_epoch.cast("decimal(19, 6)") * 1_000_000).cast("bigint")
+
+
+def from_epoch_micros(count: Column) -> Column:
+    """The wall-clock time with the given :func:`epoch_micros`."""
+    return _epoch() + F.expr("INTERVAL 1 MICROSECOND") * count
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

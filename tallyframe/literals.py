@@ -1,9 +1,11 @@
-"""Small tables written out in program code."""
+"""Small tables and lists written out in program code."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,3 +24,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     struct = as_struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def constant(values: Sequence, array_type: str) -> Column:
+    """A list of JSON values as one literal. ``F.lit`` would send and plan its elements one by one."""
+    return F.from_json(F.lit(json.dumps(list(values))), array_type)

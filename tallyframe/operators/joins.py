@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import all_of, column, columns
 from tallyframe.operators.sizing import Measured, is_small, measure
-from tallyframe.operators.skew import LEFT, RIGHT, JoinSide, cut_hot_keys, plan_pieces
+from tallyframe.operators.skew import LEFT, RIGHT, JoinSide, cut_hot_keys, keys_in, plan_pieces, split_by_keys
+from tallyframe.storage import materialize
 
 JoinKeys = Sequence[str] | Mapping[str, str]
 
@@ -27,6 +28,7 @@ def join_tables(
     nulls_match: bool = False,
     right_is_unique: bool = False,
     indicator: str | None = None,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """An ``inner``, ``left``, ``right`` or ``full`` join.
 
@@ -43,6 +45,7 @@ def join_tables(
         nulls_match: Treat a null key as a value, as ``GROUP BY`` does.
         right_is_unique: The right side has no hot keys and need not be searched for them.
         indicator: Name of an extra column that holds ``both``, ``left_only`` or ``right_only``.
+        probe: A table with the same keys as ``left`` that is cheaper to search for hot ones.
     """
     if how not in ("inner", "left", "right", "full"):
         raise ValueError(f"unknown join type {how!r}")
@@ -57,6 +60,7 @@ def join_tables(
         nulls_match,
         right_is_unique,
         condition,
+        probe,
     )
 
     output = {name.lower(): column(name) for name in [*left.columns, *renamed.columns]}
@@ -215,6 +219,7 @@ def _balanced_join(
     nulls_match: bool,
     right_is_unique: bool,
     further_test: Column | None = None,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join sides without common names. A side's ``repeated`` column is null where that side is absent."""
     condition = all_of(
@@ -226,31 +231,42 @@ def _balanced_join(
     pieces = None
     if not _is_broadcast(left, right, how):
         right_keys = None if right_is_unique else _rows_of(right).select(*columns(keys.values()))
-        pieces = plan_pieces(left.select(*columns(keys)), right_keys)
-    if pieces is None:
+        pieces = plan_pieces((left if probe is None else probe).select(*columns(keys)), right_keys)
+
+    def plain_join(left: DataFrame, right: DataFrame) -> DataFrame:
         left_whole = left.withColumn(LEFT.repeated, F.lit(False))
-        right_whole = right.for_join() if isinstance(right, Measured) else right
-        return left_whole.join(right_whole.withColumn(RIGHT.repeated, F.lit(False)), condition, how)
+        return left_whole.join(right.withColumn(RIGHT.repeated, F.lit(False)), condition, how)
+
+    def join_in_pieces(left: DataFrame, right: DataFrame) -> DataFrame:
+        left_cut = cut_hot_keys(left, list(keys), pieces, LEFT, nulls_match).alias("_left")
+        right_cut = cut_hot_keys(right, list(keys.values()), pieces, RIGHT, nulls_match).alias("_right")
+        same_pieces = all_of(F.col(f"_left.{s.piece}") == F.col(f"_right.{s.piece}") for s in (LEFT, RIGHT))
+        return left_cut.join(right_cut, condition & same_pieces, how)
 
-    left_cut = cut_hot_keys(left, list(keys), pieces, LEFT, nulls_match).alias("_left")
-    right_cut = cut_hot_keys(_rows_of(right), list(keys.values()), pieces, RIGHT, nulls_match).alias("_right")
-    same_pieces = all_of(F.col(f"_left.{s.piece}") == F.col(f"_right.{s.piece}") for s in (LEFT, RIGHT))
-    joined = left_cut.join(right_cut, condition & same_pieces, how)
+    if pieces is None:
+        return plain_join(left, right.for_join() if isinstance(right, Measured) else right)
     if how not in ("left", "right", "full"):
-        return joined
+        return join_in_pieces(left, _rows_of(right))
     matched = F.isnotnull(LEFT.repeated) & F.isnotnull(RIGHT.repeated)
-    settled = joined.where(matched | ~F.coalesce(LEFT.repeated, RIGHT.repeated))
+    is_settled = matched | ~F.coalesce(LEFT.repeated, RIGHT.repeated)
     # A repeated row's key occurs on the other side, so only a further test can leave the row unmatched.
     if further_test is None:
-        return settled
+        return join_in_pieces(left, _rows_of(right)).where(is_settled)
+
+    # The join of the hot keys is read up to three times, so it is stored and kept apart from all the others.
+    ordinary_left, hot_left = split_by_keys(left, list(keys), keys_in(pieces))
+    ordinary_right, hot_right = split_by_keys(_rows_of(right), list(keys.values()), keys_in(pieces))
     names = {LEFT: left.columns, RIGHT: _rows_of(right).columns}
-    settled = settled.select(*columns([*names[LEFT], *names[RIGHT], LEFT.repeated, RIGHT.repeated]))
+    result = plain_join(ordinary_left, ordinary_right)
+    places = F.col(f"_left.{RIGHT.piece}"), F.col(f"_right.{LEFT.piece}"), LEFT.copies, RIGHT.copies
+    hot = materialize(join_in_pieces(hot_left, hot_right).select(*columns(result.columns), *places), "pairs")
+    result = result.union(hot.where(is_settled).select(*columns(result.columns)))
     for side, kind, other in ((LEFT, "left", RIGHT), (RIGHT, "right", LEFT)):
         if how in (kind, "full"):
-            failures = joined.where(~matched & F.col(side.repeated))
-            unmatched = _failed_everywhere(failures, names[side], side, F.col(f"_{kind}.{other.piece}"))
-            settled = settled.unionByName(unmatched, allowMissingColumns=True)
-    return settled
+            failures = hot.where(~matched & F.col(side.repeated))
+            unmatched = _failed_everywhere(failures, names[side], side, F.col(other.piece))
+            result = result.unionByName(unmatched, allowMissingColumns=True)
+    return result
 
 
 def _failed_everywhere(failures: DataFrame, names: Sequence[str], side: JoinSide, piece: Column) -> DataFrame:

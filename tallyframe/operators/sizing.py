@@ -80,5 +80,10 @@ def part_count(rows: DataFrame) -> int:
     return max(estimated_bytes(rows) // _BYTES_PER_PART + 1, _MIN_PARTS)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

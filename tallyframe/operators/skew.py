@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType, StringType
 
 from tallyframe.functions.columns import all_of, column, columns, group_key
 from tallyframe.functions.numbers import exact_share
-from tallyframe.operators.sizing import measure
+from tallyframe.operators.sizing import measure, shuffle_tasks
 
 # Share of the join keys that is counted to find the hot ones. The count only decides where rows go; every
 # row is joined whatever it finds.
@@ -70,7 +70,7 @@ def probe_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = 0) -> D
     Only a sample is counted, so use the result to choose how groups are processed and not which. There are at
     most four such keys per shuffle partition.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     sample = rows.select(*columns(keys)).sample(PROBE_FRACTION, seed=0)
     least = max(min_rows * PROBE_FRACTION, _MIN_PROBED_ROWS)
     hot = measure(hot_key_shares(sample, keys, 1 / (tasks * _PIECES_PER_TASK), least).drop(SHARE))
@@ -90,7 +90,7 @@ def plan_pieces(left_keys: DataFrame, right_keys: DataFrame | None) -> DataFrame
     Every listed key exceeds one piece, so the list has at most four rows per shuffle partition. It is
     checkpointed because both sides of the join must see the very same list, also after a retry.
     """
-    tasks = int(left_keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(left_keys.sparkSession)
     probed = _probe(left_keys, on_left=True)
     if right_keys is not None:
         probed = probed.union(_probe(right_keys, on_left=False))
@@ -110,6 +110,11 @@ def plan_pieces(left_keys: DataFrame, right_keys: DataFrame | None) -> DataFrame
     return pieces.rows if pieces.size else None
 
 
+def keys_in(pieces: DataFrame) -> DataFrame:
+    """The hot keys that :func:`plan_pieces` has listed, as :func:`split_by_keys` takes them."""
+    return pieces.select(f"{_KEY}.*")
+
+
 def _probe(keys: DataFrame, on_left: bool) -> DataFrame:
     return keys.sample(PROBE_FRACTION, seed=0).select(
         group_key(keys.columns).alias(_KEY), F.lit(on_left).alias("on_left")
