@@ -1,7 +1,11 @@
-"""Business rules written in plain Python, for the operators in :mod:`tallyframe.operators.custom`."""
+"""Business rules written in plain Python, for the operators in ``custom``, ``scans`` and ``folds``."""
 
 import datetime
+import math
 import sys
+from collections.abc import Sequence
+from itertools import accumulate, combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +20,11 @@ REFUND_SCHEMA = (
 )
 STREAK_SCHEMA = "active_days int, longest_streak int, streak_start date"
 VISIT_SCHEMA = "visit_start timestamp_ntz, visit_end timestamp_ntz, line_count bigint, total_cost double"
+CREDIT_SCHEMA = "line_position bigint, credit_left double, amount_due double"
+CORRELATION_SCHEMA = (
+    "score_a string, score_b string, n bigint, mean_a double, mean_b double, covariance double, "
+    "correlation double"
+)
 
 # A longer pause between two lines of a customer ends a visit.
 VISIT_PAUSE = np.timedelta64(30, "m")
@@ -76,3 +85,84 @@ def _join_close_spans(starts: pa.Array, ends: pa.Array, counts: np.ndarray, cost
         "line_count": np.add.reduceat(counts[order], firsts),
         "total_cost": pa.array(totals, mask=np.logical_and.reduceat(is_missing, firsts)),
     }
+
+
+class Account(NamedTuple):
+    """A customer's store credit after some lines."""
+
+    lines: int = 0
+    credit: float = 0.0
+
+
+class Spending(NamedTuple):
+    """What some lines do to an account: they take ``net_cost`` off its credit, but leave ``least_credit``."""
+
+    lines: int
+    net_cost: float
+    least_credit: float
+
+
+def settle_lines(account: Account, lines: pa.RecordBatch) -> tuple[dict[str, np.ndarray], Account]:
+    """Records of ``CREDIT_SCHEMA``, and the account after them. Returns add credit; purchases use it up."""
+    costs = lines["line_cost"].to_numpy()
+    credits = np.array(_credits(account.credit, costs))
+    with np.errstate(all="ignore"):
+        due = np.maximum(costs - credits[:-1], 0)
+    positions = account.lines + np.arange(1, len(costs) + 1)
+    settled = {"line_position": positions, "credit_left": credits[1:], "amount_due": due}
+    return settled, Account(account.lines + len(costs), float(credits[-1]))
+
+
+def spending_of(lines: pa.RecordBatch) -> Spending:
+    """The effect of consecutive lines of one customer."""
+    costs = lines["line_cost"].to_numpy()
+    return Spending(len(costs), sum(costs.tolist()), _credits(0.0, costs)[-1])
+
+
+def after_spending(account: Account, spending: Spending) -> Account:
+    """The account that :func:`settle_lines` would leave after the lines behind ``spending``."""
+    credit = max(spending.least_credit, account.credit - spending.net_cost)
+    return Account(account.lines + spending.lines, credit)
+
+
+def chain_spending(earlier: Spending, later: Spending) -> Spending:
+    """The effect of two runs of lines, one after the other."""
+    lines, least_credit = after_spending(Account(earlier.lines, earlier.least_credit), later)
+    return Spending(lines, earlier.net_cost + later.net_cost, least_credit)
+
+
+def _credits(credit: float, costs: np.ndarray) -> list[float]:
+    """The credit before each line and after the last. Running sums would lose digits after a huge cost."""
+    return list(accumulate(costs.tolist(), lambda left, cost: max(0.0, left - cost), initial=credit))
+
+
+def no_pair_sums(subjects: int) -> np.ndarray:
+    """Four sums for each pair (a, b) of scores over the rows that have both: of 1, a, a * a and a * b.
+
+    They are Python integers, so they never overflow and do not depend on the order of merging.
+    """
+    return np.zeros((4, subjects, subjects), object)
+
+
+def add_pair_sums(sums: np.ndarray, scores: pa.RecordBatch) -> np.ndarray:
+    """The sums after further rows of small whole numbers, in which null is missing."""
+    present = np.array([score.is_valid().to_numpy(zero_copy_only=False) for score in scores], np.int64)
+    values = np.array([score.fill_null(0).to_numpy() for score in scores], np.int64)
+    found = [present @ present.T, values @ present.T, values**2 @ present.T, values @ values.T]
+    return sums + np.array(found).astype(object)
+
+
+def correlations(subjects: Sequence[str], sums: np.ndarray) -> dict[str, list]:
+    """Records of ``CORRELATION_SCHEMA`` for every pair of ``subjects``, each also with itself."""
+    counts, totals, squares, products = sums
+    records = []
+    for a, b in combinations_with_replacement(range(len(subjects)), 2):
+        n, total_a, total_b = counts[a, b], totals[a, b], totals[b, a]
+        together = n * products[a, b] - total_a * total_b
+        apart = (n * squares[a, b] - total_a**2) * (n * squares[b, a] - total_b**2)
+        record = {"score_a": subjects[a], "score_b": subjects[b], "n": n}
+        record |= {"mean_a": total_a / n if n else None, "mean_b": total_b / n if n else None}
+        record["covariance"] = together / (n * (n - 1)) if n > 1 else None
+        record["correlation"] = math.copysign(math.sqrt(together**2 / apart), together) if apart else None
+        records.append(record)
+    return {name: [record[name] for record in records] for name in records[0]}

@@ -6,9 +6,10 @@ expressions are faster; these operators are for rules that they cannot state.
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import groupby, islice, pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -17,14 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from tallyframe.functions.columns import columns
+from tallyframe.functions.columns import column, columns
+from tallyframe.functions.numbers import FLOATING_TYPES
 from tallyframe.literals import as_struct
 from tallyframe.operators.skew import scatter
+from tallyframe.storage import materialize
 
 # The helpers that tasks run travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_GROUPS_PER_BATCH = 1000
+Batches = Iterator[pa.RecordBatch]
+
+_ROWS_PER_BATCH = 5000
+_IS_OPEN = "_is_open"
 
 
 class GroupRule(NamedTuple):
@@ -37,12 +43,16 @@ class GroupRule(NamedTuple):
         merge: Gets the rows that ``summarise`` gave for all stretches of one group, in any order.
         schema: The rows of ``merge``.
         partial_schema: The rows of ``summarise``, if they differ.
+        open_rows: Promises that both steps return rows of ``schema`` in order, and that only this many at
+            either end can change by meeting a neighbouring stretch. ``merge`` then gets only such open ends,
+            and must leave alone those that do not belong together. Set it if a group's result can be large.
     """
 
     summarise: Callable[[pa.RecordBatch], Mapping[str, Sequence]]
     merge: Callable[[pa.RecordBatch], Mapping[str, Sequence]]
     schema: StructType | str
     partial_schema: StructType | str | None = None
+    open_rows: int | None = None
 
 
 def value_rule(rule: Callable, result_type: DataType | str) -> Callable[[Column], Column]:
@@ -112,44 +122,106 @@ def apply_to_groups(
     """Group whole records, repeats included, by computed ``keys``, and return the keys with the rule's rows.
 
     Records are dealt out by ranges of key and ``order``, so many tasks summarise a large group. Only what
-    they make of it meets in one task.
+    they make of it meets in one task; with ``open_rows``, only the two ends of what each task makes.
     """
     names = list(keys)
-    keyed = rows.withColumns(dict(keys))
     ranges = [*columns(names), *order]
-    dealt = keyed.withColumn("_scatter", scatter(rows)).repartitionByRange(*ranges, "_scatter")
+    scattered = with_keys(rows, keys).withColumn("_scatter", scatter(rows))
+    dealt = scattered.repartitionByRange(*ranges, "_scatter")
     stretches = dealt.drop("_scatter").sortWithinPartitions(*ranges)
-    partials = _run_step(stretches, names, rule.summarise, rule.partial_schema or rule.schema, whole=False)
-    groups = partials.repartition(*columns(names)).sortWithinPartitions(*columns(names))
-    return _run_step(groups, names, rule.merge, rule.schema, whole=True)
+    schema, partial_schema = as_struct(rule.schema), as_struct(rule.partial_schema or rule.schema)
+    summarise, merge = _keyed(rule.summarise, names, partial_schema), _keyed(rule.merge, names, schema)
+    key_fields = stretches.select(*columns(names)).schema
 
+    def summarise_each(batches: Batches) -> Batches:
+        return _in_batches(summarise(records) for _, records in stretches_of(batches, names))
 
-def _run_step(
-    rows: DataFrame, keys: list[str], step: Callable, schema: StructType | str, *, whole: bool
-) -> DataFrame:
-    """Apply ``step`` to rows sorted by key: to ``whole`` groups, or to what each batch holds of one."""
-    struct = as_struct(schema)
-    arrow_schema = to_arrow_schema(struct)
+    def merge_each(batches: Batches) -> Batches:
+        return _in_batches(merge(pa.concat_batches(list(group))) for group in groups_of(batches, names))
 
-    def results(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, found in groupby(_stretches(batches, keys), lambda stretch: stretch[0]):
-            stretches = (records for _, records in found)
-            for records in [pa.concat_batches(list(stretches))] if whole else stretches:
-                made = pa.RecordBatch.from_pydict(step(records), arrow_schema)
-                key_values = [pa.repeat(records[key][0], len(made)) for key in keys]
-                yield pa.RecordBatch.from_arrays([*key_values, *made.columns], [*keys, *arrow_schema.names])
+    def stitch_each(batches: Batches) -> Batches:
+        summaries = (map(summarise, group) for group in groups_of(batches, names))
+        stitched = (made for group in summaries for made in _stitched(group, merge, rule.open_rows))
+        return _with_open_ends(_in_batches(stitched), rule.open_rows)
 
-    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        per_group = results(batches)
-        while some := list(islice(per_group, _GROUPS_PER_BATCH)):
-            yield pa.concat_batches(some)
+    def merged(partials: DataFrame) -> DataFrame:
+        groups = partials.repartition(*columns(names)).sortWithinPartitions(*columns(names))
+        return groups.mapInArrow(merge_each, StructType([*key_fields, *schema]))
 
-    return rows.mapInArrow(in_batches, StructType([*rows.select(*columns(keys)).schema, *struct]))
+    if rule.open_rows is None:
+        return merged(stretches.mapInArrow(summarise_each, StructType([*key_fields, *partial_schema])))
+    if rule.open_rows == 0:
+        return stretches.mapInArrow(summarise_each, StructType([*key_fields, *schema]))
+    flagged = StructType([*key_fields, *schema]).add(_IS_OPEN, "boolean")
+    made, is_open = materialize(stretches.mapInArrow(stitch_each, flagged), "stretches"), F.col(_IS_OPEN)
+    return made.where(~is_open).drop(_IS_OPEN).union(merged(made.where(is_open).drop(_IS_OPEN)))
 
 
-def _stretches(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[str, pa.RecordBatch]]:
+def with_keys(rows: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+    """Add computed keys. Negative zero becomes zero, because Spark sorts both as one and Arrow does not."""
+    keyed = rows.withColumns(dict(keys))
+    types = {name: keyed.schema[name].dataType for name in keys}
+    floating = [name for name in keys if isinstance(types[name], FLOATING_TYPES)]
+    return keyed.withColumns({name: (column(name) + 0).cast(types[name]) for name in floating})
+
+
+def stretches_of(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[str, pa.RecordBatch]]:
     """Each batch cut wherever a key changes, with the keys as text, in which NaN equals NaN."""
     for batch in batches:
-        ends = {end for key in keys for end in pc.run_end_encode(batch[key]).run_ends.to_pylist()}
+        values = [batch[key] for key in keys]
+        ends = {end for value in values for end in pc.run_end_encode(value).run_ends.to_pylist()}
         for start, stop in pairwise([0, *sorted(ends)]):
-            yield repr([batch[key][start].as_py() for key in keys]), batch[start:stop]
+            yield repr([value[start].as_py() for value in values]), batch[start:stop]
+
+
+def groups_of(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[Batches]:
+    """For each group in batches sorted by key, its stretches."""
+    for _, found in groupby(stretches_of(batches, keys), lambda stretch: stretch[0]):
+        yield (records for _, records in found)
+
+
+def _keyed(step: Callable, keys: list[str], schema: StructType) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """A step of a rule as a function that returns a batch, with the group's keys in front."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(records: pa.RecordBatch) -> pa.RecordBatch:
+        made = pa.RecordBatch.from_pydict(step(records), arrow_schema)
+        key_values = [pa.repeat(records[key][0], len(made)) for key in keys]
+        return pa.RecordBatch.from_arrays([*key_values, *made.columns], [*keys, *arrow_schema.names])
+
+    return run
+
+
+def _stitched(summaries: Batches, merge: Callable, open_rows: int) -> Batches:
+    """The rows of consecutive stretches of one group, with the ends that touch merged."""
+    rows = next(summaries)
+    for later in summaries:
+        yield rows[:-open_rows]
+        seam = pa.concat_batches([rows[-open_rows:], later[:open_rows]])
+        rows = pa.concat_batches([merge(seam) if len(seam) else seam, later[open_rows:]])
+    yield rows
+
+
+def _with_open_ends(batches: Batches, open_rows: int) -> Batches:
+    """Mark the first and the last ``open_rows`` rows of a task, which may go on in another."""
+    passed, held = 0, []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        early, held = rows[:-open_rows], [rows[-open_rows:]]
+        yield early.append_column(_IS_OPEN, pa.array(np.arange(len(early)) + passed < open_rows))
+        passed += len(early)
+    for last in held:
+        yield last.append_column(_IS_OPEN, pa.repeat(True, len(last)))
+
+
+def _in_batches(pieces: Batches) -> Batches:
+    """Joins small batches, because each one costs a round trip to the JVM."""
+    waiting, size = [], 0
+    for piece in pieces:
+        waiting.append(piece)
+        size += len(piece) + 1
+        if size >= _ROWS_PER_BATCH:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
