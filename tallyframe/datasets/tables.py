@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe.sources.columnar import read_parquet_with_row_ids
 from tallyframe.storage import join_path, list_names
 
-# Declared schemas save the job that would read them from the files. Of the three order tables, only the
+# Declared schemas save the job that would read them from the files. Of the five order tables, only the
 # columns in use are listed.
 SCHEMAS = {
     "student_scores": (
@@ -27,9 +27,17 @@ SCHEMAS = {
     "member_statuses": "status_code bigint, status_name string",
     "professors": "user_id bigint, department string, first_name string",
     "departments": "department string, created_date date",
-    "lineitem": "l_orderkey bigint, l_quantity double, l_returnflag string, l_linestatus string",
-    "orders": "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_orderpriority string",
-    "customer": "c_custkey bigint, c_mktsegment string",
+    "lineitem": (
+        "l_orderkey bigint, l_quantity double, l_returnflag string, l_linestatus string, l_partkey bigint, "
+        "l_suppkey bigint, l_linenumber int, l_shipdate timestamp_ntz"
+    ),
+    "orders": (
+        "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_orderpriority string, "
+        "o_orderdate timestamp_ntz"
+    ),
+    "customer": "c_custkey bigint, c_mktsegment string, c_nationkey int",
+    "part": "p_partkey bigint, p_name string, p_brand string, p_type string, p_size int",
+    "supplier": "s_suppkey bigint, s_nationkey int",
 }
 
 

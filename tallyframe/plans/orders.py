@@ -1,22 +1,31 @@
-"""The factor cube and large joins on order data: ``lineitem``, ``orders`` and ``customer``."""
+"""Factor statistics and large joins on order data: line items, orders, customers, parts and suppliers."""
+
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.datasets.tables import read_table
 from tallyframe.operators.factors import cube_stats
+from tallyframe.operators.grouping_sets import GROUPED_BY, grouping_moments, grouping_stats
 from tallyframe.operators.joins import join_tables
 from tallyframe.operators.moments import cell_moments
 
 ORDER_FACTORS = ("l_returnflag", "l_linestatus", "o_orderstatus", "o_orderpriority", "c_mktsegment")
 
+PAIRED_FACTORS = (
+    "l_returnflag l_linestatus l_linenumber ship_year ship_month o_orderstatus o_orderpriority order_year "
+    "order_month c_mktsegment c_nationkey p_name p_brand p_type p_size s_nationkey"
+).split()
+
 
 def order_quantity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and sample variance of the ordered quantity over five factors from three tables."""
-    orders, customers = read_table(spark, data_dir, "orders"), read_table(spark, data_dir, "customer")
+    orders = read_table(spark, data_dir, "orders").drop("o_orderdate")
+    customers = read_table(spark, data_dir, "customer").drop("c_nationkey")
     # The two smaller tables meet first, so that the line items are shuffled only once.
     segmented = join_tables(orders, customers, {"o_custkey": "c_custkey"}, right_is_unique=True)
-    items = read_table(spark, data_dir, "lineitem")
+    items = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_quantity", *ORDER_FACTORS[:2])
     joined = join_tables(items, segmented, {"l_orderkey": "o_orderkey"}, right_is_unique=True)
     return cube_stats(cell_moments(joined, ORDER_FACTORS, "l_quantity"))
 
@@ -33,6 +42,52 @@ ORDER_QUANTITY_CUBE_SQL = f"""
 """
 
 
+def order_factor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and sample variance of the ordered quantity by none, one or two of sixteen factors."""
+    items, orders, customers, parts, suppliers = (
+        read_table(spark, data_dir, name) for name in ("lineitem", "orders", "customer", "part", "supplier")
+    )
+    orders = join_tables(orders, customers, {"o_custkey": "c_custkey"}, right_is_unique=True)
+    joined = items
+    for key, details in (("l_suppkey", suppliers), ("l_partkey", parts), ("l_orderkey", orders)):
+        joined = join_tables(joined, details, {key: details.columns[0]}, right_is_unique=True, probe=items)
+    for event, time in (("ship", "l_shipdate"), ("order", "o_orderdate")):
+        day = F.col(time).cast("date")
+        joined = joined.withColumns({f"{event}_year": F.year(day), f"{event}_month": F.month(day)})
+
+    groupings = [chosen for size in (0, 1, 2) for chosen in combinations(PAIRED_FACTORS, size)]
+    stats = grouping_stats(grouping_moments(joined, PAIRED_FACTORS, "l_quantity", groupings))
+    sides = [
+        F.get(source, place).alias(f"{name}_{side}")
+        for place, side in enumerate("ab")
+        for name, source in (("factor", GROUPED_BY), ("level", "levels"))
+    ]
+    return stats.select(*sides, "n", "mean", "variance")
+
+
+ORDER_FACTOR_PAIRS_SQL = f"""
+    WITH items AS (
+        SELECT *, year(l_shipdate) AS ship_year, month(l_shipdate) AS ship_month,
+               year(o_orderdate) AS order_year, month(o_orderdate) AS order_month
+        FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey
+        JOIN part ON l_partkey = p_partkey JOIN supplier ON l_suppkey = s_suppkey
+    ), listed AS (
+        SELECT [{", ".join(f"{name}::VARCHAR" for name in PAIRED_FACTORS)}] AS levels,
+               CASE WHEN isfinite(l_quantity) THEN l_quantity END AS quantity
+        FROM items
+    ), places AS (
+        SELECT unnest([NULL] || range(1, {len(PAIRED_FACTORS) + 1})) AS place
+    ), groupings AS (
+        SELECT a.place AS a, b.place AS b, {PAIRED_FACTORS} AS factors
+        FROM places AS a JOIN places AS b ON a.place < b.place OR b.place IS NULL
+    )
+    SELECT factors[a] AS factor_a, levels[a] AS level_a, factors[b] AS factor_b, levels[b] AS level_b,
+           count(quantity) AS n, avg(quantity) AS mean,
+           if(count(quantity) = 1, 0, var_samp(quantity)) AS variance
+    FROM listed, groupings GROUP BY ALL
+"""
+
+
 def scaled_key_collisions(spark: SparkSession, data_dir: str, scale: int = 5) -> DataFrame:
     """Count and sum of the order keys that are ``scale`` times another: the clashes of such a renumbering.
 

@@ -168,6 +168,12 @@ def odd_tables() -> dict[str, list[tuple]]:
     program_ids = [None, 0, BIG_ID, *range(1, 15)]
     status_lists = [None, [], [None], [1], [2, 1, 2], [3, None, 99, BIG_ID], list(range(300))]
     quantities = [None, NAN, INF, 1.0, 2.5, 40.0]
+    codes = [None, -1, 0, 12]
+
+    def line_item():
+        ordered = often(5, range(40)), pick(quantities), pick(TEXTS[:4]), pick("FO")
+        return *ordered, often(2, [None, *range(10)]), often(0, [None, *range(6)]), pick(codes), pick(TIMES)
+
     return {
         "student_scores": with_copies([sitting() for _ in range(500)]),
         "retail_lines": with_copies([retail_line() for _ in range(1500)]),
@@ -191,9 +197,11 @@ def odd_tables() -> dict[str, list[tuple]]:
                 for name in TEXTS[:-3] * 2
             ]
         ),
-        "lineitem": with_copies(
-            [(often(5, range(40)), pick(quantities), pick(TEXTS[:4]), pick("FO")) for _ in range(300)]
-        ),
-        "orders": [(no, often(1, [None, *range(8)]), pick(["F", None]), pick("12")) for no in range(35)],
-        "customer": [(no, pick(TEXTS[:4])) for no in range(6)],
+        "lineitem": with_copies([line_item() for _ in range(300)]),
+        "orders": [
+            (no, often(1, [None, *range(8)]), pick(["F", None]), pick("12"), pick(TIMES)) for no in range(35)
+        ],
+        "customer": [(no, pick(TEXTS[:4]), pick(codes)) for no in range(6)],
+        "part": [(no, pick(TEXTS), pick(TEXTS[:3]), "plain", pick(codes)) for no in range(9)],
+        "supplier": [(no, pick(codes)) for no in range(5)],
     }
