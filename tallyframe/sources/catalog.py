@@ -86,14 +86,31 @@ def create_external_csv_table(rows: DataFrame, name: str, location: str) -> None
 
 
 def declare_external_csv_table(
-    spark: SparkSession, name: str, location: str, schema: StructType | str
+    spark: SparkSession, name: str, location: str, schema: StructType | str, *, line_breaks: bool = False
 ) -> DataFrame:
     """Query headerless CSV files where they lie. Empty fields read as null.
 
-    Fields may hold line breaks if one in the files that are there now does.
+    Fields may hold line breaks if one in the files that are there now does, or if ``line_breaks`` announces
+    them for later files. Each file is then read by one task. Take in new files with
+    :func:`refresh_external_csv_table`.
     """
     path, struct = absolute_path(spark, location), as_struct(schema)
-    return spark.catalog.createTable(name, path, "csv", struct, **table_options(spark, path, struct))
+    options = table_options(spark, path, struct, line_breaks)
+    return spark.catalog.createTable(name, path, "csv", struct, **options)
+
+
+def refresh_external_csv_table(spark: SparkSession, name: str) -> None:
+    """Show the files that were added to a table of :func:`declare_external_csv_table`.
+
+    If they bring the first line breaks inside fields, the table changes its parser. Files that it would
+    misread are refused.
+    """
+    details = _table_details(spark, name)
+    had_line_breaks = details["storage_properties"]["multiLine"] == "true"
+    options = table_options(spark, details["location"], spark.table(name).schema, had_line_breaks)
+    if options["multiLine"] == "true":
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET SERDEPROPERTIES ('multiLine' = 'true')", {"name": name})
+    spark.catalog.refreshTable(name)
 
 
 def append_rows(rows: DataFrame, name: str, partition: Mapping[str, object] | None = None) -> None:

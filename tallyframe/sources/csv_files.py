@@ -4,8 +4,8 @@ The dialect is RFC 4180: quotes are doubled and backslashes are ordinary. An emp
 quoted empty field is the empty text. White space and microseconds are kept, which Spark's defaults lose.
 A value that does not fit its column's type fails the read instead of silently turning into null.
 
-Before it parses anything, a reader passes over the text once to find each file's header and any line breaks
-inside quoted fields; see :mod:`tallyframe.sources.csv_records`.
+Before it parses anything, a reader takes each file's header from its start, and passes over the text once to
+find any line breaks inside quoted fields; see :mod:`tallyframe.sources.csv_records`.
 """
 
 import csv
@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -28,7 +29,7 @@ from pyspark.sql.types import (
 
 from tallyframe.functions.columns import column, columns
 from tallyframe.literals import as_struct, literal_table
-from tallyframe.sources.csv_records import FileGroup, assemble_records, survey_files
+from tallyframe.sources.csv_records import FileGroup, assemble_records, read_headers, survey_files
 from tallyframe.storage import list_names
 
 _DIALECT = {
@@ -53,6 +54,9 @@ _REPORT_FILE = "part-00000-*.csv"
 _PLAIN_OPTIONS = {**_DIALECT, **_SPECIAL_NUMBERS, "mode": "FAILFAST"}
 _HEADED_OPTIONS = {**_PLAIN_OPTIONS, "header": "true", "nullValue": _UNUSED_NULL_TEXT}
 
+# Spark notices a record with too few fields only if it parses the columns that a query does not need too.
+_WHOLE_ROWS = {"columnPruning": "false"}
+
 # The spellings by which types are discovered, narrowest first. Leading zeros mark a code and not a number.
 _WHOLE = r"-?(?:0|[1-9]\d*)"
 _DAY = r"\d{4}-\d\d-\d\d"
@@ -76,7 +80,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     ``schema`` names and types the columns by position. Without it they are texts, named by the first file's
     header and matched as in :func:`read_csv_by_title`.
     """
-    groups = survey_files(spark, path)
+    groups = survey_files(spark, path, by_header=schema is None)
     if schema is None:
         return _read_by_title(spark, path, groups, _text_schema(groups, path), str.lower)
     struct = as_struct(schema)
@@ -119,16 +123,38 @@ def read_own_csv(spark: SparkSession, path: str, schema: StructType, *, header:
     return spark.read.options(**options).csv(path, schema, multiLine=True, lineSep="\n")
 
 
-def table_options(spark: SparkSession, path: str, schema: StructType) -> dict[str, str]:
+def stream_csv(
+    spark: SparkSession,
+    reader: DataStreamReader,
+    folder: str,
+    schema: StructType | str,
+    title_key: Callable[[str], str] = str.lower,
+    line_breaks: bool = False,
+) -> DataFrame:
+    """A streaming table of CSV files that all have one header: that of the first, or else the schema's names.
+
+    A file with another header stops the stream, as does a record cut by a line break that was not declared.
+    """
+    struct = layout = as_struct(schema)
+    fields = struct.fields
+    if first := next(read_headers(spark, folder, threads=1), None):
+        fields = _layout(first, struct, title_key).fields
+        layout = StructType(list(map(StructField, _titles(first), [field.dataType for field in fields])))
+    options = {**_HEADED_OPTIONS, **_WHOLE_ROWS, "enforceSchema": "false", "multiLine": line_breaks}
+    rows = reader.options(**options).csv(folder, layout)
+    return rows.toDF(*[field.name for field in fields]).select(*columns(struct.names))
+
+
+def table_options(spark: SparkSession, path: str, schema: StructType, line_breaks: bool) -> dict[str, str]:
     """Options under which a catalog table reads the headerless files now at ``path`` rightly.
 
-    For line breaks inside fields, a table needs Spark's whole-file parser. That one misreads mixed line ends,
-    so its rows are checked first.
+    For line breaks inside fields, found or declared, a table needs Spark's whole-file parser. That one
+    misreads mixed line ends, so its rows are checked first.
     """
-    groups = survey_files(spark, path)
-    if not any(group.spans_lines for group in groups):
-        return _PLAIN_OPTIONS
-    options = {**_PLAIN_OPTIONS, "multiLine": "true"}
+    groups = survey_files(spark, path, by_header=False)
+    if not line_breaks and not any(group.spans_lines for group in groups):
+        return {**_PLAIN_OPTIONS, **_WHOLE_ROWS, "multiLine": "false"}
+    options = {**_PLAIN_OPTIONS, **_WHOLE_ROWS, "multiLine": "true"}
     true_rows = _read_groups(spark, path, [(group, schema) for group in groups], schema, _PLAIN_OPTIONS)
     if _checksum(spark.read.options(**options).csv(path, schema)) != _checksum(true_rows):
         raise ValueError(
@@ -158,15 +184,18 @@ def _text_schema(groups: Sequence[FileGroup], path: str) -> StructType:
 def _read_by_title(
     spark: SparkSession, path: str, groups: Sequence[FileGroup], schema: StructType, key: Callable[[str], str]
 ) -> DataFrame:
-    fields, layouts = {key(field.name): field for field in schema}, []
-    for group in groups:
-        titles = _titles(group)
-        if sorted(map(key, titles)) != sorted(fields):
-            raise ValueError(f"{group.paths[0]} has the titles {titles}, not each of {schema.names} once")
-        layouts.append((group, StructType([fields[key(title)] for title in titles])))
+    layouts = [(group, _layout(group, schema, key)) for group in groups]
     return _read_groups(spark, path, layouts, schema, _HEADED_OPTIONS)
 
 
+def _layout(group: FileGroup, schema: StructType, key: Callable[[str], str]) -> StructType:
+    """The columns of ``schema`` in the order in which the group's header names them."""
+    fields, titles = {key(field.name): field for field in schema}, _titles(group)
+    if sorted(map(key, titles)) != sorted(fields):
+        raise ValueError(f"{group.paths[0]} has the titles {titles}, not each of {schema.names} once")
+    return StructType([fields[key(title)] for title in titles])
+
+
 def _read_groups(
     spark: SparkSession,
     path: str,

@@ -5,13 +5,38 @@ of a file decides how it is read, never its size, and every file can be divided
 """
 
 import re
+import sys
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from itertools import chain
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import ends_inside_quotes, is_csv_record
+from tallyframe.operators.custom import Batches, groups_of
+from tallyframe.storage import hadoop_path
+
+# The helpers that tasks run travel with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A quote that stays open for longer than this is taken for a stray one, and fails the read.
+MAX_RECORD_BYTES = 100 * 1024 * 1024
+
+_STRAY_QUOTE = "a CSV record has a stray or unclosed quote in "
+_HEADER_BLOCK_BYTES = 4096
+_SPLIT = ["file_path", "file_block_start"]
+# Anything but blanks and control characters.
+_VISIBLE = r"[^\x00-\x20]"
 
 # The stretches between carriage returns outside quotes.
 _RECORD = r'(?:[^"\r]++|"[^"]*+"?+)++'
@@ -30,82 +55,129 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def survey_files(spark: SparkSession, path: str) -> list[FileGroup]:
-    """Group the files under ``path`` in one pass over their text. Files without a record are left out."""
-    line = F.col("value")
-    splits = (
-        spark.read.text(path, recursiveFileLookup=True)
-        .where(_is_filled(line))
-        .select(*_places(), line)
-        .groupBy("file_path", "file_block_start")
-        # With a set among the aggregates, Spark hashes the few groups instead of sorting all lines.
-        .agg(_at_file_start(F.min_by(line, "serial")), F.collect_set(ends_inside_quotes(line)))
-    )
-    files = {}
-    # There is one row per input split, as in the list of splits that Spark itself holds.
-    for file, _, first_line, is_open in sorted(splits.collect()):
-        known_line, spans_lines = files.get(file, (first_line, False))
-        files[file] = known_line, spans_lines or any(is_open)
-    groups = {}
-    for file, (first_line, spans_lines) in files.items():
-        groups.setdefault((first_line or "", spans_lines), []).append(literal_path(unquote(file)))
+def survey_files(spark: SparkSession, path: str, *, by_header: bool = True) -> list[FileGroup]:
+    """Group the files under ``path``, by one pass over their text and if asked by their first lines."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    unfinished = lines.where(ends_inside_quotes(F.col("value"))).select("_metadata.file_path")
+    spanning = {_readable(uri) for (uri,) in unfinished.distinct().collect()}
+    if by_header:
+        files = read_headers(spark, path)
+    else:
+        files = (FileGroup("", False, [_readable(uri)]) for uri in sorted(lines.inputFiles()))
+    groups = defaultdict(list)
+    for first_line, _, (file,) in files:
+        groups[first_line, file in spanning].append(file)
     return [FileGroup(*kind, paths) for kind, paths in groups.items()]
 
 
+def read_headers(spark: SparkSession, path: str, threads: int = 16) -> Iterator[FileGroup]:
+    """Each file under ``path`` that has a record, by name, with its first line. Only its start is read."""
+    compression = spark._jvm.org.apache.hadoop.io.compress
+    codecs = compression.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+
+    def header_of(uri: str) -> FileGroup | None:
+        file_system, location = hadoop_path(spark, unquote(uri))
+        codec, stream = codecs.getCodec(location), file_system.open(location)
+        with closing(codec.createInputStream(stream) if codec else stream) as content:
+            line = _first_line(iter(lambda: bytes(content.readNBytes(_HEADER_BLOCK_BYTES)), b""))
+        return line and FileGroup(line, False, [_readable(uri)])
+
+    uris = sorted(spark.read.text(path, recursiveFileLookup=True).inputFiles())
+    with ThreadPoolExecutor(threads) as pool:
+        for first in range(0, len(uris), threads):
+            yield from filter(None, pool.map(header_of, uris[first : first + threads]))
+
+
 def assemble_records(spark: SparkSession, paths: list[str], *, header: bool) -> DataFrame:
     """The text of each ``record`` of files with line breaks inside quotes, without their ``header``.
 
-    Lines with an odd number of quotes take turns in opening and closing a record. Counting them, first per
-    input split and then within it, tells each line which record it belongs to. A stray quote fails the read.
+    Lines with an odd number of quotes take turns in opening and closing a record. Counting them per input
+    split tells each task whether it starts inside one, and it then joins its own lines. Only the pieces of
+    records that cross from one split into the next are shuffled. A stray quote fails the read.
     """
+    is_odd = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
     lines = spark.read.text(paths, lineSep="\n").select(
-        *_places(),
-        F.col("value").alias("text"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("is_odd"),
+        *[F.col("_metadata")[name].alias(name) for name in _SPLIT],
+        F.col("value").cast("binary").alias("text"),
+        is_odd.alias("is_odd"),
     )
-    split = ["file_path", "file_block_start"]
-    earlier_splits = Window.partitionBy("file_path").orderBy("file_block_start")
-    counts = lines.groupBy(*split).agg(F.sum("is_odd").alias("odd"))
-    carries = counts.select(*split, (F.sum("odd").over(earlier_splits) - F.col("odd")).alias("carry"))
-    so_far = Window.partitionBy(*split).orderBy("serial").rowsBetween(Window.unboundedPreceding, 0)
-    filled, odd_before = _is_filled(F.col("text")), F.col("odd_before")
-    placed = lines.join(carries, split).withColumns(
-        {
-            "odd_before": F.col("carry") + F.sum("is_odd").over(so_far) - F.col("is_odd"),
-            "is_first": _at_file_start(filled & (F.count_if(filled).over(so_far) == 1)).eqNullSafe(True),
-        }
-    )
-    is_part = (F.col("is_odd") == 1) | (odd_before % 2 == 1)
-    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "serial", "text")))["text"]
-    joined = (
-        placed.where(is_part)
-        .groupBy("file_path", F.shiftright(odd_before, 1).alias("number"))
-        .agg(F.array_join(in_order, "\n").alias("text"), F.bool_or("is_first").alias("is_first"))
-        .drop("number")
-    )
-    whole = joined.union(placed.where(~is_part).select(*joined.columns))
+    # For each file, the start of every split that has odd lines, with their number up to its end.
+    odd_lines = {}
+    for file, start, count in sorted(lines.where("is_odd").groupBy(*_SPLIT).count().collect()):
+        splits = odd_lines.setdefault(file, [(-1, 0)])
+        splits.append((start, splits[-1][1] + count))
+    for file, splits in odd_lines.items():
+        if splits[-1][1] % 2:
+            raise ValueError(_STRAY_QUOTE + file)
+
+    def join_each_split(batches: Batches) -> Batches:
+        for stretches in groups_of(batches, _SPLIT):
+            yield from _joined_lines(stretches, odd_lines)
+
+    schema = "file_path string, file_block_start bigint, text binary, crossing bigint, is_first boolean"
+    joined = lines.mapInArrow(join_each_split, schema).withColumn("text", F.col("text").cast("string"))
+    whole = joined.where(F.isnull("crossing")).select("file_path", "text", "is_first")
+    if any(count % 2 for splits in odd_lines.values() for _, count in splits):
+        in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "text")))["text"]
+        pieces = joined.where(F.isnotnull("crossing")).groupBy("file_path", "crossing")
+        whole = whole.union(pieces.agg(F.array_join(in_order, "\n"), F.bool_or("is_first")).drop("crossing"))
     found = F.filter(F.regexp_extract_all("text", F.lit(_RECORD), 0), _is_filled)
     records = whole.select("file_path", "is_first", F.posexplode(found).alias("number", "record"))
     if header:
         records = records.where("NOT is_first OR number > 0")
-    stray_quote = F.raise_error(
-        F.concat(F.lit("a CSV record has a stray or unclosed quote in "), "file_path")
-    )
-    record = F.col("record")
+    record, stray_quote = F.col("record"), F.raise_error(F.concat(F.lit(_STRAY_QUOTE), "file_path"))
     return records.select(F.when(is_csv_record(record), record).otherwise(stray_quote).alias("record"))
 
 
-def _is_filled(line: Column) -> Column:
-    """Whether a line has more than blanks and control characters. The first test settles most lines."""
-    return (line >= "!") | line.rlike(r"[^\x00-\x20]")
+def _joined_lines(stretches: Batches, odd_lines: dict[str, list[tuple[int, int]]]) -> Batches:
+    """The records of one input split. Pieces of one that crosses its borders get that record's number."""
+    first = next(stretches)
+    file, start = (first[name][0].as_py() for name in _SPLIT)
+    splits = odd_lines.get(file, [(-1, 0)])
+    odd = splits[bisect_left(splits, (start,)) - 1][1]
+    continued, header_is_due, held = odd // 2 if odd % 2 else None, start == 0, first["text"][:0]
+
+    def records(lines: pa.Array, ends: np.ndarray, crossing: int | None) -> pa.RecordBatch:
+        nonlocal header_is_due
+        per_record = pa.ListArray.from_arrays(np.append(0, ends), lines)
+        texts = pc.binary_join(per_record, pa.scalar(b"\n", lines.type))
+        header = pc.index(pc.match_substring_regex(texts, _VISIBLE), True).as_py() if header_is_due else -1
+        header_is_due &= header < 0
+        place = [pa.repeat(value, len(texts)) for value in (file, start)]
+        crossings = pa.concat_arrays([pa.array([crossing], pa.int64()), pa.nulls(len(texts) - 1, pa.int64())])
+        columns = [*place, texts, crossings, np.arange(len(texts)) == header]
+        return pa.record_batch(columns, [*_SPLIT, "text", "crossing", "is_first"])
+
+    for stretch in chain([first], stretches):
+        odd_so_far = odd + stretch["is_odd"].to_numpy(zero_copy_only=False).cumsum()
+        ends, odd = np.flatnonzero(odd_so_far % 2 == 0) + len(held) + 1, int(odd_so_far[-1])
+        held = pa.concat_arrays([held, stretch["text"]])
+        if len(ends):
+            yield records(held, ends, continued)
+            continued, held = None, held[ends[-1] :]
+        if held.nbytes > MAX_RECORD_BYTES:
+            raise ValueError(_STRAY_QUOTE + file)
+    if len(held):
+        yield records(held, np.array([len(held)]), odd // 2)
+
+
+def _first_line(blocks: Iterator[bytes]) -> str | None:
+    """The first line with anything visible in it, from as few of a file's blocks as it takes."""
+    rest = next(blocks, b"").removeprefix("\N{BYTE ORDER MARK}".encode())
+    for block in chain([b""], blocks, [b"\n"]):
+        *lines, rest = re.split(rb"[\r\n]", rest + block)
+        for line in lines:
+            if re.search(_VISIBLE.encode(), line):
+                return line.decode(errors="replace")
+    return None
+
+
+def _readable(uri: str) -> str:
+    """A file's URI, in any of Spark's spellings, as the one path under which readers find it."""
+    scheme, host, path, *_ = urlsplit(uri)
+    return literal_path(unquote(f"{scheme}://{host}{path}"))
 
 
-def _places() -> list[Column]:
-    """A line's file, the start of its input split, and a number that rises within the split."""
-    serial = F.monotonically_increasing_id().alias("serial")
-    return [F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), serial]
-
-
-def _at_file_start(value: Column) -> Column:
-    """``value`` in the first input split of a file, and null in the others."""
-    return F.when(F.col("file_block_start") == 0, value)
+def _is_filled(line: Column) -> Column:
+    """Whether a line has anything visible in it. The first test settles most lines."""
+    return (line >= "!") | line.rlike(_VISIBLE)

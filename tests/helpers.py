@@ -110,3 +110,19 @@ def lose_executor(spark: SparkSession) -> None:
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     for rdd_id in spark._jsc.getPersistentRDDs():
         environment.blockManager().removeRdd(rdd_id)
+
+
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Compute a result, and return how much the exchanges of its final plan wrote."""
+
+    def written(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleBytesWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(written(node.children().apply(child)) for child in range(node.children().size()))
+
+    frame.toArrow()
+    return written(frame._jdf.queryExecution().executedPlan())

@@ -11,6 +11,7 @@ from tallyframe.plans import flight_tables
 from tallyframe.sources import catalog
 from tallyframe.sources.catalog import ViewKind
 from tallyframe.sources.csv_files import csv_writer
+from tallyframe.sources.csv_records import survey_files
 from tallyframe.storage import unique_name
 from tests.helpers import assert_rows, data_files, snapshot
 from tests.odd_tables import write_tables
@@ -190,3 +191,28 @@ def test_work_across_databases_leaves_the_catalog_as_it_was(spark, database, odd
         flight_tables.flights_database_tables(spark, odd_dir)
         assert spark.catalog.currentDatabase() == database
     assert catalog.list_databases(spark) == before
+
+
+@pytest.mark.parametrize("declared", [False, True])
+def test_later_files_of_an_external_table_are_read_rightly_or_refused(spark, name, tmp_path, declared):
+    (folder := tmp_path / "files").mkdir()
+    (folder / "first.csv").write_text("a,x\n")
+    catalog.declare_external_csv_table(spark, name, str(folder), SCHEMA, line_breaks=declared).collect()
+    (folder / "second.csv").write_text('"b\nc",y\n')
+    spark.catalog.refreshTable(name)
+    if not declared:
+        with pytest.raises(Exception, match="MALFORMED"):
+            spark.table(name).select(spark.table(name).columns[0]).collect()
+        catalog.refresh_external_csv_table(spark, name)
+    assert spark.table(name).count() == 2
+    assert_rows(spark.table(name), [("a", "x"), ("b\nc", "y")])
+    (folder / "third.csv").write_bytes(b"d,x\ne,y\r\n")
+    with pytest.raises(ValueError, match="one kind of line end"):
+        catalog.refresh_external_csv_table(spark, name)
+
+
+def test_files_without_headers_form_at_most_two_groups(spark, tmp_path):
+    for number in range(30):
+        (tmp_path / f"{number}.csv").write_text(f"{number},x\n" if number else '"two\nlines",x\n')
+    groups = survey_files(spark, str(tmp_path), by_header=False)
+    assert sorted((group.spans_lines, len(group.paths)) for group in groups) == [(False, 29), (True, 1)]

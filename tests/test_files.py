@@ -1,5 +1,7 @@
 """CSV and JSON files, and the shared folder."""
 
+import csv
+import gzip
 import itertools
 from types import SimpleNamespace
 
@@ -14,8 +16,8 @@ from tallyframe.datasets.tables import read_table
 from tallyframe.jobs import flights
 from tallyframe.jobs.ingest import CSV_HEADER
 from tallyframe.literals import literal_table
-from tallyframe.sources import csv_files
-from tests.helpers import assert_rows, rows_of, settings
+from tallyframe.sources import csv_files, csv_records
+from tests.helpers import assert_rows, rows_of, settings, shuffled_bytes
 
 AWKWARD_TEXT = st.none() | st.text("a ,\"'\\#\t\r\n\0é\U0001f600", max_size=5)
 
@@ -144,3 +146,31 @@ def test_a_cluster_never_gets_a_temporary_folder(master):
 def test_a_single_machine_may_use_a_temporary_folder(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     assert storage.shared_folder(stand_in_session("local[4]", None)[0]).startswith(str(tmp_path))
+
+
+def test_a_line_break_in_a_field_shuffles_only_records_that_cross_splits(spark, tmp_path):
+    rows = [(str(number), f"{number**7:x}") for number in range(20_000)]
+    rows[9000] = ("9000", "many\nlines, " * 3000)
+    with (tmp_path / "rows.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("id", "note"), *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        found = csv_files.read_csv(spark, str(tmp_path))
+        assert 0 < shuffled_bytes(found) < 0.05 * (tmp_path / "rows.csv").stat().st_size
+        assert_rows(found, rows)
+
+
+def test_a_quote_that_stays_open_too_long_fails_the_read(spark, tmp_path, monkeypatch):
+    (tmp_path / "rows.csv").write_text('id,note\n1,"open\n' + "2,plain\n" * 30_000 + '3,closed"\n')
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 1000)
+    with pytest.raises(Exception, match="stray or unclosed quote"):
+        csv_files.read_csv(spark, str(tmp_path)).collect()
+
+
+def test_headers_come_from_the_start_of_plain_and_compressed_files(spark, tmp_path):
+    (tmp_path / "a [1]%.csv").write_bytes("\N{BYTE ORDER MARK}".encode() + b" \r\n" * 3000 + b"x,y\r1,2")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"y,x\n4,3\n"))
+    (tmp_path / "c.csv").write_bytes(b"\n\n")
+    (tmp_path / "d.csv").write_bytes(b"y,x")
+    headers = csv_records.read_headers(spark, str(tmp_path))
+    assert [file.first_line for file in headers] == ["x,y", "y,x", "y,x"]
+    assert_rows(csv_files.read_csv(spark, str(tmp_path)), [("1", "2"), ("3", "4")])
