@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyframe.datasets.tables import SCHEMAS
 from tallyframe.functions.numbers import finite
+from tallyframe.operators.bands import range_join
 from tallyframe.operators.ranking import top_rows
+from tallyframe.operators.skew import probe_hot_keys, split_by_keys
+from tallyframe.operators.time_windows import WindowedTotals
 from tallyframe.sources.csv_files import read_csv_by_title
 
 LINE_SCHEMA = SCHEMAS["retail_lines"]
@@ -22,9 +25,14 @@ CUSTOMER_DAY = ("customer_id", "invoice_day")
 TRAINING_CUTOFF = datetime.datetime(2011, 7, 1)
 
 
+def title_key(title: str) -> str:
+    """What the spellings of one column's title share: ``InvoiceNo`` stands for ``invoice_no``."""
+    return re.sub("[_ ]", "", title.lower())
+
+
 def read_line_files(spark: SparkSession, path: str, schema: str = LINE_SCHEMA) -> DataFrame:
-    """The shop's CSV files, each matched by its own header. ``InvoiceNo`` stands for ``invoice_no``."""
-    return read_csv_by_title(spark, path, schema, lambda title: re.sub("[_ ]", "", title.lower()))
+    """The shop's CSV files, each matched by its own header."""
+    return read_csv_by_title(spark, path, schema, title_key)
 
 
 def line_cost() -> Column:
@@ -42,6 +50,16 @@ def dated(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("invoice_date").isNotNull())
 
 
+def is_in_time(wait_days: int) -> Column:
+    """Whether a line came 0 to ``wait_days`` days after the day of its sale; null for an undated one."""
+    return F.datediff("file_date", invoice_day()).between(0, wait_days)
+
+
+def line_order() -> list[Column]:
+    """The order of a customer's lines that have a ``line_cost`` column."""
+    return [F.asc_nulls_last(name) for name in ("invoice_date", "invoice_no", "stock_code", "line_cost")]
+
+
 def daily_spend(lines: DataFrame, *more_aggregates: Column) -> DataFrame:
     """``total_cost``, and any further aggregates, per customer and day of sale."""
     days = dated(lines).groupBy("customer_id", invoice_day().alias("invoice_day"))
@@ -59,6 +77,17 @@ def spend_per_window(lines: DataFrame, length: str = "1 day") -> DataFrame:
     return totals.select("customer_id", first_day, "window_start", "total_cost")
 
 
+def sales_windows(window_hours: float = 24, step_hours: float = 6, wait_days: int = 7) -> WindowedTotals:
+    """Each country's ``line_count`` and ``total_cost`` per window, for the lines that are in time.
+
+    Such a line may come at any hour of its last day, so a window waits one day more than ``wait_days``.
+    """
+    totals = [F.count("*").alias("line_count"), F.sum(line_cost()).alias("total_cost")]
+    length, step = datetime.timedelta(hours=window_hours), datetime.timedelta(hours=step_hours)
+    wait = datetime.timedelta(days=wait_days + 1)
+    return WindowedTotals("invoice_date", ["country"], totals, length, step, wait)
+
+
 def top_customer_days(spend: DataFrame, count: int = 5) -> DataFrame:
     """The largest rows of a daily spend table. Ties go to the earlier day, then the lower customer id."""
     order = [F.desc_nulls_last("total_cost"), F.asc("invoice_day"), F.asc_nulls_last("customer_id")]
@@ -69,16 +98,25 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     """Each line once, with the first ``file_date`` that brought it and the number of its further copies.
 
     Lines are the same if all their other columns are. ``same_day_copies`` came with that first date, and
-    ``later_copies`` after it.
+    ``later_copies`` after it. Lines are shuffled once. Only those of a hot invoice, which may all be copies,
+    are counted in each task first and shuffled twice.
     """
     line = lines.drop("file_date").columns
-    deliveries = lines.groupBy(*line, "file_date").agg(F.count("*").alias("copies"))
-    on_first_day = F.min_by("copies", "file_date")
-    return deliveries.groupBy(*line).agg(
-        F.min("file_date").alias("file_date"),
-        (on_first_day - 1).alias("same_day_copies"),
-        (F.sum("copies") - on_first_day).alias("later_copies"),
-    )
+
+    def counted(some: DataFrame) -> DataFrame:
+        deliveries = some.groupBy(*line, "file_date").agg(F.count("*").alias("copies"))
+        on_first_day = F.min_by("copies", "file_date")
+        return deliveries.groupBy(*line).agg(
+            F.min("file_date").alias("file_date"),
+            (on_first_day - 1).alias("same_day_copies"),
+            (F.sum("copies") - on_first_day).alias("later_copies"),
+        )
+
+    hot = probe_hot_keys(lines, ["invoice_no"])
+    if hot is None:
+        return counted(lines.repartition(*line))
+    ordinary, frequent = split_by_keys(lines, ["invoice_no"], hot)
+    return counted(ordinary.repartition(*line)).union(counted(frequent))
 
 
 def best_sellers(lines: DataFrame, count: int = 10) -> DataFrame:
@@ -92,3 +130,23 @@ def best_sellers(lines: DataFrame, count: int = 10) -> DataFrame:
     ranked = units.select("invoice_day", place.alias("place"), "stock_code", "units")
     # Spark applies the limit in every task before it gathers a day.
     return ranked.where(F.col("place") <= count)
+
+
+def usual_prices(lines: DataFrame) -> DataFrame:
+    """For each ``stock_code``, the ``unit_price`` on most of its lines; of several such, the lowest."""
+    counts = lines.groupBy("stock_code", "unit_price").count()
+    commonest = F.min(F.struct(-F.col("count"), "unit_price"))["unit_price"]
+    return counts.groupBy("stock_code").agg(commonest.alias("unit_price"))
+
+
+def exchange_offers(lines: DataFrame, lowest: float = 0.98, highest: float = 1.02) -> DataFrame:
+    """Each returned line once for every other product that usually costs about as much.
+
+    That is from ``lowest`` through ``highest`` times the line's price. The product is added as
+    ``offer_code`` and ``offer_price``. Only lines with a code and a finite price above 0 take part.
+    """
+    price = F.col("unit_price")
+    priced = lines.where(F.isnotnull("stock_code") & (finite(price) > 0))
+    products = usual_prices(priced).toDF("offer_code", "offer_price")
+    returned, is_other = priced.where(F.col("quantity") < 0), F.col("offer_code") != F.col("stock_code")
+    return range_join(returned, products, F.col("offer_price"), price * lowest, price * highest, is_other)

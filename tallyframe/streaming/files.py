@@ -7,7 +7,7 @@ among tasks, matched by its own header, and gives the same rows as in a batch jo
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyframe.literals import literal_table
@@ -48,10 +48,24 @@ def follow_files(
         paths = [literal_path(file.path) for file in files.collect()]
         process(read(spark, paths[0], schema) if paths else literal_table(spark, [], schema), batch_id)
 
-    arrivals = spark.readStream.load(
-        folder, "binaryFile", _FILE_SCHEMA, maxFilesPerTrigger=1, maxFileAge=_ANY_AGE
-    )
-    writer = arrivals.select("path").writeStream.foreachBatch(read_and_process)
+    arrivals = file_by_file(spark).load(folder, "binaryFile", _FILE_SCHEMA)
+    return start_batches(arrivals.select("path"), read_and_process, output, keep_running)
+
+
+def file_by_file(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes one file per batch, in order of arrival and however old."""
+    return spark.readStream.options(maxFilesPerTrigger=1, maxFileAge=_ANY_AGE)
+
+
+def start_batches(
+    stream: DataFrame,
+    process: Callable[[DataFrame, int], None],
+    output: str,
+    keep_running: bool,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start or resume handing each batch of ``stream`` to ``process``. Progress is kept in ``output``."""
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
     if not keep_running:
         writer = writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", join_path(output, "checkpoint")).start()

@@ -13,10 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.datasets import retail
 from tallyframe.datasets.retail import CUSTOMER_DAY, DAILY_SPEND_SCHEMA, LINE_SCHEMA
+from tallyframe.sources.csv_files import stream_csv
 from tallyframe.storage import join_path
 from tallyframe.streaming import sinks
-from tallyframe.streaming.files import data_path, follow_files
+from tallyframe.streaming.files import data_path, file_by_file, follow_files
 from tallyframe.streaming.sinks import AppendSink, TotalsSink, UpsertSink
+from tallyframe.streaming.windows import start_windowed_totals
 
 LIVE_SPEND_VIEW = "live_spend"
 
@@ -134,8 +136,8 @@ def start_closed_days(
 
     def add_file(lines: DataFrame, batch_id: int) -> None:
         earlier, first_open = running_totals(batch_id - 1)
-        in_time = F.datediff("file_date", retail.invoice_day()).between(0, wait_days)
-        accepted = (in_time & (F.unix_date(retail.invoice_day()) >= first_open)).eqNullSafe(True)
+        is_open = F.unix_date(retail.invoice_day()) >= first_open
+        accepted = (retail.is_in_time(wait_days) & is_open).eqNullSafe(True)
         merged = _add_up_spend(
             earlier.where(day >= first_open).union(retail.daily_spend(lines.where(accepted)))
         )
@@ -163,3 +165,29 @@ def _closed_sink(output: str) -> AppendSink:
 
 def _set_aside_sink(output: str) -> AppendSink:
     return AppendSink(join_path(output, "set_aside"), LINE_SCHEMA)
+
+
+def start_sliding_sales(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    window_hours: float = 24,
+    step_hours: float = 6,
+    wait_days: int = 7,
+    file_format: str = "csv",
+    line_breaks: bool = False,
+    keep_running: bool = False,
+) -> StreamingQuery:
+    """Keep each country's sales current over overlapping time windows, and forget the finished ones.
+
+    Lines that do not come 0 to ``wait_days`` days after their sale are set aside. Read both results with
+    :mod:`tallyframe.streaming.windows`. The files are ``parquet``, or ``csv`` with one header for all. Set
+    ``line_breaks`` if fields of CSV files may hold any; each file is then parsed by one task.
+    """
+    if file_format == "csv":
+        lines = stream_csv(spark, file_by_file(spark), source, LINE_SCHEMA, retail.title_key, line_breaks)
+    else:
+        lines = file_by_file(spark).load(source, file_format, LINE_SCHEMA)
+    windows, in_time = retail.sales_windows(window_hours, step_hours, wait_days), retail.is_in_time(wait_days)
+    return start_windowed_totals(lines, in_time, windows, output, keep_running=keep_running)
