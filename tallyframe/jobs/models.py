@@ -1,19 +1,23 @@
 """Jobs that prepare features and fit models, and store what they have learned."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.datasets.retail import TRAINING_CUTOFF, read_line_files
+from tallyframe.datasets.retail import TRAINING_CUTOFF, dated, read_line_files
 from tallyframe.datasets.scores import DEFAULT_TARGET, read_score_files, score_cells
 from tallyframe.literals import literal_table
 from tallyframe.ml.additive import fit_additive_model
+from tallyframe.ml.chain import FeatureChain, Learner, Transformer, fit_chain
+from tallyframe.ml.encoding import FeatureEncoding, fit_encoding
 from tallyframe.ml.features import prepare_features
 from tallyframe.ml.line_clusters import DEFAULT_CLUSTERS, DEFAULT_SEED, LineClusters, fit_line_clusters
+from tallyframe.ml.stages import Assemble, FillByGroupMean, IndexLevels, Standardize
 from tallyframe.operators import moments
 from tallyframe.operators.factors import LEVEL_KEYS
-from tallyframe.operators.reshape import TEST, TRAIN
+from tallyframe.operators.reshape import TEST, TRAIN, split_by_time, split_name
 from tallyframe.sources.csv_files import write_report
 from tallyframe.storage import join_path, materialize, require_absent
 
@@ -23,6 +27,16 @@ FEATURES_FOLDER = "features"
 EFFECTS_FOLDER = "effects"
 FITTED_FOLDER = "fitted"
 
+SPARSE_CATEGORIES = ("stock_code", "customer_id", "invoice_no")
+SPARSE_NUMBERS = ("unit_price", "quantity")
+
+PRICE_AND_COUNTRY_STAGES = (
+    FillByGroupMean("unit_price", "stock_code", "filled_price"),
+    Standardize("filled_price * coalesce(quantity, 0)", "scaled_cost"),
+    IndexLevels({"country": "country_index"}),
+    Assemble(["filled_price", "scaled_cost"], ["country_index"]),
+)
+
 
 def export_features(
     spark: SparkSession, source: str, output: str, *, cutoff: datetime.datetime = TRAINING_CUTOFF
@@ -39,6 +53,58 @@ def export_features(
     return literal_table(spark, sizes, "split_name string, line_count bigint")
 
 
+def in_periods(lines: DataFrame, cutoff: datetime.datetime = TRAINING_CUTOFF) -> DataFrame:
+    """The dated lines, each with the ``split_name`` of its period."""
+    return dated(lines).withColumn("split_name", split_name(F.col("invoice_date"), cutoff))
+
+
+def training_lines(lines: DataFrame, cutoff: datetime.datetime = TRAINING_CUTOFF) -> DataFrame:
+    """The lines that models may learn from."""
+    return split_by_time(lines, "invoice_date", cutoff)[0]
+
+
+def export_sparse_features(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    categories: Sequence[str] = SPARSE_CATEGORIES,
+    numbers: Sequence[str] = SPARSE_NUMBERS,
+    cutoff: datetime.datetime = TRAINING_CUTOFF,
+) -> DataFrame:
+    """Write the shop's lines with sparse feature vectors, by period, and the encoding behind them.
+
+    Returns the number of levels of each category. ``FeatureEncoding.load`` reads the encoding.
+    """
+    require_absent(spark, output)
+    lines, encoding_path = read_line_files(spark, source), join_path(output, ENCODING_FOLDER)
+    fit_encoding(training_lines(lines, cutoff), categories, numbers).save(spark, encoding_path)
+    encoding = FeatureEncoding.load(spark, encoding_path)
+    encoded = encoding.transform_sparse(in_periods(lines, cutoff))
+    encoded.write.parquet(join_path(output, FEATURES_FOLDER), partitionBy="split_name")
+    return literal_table(spark, encoding.dictionary.level_counts.items(), "category string, levels bigint")
+
+
+def learn_feature_chain(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    stages: Sequence[Learner | Transformer] = PRICE_AND_COUNTRY_STAGES,
+    cutoff: datetime.datetime = TRAINING_CUTOFF,
+) -> None:
+    """Fit a chain of feature stages on the shop's lines before the cutoff, and save it as one folder."""
+    require_absent(spark, output)
+    training = materialize(training_lines(read_line_files(spark, source), cutoff), "training")
+    fit_chain(stages, training).save(spark, output)
+
+
+def apply_feature_chain(spark: SparkSession, source: str, output: str, *, model: str) -> None:
+    """Write the shop's lines as Parquet, each with the features of a saved chain."""
+    require_absent(spark, output)
+    FeatureChain.load(spark, model).transform(read_line_files(spark, source)).write.parquet(output)
+
+
 def learn_line_clusters(
     spark: SparkSession,
     source: str,

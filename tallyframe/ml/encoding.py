@@ -1,88 +1,68 @@
-"""Feature vectors from any numeric and category columns.
+"""Dense or sparse feature vectors from any numeric and category columns, with any number of levels.
 
-The vectors equal those of MLlib's ``StringIndexer``, ``OneHotEncoder`` and ``VectorAssembler``. They are
-built from column expressions instead, which stay in generated code and also cope with a category of fewer
-than two levels. ``pyspark.ml.functions.array_to_vector`` hands them to any MLlib estimator.
+The vectors equal those of MLlib's ``StringIndexer``, ``OneHotEncoder`` and ``VectorAssembler``. Those keep
+all levels on the driver; here they stay in a table, and categories of fewer than two levels work too.
 """
 
-import json
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import column
-from tallyframe.storage import read_text, require_absent, write_text
-
-# Every level takes a slot in every row's vector, so more than this many must be asked for.
-DEFAULT_MAX_LEVELS = 10_000
+from tallyframe.functions.columns import columns
+from tallyframe.ml.dictionary import LevelDictionary, fit_dictionary
+from tallyframe.ml.persistence import load_model, save_model
+from tallyframe.ml.vectors import Indicators, dense_vector, sparse_vector
 
 
 @dataclass(frozen=True)
 class FeatureEncoding:
-    """A fitted encoding: the numeric columns, and each category's levels as text, in index order."""
+    """A fitted encoding: the numeric columns, where null and NaN count as 0, and the categories' levels."""
 
     numbers: Sequence[str]
-    levels: Mapping[str, Sequence[str]]
+    dictionary: LevelDictionary
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoding":
         """Read an encoding written by :meth:`save`."""
-        return cls(**json.loads(read_text(spark, path)))
+        return load_model(spark, path, [cls, LevelDictionary])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the encoding to a new JSON file."""
-        require_absent(spark, path)
-        write_text(spark, path, json.dumps(asdict(self)))
+        """Write the encoding to a new folder."""
+        save_model(spark, self, path)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``level_indexes`` and ``features``: the numbers, then the indicators of each category.
+        """Add ``level_indexes`` and dense ``features``: the numbers, then each category's indicators.
+
+        The last level has no slot of its own. A null or unseen level has the index null and makes
+        ``features`` null. Every other level takes a slot in every row, so prefer :meth:`transform_sparse`
+        for many levels.
+        """
+        indexed, categories = self._indexed(rows)
+        indicators = [Indicators(F.col(name), max(levels - 1, 0)) for name, levels in categories.items()]
+        features = dense_vector(columns(self.numbers), indicators)
+        level_indexes = F.array(*categories).cast("array<int>")
+        return indexed.withColumns({"level_indexes": level_indexes, "features": features}).drop(*categories)
+
+    def transform_sparse(self, rows: DataFrame) -> DataFrame:
+        """Add ``level_indexes`` and sparse ``features``, as :mod:`tallyframe.ml.vectors` lays them out.
 
-        A null or NaN number counts as 0. A null or unseen level has the index null and makes ``features``
-        null.
+        Each level has a slot. Null and unseen levels share the index after the last, which has none.
         """
-        indexes = [_index_among(column(name), levels) for name, levels in self.levels.items()]
-        numbers = [F.nanvl(F.zeroifnull(column(name).cast("double")), F.lit(0.0)) for name in self.numbers]
-        indicators = [
-            one_hot(F.get("level_indexes", position), len(levels))
-            for position, levels in enumerate(self.levels.values())
-        ]
-        indexed = rows.withColumn("level_indexes", F.array(*indexes).cast("array<int>"))
-        return indexed.withColumn("features", F.concat(F.array(*numbers).cast("array<double>"), *indicators))
-
-
-def fit_encoding(
-    training: DataFrame,
-    categories: Sequence[str],
-    numbers: Sequence[str],
-    max_levels: int = DEFAULT_MAX_LEVELS,
-) -> FeatureEncoding:
-    """Index each category's levels by falling number of training rows, ties by code point, in one pass.
-
-    Fails if the categories have more than ``max_levels`` levels together.
-    """
-    values = F.array(*[column(name).cast("string") for name in categories])
-    stacked = training.select(F.posexplode(values).alias("category", "level")).dropna()
-    found = stacked.groupBy("category", "level").count().take(max_levels + 1)
-    if len(found) > max_levels:
-        raise ValueError(f"the categories {list(categories)} have more than {max_levels} levels")
-    levels = {name: [] for name in categories}
-    for category, level, _ in sorted(found, key=lambda row: (-row["count"], row["level"])):
-        levels[categories[category]].append(level)
-    return FeatureEncoding(list(numbers), levels)
-
-
-def one_hot(index: Column, levels: int) -> Column:
-    """Indicators for all but the last of ``levels`` indexes; null for a null index."""
-    zero = F.lit(0.0)
-    slots = F.concat(
-        F.array_repeat(zero, index), F.array(F.lit(1.0)), F.array_repeat(zero, levels - 1 - index)
-    )
-    return F.slice(slots, 1, max(levels - 1, 0))
-
-
-def _index_among(value: Column, levels: Sequence[str]) -> Column:
-    listed = F.from_json(F.lit(json.dumps(list(levels))), "array<string>")
-    place = F.array_position(listed, value.cast("string"))
-    return F.when(place > 0, place - 1)
+        indexed, categories = self._indexed(rows)
+        indicators = [Indicators(F.coalesce(name, F.lit(size)), size) for name, size in categories.items()]
+        features = sparse_vector(columns(self.numbers), indicators)
+        level_indexes = F.array(*[index for index, _ in indicators]).cast("array<bigint>")
+        return indexed.withColumns({"level_indexes": level_indexes, "features": features}).drop(*categories)
+
+    def _indexed(self, rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        """The rows with a column of indexes per category, and the number of levels behind each of these."""
+        counts = self.dictionary.level_counts
+        outputs = {category: f"_index_{number}" for number, category in enumerate(counts)}
+        return self.dictionary.with_indexes(rows, outputs), {outputs[name]: counts[name] for name in counts}
+
+
+def fit_encoding(training: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> FeatureEncoding:
+    """Index each category's levels by falling number of training rows, ties by code point, in one pass."""
+    return FeatureEncoding(list(numbers), fit_dictionary(training, categories))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyframe.datasets.retail import TRAINING_CUTOFF, dated
 from tallyframe.functions.dates import WEEKDAYS, weekday_name, weekday_number
 from tallyframe.literals import literal_table
-from tallyframe.ml.encoding import one_hot
+from tallyframe.ml.vectors import Indicators, dense_vector
 from tallyframe.operators.reshape import TEST, TRAIN, fill_missing, split_name
 
 logger = logging.getLogger(__name__)
@@ -54,9 +54,9 @@ class WeekdayEncoding:
             weekday_name(time).alias("day_of_week"),
             F.get(F.lit(indexes).cast("array<int>"), weekday_number(time)).alias("day_of_week_index"),
         )
-        numbers = F.array("unit_price", F.col("quantity").cast("double"))
-        indicators = one_hot(F.col("day_of_week_index"), len(self.weekdays))
-        return indexed.withColumn("features", F.concat(numbers, indicators))
+        weekday = Indicators(F.col("day_of_week_index"), max(len(self.weekdays) - 1, 0))
+        features = dense_vector([F.col("unit_price"), F.col("quantity")], [weekday])
+        return indexed.withColumn("features", features)
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,24 @@
 """Features and clusters of retail lines, and features and an additive model of exam scores."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.datasets.retail import TRAINING_CUTOFF
 from tallyframe.datasets.scores import DEFAULT_TARGET, factors_of, points, score_cells
 from tallyframe.datasets.tables import read_table
-from tallyframe.jobs.models import explain_cells
+from tallyframe.jobs.models import (
+    PRICE_AND_COUNTRY_STAGES,
+    SPARSE_CATEGORIES,
+    SPARSE_NUMBERS,
+    explain_cells,
+    in_periods,
+    training_lines,
+)
 from tallyframe.literals import literal_table
 from tallyframe.ml.additive import fit_additive_model
+from tallyframe.ml.chain import FeatureChain, fit_chain
 from tallyframe.ml.clusters import cluster_costs
 from tallyframe.ml.encoding import fit_encoding
 from tallyframe.ml.features import prepare_features
@@ -47,6 +57,90 @@ RETAIL_FEATURES_SQL = """
 """
 
 
+def retail_sparse_features(
+    spark: SparkSession,
+    data_dir: str,
+    categories: Sequence[str] = SPARSE_CATEGORIES,
+    numbers: Sequence[str] = SPARSE_NUMBERS,
+) -> DataFrame:
+    """Every dated line with a sparse vector that has a slot per product, customer and invoice of training."""
+    lines = read_table(spark, data_dir, "retail_lines")
+    encoding = fit_encoding(training_lines(lines), categories, numbers)
+    needed = in_periods(lines).select(*dict.fromkeys([*categories, *numbers]), "split_name")
+    return encoding.transform_sparse(needed).select(
+        *categories,
+        "split_name",
+        "level_indexes",
+        F.col("features.size").alias("vector_size"),
+        F.col("features.indexes").alias("slot_indexes"),
+        F.col("features.values").alias("slot_values"),
+    )
+
+
+_LINES_IN_PERIODS = """(
+    SELECT *, if(invoice_date < '2011-07-01', 'train', 'test') AS split_name
+    FROM retail_lines WHERE invoice_date IS NOT NULL
+)"""
+
+
+def _training_levels(category: str) -> str:
+    return f"""(
+        SELECT {category}, row_number() OVER (ORDER BY count(*) DESC, {category}::VARCHAR) - 1 AS place
+        FROM lines WHERE split_name = 'train' AND {category} IS NOT NULL GROUP BY {category}
+    )"""
+
+
+RETAIL_SPARSE_FEATURES_SQL = f"""
+    WITH lines AS {_LINES_IN_PERIODS}, products AS {_training_levels("stock_code")},
+    customers AS {_training_levels("customer_id")}, invoices AS {_training_levels("invoice_no")}, sizes AS (
+        SELECT [(SELECT count(*) FROM products), (SELECT count(*) FROM customers),
+                (SELECT count(*) FROM invoices)] AS k
+    ), indexed AS (
+        SELECT lines.*, k, [products.place, customers.place, invoices.place] AS places,
+               [0, 1, 2 + places[1], 2 + k[1] + places[2], 2 + k[1] + k[2] + places[3]] AS slots,
+               [if(isnan(unit_price), 0, unit_price), quantity, 1, 1, 1] AS entries,
+               [part FOR part IN range(1, 6) IF entries[part] <> 0 AND slots[part] IS NOT NULL] AS used
+        FROM lines LEFT JOIN products USING (stock_code) LEFT JOIN customers USING (customer_id)
+        LEFT JOIN invoices USING (invoice_no), sizes
+    )
+    SELECT stock_code, customer_id, invoice_no, split_name,
+           [coalesce(places[part], k[part]) FOR part IN range(1, 4)] AS level_indexes,
+           2 + k[1] + k[2] + k[3] AS vector_size, list_select(slots, used) AS slot_indexes,
+           list_select(entries, used) AS slot_values
+    FROM indexed
+"""
+
+
+def retail_saved_feature_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dated line with the features of a chain that was fitted on training, saved and loaded again."""
+    lines, path = read_table(spark, data_dir, "retail_lines"), scratch_path(spark, "chain")
+    fit_chain(PRICE_AND_COUNTRY_STAGES, training_lines(lines)).save(spark, path)
+    line = ["invoice_no", "stock_code", "country", "split_name"]
+    needed = in_periods(lines).select(*line, "unit_price", "quantity")
+    made = ["filled_price", "scaled_cost", F.col("country_index").cast("int"), "features"]
+    return FeatureChain.load(spark, path).transform(needed).select(*line, *made)
+
+
+RETAIL_SAVED_FEATURE_CHAIN_SQL = f"""
+    WITH lines AS {_LINES_IN_PERIODS}, countries AS {_training_levels("country")}, prices AS (
+        SELECT stock_code, avg(unit_price) AS mean_price FROM lines
+        WHERE split_name = 'train' AND isfinite(unit_price) GROUP BY stock_code
+    ), filled AS (
+        SELECT lines.*, if(isfinite(unit_price), unit_price, coalesce(mean_price, 0)) AS filled_price,
+               filled_price * coalesce(quantity, 0) AS cost
+        FROM lines LEFT JOIN prices USING (stock_code)
+    ), fitted AS (
+        SELECT avg(cost) AS mean, stddev_samp(cost) AS deviation, count(DISTINCT country) AS k
+        FROM filled WHERE split_name = 'train'
+    )
+    SELECT invoice_no, stock_code, country, split_name, filled_price,
+           if(deviation > 0, (cost - mean) / deviation, 0) AS scaled_cost,
+           coalesce(place, k)::INT AS country_index,
+           [filled_price, scaled_cost] || [(slot = country_index)::DOUBLE FOR slot IN range(k)] AS features
+    FROM filled LEFT JOIN countries USING (country), fitted
+"""
+
+
 def score_features(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Every sitting with one score as its label, and a feature vector of the other scores and the factors.
 

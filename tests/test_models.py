@@ -52,10 +52,8 @@ def test_an_encoding_of_several_categories_equals_that_of_mllib(spark, sample_di
 
 
 def test_a_saved_encoding_applies_to_new_rows(spark, table, tmp_path):
-    schema, path = "`a.b` string, only string, x double", str(tmp_path / "encoding.json")
+    schema, path = "`a.b` string, only string, x double", str(tmp_path / "encoding")
     training = table(schema, [(level, "one", 1.0) for level in ("é", "é", "z", "", None)])
-    with pytest.raises(ValueError, match="more than 3 levels"):
-        fit_encoding(training, ["a.b", "only"], ["x"], max_levels=3)
     fit_encoding(training, ["a.b", "only"], ["x"]).save(spark, path)
     new_rows = table(
         schema, [("", "one", math.nan), ("z", "one", 2.0), ("new", "one", 3.0), ("é", None, None)]
