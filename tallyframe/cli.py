@@ -11,7 +11,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyframe.datasets.retail import LINE_SCHEMA, read_line_files
+from tallyframe.datasets.retail import (
+    LINE_SCHEMA,
+    exchange_offers,
+    is_in_time,
+    read_line_files,
+    sales_windows,
+)
 from tallyframe.datasets.tables import register_tables
 from tallyframe.jobs import flights, ingest, models, retail, scores
 from tallyframe.plans import named_queries
@@ -48,6 +54,26 @@ def _total_spend(spark: SparkSession, source: str, output: str, *, window: str =
     retail.total_spend(spark, source, window=window).write.parquet(output)
 
 
+def _sliding_sales(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    window_hours: float = 24,
+    step_hours: float = 6,
+    wait_days: int = 7,
+) -> None:
+    """Total each country's sales over overlapping time windows from the shop's CSV files, as Parquet."""
+    lines = read_line_files(spark, source).where(is_in_time(wait_days))
+    sales_windows(window_hours, step_hours, wait_days).of_table(lines).write.parquet(output)
+
+
+def _exchange_offers(spark: SparkSession, source: str, output: str) -> None:
+    """Pair each return in the shop's CSV files with the other products of about its price, as Parquet."""
+    require_absent(spark, output)
+    exchange_offers(read_line_files(spark, source)).write.parquet(output)
+
+
 def _archive(
     spark: SparkSession, source: str, output: str, *, rows_per_file: int = retail.DEFAULT_ROWS_PER_FILE
 ) -> None:
@@ -118,9 +144,14 @@ COMMANDS: dict[str, Callable] = {
     "score-report": scores.write_score_report,
     "factor-model": models.export_factor_model,
     "features": models.export_features,
+    "sparse-features": models.export_sparse_features,
+    "learn-feature-chain": models.learn_feature_chain,
+    "apply-feature-chain": models.apply_feature_chain,
     "learn-clusters": models.learn_line_clusters,
     "assign-clusters": models.assign_line_clusters,
     "total-spend": _total_spend,
+    "sliding-sales": _sliding_sales,
+    "exchange-offers": _exchange_offers,
     "archive": _archive,
     "monthly-folders": _monthly_folders,
     "unique-lines": _unique_lines,
@@ -137,6 +168,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-live-spend": retail_streams.start_live_spend,
     "stream-spend-upsert": retail_streams.start_spend_upsert,
     "stream-closed-days": retail_streams.start_closed_days,
+    "stream-sliding-sales": retail_streams.start_sliding_sales,
     "stream-score-cube": score_streams.start_live_cube,
 }
 
@@ -147,12 +179,18 @@ OPTIONS = {
     "text": {"help": "a query in Spark SQL that reads the tables by their names"},
     "target": {"help": "the score column to analyse"},
     "window": {"help": "the length of a time window, such as '6 hours'"},
+    "window_hours": {"type": float, "help": "the length of a time window"},
+    "step_hours": {"type": float, "help": "the time between the starts of two windows"},
+    "categories": {"nargs": "*", "metavar": "COLUMN", "help": "the columns whose levels get a slot each"},
+    "numbers": {"nargs": "*", "metavar": "COLUMN", "help": "the numeric columns of a vector"},
+    "file_format": {"choices": ["csv", "parquet"], "help": "the format of the arriving files"},
+    "line_breaks": {"action": "store_true", "help": "quoted fields may hold line breaks"},
     "count": {"type": int, "help": "the number of places in the ranking"},
     "files": {"type": int, "help": "the greatest number of files to write"},
     "rows_per_file": {"type": int, "help": "the greatest number of rows in a file"},
     "clusters": {"type": int, "help": "the greatest number of clusters to learn"},
     "seed": {"type": int, "help": "the seed for random choices"},
-    "model": {"help": "the folder that learn-clusters wrote"},
+    "model": {"help": "the folder that learn-clusters or learn-feature-chain wrote"},
     "wait_days": {"type": int, "help": "how many days a line may be late"},
     "cutoff": {"type": datetime.datetime.fromisoformat, "help": "the end of the training period"},
     "first_missed": {"type": datetime.date.fromisoformat, "help": "the first missed file date, YYYY-MM-DD"},

@@ -1,17 +1,27 @@
 """Queries whose rule is Python code that the caller can swap."""
 
+import operator
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.datasets import rules
-from tallyframe.datasets.retail import dated, invoice_day
+from tallyframe.datasets.retail import dated, invoice_day, line_cost, line_order
+from tallyframe.datasets.scores import factors_of, points
 from tallyframe.datasets.tables import read_table
 from tallyframe.functions.dates import month_label, month_start
-from tallyframe.operators import custom
+from tallyframe.operators import custom, folds, scans
 
-VISITS = custom.GroupRule(rules.lines_to_visits, rules.merge_visits, rules.VISIT_SCHEMA)
+VISITS = custom.GroupRule(rules.lines_to_visits, rules.merge_visits, rules.VISIT_SCHEMA, open_rows=1)
+
+STORE_CREDIT = scans.ScanRule(
+    rules.Account,
+    rules.settle_lines,
+    rules.CREDIT_SCHEMA,
+    scans.Shortcut(rules.spending_of, rules.chain_spending, rules.after_spending),
+)
 
 
 def people_initials_custom(
@@ -94,3 +104,76 @@ CUSTOMER_VISITS_CUSTOM_SQL = """
            count(*) AS line_count, sum(cost) AS total_cost
     FROM numbered GROUP BY customer_id, visit
 """
+
+
+def customer_credit_custom(
+    spark: SparkSession, data_dir: str, rule: scans.ScanRule = STORE_CREDIT
+) -> DataFrame:
+    """Every customer's store credit after each line, and what the line leaves to pay."""
+    lines = read_table(spark, data_dir, "retail_lines").withColumn("line_cost", line_cost())
+    known = dated(lines).where(F.isnotnull("customer_id") & F.isnotnull("line_cost"))
+    settled = scans.scan_groups(known, {"customer_id": F.col("customer_id")}, line_order(), rule)
+    position, *results = settled.columns[len(known.columns) :]
+    line = ["invoice_date", "invoice_no", "stock_code", "line_cost"]
+    return settled.select("customer_id", position, *line, *results)
+
+
+# The credit is how far the net cost so far lies below its earlier peak.
+CUSTOMER_CREDIT_CUSTOM_SQL = """
+    WITH lines AS (
+        SELECT customer_id, invoice_date, invoice_no, stock_code, unit_price * quantity AS line_cost,
+               row_number() OVER (
+                   PARTITION BY customer_id ORDER BY invoice_date, invoice_no, stock_code, line_cost
+               ) AS line_position
+        FROM retail_lines
+        WHERE isfinite(unit_price) AND COLUMNS(['quantity', 'customer_id', 'invoice_date']) IS NOT NULL
+    ), summed AS (
+        SELECT *, sum(line_cost::DECIMAL(38, 14)) OVER in_order AS net
+        FROM lines WINDOW in_order AS (PARTITION BY customer_id ORDER BY line_position)
+    ), peaks AS (
+        SELECT *, greatest(0, max(net) OVER (
+                   PARTITION BY customer_id ORDER BY line_position
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+               )) AS peak
+        FROM summed
+    )
+    SELECT customer_id, line_position, invoice_date, invoice_no, stock_code, line_cost,
+           greatest(peak - net, 0)::DOUBLE AS credit_left, greatest(net - peak, 0)::DOUBLE AS amount_due
+    FROM peaks
+"""
+
+
+def score_correlations_custom(
+    spark: SparkSession, data_dir: str, max_merged: int = folds.DEFAULT_MAX_MERGED
+) -> DataFrame:
+    """Covariance and correlation of every pair of exam scores, over the sittings that have both."""
+    sittings = read_table(spark, data_dir, "student_scores")
+    subjects = sittings.drop(*factors_of(sittings)).columns
+    pair_sums = folds.Accumulator(
+        empty=partial(rules.no_pair_sums, len(subjects)),
+        add=rules.add_pair_sums,
+        merge=operator.add,
+        finish=partial(rules.correlations, subjects),
+        schema=rules.CORRELATION_SCHEMA,
+    )
+    scores = sittings.select(*[points(name).alias(name) for name in subjects])
+    return folds.fold_table(scores, pair_sums, max_merged)
+
+
+SCORE_CORRELATIONS_CUSTOM_SQL = """
+    WITH subjects(place, name) AS (
+        VALUES (1, 'math_score'), (2, 'reading_score'), (3, 'writing_score')
+    ), sittings AS (
+        SELECT [CASE WHEN regexp_full_match(score, ' *[0-9]{1,3} *') THEN trim(score)::DOUBLE END
+                FOR score IN [math_score, reading_score, writing_score]] AS points
+        FROM student_scores
+    ), pairs AS (
+        SELECT one.name AS score_a, other.name AS score_b, points[one.place] AS a, points[other.place] AS b
+        FROM subjects AS one JOIN subjects AS other ON one.place <= other.place
+        LEFT JOIN sittings ON points[one.place] + points[other.place] IS NOT NULL
+    )
+    SELECT score_a, score_b, count(a) AS n, avg(a) AS mean_a, avg(b) AS mean_b,
+           covar_samp(a, b) AS covariance,
+           CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN corr(a, b) END AS correlation
+    FROM pairs GROUP BY score_a, score_b
+"""

@@ -1,15 +1,25 @@
 """Spend, baskets and data quality in ``retail_lines``."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.datasets.retail import TRAINING_CUTOFF, daily_spend, line_cost
+from tallyframe.datasets.retail import (
+    TRAINING_CUTOFF,
+    daily_spend,
+    dated,
+    exchange_offers,
+    line_cost,
+    line_order,
+)
 from tallyframe.datasets.tables import read_table
 from tallyframe.functions.dates import month_label, month_start, weekday_name
 from tallyframe.jobs.retail import load_unique_lines, publish_best_sellers
 from tallyframe.literals import literal_table
 from tallyframe.operators import reshape
 from tallyframe.operators.factors import approximate_median_cube
+from tallyframe.operators.frames import Framed, Range, Rows, with_frames
 from tallyframe.operators.joins import with_group_aggregates
 from tallyframe.operators.profile import estimate_level_counts, profile_columns
 from tallyframe.operators.ranking import lower_median, number_within
@@ -337,3 +347,57 @@ DAILY_BEST_SELLERS_SQL = f"""
     )
     QUALIFY place <= 10
 """
+
+
+def customer_line_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beside every dated line, its customer's running cost, recent cost, nearby maximum and last 24 hours."""
+    costed = dated(_lines(spark, data_dir)).withColumn("line_cost", line_cost())
+    line = ["invoice_date", "invoice_no", "stock_code", "line_cost"]
+    last_day = Range("invoice_date", datetime.timedelta(hours=-24), datetime.timedelta())
+    frames = {
+        "running_cost": Framed("sum", "line_cost", Rows(None, 0)),
+        "recent_cost": Framed("sum", "line_cost", Rows(-99, 0)),
+        "nearby_max": Framed("max", "line_cost", Rows(-10, 10)),
+        "trailing_day_cost": Framed("sum", "line_cost", last_day),
+    }
+    lines = costed.select("customer_id", *line)
+    framed = with_frames(lines, ["customer_id"], line_order(), frames, "line_position")
+    return framed.select("customer_id", "line_position", *line, *frames)
+
+
+CUSTOMER_LINE_FRAMES_SQL = f"""
+    WITH lines AS (
+        SELECT customer_id, row_number() OVER (
+                   PARTITION BY customer_id ORDER BY invoice_date, invoice_no, stock_code, cost
+               ) AS line_position, invoice_date, invoice_no, stock_code, cost AS line_cost
+        FROM {COSTED_LINES} WHERE invoice_date IS NOT NULL
+    )
+    SELECT *, sum(line_cost) OVER (in_order ROWS UNBOUNDED PRECEDING) AS running_cost,
+           sum(line_cost) OVER (in_order ROWS 99 PRECEDING) AS recent_cost,
+           max(line_cost) OVER (in_order ROWS BETWEEN 10 PRECEDING AND 10 FOLLOWING) AS nearby_max,
+           sum(line_cost) OVER (in_time RANGE INTERVAL 24 HOURS PRECEDING) AS trailing_day_cost
+    FROM lines
+    WINDOW in_order AS (PARTITION BY customer_id ORDER BY line_position),
+           in_time AS (PARTITION BY customer_id ORDER BY invoice_date)
+"""
+
+
+def return_exchange_offers(
+    spark: SparkSession, data_dir: str, lowest: float = 0.98, highest: float = 1.02
+) -> DataFrame:
+    """Every returned line paired with each other product whose usual price is within 2% of the line's."""
+    needed = ["invoice_no", "customer_id", "stock_code", "unit_price", "quantity"]
+    return exchange_offers(_lines(spark, data_dir).select(*needed), lowest, highest).drop("quantity")
+
+
+RETURN_EXCHANGE_OFFERS_SQL = """
+    WITH priced AS (
+        FROM retail_lines WHERE stock_code IS NOT NULL AND isfinite(unit_price) AND unit_price > 0
+    ), products AS (
+        SELECT stock_code AS offer_code, unit_price AS offer_price FROM priced GROUP BY stock_code, unit_price
+        QUALIFY row_number() OVER (PARTITION BY stock_code ORDER BY count(*) DESC, unit_price) = 1
+    )
+    SELECT invoice_no, customer_id, stock_code, unit_price, offer_code, offer_price
+    FROM priced JOIN products ON offer_price BETWEEN 0.98::DOUBLE * unit_price AND 1.02::DOUBLE * unit_price
+    WHERE quantity < 0 AND offer_code <> stock_code
+"""

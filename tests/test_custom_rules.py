@@ -2,6 +2,7 @@
 
 import datetime
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark import TaskContext
@@ -87,3 +88,22 @@ def test_visits_go_on_across_stretches_and_end_after_more_than_half_an_hour(spar
             lines, {"buyer": F.col("customer_id")}, VISITS, [F.col("invoice_date")]
         )
         assert_rows(visits, [(7, times[0], times[-1], 21, 60.0), (7, after_pause, after_pause, 1, None)])
+
+
+@pytest.mark.parametrize("open_rows", [0, 1, 3])
+def test_only_the_open_ends_of_a_hot_groups_result_are_merged(spark, large_table_plans, open_rows):
+    def count_runs(rows):
+        counts = pa.table(rows).group_by("run", use_threads=False).aggregate([("size", "sum")]).sort_by("run")
+        return {"run": counts["run"].to_pylist(), "size": counts["size_sum"].to_pylist()}
+
+    def merge(ends):
+        assert len(ends) <= 2 * open_rows * 8
+        return count_runs(ends)
+
+    run = F.col("id") if open_rows == 0 else F.greatest(F.floor(F.col("id") / 3), F.lit(700))
+    rows = spark.range(9000, numPartitions=8).select("id", run.alias("run"), F.lit(1).alias("size"))
+    key = F.when(F.col("id") % 10 == 0, F.col("id") % 70)
+    rule = custom.GroupRule(count_runs, merge, "run bigint, size bigint", open_rows=open_rows)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        found = custom.apply_to_groups(rows, {"group": key}, rule, [F.col("id")])
+        assert_rows(found, rows.groupBy(key, "run").count())

@@ -8,7 +8,7 @@ from itertools import islice
 
 import pytest
 
-from tallyframe.plans import flights, layout, people, retail, samples, scores
+from tallyframe.plans import custom_rules, flights, layout, models, people, retail, samples, scores
 from tests.helpers import assert_rows, lose_executor
 
 
@@ -20,6 +20,12 @@ from tests.helpers import assert_rows, lose_executor
         retail.lines_with_customer_totals,
         retail.customer_invoice_sequence,
         retail.customer_median_line_cost,
+        retail.customer_line_frames,
+        retail.return_exchange_offers,
+        custom_rules.customer_credit_custom,
+        custom_rules.customer_visits_custom,
+        models.retail_sparse_features,
+        people.people_programs_on_condition,
         flights.routes_sorted,
         flights.route_hops_from_hub,
         layout.retail_even_shards,

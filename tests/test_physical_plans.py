@@ -4,7 +4,9 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyframe.datasets.retail import unique_lines
 from tallyframe.datasets.tables import read_table, table_path
 from tallyframe.operators import ranking, skew
 from tallyframe.operators.sizing import estimated_bytes, measure
@@ -105,3 +107,15 @@ def test_baskets_count_only_a_sample_of_the_invoices_beforehand(spark, sample_di
     assert plan_of(retail.invoice_baskets(spark, sample_dir)).count("Exchange") == 1
     [plan] = plans
     assert plan.count("Sample 0.0, 0.01") == plan.count("FileScan")
+
+
+def test_a_join_on_a_condition_runs_once(spark, odd_dir, large_table_plans):
+    plan = plan_of(people.people_programs_on_condition(spark, odd_dir))
+    assert plan.count("SortMergeJoin") == 1 and "Union" in plan
+
+
+def test_only_the_lines_of_a_hot_invoice_are_shuffled_twice(spark, odd_dir, large_table_plans):
+    lines = read_table(spark, odd_dir, "retail_lines")
+    spread = lines.withColumn("invoice_no", F.xxhash64("*"))
+    assert plan_of(unique_lines(spread)).count("Exchange hashpartitioning") == 1
+    assert plan_of(unique_lines(lines)).count("Exchange hashpartitioning") == 3
