@@ -8,11 +8,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyframe.llm.arrays import bounds_of, dense_codes, from_binary, ranges
+from tallyframe.llm.arrays import bounds_of, from_binary, ranges, to_binary
 from tallyframe.llm.words import hash_bytes
 from tallyframe.llm.workers import once_per_stage
 
@@ -21,6 +22,7 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_PIECES = 2_000_000
 _REMEMBERED_IDS = 10_000_000
+_REMEMBERED_BYTES = 30_000_000
 _PIECES_PER_CALL = 500
 _CUT_BEFORE, _CUT_BETWEEN = 1, 2
 # Every white-space character starts with one of these bytes in UTF-8.
@@ -46,8 +48,8 @@ class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, but encodes a word only once.
 
     A byte-level tokenizer always starts a new token at a blank before a visible character, and at punctuation
-    after a letter. Texts are cut there, and the ids of the pieces are remembered under 64-bit hashes, in a
-    memory of bounded size. For any other kind of tokenizer, a text is one piece.
+    after a letter. Texts are cut there, and the pieces are remembered with their ids, in a memory of bounded
+    size. A hash finds a piece there and its bytes confirm it. For any other tokenizer, a text is one piece.
     """
 
     def __init__(self, vocabulary: str):
@@ -73,7 +75,8 @@ class TextEncoder:
         is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        numbers = self._numbers_of(padded, cuts)
+        pieces = to_binary(data, cuts).dictionary_encode()
+        numbers = self._numbers_of(pieces.dictionary)[pieces.indices.to_numpy()]
         starts = self._bounds[numbers]
         lengths = self._bounds[numbers + 1] - starts
         bounds = bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
@@ -81,35 +84,43 @@ class TextEncoder:
         return ids, bounds + np.arange(len(bounds))
 
     def _forget(self) -> None:
-        # The sorted hashes of the known pieces, each with the number of its row in ``_ids`` and ``_bounds``.
-        self._hashes = np.empty(0, np.uint64)
+        # The sorted hashes of the known pieces, each with the number of its row in both ragged arrays.
+        self._hashes = np.empty(0, np.uint32)
         self._numbers = np.empty(0, np.int32)
-        self._ids = np.empty(0, ID_TYPE)
-        self._bounds = np.zeros(1, np.int64)
+        self._ids, self._bounds = np.empty(0, ID_TYPE), np.zeros(1, np.int32)
+        self._bytes, self._byte_bounds = np.empty(0, np.uint8), np.zeros(1, np.int32)
 
-    def _numbers_of(self, data: bytes, cuts: np.ndarray) -> np.ndarray:
-        """The row that holds the ids of each piece, after encoding the pieces that are new."""
-        if len(self._hashes) > _REMEMBERED_PIECES or len(self._ids) > _REMEMBERED_IDS:
+    def _numbers_of(self, pieces: pa.Array) -> np.ndarray:
+        """The row that holds the ids of each of some distinct pieces, after encoding those that are new."""
+        sizes = len(self._hashes), len(self._ids), len(self._bytes)
+        if np.greater(sizes, (_REMEMBERED_PIECES, _REMEMBERED_IDS, _REMEMBERED_BYTES)).any():
             self._forget()
-        codes, hashes = dense_codes(hash_bytes(data, cuts[:-1], cuts[1:]))
+        data, bounds = from_binary(pieces, np.uint8)
+        hashes = hash_bytes(data.tobytes() + bytes(8), bounds[:-1], bounds[1:]).astype(np.uint32)
         order = np.argsort(hashes)
         places = np.searchsorted(self._hashes, hashes[order])
         is_known = places < len(self._hashes)
-        is_known[is_known] = self._hashes[places[is_known]] == hashes[order[is_known]]
-        new = order[~is_known]
-        numbers, examples = np.empty((2, len(hashes)), np.intp)
+        is_known[is_known] = self._are_spelled(self._numbers[places[is_known]], pieces.take(order[is_known]))
+        new, numbers = order[~is_known], np.empty(len(pieces), np.intp)
         numbers[order[is_known]] = self._numbers[places[is_known]]
         numbers[new] = np.arange(len(new)) + len(self._hashes)
-        examples[codes] = np.arange(len(codes))
-        spans = zip(cuts[examples[new]].tolist(), cuts[examples[new] + 1].tolist(), strict=True)
-        self._learn([data[start:stop].decode(errors="replace") for start, stop in spans])
+        self._learn(pieces.take(new))
         self._hashes = np.insert(self._hashes, places[~is_known], hashes[new])
         self._numbers = np.insert(self._numbers, places[~is_known], numbers[new])
-        return numbers[codes]
-
-    def _learn(self, pieces: list[str]) -> None:
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[first : first + _PIECES_PER_CALL]
+        return numbers
+
+    def _are_spelled(self, numbers: np.ndarray, pieces: pa.Array) -> np.ndarray:
+        buffers = [None, pa.py_buffer(self._byte_bounds), pa.py_buffer(self._bytes)]
+        known = pa.Array.from_buffers(pa.binary(), len(self._byte_bounds) - 1, buffers)
+        return pc.equal(known.take(numbers), pieces).to_numpy(zero_copy_only=False)
+
+    def _learn(self, pieces: pa.Array) -> None:
+        data, bounds = from_binary(pieces, np.uint8)
+        _extend(self._byte_bounds, len(self._bytes) + bounds[1:])
+        _extend(self._bytes, data)
+        texts = [piece.decode(errors="replace") for piece in pieces.to_pylist()]
+        for first in range(0, len(texts), _PIECES_PER_CALL):
+            some = texts[first : first + _PIECES_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
             _extend(self._bounds, len(self._ids) + np.cumsum(lengths))
