@@ -1,29 +1,39 @@
-"""A Bloom filter of fixed size, so that a join which concerns few rows of a corpus shuffles only those."""
+"""A Bloom filter, so that a join which concerns few rows of a corpus shuffles only those."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.storage import unique_name
 
-_WORDS = 2**20
+# The filter is broadcast, so it has at most this many words of 64 bits.
+MAX_WORDS = 2**22
+
+# With more keys than this in each word, most rows would pass.
+_MAX_KEYS_PER_WORD = 24
 
 
 def split_by_hash(rows: DataFrame, key_hash: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose 64-bit ``key_hash`` may be in the one column of ``wanted``, and those where it is not.
 
-    The filter has at most ``_WORDS`` rows and is broadcast. The fuller it is, the more rows come first. Both
-    parts read ``wanted``, so it should be stored.
+    The filter has a word for each wanted key, up to ``MAX_WORDS``. For far more keys than that there is no
+    filter, and all rows come first. ``wanted`` is counted and read by both parts, so it should be stored.
     """
-    word, set_bits = unique_name("word"), unique_name("set_bits")
-    by_word = wanted.toDF("hash").groupBy(F.pmod("hash", F.lit(_WORDS)).alias(word))
+    keys = wanted.count()
+    if keys > _MAX_KEYS_PER_WORD * MAX_WORDS:
+        return rows, rows.where(F.lit(False))
+    word, set_bits, size = unique_name("word"), unique_name("set_bits"), F.lit(min(keys + 1, MAX_WORDS))
+    by_word = wanted.toDF("hash").groupBy(F.pmod("hash", size).alias(word))
     words = F.broadcast(by_word.agg(F.bit_or(_bits(F.col("hash"))).alias(set_bits)))
     all_set = _bits(key_hash).bitwiseAND(F.col(set_bits)) == _bits(key_hash)
-    passes = (F.pmod(key_hash, F.lit(_WORDS)) == F.col(word)) & all_set
+    passes = (F.pmod(key_hash, size) == F.col(word)) & all_set
     return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
 
 
 def _bits(key_hash: Column) -> Column:
-    """Two bits of a word, chosen by the top of the hash. A shift uses only the low six bits of its count."""
-    places = (F.shiftrightunsigned(key_hash, shift).cast("int") for shift in (58, 52))
-    first, second = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
-    return first.bitwiseOR(second)
+    """Four bits of a word, chosen by the middle of the hash. A shift uses only six bits of its count."""
+    places = (F.shiftrightunsigned(key_hash, shift).cast("int") for shift in (33, 39, 45, 51))
+    one = F.lit(1).cast("bigint")
+    bits = (F.call_function("shiftleft", one, place) for place in places)
+    return reduce(lambda some, bit: some.bitwiseOR(bit), bits)

@@ -1,108 +1,81 @@
-"""Finding which named word spans of a corpus occur in more than one document.
+"""Bringing the spans of one name together, and gathering what is found of them for each document.
 
-There are about as many spans as words, so they cross shuffles as *packets*: one row per bucket and chunk of
-text, with one binary block per field. A name is settled as far as possible before the shuffle, and buckets
-are folded piece by piece, so a passage that a third of the corpus shares costs a task no extra memory.
+A span is *open* as long as a further span of its name can tell something new about it. Spans are settled as
+far as possible before the shuffle, and buckets are folded piece by piece, so a passage that a third of the
+corpus shares costs a task no extra memory.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyframe.llm.arrays import dense_codes, from_binary, run_bounds, to_binary, to_lists
-from tallyframe.llm.tasks import Batches, chunks, map_batches, map_groups
-from tallyframe.llm.words import combine
-
-_FOLD_SPANS = 2**20
-_FIELD_TYPES = {
-    "names": np.uint64,
-    "doc_ids": np.int64,
-    "variants": np.int32,
-    "starts": np.int32,
-    "lengths": np.int32,
-}
-_PACKET_SCHEMA = "bucket bigint, " + ", ".join(f"{field} binary" for field in _FIELD_TYPES)
-_RANGE_SCHEMA = "doc_id bigint, variant int, starts array<int>, stops array<int>"
-
-
-class Spans(NamedTuple):
-    """Named spans of documents. The variant tells different texts under one id apart."""
+from tallyframe.llm.arrays import dense_codes, run_bounds, to_lists
+from tallyframe.llm.packets import PACKET_SCHEMA, Route, Spans, pack, unpack
+from tallyframe.llm.tasks import Batches, chunks, map_batches
 
-    names: np.ndarray
-    doc_ids: np.ndarray
-    variants: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
+# Both give the spans that are still open, and the spans that are found.
+FirstLook = Callable[[pa.RecordBatch], tuple[Spans, Spans]]
+Settle = Callable[[Spans], tuple[Spans, Spans]]
 
-    def take(self, chosen: np.ndarray) -> "Spans":
-        """The spans at the given indices."""
-        return Spans(*(values[chosen] for values in self))
+_RANGE_SCHEMA = "doc_id bigint, variant int, starts array<int>, stops array<int>"
+# 2^64 over the golden ratio; the high bits of its multiples spread any regular series of ids evenly.
+_GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def repeated_ranges(
-    docs: DataFrame, spans_of: Callable[[pa.RecordBatch], Spans], buckets: int, *, include_first: bool
-) -> DataFrame:
-    """The spans whose name also occurs under a smaller ``doc_id``, or with ``include_first`` under any other.
+def found_ranges(docs: DataFrame, first_look: FirstLook, settle: Settle, buckets: int) -> DataFrame:
+    """``doc_id``, ``variant``, and the ``starts`` and ``stops`` of the union of a document's found spans.
 
-    Returns ``doc_id``, ``variant``, and the ``starts`` and ``stops`` of the union of a document's spans.
+    ``first_look`` gets chunks of ``docs``. ``settle`` gets open spans, in the end all those of one name.
     """
-    named = map_batches(docs, partial(_name_spans, spans_of, buckets, include_first), _PACKET_SCHEMA)
-    repeated = map_groups(named, ["bucket"], partial(_settle_bucket, buckets, include_first), _PACKET_SCHEMA)
-    return map_groups(repeated, ["bucket"], _ranges_per_document, _RANGE_SCHEMA)
+    by_name, by_document = Route.to(buckets, _names), Route.to(buckets, _document_keys)
 
+    def look(batches: Batches) -> Batches:
+        for still_open, found in map(first_look, chunks(batches)):
+            found = merge_adjacent(found)
+            yield by_name.send(still_open)
+            yield pack(found, np.repeat(~_document_keys(found)[:1].astype(np.int64), len(found.names)))
 
-def _name_spans(spans_of: Callable, buckets: int, include_first: bool, batches: Batches) -> Batches:
-    for chunk in chunks(batches):
-        still_open, repeated = _settle(spans_of(chunk), include_first)
-        yield _packets(still_open, still_open.names % np.uint64(buckets))
-        # Buckets beyond those for names only carry settled spans through the first shuffle.
-        yield _packets(repeated, _document_buckets(repeated, buckets) + np.uint64(buckets))
+    def compare(batches: Batches) -> Batches:
+        return map(by_document.send, settle_buckets(settle, batches))
 
-
-def _settle_bucket(buckets: int, include_first: bool, batches: Batches) -> Batches:
-    still_open = None
-    for bucket, spans in _pieces(batches):
-        if bucket < buckets:
-            still_open, spans = _settle(
-                _joined(_distinct(still_open), spans) if still_open else spans, include_first
-            )
-        yield _packets(spans, _document_buckets(spans, buckets))
-
-
-def _ranges_per_document(batches: Batches) -> Batches:
-    merged = None
-    for _, spans in _pieces(batches):
-        spans = _joined(merged, spans) if merged else spans
-        documents, _ = dense_codes(_document_keys(spans))
-        merged = _merge_adjacent(spans.take(np.argsort((documents << 32) | spans.starts)))
-    bounds = run_bounds(merged.doc_ids, merged.variants)
-    yield pa.record_batch(
-        {
-            "doc_id": merged.doc_ids[bounds[:-1]],
-            "variant": merged.variants[bounds[:-1]],
-            "starts": to_lists(merged.starts, bounds),
-            "stops": to_lists(merged.starts + merged.lengths, bounds),
-        }
-    )
+    compared = map_batches(by_name.deliver(map_batches(docs, look, PACKET_SCHEMA)), compare, PACKET_SCHEMA)
+    return map_batches(by_document.deliver(compared), ranges_per_document, _RANGE_SCHEMA)
 
 
-def _settle(spans: Spans, include_first: bool) -> tuple[Spans, Spans]:
-    """The spans of the first document with each name, and the spans now known to be repeated."""
-    codes, names = dense_codes(spans.names)
-    first = np.full(len(names), np.iinfo(np.int64).max)
-    np.minimum.at(first, codes, spans.doc_ids)
-    repeated = later = spans.doc_ids > first[codes]
-    if include_first:
-        repeated = np.bincount(codes[later], minlength=len(names))[codes] > 0
-    return spans.take(np.flatnonzero(~later)), _merge_adjacent(spans.take(np.flatnonzero(repeated)))
+def is_later(codes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """Whether each code, a small whole number, also occurs with a smaller id."""
+    first = np.full(codes.max(initial=0) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(first, codes, doc_ids)
+    return doc_ids > first[codes]
 
 
-def _merge_adjacent(spans: Spans) -> Spans:
-    """Unite spans of a document that follow each other in order and touch. Their names are dropped."""
+def settle_buckets(settle: Settle, packets: Batches) -> Iterator[Spans]:
+    """The spans found in packets that are sorted by bucket. Only one bucket's open spans are held over."""
+    still_open = None
+    for bucket, goes_on, spans in _bucket_runs(packets):
+        if bucket >= 0:
+            still_open, spans = settle(_distinct(still_open).followed_by(spans) if goes_on else spans)
+        yield merge_adjacent(spans)
+
+
+def ranges_per_document(packets: Batches) -> Batches:
+    """The united spans of each document in packets that are sorted by bucket."""
+    united = None
+    for _, goes_on, spans in _bucket_runs(packets):
+        if goes_on:
+            spans = united.followed_by(spans)
+        elif united:
+            yield _as_ranges(united)
+        united = merge_adjacent(spans.take(np.argsort(_places(spans))))
+    if united:
+        yield _as_ranges(united)
+
+
+def merge_adjacent(spans: Spans) -> Spans:
+    """Unite spans of a document that follow each other in order and touch. Names and words are dropped."""
     restarts = np.zeros(len(spans.starts) + 1, bool)
     restarts[run_bounds(spans.doc_ids, spans.variants)] = True
     restarts[1:-1] |= spans.starts[1:] < spans.starts[:-1]
@@ -110,45 +83,51 @@ def _merge_adjacent(spans: Spans) -> Spans:
     reach = np.maximum.accumulate(starts + spans.lengths)
     restarts[1:-1] = starts[1:] > reach[:-1]
     bounds = np.flatnonzero(restarts)
-    lengths = (reach[bounds[1:] - 1] - starts[bounds[:-1]]).astype(np.int32)
-    return spans.take(bounds[:-1])._replace(names=np.zeros(len(lengths), np.uint64), lengths=lengths)
+    heads, lengths = bounds[:-1], (reach[bounds[1:] - 1] - starts[bounds[:-1]]).astype(np.int32)
+    places = (values[heads] for values in (spans.doc_ids, spans.variants, spans.starts))
+    return Spans.without_words(np.zeros(len(heads), np.uint64), *places, lengths)
 
 
-def _distinct(spans: Spans) -> Spans:
-    """Without the copies that repeated rows of the corpus leave."""
-    keys = combine(spans.names ^ _document_keys(spans), spans.starts)
-    return spans.take(np.unique(keys, return_index=True)[1])
+def _bucket_runs(packets: Batches) -> Iterator[tuple[int, bool, Spans]]:
+    """Runs of spans, each with its first bucket and whether that goes on from the run before.
+
+    Many small buckets make one run. A bucket that may go on, and the carried spans, are runs of their own.
+    """
+    last_bucket = None
+    for buckets, spans in unpack(packets):
+        cuts = {0, *np.searchsorted(buckets, [0, buckets[-1]]), len(buckets)}
+        for start, stop in pairwise(sorted(cuts)):
+            yield buckets[start], buckets[start] == last_bucket, spans.take(np.arange(start, stop))
+            last_bucket = buckets[stop - 1]
 
 
-def _joined(*parts: Spans) -> Spans:
-    return Spans(*map(np.concatenate, zip(*parts, strict=True)))
+def _as_ranges(united: Spans) -> pa.RecordBatch:
+    bounds = run_bounds(united.doc_ids, united.variants)
+    return pa.record_batch(
+        {
+            "doc_id": united.doc_ids[bounds[:-1]],
+            "variant": united.variants[bounds[:-1]],
+            "starts": to_lists(united.starts, bounds),
+            "stops": to_lists(united.starts + united.lengths, bounds),
+        }
+    )
 
 
-def _document_keys(spans: Spans) -> np.ndarray:
-    return combine(spans.doc_ids.view(np.uint64), spans.variants.view(np.uint32))
+def _distinct(spans: Spans) -> Spans:
+    """Without the copies that repeated rows of the corpus leave."""
+    whole_spans = (dense_codes(_places(spans))[0] << 32) | spans.lengths
+    return spans.take(np.unique(whole_spans, return_index=True)[1])
 
 
-def _document_buckets(spans: Spans, buckets: int) -> np.ndarray:
-    return _document_keys(spans) % np.uint64(buckets)
+def _places(spans: Spans) -> np.ndarray:
+    """Numbers that put the spans of each document together, in the order of their starts."""
+    documents, _ = dense_codes((dense_codes(spans.doc_ids)[0] << 32) | spans.variants.view(np.uint32))
+    return (documents << 32) | spans.starts
 
 
-def _packets(spans: Spans, buckets: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    bounds = run_bounds(buckets[order])
-    fields = zip(_FIELD_TYPES.items(), spans.take(order), strict=True)
-    blocks = {field: to_binary(values.astype(dtype, copy=False), bounds) for (field, dtype), values in fields}
-    return pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int64), **blocks})
+def _names(spans: Spans) -> np.ndarray:
+    return spans.names
 
 
-def _pieces(packets: Batches) -> Iterator[tuple[int, Spans]]:
-    """The bucket of the packets with about ``_FOLD_SPANS`` of their spans at a time."""
-    waiting, size = [], 0
-    for batch in packets:
-        bucket = batch["bucket"][0].as_py()
-        waiting.append(Spans(*(from_binary(batch[field], dtype)[0] for field, dtype in _FIELD_TYPES.items())))
-        size += len(waiting[-1].names)
-        if size >= _FOLD_SPANS:
-            yield bucket, _joined(*waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield bucket, _joined(*waiting)
+def _document_keys(spans: Spans) -> np.ndarray:
+    return (spans.doc_ids ^ spans.variants).view(np.uint64) * _GOLDEN_STEP >> 16

@@ -1,8 +1,9 @@
 """Removing passages that an earlier document already holds.
 
 Recompression gives every window of words an anchor, and neighbouring windows share theirs. The first pass
-shuffles only anchors and finds those that several documents share. The second verifies just the windows under
-shared anchors, by a 64-bit hash of all their words. Equal windows have equal anchors, so none is missed.
+shuffles only anchors and finds those that several documents share. The second brings the words under each
+shared anchor together and compares them, window by window. Equal windows have equal anchors, so none is
+missed; and since words decide, anchors that are equal by chance remove nothing.
 """
 
 from functools import partial
@@ -10,20 +11,36 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.arrays import bounds_of, from_binary, list_bounds, owners, ranges, run_bounds, to_binary
+from tallyframe.llm.arrays import (
+    bounds_of,
+    dense_codes,
+    from_binary,
+    list_bounds,
+    owners,
+    ranges,
+    run_bounds,
+    to_binary,
+    to_lists,
+)
 from tallyframe.llm.bloom import split_by_hash
-from tallyframe.llm.occurrences import Spans, repeated_ranges
+from tallyframe.llm.occurrences import found_ranges, is_later
+from tallyframe.llm.packets import Spans
 from tallyframe.llm.recompression import window_anchors
-from tallyframe.llm.tasks import store, text_function
-from tallyframe.llm.words import BLANK_SEPARATED, SpanHasher, split_words
+from tallyframe.llm.tasks import map_chunks, store, text_function
+from tallyframe.llm.words import BLANK_SEPARATED, SpanHasher, split_words, window_codes, word_codes
+from tallyframe.operators import skew
 from tallyframe.storage import unique_name
 
 WINDOW_WORDS = 50
 
-_TEXT_BYTES_PER_BUCKET = 2**23
+_TEXT_BYTES_PER_BUCKET = 2**22
+# The words around an anchor that occurs more often than this might not fit into one task.
+_HOT_OCCURRENCES = 20_000
+_MAX_HOT_ANCHORS = 2**20
 
 
 def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -37,12 +54,11 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), F.hash("text").alias("variant"), "text").dropna()
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = text_bytes // _TEXT_BYTES_PER_BUCKET + docs.sparkSession.sparkContext.defaultParallelism
-    shared = repeated_ranges(texts, partial(_anchor_spans, window), buckets, include_first=True)
+    shared = found_ranges(texts, partial(_look_at_anchors, window), _settle_anchors, buckets)
     suspects, _ = _join_ranges(texts, store(shared, "shared_anchors"), "found")
     suspects = suspects.where(F.isnotnull("found")).select("text", "found.*")
-    return store(
-        repeated_ranges(suspects, partial(_window_spans, window), buckets, include_first=False), "repeats"
-    )
+    look = partial(_look_at_windows, window, _hot_anchors(texts, window))
+    return store(found_ranges(suspects, look, partial(_settle_wordings, window), buckets), "repeats")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -51,7 +67,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     Words compare exactly, and windows are judged on the input. A removed word takes the white space after it
     along; the rest of the text stays as it is. Repeats within one document, or between rows that share an id,
     stay. A null text stays null and has no words. A row with a null id neither loses nor removes anything.
-    Every row is returned with its other columns, of which any with the two new names are replaced.
+    Every row is returned with its other columns, of which any with the two new names are replaced. A text of
+    any length is searched whole, by one task. An empty corpus stays empty.
     """
     outcome = unique_name("outcome")
     cut = _with_outcome(docs, window, outcome)
@@ -90,7 +107,8 @@ def _join_ranges(docs: DataFrame, stored_ranges: DataFrame, name: str) -> tuple[
 def _spans(
     docs: pa.RecordBatch, names: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> Spans:
-    return Spans(names, docs["doc_id"].to_numpy()[rows], docs["variant"].to_numpy()[rows], starts, lengths)
+    documents = (docs[key].to_numpy()[rows] for key in ("doc_id", "variant"))
+    return Spans.without_words(names, *documents, starts, lengths)
 
 
 def _anchor_spans(window: int, docs: pa.RecordBatch) -> Spans:
@@ -105,16 +123,64 @@ def _anchor_spans(window: int, docs: pa.RecordBatch) -> Spans:
     )
 
 
-def _window_spans(window: int, docs: pa.RecordBatch) -> Spans:
-    """Each window that starts in one of a document's ranges, named by all its words."""
+def _look_at_anchors(window: int, docs: pa.RecordBatch) -> tuple[Spans, Spans]:
+    return _settle_anchors(_anchor_spans(window, docs))
+
+
+def _settle_anchors(spans: Spans) -> tuple[Spans, Spans]:
+    """The spans of the first document with each anchor, and all spans whose anchor is in several."""
+    codes, names = dense_codes(spans.names)
+    later = is_later(codes, spans.doc_ids)
+    is_shared = np.bincount(codes[later], minlength=len(names))[codes] > 0
+    return spans.take(np.flatnonzero(~later)), spans.take(np.flatnonzero(is_shared))
+
+
+def _hot_anchors(texts: DataFrame, window: int) -> Broadcast:
+    """The most frequent anchors in a sample. They decide only where windows meet, and not which do."""
+
+    def anchors_of(docs: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch({"anchor": _anchor_spans(window, docs).names.view(np.int64)})
+
+    sampled = map_chunks(texts.sample(skew.PROBE_FRACTION, seed=0), anchors_of, "anchor bigint")
+    hot = sampled.groupBy("anchor").count().where(F.col("count") > _HOT_OCCURRENCES * skew.PROBE_FRACTION)
+    hottest = hot.orderBy(F.desc("count")).limit(_MAX_HOT_ANCHORS).toArrow()["anchor"]
+    return texts.sparkSession.sparkContext.broadcast(np.sort(hottest.to_numpy().view(np.uint64)))
+
+
+def _look_at_windows(window: int, hot_anchors: Broadcast, docs: pa.RecordBatch) -> tuple[Spans, Spans]:
+    """Of the windows that start in the documents' ranges: runs of the open ones, and those repeated here.
+
+    A run is named by its anchor and carries its words. Under a hot anchor, each window has its own name.
+    """
     words = split_words(docs["text"], BLANK_SEPARATED, lower=False)
     starts, stops = (docs[name].flatten().to_numpy() for name in ("starts", "stops"))
     rows = np.repeat(owners(list_bounds(docs["starts"])), stops - starts)
     starts = ranges(starts, stops - starts)
-    firsts = words.bounds[rows] + starts
-    return _spans(
-        docs, SpanHasher(words.hashes)(firsts, firsts + window), rows, starts, np.full(len(rows), window)
-    )
+    firsts, spellings = words.bounds[rows] + starts, words.spellings()
+    names, hot = window_anchors(words.hashes, window)[firsts], hot_anchors.value
+    crowded = np.flatnonzero(np.searchsorted(hot, names) < np.searchsorted(hot, names, "right"))
+    names[crowded] = SpanHasher(words.hashes)(firsts[crowded], firsts[crowded] + window)
+    windows = _spans(docs, names, rows, starts, np.full(len(rows), window))
+
+    later = is_later(window_codes(word_codes(spellings), window)[firsts], windows.doc_ids)
+    kept = np.flatnonzero(~later)
+    bounds = run_bounds(names[kept], rows[kept], firsts[kept] - np.arange(len(kept)))
+    heads, lengths = kept[bounds[:-1]], np.diff(bounds) + window - 1
+    wordings = to_lists(spellings.take(ranges(firsts[heads], lengths)), bounds_of(lengths))
+    runs = windows.take(heads)._replace(lengths=lengths, wordings=pc.binary_join(wordings, b" "))
+    return runs, windows.take(np.flatnonzero(later))
+
+
+def _settle_wordings(window: int, runs: Spans) -> tuple[Spans, Spans]:
+    """The runs that hold the first occurrence of any window, and the windows that repeat such a one."""
+    words = pc.split_pattern(runs.wordings, b" ")
+    counts = runs.lengths - window + 1
+    codes = window_codes(word_codes(words.flatten()), window)[ranges(list_bounds(words)[:-1], counts)]
+    run = owners(bounds_of(counts))
+    later = is_later(codes, runs.doc_ids[run])
+    origins = (values[run[later]] for values in (runs.names, runs.doc_ids, runs.variants))
+    repeated = Spans.without_words(*origins, ranges(runs.starts, counts)[later], np.full(later.sum(), window))
+    return runs.take(np.flatnonzero(np.bincount(run[~later]))), repeated
 
 
 def _cut_ranges(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:

@@ -1,4 +1,8 @@
-"""What a word is: as a Spark column, and as arrays of 64-bit hashes for a batch of texts."""
+"""What a word is: as a Spark column, and as arrays for a batch of texts.
+
+Hashes are alike in all tasks but may collide, so they only say where to look. Codes hold within one batch and
+are equal exactly where the words are, so they decide.
+"""
 
 import re
 import string
@@ -12,7 +16,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyframe.llm.arrays import from_binary, ranges
+from tallyframe.llm.arrays import dense_codes, from_binary, ranges, to_binary
 
 # Runs of anything but ASCII white space.
 BLANK_SEPARATED = r"[^\x20\x09-\x0D]+"
@@ -65,6 +69,11 @@ class Words(NamedTuple):
         counts = np.maximum(self.counts - width + 1, 0)
         return ranges(self.bounds[:-1], counts), counts
 
+    def spellings(self) -> pa.Array:
+        """The bytes of each word."""
+        edges = np.append(np.column_stack([self.starts, self.stops]), len(self.data))
+        return to_binary(self.data, edges).take(np.arange(0, len(edges) - 1, 2))
+
 
 def split_words(texts: pa.Array, pattern: str, *, lower: bool) -> Words:
     """Split and hash a batch of texts, lower-casing A-Z first if asked. Null has no words."""
@@ -77,6 +86,29 @@ def split_words(texts: pa.Array, pattern: str, *, lower: bool) -> Words:
     return Words(hash_bytes(padded, starts, stops), np.searchsorted(starts, text_starts), starts, stops, data)
 
 
+def word_codes(spellings: pa.Array) -> np.ndarray:
+    """A small whole number for each word, found by comparing bytes."""
+    return spellings.dictionary_encode().indices.to_numpy().astype(np.intp)
+
+
+def window_codes(codes: np.ndarray, width: int) -> np.ndarray:
+    """A code for the ``width`` codes from each position on (Karp, Miller and Rosenberg, 1972).
+
+    Each step writes the codes of neighbouring spans side by side, as many as fit, and numbers the results.
+    """
+    if len(codes) < width:
+        return codes[:0]
+    covered = 1
+    while covered < width:
+        bits = max(int(codes.max()).bit_length(), 1)
+        further = min((63 // bits - 1) * covered, width - covered)
+        joined = codes[:-further]
+        for offset in [*range(covered, further, covered), further]:
+            joined = (joined << bits) | codes[offset : offset + len(joined)]
+        codes, covered = dense_codes(joined)[0], covered + further
+    return codes
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one (the finaliser of SplitMix64)."""
     mixed = values ^ (values >> 30)

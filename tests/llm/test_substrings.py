@@ -1,6 +1,7 @@
 """Recompression anchors and substring dedup, against a dictionary of all windows."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyframe.llm import occurrences
+from tallyframe.llm import occurrences, packets, substrings
 from tallyframe.llm.recompression import recompress, window_anchors
 from tallyframe.llm.substrings import drop_repeats, remove_repeats
 from tallyframe.llm.words import combine
@@ -78,22 +79,43 @@ def test_an_empty_corpus_stays_empty(corpus):
     assert_rows(remove_repeats(corpus([])), [])
 
 
-def test_a_bucket_folded_in_pieces_gives_the_same_ranges(monkeypatch):
+def test_buckets_folded_in_pieces_give_the_same_ranges(monkeypatch):
     draw, size = np.random.default_rng(0), 600
     doc_ids, starts = np.divmod(draw.permutation(size), 20)
     names = draw.integers(0, 200, size).astype(np.uint64)
-    spans = occurrences.Spans(names, doc_ids, np.zeros(size, np.int32), 2 * starts, np.ones(size, int))
-    spans = spans.take(np.tile(np.arange(size), 2))
-    monkeypatch.setattr(occurrences, "_FOLD_SPANS", 50)
-    packets = [
-        occurrences._packets(spans.take(some), np.zeros(len(some), np.uint64))
-        for some in np.split(np.arange(2 * size), 40)
-    ]
-    settled = (batch for batch in occurrences._settle_bucket(1, False, iter(packets)) if len(batch))
-    ranges = pa.Table.from_batches(occurrences._ranges_per_document(settled)).to_pylist()
+    wordings = pa.array([b"word%d" % name for name in names])
+    spans = packets.Spans(names, doc_ids, np.zeros(size, np.int32), 2 * starts, np.ones(size, int), wordings)
+    monkeypatch.setattr(packets, "_PIECE_BYTES", 2000)
+
+    def delivered(parts, bucket_of):
+        sent = pa.Table.from_batches([packets.pack(part, bucket_of(part).astype(np.int64)) for part in parts])
+        return iter(sent.sort_by("bucket").to_batches(3))
+
+    parts = map(spans.take, np.split(np.tile(np.arange(size), 2), 40))
+    settle = partial(substrings._settle_wordings, 1)
+    found = occurrences.settle_buckets(settle, delivered(parts, lambda part: np.maximum(part.names, 150)))
+    ranges = occurrences.ranges_per_document(delivered(found, lambda part: np.minimum(part.doc_ids, 9)))
     expected = [
         (doc_id, 2 * start)
         for name, doc_id, start in zip(names, doc_ids, starts, strict=True)
         if doc_id > doc_ids[names == name].min()
     ]
-    assert sorted((row["doc_id"], start) for row in ranges for start in row["starts"]) == sorted(expected)
+    rows = pa.Table.from_batches(ranges).to_pylist()
+    assert sorted((row["doc_id"], start) for row in rows for start in row["starts"]) == sorted(expected)
+    assert len(rows) == len({row["doc_id"] for row in rows})
+
+
+def test_many_hops_and_hot_anchors_change_nothing(corpus, large_table_plans, monkeypatch):
+    monkeypatch.setattr(packets, "MAX_FAN_OUT", 3)
+    monkeypatch.setattr(substrings, "_TEXT_BYTES_PER_BUCKET", 10_000)
+    monkeypatch.setattr(substrings, "_HOT_OCCURRENCES", 20)
+    texts = [prose(number % 90, 20) + prose(1000, 11) + prose(number % 70, 20) for number in range(300)]
+    rows = list(enumerate(map(" ".join, texts)))
+    cleaned = remove_repeats(corpus(rows).repartition(7, "doc_id"), 13).select("doc_id", "n_removed")
+    assert_rows(cleaned, [(doc_id, removed) for doc_id, *_, removed in without_repeats(rows, 13)])
+
+
+@pytest.mark.parametrize("buckets", [1, 512, 120_000, 25_000_000])
+def test_a_sender_has_few_destinations_however_many_buckets_there_are(buckets):
+    route = packets.Route.to(buckets, len)
+    assert route.fan_out <= packets.MAX_FAN_OUT and buckets <= route.fan_out**route.hops and route.hops <= 3
