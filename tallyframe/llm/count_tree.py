@@ -15,6 +15,8 @@ Numbers = TypeVar("Numbers", np.ndarray, Column)
 
 _FAN_OUT = 8
 _PAIRS_PER_STEP = 4096
+# A matrix product handles about this many coordinates while one is compared pair by pair.
+_PRODUCT_SPEEDUP = 10
 
 
 class Boxes(NamedTuple):
@@ -40,13 +42,36 @@ def reaches(overlap: Numbers, summed_sizes: Numbers, threshold: Fraction) -> Num
     return threshold.denominator * overlap >= threshold.numerator * (summed_sizes - overlap)
 
 
+def summed_minima(left: np.ndarray, mine: np.ndarray, right: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """For each pair of a row of ``left`` and one of ``right``, the sum of their coordinate minima.
+
+    Sets from one template differ in few counts, and hardly any box tells them apart. What all rows have is
+    then taken out. A minimum is the number of steps above that floor which both rows reach, so a few matrix
+    products give the sums of all pairs at once.
+    """
+    if len(mine) > _PAIRS_PER_STEP:
+        floor = np.minimum(left.min(axis=0), right.min(axis=0))
+        heights = np.minimum(left.max(axis=0), right.max(axis=0)) - floor
+        if len(left) * len(right) * int(heights.sum()) < _PRODUCT_SPEEDUP * len(mine) * len(floor):
+            above = np.zeros((len(left), len(right)), np.float32)
+            for step in range(heights.max()):
+                high = np.flatnonzero(heights > step)
+                one, other = (side[:, high] > floor[high] + step for side in (left, right))
+                above += one.astype(np.float32) @ other.astype(np.float32).T
+            return above[mine, theirs].astype(np.int64) + int(floor.sum())
+    sums = np.empty(len(mine), np.int64)
+    for first in range(0, len(mine), _PAIRS_PER_STEP):
+        pairs = slice(first, first + _PAIRS_PER_STEP)
+        sums[pairs] = np.minimum(left[mine[pairs]], right[theirs[pairs]]).sum(axis=1, dtype=np.uint32)
+    return sums
+
+
 class CountTree:
-    """Bulk-loaded by sort-tile packing: slabs of similar size, and within them similar overlap bounds."""
+    """Bulk-loaded from the top: a node's sets are halved along the coordinate in which they vary most."""
 
     def __init__(self, counts: np.ndarray, largest_overlaps: np.ndarray, labels: np.ndarray):
         sizes = counts.sum(axis=1, dtype=np.int64)
-        slabs = np.argsort(np.argsort(sizes)) // _FAN_OUT**2
-        self._order = np.lexsort((largest_overlaps, slabs))
+        self._order = _packed(counts, np.argsort(sizes))
         points = counts, sizes, largest_overlaps.astype(np.int64), labels, labels
         self._levels = [Boxes(*(values[self._order] for values in points))]
         while len(self._levels[-1].counts) > _FAN_OUT:
@@ -69,6 +94,16 @@ class CountTree:
         return self._order[mine], other._order[theirs]
 
 
+def _packed(counts: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """``members`` in an order in which the boxes of all levels are runs. No cut goes through a box."""
+    if len(members) <= _FAN_OUT:
+        return members
+    points = counts[members]
+    members = members[np.argsort(points[:, points.var(axis=0, dtype=np.float32).argmax()], kind="stable")]
+    lower_half = 1 << ((len(members) - 1).bit_length() - 1)
+    return np.concatenate([_packed(counts, half) for half in np.split(members, [lower_half])])
+
+
 def _children(nodes: np.ndarray, partners: np.ndarray, below: Boxes) -> tuple[np.ndarray, np.ndarray]:
     children = (nodes[:, None] * _FAN_OUT + np.arange(_FAN_OUT)).ravel()
     exists = children < len(below.counts)
@@ -84,9 +119,6 @@ def _possible(
     keep &= (left.lowest_label[mine] < right.highest_label[theirs]) | (
         right.lowest_label[theirs] < left.highest_label[mine]
     )
-    open_pairs = np.flatnonzero(keep)
-    for first in range(0, len(open_pairs), _PAIRS_PER_STEP):
-        pairs = open_pairs[first : first + _PAIRS_PER_STEP]
-        minima = np.minimum(left.counts[mine[pairs]], right.counts[theirs[pairs]])
-        keep[pairs] = reaches(minima.sum(axis=1, dtype=np.uint32).astype(np.int64), sizes[pairs], threshold)
+    mine, theirs = mine[keep], theirs[keep]
+    keep = reaches(summed_minima(left.counts, mine, right.counts, theirs), sizes[keep], threshold)
     return mine[keep], theirs[keep]

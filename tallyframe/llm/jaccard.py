@@ -1,12 +1,12 @@
 """An exact Jaccard self-join on word shingles, with R-trees over count vectors.
 
-1. Documents with equal sets are reduced to one representative.
+1. Documents with the same words, by their SHA-256, are reduced to one representative.
 2. Sets that share one of their rarest shingles meet in a *cell*. Every similar pair meets in some cell.
 3. Cells are cut into *tiles* of bounded weight. In a tile, an R-tree join on the count vectors discards the
    pairs whose overlap bound is too low. No text has moved so far.
 4. Only documents in surviving pairs have their texts fetched, and those pairs are verified on the full sets.
 
-Shingles are compared by hashes of more than 53 bits.
+Hashes of shingles serve only steps 2 and 3, where a collision adds work. Sizes and overlaps come from words.
 """
 
 from fractions import Fraction
@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.arrays import dense_codes, from_binary, to_binary
+from tallyframe.llm.arrays import bounds_of, from_binary, ranges, to_binary
 from tallyframe.llm.bloom import split_by_hash
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.count_tree import CountTree, reaches
 from tallyframe.llm.shingles import count_matrix, profile_sets, shingle_sets
-from tallyframe.llm.tasks import Batches, chunks, map_groups, store
+from tallyframe.llm.tasks import Batches, map_groups, store
 from tallyframe.llm.tiles import DOCUMENT, TILE, all_tiles, first_tiles
 
 # One side of a tile holds about this many documents, or fewer if they are long.
@@ -55,12 +55,18 @@ def jaccard_join(
     """
     search = _Search(docs, shingle_words, threshold, tile_documents)
     tiles = all_tiles(search.cells.withColumn("label", F.col("doc_id")), tile_documents, search.threshold)
-    members = search.profiles.join(search.sets.select("digest", "representative_id"), "digest", "left")
+    links = store(search.links(tiles, spanning=False).distinct(), "all_links")
+    # Texts of different words can still have one set, as when a phrase is repeated once more.
+    twins = links.where("similarity = 1").groupBy(F.col("right_id").alias("twin")).agg(F.min("left_id"))
+    twins = store(twins.toDF("twin", "first_twin"), "twins")
+    for end in ("left_id", "right_id"):
+        links = links.join(twins, F.col(end) == F.col("twin"), "left_anti")
+    sets = search.sets.join(twins, F.col("representative_id") == F.col("twin"), "left")
+    firsts = sets.select("digest", F.coalesce("first_twin", "representative_id").alias("representative_id"))
+    members = search.profiles.join(firsts, "digest", "left")
     representative = F.when(F.col("doc_id").isNotNull(), F.coalesce("representative_id", "doc_id"))
-    return JaccardJoin(
-        search.links(tiles, spanning=False).distinct(),
-        members.select("doc_id", "n_shingles", representative.alias("representative_id")),
-    )
+    members = members.select("doc_id", "n_shingles", representative.alias("representative_id"))
+    return JaccardJoin(links, members)
 
 
 def jaccard_components(
@@ -74,6 +80,7 @@ def jaccard_components(
 
     A null or wordless text has the empty set and links with nothing. So does a row with a null id, whose
     component is null. Rows that share an id are one node, and each is returned. Other columns are ignored.
+    A text of any length counts whole, and an empty corpus gives no rows.
     """
     search = _Search(docs, shingle_words, threshold, tile_documents)
     labelled = _with_labels(search.profiles, search.components())
@@ -198,10 +205,8 @@ def _verify_tile(width: int, threshold: Fraction, spanning: bool, batches: Batch
     """Count the true overlap of a tile's surviving pairs, starting with the sets that have most partners."""
     tile = pa.concat_batches(list(batches))
     tile = tile.take(np.argsort(tile["slot"].to_numpy()))
-    shingled = [shingle_sets(chunk["text"], width) for chunk in chunks([tile])]
-    codes, distinct = dense_codes(np.concatenate([shingles for shingles, _ in shingled]))
-    sizes = np.concatenate([np.diff(bounds) for _, bounds in shingled])
-    sets, in_set = np.split(codes, np.cumsum(sizes[:-1])), np.zeros(len(distinct), bool)
+    codes, bounds = shingle_sets(tile, width)
+    sizes, in_set = np.diff(bounds), np.zeros(codes.max() + 1, bool)
     bitmaps = from_binary(tile["partners"], np.uint8)[0].reshape(len(tile), -1)
     unchecked = np.unpackbits(bitmaps, axis=1, count=len(tile)).view(bool)
     labels, links = tile["label"].to_numpy(), []
@@ -211,9 +216,10 @@ def _verify_tile(width: int, threshold: Fraction, spanning: bool, batches: Batch
         if not len(partners):
             continue
         unchecked[partners, slot] = False
-        in_set[sets[slot]] = True
-        overlaps = np.array([np.count_nonzero(in_set[sets[partner]]) for partner in partners])
-        in_set[sets[slot]] = False
+        own_set, theirs = codes[bounds[slot] : bounds[slot + 1]], ranges(bounds[partners], sizes[partners])
+        in_set[own_set] = True
+        overlaps = np.add.reduceat(in_set[codes[theirs]], bounds_of(sizes[partners])[:-1], dtype=np.int64)
+        in_set[own_set] = False
         summed = sizes[partners] + sizes[slot]
         linked = reaches(overlaps, summed, threshold)
         if spanning:

@@ -1,18 +1,20 @@
 """The shingle sets of documents, and the compact profiles that stand in for them during a similarity join."""
 
+import hashlib
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from tallyframe.llm.arrays import bounds_of, distinct_per_row, from_binary, ranges, to_binary, to_lists
 from tallyframe.llm.tasks import Batches, chunks, map_batches, map_chunks, map_groups, store
-from tallyframe.llm.words import BLANK_SEPARATED, SpanHasher, split_words
+from tallyframe.llm.words import BLANK_SEPARATED, SpanHasher, Words, split_words, window_codes, word_codes
+from tallyframe.operators.sizing import estimated_bytes
 
 COUNT_GROUPS = 256
 
@@ -22,7 +24,9 @@ _HASH_BITS = 53
 _CLASS_SHIFT = 59
 _LONGEST = 63
 
-_SKETCH_CELLS = 2**20
+# The sketch grows with the corpus. Every task fills a copy of it, which is why it cannot do so without end.
+_BYTES_PER_SKETCH_CELL = 512
+_SKETCH_BITS = range(16, 24)
 _SKETCH_SLICES = 1024
 
 _PROFILE_SCHEMA = (
@@ -30,12 +34,11 @@ _PROFILE_SCHEMA = (
 )
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct shingles of each text, and their bounds.
+def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of each text in order, as hashes that are alike in all tasks, and their bounds.
 
-    A shingle is ``width`` consecutive words with A-Z in lower case, or all words of a text that has fewer.
+    A shingle is ``width`` consecutive words, or all words of a text that has fewer.
     """
-    words = split_words(texts, BLANK_SEPARATED, lower=True)
     widths = np.minimum(words.counts, width)
     counts = np.where(widths > 0, words.counts - widths + 1, 0)
     starts = ranges(words.bounds[:-1], counts)
@@ -43,14 +46,31 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     bytes_before = bounds_of(words.stops - words.starts)
     shortness = np.maximum(_LONGEST - (bytes_before[stops] - bytes_before[starts]), 0).astype(np.uint64)
     shingles = (shortness << _HASH_BITS) | (SpanHasher(words.hashes)(starts, stops) >> (64 - _HASH_BITS))
-    return distinct_per_row(shingles, bounds_of(counts))
+    return shingles, bounds_of(counts)
+
+
+def shingle_codes(spellings: pa.Array, word_counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same shingles as codes, which are equal exactly where the words are."""
+    padding = np.where(word_counts > 0, np.maximum(width - word_counts, 0), 0)
+    padded = np.insert(word_codes(spellings) + 1, np.repeat(np.cumsum(word_counts), padding), 0)
+    counts = np.maximum(word_counts + padding - width + 1, 0)
+    firsts = ranges(bounds_of(word_counts + padding)[:-1], counts)
+    return window_codes(padded, width)[firsts], bounds_of(counts)
+
+
+def shingle_sets(docs: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``shingle_codes`` of each ``text``, with A-Z in lower case, and their bounds."""
+    parts = [(words.spellings(), words.counts) for words in map(_words_of, chunks([docs]))]
+    spellings, word_counts = zip(*parts, strict=True)
+    return distinct_per_row(*shingle_codes(pa.concat_arrays(spellings), np.concatenate(word_counts), width))
 
 
 def profile_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """For each row of ``doc_id``, ``text_hash``, ``text``, the two keys and a profile of the shingle set.
 
-    The profile is ``n_shingles``, a 128-bit ``digest``, the count vector ``counts`` (see ``count_matrix``)
-    and ``rarest``: so many of the rarest shingles that two sets which reach ``threshold`` share one of them.
+    The profile is ``n_shingles``, the SHA-256 ``digest`` of the words, the count vector ``counts`` (see
+    ``count_matrix``) and ``rarest``: so many of the rarest shingles that two sets which reach ``threshold``
+    share one of them.
     """
     classes = texts.sparkSession.sparkContext.broadcast(_frequency_classes(texts, width))
     profiles = map_chunks(texts, partial(_profile, width, threshold, classes), _PROFILE_SCHEMA)
@@ -62,19 +82,24 @@ def count_matrix(counts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.stack([np.frombuffer(row, f"u{len(row) // COUNT_GROUPS}") for row in counts.to_pylist()])
 
 
-def _sketch_cells(shingles: np.ndarray) -> np.ndarray:
-    return shingles.view(np.int64) & (_SKETCH_CELLS - 1)
+def _words_of(docs: pa.RecordBatch) -> Words:
+    return split_words(docs["text"], BLANK_SEPARATED, lower=True)
+
+
+def _sketch_cells(shingles: np.ndarray, cells: int) -> np.ndarray:
+    return shingles.view(np.int64) & (cells - 1)
 
 
 def _frequency_classes(texts: DataFrame, width: int) -> np.ndarray:
-    """Count all shingles in a sketch of fixed size, and class each cell by how far it exceeds the noise.
+    """Count all shingles in a sketch, and class each cell by how far it exceeds the noise.
 
     The classes only fix an order of the shingles. Any order gives the same links.
     """
-    schema = "slice int, counts binary"
-    partial_counts = map_batches(texts.select("text"), partial(_count_cells, width), schema)
+    bits = (estimated_bytes(texts) // _BYTES_PER_SKETCH_CELL).bit_length()
+    cells, schema = 2 ** min(max(bits, _SKETCH_BITS[0]), _SKETCH_BITS[-1]), "slice int, counts binary"
+    partial_counts = map_batches(texts.select("text"), partial(_count_cells, width, cells), schema)
     summed = map_groups(partial_counts, ["slice"], _add_slices, schema).toArrow()
-    counts = np.zeros((_SKETCH_SLICES, _SKETCH_CELLS // _SKETCH_SLICES), np.int64)
+    counts = np.zeros((_SKETCH_SLICES, cells // _SKETCH_SLICES), np.int64)
     slices, _ = from_binary(summed["counts"], np.int64)
     counts[summed["slice"].to_numpy()] = slices.reshape(-1, counts.shape[1])
     usual = np.median(counts)
@@ -82,11 +107,12 @@ def _frequency_classes(texts: DataFrame, width: int) -> np.ndarray:
     return np.ceil(np.log2(np.clip(excess, 1, 2**31))).astype(np.uint8)
 
 
-def _count_cells(width: int, batches: Batches) -> Batches:
-    counts = np.zeros(_SKETCH_CELLS, np.uint32)
+def _count_cells(width: int, cells: int, batches: Batches) -> Batches:
+    counts = np.zeros(cells, np.uint32)
     for chunk in chunks(batches):
-        np.add.at(counts, _sketch_cells(shingle_sets(chunk["text"], width)[0]), np.uint32(1))
-    bounds = np.linspace(0, _SKETCH_CELLS, _SKETCH_SLICES + 1, dtype=np.int64)
+        shingles, _ = distinct_per_row(*shingle_hashes(_words_of(chunk), width))
+        np.add.at(counts, _sketch_cells(shingles, cells), np.uint32(1))
+    bounds = np.linspace(0, cells, _SKETCH_SLICES + 1, dtype=np.int64)
     if counts.any():
         yield pa.record_batch(
             {"slice": np.arange(_SKETCH_SLICES, dtype=np.int32), "counts": to_binary(counts, bounds)}
@@ -102,12 +128,19 @@ def _add_slices(batches: Batches) -> Batches:
 
 
 def _profile(width: int, threshold: Fraction, classes: Broadcast, docs: pa.RecordBatch) -> pa.RecordBatch:
-    shingles, bounds = shingle_sets(docs["text"], width)
+    words = _words_of(docs)
+    spellings = words.spellings()
+    wordings = pc.binary_join(to_lists(spellings, words.bounds), b" ").to_pylist()
+    codes, bounds = shingle_codes(spellings, words.counts, width)
+    hashes = np.empty(codes.max(initial=0) + 1, np.uint64)
+    hashes[codes] = shingle_hashes(words, width)[0]
+    # Different shingles with one hash stay apart, so that sizes are exact and count vectors bound overlaps.
+    codes, bounds = distinct_per_row(codes, bounds)
+    shingles, counts = hashes[codes], []
     groups = shingles.view(np.int64) & (COUNT_GROUPS - 1)
-    ranked = shingles | (classes.value[_sketch_cells(shingles)].astype(np.uint64) << _CLASS_SHIFT)
-    digests, counts = [], []
+    frequencies = classes.value[_sketch_cells(shingles, len(classes.value))]
+    ranked = shingles | (frequencies.astype(np.uint64) << _CLASS_SHIFT)
     for start, stop in pairwise(bounds.tolist()):
-        digests.append(xxhash.xxh3_128_digest(shingles[start:stop]))
         vector = np.bincount(groups[start:stop], minlength=COUNT_GROUPS)
         counts.append(vector.astype(np.min_scalar_type(vector.max())).tobytes())
         ranked[start:stop].sort()
@@ -119,7 +152,7 @@ def _profile(width: int, threshold: Fraction, classes: Broadcast, docs: pa.Recor
             "doc_id": docs["doc_id"],
             "text_hash": docs["text_hash"],
             "n_shingles": sizes,
-            "digest": digests,
+            "digest": [hashlib.sha256(wording).digest() for wording in wordings],
             "counts": counts,
             "rarest": to_lists(ranked[ranges(bounds[:-1], needed)].view(np.int64), bounds_of(needed)),
         }

@@ -7,8 +7,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tallyframe.llm import count_tree
 from tallyframe.llm.components import connected_components
-from tallyframe.llm.count_tree import CountTree
+from tallyframe.llm.count_tree import CountTree, summed_minima
 from tallyframe.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
 from tallyframe.llm.tiles import TILE, all_tiles
 from tests.helpers import assert_rows
@@ -120,6 +121,30 @@ def test_the_tree_keeps_exactly_the_pairs_whose_bound_suffices(sizes):
     assert sorted(zip(*found, strict=True)) == sorted(zip(*expected, strict=True))
 
 
+def test_summed_minima_prune_inner_boxes_of_sets_with_one_size(monkeypatch):
+    draw, compared = np.random.default_rng(0), {}
+    templates = draw.multinomial(390, np.full(256, 1 / 256), 16)
+    counts = templates[draw.permutation(1024) % 16] + draw.multinomial(10, np.full(256, 1 / 256), 1024)
+
+    def counting(left, mine, right, theirs):
+        compared[len(left)] = len(mine)
+        return summed_minima(left, mine, right, theirs)
+
+    monkeypatch.setattr(count_tree, "summed_minima", counting)
+    tree = CountTree(counts.astype(np.uint8), counts.sum(axis=1), np.arange(1024))
+    assert len(tree.join(tree, Fraction(85, 100))[0]) == 16 * 64 * 63 // 2
+    # Each pair of lowest boxes that is not pruned leads to at least 28 pairs of sets.
+    assert compared[1024] / 28 < 0.5 * compared[128] and compared[1024] < 0.25 * 1024 * 1023 / 2
+
+
+@pytest.mark.parametrize("spread", [3, 200])
+def test_minima_are_summed_alike_by_products_and_pair_by_pair(spread):
+    draw = np.random.default_rng(0)
+    left, right = (draw.integers(0, spread, (2, 80, 16)) + np.arange(16)).astype(np.uint8)
+    mine, theirs = np.divmod(np.arange(80 * 80), 80)
+    assert (summed_minima(left, mine, right, theirs) == np.minimum(left[mine], right[theirs]).sum(1)).all()
+
+
 def test_a_hot_cell_is_cut_into_few_bounded_tiles(spark):
     # One connected group, as many sets that fall just short of it, and one set that could join either.
     size, part = 40_000, 100
