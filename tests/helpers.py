@@ -1,7 +1,7 @@
 """Comparing results with expected rows and with DuckDB, and looking at plans and files."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -112,17 +112,13 @@ def lose_executor(spark: SparkSession) -> None:
         environment.blockManager().removeRdd(rdd_id)
 
 
-def shuffled_bytes(frame: DataFrame) -> int:
-    """Compute a result, and return how much the exchanges of its final plan wrote."""
+def shuffle_meter(spark: SparkSession) -> Callable[[], int]:
+    """A function that tells how many bytes all jobs have shuffled since this call."""
+    context = spark.sparkContext._jsc.sc()
 
-    def written(node) -> int:
-        kind = node.getClass().getSimpleName()
-        if kind == "AdaptiveSparkPlanExec":
-            return written(node.executedPlan())
-        if kind.endswith("QueryStageExec"):
-            return written(node.plan())
-        own = node.metrics().apply("shuffleBytesWritten").value() if kind == "ShuffleExchangeExec" else 0
-        return own + sum(written(node.children().apply(child)) for child in range(node.children().size()))
+    def written() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
-    frame.toArrow()
-    return written(frame._jdf.queryExecution().executedPlan())
+    before = written()
+    return lambda: written() - before

@@ -17,7 +17,7 @@ from tallyframe.jobs import flights
 from tallyframe.jobs.ingest import CSV_HEADER
 from tallyframe.literals import literal_table
 from tallyframe.sources import csv_files, csv_records
-from tests.helpers import assert_rows, rows_of, settings, shuffled_bytes
+from tests.helpers import assert_rows, rows_of, settings, shuffle_meter
 
 AWKWARD_TEXT = st.none() | st.text("a ,\"'\\#\t\r\n\0é\U0001f600", max_size=5)
 
@@ -153,10 +153,10 @@ def test_a_line_break_in_a_field_shuffles_only_records_that_cross_splits(spark,
     rows[9000] = ("9000", "many\nlines, " * 3000)
     with (tmp_path / "rows.csv").open("w", newline="") as file:
         csv.writer(file).writerows([("id", "note"), *rows])
+    shuffled = shuffle_meter(spark)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        found = csv_files.read_csv(spark, str(tmp_path))
-        assert 0 < shuffled_bytes(found) < 0.05 * (tmp_path / "rows.csv").stat().st_size
-        assert_rows(found, rows)
+        assert_rows(csv_files.read_csv(spark, str(tmp_path)), rows)
+    assert 0 < shuffled() < 0.05 * (tmp_path / "rows.csv").stat().st_size
 
 
 def test_a_quote_that_stays_open_too_long_fails_the_read(spark, tmp_path, monkeypatch):
