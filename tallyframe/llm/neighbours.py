@@ -1,8 +1,9 @@
 """Nearest neighbours by cosine, as a block matrix join over vectors quantised to 8 bits.
 
-Queries and candidates are cut into blocks, and each pair of blocks is a tile that one task multiplies. The
-8-bit products come with a proven error bound, so a pair is discarded only if it cannot be among the nearest.
-The surviving pairs are recomputed in double precision, which makes the result exact.
+Every vector is quantised once. The queries are broadcast in blocks of bounded size, and each task multiplies
+a block with its own candidates, tile by tile, so no candidate moves. The 8-bit products come with a proven
+error bound: a pair is discarded only if it cannot beat the query's k-th best so far. The surviving pairs are
+recomputed in double precision, which makes the result exact.
 """
 
 import heapq
@@ -12,17 +13,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.arrays import run_bounds, to_lists
-from tallyframe.llm.tasks import Batches, map_groups, store
+from tallyframe.llm.arrays import bounds_of, from_binary, to_binary, to_lists
+from tallyframe.llm.tasks import Batches, map_batches, map_groups, store
+from tallyframe.storage import join_path, scratch_path
 
-# A block holds about this many vector components, whatever the dimension.
-BLOCK_VALUES = 2**19
+# A block of queries holds about this many vector components, whatever the dimension.
+BLOCK_VALUES = 2**22
 
 _PRODUCTS_PER_STEP = 2**20
 _ROUNDING_MARGIN = 1e-5
+_FOUND_SCHEMA = "query_id bigint, vec_ids array<bigint>, scores array<double>"
 
 
 def nearest_neighbours(
@@ -38,36 +42,18 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    vectors = store(
-        _usable(queries, is_query=True).unionByName(_usable(candidates, is_query=False)), "vectors"
-    )
-    is_query = F.col("is_query")
-
-    def blocks(rows: Column) -> Column:
-        return F.ceil(F.count_if(rows) * F.col("dimension") / block_values)
-
-    grid = vectors.groupBy("dimension").agg(
-        blocks(is_query).alias("rows"), blocks(~is_query).alias("columns")
-    )
-    own = F.pmod(F.xxhash64("vec_id"), F.when(is_query, F.col("rows")).otherwise(F.col("columns")))
-    others = F.sequence(F.lit(0), F.when(is_query, F.col("columns")).otherwise(F.col("rows")) - 1)
-    tiles = (
-        vectors.join(store(grid.where("rows > 0 AND columns > 0"), "tile_grid"), "dimension")
-        .withColumn("other", F.explode(others))
-        .select(
-            *vectors.columns,
-            F.when(is_query, own).otherwise(F.col("other")).alias("row"),
-            F.when(is_query, F.col("other")).otherwise(own).alias("column"),
-        )
-    )
-    best_per_tile = map_groups(
-        tiles,
-        ["dimension", "row", "column"],
-        partial(_search_tile, k),
-        "query_id bigint, vec_ids array<bigint>, scores array<double>",
-    )
+    spark, folder = queries.sparkSession, scratch_path(queries.sparkSession, "nearest")
+    asked, offered = (store(_quantised(_usable(side)), "vectors") for side in (queries, candidates))
+    blocks = (asked.agg(F.sum("dimension")).first()[0] or 0) // block_values + 1
+    paths = [join_path(folder, f"block_{number}") for number in range(blocks)]
+    for number, path in enumerate(paths):
+        rows = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).toArrow()
+        block = spark.sparkContext.broadcast(_by_dimension(rows))
+        map_batches(offered, partial(_search, k, block), _FOUND_SCHEMA).write.parquet(path)
+        block.destroy()
+    best_per_task = spark.read.schema(_FOUND_SCHEMA).parquet(*paths)
     schema = "query_id bigint, rank int, vec_id bigint, score double"
-    return map_groups(best_per_tile, ["query_id"], partial(_merge, k), schema)
+    return map_groups(best_per_task, ["query_id"], partial(_merge, k), schema)
 
 
 class Quantised(NamedTuple):
@@ -98,53 +84,100 @@ def cosine_bounds(queries: Quantised, candidates: Quantised) -> tuple[np.ndarray
     return estimate - slack, estimate + slack
 
 
-def _usable(vectors: DataFrame, *, is_query: bool) -> DataFrame:
+def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value.cast("double")) < float("inf"))
     return (
         vectors.select(F.col("vec_id").cast("bigint"), "embedding")
         .where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
         .groupBy("vec_id")
         .agg(F.min("embedding").alias("embedding"))
-        .withColumns({"dimension": F.size("embedding"), "is_query": F.lit(is_query)})
+        .withColumn("dimension", F.size("embedding"))
     )
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors. Scaling by a power of two changes no cosine and keeps the squares in range."""
+def _quantised(vectors: DataFrame) -> DataFrame:
+    def add_codes(batches: Batches) -> Batches:
+        for batch in batches:
+            for dimension in batch["dimension"].unique():
+                rows = batch.filter(pc.equal(batch["dimension"], dimension))
+                codes, step, error = quantise(_matrix(rows))
+                packed = to_binary(codes.ravel(), np.arange(len(rows) + 1) * codes.shape[1])
+                names = [*rows.schema.names, *Quantised._fields]
+                yield pa.record_batch([*rows.columns, packed, step, error], names)
+
+    return map_batches(vectors, add_codes, f"{vectors.schema.toDDL()}, codes binary, step float, error float")
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Vectors of one length. Scaling by a power of two changes no cosine and keeps the squares in range."""
     vectors = pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
-    return rows["vec_id"].to_numpy(), np.ldexp(vectors, -exponents)
-
-
-def _search_tile(k: int, batches: Batches) -> Batches:
-    tile = pa.Table.from_batches(batches)
-    sides = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
-    if not all(map(len, sides)):
-        return
-    (query_ids, queries), (ids, candidates) = map(_matrix, sides)
-    quantised, norms = quantise(candidates), np.linalg.norm(candidates, axis=1)
-    step, wanted = max(_PRODUCTS_PER_STEP // len(ids), 1), min(k, len(ids))
-    for first in range(0, len(queries), step):
-        some_ids, some = query_ids[first : first + step], queries[first : first + step]
-        lower, upper = cosine_bounds(quantise(some), quantised)
-        is_own = some_ids[:, None] == ids
-        lower[is_own] = -np.inf
-        survives = (upper >= np.partition(lower, -wanted, axis=1)[:, [-wanted]]) & ~is_own
-        found, some_norms = [], np.linalg.norm(some, axis=1)
-        for query_id, query, norm, row in zip(some_ids, some, some_norms, survives, strict=True):
-            left = np.flatnonzero(row)
-            scores = (candidates[left] * query).sum(axis=1) / (norms[left] * norm)
-            best = np.lexsort((ids[left], -scores))[:k]
-            found.append((np.full(len(best), query_id), ids[left[best]], scores[best]))
-        asked, neighbours, scores = map(np.concatenate, zip(*found, strict=True))
-        bounds = run_bounds(asked)
-        yield pa.record_batch(
-            {
-                "query_id": asked[bounds[:-1]],
-                "vec_ids": to_lists(neighbours, bounds),
-                "scores": to_lists(scores, bounds),
-            }
-        )
+    return np.ldexp(vectors, -exponents)
+
+
+class _Vectors:
+    """Stored vectors of one length, as 8-bit codes and in double precision."""
+
+    def __init__(self, rows: pa.Table | pa.RecordBatch):
+        codes = from_binary(rows["codes"], np.int8)[0].reshape(len(rows), -1)
+        self.quantised = Quantised(codes, rows["step"].to_numpy(), rows["error"].to_numpy())
+        self.ids, self.exact = rows["vec_id"].to_numpy(), _matrix(rows)
+        self.norms = np.linalg.norm(self.exact, axis=1)
+
+
+def _by_dimension(rows: pa.Table | pa.RecordBatch) -> dict[int, _Vectors]:
+    lengths = rows["dimension"]
+    return {length.as_py(): _Vectors(rows.filter(pc.equal(lengths, length))) for length in lengths.unique()}
+
+
+class _Nearest:
+    """The ``k`` best candidates that a task has seen for each query. An empty place scores minus infinity."""
+
+    def __init__(self, queries: _Vectors, k: int):
+        self._queries, self._k = queries, k
+        self._ids = np.zeros((len(queries.ids), k), np.int64)
+        self._scores = np.full((len(queries.ids), k), -np.inf)
+
+    def meet(self, candidates: _Vectors) -> None:
+        """Compare all queries with further candidates."""
+        queries, k, step = self._queries, self._k, max(_PRODUCTS_PER_STEP // len(candidates.ids), 1)
+        for first in range(0, len(queries.ids), step):
+            some = slice(first, first + step)
+            tile = Quantised(*(part[some] for part in queries.quantised))
+            lower, upper = cosine_bounds(tile, candidates.quantised)
+            is_own = queries.ids[some, None] == candidates.ids
+            lower[is_own] = -np.inf
+            to_beat = self._scores[some, -1:]
+            if np.isinf(to_beat).any():
+                to_beat = np.partition(np.hstack([self._scores[some], lower]), -k, axis=1)[:, [-k]]
+            survives = (upper >= to_beat) & ~is_own
+            for row in np.flatnonzero(survives.any(axis=1)):
+                self._recompute(first + row, candidates, np.flatnonzero(survives[row]))
+
+    def found(self) -> pa.RecordBatch:
+        """The lists of the queries that have met any candidate."""
+        filled = np.isfinite(self._scores)
+        bounds = bounds_of(filled.sum(axis=1))
+        ids, scores = to_lists(self._ids[filled], bounds), to_lists(self._scores[filled], bounds)
+        lists = pa.record_batch({"query_id": self._queries.ids, "vec_ids": ids, "scores": scores})
+        return lists.filter(filled[:, 0])
+
+    def _recompute(self, query: int, candidates: _Vectors, left: np.ndarray) -> None:
+        products = (candidates.exact[left] * self._queries.exact[query]).sum(axis=1)
+        cosines = products / (candidates.norms[left] * self._queries.norms[query])
+        scores = np.append(self._scores[query], cosines)
+        ids = np.append(self._ids[query], candidates.ids[left])
+        best = np.lexsort((ids, -scores))[: self._k]
+        self._ids[query], self._scores[query] = ids[best], scores[best]
+
+
+def _search(k: int, block: Broadcast, batches: Batches) -> Batches:
+    nearest = {dimension: _Nearest(queries, k) for dimension, queries in block.value.items()}
+    for batch in batches:
+        for dimension, candidates in _by_dimension(batch).items():
+            if dimension in nearest:
+                nearest[dimension].meet(candidates)
+    return (best.found() for best in nearest.values())
 
 
 def _merge(k: int, batches: Batches) -> Batches:

@@ -4,9 +4,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.llm.neighbours import cosine_bounds, nearest_neighbours, quantise
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, rows_of, settings, shuffle_meter
 
 SCHEMA = "vec_id bigint, embedding array<float>"
 
@@ -48,3 +49,15 @@ def test_bounds_are_tight_and_hold_the_true_cosine(dimension):
     lower, upper = cosine_bounds(quantise(vectors), quantise(vectors))
     assert (lower <= units @ units.T).all() and (units @ units.T <= upper).all()
     assert np.median(upper - lower) < 0.1
+
+
+def test_candidates_stay_where_they_are_however_many_query_blocks_there_are(spark):
+    vector = F.array(*[(F.xxhash64("id", F.lit(axis)) / 2.0**63).cast("float") for axis in range(64)])
+    embeddings = spark.range(5000).select(F.col("id").alias("vec_id"), vector.alias("embedding"))
+    queries = embeddings.where("vec_id % 50 = 0")
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "700"}
+    shuffled = shuffle_meter(spark)
+    with settings(spark, small_batches):
+        in_blocks = rows_of(nearest_neighbours(queries, embeddings, 5, block_values=801))
+    assert shuffled() < 1.3 * 5000 * 64 * 4
+    assert_rows(nearest_neighbours(queries, embeddings, 5), in_blocks)
