@@ -5,19 +5,23 @@ windows have equal fingerprints, so joining the fingerprints of corpus and bench
 Each hit is then extended to the whole window and compared word by word. Only Spark SQL functions are used.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.bloom import split_by_hash
 from tallyframe.llm.words import alphanumeric_words, count_alphanumeric_words
 from tallyframe.operators.sizing import measure
 
 WINDOW_WORDS = 10
-# Benchmark windows up to this measured size are copied to every executor; more are joined by a shuffle.
+# Benchmark tables up to this measured size are copied to every executor. Larger ones are joined by a shuffle
+# of only those places in the corpus that a Bloom filter of the fingerprints lets pass.
 BROADCAST_BYTES = 128 * 2**20
 
 _DOCUMENT = ["doc_id", "text_hash"]
+_FINGERPRINT = ["guarantee", "fingerprint"]
 
 
 def find_overlaps(
@@ -29,27 +33,8 @@ def find_overlaps(
     window; a null or wordless one is none. Returns ``doc_id``, ``text_hash`` (which tells different texts
     under one id apart), ``item_id``, and ``start`` and ``stop`` in words from 0. Repeated items count once.
     """
-    if window < 1:
-        raise ValueError("a window needs at least one word")
-    windows = measure(_benchmark_windows(benchmark, window))
-    wanted = windows.rows.hint("broadcast" if windows.size <= broadcast_bytes else "merge")
-    guarantees = sorted(row.guarantee for row in windows.rows.select("guarantee").distinct().collect())
-    words = docs.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), alphanumeric_words(F.col("text")).alias("words")
-    )
-    hits = [
-        _document_fingerprints(words, guarantee, window).join(
-            wanted.where(F.col("guarantee") == guarantee), "fingerprint"
-        )
-        for guarantee in guarantees or [window]
-    ]
-    start, length = F.col("position") - F.col("offset"), F.size("window_words")
-    extended = F.when(start >= 0, F.slice("context", start - F.col("context_start") + 1, length))
-    return (
-        reduce(DataFrame.unionByName, hits)
-        .where(extended == F.col("window_words"))
-        .select(*_DOCUMENT, "item_id", start.alias("start"), (start + length).alias("stop"))
-    )
+    occurrences = _occurrences(docs, benchmark, window, broadcast_bytes)
+    return occurrences.select(*_DOCUMENT, F.explode("item_ids").alias("item_id"), "start", "stop")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -58,13 +43,15 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> Da
     ``n_hit`` counts the words inside any overlap, and ``item_ids`` lists the sorted, distinct ids of the
     items that occur; an item with a null id hits words but is not listed. A null or empty text has no words
     and is clean. Rows with a repeated or null id are each judged by their own text. Other columns are
-    ignored. The options are those of ``find_overlaps``.
+    ignored. A text of any length is searched whole. An empty corpus gives no rows, and an empty benchmark
+    leaves all clean. The options are those of ``find_overlaps``.
     """
     hit_words = F.flatten(F.collect_set(F.sequence("start", F.col("stop") - 1)))
+    items = F.array_compact(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
     hits = (
-        find_overlaps(docs, benchmark, **options)
+        _occurrences(docs, benchmark, **options)
         .groupBy(F.struct(*_DOCUMENT).alias("document"))
-        .agg(F.size(F.array_distinct(hit_words)).alias("n_hit"), F.collect_set("item_id").alias("item_ids"))
+        .agg(F.size(F.array_distinct(hit_words)).alias("n_hit"), items.alias("item_ids"))
     )
     lengths = docs.select(
         F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document"),
@@ -80,13 +67,55 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> Da
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which no window of the benchmark occurs."""
-    leaks = measure(find_overlaps(docs, benchmark, **options).select(*_DOCUMENT).distinct())
+    """The rows of ``docs``, with all their columns, in which no window of the benchmark occurs.
+
+    Odd rows are judged as in ``contamination_report``, so null texts stay and copies stay or go together.
+    """
+    leaks = measure(_occurrences(docs, benchmark, **options).select(*_DOCUMENT).distinct())
     leaked = leaks.for_join().toDF("leaked_id", "leaked_hash")
     same_text = F.xxhash64(docs["text"]) == leaked["leaked_hash"]
     return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["leaked_id"]) & same_text, "left_anti")
 
 
+def _occurrences(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Each place where a window occurs, once, with the ``item_ids`` that have this window.
+
+    The first join says which spans around a fingerprint could be a window, and the second looks their words
+    up. Each has one row per key on the benchmark's side, so a stock phrase multiplies nothing.
+    """
+    if window < 1:
+        raise ValueError("a window needs at least one word")
+    windows = measure(_benchmark_windows(benchmark, window))
+    shape = F.struct("offset", F.size("window_words").alias("length"))
+    prints = measure(windows.rows.groupBy(*_FINGERPRINT).agg(F.collect_set(shape).alias("shapes")))
+    guarantees = sorted(row.guarantee for row in prints.rows.select("guarantee").distinct().collect())
+    wanted_prints, wanted_windows = (
+        rows.hint("broadcast" if size <= broadcast_bytes else "merge") for rows, size in (prints, windows)
+    )
+
+    words = docs.select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), alphanumeric_words(F.col("text")).alias("words")
+    )
+    places = _document_fingerprints(words, guarantees or [window])
+    if prints.size > broadcast_bytes:
+        places, _ = split_by_hash(places, F.col("fingerprint"), prints.rows.select("fingerprint"))
+    context_start = F.greatest(F.col("position") - window + 1, F.lit(0))
+    context = F.slice("words", context_start + 1, 2 * window - 1).alias("context")
+    start = F.col("position") - F.col("offset")
+    extended = F.when(start >= 0, F.slice("context", start - context_start + 1, "length"))
+    return (
+        places.select(*_DOCUMENT, *_FINGERPRINT, "position", context)
+        .join(wanted_prints, _FINGERPRINT)
+        .select("*", F.inline("shapes"))
+        .withColumn("window_words", extended)
+        .where(F.size("window_words") == F.col("length"))
+        .join(wanted_windows, [*_FINGERPRINT, "offset", "window_words"])
+        .select(*_DOCUMENT, "item_ids", start.alias("start"), (start + F.col("length")).alias("stop"))
+    )
+
+
 def _guarantees(window: int) -> list[int]:
     """The span lengths that are winnowed for. Items shorter than a window use the longest that they hold."""
     return [window >> halvings for halvings in range(window.bit_length())]
@@ -105,7 +134,7 @@ def _gram_hashes(words: Column, width: int) -> Column:
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each distinct window of each item, with its fingerprint and the ``offset`` at which that starts."""
+    """Each distinct window with its ``item_ids``, its fingerprint and the ``offset`` at which that starts."""
     words = F.col("words")
     firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - window + 1, F.lit(1)))
     each_window = F.explode(F.transform(firsts, lambda first: F.slice(words, first, window)))
@@ -113,7 +142,8 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
         benchmark.select("item_id", alphanumeric_words(F.col("text")).alias("words"))
         .select("item_id", each_window.alias("window_words"))
         .where(F.size("window_words") > 0)
-        .distinct()
+        .groupBy("window_words")
+        .agg(F.sort_array(F.collect_set(F.struct("item_id")))["item_id"].alias("item_ids"))
     )
     choices = [
         F.when(
@@ -127,7 +157,7 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     ]
     smallest = F.array_min("winnowed.grams")
     return windows.withColumn("winnowed", F.coalesce(*choices)).select(
-        "item_id",
+        "item_ids",
         "window_words",
         "winnowed.guarantee",
         smallest.alias("fingerprint"),
@@ -135,29 +165,35 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _document_fingerprints(words: DataFrame, guarantee: int, window: int) -> DataFrame:
-    """The leftmost smallest k-gram of every span of ``guarantee`` words, once, with the words around it."""
-    width = guarantee - _gram_words(guarantee) + 1
-    first = F.col("first")
-    dropped, *kept, added = (F.get("grams", first + step) for step in range(-1, width))
-    fingerprint, is_new = added, F.lit(True)
-    if kept:
-        smallest_kept = reduce(F.least, kept)
-        fingerprint = F.least(smallest_kept, added)
-        is_new = (first == 0) | (dropped <= smallest_kept) | (added < smallest_kept)
-    position = (first + F.array_position(F.slice("grams", first + 1, width), fingerprint) - 1).cast("int")
-    context_start = F.greatest(F.col("position") - width + 1, F.lit(0))
+def _document_fingerprints(words: DataFrame, guarantees: list[int]) -> DataFrame:
+    """For each ``guarantee``, the leftmost smallest k-gram of every span of so many words, once."""
+    guarantee, first = F.col("guarantee"), F.col("first")
+
+    def for_own_guarantee(build: Callable[[int], Column]) -> Column:
+        chosen = build(guarantees[0])
+        for other in guarantees[1:]:
+            chosen = F.when(guarantee == other, build(other)).otherwise(chosen)
+        return chosen
+
+    each = F.explode(F.lit(guarantees)) if len(guarantees) > 1 else F.lit(guarantees[0])
     firsts = F.when(F.size("words") >= guarantee, F.sequence(F.lit(0), F.size("words") - guarantee))
+    in_span = F.array_position(F.slice("grams", first + 1, guarantee), F.col("fingerprint")) - 1
     return (
-        words.withColumn("grams", _gram_hashes(F.col("words"), _gram_words(guarantee)))
+        words.withColumn("guarantee", each)
+        .withColumn("grams", for_own_guarantee(lambda span: _gram_hashes(F.col("words"), _gram_words(span))))
         .withColumn("first", F.explode(firsts))
-        .where(is_new)
-        .withColumns({"fingerprint": fingerprint, "position": position})
-        .select(
-            *_DOCUMENT,
-            "fingerprint",
-            "position",
-            context_start.alias("context_start"),
-            F.slice("words", context_start + 1, width + window - 1).alias("context"),
-        )
+        .withColumn("fingerprint", for_own_guarantee(_new_fingerprint))
+        .where(F.isnotnull("fingerprint"))
+        .withColumn("position", (first + in_span).cast("int"))
     )
+
+
+def _new_fingerprint(guarantee: int) -> Column:
+    """The smallest of the ``grams`` in the span from ``first`` on; null if the span before chose the same."""
+    width, first = guarantee - _gram_words(guarantee) + 1, F.col("first")
+    dropped, *kept, added = (F.get("grams", first + step) for step in range(-1, width))
+    if not kept:
+        return added
+    smallest_kept = reduce(F.least, kept)
+    is_new = (first == 0) | (dropped <= smallest_kept) | (added < smallest_kept)
+    return F.when(is_new, F.least(smallest_kept, added))

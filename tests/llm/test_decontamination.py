@@ -2,8 +2,9 @@
 
 import pytest
 
+from tallyframe.llm import decontamination
 from tallyframe.llm.decontamination import contamination_report, drop_contaminated, find_overlaps
-from tests.helpers import assert_rows, plan_of
+from tests.helpers import assert_rows, plan_of, shuffle_meter
 from tests.llm.texts import ODD_TEXTS, alphanumeric_words, prose
 
 
@@ -56,3 +57,24 @@ def test_overlaps_say_where_and_leaks_are_dropped(corpus, benchmark_of):
 def test_empty_tables(corpus, benchmark_of):
     assert_rows(contamination_report(corpus([(1, "a b")]), benchmark_of([])), [(1, 2, 0, [], False)])
     assert_rows(contamination_report(corpus([]), benchmark_of([(1, "a b")])), [])
+
+
+def test_without_a_broadcast_one_scan_shuffles_little(spark, corpus, benchmark_of, tmp_path):
+    rows = [(doc_id, " ".join(prose(doc_id, 1000))) for doc_id in range(300)]
+    items = [(length, " ".join(prose(length, length))) for length in (3, 7, 30)]
+    corpus(rows).write.parquet(str(tmp_path / "docs"))
+    shuffled = shuffle_meter(spark)
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    overlaps = find_overlaps(docs, benchmark_of(items), broadcast_bytes=0)
+    assert plan_of(overlaps).count("FileScan") == 1
+    assert {row.doc_id for row in overlaps.collect()} == {3, 7, 30}
+    assert shuffled() < 0.05 * sum(len(text) for _, text in rows)
+
+
+def test_a_phrase_of_many_items_joins_each_document_once(corpus, benchmark_of):
+    stock = " ".join(prose(0, 10))
+    docs = corpus([(doc_id, f"doc{doc_id} {stock}") for doc_id in range(100)])
+    benchmark = benchmark_of([(item_id, f"{stock} item{item_id}") for item_id in range(100)])
+    assert decontamination._occurrences(docs, benchmark).count() == 100
+    report = contamination_report(docs, benchmark).select("n_hit", "item_ids")
+    assert_rows(report, [(10, list(range(100)))] * 100)
