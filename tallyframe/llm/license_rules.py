@@ -4,6 +4,7 @@ A pattern is matched against lower-cased words without punctuation, joined by si
 reads ``gpl 2 0``. Its first word is plain text: the keyword at which the pattern is tried.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -25,6 +26,43 @@ class Rule(NamedTuple):
             raise ValueError(f"a pattern must start with a plain lower-case word: {self.pattern}")
         return keyword
 
+    @property
+    def max_words(self) -> int:
+        """The most words that a match can span. A pattern that can span any number is refused."""
+        blanks = _most_blanks(_ELEMENT.finditer(self.pattern))
+        if blanks == math.inf:
+            raise ValueError(f"a pattern must span a bounded number of words: {self.pattern}")
+        return blanks + 1
+
+
+# An element of a pattern (the start of a group, a class, an escape or a character) and how often it repeats.
+_ELEMENT = re.compile(
+    r"(?P<element>\((?:\?(?:<\w+>|<?[=!]|[\w-]*:|>))?|\[\^?\]?(?:\\.|[^]])*\]|\\[pP]\{\w+\}|\\x\w\w|\\?.)"
+    r"(?:(?:(?P<endless>[*+]|\{\d+,\})|\?|\{(?:\d+,)?(?P<most>\d+)\})[?+]?)?"
+)
+
+
+def _most_blanks(elements: Iterator[re.Match]) -> float:
+    """The most blanks that the elements up to the end of their group can match, with that group's repeats."""
+    alternatives = [0]
+    for found in elements:
+        element, times = found["element"], math.inf if found["endless"] else int(found["most"] or 1)
+        if element == ")":
+            return max(alternatives) and max(alternatives) * times
+        if element == "|":
+            alternatives.append(0)
+        elif element.startswith("("):
+            alternatives[-1] += _most_blanks(elements)
+        elif _may_be_blank(element):
+            alternatives[-1] += times
+    return max(alternatives)
+
+
+def _may_be_blank(element: str) -> bool:
+    """Python lacks Unicode properties. Those of letters, marks and numbers hold no blank; others might."""
+    plain = re.sub(r"\\p\{[LMN]\w?\}", "a", element)
+    return bool(re.search(r"\\[pP]", plain) or re.fullmatch(plain, " "))
+
 
 # Phrases that are always reported, whatever the rules make of them, with their labels.
 BASE_PHRASES = {
@@ -285,7 +323,7 @@ _RESERVATIONS = [
     "direitos reservados",
     "proprietary and confidential",
     "unauthorized (?:copying|reproduction|distribution) (?:[^ ]+ ){0,6}is (?:strictly )?prohibited",
-    "reproduced (?:[^ ]+ ){0,16}without (?:the )?(?:prior |express )+written (?:permission|consent)",
+    "reproduced (?:[^ ]+ ){0,16}without (?:the )?(?:prior |express ){1,3}written (?:permission|consent)",
 ]
 
 

@@ -1,7 +1,7 @@
 """Licence detection with ordered signature rules, in Spark SQL functions alone and without a shuffle.
 
 One set lookup per word finds the keywords. At a keyword only its own rules are tried, by falling priority,
-and only on the few words that start there, so the cost per word does not grow with the catalogue.
+and only on as many words as the longest rule can span, so the cost per word does not grow with their number.
 """
 
 import json
@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from tallyframe.llm.license_rules import BASE_PHRASES, RULES, Rule
 from tallyframe.llm.words import alphanumeric_words
 
-# No rule or base phrase spans more words than this.
-SIGNATURE_WORDS = 24
-
 
 def scan_licenses(
     docs: DataFrame, rules: Sequence[Rule] = RULES, base_phrases: Mapping[str, str] = BASE_PHRASES
@@ -32,19 +29,20 @@ def scan_licenses(
     - ``score``: the highest confidence among the detections, or 0.
 
     A null or empty text has no words, empty lists and the score 0. Every row is judged alone, so repeated
-    rows and null ids pass through. Other columns are ignored.
+    rows and null ids pass through, and an empty corpus gives no rows. Other columns are ignored.
     """
     if not rules:
         raise ValueError("at least one rule is needed")
     rules = sorted(rules, key=lambda rule: -rule.priority)
     keywords = {rule.keyword for rule in rules} | {phrase.split()[0] for phrase in base_phrases}
+    span = max([rule.max_words for rule in rules] + [len(phrase.split()) for phrase in base_phrases])
     return (
         docs.select("doc_id", alphanumeric_words(F.col("text")).alias("words"))
-        .select("doc_id", F.size("words").cast("bigint").alias("n_words"), _sites(keywords).alias("sites"))
+        .withColumns({"n_words": F.size("words").cast("bigint"), "sites": _sites(keywords, span)})
         .select(
             "doc_id", "n_words", _base_hits(base_phrases).alias("base_hits"), _matches(rules).alias("found")
         )
-        .select("doc_id", "n_words", "base_hits", _unsuppressed(F.col("found")).alias("detections"))
+        .select("doc_id", "n_words", "base_hits", _unsuppressed(F.col("found"), span).alias("detections"))
         .withColumns(
             {
                 "labels": F.array_sort(F.array_union("base_hits.label", "detections.label")),
@@ -63,7 +61,7 @@ def _constant(records: list[dict], fields: str) -> Column:
     return F.from_json(F.lit(json.dumps(records)), f"array<struct<{fields}>>")
 
 
-def _sites(keywords: set[str]) -> Column:
+def _sites(keywords: set[str], span: int) -> Column:
     """Each keyword among ``words``, with the ``phrase`` that starts there; a blank ends each of its words."""
     wanted = ", ".join(map(_quoted, sorted(keywords)))
     return F.transform(
@@ -71,9 +69,7 @@ def _sites(keywords: set[str]) -> Column:
         lambda at: F.struct(
             at.alias("start"),
             F.get("words", at).alias("keyword"),
-            F.concat(
-                F.array_join(F.slice("words", at + 1, SIGNATURE_WORDS), " "), F.lit(" ")
-            ).alias("phrase"),
+            F.concat(F.array_join(F.slice("words", at + 1, span), " "), F.lit(" ")).alias("phrase"),
         ),
     )
 
@@ -120,7 +116,7 @@ def _matches(rules: Sequence[Rule]) -> Column:
     return F.transform(hits, detection)
 
 
-def _unsuppressed(found: Column) -> Column:
+def _unsuppressed(found: Column, span: int) -> Column:
     """Matches start at different words and are short, so only near neighbours in the list can overlap."""
 
     def stands(match: Column, index: Column) -> Column:
@@ -130,7 +126,7 @@ def _unsuppressed(found: Column) -> Column:
             lead = other["priority"] - match["priority"]
             return (overlaps & (lead > 0)) | (contains & (lead == 0))
 
-        nearby = F.slice(found, F.greatest(index - SIGNATURE_WORDS, F.lit(0)) + 1, 2 * SIGNATURE_WORDS + 1)
+        nearby = F.slice(found, F.greatest(index - span, F.lit(0)) + 1, 2 * span + 1)
         return ~F.exists(nearby, suppresses)
 
     return F.filter(found, stands)

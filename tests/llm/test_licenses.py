@@ -85,3 +85,39 @@ def test_an_empty_corpus_and_a_rule_without_keyword(corpus):
     assert_rows(scan_licenses(corpus([])), [])
     with pytest.raises(ValueError, match="plain lower-case word"):
         scan_licenses(corpus([]), [Rule("any", "licen[sc]e", 1, 0.5)])
+
+
+def test_rules_and_phrases_of_forty_words_match(corpus):
+    words = [f"w{number}" for number in range(40)]
+    rules = [Rule("long", "w0 (?:[^ ]+ ){1,38}w39", 2, 0.9), Rule("inner", "w38 w39", 1, 0.5)]
+    found = scan_licenses(corpus([(1, " ".join(words))]), rules, {" ".join(words): "base"})
+    assert_rows(found.select("labels"), [(["base", "long"],)])
+
+
+@pytest.mark.parametrize(
+    ("pattern", "words"),
+    [("a", 1), ("a (?:b c|d)? ?e+", 4), (r"a (\d+\s(x )?){0,3}\p{L}+", 8), ("a .{2}[ -]\\(", 5)],
+)
+def test_a_rules_span_is_read_from_its_pattern(pattern, words):
+    assert Rule("any", pattern, 1, 0.5).max_words == words
+
+
+@pytest.mark.parametrize("pattern", ["a .*", "a (?:b )+c", "a (b|c d){2,}"])
+def test_a_rule_without_a_bound_is_refused(corpus, pattern):
+    with pytest.raises(ValueError, match="bounded number of words"):
+        scan_licenses(corpus([]), [Rule("any", pattern, 1, 0.5)])
+
+
+def shortest_text(pattern):
+    """A text that a pattern matches, with nothing optional and the first of any alternatives."""
+    text = pattern.replace("[sc]", "s")
+    while group := re.search(r"\(\?:([^()|]*)[^()]*\)(\?|\{0,\d+\})?(?:\{1,\d+\})?", text):
+        text = text[: group.start()] + ("" if group[2] else group[1]) + text[group.end() :]
+    return text.replace("?", "")
+
+
+def test_every_rule_has_a_text_that_gets_its_label(corpus):
+    texts = [shortest_text(rule.pattern) for rule in RULES]
+    assert all(re.fullmatch(rule.pattern, text) for rule, text in zip(RULES, texts, strict=True))
+    found = scan_licenses(corpus(list(enumerate(texts)))).select("doc_id", "detections.label")
+    assert_rows(found, [(number, [rule.label]) for number, rule in enumerate(RULES)])
