@@ -6,13 +6,14 @@ common in toxic ones become coordinates. The learner's L1 term zeroes more of th
 are broadcast for scoring.
 """
 
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import bounds_of, distinct_per_row, from_binary, owners, run_bounds, to_binary
@@ -24,6 +25,7 @@ from tallyframe.llm.tasks import map_chunks, store, text_function
 from tallyframe.llm.words import ALPHANUMERIC, combine, hash_bytes, split_words
 
 MAX_LABELLED = 30_000
+MAX_LABELLED_BYTES = 128 * 2**20
 
 # Pairs of words this far apart are features: neighbours are bigrams, the others skip-grams.
 _PAIR_DISTANCES = (1, 2, 3)
@@ -42,35 +44,54 @@ class ToxicityModel(NamedTuple):
     intercept: float
 
 
+class Setting(NamedTuple):
+    """How fast the learner moves, and how strongly it pulls weights to zero."""
+
+    learning_rate: float
+    l1: float
+
+
+CANDIDATE_SETTINGS = tuple(Setting(rate, l1) for rate in (1, 3, 10, 30) for l1 in (0.03, 0.1, 0.3, 1))
+# The sparsest candidate whose loss under ``cross_validate`` was within 1% of the least.
+DEFAULT_SETTING = Setting(10, 0.1)
+
+
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_labelled: int = MAX_LABELLED,
-    learning_rate: float = 12.0,
-    l1: float = 0.2,
+    max_labelled_bytes: int = MAX_LABELLED_BYTES,
+    setting: Setting = DEFAULT_SETTING,
     epochs: int = 8,
 ) -> ToxicityModel:
-    """Learn from the texts of at most ``max_labelled`` documents with ``labels`` (``doc_id``, ``toxic``).
+    """Learn from the whole texts of a sample of the documents with ``labels`` (``doc_id``, ``toxic``).
 
-    Every feature of two or more toxic examples is tested, and all significant ones are learned. Without any
-    labels, the model gives every text the score 0.5.
+    The sample has at most ``max_labelled`` documents and ``max_labelled_bytes`` of text, which also bounds
+    the model. Every feature of two or more toxic examples is tested, and all significant ones are learned.
+    Without any labels, the model gives every text the score 0.5.
     """
-    texts = docs.select("doc_id", "text")
-    examples = store(
-        labelled_rows(texts, sample_labels(texts, labels, "toxic", max_labelled)), "toxicity_examples"
-    )
-    vocabulary, evidence = _telling_features(examples)
-    encode = partial(_encode_examples, _broadcast_index(examples, vocabulary))
-    encoded = map_chunks(examples, encode, "doc_id bigint, label int, features binary")
-    table = encoded.toArrow().sort_by("doc_id")
-    features, bounds = from_binary(table["features"], np.int32)
-    # The intercept is one more coordinate, which every example has and which is not penalised.
-    learner = FtrlProximal(np.append(learning_rate * evidence**2, 1), np.append(l1 / evidence, 0))
-    features, bounds = np.insert(features, bounds[1:], len(vocabulary)), bounds + np.arange(len(bounds))
-    learner.fit(features, bounds, table["label"].to_numpy(), epochs)
-    *weights, intercept = learner.weights()
-    used = np.flatnonzero(weights)
-    return ToxicityModel(vocabulary[used], np.array(weights)[used], float(intercept))
+    return _fit(_examples(docs, labels, max_labelled, max_labelled_bytes), [setting], epochs)[0]
+
+
+def cross_validate(
+    docs: DataFrame,
+    labels: DataFrame,
+    settings: Sequence[Setting] = CANDIDATE_SETTINGS,
+    folds: int = 4,
+    epochs: int = 8,
+) -> dict[Setting, float]:
+    """Each setting's mean log loss on labels that it has not learned. Pass only labels meant for training."""
+    examples = _examples(docs, labels, MAX_LABELLED, MAX_LABELLED_BYTES)
+    fold, losses = F.pmod(F.hash("doc_id"), F.lit(folds)), np.zeros(len(settings))
+    for number in range(folds):
+        models = _fit(examples.where(fold != number), settings, epochs)
+        scores = [_score_column(docs, model) for model in models]
+        scored = examples.where(fold == number).select("label", F.array(*scores).alias("scores"))
+        chance = F.when(F.col("label") == 1, F.col("col")).otherwise(1 - F.col("col"))
+        by_setting = scored.select("label", F.posexplode("scores")).groupBy("pos")
+        for place, loss in by_setting.agg(F.sum(-F.log(chance + 1e-12))).collect():
+            losses[place] += loss
+    return dict(zip(settings, (losses / max(examples.count(), 1)).tolist(), strict=True))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -79,9 +100,41 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The whole text and nothing else counts. A null or wordless text gets the score of the intercept alone.
     Every row is scored alone, so repeated rows and null ids pass through. Other columns are ignored.
     """
+    return docs.select("doc_id", _score_column(docs, model).alias("score"))
+
+
+def _score_column(docs: DataFrame, model: ToxicityModel) -> Column:
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
     score = partial(_score, _broadcast_index(docs, model.features), weights, model.intercept)
-    return docs.select("doc_id", text_function(docs.sparkSession, score, "double")("text").alias("score"))
+    return text_function(docs.sparkSession, score, "double")("text")
+
+
+def _examples(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """The labelled sample, without the documents at its end that would exceed ``max_bytes``."""
+    texts = docs.select("doc_id", "text")
+    examples = store(labelled_rows(texts, sample_labels(texts, labels, "toxic", max_rows)), "examples")
+    sizes = examples.select(F.xxhash64("doc_id"), F.zeroifnull(F.octet_length("text"))).toArrow()
+    order, lengths = (column.to_numpy() for column in sizes.sort_by(sizes.column_names[0]).columns)
+    beyond = order[np.cumsum(lengths) > max_bytes]
+    return examples.where(F.xxhash64("doc_id") < int(beyond[0])) if len(beyond) else examples
+
+
+def _fit(examples: DataFrame, settings: Sequence[Setting], epochs: int) -> list[ToxicityModel]:
+    vocabulary, evidence = _telling_features(examples)
+    encode = partial(_encode_examples, _broadcast_index(examples, vocabulary))
+    encoded = map_chunks(examples, encode, "doc_id bigint, label int, features binary")
+    table = encoded.toArrow().sort_by("doc_id")
+    features, bounds = from_binary(table["features"], np.int32)
+    # The intercept is one more coordinate, which every example has and which is not penalised.
+    features, bounds = np.insert(features, bounds[1:], len(vocabulary)), bounds + np.arange(len(bounds))
+    models = []
+    for learning_rate, l1 in settings:
+        learner = FtrlProximal(np.append(learning_rate * evidence**2, 1), np.append(l1 / evidence, 0))
+        learner.fit(features, bounds, table["label"].to_numpy(), epochs)
+        *weights, intercept = learner.weights()
+        used = np.flatnonzero(weights)
+        models.append(ToxicityModel(vocabulary[used], np.array(weights)[used], float(intercept)))
+    return models
 
 
 class _FeatureIndex:
