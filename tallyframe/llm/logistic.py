@@ -1,7 +1,11 @@
 """Logistic regression on a small, dense matrix, for bounded samples and for calibration."""
 
+import logging
+
 import numpy as np
 
+logger = logging.getLogger(__name__)
+
 _NEWTON_STEPS = 50
 _GRADIENT_STEPS = 30
 _TOLERANCE = 1e-4
@@ -46,6 +50,8 @@ def fit_logistic(
         weights, gain, current = weights - step, current - reached, reached
         if gain <= _TOLERANCE * current:
             break
+    else:
+        logger.warning("logistic regression was still improving after %d steps", _NEWTON_STEPS)
     return weights
 
 

@@ -1,6 +1,6 @@
 """A document quality classifier learned by co-training (Blum and Mitchell, 1998).
 
-One logistic regression sees a document's words, another its metadata and layout. In each round both judge a
+One logistic regression sees a document's content, another its metadata and layout. In each round both judge a
 new share of the corpus, and each hands the documents that it is surest about to the other as pseudo-labels.
 Finally each is calibrated on held-back true labels, and their logits are combined.
 """
@@ -10,13 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import from_binary, to_binary
 from tallyframe.llm.labelled import labelled_rows, sample_labels
 from tallyframe.llm.logistic import fit_logistic, sigmoid, with_intercept
-from tallyframe.llm.quality_views import PAGE_COLUMNS, page_views
+from tallyframe.llm.quality_views import PAGE_COLUMNS, WORD_SLOTS, page_views
 from tallyframe.llm.tasks import map_chunks, store, text_function
 
 MAX_LABELLED = 10_000
@@ -25,7 +25,11 @@ KEEP_FROM = 0.5
 _VIEWS = ["content", "metadata"]
 _PENALTIES = [0.02, 0.3]
 _CALIBRATION_SHARE = 4
-_TASKS_PER_BUNDLE = 1000
+_TRUST_FOLDS = 3
+# A vote's rank is one digit for how sure it is, and further digits from a hash of the id to break ties.
+_DIGIT_BITS = 12
+_RANK_BITS = 60
+_STEPS_PER_LOGIT = 64
 
 
 class QualityModel(NamedTuple):
@@ -48,7 +52,7 @@ class QualityModel(NamedTuple):
         """The chance that each document is of good quality; 0 for one without words."""
         views = page_views(text, *metadata)
         chances = sigmoid(_logits(self.calibrated_logits(views), self.combination))
-        return pa.array(np.where(views[0][:, :-1].any(axis=1), chances, 0.0))
+        return pa.array(np.where(views[0][:, :WORD_SLOTS].any(axis=1), chances, 0.0))
 
 
 class _Examples(NamedTuple):
@@ -69,20 +73,21 @@ def train_quality_model(
     At most ``max_labelled`` true labels are used, a quarter of them for calibration alone. Every other
     document is a candidate in one of the ``rounds``. Per round a view gives at most
     ``pseudo_labels_per_round`` labels, in the proportion of the true ones and each with at least the chance
-    ``confidence``. Without any labels, every text with words gets the score 0.5.
+    ``confidence``; a hash of the id chooses among equally sure ones. Without any labels, every text with
+    words gets the score 0.5.
     """
     pages = docs.select("doc_id", *_page_columns())
     sample = sample_labels(pages, labels, "quality", max_labelled)
     known = _collect_examples(pages, sample)
     held_back = np.arange(len(known.labels)) % _CALIBRATION_SHARE == _CALIBRATION_SHARE - 1
     lessons = [(view[~held_back], known.labels[~held_back]) for view in known.views]
-    weights = _fit_views(lessons)
+    weights, trust = _fit_views(lessons), list(map(_trust, lessons, _PENALTIES))
     good = round(pseudo_labels_per_round * (known.labels.sum() + 1) / (len(known.labels) + 2))
     quotas = [pseudo_labels_per_round - good, good]
     unlabelled = pages.join(sample, "doc_id", "left_anti")
     for number in range(rounds):
         candidates = unlabelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number)
-        surest = _surest(candidates, weights, confidence, quotas)
+        surest = _surest(candidates, list(map(np.multiply, weights, trust)), confidence, quotas)
         taught = _collect_examples(candidates, surest)
         teachers, pseudo_labels = np.divmod(taught.labels, 2)
         for pupil, (features, answers) in enumerate(lessons):
@@ -128,6 +133,19 @@ def _fit_views(lessons: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]
     return [fit_logistic(*lesson, penalty) for lesson, penalty in zip(lessons, _PENALTIES, strict=True)]
 
 
+def _trust(lesson: tuple[np.ndarray, np.ndarray], penalty: float) -> float:
+    """How far, from 0 to 1, a view's logits hold on labels that it has not learned.
+
+    A view that merely memorises a few labels is sure of much that is wrong, and must not teach that.
+    """
+    features, answers = lesson
+    folds, unseen_logits = np.arange(len(answers)) % _TRUST_FOLDS, np.zeros(len(answers))
+    for fold in range(_TRUST_FOLDS):
+        weights = fit_logistic(features[folds != fold], answers[folds != fold], penalty)
+        unseen_logits[folds == fold] = _logits(features[folds == fold], weights)
+    return float(np.clip(fit_logistic(with_intercept(unseen_logits), answers, 1.0)[0], 0, 1))
+
+
 def _calibrate(weights: list[np.ndarray], held_back: _Examples, pseudo_labels: list[int]) -> QualityModel:
     """Platt scaling and stacking. With few labels they stay near "unchanged" and "the mean of both"."""
     calibrations = [
@@ -145,31 +163,59 @@ def _surest(
     """The documents that the views are surest about; at most twice the sum of ``quotas``.
 
     Bit 0 of ``label`` is the pseudo-label, and bits 1 and 2 say which views give it. Documents on which the
-    views contradict each other are left out.
+    views are sure of opposite labels are left out.
     """
     schema = "doc_id bigint, content double, metadata double"
-    sureness = F.abs("logit")
+    sureness, sure = F.abs("logit"), float(np.log(confidence / (1 - confidence)))
+    steps = F.floor(F.least(sureness * _STEPS_PER_LOGIT, F.lit(2**_DIGIT_BITS - 1)))
+    tie_break = F.shiftrightunsigned(F.xxhash64("doc_id", "view"), 64 - _RANK_BITS + _DIGIT_BITS)
     votes = (
-        map_chunks(candidates, partial(_judge, weights), schema)
+        map_chunks(candidates.where(F.isnotnull("doc_id")), partial(_judge, weights), schema)
+        .where((F.least(*_VIEWS) > -sure) | (F.greatest(*_VIEWS) < sure))
         .select("doc_id", F.posexplode(F.array(*_VIEWS)).alias("view", "logit"))
-        .where(sureness >= float(np.log(confidence / (1 - confidence))))
-        .withColumn("label", (F.col("logit") > 0).cast("int"))
-        .withColumn("bundle", F.floor(F.spark_partition_id() / _TASKS_PER_BUNDLE))
+        .where(sureness >= sure)
+        .select(
+            "doc_id",
+            F.expr("shiftleft(2, view) | int(logit > 0)").alias("label"),
+            (F.shiftleft(steps, _RANK_BITS - _DIGIT_BITS) + tie_break).alias("rank"),
+        )
     )
-    # The constant bound lets Spark keep only the best of each task; those of a bundle of tasks are cut again.
-    for group in (["view", "label", "bundle"], ["view", "label"]):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(sureness.desc(), "doc_id"))
-        votes = votes.withColumn("place", place).where(F.col("place") <= max(quotas))
+    quota_of = {2 << view | label: quota for view in range(len(_VIEWS)) for label, quota in enumerate(quotas)}
     chosen = (
-        votes.where(F.col("place") <= F.get(F.lit(quotas), F.col("label")))
+        _highest_ranks(store(votes, "votes"), quota_of)
         .groupBy("doc_id")
-        .agg(
-            F.expr("bit_or(shiftleft(2, view) | label) AS label"), F.expr("min(label) = max(label) AS agreed")
-        )
+        .agg(F.bit_or("label").alias("label"), F.expr("min(label & 1) = max(label & 1) AS agreed"))
     )
     return F.broadcast(store(chosen.where("agreed").drop("agreed"), "pseudo_labels"))
 
 
+def _highest_ranks(votes: DataFrame, quotas: dict[int, int]) -> DataFrame:
+    """For each ``label``, up to its quota of the votes with the highest ``rank``. Nothing is sorted.
+
+    The cut-offs are found digit by digit, each from a histogram of the ranks that are still undecided. Equal
+    ranks, which only repeated ids have, are taken all or not at all.
+    """
+    room, cut_offs, undecided = dict(quotas), dict.fromkeys(quotas, 0), dict.fromkeys(quotas, 0)
+
+    def per_label(values: dict[int, int]) -> Column:
+        return F.create_map(*[F.lit(number) for entry in values.items() for number in entry])[F.col("label")]
+
+    for shift in range(_RANK_BITS - _DIGIT_BITS, -1, -_DIGIT_BITS):
+        if not undecided:
+            break
+        inside = votes.where(F.shiftright("rank", shift + _DIGIT_BITS) == per_label(undecided))
+        histogram, undecided = inside.groupBy("label", F.shiftright("rank", shift)).count().collect(), {}
+        for label, prefix, count in sorted(histogram, reverse=True):
+            if label in undecided:
+                continue
+            if count <= room[label]:
+                room[label] -= count
+            else:
+                undecided[label], cut_offs[label] = prefix, (prefix + 1) << shift
+        undecided = {label: prefix for label, prefix in undecided.items() if room[label]}
+    return votes.where(F.col("rank") >= per_label(cut_offs))
+
+
 def _judge(weights: list[np.ndarray], pages: pa.RecordBatch) -> pa.RecordBatch:
     logits = map(_logits, page_views(*pages.select(PAGE_COLUMNS).columns), weights)
     return pa.record_batch([pages["doc_id"].cast(pa.int64()), *logits], ["doc_id", *_VIEWS])

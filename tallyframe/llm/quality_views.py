@@ -5,30 +5,25 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 
-from tallyframe.llm.arrays import from_binary, owners
+from tallyframe.llm.arrays import from_binary, list_bounds, owners
 from tallyframe.llm.logistic import with_intercept
 from tallyframe.llm.words import BLANK_SEPARATED, combine, split_words
 
 PAGE_COLUMNS = ["text", "lang", "source", "n_chars"]
 
-_WORD_SLOTS = 256
+WORD_SLOTS = 256
+
+_SHORT_LINE_BYTES = 30
 _NAME_SLOTS = 32
 _RAMPS = 16
 # The slot of each pair of bytes that can begin or end a word.
-_AFFIX_SLOTS = (combine(np.arange(2**16, dtype=np.uint64), 1) % np.uint64(_WORD_SLOTS)).astype(np.intp)
-_BYTE_CLASSES = np.array(
-    [
-        [
-            chr(byte) in members
-            for members in (" \t\r", "\n", string.ascii_uppercase, string.digits, string.punctuation)
-        ]
-        for byte in range(256)
-    ],
-    np.int64,
-)
+_AFFIX_SLOTS = (combine(np.arange(2**16, dtype=np.uint64), 1) % np.uint64(WORD_SLOTS)).astype(np.intp)
+_CHARACTER_KINDS = (string.ascii_uppercase, string.digits, string.punctuation, string.whitespace)
+_BYTE_CLASSES = np.array([[chr(byte) in kind for kind in _CHARACTER_KINDS] for byte in range(256)], np.int64)
 
 
 def page_views(text: pa.Array, lang: pa.Array, source: pa.Array, n_chars: pa.Array) -> list[np.ndarray]:
@@ -37,49 +32,61 @@ def page_views(text: pa.Array, lang: pa.Array, source: pa.Array, n_chars: pa.Arr
 
 
 def content_view(texts: pa.Array) -> np.ndarray:
-    """Square roots of the relative frequencies of hashed words, word beginnings, endings and repetitions."""
+    """What a text is made of: its words, their beginnings and endings, repetitions and kinds of characters.
+
+    The first ``WORD_SLOTS`` are the square roots of the relative frequencies of hashed words.
+    """
     words = split_words(texts, BLANK_SEPARATED, lower=False)
     rows = owners(words.bounds)
     two_bytes_at = np.ndarray(len(words.data) - 1, "<u2", words.data, strides=(1,))
     slots = [
-        words.hashes.view(np.int64) & (_WORD_SLOTS - 1),
+        words.hashes.view(np.int64) & (WORD_SLOTS - 1),
         _AFFIX_SLOTS[two_bytes_at[words.starts]],
         _AFFIX_SLOTS[two_bytes_at[words.stops - 2]],
     ]
-    row_starts, cells = rows * _WORD_SLOTS, len(texts) * _WORD_SLOTS
-    counts = [np.bincount(row_starts + slot, minlength=cells).reshape(-1, _WORD_SLOTS) for slot in slots]
+    row_starts, cells = rows * WORD_SLOTS, len(texts) * WORD_SLOTS
+    counts = [np.bincount(row_starts + slot, minlength=cells).reshape(-1, WORD_SLOTS) for slot in slots]
     stutters = (words.hashes[1:] == words.hashes[:-1]) & (rows[1:] == rows[:-1])
     counts.append(np.bincount(rows[1:][stutters], minlength=len(texts)))
     shares = np.divide(np.column_stack(counts), np.maximum(words.counts, 1)[:, None], dtype=np.float32)
-    return with_intercept(np.sqrt(shares))
-
 
-def metadata_view(texts: pa.Array, lang: pa.Array, source: pa.Array, n_chars: pa.Array) -> np.ndarray:
-    """Source, language, declared size and measurements of the page's layout. No word enters."""
     data, bounds = from_binary(texts.fill_null(""), np.uint8)
-    pages = [data[start:stop] for start, stop in pairwise(bounds)]
+    pages, size = [data[start:stop] for start, stop in pairwise(bounds)], np.maximum(np.diff(bounds), 1)
     histograms = np.array([np.bincount(page, minlength=256) for page in pages], np.int64).reshape(-1, 256)
-    blanks, line_breaks, capitals, digits, symbols = (histograms @ _BYTE_CLASSES).T
     compressor = zstandard.ZstdCompressor(level=-1)
     compressed = np.array([len(compressor.compress(page)) for page in pages])
-    size = np.maximum(np.diff(bounds), 1)
-    # Each measurement is scaled to lie mostly between 0 and 1.
+    measurements = [*np.sqrt((histograms @ _BYTE_CLASSES).T / size), compressed / size]
+    # Scaled so that a measurement weighs as much as one kind of frequencies.
+    return with_intercept(np.sqrt(shares), _ramps(measurements) / np.float32(np.sqrt(_RAMPS)))
+
+
+def metadata_view(texts: pa.Array, lang: pa.Array, source: pa.Array, n_chars: pa.Array) -> np.ndarray:
+    """Source, language and declared size, and the layout: of the text, only where its lines end counts."""
+    lines = pc.split_pattern(texts.fill_null("").cast(pa.binary()), b"\n")
+    bounds, lengths = list_bounds(lines), pc.binary_length(lines.flatten()).to_numpy()
+    line_counts = np.diff(bounds)
+
+    def mean(values: np.ndarray) -> np.ndarray:
+        return np.bincount(owners(bounds), values, len(texts)) / line_counts
+
     measurements = [
         np.log1p(np.maximum(n_chars.fill_null(0).to_numpy(), 0)) / 14,
-        np.log1p(size / (line_breaks + 1)) / 10,
-        np.log1p(size / (blanks + line_breaks + 1)) / 4,
-        np.sqrt(capitals / size),
-        np.sqrt(digits / size),
-        np.sqrt(symbols / size),
-        compressed / size,
+        np.log(line_counts) / 10,
+        np.log1p(mean(lengths)) / 10,
+        mean(np.abs(lengths - mean(lengths).repeat(line_counts))) / (mean(lengths) + 1),
+        mean(lengths < _SHORT_LINE_BYTES),
     ]
-    # A sum of ramps can follow any curve, such as one that favours medium values.
+    return with_intercept(_ramps(measurements), _one_hot(lang), _one_hot(source))
+
+
+def _ramps(measurements: list[np.ndarray]) -> np.ndarray:
+    """Values mostly from 0 to 1 as ramps, whose sum can follow any curve, such as a peak in the middle."""
     ramps = [np.clip(values[:, None] * _RAMPS - np.arange(_RAMPS), 0, 1) for values in measurements]
-    return with_intercept(np.column_stack([*ramps, _one_hot(lang), _one_hot(source)]).astype(np.float32))
+    return np.column_stack(ramps).astype(np.float32)
 
 
 def _one_hot(names: pa.Array) -> np.ndarray:
     slots = [
         xxhash.xxh32_intdigest(name or b"") % _NAME_SLOTS for name in names.cast(pa.binary()).to_pylist()
     ]
-    return np.eye(_NAME_SLOTS)[slots]
+    return np.eye(_NAME_SLOTS, dtype=np.float32)[slots]

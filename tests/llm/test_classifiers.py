@@ -1,16 +1,22 @@
 """The quality and toxicity classifiers by held-out accuracy, and the learners behind them."""
 
+import math
+import operator
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.llm import logistic, quality, toxicity
 from tallyframe.llm.arrays import bounds_of
 from tallyframe.llm.ftrl import FtrlProximal
 from tallyframe.llm.labelled import labelled_rows, sample_labels
 from tallyframe.llm.logistic import fit_logistic, sigmoid, with_intercept
 from tallyframe.llm.quality import drop_low_quality, score_quality, train_quality_model
+from tallyframe.llm.quality_views import page_views
+from tallyframe.llm.tables import SCHEMAS
 from tallyframe.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.helpers import assert_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, prose
@@ -34,7 +40,8 @@ def page_text(doc_id):
     return junk[doc_id % 3] if doc_id % 4 == 0 else " ".join(words)
 
 
-def test_co_training_separates_unlabelled_junk_from_prose(corpus, table):
+@pytest.mark.parametrize("sources_tell", [False, True])
+def test_co_training_separates_unlabelled_junk_from_prose(corpus, table, sources_tell):
     odd = [
         *enumerate(ODD_TEXTS, 1000),
         (2000, " ".join(prose(0, 100_000))),
@@ -42,9 +49,12 @@ def test_co_training_separates_unlabelled_junk_from_prose(corpus, table):
         (1, page_text(1)),
     ]
     docs = pages(corpus([*((doc_id, page_text(doc_id)) for doc_id in range(600)), *odd]))
+    if sources_tell:
+        docs = docs.withColumn("source", F.when(F.col("doc_id") % 4 == 0, "farm").otherwise(F.col("source")))
     labels = table("doc_id bigint, quality int", [(doc_id, int(doc_id % 4 > 0)) for doc_id in range(80)])
     model = train_quality_model(docs, labels, rounds=2, pseudo_labels_per_round=100)
-    assert all(100 < count <= 200 for count in model.pseudo_labels)
+    # A view teaches only as far as it knows anything.
+    assert [100 < count <= 200 for count in model.pseudo_labels] == [sources_tell, True]
     scored = rows_of(score_quality(docs, model))
     scores = {doc_id: score for doc_id, score, _ in scored}
     assert len(scored) == 600 + len(odd) and all(
@@ -135,3 +145,82 @@ def test_logistic_regression_recovers_known_weights():
     features = with_intercept(*draw.normal(size=(2, 20_000)))
     labels = draw.random(20_000) < sigmoid(features @ [2.0, -1.0, 0.5])
     assert fit_logistic(features, labels, 0.01) == pytest.approx([2.0, -1.0, 0.5], abs=0.1)
+
+
+def test_logistic_regression_equals_plain_gradient_descent_and_reports_a_miss(monkeypatch, caplog):
+    draw = random.Random(0)
+    rows = [[draw.gauss(0, 1), draw.gauss(0, 1), 1.0] for _ in range(40)]
+    labels, weights = [int(x + draw.gauss(0, 1) > y) for x, y, _ in rows], [0.0] * 3
+    for _ in range(500):
+        logits = [sum(map(operator.mul, row, weights)) for row in rows]
+        errors = [1 / (1 + math.exp(-logit)) - label for logit, label in zip(logits, labels, strict=True)]
+        slopes = [sum(map(operator.mul, errors, column)) for column in zip(*rows, strict=True)]
+        weights = [weight - 0.05 * (slope + weight) for weight, slope in zip(weights, slopes, strict=True)]
+    assert fit_logistic(np.array(rows), np.array(labels), 1.0) == pytest.approx(weights, abs=1e-3)
+    monkeypatch.setattr(logistic, "_NEWTON_STEPS", 1)
+    fit_logistic(np.array(rows), np.array(labels), 1.0)
+    assert caplog.text.count("still improving") == 1
+
+
+def test_ftrl_equals_the_published_update_example_by_example():
+    draw, rate, l1 = random.Random(0), 0.5, 0.4
+    learner, pull, squares = FtrlProximal(np.full(6, rate), np.full(6, l1)), [0.0] * 6, [0.0] * 6
+
+    def weight(feature):
+        shrunk = math.copysign(max(abs(pull[feature]) - l1, 0), -pull[feature])
+        return shrunk * rate / (1 + math.sqrt(squares[feature]))
+
+    for _ in range(200):
+        features = draw.sample(range(6), 3)
+        label = int(0 in features or draw.random() < 0.1)
+        learner.update(np.array(features), np.array([0, 3]), np.array([label]))
+        error = 1 / (1 + math.exp(-sum(map(weight, features)))) - label
+        for feature in features:
+            growth = math.sqrt(squares[feature] + error**2) - math.sqrt(squares[feature])
+            pull[feature] += error - growth / rate * weight(feature)
+            squares[feature] += error**2
+    assert learner.weights() == pytest.approx([weight(feature) for feature in range(6)])
+
+
+def test_cross_validation_prefers_a_setting_that_learns_and_bytes_bound_the_sample(corpus, table):
+    docs = corpus([(doc_id, remark(doc_id)) for doc_id in range(600)])
+    labels = table("doc_id bigint, toxic int", [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(600)])
+    lively, frozen = toxicity.Setting(10, 0.1), toxicity.Setting(10, 1e6)
+    losses = toxicity.cross_validate(docs, labels, [lively, frozen], folds=2)
+    assert losses[lively] < 0.1 < 0.4 < losses[frozen]
+    sample = toxicity._examples(docs, labels, 600, 10_000).collect()
+    assert 9000 < sum(len(row.text) for row in sample) <= 10_000
+
+
+def test_rounds_carry_few_labels_from_one_view_to_the_other(table):
+    """Labels cover one topic and one site per class. Other topics and sites are known only through these."""
+
+    def page(doc_id):
+        good, topic, site = doc_id % 2, doc_id // 2 % 2, doc_id // 4 % 2
+        text = " ".join(f"{'bgxy'[2 * topic + good] * 3}{word}" for word in prose(doc_id, 60, vocabulary=9))
+        return doc_id, text, "en", ["spam", "wiki", "scam", "news"][2 * site + good], 400
+
+    docs = table(SCHEMAS["documents"], [page(doc_id) for doc_id in range(800)])
+    labels = table("doc_id bigint, quality int", [(n, n % 2) for n in range(160) if n % 8 < 2])
+
+    def chance_of_the_truth(rounds):
+        model = train_quality_model(docs, labels, rounds=rounds)
+        scores = score_quality(docs.where("doc_id % 8 >= 6"), model)
+        return min(score if doc_id % 2 else 1 - score for doc_id, score, _ in rows_of(scores))
+
+    assert chance_of_the_truth(rounds=0) < 0.6 and chance_of_the_truth(rounds=2) > 0.9
+
+
+def test_cut_offs_keep_exactly_the_highest_ranks_and_never_split_a_tie(table):
+    draw = random.Random(0)
+    ranks = [(draw.choice([7, 7, 9]) << 48) + draw.randrange(2**20) for _ in range(500)]
+    votes = [(label, rank) for label in (2, 3, 4) for rank in ranks] + [(5, 8)] + [(5, 6)] * 3
+    chosen = quality._highest_ranks(table("label int, rank bigint", votes), {2: 300, 3: 0, 4: 900, 5: 3})
+    expected = [(2, rank) for rank in sorted(ranks)[-300:]] + [(4, rank) for rank in ranks] + [(5, 8)]
+    assert_rows(chosen, expected)
+
+
+def test_the_metadata_view_sees_no_character_of_the_text():
+    texts, facts = pa.array(["Plain words\nhere", "$$$ 1111 AA\n####"]), [pa.array(["en"] * 2)] * 2
+    content, metadata = page_views(texts, *facts, pa.array([16, 16]))
+    assert (metadata[0] == metadata[1]).all() and (content[0] != content[1]).any()
