@@ -19,14 +19,17 @@ from tallyframe.llm.tokens import default_tokenizer
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the co-trained classifier rejects, which include null and wordless texts."""
+    """Drop the documents that the co-trained classifier rejects, which include null and wordless texts.
+
+    Each row is judged by its whole text, however long, so repeated rows stay or go together.
+    """
     return drop_low_quality(docs, train_quality_model(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a similarity of 0.8 on five-word shingles, keep the one with the smallest id.
 
-    Wordless texts and null ids link with nothing and stay. A repeated row stays once.
+    Wordless texts and null ids link with nothing and stay. A repeated row stays once. Long texts count whole.
     """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
@@ -34,18 +37,25 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that a smaller id holds too, and recount ``n_chars``.
 
-    A document that loses every word goes. Null texts, wordless texts and null ids stay as they are.
+    A document that loses every word goes. Null texts, wordless texts and null ids stay as they are. Long
+    texts are searched whole. Rows that share an id take nothing from each other.
     """
     return drop_repeats(docs, window=50).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row that holds ten consecutive words of a benchmark item, or a whole shorter item."""
+    """Drop each row that holds ten consecutive words of a benchmark item, or a whole shorter item.
+
+    Long texts are searched whole. Null and wordless texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row as pieces of 2,048-token sequences. A null text is the end id alone."""
+    """The token ids of every row as pieces of 2,048-token sequences.
+
+    A null or empty text is the end id alone, a long one spans many sequences, and each copy is packed.
+    """
     return pack_documents(docs, default_tokenizer(), end_id=1, sequence_length=2048)
 
 

@@ -38,7 +38,8 @@ def pack_documents(
     integers. Every id lies in exactly one piece, and only the last sequence can be short.
 
     A null or empty text gives ``end_id`` alone, and a long one spans several sequences. Ties on the curve go
-    by ``doc_id``, nulls first. Repeated rows are each packed. Other columns are ignored.
+    by ``doc_id``, nulls first. Repeated rows are each packed, and no rows give no pieces. Other columns
+    are ignored.
     """
     if sequence_length < 1 or not 1 < dimensions <= _KEY_BITS:
         raise ValueError(f"a sequence needs at least one token, and the curve 2 to {_KEY_BITS} dimensions")

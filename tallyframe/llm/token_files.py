@@ -32,7 +32,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """Write the ids of all texts, each followed by ``end_id``, to a new folder by rising ``doc_id``.
 
     A null or empty text gives ``end_id`` alone. Null ids come first. Rows that share an id are all written,
-    in the order of a hash of their texts. Other columns are ignored.
+    in the order of a hash of their texts. A text of any length is one record. Other columns are ignored.
     """
     order = ["doc_id", "text_hash"]
     in_order = (

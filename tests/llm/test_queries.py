@@ -87,6 +87,7 @@ def test_licence_digests_of_a_made_up_folder(spark, data_folder):
 
 def test_every_stage_removes_its_own_cases_and_nothing_else(spark, data_folder, with_clashes, token_ids):
     clean = {doc_id: " ".join(prose(doc_id, 200)) for doc_id in range(60)}
+    clean[59] = " ".join(prose(59, 40_000))
     junk = {doc_id: "$$$ ".join(prose(doc_id, 200)) for doc_id in range(100, 130)}
     own_words, question = " ".join(prose(201, 150)), " ".join(prose(202, 12))
     planted = {
@@ -94,10 +95,11 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, data_folder,
         201: f"{' '.join(prose(2, 60))} {own_words}",
         202: f"{' '.join(prose(203, 200))} {question}",
         203: None,
+        204: "",
     }
     rows = [*(clean | junk | planted).items(), (3, clean[3]), (None, " ".join(prose(204, 200)))]
     folder = data_folder(
-        documents=[(doc_id, text, "en", None, text and len(text)) for doc_id, text in rows],
+        documents=[(doc_id, text, "en", None, None if text is None else len(text)) for doc_id, text in rows],
         labels=[(doc_id, int(doc_id in clean), None) for doc_id in [*range(40), *range(100, 120)]],
         benchmark=[(1, question)],
     )
@@ -110,7 +112,7 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, data_folder,
             sorted(row.doc_id for row in docs.select("doc_id").exceptAll(kept.select("doc_id")).collect())
         )
         docs = kept
-    assert removed == [[*junk, 203], [3, 200], [], [202]]
+    assert removed == [[*junk, 203, 204], [3, 200], [], [202]]
     final = clean | {201: own_words, None: rows[-1][1]}
     assert_rows(
         docs.select("doc_id", "text", "n_chars"), [(key, text, len(text)) for key, text in final.items()]
@@ -121,6 +123,14 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, data_folder,
     assert packed == {key: np.array([*token_ids(text), 1], ID_TYPE).tobytes() for key, text in final.items()}
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:-1]])
+def test_later_stages_keep_texts_without_words(spark, data_folder, stage):
+    rows = [(doc_id, text, None, None, text and len(text)) for doc_id, text in enumerate([None, " ", None])]
+    rows.append((9, "", None, None, 0))
+    folder = data_folder(documents=rows, benchmark=[(1, ""), (2, "word")])
+    assert_rows(stage(spark, read_corpus_table(spark, folder, "documents"), folder), rows)
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, data_folder):
     assert_rows(corpus_pipeline.run(spark, data_folder()), [])
 
@@ -128,6 +138,13 @@ def test_the_pipeline_runs_on_empty_tables(spark, data_folder):
 @pytest.mark.parametrize(
     "query",
     [
+        queries.near_duplicate_components,
+        queries.document_quality,
+        queries.token_file_index,
+        queries.document_toxicity,
+        queries.url_verdicts,
+        queries.document_languages,
+        corpus_pipeline.run,
         queries.packed_pieces,
         queries.repeated_passages,
         queries.embedding_neighbours,

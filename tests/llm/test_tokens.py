@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallyframe.llm import simple8b, tokens
+from tallyframe.llm import packing, simple8b, tokens
 from tallyframe.llm.arrays import bounds_of
 from tallyframe.llm.hilbert import hilbert_keys
 from tallyframe.llm.packing import assemble_sequences, pack_documents
@@ -173,6 +173,17 @@ def test_documents_on_one_topic_lie_together(corpus):
     assert sum(one != other for one, other in itertools.pairwise(order)) <= 10
 
 
+@pytest.mark.usefixtures("large_table_plans")
+def test_documents_follow_the_curve_and_then_their_ids(corpus, token_ids):
+    def place(row):
+        ids = np.array([*token_ids(row[1]), 1])
+        return packing._curve_keys(ids, bounds_of([len(ids)]), 4)[0], row[0] is not None, row[0]
+
+    firsts = pack_documents(corpus(mixed_corpus()), default_tokenizer(), end_id=1).where("start = 0")
+    order = [piece.doc_id for piece in firsts.orderBy("sequence_id", "offset").collect()]
+    assert order == [doc_id for doc_id, _ in sorted(mixed_corpus(), key=place)]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, corpus, tmp_path):
     write_token_files(corpus([]), str(tmp_path / "tokens"), default_tokenizer(), end_id=2)
     assert_rows(read_token_files(spark, str(tmp_path / "tokens")), [])
