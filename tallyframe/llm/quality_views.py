@@ -18,6 +18,7 @@ PAGE_COLUMNS = ["text", "lang", "source", "n_chars"]
 WORD_SLOTS = 256
 
 _SHORT_LINE_BYTES = 30
+_COMPRESSED_BLOCK_BYTES = 2048
 _NAME_SLOTS = 32
 _RAMPS = 16
 # The slot of each pair of bytes that can begin or end a word.
@@ -53,9 +54,7 @@ def content_view(texts: pa.Array) -> np.ndarray:
     data, bounds = from_binary(texts.fill_null(""), np.uint8)
     pages, size = [data[start:stop] for start, stop in pairwise(bounds)], np.maximum(np.diff(bounds), 1)
     histograms = np.array([np.bincount(page, minlength=256) for page in pages], np.int64).reshape(-1, 256)
-    compressor = zstandard.ZstdCompressor(level=-1)
-    compressed = np.array([len(compressor.compress(page)) for page in pages])
-    measurements = [*np.sqrt((histograms @ _BYTE_CLASSES).T / size), compressed / size]
+    measurements = [*np.sqrt((histograms @ _BYTE_CLASSES).T / size), _compressed_sizes(pages) / size]
     # Scaled so that a measurement weighs as much as one kind of frequencies.
     return with_intercept(np.sqrt(shares), _ramps(measurements) / np.float32(np.sqrt(_RAMPS)))
 
@@ -79,6 +78,15 @@ def metadata_view(texts: pa.Array, lang: pa.Array, source: pa.Array, n_chars: pa
     return with_intercept(_ramps(measurements), _one_hot(lang), _one_hot(source))
 
 
+def _compressed_sizes(pages: list[np.ndarray]) -> np.ndarray:
+    """Block by block, or a long page would seem repetitive merely because it has used every word before."""
+    compressor, sizes = zstandard.ZstdCompressor(level=-1), np.zeros(len(pages))
+    for number, page in enumerate(pages):
+        for start in range(0, len(page), _COMPRESSED_BLOCK_BYTES):
+            sizes[number] += len(compressor.compress(page[start : start + _COMPRESSED_BLOCK_BYTES]))
+    return sizes
+
+
 def _ramps(measurements: list[np.ndarray]) -> np.ndarray:
     """Values mostly from 0 to 1 as ramps, whose sum can follow any curve, such as a peak in the middle."""
     ramps = [np.clip(values[:, None] * _RAMPS - np.arange(_RAMPS), 0, 1) for values in measurements]
