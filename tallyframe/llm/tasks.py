@@ -27,16 +27,20 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _contexts_with_library = WeakSet()
 
+# Give these to a session for corpus work. The operators never change a setting that the session names itself.
+SESSION_SETTINGS = {_BATCH_BYTES: str(2 * CHUNK_BYTES), _SHUFFLE_CLEANUP: "true"}
+
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now as a table in the shared folder, and free the shuffle files that made it."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    if settings.get(_SHUFFLE_CLEANUP, None) is not None:
+        return materialize(rows, label)
+    settings.set(_SHUFFLE_CLEANUP, SESSION_SETTINGS[_SHUFFLE_CLEANUP])
     try:
         return materialize(rows, label)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        settings.unset(_SHUFFLE_CLEANUP)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -126,7 +130,7 @@ def _prepare_workers(spark: SparkSession) -> None:
     A batch lies outside the JVM's heap and again in the worker, and Spark's own limit is many times as large.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, 2 * CHUNK_BYTES)
+        spark.conf.set(_BATCH_BYTES, SESSION_SETTINGS[_BATCH_BYTES])
     _ship_library(spark)
 
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tallyframe.llm.tasks import CHUNK_BYTES, map_batches
+from tallyframe.llm.tasks import CHUNK_BYTES, SESSION_SETTINGS, map_batches, store
 from tallyframe.llm.workers import once_per_stage
 from tests.helpers import settings
 
@@ -29,6 +29,14 @@ def test_a_batch_size_named_by_the_session_is_kept(spark):
         assert len(batch_sizes(spark)) == 1
 
 
+def test_a_session_with_the_corpus_settings_is_never_changed(spark, monkeypatch):
+    session = spark.newSession()
+    for key, value in SESSION_SETTINGS.items():
+        session.conf.set(key, value)
+    monkeypatch.setattr(type(session.conf), "set", None)
+    assert store(session.range(3), "numbers").count() == 3 and batch_sizes(session)
+
+
 def test_a_value_is_shared_within_a_stage_and_dropped_after_it(monkeypatch):
     def value_in(stage):
         monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(stageId=lambda: stage))
