@@ -97,6 +97,20 @@ def test_the_report_equals_brute_force_far_from_zero(embeddings):
     assert found["identity_error"].nunique() == 1 and found["identity_error"].max() < 1e-13
 
 
+def test_wide_vectors_are_whitened_without_ever_spanning_their_space(embeddings, monkeypatch):
+    vectors, widest, project = cloud(300, 600) / np.arange(1, 601), [], eigen._rayleigh_ritz
+
+    def watched(space, images):
+        widest.append(space.shape[1])
+        return project(space, images)
+
+    monkeypatch.setattr(eigen, "_rayleigh_ritz", watched)
+    model = fit_whitening(embeddings(vectors.tolist()), 3)
+    values, directions = (part[..., :-4:-1] for part in np.linalg.eigh(np.cov(vectors.T, bias=True)))
+    assert np.allclose(model.variances, values, rtol=1e-13, atol=0) and max(widest) <= 42
+    assert np.abs(np.abs(model.components) - np.abs(directions)).max() < 1e-12
+
+
 def test_a_deviation_beyond_64_bits_is_null(embeddings):
     report = whitening_report(embeddings([[0], [2**40], [2**41]], "bigint"))
     assert_rows(report.select("vec_id", "deviation"), [(0, None), (1, 0), (2, None)])
