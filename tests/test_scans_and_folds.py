@@ -103,7 +103,9 @@ def test_retried_and_lost_work_counts_once(spark):
     assert folded.collect()[0].ids == list(range(30))
 
 
-def test_no_rows_give_the_empty_state(spark, table):
+def test_empty_partitions_and_tables_give_the_empty_state(spark, table):
+    sparse = spark.range(40, numPartitions=20).where("id IN (7, 39)")
+    assert_rows(fold_table(sparse, listing(), 2).select("ids"), [([7, 39],)])
     for rows in (table("id bigint", []), spark.range(9, numPartitions=5).where("id % 10 = 9")):
         assert_rows(fold_table(rows, listing(), 2).select("ids"), [([],)])
     with pytest.raises(ValueError, match="at least two"):
