@@ -27,7 +27,7 @@ GROUPED_BY = "grouped_by"
 
 MAX_PARENT_CELLS = 50_000
 
-# A parent with fewer rows per cell than this saves too little.
+# Every task shuffles its own copy of each cell, so it should have at least this many rows for one.
 _MIN_ROWS_PER_CELL = 50
 _NUMBER = "_grouping"
 
@@ -52,7 +52,8 @@ def grouping_moments(
     estimates = [F.approx_count_distinct(F.struct(column(name))).alias(name) for name in factors]
     narrow = rows.select(*columns(factors), column(target).alias("_target"))
     stored = materialize(narrow.observe(seen, F.count("*").alias("_rows"), *estimates), "factors")
-    parents = choose_parents(wanted, seen.get, min(max_parent_cells, seen.get["_rows"] // _MIN_ROWS_PER_CELL))
+    rows_per_core = seen.get["_rows"] // rows.sparkSession.sparkContext.defaultParallelism
+    parents = choose_parents(wanted, seen.get, min(max_parent_cells, rows_per_core // _MIN_ROWS_PER_CELL))
 
     every = list(dict.fromkeys([*wanted, *parents]))
     numbers = {grouping: number for number, grouping in enumerate(every)}
