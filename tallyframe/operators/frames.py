@@ -37,6 +37,7 @@ _POSITION = "_position"
 _WHOLE_TABLE = "_whole_table"
 _MERGES = {"sum": SUM, "count": SUM, "min": MIN, "max": MAX}
 _PARTS = {**{function: [function] for function in _MERGES}, "avg": ["sum", "count"]}
+_FINISHES = {"avg": F.try_divide, "count": F.zeroifnull}
 
 
 class Rows(NamedTuple):
@@ -81,6 +82,11 @@ class _Span(NamedTuple):
     def fits_tiles(self) -> bool:
         return self.axis == _POSITION and None not in self and max(-self.start, self.end) <= MAX_BORDER_ROWS
 
+    @property
+    def slides_far(self) -> bool:
+        """A plain window adds up such a frame anew for every row, which is too slow for any group."""
+        return self.axis == _POSITION and None not in self and not self.fits_tiles
+
 
 class _Part(NamedTuple):
     """A column that first holds a row's own value, and in the end the merged values of the row's frame."""
@@ -102,28 +108,15 @@ def with_frames(
     Null is a key like any other, and without keys the table is one group. Rows that tie in ``order`` take
     consecutive positions. An empty frame gives null, or 0 for ``count``.
     """
-    helpers, parts, results = {} if keys else {_WHOLE_TABLE: F.lit(0)}, [], {}
-    for name, (function, value, frame) in frames.items():
-        if function not in _PARTS:
-            raise ValueError(f"{name}: {function!r} is not one of {sorted(_PARTS)}")
-        span, axis = _span_of(rows, frame)
-        has_frame = F.lit(True) if axis is None else axis.isNotNull()
-        helpers |= {} if axis is None else {span.axis: axis}
-        merged = []
-        for step in _PARTS[function]:
-            parts.append(_Part(f"_part_{len(parts)}", _MERGES[step], span))
-            own = column(value).isNotNull().cast("bigint") if step == "count" else column(value)
-            helpers[parts[-1].name] = F.when(has_frame, own)
-            merged.append(F.when(has_frame, F.col(parts[-1].name)))
-        results[name] = {"avg": F.try_divide, "count": F.zeroifnull}.get(function, F.coalesce)(*merged)
+    helpers, parts, results = _decompose(rows, frames)
 
     def finished(framed: DataFrame) -> DataFrame:
         named = framed.withColumns({position: F.col(_POSITION), **results})
-        return named.drop(_POSITION, *helpers)
+        return named.drop(_POSITION, _WHOLE_TABLE, *helpers)
 
-    prepared = rows.withColumns(helpers)
-    if not keys:
-        keys, ordinary, large = [_WHOLE_TABLE], prepared.where(F.lit(False)), prepared
+    prepared = rows.withColumns(helpers if keys else {**helpers, _WHOLE_TABLE: F.lit(0)})
+    if not keys or any(part.span.slides_far for part in parts):
+        keys, ordinary, large = keys or [_WHOLE_TABLE], prepared.where(F.lit(False)), prepared
     elif (hot := probe_hot_keys(prepared, keys)) is not None:
         ordinary, large = split_by_keys(prepared, keys, hot)
     else:
@@ -133,6 +126,27 @@ def with_frames(
     return plain.union(sliced.select(*[column(field.name).cast(field.dataType) for field in plain.schema]))
 
 
+def _decompose(
+    rows: DataFrame, frames: Mapping[str, Framed]
+) -> tuple[dict[str, Column], list[_Part], dict[str, Column]]:
+    """The helper columns to start from, those of them that are merged over frames, and the final results."""
+    helpers, parts, results = {}, [], {}
+    for name, (function, value, frame) in frames.items():
+        if function not in _PARTS:
+            raise ValueError(f"{name}: {function!r} is not one of {sorted(_PARTS)}")
+        (span, axis), has_frame, merged = _span_of(rows, frame), F.lit(True), []
+        if axis is not None:
+            helpers[span.axis], has_frame = axis, axis.isNotNull()
+        for step in _PARTS[function]:
+            part = _Part(f"_part_{len(parts)}", _MERGES[step], span)
+            own = column(value).isNotNull().cast("bigint") if step == "count" else column(value)
+            helpers[part.name] = F.when(has_frame, own)
+            merged.append(F.when(has_frame, F.col(part.name)))
+            parts.append(part)
+        results[name] = _FINISHES[function](*merged) if function in _FINISHES else merged[0]
+    return helpers, parts, results
+
+
 def _span_of(rows: DataFrame, frame: Rows | Range) -> tuple[_Span, Column | None]:
     """The frame as a span, and the values of its axis unless that is the position."""
     axis_name, axis, offset_type = _POSITION, None, int

@@ -22,9 +22,9 @@ ROW_FRAMES = [
     Framed("max", "value", Rows(-1, -1)),
     Framed("count", "value", Rows(2, 4)),
     Framed("sum", "value", Rows(None, -2)),
-    Framed("sum", "value", Rows(-150, 30)),
     Framed("count", "value", Rows(None, None)),
 ]
+LONG_FRAMES = [Framed("sum", "value", Rows(-150, 30)), Framed("min", "value", Rows(-2, 0))]
 RANGE_FRAMES = [
     Framed("sum", "value", Range("at", -7, 0)),
     Framed("max", "value", Range("at", -7, 0)),
@@ -56,7 +56,7 @@ def by_brute_force(rows, wanted):
     return expected
 
 
-@pytest.mark.parametrize("wanted", [ROW_FRAMES, RANGE_FRAMES], ids=["rows", "ranges"])
+@pytest.mark.parametrize("wanted", [ROW_FRAMES, LONG_FRAMES, RANGE_FRAMES], ids=["rows", "long", "ranges"])
 def test_hot_and_ordinary_groups_equal_brute_force(table, large_table_plans, monkeypatch, wanted):
     monkeypatch.setattr(frames, "MAX_BORDER_ROWS", 10)
     pick = random.Random(3).choice
@@ -68,7 +68,7 @@ def test_hot_and_ordinary_groups_equal_brute_force(table, large_table_plans, mon
     rows += rows[:1] * 200
     source = table("`the key` string, id int, at int, value int", rows)
     found = with_frames(source, ["the key"], [F.col("id")], {f"f{n}": one for n, one in enumerate(wanted)})
-    assert "Union" in plan_of(found)
+    assert ("Union" in plan_of(found)) == (wanted is not LONG_FRAMES)
     assert_rows(found, by_brute_force(rows, wanted))
 
 
