@@ -114,11 +114,7 @@ def lose_executor(spark: SparkSession) -> None:
 
 def shuffle_meter(spark: SparkSession) -> Callable[[], int]:
     """A function that tells how many bytes all jobs have shuffled since this call."""
-    context = spark.sparkContext._jsc.sc()
-
-    def written() -> int:
-        context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorSummary("driver").totalShuffleWrite()
-
-    before = written()
-    return lambda: written() - before
+    executor = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
+    written = executor.metricRegistry().counter("shuffleBytesWritten")
+    before = written.getCount()
+    return lambda: written.getCount() - before
