@@ -120,8 +120,8 @@ def test_odd_texts_and_the_end_of_a_long_one_are_judged(spark, labelled, corpus,
     model = train_language_model(labelled(examples), rank_file)
     lose_executor(spark)
     cases = [(1, None, "und"), (2, "", "und"), (3, "12 -- \N{COMBINING ACUTE ACCENT} \U0001f600", "und")]
-    cases += [(4, "ΛΟΛΟ", "el"), (4, "ΛΟΛΟ", "el"), (None, "語言", "zh"), (5, "ab" * 10_000, "aa")]
-    cases += [(6, "ab " * 200_000 + "ko " * 400_000, "kk")]
+    cases += [(4, "ΛΟΛΟ", "el"), (4, "ΛΟΛΟ", "el"), (None, "語言", "zh")]
+    cases += [(5, "ko" * 400_000 + "ab" * 800_000, "aa"), (6, "ab " * 200_000 + "ko " * 400_000, "kk")]
     found = identify_languages(corpus([case[:2] for case in cases]), model)
     expected = [(doc_id, language, language == "und") for doc_id, _, language in cases]
     assert_rows(found.select("doc_id", "lang_pred", F.col("score") == 0), expected)
