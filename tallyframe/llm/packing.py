@@ -17,7 +17,7 @@ from tallyframe.llm.arrays import bounds_of, from_binary, owners, ranges, to_bin
 from tallyframe.llm.hilbert import hilbert_keys
 from tallyframe.llm.offsets import shard_starts
 from tallyframe.llm.tasks import map_chunks, store
-from tallyframe.llm.tokens import ID_TYPE, TextEncoder, broadcast_vocabulary, encoder_for
+from tallyframe.llm.tokens import ID_TYPE, broadcast_vocabulary, encoder_for, largest_id
 from tallyframe.llm.words import combine, mix
 
 _HASHED_FEATURES = 1024
@@ -44,7 +44,7 @@ def pack_documents(
     if sequence_length < 1 or not 1 < dimensions <= _KEY_BITS:
         raise ValueError(f"a sequence needs at least one token, and the curve 2 to {_KEY_BITS} dimensions")
     vocabulary = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
-    stored_type = np.min_scalar_type(max(end_id, TextEncoder(vocabulary.value).largest_id))
+    stored_type = np.min_scalar_type(max(end_id, largest_id(vocabulary.value)))
     encoded = map_chunks(
         docs.select(F.col("doc_id").cast("bigint"), "text"),
         partial(_encode_and_locate, vocabulary, end_id, dimensions, stored_type),

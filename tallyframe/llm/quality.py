@@ -18,6 +18,7 @@ from tallyframe.llm.labelled import labelled_rows, sample_labels
 from tallyframe.llm.logistic import fit_logistic, sigmoid, with_intercept
 from tallyframe.llm.quality_views import PAGE_COLUMNS, WORD_SLOTS, page_views
 from tallyframe.llm.tasks import map_chunks, store, text_function
+from tallyframe.llm.workers import return_free_memory
 
 MAX_LABELLED = 10_000
 KEEP_FROM = 0.5
@@ -78,27 +79,9 @@ def train_quality_model(
     """
     pages = docs.select("doc_id", *_page_columns())
     sample = sample_labels(pages, labels, "quality", max_labelled)
-    known = _collect_examples(pages, sample)
-    held_back = np.arange(len(known.labels)) % _CALIBRATION_SHARE == _CALIBRATION_SHARE - 1
-    lessons = [(view[~held_back], known.labels[~held_back]) for view in known.views]
-    weights, trust = _fit_views(lessons), list(map(_trust, lessons, _PENALTIES))
-    good = round(pseudo_labels_per_round * (known.labels.sum() + 1) / (len(known.labels) + 2))
-    quotas = [pseudo_labels_per_round - good, good]
-    unlabelled = pages.join(sample, "doc_id", "left_anti")
-    for number in range(rounds):
-        candidates = unlabelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number)
-        surest = _surest(candidates, list(map(np.multiply, weights, trust)), confidence, quotas)
-        taught = _collect_examples(candidates, surest)
-        teachers, pseudo_labels = np.divmod(taught.labels, 2)
-        for pupil, (features, answers) in enumerate(lessons):
-            told = (teachers >> (1 - pupil)) & 1 == 1
-            features = np.vstack([features, taught.views[pupil][told]])
-            lessons[pupil] = features, np.append(answers, pseudo_labels[told])
-        weights = _fit_views(lessons)
-    counts = [len(answers) - int(np.sum(~held_back)) for _, answers in lessons]
-    return _calibrate(
-        weights, _Examples([view[held_back] for view in known.views], known.labels[held_back]), counts
-    )
+    model = _co_train(pages, sample, rounds, pseudo_labels_per_round, confidence)
+    return_free_memory()
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
@@ -129,21 +112,60 @@ def _logits(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return (features * weights).sum(axis=1, dtype=np.float64)
 
 
-def _fit_views(lessons: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
-    return [fit_logistic(*lesson, penalty) for lesson, penalty in zip(lessons, _PENALTIES, strict=True)]
+class _Pupil:
+    """One view's examples. Room for all of them is made at once, because they are most of the memory used."""
 
+    def __init__(self, features: np.ndarray, answers: np.ndarray, penalty: float, further: int):
+        self._room = np.empty((len(answers) + further, features.shape[1]), np.float32)
+        self._answers, self._penalty = answers[:0], penalty
+        self.learn(features, answers)
+        self.trust = self._trust()
 
-def _trust(lesson: tuple[np.ndarray, np.ndarray], penalty: float) -> float:
-    """How far, from 0 to 1, a view's logits hold on labels that it has not learned.
+    def __len__(self) -> int:
+        return len(self._answers)
+
+    def learn(self, features: np.ndarray, answers: np.ndarray) -> None:
+        """Add examples, and fit the ``weights`` anew."""
+        self._room[len(self) : len(self) + len(answers)] = features
+        self._answers = np.append(self._answers, answers)
+        self.weights = fit_logistic(self._room[: len(self)], self._answers, self._penalty)
+
+    def _trust(self) -> float:
+        """How far, from 0 to 1, the view's logits hold on labels that it has not learned.
+
+        A view that merely memorises a few labels is sure of much that is wrong, and must not teach that.
+        """
+        features, unseen_logits = self._room[: len(self)], np.zeros(len(self))
+        for fold in range(_TRUST_FOLDS):
+            is_seen = np.arange(len(self)) % _TRUST_FOLDS != fold
+            weights = fit_logistic(features, self._answers, self._penalty, row_weights=is_seen)
+            unseen_logits[~is_seen] = (features @ weights)[~is_seen]
+        return float(np.clip(fit_logistic(with_intercept(unseen_logits), self._answers, 1.0)[0], 0, 1))
 
-    A view that merely memorises a few labels is sure of much that is wrong, and must not teach that.
-    """
-    features, answers = lesson
-    folds, unseen_logits = np.arange(len(answers)) % _TRUST_FOLDS, np.zeros(len(answers))
-    for fold in range(_TRUST_FOLDS):
-        weights = fit_logistic(features[folds != fold], answers[folds != fold], penalty)
-        unseen_logits[folds == fold] = _logits(features[folds == fold], weights)
-    return float(np.clip(fit_logistic(with_intercept(unseen_logits), answers, 1.0)[0], 0, 1))
+
+def _co_train(
+    pages: DataFrame, sample: DataFrame, rounds: int, quota: int, confidence: float
+) -> QualityModel:
+    known = _collect_examples(pages, sample)
+    good = round(quota * (known.labels.sum() + 1) / (len(known.labels) + 2))
+    # The examples come in the order of a hash, so those at the end are as good as any.
+    learned = len(known.labels) - len(known.labels) // _CALIBRATION_SHARE
+    pupils = [
+        _Pupil(view[:learned], known.labels[:learned], penalty, rounds * quota)
+        for view, penalty in zip(known.views, _PENALTIES, strict=True)
+    ]
+    unlabelled = pages.join(sample, "doc_id", "left_anti")
+    for number in range(rounds):
+        candidates = unlabelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number)
+        trusted = [pupil.weights * pupil.trust for pupil in pupils]
+        taught = _collect_examples(candidates, _surest(candidates, trusted, confidence, [quota - good, good]))
+        teachers, pseudo_labels = np.divmod(taught.labels, 2)
+        for view, pupil in enumerate(pupils):
+            told = (teachers >> (1 - view)) & 1 == 1
+            pupil.learn(taught.views[view][told], pseudo_labels[told])
+    held_back = _Examples([view[learned:] for view in known.views], known.labels[learned:])
+    weights, counts = [pupil.weights for pupil in pupils], [len(pupil) - learned for pupil in pupils]
+    return _calibrate(weights, held_back, counts)
 
 
 def _calibrate(weights: list[np.ndarray], held_back: _Examples, pseudo_labels: list[int]) -> QualityModel:
@@ -225,15 +247,13 @@ def _collect_examples(pages: DataFrame, sample: DataFrame) -> _Examples:
     """Both views of the documents of a bounded sample, in an order that depends on their ids alone."""
     rows = labelled_rows(pages, sample).withColumn("order", F.xxhash64("doc_id"))
     table = map_chunks(rows, _describe, "order bigint, label int, content binary, metadata binary").toArrow()
-    if not len(table):
-        return _Examples(
-            page_views(*[pa.array([], pa.string())] * 3, pa.array([], pa.int64())), np.empty(0, int)
-        )
-    table = table.sort_by("order")
-    views = [
-        from_binary(table[name], np.float16)[0].reshape(len(table), -1).astype(np.float32) for name in _VIEWS
-    ]
-    return _Examples(views, table["label"].to_numpy())
+    no_pages = page_views(*[pa.array([], pa.string())] * 3, pa.array([], pa.int64()))
+    views = [np.empty((len(table), view.shape[1]), np.float16) for view in no_pages]
+    order = np.argsort(table["order"].to_numpy())
+    for batch in table.append_column("place", [np.argsort(order)]).to_batches():
+        for view, name in zip(views, _VIEWS, strict=True):
+            view[batch["place"]] = from_binary(batch[name], np.float16)[0].reshape(-1, view.shape[1])
+    return _Examples(views, table["label"].to_numpy()[order])
 
 
 def _describe(pages: pa.RecordBatch) -> pa.RecordBatch:

@@ -39,6 +39,14 @@ def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
+def largest_id(vocabulary: str) -> int:
+    """The largest id of a tokenizer, read from its definition, which takes less memory than loading it."""
+    definition = json.loads(vocabulary)
+    pieces = definition["model"]["vocab"]
+    ids = pieces.values() if isinstance(pieces, dict) else range(len(pieces))
+    return max([max(ids), *(token["id"] for token in definition.get("added_tokens") or [])])
+
+
 def encoder_for(vocabulary: str) -> "TextEncoder":
     """The encoder of this worker process, which keeps what it has learned until the stage ends."""
     return once_per_stage(TextEncoder, vocabulary)
@@ -59,11 +67,6 @@ class TextEncoder:
         self._cuts = _safe_cuts(json.loads(vocabulary))
         self._forget()
 
-    @property
-    def largest_id(self) -> int:
-        """The largest id in the vocabulary."""
-        return max(self._tokenizer.get_vocab().values())
-
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and their bounds. Null is the empty text."""
         data, text_bounds = from_binary(texts.fill_null(""), np.uint8)
@@ -118,7 +121,8 @@ class TextEncoder:
         data, bounds = from_binary(pieces, np.uint8)
         _extend(self._byte_bounds, len(self._bytes) + bounds[1:])
         _extend(self._bytes, data)
-        texts = [piece.decode(errors="replace") for piece in pieces.to_pylist()]
+        raw = data.tobytes()
+        texts = [raw[start:stop].decode(errors="replace") for start, stop in pairwise(bounds.tolist())]
         for first in range(0, len(texts), _PIECES_PER_CALL):
             some = texts[first : first + _PIECES_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)

@@ -23,7 +23,7 @@ def enter_stage() -> dict:
     stage = task.stageId() if task else None
     if stage not in _kept_by_stage:
         _kept_by_stage.clear()
-        _return_free_memory()
+        return_free_memory()
     return _kept_by_stage.setdefault(stage, {})
 
 
@@ -32,11 +32,11 @@ def once_per_stage(build: Callable[..., Kept], *arguments: Hashable) -> Kept:
     kept, key = enter_stage(), (build, *arguments)
     if key not in kept:
         kept[key] = build(*arguments)
-        _return_free_memory()
+        return_free_memory()
     return kept[key]
 
 
-def _return_free_memory() -> None:
+def return_free_memory() -> None:
     """Arrow's allocator and that of the GNU C library hold on to freed pages until they are asked."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):

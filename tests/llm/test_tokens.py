@@ -67,6 +67,11 @@ def test_remembered_pieces_give_the_ids_of_the_library(encoders, texts):
     assert [ids[start:stop].tolist() for start, stop in itertools.pairwise(bounds)] == expected
 
 
+def test_the_largest_id_is_that_of_the_library(encoders):
+    tokenizer, _ = encoders
+    assert tokens.largest_id(tokenizer.to_str()) == max(tokenizer.get_vocab().values())
+
+
 def test_a_full_memory_changes_no_ids(encoders, monkeypatch):
     tokenizer, encoder = encoders
     monkeypatch.setattr(tokens, "_REMEMBERED_PIECES", 20)
