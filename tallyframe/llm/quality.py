@@ -164,17 +164,17 @@ def _co_train(
             told = (teachers >> (1 - view)) & 1 == 1
             pupil.learn(taught.views[view][told], pseudo_labels[told])
     held_back = _Examples([view[learned:] for view in known.views], known.labels[learned:])
-    weights, counts = [pupil.weights for pupil in pupils], [len(pupil) - learned for pupil in pupils]
-    return _calibrate(weights, held_back, counts)
+    return _calibrate(pupils, held_back, [len(pupil) - learned for pupil in pupils])
 
 
-def _calibrate(weights: list[np.ndarray], held_back: _Examples, pseudo_labels: list[int]) -> QualityModel:
-    """Platt scaling and stacking. With few labels they stay near "unchanged" and "the mean of both"."""
+def _calibrate(pupils: list[_Pupil], held_back: _Examples, pseudo_labels: list[int]) -> QualityModel:
+    """Platt scaling and stacking. With few labels they stay near "unchanged" and "weighed by trust"."""
+    weights, trust = [pupil.weights for pupil in pupils], np.array([pupil.trust + 0.01 for pupil in pupils])
     calibrations = [
         fit_logistic(with_intercept(_logits(view, view_weights)), held_back.labels, 1.0, np.array([1, 0]))
         for view, view_weights in zip(held_back.views, weights, strict=True)
     ]
-    model = QualityModel(weights, calibrations, np.array([0.5, 0.5, 0]), pseudo_labels)
+    model = QualityModel(weights, calibrations, np.append(trust / trust.sum(), 0), pseudo_labels)
     logits = model.calibrated_logits(held_back.views)
     return model._replace(combination=fit_logistic(logits, held_back.labels, 10.0, model.combination))
 
