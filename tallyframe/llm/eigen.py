@@ -30,7 +30,7 @@ class Eigenpairs(NamedTuple):
 
 
 def largest_eigenpairs(
-    multiply: Operator, dimension: int, count: int, inner_steps: int = 4, max_rounds: int = 300
+    multiply: Operator, dimension: int, count: int, inner_steps: int = 3, max_rounds: int = 300
 ) -> Eigenpairs:
     """The ``count`` largest eigenpairs of a positive semi-definite operator, or all if it has fewer.
 

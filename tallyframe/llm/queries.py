@@ -1,11 +1,10 @@
 """Each corpus operator on the whole tables of a data folder, with digests in place of bulky outputs."""
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import columns
+from tallyframe.literals import constant
 from tallyframe.llm.decontamination import contamination_report
 from tallyframe.llm.jaccard import jaccard_components
 from tallyframe.llm.languages import default_vocabulary, identify_languages, train_language_model
@@ -17,6 +16,7 @@ from tallyframe.llm.packing import pack_documents
 from tallyframe.llm.quality import score_quality, train_quality_model
 from tallyframe.llm.substrings import remove_repeats
 from tallyframe.llm.tables import read_corpus_table
+from tallyframe.llm.tasks import store
 from tallyframe.llm.token_files import read_token_files, write_token_files
 from tallyframe.llm.tokens import default_tokenizer
 from tallyframe.llm.toxicity import score_toxicity, train_toxicity_model
@@ -203,9 +203,10 @@ def whitening_report(vectors: DataFrame, components: int = 32) -> DataFrame:
 
     ``deviation`` is the exact squared distance from the mean, times the square of ``n``; null beyond 64 bits.
     """
+    vectors = store(usable_vectors(vectors), "usable_vectors")
     model = fit_whitening(vectors, components)
     whitened = model.transform(vectors)
-    deviation = _exact_deviation(usable_vectors(vectors, len(model.components)), model.count)
+    deviation = _exact_deviation(vectors.where(F.size("embedding") == len(model.components)), model.count)
     return (
         whitened.withColumn("deviation", deviation)
         .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
@@ -223,13 +224,16 @@ def whitening_report(vectors: DataFrame, components: int = 32) -> DataFrame:
 
 def _exact_deviation(vectors: DataFrame, count: int) -> Column:
     """The squared distance between ``count`` times a whole-numbered vector and the sum of all ``vectors``."""
-    entries = vectors.select(F.posexplode(F.col("embedding").cast("array<decimal(28)>")))
-    sums = [int(total) for _, total in sorted(entries.groupBy("pos").sum("col").collect())]
-    totals = F.from_json(F.lit(json.dumps(sums)), "array<decimal(38)>")
-    exact = F.col("embedding").cast("array<decimal(19)>")
-    gaps = F.zip_with(exact, totals, lambda entry, total: (entry * count - total).try_cast("bigint"))
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(gaps, zero, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    entries = vectors.select(F.posexplode("embedding")).groupBy("pos")
+    sums = [int(total) for _, total in sorted(entries.agg(F.sum(F.col("col").cast("decimal(28)"))).collect())]
+    # Sums may exceed 64 bits where deviations do not, so each is split into a whole mean and a remainder.
+    means = constant([divmod(total, count) for total in sums], "array<array<bigint>>")
+
+    def gap(entry: Column, mean: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.try_subtract(entry, mean[0]), F.lit(count)), mean[1])
+
+    gaps, zero = F.zip_with("embedding", means, gap), F.lit(0).cast("bigint")
+    return F.aggregate(gaps, zero, lambda total, one: F.try_add(total, F.try_multiply(one, one)))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
