@@ -15,9 +15,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import from_binary, run_bounds, to_binary, to_lists
 from tallyframe.llm.tasks import Batches, map_batches
+from tallyframe.operators.sizing import shuffle_tasks
 
 MAX_FAN_OUT = 512
 
@@ -128,4 +130,7 @@ def _opened(packets: pa.RecordBatch) -> tuple[np.ndarray, Spans]:
 
 
 def _by_bucket(packets: DataFrame) -> DataFrame:
-    return packets.repartition("bucket").sortWithinPartitions("bucket")
+    """Buckets are dealt to the tasks in turn; hashing would give some task several times its share."""
+    tasks = shuffle_tasks(packets.sparkSession)
+    dealt = packets.repartitionById(tasks, F.pmod("bucket", F.lit(tasks)).cast("int"))
+    return dealt.sortWithinPartitions("bucket")

@@ -33,11 +33,13 @@ from tallyframe.llm.recompression import window_anchors
 from tallyframe.llm.tasks import map_chunks, store, text_function
 from tallyframe.llm.words import BLANK_SEPARATED, SpanHasher, split_words, window_codes, word_codes
 from tallyframe.operators import skew
+from tallyframe.operators.sizing import shuffle_tasks
 from tallyframe.storage import unique_name
 
 WINDOW_WORDS = 50
 
 _TEXT_BYTES_PER_BUCKET = 2**22
+_BUCKETS_PER_TASK = 2
 # The words around an anchor that occurs more often than this might not fit into one task.
 _HOT_OCCURRENCES = 20_000
 _MAX_HOT_ANCHORS = 2**20
@@ -53,7 +55,7 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         raise ValueError("a window needs at least one word")
     texts = docs.select(F.col("doc_id").cast("bigint"), F.hash("text").alias("variant"), "text").dropna()
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = text_bytes // _TEXT_BYTES_PER_BUCKET + docs.sparkSession.sparkContext.defaultParallelism
+    buckets = text_bytes // _TEXT_BYTES_PER_BUCKET + _BUCKETS_PER_TASK * shuffle_tasks(docs.sparkSession)
     shared = found_ranges(texts, partial(_look_at_anchors, window), _settle_anchors, buckets)
     suspects, _ = _join_ranges(texts, store(shared, "shared_anchors"), "found")
     suspects = suspects.where(F.isnotnull("found")).select("text", "found.*")
@@ -154,17 +156,20 @@ def _look_at_windows(window: int, hot_anchors: Broadcast, docs: pa.RecordBatch)
     """
     words = split_words(docs["text"], BLANK_SEPARATED, lower=False)
     starts, stops = (docs[name].flatten().to_numpy() for name in ("starts", "stops"))
-    rows = np.repeat(owners(list_bounds(docs["starts"])), stops - starts)
-    starts = ranges(starts, stops - starts)
-    firsts, spellings = words.bounds[rows] + starts, words.spellings()
-    names, hot = window_anchors(words.hashes, window)[firsts], hot_anchors.value
+    owner, counts = owners(list_bounds(docs["starts"])), stops - starts
+    # From here on only the words in these windows are needed, one range after the other.
+    spans = counts + window - 1
+    needed = ranges(words.bounds[owner] + starts, spans)
+    hashes, spellings = words.hashes[needed], words.spellings().take(needed)
+    rows, starts, firsts = owner.repeat(counts), ranges(starts, counts), ranges(bounds_of(spans)[:-1], counts)
+    names, hot = window_anchors(hashes, window)[firsts], hot_anchors.value
     crowded = np.flatnonzero(np.searchsorted(hot, names) < np.searchsorted(hot, names, "right"))
-    names[crowded] = SpanHasher(words.hashes)(firsts[crowded], firsts[crowded] + window)
+    names[crowded] = SpanHasher(hashes)(firsts[crowded], firsts[crowded] + window)
     windows = _spans(docs, names, rows, starts, np.full(len(rows), window))
 
     later = is_later(window_codes(word_codes(spellings), window)[firsts], windows.doc_ids)
     kept = np.flatnonzero(~later)
-    bounds = run_bounds(names[kept], rows[kept], firsts[kept] - np.arange(len(kept)))
+    bounds = run_bounds(names[kept], rows[kept], starts[kept] - np.arange(len(kept)))
     heads, lengths = kept[bounds[:-1]], np.diff(bounds) + window - 1
     wordings = to_lists(spellings.take(ranges(firsts[heads], lengths)), bounds_of(lengths))
     runs = windows.take(heads)._replace(lengths=lengths, wordings=pc.binary_join(wordings, b" "))
