@@ -196,6 +196,7 @@ OPTIONS = {
     "first_missed": {"type": datetime.date.fromisoformat, "help": "the first missed file date, YYYY-MM-DD"},
     "last_missed": {"type": datetime.date.fromisoformat, "help": "the last missed file date, YYYY-MM-DD"},
     "customer_buckets": {"type": int, "help": "the partitions of each week, fixed at the first start"},
+    "state_partitions": {"type": int, "help": "the parts of the stream's state, fixed at the first start"},
     "keep_running": {"action": "store_true", "help": "wait for further files instead of ending"},
 }
 

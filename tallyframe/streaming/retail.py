@@ -177,6 +177,7 @@ def start_sliding_sales(
     wait_days: int = 7,
     file_format: str = "csv",
     line_breaks: bool = False,
+    state_partitions: int = 4,
     keep_running: bool = False,
 ) -> StreamingQuery:
     """Keep each country's sales current over overlapping time windows, and forget the finished ones.
@@ -190,4 +191,6 @@ def start_sliding_sales(
     else:
         lines = file_by_file(spark).load(source, file_format, LINE_SCHEMA)
     windows, in_time = retail.sales_windows(window_hours, step_hours, wait_days), retail.is_in_time(wait_days)
-    return start_windowed_totals(lines, in_time, windows, output, keep_running=keep_running)
+    return start_windowed_totals(
+        lines, in_time, windows, output, state_partitions=state_partitions, keep_running=keep_running
+    )

@@ -27,14 +27,23 @@ _DEFINITION_FILE = "windows.json"
 _BATCHES_FOLDER = "batches"
 _WINDOWS_PER_PARTITION = 64
 _VERSION = "_version"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def start_windowed_totals(
-    rows: DataFrame, accepted: Column, windows: WindowedTotals, output: str, *, keep_running: bool = False
+    rows: DataFrame,
+    accepted: Column,
+    windows: WindowedTotals,
+    output: str,
+    *,
+    state_partitions: int | None = None,
+    keep_running: bool = False,
 ) -> StreamingQuery:
     """Start or resume totalling the ``accepted`` ones of the streaming ``rows``; null is not accepted.
 
-    An ``output`` that was begun with other windows or columns is refused.
+    An ``output`` that was begun with other windows or columns is refused. Every batch writes files for each
+    of the ``state_partitions``, so choose them by the number of keys and not of rows. They are fixed at the
+    first start, by default to the session's shuffle partitions.
     """
     spark, accepted = rows.sparkSession, accepted.eqNullSafe(True)
     changes = windows.aggregate(rows.where(accepted))
@@ -61,7 +70,13 @@ def start_windowed_totals(
     both = changes.select(F.struct("*").alias("totals")).unionByName(
         rows.select(F.struct("*").alias("row"), accepted.alias("is_accepted")), allowMissingColumns=True
     )
-    return start_batches(both, publish, output, keep_running, "update")
+    # A stream takes the number from the session as it starts, and has no option of its own for it.
+    usual = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, state_partitions or usual)
+    try:
+        return start_batches(both, publish, output, keep_running, "update")
+    finally:
+        spark.conf.set(_PARTITIONS, usual)
 
 
 def read_windowed_totals(spark: SparkSession, output: str) -> DataFrame:
