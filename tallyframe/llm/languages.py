@@ -25,9 +25,6 @@ from tallyframe.llm.tasks import Batches, chunks, map_batches, map_chunks, store
 # The code for an undetermined language in ISO 639-2.
 UNDETERMINED = "und"
 
-# A longer run of letters is read as several words, because the steps through one word cannot be shared out.
-WORD_LETTERS = 200
-
 # The model goes to every executor, and takes 8 bytes per piece and language.
 MAX_LANGUAGES = 500
 
@@ -123,7 +120,7 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
 def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The lower-cased runs of letters and their accents, each with the number of its text."""
     letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ]+", " ")
-    runs = pc.split_pattern(pc.replace_substring_regex(letters, f"[^ ]{{{WORD_LETTERS}}}", r"\0 "), " ")
+    runs = pc.split_pattern(letters, " ")
     is_word = pc.not_equal(runs.flatten(), "")
     return pc.list_parent_indices(runs).filter(is_word).to_numpy(), runs.flatten().filter(is_word)
 

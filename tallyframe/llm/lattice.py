@@ -2,10 +2,14 @@
 
 The pieces that end at a byte are the longest one and its suffixes. A lattice therefore needs only one number
 per byte, however many segmentations there are. All words of a batch advance together, a byte at a step.
+
+A long word advances in blocks, side by side. Paths enter a block only through the few nodes of its *border*,
+so a sweep from each of these tells what the block does to any entry. Chaining that gives the true values at
+all borders, and no segmentation is lost.
 """
 
 import base64
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 from typing import NamedTuple
 
@@ -14,6 +18,8 @@ import pyarrow as pa
 
 from tallyframe.llm.arrays import bounds_of, from_binary, owners
 
+BLOCK_BYTES = 512
+
 
 def read_pieces(path: str) -> list[bytes]:
     """The pieces of a ``tiktoken`` rank file, in which each line holds one in Base64 and then its rank."""
@@ -75,19 +81,40 @@ class _Step(NamedTuple):
     pieces: np.ndarray
 
 
+class _Blocks(NamedTuple):
+    """Runs of bytes by rising length, each with the node before it."""
+
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, starts: np.ndarray, lengths: np.ndarray) -> "_Blocks":
+        by_length = np.argsort(lengths, kind="stable")
+        return cls(starts[by_length], lengths[by_length])
+
+
 class Lattice:
     """The segmentations of each of ``words``. Nodes lie before, between and after a word's bytes."""
 
-    def __init__(self, vocabulary: Vocabulary, words: pa.Array):
+    def __init__(self, vocabulary: Vocabulary, words: pa.Array, block_bytes: int = BLOCK_BYTES):
         data, bounds = from_binary(words, np.uint8)
-        word_of, place = owners(bounds), np.arange(1, len(data) + 1)
-        lengths = np.diff(bounds)
-        starts, by_length = bounds[:-1] + np.arange(len(words)), np.argsort(lengths, kind="stable")
-        self._vocabulary, self._finals = vocabulary, starts + lengths
-        self._starts, self._lengths = starts[by_length], lengths[by_length]
-        self._offsets = range(1, lengths.max(initial=0) + 1)
+        word_of, place = owners(bounds), np.arange(len(data))
+        before, in_word = place + word_of, place - bounds[word_of]
+        endings = vocabulary.longest_endings(data, in_word + 1)
+        self._vocabulary, self._finals = vocabulary, bounds[1:] + np.arange(len(words))
         self._longest = np.zeros(len(data) + len(words), np.int32)
-        self._longest[place + word_of] = vocabulary.longest_endings(data, place - bounds[word_of])
+        self._longest[before + 1] = endings
+
+        # A block must have left its border before the block in front of it arrives there.
+        size = max(block_bytes, 2 * vocabulary.lengths.max())
+        firsts, later = np.flatnonzero(in_word % size == 0), in_word >= size
+        starts, goes_on = before[firsts], later[firsts]
+        lengths, is_followed = np.minimum(self._finals[word_of[firsts]] - starts, size), np.roll(goes_on, -1)
+        self._blocks = _Blocks.of(starts, lengths)
+        self._before_borders = _Blocks.of(starts[is_followed], lengths[is_followed])
+        self._after_borders = _Blocks.of(starts[goes_on], lengths[goes_on])
+        width = (vocabulary.lengths[endings[later]] - in_word[later] % size).max(initial=1)
+        self._borders, self._border_words = starts[goes_on, None] - np.arange(width), word_of[firsts[goes_on]]
 
     def log_likelihoods(self, log_chances: np.ndarray) -> np.ndarray:
         """Each word's log chance over all its segmentations, for each column of the pieces' log chances."""
@@ -96,27 +123,46 @@ class Lattice:
     def expected_counts(self, log_chances: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The expected uses of each piece under one model, if the words occur ``weights`` times."""
         reached = self._forward(log_chances)
-        visits, counts = np.zeros(len(reached)), np.zeros(len(log_chances))
-        visits[self._finals] = weights
-        for step in self._steps(reversed(self._offsets)):
-            targets = step.nodes.repeat(step.counts)
-            paths = reached[step.sources] + log_chances[step.pieces]
-            flow = visits[targets] * np.exp(paths - reached[targets])
-            visits[step.sources] += flow
-            np.add.at(counts, step.pieces, flow)
-        return counts
+
+        def sweep(blocks: _Blocks, at_borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            visits, counts = np.zeros(len(reached)), np.zeros(len(log_chances))
+            visits[self._finals], visits[self._borders] = weights, at_borders
+            for step in self._steps(blocks, backward=True):
+                targets = step.nodes.repeat(step.counts)
+                paths = reached[step.sources] + log_chances[step.pieces]
+                flow = visits[targets] * np.exp(paths - reached[targets])
+                visits[step.nodes] = 0
+                visits[step.sources] += flow
+                np.add.at(counts, step.pieces, flow)
+            return visits[self._borders], counts
+
+        # No block of these sweeps ends at a word's first border, so a unit put there would stay.
+        units = np.eye(self._borders.shape[1])
+        is_later = (np.diff(self._border_words, prepend=-1) == 0)[:, None]
+        effects = [sweep(self._after_borders, is_later * unit)[0][::-1] for unit in units]
+        return sweep(self._blocks, _chained(effects, self._border_words[::-1], np.add, np.multiply)[::-1])[1]
 
     def _forward(self, log_chances: np.ndarray) -> np.ndarray:
-        reached = np.zeros((len(self._longest), *log_chances.shape[1:]))
-        for step in self._steps(self._offsets):
-            paths = reached.take(step.sources, axis=0) + log_chances.take(step.pieces, axis=0)
-            reached[step.nodes] = np.logaddexp.reduceat(paths, step.firsts)
+        reached, effects = np.zeros((len(self._longest), *log_chances.shape[1:])), []
+
+        def sweep(blocks: _Blocks) -> None:
+            for step in self._steps(blocks):
+                paths = reached.take(step.sources, axis=0) + log_chances.take(step.pieces, axis=0)
+                reached[step.nodes] = np.logaddexp.reduceat(paths, step.firsts)
+
+        for entries in self._borders.T:
+            reached[self._borders] = -np.inf
+            reached[entries] = 0
+            sweep(self._before_borders)
+            effects.append(reached[self._borders])
+        reached[self._borders] = _chained(effects, self._border_words, np.logaddexp, np.add)
+        sweep(self._blocks)
         return reached
 
-    def _steps(self, offsets: Iterable[int]) -> Iterator[_Step]:
-        vocabulary = self._vocabulary
-        for offset in offsets:
-            nodes = self._starts[self._lengths.searchsorted(offset) :] + offset
+    def _steps(self, blocks: _Blocks, backward: bool = False) -> Iterator[_Step]:
+        vocabulary, offsets = self._vocabulary, range(1, blocks.lengths.max(initial=0) + 1)
+        for offset in reversed(offsets) if backward else offsets:
+            nodes = blocks.starts[blocks.lengths.searchsorted(offset) :] + offset
             longest = self._longest[nodes]
             counts = vocabulary.suffix_counts[longest]
             firsts = counts.cumsum() - counts
@@ -125,5 +171,17 @@ class Lattice:
             yield _Step(nodes, firsts, counts, nodes.repeat(counts) - vocabulary.lengths[pieces], pieces)
 
 
+def _chained(effects: Sequence[np.ndarray], words: np.ndarray, plus: np.ufunc, times: np.ufunc) -> np.ndarray:
+    """The values at all borders, from what each gets of a unit at each node of the border before it.
+
+    A word's first border has none before it, so all its effects are its true values already.
+    """
+    by_border = np.stack(effects, axis=1)
+    values = by_border[:, 0].copy()
+    for border in np.flatnonzero(words[1:] == words[:-1]):
+        values[border + 1] = plus.reduce(times(by_border[border + 1], values[border][:, None]))
+    return values
+
+
 def _suffixes(piece: bytes) -> list[bytes]:
     return [piece[start:] for start in range(len(piece))]

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyframe.llm.languages import identify_languages, train_language_model
+from tallyframe.llm.languages import LanguageModel, identify_languages, train_language_model
 from tallyframe.llm.lattice import Lattice, Vocabulary
 from tallyframe.llm.queries import document_languages
 from tallyframe.llm.tables import read_corpus_table
@@ -84,6 +84,29 @@ def test_the_lattice_sums_every_segmentation(pieces, words):
     assert np.allclose(found, [uses[piece] for piece in by_piece[0]])
 
 
+@settings(deadline=None, max_examples=60)
+@given(
+    st.lists(st.text("abé", min_size=1, max_size=3), max_size=12),
+    st.lists(st.text("abé", max_size=80), max_size=5),
+    st.integers(1, 20),
+)
+def test_blocks_of_any_size_lose_no_segmentation(pieces, words, block_bytes):
+    vocabulary, words = Vocabulary(piece.encode() for piece in pieces), [*words, "".join(pieces) * 3]
+    log_chances = np.log(np.random.default_rng(0).dirichlet(np.ones(len(vocabulary)), 2).T)
+    whole, cut = (Lattice(vocabulary, pa.array(words), size) for size in (1000, block_bytes))
+    assert np.allclose(cut.log_likelihoods(log_chances), whole.log_likelihoods(log_chances), rtol=1e-12)
+    arguments = log_chances[:, 0], np.arange(1, len(words) + 1)
+    assert np.allclose(cut.expected_counts(*arguments), whole.expected_counts(*arguments), rtol=1e-9)
+
+
+def test_a_text_without_blanks_is_scored_as_one_word():
+    vocabulary = Vocabulary([b"aa"])
+    log_chances = np.full((len(vocabulary), 2), -np.log(len(vocabulary)))
+    log_chances[vocabulary.pieces.index(b" ").as_py(), 1] -= np.log(3)
+    model = LanguageModel(vocabulary, ["x", "y"], np.zeros(2), log_chances)
+    assert np.allclose(model.posteriors(pa.array(["a" * 5000, "語" * 5000])), [[0.75, 0.25]] * 2)
+
+
 def test_a_long_word_does_not_underflow():
     vocabulary = Vocabulary([b"aa"])
     lattice, halves = Lattice(vocabulary, pa.array(["a" * 5000])), -np.log(2) * vocabulary.lengths * 10
