@@ -1,12 +1,14 @@
 """Running and moving aggregates beside every row, for groups and frames of any size.
 
-Ordinary groups take one shuffle and plain window functions. A hot group never meets in one task:
+A plain window adds up a moving frame anew for every row. Unless a frame is known to be short, its axis is
+therefore cut into blocks as long as the frame, so that each frame is the end of one block plus the start of
+the next (van Herk, 1992). Both are running aggregates. Nothing is subtracted, so minima and maxima work, and
+sums lose no digits.
 
-- Positions and running aggregates come from sorted slices that carry one total each to the next.
+Ordinary groups take one shuffle for all their frames. A hot group never meets in one task:
+
+- Positions and running aggregates, also those of blocks, come from sorted slices that each carry one total.
 - For a short frame of rows, the group is cut into tiles, and the rows near a border go to both sides.
-- Any other frame may itself be too large for a task. Its axis is cut into blocks as long as the frame, so
-  that each frame is the end of one block plus the start of the next (van Herk, 1992), and both of these are
-  running aggregates. Nothing is subtracted, so minima and maxima work, and sums lose no digits.
 """
 
 import datetime
@@ -84,8 +86,12 @@ class _Span(NamedTuple):
 
     @property
     def slides_far(self) -> bool:
-        """A plain window adds up such a frame anew for every row, which is too slow for any group."""
-        return self.axis == _POSITION and None not in self and not self.fits_tiles
+        """Whether both ends move and there may be many rows between them."""
+        return None not in self and not self.fits_tiles
+
+    def block_of(self, place: Column) -> Column:
+        """The start of the block that holds ``place``. A frame with an open end has a single block."""
+        return F.lit(0) if None in self else place - F.pmod(place, F.lit(self.end - self.start + 1))
 
 
 class _Part(NamedTuple):
@@ -115,8 +121,8 @@ def with_frames(
         return named.drop(_POSITION, _WHOLE_TABLE, *helpers)
 
     prepared = rows.withColumns(helpers if keys else {**helpers, _WHOLE_TABLE: F.lit(0)})
-    if not keys or any(part.span.slides_far for part in parts):
-        keys, ordinary, large = keys or [_WHOLE_TABLE], prepared.where(F.lit(False)), prepared
+    if not keys:
+        keys, ordinary, large = [_WHOLE_TABLE], prepared.where(F.lit(False)), prepared
     elif (hot := probe_hot_keys(prepared, keys)) is not None:
         ordinary, large = split_by_keys(prepared, keys, hot)
     else:
@@ -175,7 +181,36 @@ def _in_whole_groups(
 ) -> DataFrame:
     group = Window.partitionBy(*columns(keys))
     placed = rows.withColumn(_POSITION, F.row_number().over(group.orderBy(*order)).cast("bigint"))
-    return placed.withColumns({part.name: _over_window(part, group) for part in parts})
+    plain = {part.name: _over_window(part, group) for part in parts if not part.span.slides_far}
+    framed = placed.withColumns(plain)
+    for span in dict.fromkeys(part.span for part in parts if part.span.slides_far):
+        framed = _by_blocks(framed, keys, span, [part for part in parts if part.span == span])
+    return framed
+
+
+def _by_blocks(rows: DataFrame, keys: Sequence[str], span: _Span, parts: Sequence[_Part]) -> DataFrame:
+    """Merge a moving frame inside whole groups, by windows that only grow.
+
+    The frame's first row knows the total of the rest of its block, and its last row that of the start of its
+    own. Either counts only if it lies in the block where the frame opens, or in the next, respectively.
+    """
+    at, group = F.col(span.axis), columns(keys)
+    ends = {
+        "_opens": (at.desc(), -span.start, span.block_of(at + span.start)),
+        "_closes": (at.asc(), span.end, span.block_of(at + span.end + 1)),
+    }
+    rows = rows.withColumn("_block", span.block_of(at))
+    for end, (outwards, reach, block) in ends.items():
+        in_block = Window.partitionBy(*group, "_block").orderBy(outwards)
+        to_end = Window.partitionBy(*group).orderBy(outwards).rangeBetween(Window.unboundedPreceding, reach)
+        totals = [part.merge.of_rows(F.col(part.name)).over(in_block).alias(part.name) for part in parts]
+        rows = (
+            rows.withColumn(end, F.struct("_block", *totals))
+            .withColumn(end, F.last(end).over(to_end))
+            .withColumn(end, F.when(F.col(end)["_block"] == block, F.col(end)))
+        )
+    merged = {part.name: part.merge.of_two(*[F.col(end)[part.name] for end in ends]) for part in parts}
+    return rows.withColumns(merged).drop("_block", *ends)
 
 
 def _over_window(part: _Part, group: WindowSpec) -> Column:
@@ -242,7 +277,7 @@ def _across_blocks(placed: DataFrame, keys: Sequence[str], span: _Span, parts: S
     if span.end is not None or span.start is None:
         places["closes"] = F.lit(2**63 - 1) if span.end is None else at + span.end + 1
     marks = F.create_map(*[entry for kind, place in places.items() for entry in (F.lit(kind), place)])
-    block = F.lit(0) if None in span else F.col("_at") - F.pmod("_at", F.lit(span.end - span.start + 1))
+    block = span.block_of(F.col("_at"))
 
     points = placed.where(at.isNotNull()).groupBy(*point)
     totals = points.agg(*[part.merge.of_rows(F.col(part.name)).alias(part.name) for part in parts])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import frames
 from tallyframe.operators.frames import Framed, Range, Rows, with_frames
-from tests.helpers import assert_rows, plan_of
+from tests.helpers import assert_rows, plan_of, rows_of
 
 HOUR = datetime.timedelta(hours=1)
 PLAIN = {"sum": sum, "min": min, "max": max, "count": len, "avg": lambda values: sum(values) / len(values)}
@@ -68,10 +68,25 @@ def test_hot_and_ordinary_groups_equal_brute_force(table, large_table_plans, mon
     rows += rows[:1] * 200
     source = table("`the key` string, id int, at int, value int", rows)
     found = with_frames(source, ["the key"], [F.col("id")], {f"f{n}": one for n, one in enumerate(wanted)})
-    assert ("Union" in plan_of(found)) == (wanted is not LONG_FRAMES)
+    assert "Union" in plan_of(found)
     assert_rows(found, by_brute_force(rows, wanted))
 
 
+def test_long_frames_of_ordinary_groups_take_one_shuffle_and_only_growing_windows(spark, monkeypatch):
+    monkeypatch.setattr(frames, "probe_hot_keys", lambda *_: None)
+    rows = spark.range(100_000).withColumn("key", F.col("id") % 2)
+    wanted = {
+        "near": Framed("count", "id", Range("id", -50_000, 0)),
+        "ahead": Framed("max", "id", Rows(0, 20_000)),
+    }
+    found = with_frames(rows, ["key"], [F.col("id")], wanted)
+    plan = plan_of(found)
+    assert plan.count("Exchange") == 1
+    assert plan.count("specifiedwindowframe") == plan.count("Frame, unboundedpreceding") > 0
+    expected = [(at, min(at // 2, 25_000) + 1, min(at + 40_000, 99_998 + at % 2)) for at in range(100_000)]
+    assert sorted(rows_of(found.select("id", *wanted))) == expected
+
+
 def test_one_group_is_spread_over_all_tasks_and_equals_a_plain_window(spark, large_table_plans):
     rows = spark.range(40_000, numPartitions=4).withColumn("value", F.xxhash64("id") % 1000)
     found = with_frames(rows, [], [F.desc("id")], {"moving": Framed("sum", "value", Rows(-9, 0))})
