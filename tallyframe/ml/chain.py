@@ -1,18 +1,21 @@
 """A caller's own chain of feature stages, which is fitted, saved, loaded and applied as one.
 
-:mod:`tallyframe.ml.stages` has ready-made stages. One's own needs only ``fit`` or ``transform``; to be saved,
-what transforms must be a dataclass as :mod:`tallyframe.ml.persistence` describes.
+:mod:`tallyframe.ml.stages` has ready-made stages, and MLlib's may stand among them. One's own needs only
+``fit`` or ``transform``; to be saved, what transforms must be as :mod:`tallyframe.ml.persistence` describes.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol, runtime_checkable
 
+from pyspark.ml import feature as mllib
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.ml import stages as ready_made
 from tallyframe.ml.persistence import load_model, save_model
 
+_MLLIB_STAGES = [getattr(mllib, name) for name in mllib.__all__]
+
 
 class Transformer(Protocol):
     """A stage that has nothing, or nothing more, to learn."""
@@ -37,8 +40,8 @@ class FeatureChain:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, own_classes: Iterable[type] = ()) -> "FeatureChain":
-        """Read a saved chain. ``own_classes`` are the dataclasses in it that this library does not have."""
-        return load_model(spark, path, [cls, *ready_made.CLASSES, *own_classes])
+        """Read a saved chain. ``own_classes`` are those from neither this library nor MLlib's features."""
+        return load_model(spark, path, [cls, *_MLLIB_STAGES, *ready_made.CLASSES, *own_classes])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write all stages, with the tables that they have learned, to one new folder."""

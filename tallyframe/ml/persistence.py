@@ -1,60 +1,92 @@
-"""Saving a fitted model as one folder: its tables as Parquet, and all else in one JSON file.
+"""Saving a fitted model as one folder: its tables, arrays and MLlib stages, and one JSON file for the rest.
 
-A model is a dataclass whose fields hold JSON values, DataFrames, further dataclasses, or lists and mappings
-of these. Nothing is pickled and nothing is imported on loading: the reader names the classes that it trusts.
+A model is a dataclass or named tuple. Its fields hold JSON values, dates, times, decimals, NumPy arrays,
+DataFrames, MLlib stages, further such classes, or lists and mappings of these. Nothing is pickled, and no
+class is imported by its saved name: the reader names the classes that it trusts.
 """
 
 import dataclasses
+import datetime
+import io
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from decimal import Decimal
+from functools import partial
 
+import numpy as np
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.storage import join_path, read_text, require_absent, write_text
+from tallyframe.storage import join_path, read_bytes, read_text, require_absent, write_bytes, write_text
 
 _MODEL_FILE = "model.json"
 
+# The types that are saved as their text, each with the function that reads it.
+_PARSERS = {
+    "date": datetime.date.fromisoformat,
+    "datetime": datetime.datetime.fromisoformat,
+    "Decimal": Decimal,
+}
+
 
 def save_model(spark: SparkSession, model: object, path: str) -> None:
     """Write ``model`` to a new folder. The JSON file comes last, so an unfinished folder cannot be loaded."""
     require_absent(spark, path)
-    tables = []
+    writers = {}
+
+    def attach(kind: str, write: Callable[[str], None]) -> dict[str, int]:
+        number = len(writers)
+        writers[_part_path(path, kind, number)] = write
+        return {kind: number}
 
     def describe(value: object) -> object:
+        name = type(value).__name__
         if isinstance(value, DataFrame):
-            tables.append(value)
-            return {"table": len(tables) - 1}
-        if dataclasses.is_dataclass(value):
-            fields = {field.name: describe(getattr(value, field.name)) for field in dataclasses.fields(value)}
-            return {"class": type(value).__name__, "fields": fields}
+            return attach("table", value.write.parquet)
+        if isinstance(value, np.ndarray) and not value.dtype.hasobject:
+            return attach("array", partial(_write_array, spark, value))
+        if isinstance(value, MLWritable):
+            return {"class": name, **attach("mllib", value.save)}
+        if (fields := _field_names(value)) is not None:
+            return {"class": name, "fields": {field: describe(getattr(value, field)) for field in fields}}
         if isinstance(value, Mapping):
             return {"items": describe(list(value.items()))}
         if isinstance(value, (list, tuple)):
             return [describe(item) for item in value]
+        if isinstance(value, np.generic):
+            return value.item()
         if value is None or isinstance(value, (str, int, float)):
             return value
-        raise TypeError(f"cannot save a {type(value).__name__}; use dataclasses, DataFrames and JSON values")
+        if name in _PARSERS:
+            return {"type": name, "text": str(value)}
+        raise TypeError(f"cannot save a {name}; {__name__} lists what a model may hold")
 
     description = json.dumps(describe(model), indent=1)
-    for number, table in enumerate(tables):
-        table.write.parquet(_table_path(path, number))
+    for part, write in writers.items():
+        write(part)
     write_text(spark, join_path(path, _MODEL_FILE), description)
 
 
 def load_model(spark: SparkSession, path: str, classes: Iterable[type]) -> object:
-    """Read what :func:`save_model` wrote, with tuples as lists. The folder may have been moved."""
+    """Read what :func:`save_model` wrote, with plain tuples as lists. The folder may have been moved."""
     known = {kind.__name__: kind for kind in classes}
 
     def build(described: object) -> object:
         match described:
             case {"table": number}:
-                return spark.read.parquet(_table_path(path, number))
+                return spark.read.parquet(_part_path(path, "table", number))
+            case {"array": number}:
+                return np.load(io.BytesIO(read_bytes(spark, _part_path(path, "array", number))))
             case {"class": name} if name not in known:
                 raise ValueError(f"the model in {path} needs the class {name}, which was not supplied")
+            case {"class": name, "mllib": number}:
+                return known[name].load(_part_path(path, "mllib", number))
             case {"class": name, "fields": fields}:
                 return known[name](**{field: build(value) for field, value in fields.items()})
             case {"items": items}:
                 return dict(build(items))
+            case {"type": name, "text": text}:
+                return _PARSERS[name](text)
             case list():
                 return [build(item) for item in described]
         return described
@@ -62,5 +94,17 @@ def load_model(spark: SparkSession, path: str, classes: Iterable[type]) -> objec
     return build(json.loads(read_text(spark, join_path(path, _MODEL_FILE))))
 
 
-def _table_path(path: str, number: int) -> str:
-    return join_path(path, f"table_{number}")
+def _field_names(value: object) -> Iterable[str] | None:
+    if dataclasses.is_dataclass(value):
+        return [field.name for field in dataclasses.fields(value)]
+    return getattr(value, "_fields", None) if isinstance(value, tuple) else None
+
+
+def _write_array(spark: SparkSession, array: np.ndarray, path: str) -> None:
+    content = io.BytesIO()
+    np.save(content, array, allow_pickle=False)
+    write_bytes(spark, path, content.getvalue())
+
+
+def _part_path(path: str, kind: str, number: int) -> str:
+    return join_path(path, f"{kind}_{number}")

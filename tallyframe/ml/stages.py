@@ -76,7 +76,9 @@ class Standardize:
     def fit(self, training: DataFrame) -> "Scaling":
         """Measure mean and spread in one pass."""
         value = finite(F.expr(self.expression))
-        return Scaling(self, *training.agg(F.avg(value), F.stddev_samp(value)).first())
+        # Merging the tasks' means can leave a constant with a deviation of one rounding error.
+        deviation = F.when(F.min(value) < F.max(value), F.stddev_samp(value))
+        return Scaling(self, *training.agg(F.avg(value), deviation).first())
 
 
 @dataclass(frozen=True)

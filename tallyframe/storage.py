@@ -51,17 +51,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = hadoop_path(spark, path)
     with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that appears complete or not at all."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears complete or not at all."""
     file_system, location = hadoop_path(spark, path)
     draft = location.suffix(f".{unique_name('draft')}")
     with closing(file_system.create(draft, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     if not file_system.rename(draft, location):
         raise OSError(f"could not publish {path}")
 

@@ -3,7 +3,10 @@
 import math
 import shutil
 from dataclasses import dataclass
+from decimal import Decimal
+from typing import NamedTuple
 
+import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -16,10 +19,11 @@ from tallyframe.jobs import models as jobs
 from tallyframe.ml.chain import FeatureChain, fit_chain
 from tallyframe.ml.dictionary import fit_dictionary
 from tallyframe.ml.encoding import FeatureEncoding, fit_encoding
+from tallyframe.ml.persistence import load_model, save_model
 from tallyframe.ml.stages import Assemble, Derive, FillByGroupMean, IndexLevels, Standardize
 from tallyframe.ml.vectors import Indicators, dense_vector, sparse_vector, to_mllib
 from tests.helpers import assert_rows, plan_of, rows_of
-from tests.shop import sale, write_sales
+from tests.shop import july, sale, write_sales
 
 SCHEMA = "shop string, price double"
 TRAINING = [("a", 1.0), ("a", 3.0), ("a", None), ("", 10.0), (None, 4.0), ("b", math.inf)]
@@ -45,6 +49,13 @@ class LearnCaps:
         return Caps("filled", training.groupBy("shop").agg(F.max("filled").alias("cap")))
 
 
+class Settings(NamedTuple):
+    """A caller's own record of what JSON has no type for."""
+
+    values: list
+    matrix: np.ndarray
+
+
 def test_100000_levels_are_indexed_as_by_mllib_and_never_collected(spark, large_table_plans, monkeypatch):
     level = F.when(F.col("id") < 130_000, F.col("id") % 100_000).otherwise(77)
     rows = spark.range(200_000).select(level.alias("level"))
@@ -126,6 +137,37 @@ def test_without_spread_everything_scales_to_zero(table, training):
     assert_rows(chain.transform(table(SCHEMA, [("a", 9.0), ("b", None)])), [("a", 0.0), ("b", None)])
 
 
+def test_the_rounding_error_of_a_constant_is_no_spread(spark):
+    training = spark.range(0, 77, numPartitions=7).select((F.col("id") * 0 + 0.1).alias("price"))
+    assert training.agg(F.stddev_samp("price")).first()[0] > 0
+    scaled = fit_chain([Standardize("price", "price")], training).transform(training)
+    assert_rows(scaled, [(0.0,)] * 77)
+
+
+def test_mllib_stages_are_fitted_and_saved_among_the_others(spark, table, tmp_path):
+    stages = [
+        FillByGroupMean("price", "shop", "filled"),
+        StringIndexer(inputCol="shop", outputCol="index", handleInvalid="keep"),
+        Derive({"shifted": "index + 10"}),
+        VectorAssembler(inputCols=["filled", "shifted"], outputCol="vector"),
+    ]
+    path = str(tmp_path / "chain")
+    fit_chain(stages, table(SCHEMA, TRAINING)).save(spark, path)
+    prepared = FeatureChain.load(spark, path).transform(table(SCHEMA, LATER))
+    expected = [[2.0, 10.0], [0.0, 12.0], [0.0, 13.0], [100.0, 13.0], [2.0, 11.0]]
+    assert_rows(prepared.select(vector_to_array("vector")), [(vector,) for vector in expected])
+
+
+def test_times_decimals_arrays_and_named_tuples_are_saved_as_they_are(spark, tmp_path):
+    values = [july(1), jobs.TRAINING_CUTOFF, Decimal("0.10"), {july(2): math.inf}, np.int64(3)]
+    matrix = np.arange(6, dtype=np.float32).reshape(2, 3) / 7
+    save_model(spark, Settings(values, matrix), str(tmp_path / "model"))
+    loaded = load_model(spark, str(tmp_path / "model"), [Settings])
+    assert loaded.values == values and loaded.matrix.dtype == np.float32 and (loaded.matrix == matrix).all()
+    with pytest.raises(TypeError, match="cannot save a ndarray"):
+        save_model(spark, Settings([], matrix.astype(object)), str(tmp_path / "pickled"))
+
+
 def test_mistakes_in_a_chain_are_named(spark, table, tmp_path):
     with pytest.raises(ValueError, match="'shop' was not made by an IndexLevels"):
         fit_chain([Assemble([], ["shop"])], table(SCHEMA, TRAINING))
