@@ -68,10 +68,10 @@ def _sliding_sales(
     sales_windows(window_hours, step_hours, wait_days).of_table(lines).write.parquet(output)
 
 
-def _exchange_offers(spark: SparkSession, source: str, output: str) -> None:
+def _exchange_offers(spark: SparkSession, source: str, output: str, *, keep_unmatched: bool = False) -> None:
     """Pair each return in the shop's CSV files with the other products of about its price, as Parquet."""
     require_absent(spark, output)
-    exchange_offers(read_line_files(spark, source)).write.parquet(output)
+    exchange_offers(read_line_files(spark, source), keep_unmatched=keep_unmatched).write.parquet(output)
 
 
 def _archive(
@@ -197,6 +197,7 @@ OPTIONS = {
     "last_missed": {"type": datetime.date.fromisoformat, "help": "the last missed file date, YYYY-MM-DD"},
     "customer_buckets": {"type": int, "help": "the partitions of each week, fixed at the first start"},
     "state_partitions": {"type": int, "help": "the parts of the stream's state, fixed at the first start"},
+    "keep_unmatched": {"action": "store_true", "help": "also list the returns that get no offer"},
     "keep_running": {"action": "store_true", "help": "wait for further files instead of ending"},
 }
 

@@ -139,14 +139,18 @@ def usual_prices(lines: DataFrame) -> DataFrame:
     return counts.groupBy("stock_code").agg(commonest.alias("unit_price"))
 
 
-def exchange_offers(lines: DataFrame, lowest: float = 0.98, highest: float = 1.02) -> DataFrame:
+def exchange_offers(
+    lines: DataFrame, lowest: float = 0.98, highest: float = 1.02, keep_unmatched: bool = False
+) -> DataFrame:
     """Each returned line once for every other product that usually costs about as much.
 
     That is from ``lowest`` through ``highest`` times the line's price. The product is added as
-    ``offer_code`` and ``offer_price``. Only lines with a code and a finite price above 0 take part.
+    ``offer_code`` and ``offer_price``. Only lines with a code and a finite price above 0 take part. With
+    ``keep_unmatched``, a return for which there is no such product appears once, with a null offer.
     """
     price = F.col("unit_price")
     priced = lines.where(F.isnotnull("stock_code") & (finite(price) > 0))
     products = usual_prices(priced).toDF("offer_code", "offer_price")
     returned, is_other = priced.where(F.col("quantity") < 0), F.col("offer_code") != F.col("stock_code")
-    return range_join(returned, products, F.col("offer_price"), price * lowest, price * highest, is_other)
+    bounds, how = (price * lowest, price * highest), "left" if keep_unmatched else "inner"
+    return range_join(returned, products, F.col("offer_price"), *bounds, is_other, how)

@@ -18,13 +18,15 @@ from pyspark.sql.types import DateType, NumericType, TimestampNTZType, Timestamp
 from tallyframe.functions.dates import epoch_micros
 from tallyframe.functions.numbers import finite
 from tallyframe.literals import constant
-from tallyframe.operators.joins import join_tables
+from tallyframe.operators.joins import anti_join, join_tables, semi_join
 from tallyframe.operators.sizing import Measured, measure
+from tallyframe.storage import checkpoint
 
 _QUANTILES = 1024
 # A very long range is written out in runs of this many bands, so that no row grows with it.
 _BANDS_PER_RUN = 10_000
 _POINT, _LOW, _HIGH, _BAND = "_point", "_low", "_high", "_band"
+_LEFT_ROW, _RIGHT_ROW = "_left_row", "_right_row"
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,7 @@ def range_join(
     low: Column,
     high: Column,
     condition: Column | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """All pairs in which the right row's ``point`` lies from the left row's ``low`` through its ``high``.
 
@@ -83,8 +86,35 @@ def range_join(
 
     Args:
         condition: A further test of a pair. It names columns as the result does, where a right column whose
-            name is taken gets ``_right``.
+            name is taken gets ``_right``. A row whose partners by range all fail it is unmatched.
+        how: ``left``, ``right`` and ``full`` add the unmatched rows of those sides, padded with nulls.
+            ``semi`` and ``anti`` give only the left rows that have a partner, or that have none. A side
+            whose rows must be told apart for this is checkpointed.
     """
+    if how not in ("inner", "left", "right", "full", "semi", "anti"):
+        raise ValueError(f"unknown join type {how!r}")
+    if how in ("left", "full", "semi", "anti"):
+        left = _numbered(left, _LEFT_ROW)
+    if how in ("right", "full"):
+        right = _numbered(right, _RIGHT_ROW)
+    joined = pairs = _matching_pairs(left, right, point, low, high, condition)
+    if how in ("semi", "anti"):
+        return (semi_join if how == "semi" else anti_join)(left, pairs, [_LEFT_ROW]).drop(_LEFT_ROW)
+    sides = {_LEFT_ROW: left, _RIGHT_ROW: right.toDF(*pairs.columns[len(left.columns) :])}
+    for number, side in sides.items():
+        if number in side.columns:
+            joined = joined.unionByName(anti_join(side, pairs, [number]), allowMissingColumns=True)
+    return joined.drop(*sides)
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Checkpointed, so that every reader and every retry sees a row under the same number."""
+    return checkpoint(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _matching_pairs(
+    left: DataFrame, right: DataFrame, point: Column, low: Column, high: Column, condition: Column | None
+) -> DataFrame:
     bounded = left.withColumns({_LOW: low, _HIGH: high})
     located = right.withColumn(_POINT, point)
     ends = bounded.select(F.coalesce(_LOW, _HIGH)).union(located.select(_POINT))

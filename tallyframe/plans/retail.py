@@ -383,11 +383,16 @@ CUSTOMER_LINE_FRAMES_SQL = f"""
 
 
 def return_exchange_offers(
-    spark: SparkSession, data_dir: str, lowest: float = 0.98, highest: float = 1.02
+    spark: SparkSession,
+    data_dir: str,
+    lowest: float = 0.98,
+    highest: float = 1.02,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """Every returned line paired with each other product whose usual price is within 2% of the line's."""
     needed = ["invoice_no", "customer_id", "stock_code", "unit_price", "quantity"]
-    return exchange_offers(_lines(spark, data_dir).select(*needed), lowest, highest).drop("quantity")
+    lines = _lines(spark, data_dir).select(*needed)
+    return exchange_offers(lines, lowest, highest, keep_unmatched).drop("quantity")
 
 
 RETURN_EXCHANGE_OFFERS_SQL = """

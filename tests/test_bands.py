@@ -6,11 +6,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.datasets.retail import exchange_offers
 from tallyframe.functions.columns import columns
 from tallyframe.operators import bands
 from tallyframe.operators.bands import range_join
 from tallyframe.operators.joins import join_tables
-from tests.helpers import assert_rows, plan_of
+from tests.helpers import assert_rows, lose_executor, plan_of
 from tests.odd_tables import BIG_ID, INF, NAN, TIMES
 
 ROLES = ["point", "low", "high"]
@@ -35,6 +36,25 @@ def test_a_range_join_equals_the_filtered_product(table, large_table_plans, monk
     assert "SortMergeJoin" in plan and "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+@pytest.mark.parametrize("how", ["left", "right", "full", "semi", "anti"])
+def test_unmatched_rows_fare_as_in_a_plain_join(spark, table, large_table_plans, how):
+    ranges = [(1, 0, 5), (1, 0, 5), (9, 0, 5), (2, 7, 8), (3, 5, 0), (4, None, 9), (None, None, None)] * 2
+    points = [(2, 0), (2, 5), (2, 5), (0, 3), (5, 6), (5, 6), (5, None), (None, 4)]
+    left, right = table("id int, low int, high int", ranges), table("id int, point int", points)
+    found = range_join(left, right, *columns(ROLES), F.col("id") < F.col("id_right"), how)
+    lose_executor(spark)
+    assert "Cartesian" not in plan_of(found) and "NestedLoop" not in plan_of(found)
+    matches = F.expr("point BETWEEN low AND high") & (left["id"] < right["id"])
+    assert_rows(found, left.join(right, matches, how))
+
+
+def test_returns_without_an_offer_can_be_kept(table):
+    sold, returned, alone = ("cup", 10.1, 1), ("mug", 10.0, -1), ("vase", 50.0, -1)
+    lines = table("stock_code string, unit_price double, quantity int", [sold, returned, alone, alone])
+    expected = [(*returned, "cup", 10.1), *[(*alone, None, None)] * 2]
+    assert_rows(exchange_offers(lines, keep_unmatched=True), expected)
+
+
 def test_few_more_pairs_meet_than_match_however_uneven_the_points(spark, monkeypatch):
     met = []
 
@@ -57,5 +77,8 @@ def test_empty_sides_give_no_pairs_and_texts_are_refused(table):
     assert_rows(range_join(ranges, points, *columns(ROLES)), [(1, 2, 1.5)])
     assert_rows(range_join(ranges.limit(0), points, *columns(ROLES)), [])
     assert_rows(range_join(ranges, points.limit(0), *columns(ROLES)), [])
+    assert_rows(range_join(ranges, points.limit(0), *columns(ROLES), how="full"), [(1, 2, None)])
+    with pytest.raises(ValueError, match="unknown join type"):
+        range_join(ranges, points, *columns(ROLES), how="cross")
     with pytest.raises(ValueError, match="numbers, times or dates"):
         range_join(ranges, points, *[value.cast("string") for value in columns(ROLES)])
