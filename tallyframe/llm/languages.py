@@ -16,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.lattice import Lattice, Vocabulary, read_pieces
 from tallyframe.llm.tasks import Batches, chunks, map_batches, map_chunks, store
+from tallyframe.ml.persistence import load_model, save_model
 
 # The code for an undetermined language in ISO 639-2.
 UNDETERMINED = "und"
@@ -43,6 +44,17 @@ class LanguageModel:
     log_priors: np.ndarray
     log_chances: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read a model written by :meth:`save`."""
+        saved = load_model(spark, path, [])
+        return cls(**{**saved, "vocabulary": Vocabulary(map(bytes.fromhex, saved["vocabulary"]))})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, with its pieces, so that it needs no vocabulary file any more."""
+        pieces = [piece.hex() for piece in self.vocabulary.pieces.to_pylist()]
+        save_model(spark, {**vars(self), "vocabulary": pieces}, path)
+
     def posteriors(self, texts: pa.Array) -> np.ndarray:
         """For each text a row with the chance of each language."""
         text_of, words = _words(texts)

@@ -11,13 +11,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import finite
 from tallyframe.llm.arrays import from_binary, to_binary, to_lists
 from tallyframe.llm.eigen import EPSILON, largest_eigenpairs
 from tallyframe.llm.tasks import Batches, map_batches, store
+from tallyframe.ml.persistence import load_model, save_model
 
 DEFAULT_COMPONENTS = 32
 
@@ -49,6 +50,15 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """Read a whitening written by :meth:`save`."""
+        return load_model(spark, path, [cls, Mean])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the whitening to a new folder, so that later vectors can be put into the very same space."""
+        save_model(spark, self, path)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""

@@ -154,6 +154,13 @@ def test_odd_texts_and_the_end_of_a_long_one_are_judged(spark, labelled, corpus,
     assert_rows(identify_languages(corpus([]), model), [])
 
 
+def test_a_saved_model_gives_the_same_scores(spark, labelled, corpus, rank_file, tmp_path):
+    model = train_language_model(labelled([("aa", "abba ab"), ("kk", "koé")]), rank_file, rounds=1)
+    model.save(spark, str(tmp_path / "model"))
+    loaded, docs = LanguageModel.load(spark, str(tmp_path / "model")), corpus([(1, "ab ko"), (2, "é")])
+    assert rows_of(identify_languages(docs, loaded)) == rows_of(identify_languages(docs, model))
+
+
 def test_a_tie_goes_to_the_first_language(labelled, corpus, rank_file):
     model = train_language_model(labelled([("y", "ab"), ("x", "ab")]), rank_file, rounds=1)
     assert_rows(identify_languages(corpus([(1, "ab")]), model), [(1, "x", 0.5)])

@@ -5,7 +5,7 @@ import pytest
 
 from tallyframe.llm import eigen
 from tallyframe.llm.queries import whitening_report
-from tallyframe.llm.whitening import Covariance, fit_whitening, identity_error
+from tallyframe.llm.whitening import Covariance, Whitening, fit_whitening, identity_error
 from tests.helpers import assert_rows, lose_executor, rows_of
 
 NAN, INF = float("nan"), float("inf")
@@ -133,6 +133,15 @@ def test_a_model_whitens_new_rows_and_the_error_shows_a_misfit(embeddings):
     assert identity_error(later) == 8
 
 
+def test_a_saved_whitening_gives_the_same_bits(spark, embeddings, tmp_path):
+    rows = embeddings((cloud(20, 3) + 1e12).tolist())
+    model = fit_whitening(rows, 2)
+    model.save(spark, str(tmp_path / "model"))
+    loaded = Whitening.load(spark, str(tmp_path / "model"))
+    assert rows_of(loaded.transform(rows)) == rows_of(model.transform(rows))
+    assert loaded.count == 20 and (loaded.explained == model.explained).all()
+
+
 @pytest.mark.parametrize("vectors", [[], [None], [[3, 4]], [[3, 4]] * 5])
 def test_without_variance_there_is_no_component(embeddings, vectors):
     assert_rows(whitening_report(embeddings(vectors, "bigint")), [])
