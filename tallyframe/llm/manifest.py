@@ -8,11 +8,13 @@ levels of both as Parquet tables, and a small JSON file that is written last.
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, columns
+from tallyframe.literals import literal_table
 from tallyframe.llm import merkle
 from tallyframe.llm.merkle import TreeShape
 from tallyframe.llm.tasks import store
@@ -94,14 +96,14 @@ def extract_proofs(manifest: Manifest, requests: DataFrame | None = None, on: st
 
     ``requests`` names leaves by its column ``on``, which is ``doc_id`` or ``leaf``. Each request gives a row
     for every leaf of that name, with the whole request as the struct ``request``; an unknown or null name
-    gives none. Only the subtrees around these leaves are regenerated, and only the siblings are kept.
+    gives none. Only the subtrees on these leaves' paths are regenerated, and only the siblings are kept.
     """
-    shape, (leaves, *between, _) = manifest.shape, manifest.document_levels
-    asked = leaves.select("tree", "position", "doc_id", F.col("digest").alias("leaf"))
+    shape, levels = manifest.shape, manifest.document_levels[:-1]
+    asked = levels[0].select("tree", "position", "doc_id", F.col("digest").alias("leaf"))
     if requests is not None:
         named = store(requests.select(on, F.struct("*").alias("request")), "requests")
         asked = store(join_tables(asked, named, [on]), "asked_leaves")
-        leaves = merkle.around(leaves, asked, shape)
+        levels = merkle.around(levels, asked, shape)
 
     *below_root, root = manifest.group_levels
     top = root.withColumns({"subroot": F.col("digest"), "proof": F.array().cast(merkle.PROOF_TYPE)})
@@ -112,7 +114,7 @@ def extract_proofs(manifest: Manifest, requests: DataFrame | None = None, on: st
         F.col("digest").alias("subroot"),
         "proof",
     )
-    return merkle.with_proofs(asked, [leaves, *between], tops, shape).drop("tree", "position")
+    return merkle.with_proofs(asked, levels, tops, shape).drop("tree", "position")
 
 
 def find_changes(manifest: Manifest, docs: DataFrame) -> DataFrame:
@@ -132,6 +134,38 @@ def find_changes(manifest: Manifest, docs: DataFrame) -> DataFrame:
     return versions.groupBy("doc_id").agg(change.alias("change")).dropna(subset="change")
 
 
+def find_damage(manifest: Manifest) -> DataFrame:
+    """The stored nodes that are missing, surplus, or not what the stored level below them leads to.
+
+    Without any, all stored digests lead to ``root``, and :func:`find_changes` can be trusted as far as that.
+    A node is named by its ``part`` (``documents`` or ``groups``), ``level``, ``tree`` and ``position``. A
+    damaged leaf shows as its stored ancestor, and a group's leaf by the group, without a position.
+    """
+    shape, documents, groups = manifest.shape, manifest.document_levels, manifest.group_levels
+    subroots = groups[0].select(F.col("group").alias("tree"), "digest")
+    roots = [] if manifest.root is None else [(0, 0, manifest.root)]
+    root = literal_table(subroots.sparkSession, roots, "tree int, position bigint, digest string")
+    comparisons = [
+        (part, number, levels[number], merkle.next_stored_level(levels[number - 1], shape))
+        for part, levels in ((_DOCUMENTS, documents), (_GROUPS, groups))
+        for number in range(1, len(levels))
+    ]
+    comparisons += [(_GROUPS, 0, documents[-1], subroots), (_GROUPS, len(groups) - 1, groups[-1], root)]
+    found = [
+        _differing_nodes(one, other).withColumns({"part": F.lit(part), "level": F.lit(number * shape.stride)})
+        for part, number, one, other in comparisons
+    ]
+    return reduce(DataFrame.union, found).select("part", "level", "tree", "position").distinct()
+
+
+def _differing_nodes(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The nodes that the two do not hold equally often, compared in the columns of ``other``."""
+    signed = one.select(*other.columns, F.lit(1).alias("sign")).union(other.select("*", F.lit(-1)))
+    differing = signed.groupBy(*other.columns).agg(F.sum("sign").alias("surplus")).where("surplus != 0")
+    position = F.col("position") if "position" in other.columns else F.lit(None).cast("bigint")
+    return differing.select(F.col("tree").cast("string"), position.alias("position"))
+
+
 def _numbered(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
     placed = with_positions(nodes, ["tree"], columns(order), F.lit(1))
     return placed.withColumnsRenamed({BEFORE: "position", GROUP_SIZE: "width"})

@@ -80,10 +80,14 @@ def with_proofs(
     return tops
 
 
-def around(level: DataFrame, asked: DataFrame, shape: TreeShape) -> DataFrame:
-    """The nodes of ``level`` that lie in the same subtree as any of the ``asked`` ones."""
-    needed = asked.select(_subtree_of(shape).alias(_SUBTREE)).distinct()
-    return level.join(needed, _subtree_of(shape) == F.col(_SUBTREE), "left_semi")
+def around(levels: Sequence[DataFrame], asked: DataFrame, shape: TreeShape) -> list[DataFrame]:
+    """Of each stored level, leaves first, the subtrees that the paths of the ``asked`` leaves go through."""
+    kept = []
+    for level in levels:
+        needed = asked.select(_subtree_of(shape).alias(_SUBTREE)).distinct()
+        kept.append(level.join(needed, _subtree_of(shape) == F.col(_SUBTREE), "left_semi"))
+        asked = needed.select(f"{_SUBTREE}.*")
+    return kept
 
 
 def _subtrees(level: DataFrame, shape: TreeShape) -> DataFrame:

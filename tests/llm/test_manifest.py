@@ -1,10 +1,12 @@
 """The manifest against a plain version that keeps every level."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.llm.manifest import extract_proofs, find_changes, read_manifest, write_manifest
-from tallyframe.llm.merkle import TreeShape, fold_proof
+from tallyframe.llm.manifest import extract_proofs, find_changes, find_damage, read_manifest, write_manifest
+from tallyframe.llm.merkle import TreeShape, around, fold_proof
 from tallyframe.llm.queries import proof_report
 from tallyframe.llm.tables import SCHEMAS
 from tests.helpers import assert_rows, lose_executor, plan_of
@@ -85,9 +87,37 @@ def test_changes_are_found_by_id(documents, tmp_path):
         write_manifest(later, str(tmp_path / "manifest"))
 
 
+def test_a_single_proof_needs_one_subtree_of_every_stored_level(spark, table):
+    nodes = spark.range(64).select(F.lit(None).cast("string").alias("tree"), F.col("id").alias("position"))
+    levels = [nodes.where(F.col("position") < width) for width in (64, 16, 4)]
+    needed = around(levels, table("tree string, position bigint", [(None, 37)]), TreeShape(2, 2))
+    for level, first in zip(needed, (36, 8, 0), strict=True):
+        assert_rows(level, [(None, first + place) for place in range(4)])
+
+
+def test_damage_is_located_on_every_stored_level(documents, tmp_path):
+    manifest = write_manifest(documents(groups_of(9, 2, 1)), str(tmp_path / "kept"), shape=TreeShape(2, 2))
+    assert_rows(find_damage(manifest), [])
+
+    def forged(level, where):
+        return level.withColumn("digest", F.when(F.expr(where), "made up").otherwise(F.col("digest")))
+
+    (leaves, middle, subroots), (groups, root) = manifest.document_levels, manifest.group_levels
+    damaged = replace(
+        manifest,
+        document_levels=[forged(leaves, "position = 5"), middle.where("tree != 'of 2'"), subroots],
+        group_levels=[forged(groups, "group = 'of 1'"), root],
+    )
+    in_documents = [("documents", *node) for node in [(2, "of 9", 1), (2, "of 2", 0), (4, "of 2", 0)]]
+    at_root = ("groups", 2, "0", 0)
+    assert_rows(find_damage(damaged), [*in_documents, ("groups", 0, "of 1", None), at_root])
+    assert_rows(find_damage(replace(manifest, root="made up")), [at_root])
+
+
 def test_no_rows_have_no_root(spark, documents, tmp_path):
     assert_rows(proof_report(documents([]), str(tmp_path / "manifest"), "text"), [])
-    assert read_manifest(spark, str(tmp_path / "manifest")).root is None
+    manifest = read_manifest(spark, str(tmp_path / "manifest"))
+    assert manifest.root is None and find_damage(manifest).isEmpty()
 
 
 @pytest.mark.parametrize("shape", [(1, 3), (8, 0), (8, 9)])
