@@ -41,8 +41,8 @@ def start_windowed_totals(
 ) -> StreamingQuery:
     """Start or resume totalling the ``accepted`` ones of the streaming ``rows``; null is not accepted.
 
-    An ``output`` that was begun with other windows or columns is refused. Every batch writes files for each
-    of the ``state_partitions``, so choose them by the number of keys and not of rows. They are fixed at the
+    An ``output`` that was begun with other windows or columns is refused. Every batch commits each of the
+    ``state_partitions``, so choose them by the number of keys and not of rows. They are fixed at the
     first start, by default to the session's shuffle partitions.
     """
     spark, accepted = rows.sparkSession, accepted.eqNullSafe(True)
@@ -59,6 +59,8 @@ def start_windowed_totals(
     table = sinks.UpsertSink(data_path(output), partition, newest_versions, "runs of windows")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # A batch has one partition per part of the state, and each would cost a task and a file.
+        batch = batch.coalesce(spark.sparkContext.defaultParallelism)
         if sinks.is_complete(spark, batches, batch_id):
             # The state store commits a batch only when it has been read to its end, also in a replay.
             batch.write.save(format="noop", mode="overwrite")
