@@ -43,17 +43,20 @@ def with_positions(
     weight: Column,
     *,
     small_groups: bool = False,
+    slices: int | None = None,
 ) -> DataFrame:
     """Add ``BEFORE``, the weight of a row's predecessors in its group, and ``GROUP_SIZE``, that of all.
 
     ``order`` must tell the rows of a group apart. Set ``small_groups`` only if the rows per group are
     bounded by construction, as in a histogram of percentages; one plain window then does the work.
+    With ``slices``, that many tasks sort an even share each, whatever the session gives a shuffle.
     """
     if small_groups:
         return _window_positions(rows, keys, order, weight)
 
     # Range borders come from a sample, so the slices are stored before they are read twice.
-    in_ranges = rows.repartitionByRange(*columns(keys), *order)
+    ranges = [*columns(keys), *order]
+    in_ranges = rows.repartitionByRange(slices, *ranges) if slices else rows.repartitionByRange(*ranges)
     sliced = materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
     part_keys = [*keys, _SLICE]
     parts = sliced.groupBy(*columns(part_keys)).agg(F.sum(weight).alias("_part_size"))
@@ -67,8 +70,9 @@ def with_positions(
             F.col(GROUP_SIZE).alias("_in_all_slices"),
         )
     )
+    by_slice = sliced.repartitionById(slices, _SLICE) if slices else sliced
     return (
-        _window_positions(sliced, part_keys, order, weight)
+        _window_positions(by_slice, part_keys, order, weight)
         .join(F.broadcast(carries), group_key(part_keys) == F.col("_part"), "left")
         .select(
             *columns(rows.columns),

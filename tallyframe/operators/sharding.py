@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, columns
 from tallyframe.literals import literal_table
-from tallyframe.operators.ranking import number_within
+from tallyframe.operators.ranking import BEFORE, with_positions
 from tallyframe.operators.skew import flag_hot_keys, hot_keys, scatter
 
 SHARD_NO = "shard_no"
 SHARD_ROW = "shard_row"
 IS_HOT = "is_hot"
 
+# A task sorts this many narrow rows in a few hundred MB.
+ROWS_PER_SORT = 1_000_000
+
 
 def even_shards(rows: DataFrame, shards: int) -> DataFrame:
     """Deal the rows out in turn, so that shard sizes are nearly equal whatever the rows hold."""
@@ -83,7 +86,9 @@ def _sort_shards(
 
     # Rows that tie in ``order`` can be a hot group themselves, so a hash parts them.
     large = numbered.withColumn("_scatter", scatter(numbered)).join(F.broadcast(listed), SHARD_NO)
-    placed = number_within(large, [SHARD_NO], columns([*order, "_scatter", *numbered.columns]), SHARD_ROW)
+    full_order = columns([*order, "_scatter", *numbered.columns])
+    placed = with_positions(large, [SHARD_NO], full_order, F.lit(1), slices=tasks)
+    placed = placed.withColumn(SHARD_ROW, F.col(BEFORE) + 1)
     task = F.col("_first_task") + F.floor((F.col(SHARD_ROW) - 1) / rows_per_task)
     in_runs = placed.repartitionById(tasks, task.cast("int")).sortWithinPartitions(SHARD_ROW)
     return whole.select(*output).union(in_runs.select(*output))

@@ -1,7 +1,10 @@
 """Storing tables for their readers: archives, folders, buckets and shards."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyframe.datasets.flights import DEST, FLIGHTS
 from tallyframe.datasets.tables import read_table
@@ -12,7 +15,7 @@ from tallyframe.operators.sizing import part_count
 from tallyframe.sources.bucketed import MAX_BUCKETS, BucketedTable, count_matches, store_in_matching_buckets
 from tallyframe.sources.catalog import create_scratch_database
 from tallyframe.sources.columnar import ROW_ID
-from tallyframe.storage import scratch_path
+from tallyframe.storage import hadoop_path, join_path, list_names, require_absent, scratch_path
 
 # The order of the rows within a shard of flights.
 SHARD_ORDER = (DEST, FLIGHTS)
@@ -107,14 +110,45 @@ def retail_hot_customer_shards(
     return sharded.select(SHARD_NO, IS_HOT, "invoice_no", "stock_code", "quantity", "customer_id")
 
 
-def store_shards(sharded: DataFrame, path: str) -> DataFrame:
+def store_shards(sharded: DataFrame, path: str, *, join_runs: bool = False) -> DataFrame:
     """Write one sorted file for each shard that has rows, and return the stored rows.
 
     A shard that comes in several partitions gets several files, which go on in the order of their names.
+    With ``join_runs`` those are scratch files, and each shard's are then copied end to end into one.
     """
+    spark = sharded.sparkSession
+    runs = path
+    if join_runs:
+        require_absent(spark, path)
+        runs = scratch_path(spark, "shard_runs")
     in_order = sharded.sortWithinPartitions(SHARD_NO, SHARD_ROW)
-    in_order.write.option("maxRecordsPerFile", 0).parquet(path, partitionBy=SHARD_NO)
-    return sharded.sparkSession.read.schema(sharded.schema).parquet(path).select(*sharded.columns)
+    in_order.write.option("maxRecordsPerFile", 0).parquet(runs, partitionBy=SHARD_NO)
+    if join_runs:
+        _join_runs(spark, runs, path, sharded.drop(SHARD_NO).schema)
+    return spark.read.schema(sharded.schema).parquet(path).select(*sharded.columns)
+
+
+def _join_runs(spark: SparkSession, source: str, output: str, schema: StructType) -> None:
+    """Stream each shard's sorted files into one. Nothing is sorted again, so no task holds its rows."""
+
+    def join(shard: str) -> None:
+        names = [name for name in list_names(spark, join_path(source, shard)) if name.startswith("part-")]
+        # One scan of the folder would take the files by size instead of by name.
+        runs = [spark.read.schema(schema).parquet(join_path(source, shard, name)) for name in names]
+        due = F.col(SHARD_ROW) == F.monotonically_increasing_id() + 1
+        checked = F.when(due, F.col(SHARD_ROW)).otherwise(F.raise_error(f"{shard} was read out of order"))
+        whole = _end_to_end(runs).coalesce(1).withColumn(SHARD_ROW, checked)
+        whole.write.option("maxRecordsPerFile", 0).parquet(join_path(output, shard))
+
+    file_system, folder = hadoop_path(spark, output)
+    file_system.mkdirs(folder)
+    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+        list(pool.map(join, [name for name in list_names(spark, source) if name.startswith(f"{SHARD_NO}=")]))
+
+
+def _end_to_end(tables: list[DataFrame]) -> DataFrame:
+    half = len(tables) // 2
+    return _end_to_end(tables[:half]).union(_end_to_end(tables[half:])) if half else tables[0]
 
 
 def flights_clustered_by_destination(
@@ -122,9 +156,11 @@ def flights_clustered_by_destination(
 ) -> DataFrame:
     """The flights in sorted shard files, each destination whole in a shard, for readers who filter by it.
 
-    Each shard is one file, written by one task. Pass ``rows_per_file`` to let larger shards have several.
+    Each shard is one file, though many tasks sort a large one. Pass ``rows_per_file`` to let larger shards
+    have several files.
     """
     flights = read_table(spark, data_dir, "flight_routes")
     shards = shards or part_count(flights)
-    sharded = sharding.sorted_shards(flights, [DEST], SHARD_ORDER, shards, rows_per_file)
-    return store_shards(sharded, scratch_path(spark, "flight_shards"))
+    rows_per_task = sharding.ROWS_PER_SORT if rows_per_file is None else rows_per_file
+    sharded = sharding.sorted_shards(flights, [DEST], SHARD_ORDER, shards, rows_per_task)
+    return store_shards(sharded, scratch_path(spark, "flight_shards"), join_runs=rows_per_file is None)

@@ -65,6 +65,28 @@ def test_flights_lie_in_one_sorted_file_per_shard(spark, data_dir):
         assert positions == sorted(positions)
 
 
+def test_a_large_shard_is_sorted_by_many_tasks_and_still_lies_in_one_file(spark, odd_dir, monkeypatch):
+    flights = sql_rows("FROM flight_routes", odd_dir)
+    limit, task_sizes, store_shards = len(flights) // 12, Counter(), layout.store_shards
+
+    def count_and_store(sharded, *arguments, **options):
+        task_sizes.update(row[0] for row in rows_of(sharded.select(F.spark_partition_id(), "*")))
+        return store_shards(sharded, *arguments, **options)
+
+    monkeypatch.setattr(sharding, "ROWS_PER_SORT", limit)
+    monkeypatch.setattr(layout, "store_shards", count_and_store)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        stored = layout.flights_clustered_by_destination(spark, odd_dir, shards=3)
+    assert max(task_sizes.values()) <= limit
+    rows = rows_of(stored)
+    assert_rows([row[2:] for row in rows], flights)
+    assert_sorted_shards(rows, 3)
+    assert len(stored.inputFiles()) == 3
+    for path in stored.inputFiles():
+        positions = pq.ParquetFile(path.removeprefix("file://")).read()["shard_row"].to_pylist()
+        assert positions == list(range(1, len(positions) + 1))
+
+
 def test_by_default_a_shard_of_any_size_is_one_partition(spark):
     # Counting this many rows would never end, so the plan cannot depend on their number.
     endless = spark.range(2**60).withColumn("key", F.col("id") % 3)
