@@ -5,7 +5,8 @@ therefore cut into blocks as long as the frame, so that each frame is the end of
 the next (van Herk, 1992). Both are running aggregates. Nothing is subtracted, so minima and maxima work, and
 sums lose no digits.
 
-Ordinary groups take one shuffle for all their frames. A hot group never meets in one task:
+Ordinary groups take one shuffle for all their frames, into as many tasks as their rows call for. A hot group
+never meets in one task:
 
 - Positions and running aggregates, also those of blocks, come from sorted slices that each carry one total.
 - For a short frame of rows, the group is cut into tiles, and the rows near a border go to both sides.
@@ -23,7 +24,7 @@ from pyspark.sql.types import DateType, IntegralType, TimestampNTZType, Timestam
 from tallyframe.functions.columns import column, columns
 from tallyframe.functions.dates import epoch_micros, micros
 from tallyframe.operators.joins import join_tables
-from tallyframe.operators.sizing import measure
+from tallyframe.operators.sizing import measure, shuffle_tasks, task_count
 from tallyframe.operators.skew import probe_hot_keys, split_by_keys
 from tallyframe.operators.slices import MAX, MIN, SUM, Merge, Running, with_running
 from tallyframe.storage import checkpoint
@@ -33,6 +34,10 @@ Offset = int | datetime.timedelta | None
 # Frames of rows that reach no further than this are worked out in tiles.
 MAX_BORDER_ROWS = 1000
 
+# A task holds its rows once for every order that the frames need: six times with one moving range. Adaptive
+# execution sizes tasks by compressed bytes and knows nothing of that, so the tasks are sized here.
+ROWS_PER_TASK = 250_000
+
 # A tile has this many rows of its own for each one that it borrows.
 _TILE_TO_BORDER = 16
 _POSITION = "_position"
@@ -121,13 +126,14 @@ def with_frames(
         return named.drop(_POSITION, _WHOLE_TABLE, *helpers)
 
     prepared = rows.withColumns(helpers if keys else {**helpers, _WHOLE_TABLE: F.lit(0)})
+    tasks = max(task_count(rows, ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
     if not keys:
         keys, ordinary, large = [_WHOLE_TABLE], prepared.where(F.lit(False)), prepared
-    elif (hot := probe_hot_keys(prepared, keys)) is not None:
+    elif (hot := probe_hot_keys(prepared, keys, 0, tasks)) is not None:
         ordinary, large = split_by_keys(prepared, keys, hot)
     else:
-        return finished(_in_whole_groups(prepared, keys, order, parts))
-    plain = finished(_in_whole_groups(ordinary, keys, order, parts))
+        return finished(_in_whole_groups(prepared, keys, order, parts, tasks))
+    plain = finished(_in_whole_groups(ordinary, keys, order, parts, tasks))
     sliced = finished(_in_slices(large, keys, order, parts))
     return plain.union(sliced.select(*[column(field.name).cast(field.dataType) for field in plain.schema]))
 
@@ -177,10 +183,10 @@ def _span_of(rows: DataFrame, frame: Rows | Range) -> tuple[_Span, Column | None
 
 
 def _in_whole_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], parts: Sequence[_Part]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], parts: Sequence[_Part], tasks: int
 ) -> DataFrame:
-    group = Window.partitionBy(*columns(keys))
-    placed = rows.withColumn(_POSITION, F.row_number().over(group.orderBy(*order)).cast("bigint"))
+    group, dealt = Window.partitionBy(*columns(keys)), rows.repartition(tasks, *columns(keys))
+    placed = dealt.withColumn(_POSITION, F.row_number().over(group.orderBy(*order)).cast("bigint"))
     plain = {part.name: _over_window(part, group) for part in parts if not part.span.slides_far}
     framed = placed.withColumns(plain)
     for span in dict.fromkeys(part.span for part in parts if part.span.slides_far):
@@ -234,14 +240,15 @@ def _in_slices(
             running[part.name] = Running(part.merge, F.col(part.name), backward=part.span.end is None)
         else:
             (short if part.span.fits_tiles else long[part.span]).append(part)
-    placed = with_running(rows, keys, order, running)
+    tasks = max(task_count(rows, ROWS_PER_TASK), shuffle_tasks(rows.sparkSession))
+    placed = with_running(rows, keys, order, running, tasks)
     if long:
         placed = checkpoint(placed)
-    framed = _in_tiles(placed, keys, short) if short else placed
+    framed = _in_tiles(placed, keys, short, tasks) if short else placed
     for span, alike in long.items():
         framed = join_tables(
             framed.drop(*[part.name for part in alike]),
-            measure(_across_blocks(placed, keys, span, alike)),
+            measure(_across_blocks(placed, keys, span, alike, tasks)),
             [*keys, span.axis],
             "left",
             nulls_match=True,
@@ -251,7 +258,7 @@ def _in_slices(
     return framed
 
 
-def _in_tiles(placed: DataFrame, keys: Sequence[str], parts: Sequence[_Part]) -> DataFrame:
+def _in_tiles(placed: DataFrame, keys: Sequence[str], parts: Sequence[_Part], tasks: int) -> DataFrame:
     before = max(0, *[-part.span.start for part in parts])
     after = max(0, *[part.span.end for part in parts])
 
@@ -260,11 +267,14 @@ def _in_tiles(placed: DataFrame, keys: Sequence[str], parts: Sequence[_Part]) ->
 
     with_borders = placed.withColumn("_tile", F.explode(F.sequence(tile_at(-after), tile_at(before))))
     tile = Window.partitionBy(*columns(keys), "_tile")
-    framed = with_borders.withColumns({part.name: _over_window(part, tile) for part in parts})
+    dealt = with_borders.repartition(tasks, *columns(keys), "_tile")
+    framed = dealt.withColumns({part.name: _over_window(part, tile) for part in parts})
     return framed.where(F.col("_tile") == tile_at(0)).drop("_tile")
 
 
-def _across_blocks(placed: DataFrame, keys: Sequence[str], span: _Span, parts: Sequence[_Part]) -> DataFrame:
+def _across_blocks(
+    placed: DataFrame, keys: Sequence[str], span: _Span, parts: Sequence[_Part], tasks: int
+) -> DataFrame:
     """The merged frame of every distinct point on the axis of each group.
 
     Each point sets a mark where its frame opens and one just past its end. The first mark collects the rest
@@ -288,7 +298,7 @@ def _across_blocks(placed: DataFrame, keys: Sequence[str], span: _Span, parts: S
         for kind in collectors
     }
     marked = totals.select("*", F.explode(marks).alias("_mark", "_at")).withColumn("_block", block)
-    scanned = with_running(marked, [*keys, "_block"], [F.col("_at"), mark == "value"], runs)
+    scanned = with_running(marked, [*keys, "_block"], [F.col("_at"), mark == "value"], runs, tasks)
 
     def collected(part: _Part) -> Column:
         return F.coalesce(*[F.when(mark == kind, F.col(f"{part.name}_{kind}")) for kind in collectors])

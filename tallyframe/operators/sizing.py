@@ -1,5 +1,6 @@
 """Size checks that choose between a plan for small tables and a plan for tables of any size."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -80,6 +81,14 @@ def part_count(rows: DataFrame) -> int:
     return max(estimated_bytes(rows) // _BYTES_PER_PART + 1, _MIN_PARTS)
 
 
+def task_count(rows: DataFrame, rows_per_task: int) -> int:
+    """How many tasks it takes for each to get at most ``rows_per_task`` rows on average.
+
+    The rows are counted, because the size of compressed files says little about their number.
+    """
+    return max(math.ceil(rows.count() / rows_per_task), 1)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

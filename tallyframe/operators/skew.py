@@ -64,13 +64,15 @@ def hot_key_shares(rows: DataFrame, keys: Sequence[str], share: float, min_rows:
     return hot.withColumn(SHARE, F.col("_rows") / total).drop("_rows")
 
 
-def probe_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = 0) -> DataFrame | None:
+def probe_hot_keys(
+    rows: DataFrame, keys: Sequence[str], min_rows: int = 0, min_tasks: int = 1
+) -> DataFrame | None:
     """The keys that would fill a quarter of a task and have about ``min_rows`` or more; ``None`` if none do.
 
     Only a sample is counted, so use the result to choose how groups are processed and not which. There are at
-    most four such keys per shuffle partition.
+    most four such keys per task, of the session's shuffle partitions or of ``min_tasks`` if that is more.
     """
-    tasks = shuffle_tasks(rows.sparkSession)
+    tasks = max(shuffle_tasks(rows.sparkSession), min_tasks)
     sample = rows.select(*columns(keys)).sample(PROBE_FRACTION, seed=0)
     least = max(min_rows * PROBE_FRACTION, _MIN_PROBED_ROWS)
     hot = measure(hot_key_shares(sample, keys, 1 / (tasks * _PIECES_PER_TASK), least).drop(SHARE))

@@ -35,7 +35,9 @@ class Running(NamedTuple):
     backward: bool = False
 
 
-def sorted_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def sorted_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], slices: int | None = None
+) -> DataFrame:
     """Sort by group and ``order`` into even partitions, and add their ``SLICE`` and a rising ``SERIAL``.
 
     Ties may be spread over neighbouring slices. The result is checkpointed, so that every later step and
@@ -43,17 +45,23 @@ def sorted_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     """
     ranges = [*columns(keys), *order]
     scattered = rows.withColumn("_scatter", scatter(rows))
-    dealt = scattered.repartitionByRange(shuffle_tasks(rows.sparkSession), *ranges, "_scatter")
+    dealt = scattered.repartitionByRange(slices or shuffle_tasks(rows.sparkSession), *ranges, "_scatter")
     in_order = dealt.drop("_scatter").sortWithinPartitions(*ranges)
     places = {SLICE: F.spark_partition_id(), SERIAL: F.monotonically_increasing_id()}
     return checkpoint(in_order.withColumns(places))
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], wanted: Mapping[str, Running]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    wanted: Mapping[str, Running],
+    slices: int | None = None,
 ) -> DataFrame:
-    """Add or replace columns with running aggregates over groups of any size."""
-    sliced = sorted_slices(rows.withColumns({name: run.value for name, run in wanted.items()}), keys, order)
+    """Add or replace columns with running aggregates over groups of any size, in that many ``slices``."""
+    slices = slices or shuffle_tasks(rows.sparkSession)
+    with_values = rows.withColumns({name: run.value for name, run in wanted.items()})
+    sliced = sorted_slices(with_values, keys, order, slices)
     part = [*keys, SLICE]
 
     def merged(window: WindowSpec, along: str, through: int) -> dict[str, Column]:
@@ -73,7 +81,7 @@ def with_running(
     )
     whole = {name: run.merge.of_two(F.col("_carried")[name], F.col(name)) for name, run in wanted.items()}
     return (
-        sliced.repartitionById(shuffle_tasks(rows.sparkSession), SLICE)
+        sliced.repartitionById(slices, SLICE)
         .withColumns(merged(Window.partitionBy(*columns(part)), SERIAL, Window.currentRow))
         .join(F.broadcast(carries), group_key(part) == F.col("_part"), "left")
         .withColumns(whole)

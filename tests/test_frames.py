@@ -2,13 +2,14 @@
 
 import datetime
 import random
+from collections import Counter
 from itertools import groupby
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators import frames
+from tallyframe.operators import frames, skew
 from tallyframe.operators.frames import Framed, Range, Rows, with_frames
 from tests.helpers import assert_rows, plan_of, rows_of
 
@@ -97,6 +98,18 @@ def test_one_group_is_spread_over_all_tasks_and_equals_a_plain_window(spark, lar
     assert max(size for _, size in per_task.collect()) < 10_000 and "SinglePartition" not in plan_of(found)
 
 
+@pytest.mark.parametrize("groups", [2000, 40, 1])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, monkeypatch, groups):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
+    rows = spark.range(12_000, numPartitions=2).withColumn("key", F.col("id") % groups)
+    found = with_frames(rows, ["key"], [F.col("id")], {"least": Framed("min", "id", Rows(-1, 0))})
+    found = rows_of(found.select("id", "position", "least", F.spark_partition_id()))
+    expected = [(at, at // groups + 1, at - groups if at >= groups else at) for at in range(12_000)]
+    assert sorted(row[:3] for row in found) == expected
+    assert max(Counter(row[3] for row in found).values()) <= 2 * 500
+
+
 @pytest.mark.parametrize("copies", [1, 20])
 def test_time_frames_follow_the_wall_clock_and_forget_huge_values(table, large_table_plans, copies):
     start = datetime.datetime(2011, 12, 29, 12)
