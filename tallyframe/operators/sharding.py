@@ -1,6 +1,7 @@
 """Laying rows out in numbered shards.
 
-Shard ``n`` of a result is its Spark partition ``n``. A sorted shard has several only if the caller asks.
+A Spark partition of a result holds rows of one shard. Shard ``n`` is partition ``n`` and, where that would be
+too much for one task, every ``shards``-th after it. A sorted shard has several only if the caller asks.
 """
 
 import math
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import column, columns
 from tallyframe.literals import literal_table
 from tallyframe.operators.ranking import BEFORE, with_positions
+from tallyframe.operators.sizing import task_count
 from tallyframe.operators.skew import flag_hot_keys, hot_keys, scatter
 
 SHARD_NO = "shard_no"
@@ -22,10 +24,13 @@ IS_HOT = "is_hot"
 # A task sorts this many narrow rows in a few hundred MB.
 ROWS_PER_SORT = 1_000_000
 
+# Unsorted shards that hold more rows than this on average are divided among several tasks.
+ROWS_PER_TASK = 2_000_000
+
 
 def even_shards(rows: DataFrame, shards: int) -> DataFrame:
     """Deal the rows out in turn, so that shard sizes are nearly equal whatever the rows hold."""
-    return rows.repartition(shards).select(F.spark_partition_id().alias(SHARD_NO), "*")
+    return rows.repartition(_tasks_for(rows, shards)).select(_shard_of(F.spark_partition_id(), shards), "*")
 
 
 def shards_by_key(
@@ -37,8 +42,9 @@ def shards_by_key(
     """
     flagged = flag_hot_keys(rows, keys, hot_keys(rows, keys, hot_share), IS_HOT)
     place = F.when(F.col(IS_HOT), F.xxhash64(column(row_id))).otherwise(F.xxhash64(*columns(keys)))
-    numbered = flagged.select(_shard_of(place, shards), IS_HOT, *columns(rows.columns))
-    return numbered.repartitionById(shards, SHARD_NO)
+    tasks = _tasks_for(rows, shards)
+    numbered = flagged.select(_shard_of(place, tasks), IS_HOT, *columns(rows.columns))
+    return numbered.repartitionById(tasks, SHARD_NO).withColumn(SHARD_NO, _shard_of(F.col(SHARD_NO), shards))
 
 
 def sorted_shards(
@@ -65,6 +71,11 @@ def merge_shards(
     return _sort_shards(merged, order, shards, rows_per_task)
 
 
+def _tasks_for(rows: DataFrame, shards: int) -> int:
+    """A multiple of ``shards``, so that dealing rows to the tasks also deals them to the shards."""
+    return shards * task_count(rows, shards * ROWS_PER_TASK)
+
+
 def _shard_of(number: Column, shards: int) -> Column:
     return F.pmod(number, F.lit(shards)).cast("int").alias(SHARD_NO)
 

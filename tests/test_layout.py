@@ -43,6 +43,26 @@ def test_even_shards(spark, data_dir):
     assert all(abs(sizes[shard] - len(rows) / 5) <= 1 for shard in range(5))
 
 
+@pytest.mark.parametrize("by_key", [False, True])
+def test_large_shards_keep_their_sizes_but_are_divided_among_tasks(spark, monkeypatch, by_key):
+    source = spark.range(6000, numPartitions=1).withColumn("key", F.greatest("id", F.lit(2000)))
+
+    def deal():
+        if by_key:
+            sharded = sharding.shards_by_key(source, ["key"], "id", 5, 0.1)
+        else:
+            sharded = sharding.even_shards(source, 5)
+        return rows_of(sharded.select("id", "shard_no", F.spark_partition_id()))
+
+    whole = deal()
+    monkeypatch.setattr(sharding, "ROWS_PER_TASK", 390)
+    divided = deal()
+    assert sorted(row[0] for row in divided) == list(range(6000))
+    assert Counter(row[1] for row in divided) == Counter(row[1] for row in whole)
+    tasks = shards_of((task, shard) for _, shard, task in divided).values()
+    assert all(len(found) == 1 and found.total() <= 390 for found in tasks)
+
+
 def test_hot_customers_are_spread_and_others_stay_whole(spark, data_dir):
     sharded = layout.retail_hot_customer_shards(spark, data_dir, shards=6)
     rows = rows_of(sharded.withColumn("task", F.spark_partition_id()))
