@@ -66,6 +66,8 @@ _SPELLINGS = [
     (DateType(), _DAY),
     (TimestampNTZType(), rf"{_DAY}[T ]\d\d:\d\d(?::\d\d(?:\.\d{{1,6}})?)?"),
 ]
+# The only texts among these that start with a letter.
+_NUMBER_WORDS = ["NaN", "nan", "Infinity", "inf"]
 # The type of a column by the set of spellings in it, with one bit for each of the above.
 _TYPE_OF_SPELLINGS = {
     **{1 << bit: data_type for bit, (data_type, _) in enumerate(_SPELLINGS)},
@@ -218,18 +220,33 @@ def _read_groups(
 
 
 def _narrowest_types(texts: DataFrame) -> StructType:
-    found = texts.agg(F.count("*"), *[F.bit_or(_spelling(text)) for text in columns(texts.columns)]).first()
-    types = [_TYPE_OF_SPELLINGS.get(spellings, StringType()) for spellings in found[1:]]
+    values = F.array(*columns(texts.columns)).cast("array<string>")
+    stacked = texts.select(F.posexplode(values).alias("place", "text"))
+    # ``bit_or`` would test every value twice. At most six rows per column are collected.
+    found = [0] * len(texts.columns)
+    for place, bit in stacked.select("place", _spelling(F.col("text")).alias("bit")).distinct().collect():
+        found[place] |= bit or 0
+    types = [_TYPE_OF_SPELLINGS.get(spellings, StringType()) for spellings in found]
     return StructType(list(map(StructField, texts.columns, types)))
 
 
 def _spelling(text: Column) -> Column:
-    """The bit of the first spelling that fits, the bit after them for any other text, and null for null."""
-    fitting = [
+    """The bit of the first spelling that fits, the bit after them for any other text, and null for null.
+
+    Patterns are costly, so a few bytes of the text first rule out those that cannot fit.
+    """
+    whole, fraction, day, time = [
         F.when(text.rlike(rf"\A(?:{pattern})\z") & text.try_cast(data_type).isNotNull(), 1 << bit)
         for bit, (data_type, pattern) in enumerate(_SPELLINGS)
     ]
-    return F.coalesce(*fitting, F.when(text.isNotNull(), 1 << len(_SPELLINGS)))
+    starts_with_digit_sign_or_point = (text >= "-") & (text < ":")
+    starts_like_a_day = (text.substr(5, 1) == "-") & (text.substr(8, 1) == "-")
+    fitting = (
+        F.when(~starts_with_digit_sign_or_point & ~text.isin(_NUMBER_WORDS), None)
+        .when(starts_like_a_day, F.when(F.octet_length(text) == len("yyyy-mm-dd"), day).otherwise(time))
+        .otherwise(F.coalesce(F.when(~text.contains("."), whole), fraction))
+    )
+    return F.coalesce(fitting, F.when(text.isNotNull(), 1 << len(_SPELLINGS)))
 
 
 def csv_writer(rows: DataFrame, *, header: bool = True) -> DataFrameWriter:

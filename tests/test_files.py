@@ -17,7 +17,7 @@ from tallyframe.jobs import flights
 from tallyframe.jobs.ingest import CSV_HEADER
 from tallyframe.literals import literal_table
 from tallyframe.sources import csv_files, csv_records
-from tests.helpers import assert_rows, rows_of, settings, shuffle_meter
+from tests.helpers import assert_rows, plan_of, rows_of, settings, shuffle_meter
 
 AWKWARD_TEXT = st.none() | st.text("a ,\"'\\#\t\r\n\0é\U0001f600", max_size=5)
 
@@ -112,6 +112,24 @@ def test_types_are_discovered_from_all_files(spark, tmp_path):
     assert_rows(rows, [(1, "2011-07-01 00:00:00", "007"), (-9007199254740993, "2011-07-01 08:30:00", "1")])
 
 
+def test_one_set_of_patterns_finds_the_types_of_any_number_of_columns(spark, tmp_path, monkeypatch):
+    examples = {
+        "bigint": ["0", "-0", "9", "-9223372036854775808"],
+        "double": ["9223372036854775808", ".5", "-.5", "1.", "1.5e-10", "1e5", "NaN", "inf", "-Infinity"],
+        "date": ["2012-02-29"],
+        "timestamp_ntz": ["2011-12-30 08:30", "2011-12-30T08:30:00.000001"],
+        "string": ["2011-02-29", "2011-12-30 25:00", "1234-56-7", "007", "+1", " 1", "-", "/", "Inf", '""'],
+    }
+    kinds, texts = zip(*[(kind, text) for kind, texts in examples.items() for text in texts], strict=True)
+    (tmp_path / "1.csv").write_text(",".join(f"c{n}" for n in range(len(texts))) + "\n" + ",".join(texts))
+    frame_class, plans = type(spark.range(0)), []
+    collect = frame_class.collect
+    monkeypatch.setattr(frame_class, "collect", lambda rows: plans.append(plan_of(rows)) or collect(rows))
+    schema = csv_files.discover_schema(spark, str(tmp_path))
+    assert tuple(field.dataType.simpleString() for field in schema) == kinds
+    assert plans[-1].count("RLIKE") == 4
+
+
 def test_top_destinations_in_sql_and_in_code(spark, tmp_path):
     lines = ["007,1,5", "7,1,2", "7,2,3", ",1,5", '"",1,', "8,1,9"]
     (tmp_path / "2015.csv").write_text("\n".join([CSV_HEADER, *lines]))
